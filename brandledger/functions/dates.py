@@ -31,6 +31,11 @@ def month_of(moment: str) -> str:
     return f"trunc({day_of(moment)}, 'month')"
 
 
+def is_leap_day(moment: str) -> str:
+    """Whether it is 29 February, the one date that the next year doesn't have."""
+    return f"(month({moment}) = 2 AND day({moment}) = 29)"
+
+
 def local_day(utc_moment: str, zone: str) -> str:
     """The day that the clocks of `zone` showed, daylight saving included."""
     return day_of(f"convert_timezone('UTC', {literal(zone)}, {utc_moment})")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ def literal(value: str | int | float | date) -> str:
     if isinstance(value, str):
         # A brace after a dollar sign would otherwise start one of Spark's variable substitutions.
         return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat()}'"
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, float):

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 
 from brandledger import plans, streaming
+from brandledger.settings import DEFAULTS
 
 type Job = Callable[..., DataFrame]
 
@@ -20,13 +21,13 @@ def stores_output(job: Job) -> bool:
 
 
 def _find_jobs() -> Iterator[Job]:
-    """A job is a public function of these packages that starts `(spark, data_dir, settings`."""
+    """A job is a function of these packages whose `settings` default to `DEFAULTS`."""
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:3]
-                if leading == ["spark", "data_dir", "settings"] and not name.startswith("_"):
+            for _, function in inspect.getmembers(module, inspect.isfunction):
+                settings = inspect.signature(function).parameters.get("settings")
+                if settings and settings.default is DEFAULTS:
                     yield function
 
 

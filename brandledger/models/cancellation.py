@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from brandledger.functions.amounts import total
 from brandledger.functions.expressions import literal, named
 from brandledger.models.logistic import fit_logistic, probability
-from brandledger.operators.grouping import stack
+from brandledger.operators.grouping import splittable, stack
 from brandledger.operators.orders import IS_CANCELED, current_orders
 from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import Tables
@@ -34,15 +34,13 @@ PRIOR_ORDERS = 100
 
 def order_facts(tables: Tables) -> DataFrame:
     """Each order's current state with what it first asked of each vendor, one row per vendor."""
-    vendors = tables.seller_listings.groupBy("id").agg(*named(first="min(struct(vendor_name, id))"))
+    sellers = tables.seller_listings.groupBy(*named(seller_listing_id="id"))
+    vendors = splittable(sellers.agg(*named(vendor_name="min(vendor_name)")), "seller_listing_id")
+    sizes = named(lines="count(*)", units="sum(initial_quantity)", price="sum(initial_item_price)")
     asked = (
-        tables.order_items.join(
-            vendors.selectExpr("first.id AS seller_listing_id", "first.vendor_name"),
-            "seller_listing_id",
-            "left",
-        )
+        tables.order_items.join(vendors, "seller_listing_id", "left")
         .groupBy("order_id", "vendor_name")
-        .agg(*named(lines="count(*)", units="sum(initial_quantity)", price="sum(initial_item_price)"))
+        .agg(*sizes)
     )
     orders = current_orders(tables.order_headers).select(
         "purchase_date", "channel", *named(order_id="id", is_canceled=IS_CANCELED)
@@ -70,16 +68,19 @@ class CancellationModel:
                 *named(canceled="count_if(is_canceled)", placed="count(*)")
             )
         )
-        (usual,) = counts.selectExpr("coalesce((sum(canceled) + 1) / (sum(placed) + 2), 0.5D)").first()
+        overall = counts.selectExpr(f"({total('canceled')} + 1) / ({total('placed')} + 2) AS rate")
+        usual = literal(overall.first().rate)
 
-        def lift(canceled: str, placed: str) -> str:
-            return f"ln((({canceled}) / {literal(usual)} + {PRIOR_ORDERS}) / ({placed} + {PRIOR_ORDERS}))"
+        def lift(canceled: str, placed: str) -> list[Column]:
+            smoothed = f"(({canceled}) / {usual} + {PRIOR_ORDERS}) / ({placed} + {PRIOR_ORDERS})"
+            return named(lift=f"ln({smoothed})")
 
-        elsewhere = (f"sum({n}) OVER (PARTITION BY trait, value) - {n}" for n in ("canceled", "placed"))
-        held_out = counts.select("trait", "value", "fold", *named(lift=lift(*elsewhere)))
+        whole = "OVER (PARTITION BY trait, value)"
+        elsewhere = lift(f"sum(canceled) {whole} - canceled", f"sum(placed) {whole} - placed")
+        held_out = counts.select("trait", "value", "fold", *elsewhere)
         examples = _features(traits.join(held_out, ["trait", "value", "fold"], "left"))
-        lifts = counts.groupBy("trait", "value").agg(*named(lift=lift("sum(canceled)", "sum(placed)")))
-        return cls(fit_logistic(examples, "is_canceled", FEATURES), lifts)
+        lifts = counts.groupBy("trait", "value").agg(*lift("sum(canceled)", "sum(placed)"))
+        return cls(fit_logistic(examples, "is_canceled", FEATURES), splittable(lifts, "value"))
 
     def score(self, facts: DataFrame) -> DataFrame:
         """`order_id`, `is_canceled` and `risk` for the orders of these `order_facts`."""
@@ -108,7 +109,8 @@ def _traits(facts: DataFrame) -> DataFrame:
 def _features(lifted: DataFrame) -> DataFrame:
     """One row per order. With several vendors, the one canceled most often sets the risk."""
     lifts = {
-        f"{trait}_lift": f"max(coalesce(lift, 0)) FILTER (WHERE trait = '{trait}')" for trait in TRAITS
+        f"{trait}_lift": f"max(coalesce(lift, 0)) FILTER (WHERE trait = '{trait}')"
+        for trait in TRAITS
     }
     sizes = {name: total(name, "trait = 'vendor'") for name in ("lines", "units", "price")}
     return lifted.groupBy("order_id", "is_canceled").agg(*named(**lifts, **sizes))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from brandledger.functions.amounts import total
 from brandledger.functions.expressions import literal, named
 from brandledger.functions.periods import WEEK, WEEKS_PER_YEAR, Period
 from brandledger.operators.grouping import as_series
@@ -47,9 +48,8 @@ def backtest_demand(weekly: DataFrame, weeks: Period, run_rate_weeks: int) -> Da
     series = series.select("*", *named(market=market))
 
     rehearsal = _two_forecasts(series, lookback - weeks.week_count, weeks.week_count)
-    errors = rehearsal.selectExpr(
-        *(f"coalesce(round(sum(abs({_blend(power)} - actual_units))), 0)" for power in TRUST_EXPONENTS)
-    ).first()
+    misses = [total(f"abs({_blend(exponent)} - actual_units)") for exponent in TRUST_EXPONENTS]
+    errors = rehearsal.selectExpr(*(f"round({miss})" for miss in misses)).first()
     _, exponent = min(zip(errors, TRUST_EXPONENTS))
 
     run_rate = f"{_sum_before('units', lookback, run_rate_weeks)} / {run_rate_weeks}"

@@ -27,13 +27,12 @@ type Centre = Sequence[float]
 def seasonal_profiles(monthly: DataFrame, year: Period) -> DataFrame:
     """Each selling brand's `year_units` and its monthly shares of them as `profile`."""
     sold = monthly.selectExpr("catalog_brand", "month_start", "greatest(units, 0) AS units")
+    shares = named(profile="transform(units, month -> month / year_units)")
     return (
         as_series(sold, ["catalog_brand"], "month_start", year.every("month"), "units")
         .selectExpr("*", "aggregate(units, 0L, (so_far, month) -> so_far + month) AS year_units")
         .where("catalog_brand IS NOT NULL AND year_units > 0")
-        .selectExpr(
-            "catalog_brand", "year_units", "transform(units, month -> month / year_units) AS profile"
-        )
+        .select("catalog_brand", "year_units", *shares)
     )
 
 

@@ -44,7 +44,11 @@ def week_end(moment: str, weeks: Period) -> str:
 
 
 def item_weeks(
-    stock: DataFrame, weekly_sales: DataFrame, forecasts: DataFrame, weeks: Period, horizon_weeks: int
+    stock: DataFrame,
+    weekly_sales: DataFrame,
+    forecasts: DataFrame,
+    weeks: Period,
+    horizon_weeks: int,
 ) -> DataFrame:
     """What was known about each stocked item at each `week_end`, and when it next ran out.
 
@@ -53,9 +57,8 @@ def item_weeks(
     shelf = (
         inventory.fill_calendar(stock.where(inventory.IS_OWNED), weeks)
         .where(f"age_days <= {MAX_SNAPSHOT_AGE_DAYS}")
-        .groupBy("master_id", "stock_date")
-        .agg(*named(units="sum(units)"))
-        .select("master_id", *named(week_end=week_end("stock_date", weeks), day="stock_date", stock="units"))
+        .groupBy("master_id", *named(week_end=week_end("stock_date", weeks), day="stock_date"))
+        .agg(*named(stock="sum(units)"))
     )
     is_ahead = f"week_start > week_end AND week_start <= date_add(week_end, {7 * horizon_weeks})"
     expected = (
@@ -88,10 +91,10 @@ def item_weeks(
 
 
 def stockout_risk(history: DataFrame, weeks: Period, horizon_weeks: int) -> DataFrame:
-    """Each item's `risk` of running out within `horizon_weeks` after `weeks`; 1 if it is out now."""
-    followed_for = f"least(datediff(coalesce(next_out, last_seen), week_end) div 7, {horizon_weeks})"
+    """Each item's `risk` of running out within `horizon_weeks` of `weeks`; 1 if it is out now."""
+    followed_for = "int(datediff(coalesce(next_out, last_seen), week_end) / 7)"
     at_risk = history.where("stock_units > 0 AND last_seen IS NOT NULL").selectExpr(
-        "*", f"explode(sequence(1, int({followed_for}))) AS step"
+        "*", f"explode(sequence(1, least({followed_for}, {horizon_weeks}))) AS step"
     )
     weights = fit_logistic(at_risk, "next_out <=> date_add(week_end, 7 * step)", FEATURES)
     lasts = (

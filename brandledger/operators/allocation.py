@@ -1,38 +1,30 @@
-"""Spreading a brand's monthly plan over days, items and marketplaces."""
+"""Spreading a brand's monthly plan over days, the way its sales were spread a year earlier."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandledger.functions.amounts import rate, ratio, total
-from brandledger.functions.dates import month_of
+from brandledger.functions.amounts import ratio, total
+from brandledger.functions.dates import is_leap_day, month_of
 from brandledger.functions.expressions import literal, named
 from brandledger.functions.periods import Period, ReportingCalendar
 from brandledger.operators.finance import BRAND_MONTH
-from brandledger.operators.grouping import (
-    as_series,
-    stack,
-    with_group_totals,
-    with_running_totals,
-)
-from brandledger.operators.sales import listing_sales
-from brandledger.sources.workspace import materialize
+from brandledger.operators.grouping import as_series, stack
 
 DAYS_OF_MONTH = "sequence(month_start, last_day(month_start))"
-CALENDAR_DAY = ["month_start", "day_of_month"]
 # Allocated units are floating point, so a week's plan this close to 0 counts as none.
 NEGLIGIBLE_UNITS = 1e-6
 
 
-def expand_months_to_days(monthly: DataFrame, days: Period | None = None) -> DataFrame:
-    """Each row once per `plan_date` of its `month_start`, optionally only within `days`."""
-    daily = monthly.selectExpr("*", f"explode({DAYS_OF_MONTH}) AS plan_date").selectExpr(
-        "*", "day(plan_date) AS day_of_month", "day(last_day(month_start)) AS days_in_month"
+def expand_months_to_days(monthly: DataFrame, days: Period) -> DataFrame:
+    """Each row once per `plan_date` that lies both in its `month_start`'s month and in `days`."""
+    position = named(day_of_month="day(plan_date)", days_in_month="day(last_day(month_start))")
+    return (
+        monthly.selectExpr("*", f"explode({DAYS_OF_MONTH}) AS plan_date")
+        .where(days.contains("plan_date"))
+        .select("*", *position)
     )
-    return daily.where(days.contains("plan_date")) if days else daily
 
 
 def brand_day_shares(daily: DataFrame) -> DataFrame:
@@ -42,7 +34,6 @@ def brand_day_shares(daily: DataFrame) -> DataFrame:
     they count as a brand whose shares are all 0.
     """
     months = daily.select("*", *named(month_start=month_of("order_date")))
-    share = ratio("if(catalog_brand IS NULL, 0, day_units)", "month_units")
     return (
         as_series(months, BRAND_MONTH, "order_date", DAYS_OF_MONTH, "units")
         .selectExpr("*", "aggregate(units, 0L, (so_far, day) -> so_far + day) AS month_units")
@@ -50,37 +41,26 @@ def brand_day_shares(daily: DataFrame) -> DataFrame:
         .selectExpr(
             *BRAND_MONTH,
             "days_before + 1 AS day_of_month",
-            f"if(month_units > 0, {share}, NULL) AS share_brand",
+            f"{_share('day_units', 'month_units')} AS share_brand",
         )
     )
 
 
 def average_day_shares(shares: DataFrame) -> DataFrame:
-    """Each day's unweighted mean share over the brands that have one, the null brand included."""
+    """Each date's unweighted mean share over the brands that have one, the null brand included."""
     return (
-        shares.groupBy(CALENDAR_DAY)
+        shares.groupBy(_date_columns(shares))
         .agg(*named(brand_count="count(share_brand)", share_all_brands="avg(share_brand)"))
         .where("brand_count > 0")
     )
 
 
-def allocate_plan_to_days(
-    monthly: DataFrame, shares: DataFrame, days: Period | None = None
-) -> DataFrame:
-    """Give each plan day its `daily_forecast_units` by the share that date had a year earlier.
+def allocate_plan_to_days(monthly: DataFrame, shares: DataFrame, days: Period) -> DataFrame:
+    """Give each of the plan's `days` its `daily_forecast_units` by that date's share last year.
 
     `basis` says whose share it is: the `brand`'s own, else the `average` one, else `uniform`.
     Shares are not rescaled, so leap days and unbranded sales make a month miss its plan.
     """
-    year_on = shares.withColumn("month_start", F.expr("add_months(month_start, 12)"))
-    # Two joins read the shares. As a struct, the brand puts no null filter on either of them, so
-    # their inputs stay identical and Spark computes the shares once.
-    brand_key = "struct(catalog_brand) AS brand_key"
-    own = year_on.selectExpr(
-        brand_key, *CALENDAR_DAY, "if(catalog_brand IS NULL, NULL, share_brand) AS share_brand"
-    )
-    # One row per calendar day, however many brands there are.
-    average = F.broadcast(average_day_shares(year_on))
     allocation = named(
         basis=(
             "CASE WHEN share_brand IS NOT NULL THEN 'brand'"
@@ -90,21 +70,40 @@ def allocate_plan_to_days(
             "planned_units * coalesce(share_brand, share_all_brands, 1D / days_in_month) + 0D"
         ),
     )
-    return (
-        expand_months_to_days(monthly.selectExpr("*", brand_key), days)
-        .join(own, ["brand_key", *CALENDAR_DAY], "left")
-        .join(average, CALENDAR_DAY, "left")
-        .select(*monthly.columns, "plan_date", *allocation)
-    )
+    plan_days = _with_last_years_shares(expand_months_to_days(monthly, days), shares)
+    return plan_days.select(*monthly.columns, "plan_date", *allocation)
 
 
-def profile_periods(calendar: ReportingCalendar) -> list[Period]:
-    """The periods of last year whose sums decide how much of the plan falls in the horizon.
+def allocate_plan_to_months(
+    monthly: DataFrame, history: DataFrame, days: Period | None = None
+) -> DataFrame:
+    """The `allocated_units` that `allocate_plan_to_days` gives each month, without forming days.
 
-    These are its months and the part of them that corresponds to the horizon. For that total it
-    doesn't matter on which day within them a unit was sold.
+    The shares of a run of days add up to the run's units over the month's. So `history`, with
+    `units` per brand and `order_date`, needs to tell apart only months, leap days and the dates
+    that correspond to `days`. Without `days`, every month is allocated whole.
     """
-    return [*calendar.prior_plan_months.months(), calendar.horizon.year_earlier()]
+    first, last = "month_start", "last_day(month_start)"
+    counts = f"NOT {is_leap_day('order_date')}"
+    if days:
+        first = f"greatest({first}, {literal(days.first)})"
+        last = f"least({last}, {literal(days.last)})"
+        counts += f" AND {days.contains('add_months(order_date, 12)')}"
+    shares = history.groupBy("catalog_brand", *named(month_start=month_of("order_date"))).agg(
+        *named(share_brand=_share(total("units", counts), "sum(units)"))
+    )
+    length = "day(last_day(month_start))"
+    by_profile = f"coalesce(share_brand, share_all_brands) + int({is_leap_day(last)}) / {length}"
+    uniform = f"(datediff({last}, {first}) + 1) / {length}"
+    allocated = named(allocated_units=f"planned_units * coalesce({by_profile}, {uniform}) + 0D")
+    return _with_last_years_shares(monthly, shares).select(*monthly.columns, *allocated)
+
+
+def profile_periods(calendar: ReportingCalendar) -> list[Period]:
+    """The periods of last year whose sums decide how much of the plan falls in the horizon."""
+    months = calendar.prior_plan_months.months()
+    leap_days = [Period(month.last, month.last) for month in months if month.last.day == 29]
+    return [*months, *leap_days, calendar.horizon.year_earlier()]
 
 
 def plan_horizon_total(
@@ -114,16 +113,9 @@ def plan_horizon_total(
 
     `history` has `units` per brand and day, or per span of `profile_periods`.
     """
-    shares = brand_day_shares(history.where(calendar.prior_plan_months.contains("order_date")))
-    allocated = allocate_plan_to_days(monthly, shares, calendar.horizon)
-    return allocated.groupBy("catalog_brand").agg(*named(plan_units="sum(daily_forecast_units)"))
-
-
-def allocation_leakage(allocated: DataFrame) -> DataFrame:
-    """Each plan month's `planned_units` beside the `allocated_units` that its days received."""
-    return allocated.groupBy("scenario", *BRAND_MONTH, "planned_units").agg(
-        *named(allocated_units="sum(daily_forecast_units)")
-    )
+    last_year = history.where(calendar.prior_plan_months.contains("order_date"))
+    allocated = allocate_plan_to_months(monthly, last_year, calendar.horizon)
+    return allocated.groupBy("catalog_brand").agg(*named(plan_units="sum(allocated_units)"))
 
 
 def forecast_vs_plan(
@@ -145,88 +137,26 @@ def forecast_vs_plan(
     )
 
 
-def item_weights(sales: DataFrame, branded_items: DataFrame) -> DataFrame:
-    """The units sold per brand and item, as `weight`."""
-    joined = listing_sales(sales).join(branded_items, "listing_id")
-    return joined.groupBy("catalog_brand", "master_id").agg(*named(weight="sum(units)"))
+def _share(units: str, month_units: str) -> str:
+    own_units = f"if(catalog_brand IS NULL, 0, {units})"
+    return f"if({month_units} > 0, {ratio(own_units, month_units)}, NULL)"
 
 
-def allocate_plan_to_items(monthly: DataFrame, weights: DataFrame) -> DataFrame:
-    """Split each month's plan into whole units per item, in proportion to positive `weight`s.
+def _date_columns(shares: DataFrame) -> list[str]:
+    return [name for name in shares.columns if name not in ("catalog_brand", "share_brand")]
 
-    Every item gets its quota rounded down, and the units left over go to the largest remainders,
-    so the parts add up to the rounded plan. The arithmetic is in whole numbers throughout.
-    """
-    targets = monthly.selectExpr(*BRAND_MONTH, "bigint(round(planned_units)) AS target")
-    items = with_group_totals(
-        weights.where("weight > 0"),
-        ["catalog_brand"],
-        spread_by="master_id",
-        brand_weight=("sum", "weight"),
-    )
-    claim = "CAST(target AS decimal(19)) * weight"
-    quotas = items.join(targets.where("target > 0"), "catalog_brand").select(
-        *BRAND_MONTH,
-        "master_id",
-        "target",
-        *named(quota=f"({claim}) div brand_weight", remainder=f"({claim}) % brand_weight"),
-    )
-    ranked = with_running_totals(
-        quotas, BRAND_MONTH, [F.desc("remainder"), F.asc("master_id")], items="1", given="quota"
-    )
-    planned = "quota + int(items_so_far <= target - given_total)"
-    return ranked.select(*BRAND_MONTH, "master_id", *named(planned_units=planned))
 
-
-def marketplace_forecast(current: DataFrame, weights: DataFrame) -> DataFrame:
-    """`forecast_units` of the current forecast's whole weeks per brand and marketplace."""
-    return (
-        current.groupBy("master_id", "marketplace_name")
-        .agg(*named(units="sum(weekly_units)"))
-        .join(weights, "master_id")
-        .groupBy("catalog_brand", "marketplace_name")
-        .agg(*named(forecast_units=rate("sum(units * matches)")))
-    )
-
-
-def balance_to_plan(
-    cells: DataFrame, targets: DataFrame, marketplaces: Sequence[str], passes: int
-) -> DataFrame:
-    """Scale a `marketplace_forecast` to each brand's `planned_units`, keeping the marketplace mix.
-
-    This is iterative proportional fitting: each pass scales marketplaces, then brands, to their
-    targets. A cell is always its forecast times a marketplace's factor times a brand's, and the
-    brand's follows from its own row. So the only state between passes is one factor for each of
-    `marketplaces`, and a pass is one sum over the brands.
-    """
-    brands = materialize(
-        cells.where("forecast_units > 0")
-        .groupBy("catalog_brand")
-        .agg(*named(cells="sort_array(collect_list(struct(marketplace_name, forecast_units)))"))
-        .join(targets.where("planned_units > 0"), "catalog_brand")
-        .selectExpr("catalog_brand", "cells", "double(planned_units) AS target")
+def _with_last_years_shares(plan: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add the brand's own `share_brand` and the mean `share_all_brands` of a year before."""
+    dates = _date_columns(shares)
+    year_on = shares.withColumn("month_start", F.expr("add_months(month_start, 12)"))
+    # Two joins read the shares. As a struct, the brand puts no null filter on either of them, so
+    # their inputs stay identical and Spark computes the shares once.
+    brand_key = "struct(catalog_brand) AS brand_key"
+    own = year_on.selectExpr(
+        brand_key, *dates, "if(catalog_brand IS NULL, NULL, share_brand) AS share_brand"
     )
-
-    def scaled(factors: dict[str, float]) -> DataFrame:
-        pairs = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in factors.items())
-        factor = f"CAST(map({pairs}) AS map<string, double>)"
-        brand_sum = (
-            "aggregate(cells, 0D,"
-            f" (so_far, cell) -> so_far + cell.forecast_units * {factor}[cell.marketplace_name])"
-        )
-        balanced = f"forecast_units * {factor}[marketplace_name] * brand_factor"
-        return (
-            brands.selectExpr("*", f"target / {brand_sum} AS brand_factor")
-            .selectExpr("catalog_brand", "brand_factor", "inline(cells)")
-            .select("catalog_brand", "marketplace_name", "forecast_units", *named(balanced_units=balanced))
-        )
-
-    # At first the mix is the forecast's own, so the first pass scales all marketplaces alike.
-    factors = dict.fromkeys(marketplaces, 1.0)
-    sums = named(wanted="double(sum(forecast_units))", reached="sum(balanced_units)")
-    for _ in range(passes - 1):
-        mix = scaled(factors).groupBy("marketplace_name").agg(*sums).collect()
-        wanted, reached = sum(row.wanted for row in mix), sum(row.reached for row in mix)
-        for row in mix:
-            factors[row.marketplace_name] *= (row.wanted / wanted) / (row.reached / reached)
-    return scaled(factors)
+    # One row per calendar date, however many brands there are.
+    average = F.broadcast(average_day_shares(year_on))
+    keyed = plan.selectExpr("*", brand_key)
+    return keyed.join(own, ["brand_key", *dates], "left").join(average, dates, "left")

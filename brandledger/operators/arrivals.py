@@ -39,7 +39,8 @@ def lateness(sales: DataFrame) -> DataFrame:
 
 def rolling_windows(weekly: DataFrame, weeks: int) -> DataFrame:
     """Totals and run rates of every window of `weeks` weeks that holds one of these weeks."""
-    starts = f"sequence(date_sub(week_start_date, {7 * weeks - 7}), week_start_date, INTERVAL 1 week)"
+    earliest = f"date_sub(week_start_date, {7 * (weeks - 1)})"
+    starts = f"sequence({earliest}, week_start_date, INTERVAL 1 week)"
     return add_up_windows(weekly.selectExpr("*", f"explode({starts}) AS window_start"), weeks)
 
 
@@ -68,12 +69,13 @@ def merge_spells(spells: DataFrame, gap_days: int) -> DataFrame:
     merged first, by plain grouping, which leaves the window one row per listing and block.
     """
     in_order = "PARTITION BY listing_id ORDER BY first_sale"
-    sold_until = f"max(last_sale) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    is_new = f"first_sale > max(last_sale) OVER ({earlier}) + INTERVAL {literal(gap_days)} days"
     block = f"floor(unix_date({day_of('first_sale')}) / {literal(gap_days)})"
     return (
         spells.groupBy("listing_id", *named(block=block))
         .agg(*named(**SPELL_TOTALS))
-        .select("*", *named(is_new=f"first_sale > {sold_until} + INTERVAL {literal(gap_days)} days"))
+        .select("*", *named(is_new=is_new))
         .select("*", *named(spell=f"count_if(is_new) OVER ({in_order})"))
         .groupBy("listing_id", "spell")
         .agg(*named(**SPELL_TOTALS))

@@ -11,7 +11,7 @@ from brandledger.functions.amounts import money, total
 from brandledger.functions.dates import month_of
 from brandledger.functions.expressions import literal, named
 from brandledger.operators.catalog import sum_matches
-from brandledger.operators.grouping import count_copies, stack
+from brandledger.operators.grouping import stack
 from brandledger.operators.sales import WEIGHTED_REVENUE, WEIGHTED_UNITS
 from brandledger.sources.tables import Tables
 
@@ -113,10 +113,16 @@ def key_summary(findings: DataFrame, keys: Sequence[UniqueKey]) -> DataFrame:
 
 
 def orphan_findings(tables: Tables, links: Sequence[ForeignKey]) -> DataFrame:
-    """One row per `orphan_key`, given as text, and one per `child` for all of its other rows."""
-    per_value = stack(*(_rows_per_value(tables, link) for link in links))
-    return per_value.groupBy("child", "orphan_key").agg(
-        *named(row_count="sum(copies)", null_rows=total("copies", "is_null"))
+    """One row per `orphan_key`, given as text, and one per `child` for all of its other rows.
+
+    The values at both ends of all links are counted together, in one shuffle and without a join.
+    """
+    ends = stack(*(end for link in links for end in _link_ends(tables, link)))
+    return (
+        ends.groupBy("child", "value")
+        .agg(*named(copies="count_if(NOT is_target)", is_known="bool_or(is_target)"))
+        .groupBy("child", *named(orphan_key="if(is_known, NULL, value)"))
+        .agg(*named(row_count="sum(copies)", null_rows=total("copies", "value IS NULL")))
     )
 
 
@@ -151,16 +157,14 @@ def _rows_per_key(rows: DataFrame, key: UniqueKey) -> DataFrame:
     )
 
 
-def _rows_per_value(tables: Tables, link: ForeignKey) -> DataFrame:
-    values = count_copies(getattr(tables, link.table), "copies", f"{link.column} AS value")
+def _link_ends(tables: Tables, link: ForeignKey) -> tuple[DataFrame, DataFrame]:
+    child = f"{literal(_child_name(link))} AS child"
+    source = getattr(tables, link.table)
     target = getattr(tables, link.target_table).where(link.where)
-    known = count_copies(target, "targets", f"{link.target_column} AS value")
-    verdict = named(
-        child=literal(_child_name(link)),
-        is_null="value IS NULL",
-        orphan_key="if(targets IS NULL, string(value), NULL)",
+    return (
+        source.selectExpr(child, f"string({link.column}) AS value", "false AS is_target"),
+        target.selectExpr(child, f"string({link.target_column}) AS value", "true AS is_target"),
     )
-    return values.join(known, "value", "left").select("copies", *verdict)
 
 
 def _child_name(link: ForeignKey) -> str:
@@ -168,5 +172,5 @@ def _child_name(link: ForeignKey) -> str:
 
 
 def _with_every_check(findings: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
-    listed = ", ".join(map(literal, names))
-    return stack(findings, findings.sparkSession.sql(f"SELECT explode(array({listed})) AS {column}"))
+    listed = ", ".join(f"({literal(name)})" for name in names)
+    return stack(findings, findings.sparkSession.sql(f"VALUES {listed} AS checks({column})"))

@@ -18,10 +18,13 @@ from brandledger.operators import forecast
 ITEM_WEEK = ["master_id", "week_start"]
 
 
-def in_planning_weeks(forecasts: DataFrame, weeks: Period, calendar: ReportingCalendar) -> DataFrame:
+def in_planning_weeks(
+    forecasts: DataFrame, weeks: Period, calendar: ReportingCalendar
+) -> DataFrame:
     """The forecasts for `weeks`, without those whose week starts on the wrong weekday."""
     aligned = f"week_start = {calendar.planning_week_of('week_start')}"
-    return forecasts.where(f"master_id IS NOT NULL AND {weeks.contains('week_start')} AND {aligned}")
+    in_time = weeks.contains("week_start")
+    return forecasts.where(f"master_id IS NOT NULL AND {in_time} AND {aligned}")
 
 
 def with_actuals(item_weeks: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -37,6 +40,7 @@ def forecast_accuracy(forecasts: DataFrame, actuals: DataFrame, leads: Sequence[
         for weeks in leads
     }
     pairs = ", ".join(f"{weeks}, lead_{weeks}" for weeks in leads)
+    per_lead = f"stack({len(leads)}, {pairs}) AS (lead_weeks, expected)"
     sums = named(
         item_count="count(*)",
         forecast_units="sum(expected)",
@@ -46,7 +50,7 @@ def forecast_accuracy(forecasts: DataFrame, actuals: DataFrame, leads: Sequence[
     wape = f"if(actual_units > 0, {ratio('absolute_error', 'actual_units')}, NULL)"
     return (
         with_actuals(forecasts.groupBy(ITEM_WEEK).agg(*named(**as_it_stood)), actuals)
-        .selectExpr("week_start", "actual", f"stack({len(leads)}, {pairs}) AS (lead_weeks, expected)")
+        .selectExpr("week_start", "actual", per_lead)
         .where("expected IS NOT NULL")
         .groupBy("week_start", "lead_weeks")
         .agg(*sums)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from brandledger.functions.brands import merged_brand
 from brandledger.functions.expressions import literal, named
-from brandledger.operators.grouping import count_copies
+from brandledger.operators.grouping import count_copies, splittable
 from brandledger.sources.tables import Tables
 
 MANAGER_COLUMNS = (
@@ -47,27 +47,23 @@ def enrich_listings(tables: Tables, marketplace_group: str, main_marketplace_id:
         f"if(marketplace_id = {literal(main_marketplace_id)}, {literal(marketplace_group)},"
         f" concat({literal(marketplace_group)}, ' ', country_code))"
     )
-    assignments = tables.brand_assignments.withColumnRenamed("vendor_id", "hierarchy_id")
+    offers = _offers(tables).selectExpr(
+        "l_id AS id", "marketplace_id", "country_code", "marketplace_group", "account_id"
+    )
+    listings = _active_listings(tables).select(
+        "id", "listing_id", "product_id", "listing_mp_page_id", "listing_mp_primary_id"
+    )
+    products = tables.products.selectExpr(
+        "id AS product_id", "master_id", "product_name", "partner_id"
+    )
+    assignments = tables.brand_assignments.selectExpr(
+        "vendor_id AS hierarchy_id", "country_code", *MANAGER_COLUMNS
+    )
     return (
-        _offers(tables)
-        .selectExpr("l_id AS id", "marketplace_id", "country_code", "marketplace_group", "account_id")
-        .join(
-            _active_listings(tables).select(
-                "id", "listing_id", "product_id", "listing_mp_page_id", "listing_mp_primary_id"
-            ),
-            "id",
-        )
-        .join(
-            tables.products.selectExpr("id AS product_id", "master_id", "product_name", "partner_id"),
-            "product_id",
-            "left",
-        )
+        offers.join(listings, "id")
+        .join(products, "product_id", "left")
         .join(terminal_brands(tables.brand_hierarchy), "partner_id", "left")
-        .join(
-            assignments.select("hierarchy_id", "country_code", *MANAGER_COLUMNS),
-            ["hierarchy_id", "country_code"],
-            "left",
-        )
+        .join(assignments, ["hierarchy_id", "country_code"], "left")
         .selectExpr(
             "catalog_brand_id",
             "catalog_brand",
@@ -101,12 +97,12 @@ def listing_paths(tables: Tables, rules: Sequence[str] = ()) -> DataFrame:
 
     `price_rows`, `product_rows` and `brand_rows` are null where that step finds nothing.
     """
-    brands = terminal_brands(tables.brand_hierarchy, rules)
+    prices = count_copies(tables.listing_prices, "price_rows", "l_id AS id")
     return (
         count_copies(tables.listings, "listing_rows", "id", "listing_id", "product_id")
-        .join(count_copies(tables.listing_prices, "price_rows", "l_id AS id"), "id", "left")
+        .join(splittable(prices, "id"), "id", "left")
         .join(_product_partners(tables), "product_id", "left")
-        .join(count_copies(brands, "brand_rows", "partner_id", "catalog_brand"), "partner_id", "left")
+        .join(_partner_brands(tables, rules), "partner_id", "left")
     )
 
 
@@ -146,20 +142,20 @@ def sell_through_weights(tables: Tables, marketplace_group: str, *managers: str)
         .join(count_copies(offers, "price_rows", "l_id AS id", "country_code"), "id")
         .join(_product_partners(tables), "product_id", "left")
         .join(brands, "partner_id", "left")
-        .join(assignments, ["hierarchy_id", "country_code"], "left")
+        .join(splittable(assignments, "hierarchy_id"), ["hierarchy_id", "country_code"], "left")
     )
     return sum_matches(paths, "listing_id", "catalog_brand", *managers)
 
 
 def listing_products(tables: Tables, *columns: str) -> DataFrame:
-    """The distinct combinations of a `listing_id` and its products' `columns`, none of them null."""
+    """The distinct combinations of a `listing_id` and its products' `columns`, without nulls."""
     listings = tables.listings.select("listing_id", "product_id").distinct()
     products = tables.products.selectExpr("id AS product_id", *columns).distinct()
     return listings.join(products, "product_id").select("listing_id", *columns).dropna().distinct()
 
 
 def branded_items(tables: Tables, rules: Sequence[str]) -> DataFrame:
-    """The distinct triples of `listing_id`, `master_id` and merged `catalog_brand` without nulls."""
+    """The distinct triples of `listing_id`, `master_id` and merged brand, without nulls."""
     brands = terminal_brands(tables.brand_hierarchy, rules).select("partner_id", "catalog_brand")
     products = listing_products(tables, "master_id", "partner_id")
     return products.join(brands.dropna().distinct(), "partner_id").drop("partner_id").distinct()
@@ -179,10 +175,8 @@ def item_brand_map(tables: Tables, rules: Sequence[str], how: str) -> DataFrame:
 
 def item_brand_weights(tables: Tables, rules: Sequence[str], how: str) -> DataFrame:
     """`item_brand_map` as one row per item and brand, with its number of `matches`."""
-    brands = terminal_brands(tables.brand_hierarchy, rules)
-    paths = count_copies(tables.products, "product_rows", "master_id", "partner_id").join(
-        count_copies(brands, "brand_rows", "partner_id", "catalog_brand"), "partner_id", how
-    )
+    products = count_copies(tables.products, "product_rows", "master_id", "partner_id")
+    paths = products.join(_partner_brands(tables, rules), "partner_id", how)
     return sum_matches(paths, "master_id", "catalog_brand")
 
 
@@ -194,5 +188,10 @@ def _offers(tables: Tables) -> DataFrame:
     return tables.listing_prices.where("account_id IS NOT NULL")
 
 
+def _partner_brands(tables: Tables, rules: Sequence[str]) -> DataFrame:
+    brands = terminal_brands(tables.brand_hierarchy, rules)
+    return count_copies(brands, "brand_rows", "partner_id", "catalog_brand")
+
+
 def _product_partners(tables: Tables) -> DataFrame:
     return count_copies(tables.products, "product_rows", "id AS product_id", "partner_id")

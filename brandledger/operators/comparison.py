@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from brandledger.functions.amounts import growth, ratio, total
 from brandledger.functions.expressions import named
 from brandledger.functions.periods import WEEKS_PER_YEAR, Period, ReportingCalendar
-from brandledger.operators.grouping import stack
 
 # The amounts that are compared: their names in the output and their columns in the input.
 AMOUNTS = {"rev": "revenue", "units": "units"}
@@ -134,12 +133,16 @@ def weekly_growth(weekly: DataFrame, weeks: Period) -> DataFrame:
 
     A week has a row if the brand sold in it in either year.
     """
-    amounts = list(AMOUNTS.values())
-    last_year = weekly.selectExpr(
-        f"date_add(week_start, {7 * WEEKS_PER_YEAR}) AS week_start",
-        "catalog_brand",
-        *(f"{name} AS {name}_yoy" for name in amounts),
+    sums = {
+        f"{amount}{suffix}": total(amount, f"years_on = {years}")
+        for years, suffix in enumerate(("", "_yoy"))
+        for amount in AMOUNTS.values()
+    }
+    compared_in = named(week_start=f"date_add(week_start, years_on * {7 * WEEKS_PER_YEAR})")
+    return (
+        weekly.selectExpr("*", "explode(array(0, 1)) AS years_on")
+        .groupBy("catalog_brand", *compared_in)
+        .agg(*named(**sums))
+        .where(weeks.contains("week_start"))
+        .transform(yoy_growth, AMOUNTS.values())
     )
-    sums = {name + suffix: total(name + suffix) for suffix in ("", "_yoy") for name in amounts}
-    both_years = stack(weekly, last_year).where(weeks.contains("week_start"))
-    return yoy_growth(both_years.groupBy("catalog_brand", "week_start").agg(*named(**sums)), amounts)

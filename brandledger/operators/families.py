@@ -8,7 +8,7 @@ from brandledger.functions.amounts import money, total
 from brandledger.functions.expressions import named
 from brandledger.operators.catalog import listing_products, terminal_brands
 from brandledger.operators.graphs import ancestors, connected_components
-from brandledger.operators.grouping import stack, with_group_totals
+from brandledger.operators.grouping import among, stack, with_group_totals
 from brandledger.operators.sales import listing_sales
 from brandledger.sources.tables import Tables
 
@@ -18,7 +18,7 @@ def brand_families(brand_hierarchy: DataFrame) -> DataFrame:
     nodes = brand_hierarchy.selectExpr("id AS ancestor").dropna().distinct()
     links = brand_hierarchy.selectExpr("id AS member", "parent_id AS ancestor")
     itself = nodes.selectExpr("ancestor AS member", "ancestor", "0 AS distance")
-    below = ancestors(links.join(nodes, "ancestor", "left_semi"))
+    below = ancestors(among(links, nodes, "ancestor"))
     return stack(itself, below).withColumnRenamed("ancestor", "id")
 
 
@@ -33,7 +33,13 @@ def family_rollup(sales: DataFrame, tables: Tables) -> DataFrame:
     terminals = terminal_brands(tables.brand_hierarchy).selectExpr(
         "partner_id", "hierarchy_id AS member"
     )
-    entries = listing_products(tables, "partner_id").join(terminals.distinct(), "partner_id")
+    entries = (
+        listing_products(tables, "partner_id")
+        .join(terminals.distinct(), "partner_id")
+        .select("listing_id", "member")
+        .dropna()
+        .distinct()
+    )
     entry_counts = entries.groupBy("listing_id").agg(*named(entry_count="count(*)"))
     climbers = (
         listing_sales(sales)
@@ -74,7 +80,7 @@ def product_identity_groups(tables: Tables) -> DataFrame:
     )
     values = stack(
         products.selectExpr("node", "'item' AS kind", "master_id AS value"),
-        listed.join(products, "node", "left_semi"),
+        among(listed, nodes, "node"),
     )
     edges = with_group_totals(
         values.where("value <> ''").distinct(),

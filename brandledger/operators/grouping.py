@@ -28,13 +28,27 @@ def count_copies(rows: DataFrame, name: str, *columns: str) -> DataFrame:
     return rows.groupBy(*map(F.expr, columns)).agg(*named(**{name: "count(*)"}))
 
 
+def splittable(lookup: DataFrame, key: str) -> DataFrame:
+    """Prepare a table that was just grouped by its join key for a join with skewed rows.
+
+    Spark splits a hot key only when both sides come straight from a shuffle, and it would reuse
+    the grouping's partitions instead. Restating the key as an expression stops that reuse.
+    """
+    return lookup.withColumn(key, F.expr(f"greatest({key}, {key})"))
+
+
+def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `others`; it may be hot on either side."""
+    return rows.join(splittable(others.select(key).distinct(), key), key, "left_semi")
+
+
 def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A left join in which one parent may own a large share of the children.
 
     Spark can split a hot key on either side of an inner join, but never on the right side of a
     left join. So childless parents are found apart, from the distinct keys alone.
     """
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    childless = parents.join(splittable(children.select(key).distinct(), key), key, "left_anti")
     return stack(parents.join(children, key), childless)
 
 

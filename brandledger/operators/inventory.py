@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from brandledger.functions.amounts import money, rate, ratio, total
 from brandledger.functions.expressions import literal, matches, named, one_of
-from brandledger.functions.periods import Period, ReportingCalendar
+from brandledger.functions.periods import DAY, Period, ReportingCalendar
 from brandledger.operators.grouping import fill_dates, stack, with_running_totals
 
 # Owners and conditions that mark stock as someone else's or not yet here. They match loosely, so
@@ -198,12 +198,13 @@ def fill_calendar(inventory: DataFrame, days: Period) -> DataFrame:
 def load_calendar(inventory: DataFrame, days: Period) -> DataFrame:
     """Rows and items per region and day, beside the items of that region's previous load."""
     counts = {"row_count": "count(*)", "item_count": "count(DISTINCT master_id)"}
-    with_eve = Period.days_through(days.last, (days.end - days.first).days + 1)
+    with_eve = Period(days.first - DAY, days.last)
     # The latest load before the calendar is filed under its eve, where the first days look for it.
+    filed_under = f"greatest(loaded_on, {literal(with_eve.first)})"
     loads = (
         inventory.groupBy("region_code", *named(loaded_on="snapshot_date"))
         .agg(*named(**counts))
-        .groupBy("region_code", *named(snapshot_date=f"greatest(loaded_on, {literal(with_eve.first)})"))
+        .groupBy("region_code", *named(snapshot_date=filed_under))
         .agg(*named(**{name: f"max_by({name}, loaded_on)" for name in counts}))
     )
     previous = (

@@ -12,7 +12,7 @@ from brandledger.functions.dates import day_of, local_day, local_midnight_in_utc
 from brandledger.functions.expressions import literal, matches, named, one_of
 from brandledger.functions.periods import ReportingCalendar
 from brandledger.operators.catalog import sum_matches
-from brandledger.operators.grouping import count_copies, left_join_many, stack
+from brandledger.operators.grouping import among, count_copies, left_join_many, stack
 from brandledger.sources.schemas import SCHEMAS
 from brandledger.sources.tables import Tables
 
@@ -55,6 +55,7 @@ def current_orders(headers: DataFrame) -> DataFrame:
     Ties on `updated_at` go to the greatest status, channel and purchase time, with null smallest,
     so the winner doesn't depend on the order of the rows.
     """
+    # The id travels in the struct too, which leaves Spark free to split later joins on it.
     latest = "max(struct(updated_at, status, channel, purchase_date, id))"
     return (
         headers.where("id IS NOT NULL")
@@ -253,7 +254,7 @@ def reconcile_with_sales(tables: Tables, start: date) -> DataFrame:
         .groupBy("listing_id", "order_date")
         .agg(*named(ordered_units=total("ordered"), sold_units=total("sold")))
         .where("ordered_units <> sold_units")
-        .join(listings, "listing_id", "left_semi")
+        .transform(among, listings, "listing_id")
         .selectExpr("*", "sold_units - ordered_units AS units_gap")
     )
 

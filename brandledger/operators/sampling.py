@@ -29,29 +29,38 @@ def sample_per_day(rows: DataFrame, moment: str, size: int, seed: int) -> DataFr
     buckets = count_copies(bucketed, "copies", "day", "bucket").select(
         "*", *named(day_rows="sum(copies) OVER (PARTITION BY day)", wanted=literal(size))
     )
-    chosen = count_copies(_draw(buckets, ["day"], "bucket", seed), "wanted", "day", "bucket", "day_rows")
+    draws = _draw(buckets, ["day"], "bucket", size, seed)
+    chosen = count_copies(draws, "wanted", "day", "bucket", "day_rows")
     # At most one row per calendar day and bucket, whatever the size of the table.
     candidates = bucketed.join(F.broadcast(chosen), ["day", "bucket"])
     lines = count_copies(candidates, "copies", *candidates.columns)
     # JSON tells apart rows that differ only in where their nulls are, which the hash would not.
-    drawn = _draw(lines, ["day", "bucket"], "struct(line, to_json(line))", seed)
+    drawn = _draw(lines, ["day", "bucket"], "struct(line, to_json(line))", size, seed)
     return drawn.select("day", "day_rows", "line.*")
 
 
-def _draw(lots: DataFrame, urn: Sequence[str], identity: str, seed: int) -> DataFrame:
-    """From each urn draw `wanted` balls, where a row is a lot of `copies` equal balls.
+def _draw(lots: DataFrame, urn: Sequence[str], identity: str, most: int, seed: int) -> DataFrame:
+    """From each urn draw `wanted` balls, `most` at most, where a row is a lot of `copies` balls.
 
     Imagine every ball waiting an exponentially distributed time, and the earliest winning. The gap
     to a lot's next arrival is exponential too, divided by the number of its balls still waiting.
-    So a lot needs only its first `wanted` arrivals, however many balls it has.
+    So only the first few arrivals of the first few lots are needed, however many balls there are.
     """
     keys = ", ".join(urn)
-    bits = f"shiftrightunsigned(xxhash64({literal(seed)}, {keys}, {identity}, turn), 11)"
-    gap = f"-ln(({bits} + 1) / {literal(2.0**53)}) / (copies - turn)"
-    arrival = f"aggregate(sequence(0L, ball), 0D, (waited, turn) -> waited + {gap})"
-    place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {arrival}, {identity})"
+
+    def gap(turn: str) -> str:
+        uniform = f"(shiftrightunsigned(xxhash64(luck, {turn}), 11) + 1) / {literal(2.0**53)}"
+        return f"-ln({uniform}) / (copies - {turn})"
+
+    def place(arrival: str) -> str:
+        return f"row_number() OVER (PARTITION BY {keys} ORDER BY {arrival}, luck)"
+
+    waited = f"aggregate(sequence(0L, ball), 0D, (so_far, turn) -> so_far + {gap('turn')})"
     return (
-        lots.selectExpr("*", "explode(sequence(0L, least(copies, wanted) - 1)) AS ball")
-        .select("*", *named(place=place))
-        .where("place <= wanted")
+        lots.select("*", *named(luck=f"xxhash64({literal(seed)}, {keys}, {identity})"))
+        .select("*", *named(lot_place=place(gap("0L"))))
+        .where(f"lot_place <= {literal(most)}")
+        .selectExpr("*", "explode(sequence(0L, least(copies, wanted) - 1)) AS ball")
+        .select("*", *named(ball_place=place(waited)))
+        .where("ball_place <= wanted")
     )

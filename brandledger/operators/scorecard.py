@@ -12,7 +12,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandledger.functions.amounts import growth, ratio, total
+from brandledger.functions.amounts import growth, ratio
 from brandledger.functions.expressions import literal, named
 from brandledger.functions.formatting import percent_change, whole_number
 from brandledger.functions.periods import ReportingCalendar
@@ -48,20 +48,20 @@ def combine_brand_metrics(*metrics: DataFrame, keep_null: Collection[str] = ())
     and grouping does in one shuffle what would take a brand list and a join per table.
     """
     rows = stack(*metrics)
-    is_named = "catalog_brand IS NOT NULL"
-    sums = {
-        name: f"sum({name}) FILTER (WHERE {is_named})" if name in keep_null else total(name, is_named)
-        for name in _amounts(rows)
-    }
-    week = {WEEK_COLUMN: f"max({WEEK_COLUMN}) FILTER (WHERE {is_named})"}
-    return rows.groupBy("catalog_brand").agg(*named(**week, **sums))
+    if_named = "FILTER (WHERE catalog_brand IS NOT NULL)"
+    figures = {WEEK_COLUMN: f"max({WEEK_COLUMN}) {if_named}"}
+    for name in _amounts(rows):
+        summed = f"sum({name}) {if_named}"
+        figures[name] = summed if name in keep_null else f"coalesce({summed}, 0)"
+    return rows.groupBy("catalog_brand").agg(*named(**figures))
 
 
 def append_total_row(brands: DataFrame, label: str = TOTAL_LABEL) -> DataFrame:
     """Add a row, marked `is_total`, with the brands' summed amounts; all null without brands."""
-    sums = {name: f"sum(coalesce({name}, 0))" for name in _amounts(brands)}
-    heading = {"is_total": "true", "catalog_brand": literal(label), WEEK_COLUMN: f"max({WEEK_COLUMN})"}
-    return stack(brands.selectExpr("false AS is_total", "*"), brands.agg(*named(**heading, **sums)))
+    figures = {name: f"sum(coalesce({name}, 0))" for name in _amounts(brands)}
+    figures[WEEK_COLUMN] = f"max({WEEK_COLUMN})"
+    total = brands.agg(*named(is_total="true", catalog_brand=literal(label), **figures))
+    return stack(brands.selectExpr("false AS is_total", "*"), total)
 
 
 def forecast_vs_prior_year(rows: DataFrame, calendar: ReportingCalendar) -> DataFrame:

@@ -8,7 +8,7 @@ from brandledger.functions.amounts import money
 from brandledger.functions.dates import month_of
 from brandledger.functions.expressions import literal, named
 from brandledger.functions.periods import ReportingCalendar
-from brandledger.operators.grouping import count_copies
+from brandledger.operators.grouping import count_copies, with_group_totals
 from brandledger.operators.orders import ORDERED_PRICE
 
 # 2**14 registers give a standard error of 0.8%, and small counts almost exactly.
@@ -24,10 +24,10 @@ def selling_listings(sales: DataFrame, calendar: ReportingCalendar, weeks: int)
 
     Each week is sketched once with HyperLogLog, and the trailing figure merges the sketches.
     """
-    trailing = f"OVER (PARTITION BY country_code ORDER BY week_start RANGE {7 * weeks - 7} PRECEDING)"
+    trailing = f"PARTITION BY country_code ORDER BY week_start RANGE {7 * (weeks - 1)} PRECEDING"
     estimates = named(
         week_listings="hll_sketch_estimate(listings)",
-        trailing_listings=f"hll_sketch_estimate(hll_union_agg(listings) {trailing})",
+        trailing_listings=f"hll_sketch_estimate(hll_union_agg(listings) OVER ({trailing}))",
     )
     # The sketch would skip an empty text, which is a listing id like any other.
     sketch = f"hll_sketch_agg(xxhash64(listing_id), {SKETCH_BITS})"
@@ -42,19 +42,14 @@ def selling_listings(sales: DataFrame, calendar: ReportingCalendar, weeks: int)
 def heavy_listings(sales: DataFrame, one_in: int) -> DataFrame:
     """The listings with at least one in `one_in` of their country's sales rows.
 
-    Counts combine within each task, so exact ones cost hardly more than a sketch. No country can
-    have more than `one_in` such listings, so only that many leaders per task go on to the totals.
+    Counts combine within each task, so exact ones cost hardly more than a sketch would.
     """
-    counts = count_copies(sales.where(IS_PLACED_SALE), "estimated_rows", "country_code", "listing_id")
-    countries = counts.groupBy("country_code").agg(*named(country_rows="sum(estimated_rows)"))
-    place = "row_number() OVER (PARTITION BY country_code ORDER BY estimated_rows DESC)"
-    return (
-        counts.select("*", *named(place=place))
-        .where(f"place <= {literal(one_in)}")
-        .join(countries, "country_code")
-        .where(f"estimated_rows * {literal(one_in)} >= country_rows")
-        .drop("place")
+    sold = sales.where(IS_PLACED_SALE)
+    counts = count_copies(sold, "estimated_rows", "country_code", "listing_id")
+    shares = with_group_totals(
+        counts, ["country_code"], spread_by="listing_id", country_rows=("sum", "estimated_rows")
     )
+    return shares.where(f"estimated_rows * {literal(one_in)} >= country_rows")
 
 
 def order_value_quantiles(items: DataFrame) -> DataFrame:

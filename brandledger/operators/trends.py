@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from brandledger.functions.amounts import divide_to_cents, money, ratio, total
+from brandledger.functions.dates import is_leap_day
 from brandledger.functions.expressions import literal, named
 from brandledger.functions.periods import DAY, WEEK, WEEKS_PER_YEAR, Period, ReportingCalendar
 from brandledger.operators.grouping import as_series, fill_dates
@@ -69,7 +70,8 @@ def revenue_bridge(changes: DataFrame) -> DataFrame:
         "new_effect": total("change", "current_units > 0 AND prior_units <= 0"),
         "lost_effect": total("change", "current_units <= 0"),
     }
-    parts = named(change="current_rev - prior_rev", volume=f"if({continuing}, {at_old_price}, NULL)")
+    volume = f"if({continuing}, {at_old_price}, NULL)"
+    parts = named(change="current_rev - prior_rev", volume=volume)
     return changes.select("*", *parts).groupBy("catalog_brand").agg(*named(**effects))
 
 
@@ -121,12 +123,11 @@ def scorecard_history(daily: DataFrame, weeks: Period, calendar: ReportingCalend
     Each day is booked into its own week and into the weeks that will compare themselves with it
     a year later. Running sums over those weekly bookings then give all weeks in one pass.
     """
-    # A sale of 29 February first shows in next year's comparison on 1 March.
-    leap_day = "month(order_date) = 2 AND day(order_date) = 29"
     booked_on = {
         "own": "order_date",
         "weekday": f"date_add(order_date, {7 * WEEKS_PER_YEAR})",
-        "date": f"date_add(add_months(order_date, 12), int({leap_day}))",
+        # A sale of 29 February first shows in next year's comparison on 1 March.
+        "date": f"date_add(add_months(order_date, 12), int({is_leap_day('order_date')}))",
     }
     pairs = ", ".join(f"'{role}', {day}" for role, day in booked_on.items())
     # A week's year is that of its last day, so its days in the old year are in no year to date.

@@ -1,5 +1,6 @@
 """Ready-made batch jobs, composed from the operators.
 
-Each is a function `(spark, data_dir, settings) -> DataFrame` that first opens and checks the raw
-tables it needs. Jobs that store something also take an `output_dir`.
+Each is a function `(spark, source, settings) -> DataFrame` that first opens and checks the raw
+tables it needs. `source` is their folder, or a `Tables` of DataFrames from anywhere else. Jobs that
+store something also take an `output_dir`.
 """

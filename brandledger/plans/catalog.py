@@ -8,28 +8,36 @@ from brandledger.operators import catalog, families, matching, sales
 from brandledger.operators.grouping import count_copies, stack
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.tables import BRAND_CATALOG, ITEM_SALES, MANAGED_CATALOG, open_tables
+from brandledger.sources.tables import (
+    BRAND_CATALOG,
+    ITEM_SALES,
+    MANAGED_CATALOG,
+    Source,
+    open_tables,
+)
 
 
-def enrich_listings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def enrich_listings(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The listing dimension: active listings with product, brand, marketplace and managers."""
-    tables = open_tables(spark, data_dir, *MANAGED_CATALOG)
+    tables = open_tables(spark, source, *MANAGED_CATALOG)
     return catalog.enrich_listings(tables, settings.marketplace_group, settings.main_marketplace_id)
 
 
 def listing_brand_map(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every listing with its merged brand, repeated as often as the scorecard counts its sales."""
-    tables = open_tables(spark, data_dir, *BRAND_CATALOG)
+    tables = open_tables(spark, source, *BRAND_CATALOG)
     return catalog.listing_brand_map(tables, settings.brand_rules)
 
 
 def canonicalize_brands(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every brand spelling in the catalog and the plans, with the name it is reported under."""
-    tables = open_tables(spark, data_dir, "brand_hierarchy", "finance_plans")
+    tables = open_tables(spark, source, "brand_hierarchy", "finance_plans")
     brands = catalog.terminal_brands(tables.brand_hierarchy)
     spellings = stack(
         brands.selectExpr("'catalog' AS origin", "catalog_brand AS raw_brand"),
@@ -41,10 +49,10 @@ def canonicalize_brands(
 
 
 def match_plan_partners(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The likely catalog brand for each plan partner that matches none and so splits its row."""
-    tables = open_tables(spark, data_dir, "brand_hierarchy", "finance_plans")
+    tables = open_tables(spark, source, "brand_hierarchy", "finance_plans")
     partners = inputs.plan_lines(tables, settings)
     brands = catalog.terminal_brands(tables.brand_hierarchy, settings.brand_rules)
     names = (rows.selectExpr("catalog_brand AS name") for rows in (partners, brands))
@@ -52,17 +60,17 @@ def match_plan_partners(
 
 
 def brand_family_rollup(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Year-to-date sales of all countries, rolled up to every level of the brand hierarchy."""
-    tables = open_tables(spark, data_dir, *ITEM_SALES, "brand_hierarchy")
+    tables = open_tables(spark, source, *ITEM_SALES, "brand_hierarchy")
     this_year = sales.in_periods(tables.hourly_sales, settings.calendar.ytd)
     rollup = families.family_rollup(this_year, tables)
     return rollup.withColumnsRenamed({"revenue": "ytd_rev", "units": "ytd_units"})
 
 
 def product_identity_groups(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Products grouped by shared items, listings and pages, as candidates for merging."""
-    return families.product_identity_groups(open_tables(spark, data_dir, "products", "listings"))
+    return families.product_identity_groups(open_tables(spark, source, "products", "listings"))

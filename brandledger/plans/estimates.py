@@ -6,40 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.operators import sampling, sketches
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.tables import open_tables
+from brandledger.sources.tables import Source, open_tables
 
 
 def approx_selling_listings(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, trailing_weeks: int = 13
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, trailing_weeks: int = 13
 ) -> DataFrame:
     """About how many different listings sold per country, each week and in the weeks up to it."""
-    rows = open_tables(spark, data_dir, "hourly_sales").hourly_sales
+    rows = open_tables(spark, source, "hourly_sales").hourly_sales
     return sketches.selling_listings(rows, settings.calendar, trailing_weeks)
 
 
 def approx_heavy_listings(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, one_in: int = 1000
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, one_in: int = 1000
 ) -> DataFrame:
     """The listings that make up a notable share of their country's sales rows."""
-    return sketches.heavy_listings(open_tables(spark, data_dir, "hourly_sales").hourly_sales, one_in)
+    return sketches.heavy_listings(open_tables(spark, source, "hourly_sales").hourly_sales, one_in)
 
 
 def approx_order_value_quantiles(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The typical and the high order values per currency and month."""
-    return sketches.order_value_quantiles(open_tables(spark, data_dir, "order_items").order_items)
+    return sketches.order_value_quantiles(open_tables(spark, source, "order_items").order_items)
 
 
 def sample_order_items_for_audit(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     *,
     size: int = 20,
     seed: int = 0,
 ) -> DataFrame:
     """A repeatable random sample of each day's order lines, for manual spot checks."""
-    items = open_tables(spark, data_dir, "order_items").order_items
+    items = open_tables(spark, source, "order_items").order_items
     sample = sampling.sample_per_day(items, "created_at", size, seed)
     return sample.withColumnRenamed("day", "created_day")

@@ -6,52 +6,59 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandledger.functions.dates import day_of, month_of
+from brandledger.functions.dates import day_of, is_leap_day, month_of
 from brandledger.functions.periods import Period, span_start
-from brandledger.operators import allocation, catalog, finance, forecast, sales
+from brandledger.operators import allocation, apportioning, catalog, finance, forecast, sales
 from brandledger.operators.scorecard import outlook_column
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.tables import BRAND_SALES, ITEM_BRANDS, ITEM_SALES, Tables, open_tables
+from brandledger.sources.tables import (
+    BRAND_SALES,
+    ITEM_BRANDS,
+    ITEM_SALES,
+    Source,
+    Tables,
+    open_tables,
+)
 
 PLAN_AND_SALES = ("finance_plans", *BRAND_SALES)
 
 
-def normalize_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def normalize_plan(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every plan line with its merged brand and the month that its label names."""
-    return inputs.plan_lines(open_tables(spark, data_dir, "finance_plans"), settings)
+    return inputs.plan_lines(open_tables(spark, source, "finance_plans"), settings)
 
 
-def monthly_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_plan(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The planned units per brand for each month that touches the horizon."""
-    tables = open_tables(spark, data_dir, "finance_plans")
+    tables = open_tables(spark, source, "finance_plans")
     return inputs.monthly_plan(tables, settings, settings.calendar.plan_months)
 
 
 def expand_months_to_days(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The horizon's days that each brand's monthly plan has to cover, with their weeks."""
     calendar = settings.calendar
-    days = allocation.expand_months_to_days(monthly_plan(spark, data_dir, settings), calendar.horizon)
+    days = allocation.expand_months_to_days(monthly_plan(spark, source, settings), calendar.horizon)
     return days.selectExpr("*", f"{calendar.week_of('plan_date')} AS week_start")
 
 
 def plan_scenario_variance(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Where the finance estimate departs from the operating plan, per brand and month."""
     return finance.scenario_variance(
-        normalize_plan(spark, data_dir, settings),
+        normalize_plan(spark, source, settings),
         settings.plan_scenario,
         settings.estimate_scenario,
         settings.calendar.plan_months,
     )
 
 
-def plan_vs_actual(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def plan_vs_actual(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each brand's attainment of every scenario in the months that are over."""
-    tables = open_tables(spark, data_dir, *PLAN_AND_SALES)
+    tables = open_tables(spark, source, *PLAN_AND_SALES)
     past = Period(date.min, settings.calendar.month(-1).last)
     targets = finance.named_targets(finance.monthly_plan(inputs.plan_lines(tables, settings), past))
     sold = inputs.brand_sales(tables, settings, past, month_start=month_of("order_date"))
@@ -59,38 +66,38 @@ def plan_vs_actual(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def brand_day_shares(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each brand's daily profile in last year's counterparts of the coming plan months."""
-    shares = _prior_shares(open_tables(spark, data_dir, *BRAND_SALES), settings)
+    shares = _prior_shares(open_tables(spark, source, *BRAND_SALES), settings)
     return shares.selectExpr(
         "catalog_brand", "month(month_start) AS month_no", "day_of_month", "share_brand"
     )
 
 
 def average_day_shares(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The mean of the brands' daily profiles, which stands in for brands without history."""
-    shares = _prior_shares(open_tables(spark, data_dir, *BRAND_SALES), settings)
+    shares = _prior_shares(open_tables(spark, source, *BRAND_SALES), settings)
     return allocation.average_day_shares(shares).selectExpr(
         "month(month_start) AS month_no", "day_of_month", "brand_count", "share_all_brands"
     )
 
 
 def allocate_plan_to_days(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each brand's monthly plan spread over the horizon's days by last year's daily profile."""
-    allocated = _horizon_days(open_tables(spark, data_dir, *PLAN_AND_SALES), settings)
+    allocated = _horizon_days(open_tables(spark, source, *PLAN_AND_SALES), settings)
     return allocated.select("catalog_brand", "plan_date", "basis", "daily_forecast_units")
 
 
 def plan_horizon_total(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each brand's planned units over the horizon, the edge months cut by last year's profile."""
-    tables = open_tables(spark, data_dir, *PLAN_AND_SALES)
+    tables = open_tables(spark, source, *PLAN_AND_SALES)
     calendar = settings.calendar
     span = span_start("order_date", allocation.profile_periods(calendar))
     history = inputs.brand_sales(tables, settings, calendar.prior_plan_months, order_date=span)
@@ -100,21 +107,21 @@ def plan_horizon_total(
 
 
 def plan_allocation_leakage(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For every plan month, how many of its units the daily allocation really hands out."""
-    tables = open_tables(spark, data_dir, *PLAN_AND_SALES)
+    tables = open_tables(spark, source, *PLAN_AND_SALES)
     targets = finance.named_targets(finance.monthly_plan(inputs.plan_lines(tables, settings)))
-    daily = inputs.brand_sales(tables, settings, order_date=day_of("order_date"))
-    allocated = allocation.allocate_plan_to_days(targets, allocation.brand_day_shares(daily))
-    return allocation.allocation_leakage(allocated)
+    span = f"if({is_leap_day('order_date')}, {day_of('order_date')}, {month_of('order_date')})"
+    history = inputs.brand_sales(tables, settings, order_date=span)
+    return allocation.allocate_plan_to_months(targets, history)
 
 
 def forecast_vs_plan_weekly(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The demand forecast beside the allocated plan, per brand and week of the horizon."""
-    tables = open_tables(spark, data_dir, "demand_forecasts", *PLAN_AND_SALES)
+    tables = open_tables(spark, source, "demand_forecasts", *PLAN_AND_SALES)
     weights = catalog.item_brand_weights(tables, settings.brand_rules, "left")
     spans = inputs.forecast_spans(tables, settings)
     weekly = forecast.weekly_brand_forecast(spans, weights, settings.calendar)
@@ -122,28 +129,28 @@ def forecast_vs_plan_weekly(
 
 
 def allocate_plan_to_items(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, history_weeks: int = 13
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, history_weeks: int = 13
 ) -> DataFrame:
     """Each brand's coming monthly plans in whole units per item, by the items' recent sales."""
-    tables = open_tables(spark, data_dir, "finance_plans", "brand_hierarchy", *ITEM_SALES)
+    tables = open_tables(spark, source, "finance_plans", "brand_hierarchy", *ITEM_SALES)
     recent = sales.in_periods(tables.hourly_sales, settings.calendar.complete_weeks(history_weeks))
-    weights = allocation.item_weights(recent, catalog.branded_items(tables, settings.brand_rules))
+    weights = apportioning.item_weights(recent, catalog.branded_items(tables, settings.brand_rules))
     monthly = inputs.monthly_plan(tables, settings, settings.calendar.plan_months)
-    return allocation.allocate_plan_to_items(monthly, weights)
+    return apportioning.allocate_plan_to_items(monthly, weights)
 
 
 def balance_forecast_to_plan(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, passes: int = 20
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, passes: int = 20
 ) -> DataFrame:
     """Next month's forecast by brand and marketplace, scaled to the plan at an unchanged mix."""
-    tables = open_tables(spark, data_dir, "demand_forecasts", "finance_plans", *ITEM_BRANDS)
+    tables = open_tables(spark, source, "demand_forecasts", "finance_plans", *ITEM_BRANDS)
     month = settings.calendar.month(+1)
-    cells = allocation.marketplace_forecast(
+    cells = apportioning.marketplace_forecast(
         inputs.current_forecast(tables, settings, month),
         catalog.item_brand_weights(tables, settings.brand_rules, "inner"),
     )
     targets = inputs.monthly_plan(tables, settings, month)
-    return allocation.balance_to_plan(cells, targets, settings.allowed_marketplaces, passes)
+    return apportioning.balance_to_plan(cells, targets, settings.allowed_marketplaces, passes)
 
 
 def _prior_shares(tables: Tables, settings: Settings) -> DataFrame:

@@ -12,85 +12,85 @@ from brandledger.operators import backtest, catalog, forecast, sales
 from brandledger.operators.scorecard import outlook_column
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.tables import ITEM_BRANDS, ITEM_SALES, open_tables
+from brandledger.sources.tables import ITEM_BRANDS, ITEM_SALES, Source, open_tables
 
 
 def restrict_marketplaces(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All forecast versions of the allowed marketplaces, unchanged."""
-    versions = open_tables(spark, data_dir, "demand_forecasts").demand_forecasts
+    versions = open_tables(spark, source, "demand_forecasts").demand_forecasts
     return forecast.restrict_marketplaces(versions, settings.allowed_marketplaces)
 
 
-def forecast_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forecast_keys(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The items, marketplaces and weeks of the horizon that have ever been forecast."""
-    versions = open_tables(spark, data_dir, "demand_forecasts").demand_forecasts
+    versions = open_tables(spark, source, "demand_forecasts").demand_forecasts
     return forecast.forecast_keys(versions, settings.calendar.horizon)
 
 
 def resolve_current_forecast(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The current weekly forecast per item and allowed marketplace, with overrides applied."""
-    return inputs.current_forecast(open_tables(spark, data_dir, "demand_forecasts"), settings)
+    return inputs.current_forecast(open_tables(spark, source, "demand_forecasts"), settings)
 
 
-def daily_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_forecast(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The horizon's current forecast spread evenly over days, with each item's brand."""
-    tables = open_tables(spark, data_dir, "demand_forecasts", *ITEM_BRANDS)
+    tables = open_tables(spark, source, "demand_forecasts", *ITEM_BRANDS)
     brand_map = catalog.item_brand_map(tables, settings.brand_rules, "left")
     return forecast.daily_forecast(inputs.forecast_spans(tables, settings), brand_map)
 
 
 def forecast_horizon_total(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each brand's forecast units over the horizon."""
-    tables = open_tables(spark, data_dir, "demand_forecasts", *ITEM_BRANDS)
+    tables = open_tables(spark, source, "demand_forecasts", *ITEM_BRANDS)
     totals = inputs.brand_forecast(tables, settings).where("forecast_units IS NOT NULL")
     return totals.toDF("catalog_brand", outlook_column("total", "im", settings.calendar))
 
 
 def forecast_revisions(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, weeks_ago: int = 4
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, weeks_ago: int = 4
 ) -> DataFrame:
     """The horizon's forecasts that were added, withdrawn, raised or lowered in recent weeks."""
-    versions = open_tables(spark, data_dir, "demand_forecasts").demand_forecasts
+    versions = open_tables(spark, source, "demand_forecasts").demand_forecasts
     then = settings.as_of - weeks_ago * WEEK
     return forecast.forecast_revisions(versions, settings.calendar.horizon, then, settings.as_of)
 
 
 def forecast_accuracy(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     *,
     lead_weeks: Sequence[int] = (1, 4, 8),
 ) -> DataFrame:
     """The error of past weeks' forecasts, as they stood some weeks ahead."""
-    return backtest.forecast_accuracy(*_past_weeks(spark, data_dir, settings), lead_weeks)
+    return backtest.forecast_accuracy(*_past_weeks(spark, source, settings), lead_weeks)
 
 
 def forecast_override_value(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Whether planners' overrides brought past weeks' forecasts closer to what was sold."""
-    return backtest.override_value(*_past_weeks(spark, data_dir, settings))
+    return backtest.override_value(*_past_weeks(spark, source, settings))
 
 
 def calibrate_forecast_components(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, penalty: float = 10.0
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, penalty: float = 10.0
 ) -> DataFrame:
     """How far each item's base, promotion and seasonal forecast can be trusted; 1 is fully."""
-    return item_fits.calibrate_components(*_past_weeks(spark, data_dir, settings), penalty)
+    return item_fits.calibrate_components(*_past_weeks(spark, source, settings), penalty)
 
 
 def _past_weeks(
-    spark: SparkSession, data_dir: str, settings: Settings
+    spark: SparkSession, source: Source, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
     """Forecast versions and item sales of the backtest weeks, in all marketplaces and countries."""
-    tables = open_tables(spark, data_dir, "demand_forecasts", *ITEM_SALES)
+    tables = open_tables(spark, source, "demand_forecasts", *ITEM_SALES)
     calendar = settings.calendar
     weeks = calendar.complete_planning_weeks(settings.backtest_weeks)
     sold = sales.in_periods(tables.hourly_sales, weeks)

@@ -9,57 +9,62 @@ from brandledger.functions.periods import DAY, WEEKS_PER_YEAR, Period
 from brandledger.operators import catalog, inventory, sales
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.tables import ITEM_BRANDS, ITEM_SALES, open_tables
+from brandledger.sources.tables import ITEM_BRANDS, ITEM_SALES, Source, open_tables
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def latest_snapshot(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """All stock rows of the reported regions on their latest snapshot date, owned or not."""
-    return inputs.snapshot(open_tables(spark, data_dir, "daily_inventories"), settings)
+    return inputs.snapshot(open_tables(spark, source, "daily_inventories"), settings)
 
 
-def owned_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def owned_inventory(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The physical stock that the company owns in the latest snapshot, with its brand."""
-    tables = open_tables(spark, data_dir, "daily_inventories", *ITEM_BRANDS)
+    tables = open_tables(spark, source, "daily_inventories", *ITEM_BRANDS)
     brand_map = catalog.item_brand_map(tables, settings.brand_rules, "inner")
     return inventory.owned_inventory(inputs.snapshot(tables, settings), brand_map)
 
 
 def inventory_by_brand(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each brand's owned units and their value in the latest snapshot."""
-    tables = open_tables(spark, data_dir, "daily_inventories", *ITEM_BRANDS)
+    tables = open_tables(spark, source, "daily_inventories", *ITEM_BRANDS)
     return inputs.brand_stock(tables, settings)
 
 
 def item_weeks_of_supply(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Weeks of supply per item, which shows the shortages and dead stock that brand totals hide."""
-    stock, demand = _stock_and_demand(spark, data_dir, settings)
+    stock, demand = _stock_and_demand(spark, source, settings)
     return inventory.item_weeks_of_supply(stock, demand, settings.horizon_weeks)
 
 
 def inventory_runout_projection(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each item's stock drawn down by its weekly forecast, with the week in which it runs out."""
-    return inventory.runout_projection(*_stock_and_demand(spark, data_dir, settings))
+    return inventory.runout_projection(*_stock_and_demand(spark, source, settings))
 
 
 def stockout_episodes(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The spells in which an item had no owned stock in a reported region."""
-    stock = open_tables(spark, data_dir, "daily_inventories").daily_inventories
-    return inventory.stockout_episodes(inventory.in_regions(stock, settings.regions, settings.as_of))
+    stock = open_tables(spark, source, "daily_inventories").daily_inventories
+    reported = inventory.in_regions(stock, settings.regions, settings.as_of)
+    return inventory.stockout_episodes(reported)
 
 
 def stockout_lost_sales(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The home-country units that each item failed to sell while out of stock, up to yesterday."""
-    tables = open_tables(spark, data_dir, "daily_inventories", *ITEM_SALES)
+    tables = open_tables(spark, source, "daily_inventories", *ITEM_SALES)
     home = [settings.home_country]
     stock = inventory.in_regions(tables.daily_inventories, home, settings.as_of - DAY)
     # Sales go back much further than snapshots do, and the older ones can't matter.
@@ -72,45 +77,46 @@ def stockout_lost_sales(
 
 
 def weekly_sell_through_rate(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The share of its available units that each item sold, per region and trailing week."""
-    tables = open_tables(spark, data_dir, "daily_inventories", *ITEM_SALES)
+    tables = open_tables(spark, source, "daily_inventories", *ITEM_SALES)
     calendar, weeks = settings.calendar, settings.calendar.trailing
-    stock = inventory.in_regions(tables.daily_inventories, settings.regions, weeks.last)
+    recent = tables.daily_inventories.where(weeks.contains("snapshot_date"))
+    stock = inventory.in_regions(recent, settings.regions, settings.as_of)
     sold = sales.in_periods(sales.in_countries(tables.hourly_sales, settings.regions), weeks)
     weekly = inputs.item_sales(
         tables, sold, region_code="country_code", week_start=calendar.week_of("order_date")
     )
-    return inventory.sell_through_rate(stock.where(weeks.contains("snapshot_date")), weekly, calendar)
+    return inventory.sell_through_rate(stock, weekly, calendar)
 
 
 def fill_inventory_calendar(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each item's stock per region on every recent day, carried forward over missed loads."""
-    stock = open_tables(spark, data_dir, "daily_inventories").daily_inventories
+    stock = open_tables(spark, source, "daily_inventories").daily_inventories
     days = Period.days_through(settings.as_of, settings.stock_calendar_days)
     return inventory.fill_calendar(stock, days)
 
 
 def item_abc_classes(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     *,
     a_percent: int = 80,
     b_percent: int = 95,
 ) -> DataFrame:
     """All items ranked by their last 52 weeks' revenue and classed A, B or C for stocking."""
-    tables = open_tables(spark, data_dir, *ITEM_SALES)
+    tables = open_tables(spark, source, *ITEM_SALES)
     year = sales.in_periods(tables.hourly_sales, settings.calendar.complete_weeks(WEEKS_PER_YEAR))
     return inventory.abc_classes(inputs.item_sales(tables, year), a_percent, b_percent)
 
 
 def _stock_and_demand(
-    spark: SparkSession, data_dir: str, settings: Settings
+    spark: SparkSession, source: Source, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
-    tables = open_tables(spark, data_dir, "daily_inventories", "demand_forecasts")
+    tables = open_tables(spark, source, "daily_inventories", "demand_forecasts")
     demand = inputs.current_forecast(tables, settings, settings.calendar.horizon)
     return inputs.snapshot(tables, settings), demand

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brandledger.functions.amounts import money, total
 from brandledger.functions.dates import local_day, month_of
@@ -16,7 +16,7 @@ from brandledger.operators.grouping import stack
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.stored_table import StoredTable
-from brandledger.sources.tables import BRAND_SALES, open_tables
+from brandledger.sources.tables import BRAND_SALES, Source, open_tables
 from brandledger.sources.workspace import concurrently, materialize, output_folder
 
 # Why a sales row is unusable, or else `loaded`.
@@ -29,13 +29,16 @@ SALES_OUTCOME = f"""CASE
 
 
 def load_hourly_sales(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store the sales feed by month, set unusable rows aside, and account for every stored row.
 
     The feed replaces the months it covers, in `sales` and in `sales_quarantine`.
     """
-    feed = open_tables(spark, data_dir, "hourly_sales").hourly_sales
+    feed = open_tables(spark, source, "hourly_sales").hourly_sales
     folder, month = output_folder(spark, output_dir), month_of("order_date")
     table = StoredTable(spark, f"{folder}/sales", month)
     quarantine = StoredTable(spark, f"{folder}/sales_quarantine", month)
@@ -48,13 +51,16 @@ def load_hourly_sales(
 
 
 def load_inventory_snapshots(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store the stock snapshots by day, and show which region's recent loads are missing or thin.
 
     The feed replaces the days it covers, in `inventory` and in `inventory_quarantine`.
     """
-    feed = open_tables(spark, data_dir, "daily_inventories").daily_inventories
+    feed = open_tables(spark, source, "daily_inventories").daily_inventories
     folder = output_folder(spark, output_dir)
     table = StoredTable(spark, f"{folder}/inventory", "snapshot_date")
     quarantine = StoredTable(spark, f"{folder}/inventory_quarantine", "snapshot_date")
@@ -64,72 +70,74 @@ def load_inventory_snapshots(
 
 
 def refresh_daily_brand_sales(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge sales into the stored day-by-brand table as they were loaded, correcting old days.
+    """Merge newly loaded sales into the stored day-by-brand table, correcting old days.
 
-    The backlog is batch 1, last month's loads are batch 2 and this month's are batch 3. A batch is
-    applied once; give later deliveries to `apply_sales_batch` under new numbers.
+    A first run takes three batches by `loaded_at`: the backlog, last month's loads and the rest.
+    Each batch is recorded under the latest load time it covers, and later runs go on from there.
+    Rows without a load time belong to the first batch.
     """
-    tables = open_tables(spark, data_dir, *BRAND_SALES)
-    table = daily_brand_sales_table(spark, output_folder(spark, output_dir))
-    weights = materialize(inputs.brand_weights(tables, settings))
-    cutoffs = [settings.calendar.month(-1).first, settings.calendar.month().first]
-    for batch, rows in _by_arrival(inputs.reported_sales(tables, settings), "loaded_at", cutoffs):
-        apply_sales_batch(table, rows, weights, batch)
+    tables = open_tables(spark, source, *BRAND_SALES)
+    feed = inputs.reported_sales(tables, settings).where("order_date IS NOT NULL")
+    folder = output_folder(spark, output_dir)
+    table = StoredTable(spark, f"{folder}/daily_brand_sales", month_of("order_date"))
+    weights, newest = concurrently(
+        spark,
+        lambda: materialize(inputs.brand_weights(tables, settings)),
+        lambda: tables.hourly_sales.selectExpr("max(loaded_at)").first()[0] or datetime.min,
+    )
+    month_ends = [datetime.combine(settings.calendar.month(n).last, time.max) for n in (-2, -1)]
+    for through in (*(min(end, newest) for end in month_ends), newest):
+        _add_loads(table, feed, weights, through)
     return table.read()
 
 
 def upsert_order_headers(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Bring the stored table of each order's current state up to date with an extract.
 
     The backlog goes in first, then this month's states. Rows without id go to a quarantine.
     """
-    extract = open_tables(spark, data_dir, "order_headers").order_headers
+    extract = open_tables(spark, source, "order_headers").order_headers
     folder = output_folder(spark, output_dir)
     table = current_orders_table(spark, folder, settings.time_zone)
     _quarantine(extract.where("id IS NULL"), f"{folder}/order_headers_quarantine")
-    for _, rows in _by_arrival(extract, "updated_at", [settings.calendar.month().first]):
+    for rows in _backlog_and_recent(extract, "updated_at", settings):
         apply_order_states(table, rows)
     return table.read()
 
 
 def merge_forecast_versions(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Merge forecast publications into a stored history with one open version per item and week.
 
     The backlog goes in first, then this month's. Rows with an incomplete key go to a quarantine.
     """
-    extract = open_tables(spark, data_dir, "demand_forecasts").demand_forecasts
+    extract = open_tables(spark, source, "demand_forecasts").demand_forecasts
     folder = output_folder(spark, output_dir)
     table = StoredTable(spark, f"{folder}/forecast_history", month_of("week_start"))
     _quarantine(extract.where(f"NOT {forecast.IS_PUBLICATION}"), f"{folder}/forecast_quarantine")
-    for _, rows in _by_arrival(extract, "effective_start_date", [settings.calendar.month().first]):
+    for rows in _backlog_and_recent(extract, "effective_start_date", settings):
         table.merge(forecast.version_history(forecast.publications(rows)), forecast.version_history)
     return table.read()
 
 
-def daily_brand_sales_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The stored revenue and units per day and brand, by month."""
-    return StoredTable(spark, f"{folder}/daily_brand_sales", month_of("order_date"))
-
-
-def apply_sales_batch(table: StoredTable, rows: DataFrame, weights: DataFrame, batch: int) -> None:
-    """Add a batch of sales rows to the days they belong to, unless it is already in the table."""
-    daily = sales.daily_brand_sales(rows.where("order_date IS NOT NULL"), weights)
-    table.merge(
-        daily.select("*", *named(last_batch=literal(batch))),
-        lambda both: sales.add_up_daily_sales(both, last_batch="max(last_batch)"),
-        batch,
-    )
-
-
 def current_orders_table(spark: SparkSession, folder: str, zone: str) -> StoredTable:
     """The stored current state of each order, by local month of purchase."""
-    return StoredTable(spark, f"{folder}/current_orders", month_of(local_day("purchase_date", zone)))
+    month = month_of(local_day("purchase_date", zone))
+    return StoredTable(spark, f"{folder}/current_orders", month)
 
 
 def apply_order_states(table: StoredTable, headers: DataFrame, batch: int | None = None) -> None:
@@ -159,10 +167,23 @@ def _quarantine(rows: DataFrame, folder: str) -> None:
     table.append(rows.exceptAll(table.read()) if table.exists() else rows)
 
 
-def _by_arrival(
-    rows: DataFrame, column: str, cutoffs: Sequence[date]
-) -> list[tuple[int, DataFrame]]:
-    """The rows as batches numbered from 1, cut where `column` reaches each cutoff; null is first."""
-    reached = ["true", *(f"{column} >= {literal(day)}" for day in cutoffs)]
-    before = [*(f"({column} IS NULL OR {column} < {literal(day)})" for day in cutoffs), "true"]
-    return list(enumerate((rows.where(f"{a} AND {b}") for a, b in zip(reached, before)), start=1))
+def _add_loads(table: StoredTable, feed: DataFrame, weights: DataFrame, through: datetime) -> None:
+    """Add the sales loaded after the table's last batch and up to `through`, as the next batch."""
+    applied = [datetime.fromisoformat(batch) for batch in table.version().batches]
+    if not applied:
+        rows = feed.where(f"loaded_at IS NULL OR loaded_at <= {literal(through)}")
+    elif applied[-1] < through:
+        rows = feed.where(f"loaded_at > {literal(applied[-1])} AND loaded_at <= {literal(through)}")
+    else:
+        return
+    table.merge(
+        sales.daily_brand_sales(rows, weights).withColumn("last_batch", F.lit(len(applied) + 1)),
+        lambda both: sales.add_up_daily_sales(both, last_batch="max(last_batch)"),
+        through.isoformat(),
+    )
+
+
+def _backlog_and_recent(rows: DataFrame, column: str, settings: Settings) -> list[DataFrame]:
+    """Two batches: rows recorded before the running month or at no known time, then the rest."""
+    is_recent = f"{column} >= {literal(settings.calendar.month().first)}"
+    return [rows.where(f"{column} IS NULL OR NOT {is_recent}"), rows.where(is_recent)]

@@ -14,15 +14,15 @@ from brandledger.operators import forecast, inventory, sales
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.stored_table import StoredTable
-from brandledger.sources.tables import BRAND_SALES, ITEM_SALES, ORDERS, open_tables
+from brandledger.sources.tables import BRAND_SALES, ITEM_SALES, ORDERS, Source, open_tables
 from brandledger.sources.workspace import materialize, output_folder
 
 
 def brand_demand_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Forecast the horizon that just ended from the sales before it, beside what really sold."""
-    tables = open_tables(spark, data_dir, *BRAND_SALES)
+    tables = open_tables(spark, source, *BRAND_SALES)
     calendar = settings.calendar
     weekly = inputs.brand_sales(tables, settings, week_start=calendar.week_of("order_date"))
     return demand.backtest_demand(
@@ -33,20 +33,20 @@ def brand_demand_model(
 
 
 def brand_seasonality_clusters(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, clusters: int = 4
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, clusters: int = 4
 ) -> DataFrame:
     """Brands grouped by how last calendar year's units were spread over its months."""
-    tables = open_tables(spark, data_dir, *BRAND_SALES)
+    tables = open_tables(spark, source, *BRAND_SALES)
     year = Period(date(settings.as_of.year - 1, 1, 1), date(settings.as_of.year - 1, 12, 31))
     monthly = inputs.brand_sales(tables, settings, year, month_start=month_of("order_date"))
     return seasonality.cluster_profiles(seasonality.seasonal_profiles(monthly, year), clusters)
 
 
 def item_price_elasticity(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, min_weeks: int = 10
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, min_weeks: int = 10
 ) -> DataFrame:
     """By how many percent each item's weekly home-country units move per percent of price."""
-    tables = open_tables(spark, data_dir, *ITEM_SALES)
+    tables = open_tables(spark, source, *ITEM_SALES)
     paid = sales.in_countries(tables.hourly_sales, [settings.home_country]).where(
         "order_date IS NOT NULL AND quantity > 0 AND converted_revenue > 0"
     )
@@ -55,10 +55,10 @@ def item_price_elasticity(
 
 
 def smoothed_item_run_rate(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each item's weekly run rate, smoothed as much as suited its last 52 weeks best."""
-    tables = open_tables(spark, data_dir, *ITEM_SALES)
+    tables = open_tables(spark, source, *ITEM_SALES)
     weeks = settings.calendar.complete_weeks(WEEKS_PER_YEAR)
     sold = sales.in_periods(tables.hourly_sales, weeks)
     weekly = inputs.item_sales(tables, sold, week_start=settings.calendar.week_of("order_date"))
@@ -66,33 +66,36 @@ def smoothed_item_run_rate(
 
 
 def cancellation_risk_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Learn from the orders placed before last month which get canceled, and score the newer ones.
 
     The model is stored, so that `score_orders` can apply it to later orders.
     """
-    facts = materialize(_order_facts(spark, data_dir))
+    facts = materialize(_order_facts(spark, source))
     is_settled = f"purchase_date < {literal(settings.calendar.month(-1).first)}"
     model = cancellation.CancellationModel.fit(facts.where(is_settled))
     model.save(_model_table(spark, output_folder(spark, output_dir)))
     return model.score(facts.where(f"NOT {is_settled}"))
 
 
-def score_orders(spark: SparkSession, data_dir: str, model_dir: str, since: date) -> DataFrame:
+def score_orders(spark: SparkSession, source: Source, model_dir: str, since: date) -> DataFrame:
     """The cancellation risk of the orders placed from `since` on, by a model stored earlier."""
     model = cancellation.CancellationModel.load(_model_table(spark, model_dir))
-    return model.score(_order_facts(spark, data_dir).where(f"purchase_date >= {literal(since)}"))
+    return model.score(_order_facts(spark, source).where(f"purchase_date >= {literal(since)}"))
 
 
 def stockout_risk_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each item's probability of having no owned stock on some day of the coming weeks.
 
     Stock is that of all reported regions together. Items without a recent snapshot are left out.
     """
-    tables = open_tables(spark, data_dir, "daily_inventories", "demand_forecasts", *ITEM_SALES)
+    tables = open_tables(spark, source, "daily_inventories", "demand_forecasts", *ITEM_SALES)
     weeks = Period.days_through(settings.as_of, 7 * max(settings.stock_calendar_days // 7, 1))
     selling = Period(weeks.weeks_earlier(stockout.SALES_WEEKS).first, weeks.last)
     sold = sales.in_periods(sales.in_countries(tables.hourly_sales, settings.regions), selling)
@@ -106,8 +109,8 @@ def stockout_risk_model(
     return stockout.stockout_risk(materialize(history), weeks, settings.horizon_weeks)
 
 
-def _order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cancellation.order_facts(open_tables(spark, data_dir, *ORDERS, "seller_listings"))
+def _order_facts(spark: SparkSession, source: Source) -> DataFrame:
+    return cancellation.order_facts(open_tables(spark, source, *ORDERS, "seller_listings"))
 
 
 def _model_table(spark: SparkSession, folder: str) -> StoredTable:

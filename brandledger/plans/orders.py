@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from brandledger.functions.periods import Period
 from brandledger.operators import orders
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.tables import ORDERS, SELLER_CATALOG, Tables, open_tables
+from brandledger.sources.tables import ORDERS, SELLER_CATALOG, Source, Tables, open_tables
 
 TABLES = (*ORDERS, *SELLER_CATALOG)
 
 
 def daily_cancellations(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Units and gross revenue as first ordered, per local day, brand and order status.
 
     It covers one channel from the start day on, without the excluded brands, sorted by brand and
     day. Every status is shown, and every recorded state of an order counts.
     """
-    tables = open_tables(spark, data_dir, *TABLES)
+    tables = open_tables(spark, source, *TABLES)
     headers = reported_orders(tables.order_headers, settings)
     lines = headers.join(orders.restore_ordered_values(tables.order_items), "order_id")
     report = orders.order_status_rollup(lines, reported_sellers(tables, settings))
@@ -28,40 +28,42 @@ def daily_cancellations(
 
 
 def order_items_on_day(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All columns of the order lines recorded on the extract day, by their stored UTC time."""
     day = Period(settings.extract_day, settings.extract_day)
-    return open_tables(spark, data_dir, "order_items").order_items.where(day.contains("created_at"))
+    return open_tables(spark, source, "order_items").order_items.where(day.contains("created_at"))
 
 
-def localize_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def localize_orders(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The order states purchased from the start day on, dated in the reporting time zone."""
-    headers = open_tables(spark, data_dir, "order_headers").order_headers
+    headers = open_tables(spark, source, "order_headers").order_headers
     return orders.localize_orders(headers, settings.time_zone, settings.start_day)
 
 
 def restore_ordered_values(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every order line with the quantity and price it had before any cancellation."""
-    return orders.restore_ordered_values(open_tables(spark, data_dir, "order_items").order_items)
+    return orders.restore_ordered_values(open_tables(spark, source, "order_items").order_items)
 
 
 def enrich_order_lines(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The order-line fact table: local day, status, brand and the values as first ordered."""
-    tables = open_tables(spark, data_dir, *TABLES)
+    tables = open_tables(spark, source, *TABLES)
     headers = orders.localize_orders(tables.order_headers, settings.time_zone)
     return orders.enrich_order_lines(headers, tables).drop("partner_name")
 
 
 def scope_order_lines(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The order lines that the cancellations report adds up, for tracing a figure back."""
-    tables = open_tables(spark, data_dir, *TABLES)
+    tables = open_tables(spark, source, *TABLES)
     headers = orders.localize_orders(tables.order_headers, settings.time_zone, settings.start_day)
     lines = orders.enrich_order_lines(headers, tables)
     in_scope = orders.scope_order_lines(lines, settings.channel, settings.excluded_brands)
@@ -69,20 +71,21 @@ def scope_order_lines(
 
 
 def order_status_rollup(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The cancellations report's figures for all channels, days and known seller listings."""
-    tables = open_tables(spark, data_dir, *TABLES)
+    tables = open_tables(spark, source, *TABLES)
     headers = orders.localize_orders(tables.order_headers, settings.time_zone)
     lines = headers.join(orders.restore_ordered_values(tables.order_items), "order_id")
-    return orders.order_status_rollup(lines, orders.seller_brand_weights(orders.seller_paths(tables)))
+    weights = orders.seller_brand_weights(orders.seller_paths(tables))
+    return orders.order_status_rollup(lines, weights)
 
 
 def order_scope_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many order lines each filter of the cancellations report removes, by status."""
-    tables = open_tables(spark, data_dir, *TABLES)
+    tables = open_tables(spark, source, *TABLES)
     headers = orders.localize_orders(tables.order_headers, settings.time_zone)
     return orders.scope_audit(
         headers, tables, settings.start_day, settings.channel, settings.excluded_brands
@@ -90,18 +93,18 @@ def order_scope_audit(
 
 
 def cancellation_rates(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each vendor's weekly share of canceled orders and units, by the orders' current states."""
-    tables = open_tables(spark, data_dir, *ORDERS, "seller_listings")
+    tables = open_tables(spark, source, *ORDERS, "seller_listings")
     return orders.cancellation_rates(tables, settings.time_zone, settings.calendar)
 
 
 def reconcile_orders_with_sales(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The listings and days on which the order system and the sales feed disagree on units."""
-    tables = open_tables(spark, data_dir, *ORDERS, "seller_listings", "hourly_sales")
+    tables = open_tables(spark, source, *ORDERS, "seller_listings", "hourly_sales")
     return orders.reconcile_with_sales(tables, settings.start_day)
 
 

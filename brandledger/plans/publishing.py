@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -15,7 +15,7 @@ from brandledger.operators.grouping import stack
 from brandledger.plans import inputs, orders, scorecard, sell_through
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.stored_table import StoredTable
-from brandledger.sources.tables import BRAND_SALES, open_tables
+from brandledger.sources.tables import BRAND_SALES, Source, open_tables
 from brandledger.sources.workspace import concurrently, output_folder
 
 DAILY_REPORTS = {
@@ -36,14 +36,17 @@ def report_table(spark: SparkSession, output_dir: str, report: str, as_of: date)
 
 
 def publish_reports(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Make and store all six reports for the reporting day, and count the rows stored for each.
 
     The day's reports are published in numbered editions. If a run stopped before all six had the
     latest edition, the next run makes only the missing ones; otherwise it starts a new edition.
     """
-    open_tables(spark, data_dir, *sell_through.TABLES, *orders.TABLES, *scorecard.TABLES)
+    open_tables(spark, source, *sell_through.TABLES, *orders.TABLES, *scorecard.TABLES)
     folder = output_folder(spark, output_dir)
     stored = {
         name: report_table(spark, folder, name, settings.as_of)
@@ -51,17 +54,20 @@ def publish_reports(
     }
     edition = 1 + min(table.version().number for table in stored.values())
 
-    def publish(name: str, make: Callable[..., DataFrame], *arguments: object) -> None:
+    def publish(name: str, make: Callable[[], DataFrame]) -> None:
         if not stored[name].holds(edition):
-            stored[name].replace(make(*arguments), edition)
+            stored[name].replace(make(), edition)
+
+    def publish_all(reports: Mapping[str, Callable[..., DataFrame]], *arguments: object) -> None:
+        runs = [partial(publish, name, partial(job, *arguments)) for name, job in reports.items()]
+        concurrently(spark, *runs)
 
     def publish_scorecards() -> None:
         if not all(stored[name].holds(edition) for name in SCORECARDS):
-            facts = scorecard.BrandFacts.gather(spark, data_dir, settings)
-            concurrently(spark, *(partial(publish, *report, facts) for report in SCORECARDS.items()))
+            publish_all(SCORECARDS, scorecard.BrandFacts.gather(spark, source, settings))
 
-    daily = [partial(publish, *report, spark, data_dir, settings) for report in DAILY_REPORTS.items()]
-    concurrently(spark, publish_scorecards, *daily)
+    publish_daily = partial(publish_all, DAILY_REPORTS, spark, source, settings)
+    concurrently(spark, publish_scorecards, publish_daily)
     day = literal(settings.as_of)
     return stack(
         *(
@@ -73,7 +79,7 @@ def publish_reports(
 
 def backfill_scorecard_history(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     *,
@@ -84,13 +90,14 @@ def backfill_scorecard_history(
     With `since`, only the weeks from that day to the reporting day are rebuilt, and the table's
     other weeks stay as they are. The whole table is returned.
     """
-    tables = open_tables(spark, data_dir, *BRAND_SALES)
+    tables = open_tables(spark, source, *BRAND_SALES)
     calendar = settings.calendar
     weeks = calendar.complete_weeks_since(since or calendar.ytd.year_earlier().first)
     if weeks.week_count < 1:
         raise ValueError(f"no week that began on or after {since} is over on {settings.as_of}")
     daily = inputs.brand_sales(tables, settings, order_date=day_of("order_date"))
     history = trends.scorecard_history(daily.where("catalog_brand IS NOT NULL"), weeks, calendar)
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/scorecard_history", "week_start")
+    folder = output_folder(spark, output_dir)
+    table = StoredTable(spark, f"{folder}/scorecard_history", "week_start")
     table.replace(history, periods=[day.isoformat() for day in weeks.week_starts()])
     return table.read()

@@ -9,7 +9,7 @@ from brandledger.operators.audits import ForeignKey, UniqueKey
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.stored_table import StoredTable
-from brandledger.sources.tables import BRAND_SALES, open_tables
+from brandledger.sources.tables import BRAND_SALES, Source, open_tables
 from brandledger.sources.workspace import materialize, output_folder
 
 UNIQUE_KEYS = (
@@ -31,7 +31,9 @@ FOREIGN_KEYS = (
     ForeignKey("seller_listings", "catalog_listing_id", "listings", "listing_id"),
     ForeignKey("listing_prices", "l_id", "listings", "id"),
     ForeignKey("listings", "product_id", "products", "id"),
-    ForeignKey("products", "partner_id", "brand_hierarchy", "catalog_brand_id", "is_terminal_level"),
+    ForeignKey(
+        "products", "partner_id", "brand_hierarchy", "catalog_brand_id", where="is_terminal_level"
+    ),
     ForeignKey("brand_assignments", "vendor_id", "brand_hierarchy", "id"),
     ForeignKey("order_items", "order_id", "order_headers", "id"),
     ForeignKey("order_headers", "id", "order_items", "order_id"),
@@ -42,10 +44,13 @@ FOREIGN_KEYS = (
 
 
 def validate_source_keys(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Per table, the repeated keys that multiply figures; stores each one in `repeated_keys`."""
-    tables = open_tables(spark, data_dir, *(key.table for key in UNIQUE_KEYS))
+    tables = open_tables(spark, source, *(key.table for key in UNIQUE_KEYS))
     findings = materialize(audits.key_findings(tables, UNIQUE_KEYS))
     side_table = StoredTable(spark, f"{output_folder(spark, output_dir)}/repeated_keys")
     side_table.replace(findings.where("repeated_key IS NOT NULL").drop("null_key_rows"))
@@ -53,28 +58,32 @@ def validate_source_keys(
 
 
 def validate_source_references(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Per join column, the rows that find no match; stores each lost value in `orphan_keys`."""
     names = [name for link in FOREIGN_KEYS for name in (link.table, link.target_table)]
-    findings = materialize(audits.orphan_findings(open_tables(spark, data_dir, *names), FOREIGN_KEYS))
+    findings = materialize(audits.orphan_findings(open_tables(spark, source, *names), FOREIGN_KEYS))
     side_table = StoredTable(spark, f"{output_folder(spark, output_dir)}/orphan_keys")
     side_table.replace(findings.where("orphan_key IS NOT NULL").drop("null_rows"))
     return audits.orphan_summary(findings, FOREIGN_KEYS)
 
 
 def sales_fanout_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The listings whose sales the scorecard counts more than once, and by how much."""
-    tables = open_tables(spark, data_dir, *BRAND_SALES)
-    return audits.fanout_audit(inputs.reported_sales(tables, settings), catalog.listing_paths(tables))
+    tables = open_tables(spark, source, *BRAND_SALES)
+    paths = catalog.listing_paths(tables)
+    return audits.fanout_audit(inputs.reported_sales(tables, settings), paths)
 
 
 def unbranded_sales_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per month and reason, the sales that have no brand and so miss the scorecard's total."""
-    tables = open_tables(spark, data_dir, *BRAND_SALES)
+    tables = open_tables(spark, source, *BRAND_SALES)
     paths = catalog.listing_paths(tables)
     return audits.unbranded_audit(inputs.reported_sales(tables, settings), paths)

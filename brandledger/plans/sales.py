@@ -13,88 +13,90 @@ from brandledger.functions.periods import DAY, WEEKS_PER_YEAR, Period, span_star
 from brandledger.operators import catalog, comparison, sales, trends
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.tables import BRAND_SALES, open_tables
+from brandledger.sources.tables import BRAND_SALES, Source, open_tables
 
 
-def attribute_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def attribute_sales(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The fact table behind the scorecard: each sale by day with its brand."""
-    tables = open_tables(spark, data_dir, *BRAND_SALES)
+    tables = open_tables(spark, source, *BRAND_SALES)
     brand_map = catalog.listing_brand_map(tables, settings.brand_rules)
     return sales.attribute_sales(inputs.reported_sales(tables, settings), brand_map)
 
 
 def daily_brand_sales(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Revenue and units per day and brand over all history."""
-    return sales.daily_brand_sales(*_sales_and_weights(spark, data_dir, settings))
+    return sales.daily_brand_sales(*_sales_and_weights(spark, source, settings))
 
 
-def weekly_actuals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def weekly_actuals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue and units per reporting week and brand over all history."""
-    return sales.weekly_actuals(*_sales_and_weights(spark, data_dir, settings), settings.calendar)
+    return sales.weekly_actuals(*_sales_and_weights(spark, source, settings), settings.calendar)
 
 
-def sales_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sales_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue, units and selling listings by month, brand and country, with all subtotals."""
-    return sales.sales_cube(*_sales_and_weights(spark, data_dir, settings))
+    return sales.sales_cube(*_sales_and_weights(spark, source, settings))
 
 
 def tag_reporting_periods(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every raw sale with a flag for each reporting period of this year and last."""
-    rows = open_tables(spark, data_dir, "hourly_sales").hourly_sales.select(
+    rows = open_tables(spark, source, "hourly_sales").hourly_sales.select(
         "order_date", "listing_id", "country_code", "converted_revenue", "quantity"
     )
     return comparison.tag_reporting_periods(rows, "order_date", settings.calendar)
 
 
 def trailing_run_rate(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each brand's average weekly revenue and units in the trailing weeks, against last year."""
-    spans = _compared_sales(spark, data_dir, settings, "trailing")
+    spans = _compared_sales(spark, source, settings, "trailing")
     return comparison.trailing_run_rate(spans, settings.calendar)
 
 
 def last_week_comparison(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each brand's last complete week against the same week a year before."""
-    spans = _compared_sales(spark, data_dir, settings, "last_week")
+    spans = _compared_sales(spark, source, settings, "last_week")
     return comparison.last_week_comparison(spans, settings.calendar)
 
 
-def year_to_date(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def year_to_date(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each brand's year through the last complete week against the same dates a year before."""
-    spans = _compared_sales(spark, data_dir, settings, "ytd")
+    spans = _compared_sales(spark, source, settings, "ytd")
     return comparison.year_to_date(spans, settings.calendar)
 
 
 def pivot_recent_weeks(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each brand's revenue and units with one column per trailing week."""
-    tables = open_tables(spark, data_dir, *BRAND_SALES)
+    tables = open_tables(spark, source, *BRAND_SALES)
     weeks = comparison.recent_weeks(settings.calendar).values()
     spans = inputs.brand_sales_by_span(tables, settings, *weeks)
     return comparison.pivot_recent_weeks(spans, settings.calendar)
 
 
 def prior_year_horizon(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each brand's units in last year's counterpart of the horizon, to judge forecasts by."""
-    tables = open_tables(spark, data_dir, *BRAND_SALES)
+    tables = open_tables(spark, source, *BRAND_SALES)
     then = settings.calendar.horizon.weeks_earlier()
     spans = inputs.brand_sales(tables, settings, then, order_date=span_start("order_date", [then]))
     return comparison.prior_year_horizon(spans, settings.calendar)
 
 
-def yoy_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def yoy_growth(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each brand's growth over last year in every one of the last 52 complete weeks."""
-    tables = open_tables(spark, data_dir, *BRAND_SALES)
+    tables = open_tables(spark, source, *BRAND_SALES)
     weeks = settings.calendar.complete_weeks(WEEKS_PER_YEAR)
     week = settings.calendar.week_of("order_date")
     weekly = inputs.brand_sales(tables, settings, weeks, weeks.weeks_earlier(), week_start=week)
@@ -102,33 +104,33 @@ def yoy_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 
 def ytd_revenue_bridge(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each brand's year-to-date revenue change, split into volume, price, new and lost listings."""
     periods = settings.calendar.compared_periods()["ytd"]
-    changes = trends.listing_changes(*_sales_and_weights(spark, data_dir, settings), *periods)
+    changes = trends.listing_changes(*_sales_and_weights(spark, source, settings), *periods)
     return trends.revenue_bridge(changes)
 
 
 def top_listing_movers(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, count: int = 5
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, count: int = 5
 ) -> DataFrame:
     """The listings that moved each brand's trailing revenue most against last year."""
     periods = settings.calendar.compared_periods()["trailing"]
-    changes = trends.listing_changes(*_sales_and_weights(spark, data_dir, settings), *periods)
+    changes = trends.listing_changes(*_sales_and_weights(spark, source, settings), *periods)
     return trends.top_movers(changes, count)
 
 
 def daily_sales_anomalies(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     *,
     weeks: int = 8,
     threshold: float = 5.0,
 ) -> DataFrame:
     """Brand days, from the start day to yesterday, with units unusual for their weekday."""
-    tables = open_tables(spark, data_dir, *BRAND_SALES)
+    tables = open_tables(spark, source, *BRAND_SALES)
     days = Period(settings.start_day, settings.as_of - DAY)
     history = Period(days.weeks_earlier(weeks).first, days.last)
     daily = inputs.brand_sales(tables, settings, history, order_date=day_of("order_date"))
@@ -136,12 +138,14 @@ def daily_sales_anomalies(
 
 
 def _sales_and_weights(
-    spark: SparkSession, data_dir: str, settings: Settings
+    spark: SparkSession, source: Source, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
-    tables = open_tables(spark, data_dir, *BRAND_SALES)
+    tables = open_tables(spark, source, *BRAND_SALES)
     return inputs.reported_sales(tables, settings), inputs.brand_weights(tables, settings)
 
 
-def _compared_sales(spark: SparkSession, data_dir: str, settings: Settings, name: str) -> DataFrame:
-    tables = open_tables(spark, data_dir, *BRAND_SALES)
+def _compared_sales(
+    spark: SparkSession, source: Source, settings: Settings, name: str
+) -> DataFrame:
+    tables = open_tables(spark, source, *BRAND_SALES)
     return inputs.brand_sales_by_span(tables, settings, *settings.calendar.compared_periods()[name])

@@ -11,7 +11,7 @@ from brandledger.functions.periods import ReportingCalendar
 from brandledger.operators import allocation, comparison, finance, scorecard
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.tables import BRAND_SALES, Tables, open_tables
+from brandledger.sources.tables import BRAND_SALES, Source, Tables, open_tables
 from brandledger.sources.workspace import concurrently, materialize
 
 TABLES = (*BRAND_SALES, "demand_forecasts", "finance_plans", "daily_inventories")
@@ -32,9 +32,9 @@ class BrandFacts:
     plan: DataFrame
 
     @classmethod
-    def gather(cls, spark: SparkSession, data_dir: str, settings: Settings) -> BrandFacts:
+    def gather(cls, spark: SparkSession, source: Source, settings: Settings) -> BrandFacts:
         """Check the tables, then reduce sales, forecast and stock side by side."""
-        tables = open_tables(spark, data_dir, *TABLES)
+        tables = open_tables(spark, source, *TABLES)
         sales, forecast, stock = concurrently(
             spark,
             lambda: materialize(_sales_spans(tables, settings)),
@@ -68,7 +68,8 @@ class BrandFacts:
     def numeric(self) -> DataFrame:
         """The scorecard's unrounded figures for the operating plan, total row included."""
         calendar = self.settings.calendar
-        rows = self._figures(self.settings.plan_scenario, comparison.paired_sums("trailing", calendar))
+        trailing = comparison.paired_sums("trailing", calendar)
+        rows = self._figures(self.settings.plan_scenario, trailing)
         rates = comparison.with_run_rates(rows, calendar)
         return comparison.yoy_growth(rates, comparison.run_rate_columns(calendar), "NOT is_total")
 
@@ -95,30 +96,32 @@ class BrandFacts:
         )
 
 
-def brand_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def brand_scorecard(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The weekly scorecard for its readers: a total row, then the brands by units this year."""
-    return BrandFacts.gather(spark, data_dir, settings).with_run_rates()
+    return BrandFacts.gather(spark, source, settings).with_run_rates()
 
 
 def brand_scorecard_by_week(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The scorecard with the trailing weeks one by one, and the finance estimate as its plan."""
-    return BrandFacts.gather(spark, data_dir, settings).with_single_weeks()
+    return BrandFacts.gather(spark, source, settings).with_single_weeks()
 
 
 def brand_scorecard_numeric(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The scorecard as unrounded numbers, with growth as fractions, for further analysis."""
-    rows = BrandFacts.gather(spark, data_dir, settings).numeric()
+    rows = BrandFacts.gather(spark, source, settings).numeric()
     heading = ["is_total", "catalog_brand", scorecard.WEEK_COLUMN]
     return rows.select(*heading, *_run_rate_layout(settings.calendar))
 
 
-def brand_universe(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def brand_universe(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every brand on the scorecard, and which of sales, forecast, plan and stock know it."""
-    tables = open_tables(spark, data_dir, *TABLES)
+    tables = open_tables(spark, source, *TABLES)
     return scorecard.brand_universe(
         sales=inputs.brand_sales(tables, settings),
         forecast=inputs.brand_forecast(tables, settings),
@@ -128,39 +131,41 @@ def brand_universe(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def combine_brand_metrics(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The scorecard's additive amounts per brand, which can be summed for any set of brands."""
     trailing = comparison.paired_sums("trailing", settings.calendar)
-    return BrandFacts.gather(spark, data_dir, settings).amounts(settings.plan_scenario, trailing)
+    return BrandFacts.gather(spark, source, settings).amounts(settings.plan_scenario, trailing)
 
 
 def append_total_row(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The additive amounts per brand and their total, for tying the scorecard to the books."""
-    return scorecard.append_total_row(materialize(combine_brand_metrics(spark, data_dir, settings)))
+    return scorecard.append_total_row(materialize(combine_brand_metrics(spark, source, settings)))
 
 
 def forecast_vs_prior_year(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each brand's forecast and plan for the horizon against what it sold a year before."""
-    amounts = combine_brand_metrics(spark, data_dir, settings)
+    amounts = combine_brand_metrics(spark, source, settings)
     outlooks = scorecard.forecast_vs_prior_year(amounts, settings.calendar)
     return outlooks.select("catalog_brand", *_outlook_layout(settings.calendar))
 
 
-def weeks_of_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def weeks_of_supply(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each brand's stock, and how many weeks it lasts by the forecast and by the plan."""
-    amounts = combine_brand_metrics(spark, data_dir, settings)
+    amounts = combine_brand_metrics(spark, source, settings)
     cover = scorecard.weeks_of_supply(amounts, settings.calendar)
     return cover.select("catalog_brand", *STOCK_COLUMNS)
 
 
 def present_scorecard(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     *,
     layout: tuple[str, ...] = (
@@ -172,7 +177,7 @@ def present_scorecard(
     ),
 ) -> DataFrame:
     """The scorecard as text with columns of one's choice; by default a short summary."""
-    return scorecard.present_scorecard(brand_scorecard_numeric(spark, data_dir, settings), layout)
+    return scorecard.present_scorecard(brand_scorecard_numeric(spark, source, settings), layout)
 
 
 def _sales_spans(tables: Tables, settings: Settings) -> DataFrame:

@@ -8,39 +8,39 @@ from pyspark.sql import functions as F
 from brandledger.functions.expressions import literal
 from brandledger.operators import catalog, sales
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.tables import MANAGED_CATALOG, Tables, open_tables
+from brandledger.sources.tables import MANAGED_CATALOG, Source, Tables, open_tables
 
 TABLES = ("hourly_sales", *MANAGED_CATALOG)
 
 
 def sell_through_since(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Daily revenue and units per brand from the start day on, sorted by brand and day."""
-    tables = open_tables(spark, data_dir, *TABLES)
+    tables = open_tables(spark, source, *TABLES)
     return _daily_report(home_sales_since(tables.hourly_sales, settings), tables, settings)
 
 
 def sell_through_trailing(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Daily revenue and units per brand in the last complete planning weeks, sorted alike."""
-    tables = open_tables(spark, data_dir, *TABLES)
+    tables = open_tables(spark, source, *TABLES)
     return _daily_report(_trailing_home_sales(tables, settings), tables, settings)
 
 
 def trailing_complete_weeks(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The raw sales rows behind the trailing sell-through report, for tracing a figure back."""
-    return _trailing_home_sales(open_tables(spark, data_dir, "hourly_sales"), settings)
+    return _trailing_home_sales(open_tables(spark, source, "hourly_sales"), settings)
 
 
 def manager_sell_through(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The trailing weeks' sell-through per manager, per director and overall."""
-    tables = open_tables(spark, data_dir, *TABLES)
+    tables = open_tables(spark, source, *TABLES)
     weights = catalog.sell_through_weights(
         tables, settings.marketplace_group, "director_of_ecommerce", "ecommerce_manager"
     )

@@ -30,7 +30,7 @@ ALLOWED_MARKETPLACES = (
 
 @dataclass(frozen=True)
 class Settings:
-    """What to report on. No job reads the clock, so equal settings and tables give equal results."""
+    """What to report on. No job reads the clock, so a run can always be repeated."""
 
     # The reporting day, from which every period is derived.
     as_of: date = date(2026, 2, 11)

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,8 @@ from brandledger.sources.workspace import materialize
 PERIOD_COLUMN = "stored_period"
 UNDATED = "undated"
 
+type Batch = int | str
+
 
 @dataclass(frozen=True)
 class Version:
@@ -32,7 +35,7 @@ class Version:
     # Data folders by period, which is an ISO date or `UNDATED`.
     folders: dict[str, list[str]] = field(default_factory=dict)
     changed_periods: list[str] = field(default_factory=list)
-    batches: list[int] = field(default_factory=list)
+    batches: list[Batch] = field(default_factory=list)
 
 
 class StoredTable:
@@ -52,10 +55,14 @@ class StoredTable:
 
     def version(self) -> Version:
         """The latest commit."""
-        commits = [name for name in self._list("commits") if name.endswith(".json")]
-        if not commits:
+        # Commits are numbered without gaps, so a few probes find the last among any number.
+        number, step = 0, 1
+        while step:
+            found = self._files.exists(self._commit_file(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if not number:
             return Version()
-        source = self._files.open(self._path(f"{self.folder}/commits/{max(commits)}"))
+        source = self._files.open(self._commit_file(number))
         try:
             return Version(**json.loads(source.readAllBytes()))
         finally:
@@ -63,9 +70,9 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed, even no rows."""
-        return self.version().number > 0
+        return self._files.exists(self._commit_file(1))
 
-    def holds(self, batch: int | None) -> bool:
+    def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been committed."""
         return batch is not None and batch in self.version().batches
 
@@ -84,26 +91,27 @@ class StoredTable:
             return [UNDATED]
         return [period for (period,) in rows.selectExpr(self._period).distinct().collect()]
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows to those already stored."""
-        if not self.holds(batch):
-            base, written = self.version(), self._write(rows)
+        base = self.version()
+        if batch not in base.batches:
+            written = self._write(rows)
             grown = {period: base.folders.get(period, []) + new for period, new in written.items()}
             self._commit(base, rows.schema, grown, batch)
 
     def replace(
-        self, rows: DataFrame, batch: int | None = None, periods: Iterable[str] = ()
+        self, rows: DataFrame, batch: Batch | None = None, periods: Iterable[str] = ()
     ) -> None:
         """Make `rows` the whole content of the periods they fall in and of `periods`."""
-        if not self.holds(batch):
-            base, written = self.version(), self._write(rows)
-            self._commit(base, rows.schema, {period: [] for period in periods} | written, batch)
+        base = self.version()
+        if batch not in base.batches:
+            self._replace(base, rows, batch, periods)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
-        batch: int | None = None,
+        batch: Batch | None = None,
         affected: Callable[[DataFrame], Iterable[str]] | None = None,
     ) -> None:
         """Fold `changes`, which already have the table's grain, into the stored rows.
@@ -112,15 +120,14 @@ class StoredTable:
         that the changes fall in, and those that `affected` names for rows that can move between
         periods; all others stay untouched.
         """
-        if self.holds(batch):
-            return
-        if not self.exists():
-            self.replace(changes, batch)
-            return
-        if self.partition_by is not None:
-            changes = materialize(changes)
-        periods = {*self.periods_of(changes), *(affected(changes) if affected else ())}
-        self.replace(combine(self.read(periods).unionByName(changes)), batch, periods)
+        base = self.version()
+        if not base.number:
+            self._replace(base, changes, batch, periods=())
+        elif batch not in base.batches:
+            if self.partition_by is not None:
+                changes = materialize(changes)
+            periods = {*self.periods_of(changes), *(affected(changes) if affected else ())}
+            self._replace(base, combine(self.read(periods).unionByName(changes)), batch, periods)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the latest version doesn't use, for the storage's retention policy."""
@@ -131,6 +138,12 @@ class StoredTable:
     def _period(self) -> str:
         return f"coalesce(CAST({self.partition_by} AS string), '{UNDATED}') AS {PERIOD_COLUMN}"
 
+    def _replace(
+        self, base: Version, rows: DataFrame, batch: Batch | None, periods: Iterable[str]
+    ) -> None:
+        emptied = {period: [] for period in periods}
+        self._commit(base, rows.schema, emptied | self._write(rows), batch)
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         target = f"data/{uuid.uuid4().hex}"
         if self.partition_by is None:
@@ -144,7 +157,7 @@ class StoredTable:
         return {name.removeprefix(prefix): [f"{target}/{name}"] for name in names}
 
     def _commit(
-        self, base: Version, schema: StructType, changed: dict[str, list[str]], batch: int | None
+        self, base: Version, schema: StructType, changed: dict[str, list[str]], batch: Batch | None
     ) -> None:
         version = Version(
             number=base.number + 1,
@@ -154,7 +167,7 @@ class StoredTable:
             batches=base.batches if batch is None else [*base.batches, batch],
         )
         draft = self._path(f"{self.folder}/commits/{uuid.uuid4().hex}.draft")
-        final = self._path(f"{self.folder}/commits/{version.number:010d}.json")
+        final = self._commit_file(version.number)
         sink = self._files.create(draft, False)
         try:
             sink.write(json.dumps(asdict(version)).encode())
@@ -163,6 +176,9 @@ class StoredTable:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"another writer has changed {self.folder}")
 
+    def _commit_file(self, number: int) -> JavaObject:
+        return self._path(f"{self.folder}/commits/{number:010d}.json")
+
     def _list(self, subfolder: str) -> list[str]:
         path = self._path(f"{self.folder}/{subfolder}")
         entries = self._files.listStatus(path) if self._files.exists(path) else []

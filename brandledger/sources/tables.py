@@ -25,8 +25,8 @@ ITEM_BRANDS = ("products", "brand_hierarchy")
 class Tables:
     """Raw tables by name, all checked against their declared columns before any is used.
 
-    `open_tables` fills it from Parquet. For any other source, pass DataFrames directly, as in
-    `Tables(listings=spark.table("catalog.listings"), ...)`.
+    Batch jobs accept it in place of a data folder, so they can read a catalog or any other
+    format: `Tables(listings=spark.table("shop.listings"), ...)`.
     """
 
     def __init__(self, **frames: DataFrame) -> None:
@@ -39,9 +39,14 @@ class Tables:
         raise AttributeError(f"table {name} is not among those opened: {', '.join(vars(self))}")
 
 
-def open_tables(spark: SparkSession, data_dir: str, *names: str) -> Tables:
+type Source = str | Tables
+
+
+def open_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
     """Open the named tables, or raise a `SchemaError` that lists every mismatch in them."""
-    return Tables(**{name: _read(spark, data_dir, name) for name in dict.fromkeys(names)})
+    if isinstance(source, Tables):
+        return Tables(**{name: getattr(source, name) for name in names})
+    return Tables(**{name: _read(spark, source, name) for name in dict.fromkeys(names)})
 
 
 def open_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:

@@ -74,7 +74,8 @@ def stream_selling_spells(
         new = arrivals.merge_spells(rows, gap_days)
         spells.merge(new, lambda both: arrivals.merge_spells(both, gap_days), batch, within_reach)
 
-    return catch_up(arrivals.single_sale_spells(_feed(spark, data_dir, settings)), spells, add_sales)
+    feed = arrivals.single_sale_spells(_feed(spark, data_dir, settings))
+    return catch_up(feed, spells, add_sales)
 
 
 def stream_late_sales(
@@ -93,6 +94,11 @@ def stream_late_sales(
         newest = named(newest="max_by(struct(*), row_count)")
         return both.groupBy("order_date", "country_code").agg(*newest).select("newest.*")
 
+    def store_totals(changed: DataFrame, _batch: int) -> None:
+        # A replayed batch has to run again for Spark to rebuild its state, so it isn't skipped.
+        # Storing the same totals twice does no harm.
+        totals.merge(changed, latest_totals)
+
     side_table = (
         feed.where(arrivals.IS_LATE)
         .writeStream.option("checkpointLocation", f"{folder}/late_sales/_progress")
@@ -100,11 +106,7 @@ def stream_late_sales(
         .start(f"{folder}/late_sales", "parquet")
     )
     try:
-        result = catch_up(
-            arrivals.lateness(feed),
-            totals,
-            lambda changed, batch: totals.merge(changed, latest_totals, batch),
-        )
+        result = catch_up(arrivals.lateness(feed), totals, store_totals)
         side_table.awaitTermination()
     finally:
         side_table.stop()

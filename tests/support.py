@@ -12,13 +12,17 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from brandledger.definitions import sql_definitions
 from brandledger.sources.schemas import SCHEMAS
 
 
+class PowerCut(Exception):
+    """Stands for a job that is stopped at the worst moment."""
+
+
 def sample_data(scale: str) -> str:
     """The folder with the sample tables of one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
@@ -40,6 +44,52 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """One raw table as a DataFrame."""
+    return spark.createDataFrame(make_table(name, rows), SCHEMAS[name])
+
+
+def simple_catalog(*brands: str) -> dict[str, list[dict]]:
+    """A clean catalog in which each brand has one item and one listing, both named after it."""
+    numbered = list(enumerate(brands))
+    offer = {"country_code": "US", "marketplace_group": "Zembrio", "account_id": "main"}
+    return {
+        "listings": [
+            {"id": n, "listing_id": brand, "product_id": n, "listing_is_active": True}
+            for n, brand in numbered
+        ],
+        "listing_prices": [{"l_id": n, **offer} for n, _ in numbered],
+        "products": [{"id": n, "master_id": brand, "partner_id": n} for n, brand in numbered],
+        "brand_hierarchy": [
+            {"id": n, "catalog_brand_id": n, "catalog_brand": brand, "is_terminal_level": True}
+            for n, brand in numbered
+        ],
+    }
+
+
+def sale(listing: str, when: object, units: int, revenue: float = 0, **others: object) -> dict:
+    """A row of `hourly_sales` in the US."""
+    amounts = {"quantity": units, "converted_revenue": revenue}
+    return {"listing_id": listing, "order_date": when, "country_code": "US", **amounts, **others}
+
+
+def weekly_forecast(item: str, week: object, units: float | None, **others: object) -> dict:
+    """An open row of `demand_forecasts` in an allowed marketplace."""
+    place = {"marketplace_id": 1, "marketplace_name": "Zembrio-US"}
+    return {"master_id": item, "week_start": week, "base_rate": units, **place, **others}
+
+
+def plan_line(partner: str, label: str, units: float, scenario: str = "operating") -> dict:
+    """A row of `finance_plans`."""
+    return {"partner": partner, "month_label": label, "units": units, "scenario": scenario}
+
+
+def stock(item: str, when: object, units: int, **others: object) -> dict:
+    """An owned, sellable row of `daily_inventories` in the US."""
+    owned = {"region_code": "US", "subsidiary_entity": "Retail US", "stock_condition": "Sellable"}
+    return {"master_id": item, "snapshot_date": when, "quantity": units, **owned, **others}
+
+
 def read_table(data_dir: str, name: str) -> pa.Table:
     """A raw table, for working out an expected result without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet")
@@ -62,12 +112,12 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_row_order)
 
 
-def assert_same_rows(found: list[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
-    """Both hold the same rows equally often; floats may differ by `tolerance`."""
+def assert_same_rows(found: list[tuple], expected: Iterable[tuple]) -> None:
+    """Both hold the same rows equally often; floats may differ in their last digits."""
     expected = sorted(expected, key=_row_order)
     for one, other in zip(found, expected):
         assert len(one) == len(other)
-        assert one == other or all(_close(a, b, tolerance) for a, b in zip(one, other)), (one, other)
+        assert one == other or all(map(_close, one, other)), (one, other)
     assert len(found) == len(expected)
 
 
@@ -99,7 +149,7 @@ def _row_order(row: tuple) -> list:
     return [(v is None, round(v, 6) if isinstance(v, float) else v) for v in row]
 
 
-def _close(one: object, other: object, tolerance: float) -> bool:
+def _close(one: object, other: object) -> bool:
     if isinstance(one, float) and other is not None:
-        return math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
+        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
     return one == other
