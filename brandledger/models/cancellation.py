@@ -19,13 +19,11 @@ from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import Tables
 from brandledger.sources.workspace import materialize
 
-TRAITS = {"vendor": "vendor_name", "channel": "channel", "hour": "string(hour(purchase_date))"}
+TRAITS = {"vendor": "main_vendor", "channel": "channel", "hour": "string(hour(purchase_date))"}
 FEATURES = {
-    **{f"{trait}_lift": f"{trait}_lift" for trait in TRAITS},
-    "has_lines": "int(lines > 0)",
-    "log_lines": "log1p(lines)",
-    "log_units": "log1p(greatest(units, 0))",
-    "log_price": "log1p(greatest(price, 0))",
+    **{trait: f"coalesce({trait}_lift, 0)" for trait in TRAITS},
+    "has_price": "if(price > 0, 1, 0)",
+    **{f"log_{size}": f"log1p(greatest({size}, 0))" for size in ("lines", "units", "price")},
 }
 FOLDS = 5
 # A trait's rate is drawn towards the overall one as if it had this many more average orders.
@@ -33,19 +31,23 @@ PRIOR_ORDERS = 100
 
 
 def order_facts(tables: Tables) -> DataFrame:
-    """Each order's current state with what it first asked of each vendor, one row per vendor."""
+    """Each order's outcome, traits and size as first ordered. Its vendor is its dearest line's."""
     sellers = tables.seller_listings.groupBy(*named(seller_listing_id="id"))
     vendors = splittable(sellers.agg(*named(vendor_name="min(vendor_name)")), "seller_listing_id")
-    sizes = named(lines="count(*)", units="sum(initial_quantity)", price="sum(initial_item_price)")
-    asked = (
-        tables.order_items.join(vendors, "seller_listing_id", "left")
-        .groupBy("order_id", "vendor_name")
-        .agg(*sizes)
+    contents = named(
+        lines="count(*)",
+        units="sum(initial_quantity)",
+        price="double(sum(initial_item_price))",
+        main_vendor="max(struct(initial_item_price, vendor_name)).vendor_name",
     )
-    orders = current_orders(tables.order_headers).select(
-        "purchase_date", "channel", *named(order_id="id", is_canceled=IS_CANCELED)
+    lines = tables.order_items.join(vendors, "seller_listing_id", "left")
+    traits = {trait: f"coalesce({value}, '')" for trait, value in TRAITS.items()}
+    heading = named(order_id="id", is_canceled=IS_CANCELED, **traits)
+    return (
+        current_orders(tables.order_headers)
+        .join(lines.groupBy(*named(id="order_id")).agg(*contents), "id", "left")
+        .select(*heading, "purchase_date", "lines", "units", "price")
     )
-    return orders.join(asked, "order_id", "left")
 
 
 @dataclass(frozen=True)
@@ -62,11 +64,11 @@ class CancellationModel:
         While the weights are fitted, an order's lifts come from the other folds only. Its own
         outcome would otherwise leak into its features and make rare vendors look informative.
         """
-        traits = _traits(facts).selectExpr("*", f"pmod(xxhash64(order_id), {FOLDS}) AS fold")
+        folded = facts.selectExpr("*", f"pmod(xxhash64(order_id), {FOLDS}) AS fold")
         counts = materialize(
-            traits.groupBy("trait", "value", "fold").agg(
-                *named(canceled="count_if(is_canceled)", placed="count(*)")
-            )
+            folded.unpivot(["fold", "is_canceled"], list(TRAITS), "trait", "value")
+            .groupBy("trait", "value", "fold")
+            .agg(*named(canceled="count_if(is_canceled)", placed="count(*)"))
         )
         overall = counts.selectExpr(f"({total('canceled')} + 1) / ({total('placed')} + 2) AS rate")
         usual = literal(overall.first().rate)
@@ -77,16 +79,14 @@ class CancellationModel:
 
         whole = "OVER (PARTITION BY trait, value)"
         elsewhere = lift(f"sum(canceled) {whole} - canceled", f"sum(placed) {whole} - placed")
-        held_out = counts.select("trait", "value", "fold", *elsewhere)
-        examples = _features(traits.join(held_out, ["trait", "value", "fold"], "left"))
+        examples = _with_lifts(folded, counts.select("trait", "value", "fold", *elsewhere), "fold")
         lifts = counts.groupBy("trait", "value").agg(*lift("sum(canceled)", "sum(placed)"))
-        return cls(fit_logistic(examples, "is_canceled", FEATURES), splittable(lifts, "value"))
+        return cls(fit_logistic(examples, "is_canceled", FEATURES), lifts)
 
     def score(self, facts: DataFrame) -> DataFrame:
         """`order_id`, `is_canceled` and `risk` for the orders of these `order_facts`."""
-        features = _features(_traits(facts).join(self.lifts, ["trait", "value"], "left"))
         risk = probability(self.weights, FEATURES)
-        return features.select("order_id", "is_canceled", *named(risk=risk))
+        return _with_lifts(facts, self.lifts).select("order_id", "is_canceled", *named(risk=risk))
 
     def save(self, table: StoredTable) -> None:
         """Store lifts and weights as one table, so that a reader never gets a mix of two models."""
@@ -101,16 +101,9 @@ class CancellationModel:
         return cls(weights, rows.where("trait <> 'weight'"))
 
 
-def _traits(facts: DataFrame) -> DataFrame:
-    pairs = ", ".join(f"'{trait}', coalesce({value}, '')" for trait, value in TRAITS.items())
-    return facts.selectExpr("*", f"stack({len(TRAITS)}, {pairs}) AS (trait, value)")
-
-
-def _features(lifted: DataFrame) -> DataFrame:
-    """One row per order. With several vendors, the one canceled most often sets the risk."""
-    lifts = {
-        f"{trait}_lift": f"max(coalesce(lift, 0)) FILTER (WHERE trait = '{trait}')"
-        for trait in TRAITS
-    }
-    sizes = {name: total(name, "trait = 'vendor'") for name in ("lines", "units", "price")}
-    return lifted.groupBy("order_id", "is_canceled").agg(*named(**lifts, **sizes))
+def _with_lifts(facts: DataFrame, lifts: DataFrame, *keys: str) -> DataFrame:
+    for trait in TRAITS:
+        own = lifts.where(f"trait = {literal(trait)}")
+        lookup = own.selectExpr(f"value AS {trait}", *keys, f"lift AS {trait}_lift")
+        facts = facts.join(lookup, [trait, *keys], "left")
+    return facts

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandledger.functions.chance import waiting_time
 from brandledger.functions.expressions import literal, named
 from brandledger.functions.periods import Period
 from brandledger.operators.grouping import as_series
@@ -42,12 +43,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     There are fewer clusters only if there are fewer distinct profiles.
     """
     profiles = materialize(profiles)
-    shuffled = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"), "profile")
-    centres = [row.profile for row in shuffled.take(clusters)]
+    centres = _add_centres(profiles, [], clusters)
     for _ in range(MAX_PASSES):
         means = _cluster_means(profiles, centres)
         if len(means) < len(centres):
-            centres = _with_farthest(profiles, means, len(centres))
+            centres = _add_centres(profiles, means, len(centres))
         elif all(math.dist(old, new) <= SETTLED for old, new in zip(centres, means)):
             distance = f"{_distances(means)}[cluster_id]"
             return _assign(profiles, centres).select("*", *named(distance=distance)).drop("profile")
@@ -81,9 +81,17 @@ def _cluster_means(profiles: DataFrame, centres: Sequence[Centre]) -> list[Centr
     return [row.mean for row in sorted(rows.collect())]
 
 
-def _with_farthest(profiles: DataFrame, centres: list[Centre], wanted: int) -> list[Centre]:
-    """Refill emptied clusters with the profiles that the remaining centres fit worst."""
+def _add_centres(profiles: DataFrame, centres: list[Centre], wanted: int) -> list[Centre]:
+    """Seed further clusters as k-means++ does, for as long as some profile isn't a centre.
+
+    A profile's chance is in proportion to its squared distance from the centres so far.
+    """
     while len(centres) < wanted:
-        worst_first = F.expr(f"array_min({_distances(centres)})").desc()
-        centres = [*centres, profiles.orderBy(worst_first, "profile").first().profile]
+        distance = f"coalesce(array_min({_distances(centres)}), 1)"
+        claim = f"pow({distance}, 2) / {waiting_time(f'{len(centres)}, profile')}"
+        claims = profiles.select("profile", *named(claim=claim)).where("claim > 0")
+        winner = claims.orderBy(F.desc("claim"), "profile").first()
+        if winner is None:
+            break
+        centres = [*centres, winner.profile]
     return centres

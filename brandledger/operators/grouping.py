@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from brandledger.functions.expressions import named
 from brandledger.sources.workspace import materialize
 
-SALTS = 1024
+SALTS = 4096
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -61,7 +61,9 @@ def with_group_totals(
     column `spread_by`, so the only window runs over at most `SALTS` partial results. Keys must
     not be null.
     """
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS}) AS salt")
+    # Unlike a remainder, a bit mask can't be null. The join then adds no filter to one of the two
+    # uses of `rows`, and Spark can reuse their last shuffle.
+    salted = rows.selectExpr("*", f"xxhash64({spread_by}) & {SALTS - 1} AS salt")
     partial = salted.groupBy(*keys, "salt").agg(
         *named(**{name: f"{function}({value})" for name, (function, value) in totals.items()})
     )

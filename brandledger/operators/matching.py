@@ -42,7 +42,9 @@ def _signed(names: DataFrame, slack: int) -> DataFrame:
     """
     short = f"if(length(text) <= {LONGEST_SHORT_NAME + slack}, {_deletions()}, array())"
     long = f"if(length(text) > {LONGEST_SHORT_NAME - slack}, {_thirds(slack)}, array())"
-    return names.selectExpr("name", "lower(trim(name)) AS text").selectExpr(
+    # Names take few bytes, so Spark would gather them in few tasks, but each has many signatures.
+    spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism)
+    return spread.selectExpr("name", "lower(trim(name)) AS text").selectExpr(
         "name", "text", f"explode_outer(array_union({short}, {long})) AS signature"
     )
 

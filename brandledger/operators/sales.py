@@ -98,20 +98,39 @@ def sales_cube(sales: DataFrame, weights: DataFrame) -> DataFrame:
 
     `rolled_up` tells a subtotal's null from a real one: it adds 4 if months are summed over, 2 for
     brands and 1 for countries.
+
+    A distinct count would shuffle every listing's rows once per subset. Instead a listing is
+    counted in just one of the cells that a subtotal adds up, so the counts add like the amounts.
     """
     dimensions = ["month_start", "catalog_brand", "country_code"]
-    measures = {
-        "revenue": money(total(WEIGHTED_REVENUE)),
-        "units": total(WEIGHTED_UNITS),
-        "listing_count": "count(DISTINCT listing_id)",
-    }
-    return (
+    by_month = "OVER (PARTITION BY listing_id ORDER BY month_start, country_code)"
+    in_country = "OVER (PARTITION BY listing_id, country_code ORDER BY month_start)"
+    by_brand = "OVER (PARTITION BY listing_id ORDER BY catalog_brand)"
+    listing_cells = (
         listing_sales(sales, month_start=month_of("order_date"), country_code="country_code")
-        .join(weights, "listing_id", "left")
-        .cube(*dimensions)
-        .agg(*named(rolled_up="int(grouping_id())", **measures))
-        .select("rolled_up", *dimensions, *measures)
+        .selectExpr("*", f"lag(struct(month_start)) {by_month} AS previous")
+        .selectExpr("*", f"row_number() {in_country} AS month_no")
+        .join(weights.selectExpr("*", f"row_number() {by_brand} AS brand_no"), "listing_id", "left")
     )
+    # When a row is its listing's first, by whether months and countries are summed over.
+    is_first = {
+        0: "true",
+        1: "previous IS DISTINCT FROM struct(month_start)",
+        4: "month_no = 1",
+        5: "previous IS NULL",
+    }
+    is_first |= {n + 2: f"{test} AND coalesce(brand_no, 1) = 1" for n, test in is_first.items()}
+    counts = {f"listings_{n}": f"count(listing_id) FILTER (WHERE {is_first[n]})" for n in range(8)}
+    cells = listing_cells.groupBy(dimensions).agg(
+        *named(revenue=f"sum({WEIGHTED_REVENUE})", units=f"sum({WEIGHTED_UNITS})", **counts)
+    )
+    measures = {
+        "revenue": money(total("revenue")),
+        "units": total("units"),
+        "listing_count": f"array({', '.join(map(total, counts))})[int(grouping_id())]",
+    }
+    cube = cells.cube(dimensions).agg(*named(rolled_up="int(grouping_id())", **measures))
+    return cube.select("rolled_up", *dimensions, *measures)
 
 
 def manager_sell_through(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandledger.functions.chance import waiting_time
 from brandledger.functions.dates import day_of
 from brandledger.functions.expressions import literal, named
 from brandledger.operators.grouping import count_copies
@@ -49,8 +50,7 @@ def _draw(lots: DataFrame, urn: Sequence[str], identity: str, most: int, seed: i
     keys = ", ".join(urn)
 
     def gap(turn: str) -> str:
-        uniform = f"(shiftrightunsigned(xxhash64(luck, {turn}), 11) + 1) / {literal(2.0**53)}"
-        return f"-ln({uniform}) / (copies - {turn})"
+        return f"{waiting_time(f'luck, {turn}')} / (copies - {turn})"
 
     def place(arrival: str) -> str:
         return f"row_number() OVER (PARTITION BY {keys} ORDER BY {arrival}, luck)"

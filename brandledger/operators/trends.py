@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from brandledger.functions.amounts import divide_to_cents, money, ratio, total
-from brandledger.functions.dates import is_leap_day
+from brandledger.functions.dates import day_of, is_leap_day
 from brandledger.functions.expressions import literal, named
 from brandledger.functions.periods import DAY, WEEK, WEEKS_PER_YEAR, Period, ReportingCalendar
 from brandledger.operators.grouping import as_series, fill_dates
@@ -110,46 +111,44 @@ def daily_anomalies(daily: DataFrame, days: Period, weeks: int, threshold: float
     )
 
 
-def history_lead_in(weeks: Period, calendar: ReportingCalendar) -> Period:
-    """`weeks` and as many weeks before them as their run rates and years to date draw on."""
-    new_year = date((weeks.first + 6 * DAY).year, 1, 1)
-    before = max(calendar.run_rate_weeks - 1, -((new_year - weeks.first) // WEEK))
-    return Period(weeks.first - before * WEEK, weeks.last)
+def history_bookings(calendar: ReportingCalendar) -> dict[str, str]:
+    """The weeks whose figures a sale first enters, as a grain for summing sales by brand."""
 
+    def year_to_date_week(day: str) -> str:
+        # A week's year is that of its last day, so its days in the old year count in neither.
+        week = calendar.week_of(day)
+        return f"if(year({day}) = year(date_add({week}, 6)), {week}, NULL)"
 
-def scorecard_history(daily: DataFrame, weeks: Period, calendar: ReportingCalendar) -> DataFrame:
-    """The scorecard's sales figures for every brand of `daily` and each reporting week of `weeks`.
+    day = day_of("order_date")
+    # A sale of 29 February first shows in next year's comparison on 1 March.
+    anniversary = f"date_add(add_months({day}, 12), int({is_leap_day(day)}))"
+    return {
+        "own_week": calendar.week_of(day),
+        "ytd_week": year_to_date_week(day),
+        "ytd_yoy_week": year_to_date_week(anniversary),
+    }
 
-    Each day is booked into its own week and into the weeks that will compare themselves with it
-    a year later. Running sums over those weekly bookings then give all weeks in one pass.
+
+def scorecard_history(booked: DataFrame, weeks: Period, calendar: ReportingCalendar) -> DataFrame:
+    """The scorecard's sales figures for every brand and each reporting week of `weeks`.
+
+    `booked` has brand sales at the grain of `history_bookings`. Running sums over each week's
+    bookings give all weeks in one pass.
     """
-    booked_on = {
-        "own": "order_date",
-        "weekday": f"date_add(order_date, {7 * WEEKS_PER_YEAR})",
-        # A sale of 29 February first shows in next year's comparison on 1 March.
-        "date": f"date_add(add_months(order_date, 12), int({is_leap_day('order_date')}))",
-    }
-    pairs = ", ".join(f"'{role}', {day}" for role, day in booked_on.items())
-    # A week's year is that of its last day, so its days in the old year are in no year to date.
-    in_year = "year(booked_on) = year(date_add(week_start, 6))"
-    bookings = {
-        "week_rev": total("revenue", "role = 'own'"),
-        "week_units": total("units", "role = 'own'"),
-        "week_units_yoy": total("units", "role = 'weekday'"),
-        "ytd_step": total("units", f"role = 'own' AND {in_year}"),
-        "ytd_step_yoy": total("units", f"role = 'date' AND {in_year}"),
-    }
+    booked_in = f"array(own_week, date_add(own_week, {7 * WEEKS_PER_YEAR}), ytd_week, ytd_yoy_week)"
+    figures = ["week_units", "week_units_yoy", "ytd_step", "ytd_step_yoy"]
+    bookings = {name: total("units", f"figure = {n}") for n, name in enumerate(figures)}
+    bookings["week_rev"] = total("revenue", "figure = 0")
     weekly = (
-        daily.selectExpr("*", f"stack({len(booked_on)}, {pairs}) AS (role, booked_on)")
-        .select("*", *named(week_start=calendar.week_of("booked_on")))
+        booked.selectExpr("*", f"posexplode({booked_in}) AS (figure, week_start)")
         .groupBy("catalog_brand", "week_start")
         .agg(*named(**bookings))
     )
-    every_week = history_lead_in(weeks, calendar).every("week")
+    every_week = _with_lead_in(weeks, calendar).every("week")
     length = calendar.run_rate_weeks
     trailing = f"OVER (PARTITION BY catalog_brand ORDER BY week_start ROWS {length - 1} PRECEDING)"
     year = "OVER (PARTITION BY catalog_brand, year(date_add(week_start, 6)) ORDER BY week_start)"
-    figures = named(
+    running = named(
         units_run_rate=ratio(f"sum(week_units) {trailing}", length),
         units_run_rate_yoy=ratio(f"sum(week_units_yoy) {trailing}", length),
         ytd_units=f"sum(ytd_step) {year}",
@@ -157,6 +156,13 @@ def scorecard_history(daily: DataFrame, weeks: Period, calendar: ReportingCalend
     )
     return (
         fill_dates(weekly, ["catalog_brand"], "week_start", every_week, *bookings)
-        .select("catalog_brand", "week_start", "week_rev", "week_units", *figures)
+        .select("catalog_brand", "week_start", "week_rev", "week_units", *running)
         .where(weeks.contains("week_start"))
     )
+
+
+def _with_lead_in(weeks: Period, calendar: ReportingCalendar) -> Period:
+    """`weeks` and as many weeks before them as their run rates and years to date draw on."""
+    new_year = date((weeks.first + 6 * DAY).year, 1, 1)
+    before = max(calendar.run_rate_weeks - 1, math.ceil((weeks.first - new_year) / WEEK))
+    return Period(weeks.first - before * WEEK, weeks.last)

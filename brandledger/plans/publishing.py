@@ -8,7 +8,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandledger.functions.dates import day_of
 from brandledger.functions.expressions import literal, named
 from brandledger.operators import trends
 from brandledger.operators.grouping import stack
@@ -95,8 +94,8 @@ def backfill_scorecard_history(
     weeks = calendar.complete_weeks_since(since or calendar.ytd.year_earlier().first)
     if weeks.week_count < 1:
         raise ValueError(f"no week that began on or after {since} is over on {settings.as_of}")
-    daily = inputs.brand_sales(tables, settings, order_date=day_of("order_date"))
-    history = trends.scorecard_history(daily.where("catalog_brand IS NOT NULL"), weeks, calendar)
+    booked = inputs.brand_sales(tables, settings, **trends.history_bookings(calendar))
+    history = trends.scorecard_history(booked.where("catalog_brand IS NOT NULL"), weeks, calendar)
     folder = output_folder(spark, output_dir)
     table = StoredTable(spark, f"{folder}/scorecard_history", "week_start")
     table.replace(history, periods=[day.isoformat() for day in weeks.week_starts()])

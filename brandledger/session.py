@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording Python call sites costs ten JVM calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark removes a checkpoint once no DataFrame needs it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
