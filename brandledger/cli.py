@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import tomllib
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from brandledger.jobs import JOBS, stores_output
+from brandledger.jobs import JOBS, Job, option_names, stores_output
 from brandledger.session import build_session
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.schemas import SchemaError
@@ -34,26 +35,35 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in sorted(JOBS.items()):
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
-    if stores_output(JOBS[args.job]) != bool(args.output):
-        parser.error(f"{args.job} {'takes no' if args.output else 'needs an'} --output folder")
+    job = JOBS[args.job]
     try:
-        _run(args)
+        settings, options = _settings(args), _options(job, args)
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(str(error))
+    try:
+        result = job(build_session(args.master), args.input, settings, **options)
     except SchemaError as error:
         parser.exit(1, f"the input tables don't fit: {error}\n")
-
-
-def _run(args: argparse.Namespace) -> None:
-    settings = Settings.from_toml(args.settings) if args.settings else DEFAULTS
-    if args.as_of:
-        settings = replace(settings, as_of=args.as_of)
-    output = {"output_dir": args.output} if args.output else {}
-    result = JOBS[args.job](build_session(args.master), args.input, settings, **output)
     if args.export:
         result.write.options(**EXPORT_OPTIONS[args.format]).save(args.export, args.format)
     else:
         result.show(args.rows, truncate=False)
 
 
+def _settings(args: argparse.Namespace) -> Settings:
+    settings = Settings.from_toml(args.settings) if args.settings else DEFAULTS
+    return replace(settings, as_of=args.as_of or settings.as_of)
+
+
+def _options(job: Job, args: argparse.Namespace) -> dict[str, object]:
+    options = tomllib.loads("\n".join(args.option))
+    if unknown := options.keys() - option_names(job):
+        raise ValueError(f"{args.job} has no option {min(unknown)}; it takes {option_names(job)}")
+    if stores_output(job) != bool(args.output):
+        raise ValueError(f"{args.job} {'takes no' if args.output else 'needs an'} --output folder")
+    return {**options, "output_dir": args.output} if args.output else options
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="brandledger", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -64,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the tables of a job that stores or streams")
     run.add_argument("--as-of", type=date.fromisoformat, help="reporting day, as YYYY-MM-DD")
     run.add_argument("--settings", help="TOML file with settings that differ from the defaults")
+    run.add_argument("--option", action="append", default=[], help="the job's own, as NAME=VALUE")
     run.add_argument("--export", help="new folder to write the whole result to")
     run.add_argument("--format", choices=EXPORT_OPTIONS, default="parquet", help="of the export")
     run.add_argument("--rows", type=int, default=20, help="rows to show when not exporting")

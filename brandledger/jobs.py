@@ -20,6 +20,12 @@ def stores_output(job: Job) -> bool:
     return "output_dir" in inspect.signature(job).parameters
 
 
+def option_names(job: Job) -> list[str]:
+    """The parameters that are the job's own, beyond the settings that all jobs share."""
+    parameters = inspect.signature(job).parameters.values()
+    return [p.name for p in parameters if p.kind is inspect.Parameter.KEYWORD_ONLY]
+
+
 def _find_jobs() -> Iterator[Job]:
     """A job is a function of these packages whose `settings` default to `DEFAULTS`."""
     for package in (plans, streaming):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from brandledger.functions.brands import merged_brand
 from brandledger.functions.expressions import literal, named
-from brandledger.operators.grouping import count_copies, splittable
+from brandledger.operators.grouping import count_copies, left_join_many, splittable
 from brandledger.sources.tables import Tables
 
 MANAGER_COLUMNS = (
@@ -83,9 +83,9 @@ def enrich_listings(tables: Tables, marketplace_group: str, main_marketplace_id:
 
 def listing_brand_map(tables: Tables, rules: Sequence[str]) -> DataFrame:
     """`listing_id` and merged `catalog_brand` of all listings, once per combination of matches."""
+    listings = tables.listings.select("id", "listing_id", "product_id")
     return (
-        tables.listings.select("id", "listing_id", "product_id")
-        .join(tables.listing_prices.selectExpr("l_id AS id"), "id", "left")
+        left_join_many(listings, tables.listing_prices.selectExpr("l_id AS id"), "id")
         .join(tables.products.selectExpr("id AS product_id", "partner_id"), "product_id", "left")
         .join(terminal_brands(tables.brand_hierarchy, rules), "partner_id", "left")
         .select("listing_id", "catalog_brand")

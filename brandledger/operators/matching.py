@@ -1,70 +1,93 @@
-"""Finding the nearest spelling of a name without comparing all pairs."""
+"""Finding the nearest spelling of a name, exactly and without comparing all pairs.
+
+Two texts within two edits become equal when at most two letters are cut from each. The cuts can
+always be made where the texts first differ, reading from the start and from the end. So a name of
+any length needs variants only for its forks: the few positions at which some other name, the same
+up to there, goes on differently.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from brandledger.functions.expressions import named
-
-MAX_EDITS = 2
-# Deleting letters gives a number of variants that grows with the square of a name's length.
-LONGEST_SHORT_NAME = 40
+from brandledger.operators.grouping import among, stack
+from brandledger.sources.workspace import materialize
 
 
 def nearest_names(names: DataFrame, known: DataFrame) -> DataFrame:
     """For each `name` that `known` lacks, the nearest known one as `suggestion` with `distance`.
 
     Names are compared in lower case and without outer spaces. Both columns are null unless a known
-    name is within two edits, and ties go to the first in byte order. Only names that share a
-    signature are compared, and signatures are such that no name within two edits is missed.
+    name is within two edits, and ties go to the first in byte order.
     """
-    known = known.select("name").dropna().distinct()
-    unknown = names.select("name").dropna().distinct().join(known, "name", "left_anti")
-    candidates = _signed(known, slack=0).toDF("candidate", "candidate_text", "signature")
+    spellings = (
+        stack(names.select("name"), known.selectExpr("name", "true AS is_known"))
+        .where("name IS NOT NULL")
+        .groupBy("name")
+        .agg(*named(is_known="count(is_known) > 0", text=_comparable("name")))
+    )
+    variants = _variants(materialize(_with_forks(spellings)))
+    # Known names that differ only in the letters cut are equally good matches by these cuts, so
+    # the first stands for all. However many names look alike, a variant then has few candidates.
+    candidates = (
+        variants.where("is_known")
+        .groupBy("variant", "first_cut", "second_cut")
+        .agg(*named(suggestion="min(name)"))
+        .select("variant", "suggestion")
+    )
     # With a limit, Spark gives up early on a pair that is further apart, and returns -1.
-    distance = f"levenshtein(text, candidate_text, {MAX_EDITS})"
-    best = "min(struct(distance, candidate AS suggestion)) FILTER (WHERE distance >= 0)"
+    distance = f"levenshtein(text, {_comparable('suggestion')}, 2)"
     return (
-        _signed(unknown, slack=MAX_EDITS)
-        .join(candidates, "signature", "left")
-        .select("name", "candidate", *named(distance=distance))
+        variants.where("NOT is_known")
+        .join(candidates, "variant", "left")
+        .select("name", "suggestion", *named(distance=distance))
         .groupBy("name")
-        .agg(*named(best=best))
+        .agg(*named(best="min(struct(distance, suggestion)) FILTER (WHERE distance >= 0)"))
         .select("name", "best.suggestion", "best.distance")
     )
 
 
-def _signed(names: DataFrame, slack: int) -> DataFrame:
-    """Each name with its comparison `text`, once per hashed signature.
-
-    A known name is signed by its own length. A name to look up is signed for every known length
-    within `slack` of its own.
-    """
-    short = f"if(length(text) <= {LONGEST_SHORT_NAME + slack}, {_deletions()}, array())"
-    long = f"if(length(text) > {LONGEST_SHORT_NAME - slack}, {_thirds(slack)}, array())"
-    # Names take few bytes, so Spark would gather them in few tasks, but each has many signatures.
-    spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism)
-    return spread.selectExpr("name", "lower(trim(name)) AS text").selectExpr(
-        "name", "text", f"explode_outer(array_union({short}, {long})) AS signature"
-    )
+def _comparable(name: str) -> str:
+    return f"lower(trim({name}))"
 
 
-def _deletions() -> str:
-    """Two texts within two edits become equal when at most two letters are deleted from each."""
-    # Position 0 and the position after the last letter stand for deleting nothing.
-    without = "concat(left(text, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1))"
-    return (
-        "flatten(transform(sequence(0, length(text)),"
-        f" i -> transform(sequence(i + 1, length(text) + 1), j -> xxhash64({without}))))"
+def _with_forks(spellings: DataFrame) -> DataFrame:
+    """Add the positions of each text's `early_forks`, seen from its start, and `late_forks`."""
+    keyed = spellings.selectExpr("*", "xxhash64(text) AS text_key")
+    # A stem is a text's beginning or its end; the position is that of the letter next to it.
+    stems = """stack(2,
+        true, xxhash64(true, left(text, shared)), shared + 1,
+        false, xxhash64(false, right(text, shared)), length(text) - shared
+    ) AS (is_early, stem, position)"""
+    letter = "xxhash64(if(position = 0, '', substr(text, position, 1)))"
+    steps = (
+        keyed.selectExpr("*", "explode(sequence(0, length(text))) AS shared")
+        .selectExpr("*", stems)
+        .select("text_key", "is_early", "stem", "position", *named(letter=letter))
     )
+    forked = steps.groupBy("stem").agg(*named(differ="min(letter) < max(letter)")).where("differ")
+    positions = named(
+        early_forks="collect_set(position) FILTER (WHERE is_early)",
+        late_forks="collect_set(position) FILTER (WHERE NOT is_early)",
+    )
+    forks = among(steps, forked, "stem").groupBy("text_key").agg(*positions)
+    return keyed.join(forks, "text_key", "left")
 
 
-def _thirds(slack: int) -> str:
-    """Two edits leave one third of a text intact, and move it by at most two letters."""
-    start, end = "(part * size div 3)", "((part + 1) * size div 3)"
-    piece = f"xxhash64(size, part, substr(text, {start} + shift + 1, {end} - {start}))"
+def _variants(spellings: DataFrame) -> DataFrame:
+    """Each text hashed as `variant` once per pair of cuts; a cut beyond either end cuts nothing."""
+    first_cuts = "array_union(array(0), coalesce(early_forks, array()))"
+    second_cuts = (
+        "array_union(array(first_cut + 1, length(text) + 1), coalesce(late_forks, array()))"
+    )
+    rest = """concat(
+        left(text, first_cut - 1),
+        substr(text, first_cut + 1, second_cut - first_cut - 1),
+        substr(text, second_cut + 1))"""
     return (
-        f"flatten(flatten(transform(sequence(length(text) - {slack}, length(text) + {slack}),"
-        " size -> transform(array(0, 1, 2),"
-        f" part -> transform(sequence(-{slack}, {slack}), shift -> {piece})))))"
+        spellings.selectExpr("*", f"explode({first_cuts}) AS first_cut")
+        .selectExpr("*", f"explode({second_cuts}) AS second_cut")
+        .where("first_cut < second_cut")
+        .select("*", *named(variant=f"xxhash64({rest})"))
     )

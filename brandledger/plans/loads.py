@@ -15,7 +15,7 @@ from brandledger.operators import forecast, inventory, orders, sales
 from brandledger.operators.grouping import stack
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.stored_table import StoredTable
+from brandledger.sources.stored_table import UNDATED, StoredTable
 from brandledger.sources.tables import BRAND_SALES, Source, open_tables
 from brandledger.sources.workspace import concurrently, materialize, output_folder
 
@@ -36,7 +36,7 @@ def load_hourly_sales(
 ) -> DataFrame:
     """Store the sales feed by month, set unusable rows aside, and account for every stored row.
 
-    The feed replaces the months it covers, in `sales` and in `sales_quarantine`.
+    The feed must hold whole months, since it replaces them in `sales` and `sales_quarantine`.
     """
     feed = open_tables(spark, source, "hourly_sales").hourly_sales
     folder, month = output_folder(spark, output_dir), month_of("order_date")
@@ -58,7 +58,7 @@ def load_inventory_snapshots(
 ) -> DataFrame:
     """Store the stock snapshots by day, and show which region's recent loads are missing or thin.
 
-    The feed replaces the days it covers, in `inventory` and in `inventory_quarantine`.
+    The feed must hold whole days, since it replaces them in `inventory` and `inventory_quarantine`.
     """
     feed = open_tables(spark, source, "daily_inventories").daily_inventories
     folder = output_folder(spark, output_dir)
@@ -78,8 +78,8 @@ def refresh_daily_brand_sales(
     """Merge newly loaded sales into the stored day-by-brand table, correcting old days.
 
     A first run takes three batches by `loaded_at`: the backlog, last month's loads and the rest.
-    Each batch is recorded under the latest load time it covers, and later runs go on from there.
-    Rows without a load time belong to the first batch.
+    Each batch is recorded under the latest load time it covers, and later runs go on from there,
+    so new rows need later load times. Rows without one belong to the first batch.
     """
     tables = open_tables(spark, source, *BRAND_SALES)
     feed = inputs.reported_sales(tables, settings).where("order_date IS NOT NULL")
@@ -151,20 +151,29 @@ def apply_order_states(table: StoredTable, headers: DataFrame, batch: int | None
 
 
 def _load(feed: DataFrame, outcome: str, table: StoredTable, quarantine: StoredTable) -> None:
+    judged = feed.select("*", *named(outcome=outcome))
+    usable, faulty = judged.where("outcome = 'loaded'"), judged.where("outcome <> 'loaded'")
+    if quarantine.exists():
+        # Undated rows belong to no period, so no later delivery supersedes them.
+        faulty = stack(faulty, _without(quarantine.read([UNDATED]), faulty))
     # A period that is delivered again without faults must lose its earlier quarantined rows.
     periods = table.periods_of(feed)
-    judged = feed.select("*", *named(outcome=outcome))
     concurrently(
         feed.sparkSession,
-        lambda: table.replace(judged.where("outcome = 'loaded'").drop("outcome"), periods=periods),
-        lambda: quarantine.replace(judged.where("outcome <> 'loaded'"), periods=periods),
+        lambda: table.replace(usable.drop("outcome"), periods=periods),
+        lambda: quarantine.replace(faulty, periods=periods),
     )
 
 
 def _quarantine(rows: DataFrame, folder: str) -> None:
     """Add the rows, less the copies of them that an earlier run has already set aside."""
     table = StoredTable(rows.sparkSession, folder)
-    table.append(rows.exceptAll(table.read()) if table.exists() else rows)
+    table.append(_without(rows, table.read()) if table.exists() else rows)
+
+
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """`rows` less one copy per row of `others`, whose extra columns may have changed since."""
+    return rows.exceptAll(others.to(rows.schema.toNullable()))
 
 
 def _add_loads(table: StoredTable, feed: DataFrame, weights: DataFrame, through: datetime) -> None:

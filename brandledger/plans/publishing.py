@@ -30,10 +30,16 @@ SCORECARDS = {
 
 
 def report_table(spark: SparkSession, output_dir: str, report: str, as_of: date) -> StoredTable:
-    """Where a report is published for a day. Its `read` gives the last complete edition."""
+    """Where a report is published for a day."""
     return StoredTable(spark, f"{output_dir}/{report}/{as_of.isoformat()}")
 
 
+def read_report(spark: SparkSession, output_dir: str, report: str, as_of: date) -> DataFrame:
+    """A published report's last complete edition, with its rows in the order it was written."""
+    rows = report_table(spark, output_dir, report, as_of).read()
+    return rows.orderBy("_metadata.file_name", "_metadata.row_index")
+
+
 def publish_reports(
     spark: SparkSession,
     source: Source,

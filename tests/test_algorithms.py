@@ -71,11 +71,22 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def assert_nearest_names(spark, typed, known):
+    def distance(one, other):
+        return edit_distance(one.lower().strip(" "), other.lower().strip(" "))
+
+    expected = []
+    for name in set(typed) - set(known):
+        edits, best = min((distance(name, candidate), candidate) for candidate in known)
+        expected.append((name, best, edits) if edits <= 2 else (name, None, None))
+    tables = [spark.createDataFrame(zip([*names, None]), "name string") for names in (typed, known)]
+    assert rows_of(matching.nearest_names(*tables)) == sorted(expected)
+
+
 def test_no_name_within_two_edits_is_missed_at_any_length(spark):
     # Made-up names with made-up typing mistakes.
     rng, letters = random.Random(3), "abBé日😀 "
-    limit = matching.LONGEST_SHORT_NAME
-    lengths = [0, 1, 2, 3, 5, 9, *range(limit - 3, limit + 4), 70]
+    lengths = [0, 1, 2, 3, 5, 9, *range(37, 44), 70]
     known = ["".join(rng.choices(letters, k=length)) for length in lengths * 2]
 
     def mistyped(name):
@@ -84,16 +95,13 @@ def test_no_name_within_two_edits_is_missed_at_any_length(spark):
             name = name[:at] + rng.choice(["", "", *letters]) + name[at + rng.randint(0, 1) :]
         return name
 
-    def distance(one, other):
-        return edit_distance(one.lower().strip(" "), other.lower().strip(" "))
+    assert_nearest_names(spark, [mistyped(name) for name in known * 8], known)
 
-    typed = [mistyped(name) for name in known * 8]
-    expected = []
-    for name in set(typed) - set(known):
-        edits, best = min((distance(name, candidate), candidate) for candidate in known)
-        expected.append((name, best, edits) if edits <= 2 else (name, None, None))
-    tables = [spark.createDataFrame(zip([*names, None]), "name string") for names in (typed, known)]
-    assert rows_of(matching.nearest_names(*tables)) == sorted(expected)
+
+def test_the_first_of_many_look_alike_names_is_suggested(spark):
+    rng = random.Random(4)
+    names = ["".join(rng.choices("aabBc", k=rng.randint(4, 10))) for _ in range(500)]
+    assert_nearest_names(spark, names[150:], names[:150])
 
 
 @pytest.fixture

@@ -36,7 +36,23 @@ def test_a_job_is_exported_with_the_given_settings(tmp_path):
     assert found == [(partners[1], "2030-03-01"), ("Acme", "2030-03-01")]
 
 
-def test_a_job_that_stores_needs_an_output_folder(capsys):
+def test_a_jobs_own_option_reaches_it(tmp_path, capsys):
+    lines = [{"order_id": n, "created_at": "2026-01-05"} for n in range(9)]
+    folder = write_tables(tmp_path, order_items=lines)
+    cli.main(["run", "sample_order_items_for_audit", "--input", folder, "--option", "size=2"])
+    assert capsys.readouterr().out.count("\n|2026-01-05") == 2
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["publish_reports"], "needs an --output folder"),
+        (["sales_cube", "--output", "somewhere"], "takes no --output folder"),
+        (["top_listing_movers", "--option", "size=3"], "no option size; it takes ['count']"),
+        (["sales_cube", "--settings", "absent.toml"], "absent.toml"),
+    ],
+)
+def test_mistakes_are_explained_before_spark_is_needed(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["run", "publish_reports", "--input", "anywhere"])
-    assert "needs an --output folder" in capsys.readouterr().err
+        cli.main(["run", *arguments, "--input", "anywhere"])
+    assert complaint in capsys.readouterr().err

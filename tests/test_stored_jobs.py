@@ -45,11 +45,14 @@ def deliver(spark, output):
 def test_reloading_a_month_of_sales_replaces_it_and_its_quarantine(deliver):
     march = [sale("L1", "2025-03-05", 1), sale(" ", "2025-03-06", 2)]
     april = [sale("L1", "2025-04-05", 4), sale("L1", "2025-04-06", 8, country_code="us")]
-    deliver(loads.load_hourly_sales, "hourly_sales", *march, *april)
-    account = deliver(loads.load_hourly_sales, "hourly_sales", sale("L1", "2025-04-05", 16))
+    undated = [sale("L1", None, units) for units in (100, 200, 400)]
+    deliver(loads.load_hourly_sales, "hourly_sales", *march, *april, *undated[:2])
+    corrected = [sale("L1", "2025-04-05", 16), *undated[1:]]
+    account = deliver(loads.load_hourly_sales, "hourly_sales", *corrected)
     assert rows_of(account, "outcome", "month_start", "row_count", "units") == [
         ("loaded", day("2025-03-01"), 1, 1),
         ("loaded", day("2025-04-01"), 1, 16),
+        ("no_date", None, 3, 700),
         ("no_listing", day("2025-03-01"), 1, 2),
     ]
 
@@ -125,6 +128,12 @@ def test_publishing_resumes_with_the_unfinished_reports(spark, awkward_data, out
     assert rows_of(yesterday.read()) == [(0,)]
 
 
+def test_a_report_of_many_files_is_read_in_its_order(spark, output, spread_out):
+    as_of, ranked = Settings().as_of, spark.range(500).orderBy("id", ascending=False)
+    publishing.report_table(spark, output, "ranked", as_of).replace(ranked)
+    assert publishing.read_report(spark, output, "ranked", as_of).collect() == ranked.collect()
+
+
 def test_nothing_is_published_if_any_table_is_misshapen(spark, tmp_path, output):
     folder = write_tables(tmp_path / "feed")
     plans = make_table("finance_plans", []).drop_columns("units")
