@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from brandledger.functions.expressions import named
 from brandledger.operators.grouping import stack
-from brandledger.sources.workspace import materialize
+from brandledger.sources.workspace import write_out
 
 
 def ancestors(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def ancestors(links: DataFrame) -> DataFrame:
     each pass doubles the reach, and in a tree it finds every new pair just once.
     """
     direct = links.where("member <> ancestor").distinct()
-    known, reach = materialize(direct.selectExpr("member", "ancestor", "1 AS distance")), 1
+    known, reach = write_out(direct.selectExpr("member", "ancestor", "1 AS distance")), 1
     while not (longest := known.where(f"distance = {reach}")).isEmpty():
         further = (
             longest.selectExpr("member", "ancestor AS via")
@@ -30,7 +30,7 @@ def ancestors(links: DataFrame) -> DataFrame:
             .selectExpr("member", "ancestor", f"distance + {reach} AS distance")
         )
         pairs = stack(known, further).groupBy("member", "ancestor")
-        known, reach = materialize(pairs.agg(*named(distance="min(distance)"))), 2 * reach
+        known, reach = write_out(pairs.agg(*named(distance="min(distance)"))), 2 * reach
     return known
 
 
@@ -42,11 +42,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph by a constant factor. Here a node sees as far as the edges in its task lead, and not only
     its neighbours, which saves most passes. No task needs a whole component or neighbourhood.
     """
-    edges = materialize(edges.select("node", "neighbour"))
+    edges = write_out(edges.select("node", "neighbour"))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_best_visible_nodes(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        merges.append(write_out(_best_visible_nodes(edges, seed=len(merges))))
+        edges = write_out(_contract(edges, merges[-1]))
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = earlier.join(labels.toDF("component", "later"), "component", "left").selectExpr(

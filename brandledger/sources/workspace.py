@@ -38,6 +38,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for loops that join their own results.
+
+    A checkpoint keeps its plan's size estimate, which every join multiplies, until the planner is
+    busy with numbers of a million digits. Parquet files are planned by their true size.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so one's last tasks don't idle the cluster.
 

@@ -60,6 +60,8 @@ def test_ancestors_in_a_deep_chain_with_a_shortcut_and_a_cycle(spark):
             expected += [(member, ancestor, distance) for ancestor in level]
     found = graphs.ancestors(spark.createDataFrame(links, "member long, ancestor long"))
     assert rows_of(found) == sorted(expected)
+    # The passes' joins must not compound in the planner's size estimate.
+    assert int(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2**20
 
 
 def edit_distance(one, other):
