@@ -1,10 +1,13 @@
-"""One small model per item, each in closed form over the item's weekly sums."""
+"""One small model per item, each fitted to the item's weekly sums."""
 
 from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brandledger.functions.amounts import divide_to_cents
 from brandledger.functions.expressions import literal, named
@@ -41,26 +44,25 @@ def smoothed_run_rate(weekly: DataFrame, weeks: Period) -> DataFrame:
 
     Among equally good factors the smallest, and so the steadiest, is taken.
     """
-    smoothing = """aggregate(
-        slice(units, 2, size(units)),
-        named_struct('alpha', alpha, 'level', double(units[0]), 'loss', 0D),
-        (fit, sold) -> named_struct(
-            'alpha', alpha,
-            'level', fit.level + alpha * (sold - fit.level),
-            'loss', fit.loss + (sold - fit.level) * (sold - fit.level)))"""
-    fits = f"transform(array({', '.join(map(literal, SMOOTHING_FACTORS))}), alpha -> {smoothing})"
-    best = f"filter(fits, fit -> fit.loss <= array_min(fits.loss) * {literal(1 + TOLERANCE)})[0]"
-    return (
-        as_series(weekly, ["master_id"], "week_start", weeks.every("week"), "units")
-        .select("master_id", *named(fits=fits))
-        .select("master_id", *named(best=best))
-        .selectExpr(
-            "master_id",
-            "best.alpha",
-            "best.level AS run_rate",
-            f"sqrt(best.loss / {weeks.week_count - 1}) AS rmse",
-        )
-    )
+
+    # A recurrence is interpreted step by step in SQL, while NumPy advances a whole batch of items.
+    @F.arrow_udf("alpha double, run_rate double, rmse double")
+    def best_fit(series: pa.Array) -> pa.Array:
+        first, *later = series.flatten().to_numpy().reshape(len(series), -1).T
+        alphas = np.array(SMOOTHING_FACTORS)
+        level = np.outer(np.ones_like(alphas), first)
+        loss = np.zeros_like(level)
+        for sold in later:
+            error = sold - level
+            loss += error**2
+            level += alphas[:, None] * error
+        best = np.argmax(loss <= loss.min(axis=0) * (1 + TOLERANCE), axis=0)
+        chosen = best, np.arange(len(series))
+        fit = alphas[best], level[chosen], np.sqrt(loss[chosen] / len(later))
+        return pa.StructArray.from_arrays(fit, ["alpha", "run_rate", "rmse"])
+
+    items = as_series(weekly, ["master_id"], "week_start", weeks.every("week"), "units")
+    return items.select("master_id", best_fit("units").alias("fit")).select("master_id", "fit.*")
 
 
 def calibrate_components(forecasts: DataFrame, actuals: DataFrame, penalty: float) -> DataFrame:

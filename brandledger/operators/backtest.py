@@ -58,6 +58,14 @@ def forecast_accuracy(forecasts: DataFrame, actuals: DataFrame, leads: Sequence[
     )
 
 
+def typical_error(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Each item's `weekly_error`: the root of the mean squared miss of its open forecasts."""
+    expected = named(expected=f"sum({forecast.WEEKLY_UNITS})")
+    item_weeks = forecasts.where(forecast.IS_OPEN).groupBy(ITEM_WEEK).agg(*expected)
+    error = named(weekly_error="sqrt(avg(pow(expected - actual, 2)))")
+    return with_actuals(item_weeks, actuals).groupBy("master_id").agg(*error)
+
+
 def override_value(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Per week, the error of overridden items' open forecasts with and without the overrides."""
     sums = named(

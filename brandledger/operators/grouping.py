@@ -117,8 +117,10 @@ def as_series(
     known = rows.groupBy(*keys).agg(
         *named(known=f"map_from_entries(collect_list({entry}))", first_seen=f"min({date_column})")
     )
+    # The map is passed in as an argument. Used directly, it would be inlined and rebuilt per date.
+    each_day = f"{dates}, array_repeat(known, size({dates})), (day, lookup)"
     series = {
-        amount: f"transform({dates}, day -> coalesce(try_element_at(known, day).{amount}, 0))"
+        amount: f"zip_with({each_day} -> coalesce(try_element_at(lookup, day).{amount}, 0))"
         for amount in amounts
     }
     return known.select(*keys, "first_seen", *named(**{date_column: dates}, **series))

@@ -6,8 +6,10 @@ calendar bounds them however many raw rows the item has.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,11 @@ IS_OWNED = (
     f"(is_virtual IS NOT TRUE AND NOT {IS_ON_ORDER}"
     f" AND NOT {matches('subsidiary_entity', NOT_OWNED_PATTERN)})"
 )
+# What is really awaited from a supplier, without the look-alikes that the loose pattern catches.
+IS_INBOUND = (
+    f"({matches('stock_condition', '(?i)^on.order')}"
+    f" AND NOT {matches('subsidiary_entity', NOT_OWNED_PATTERN)})"
+)
 ITEM_REGION = ["master_id", "region_code"]
 HAS_KEY = "(master_id IS NOT NULL AND region_code IS NOT NULL AND snapshot_date IS NOT NULL)"
 
@@ -90,6 +97,32 @@ def item_weeks_of_supply(snapshot: DataFrame, demand: DataFrame, weeks: int) ->
     )
 
 
+def replenishment_needs(
+    snapshot: DataFrame, demand: DataFrame, errors: DataFrame, weeks: int, service_level: float
+) -> DataFrame:
+    """The units to order so that each item meets `weeks` of demand with chance `service_level`.
+
+    `errors` has each item's `weekly_error`. The weeks' errors are taken as independent and normal,
+    so the safety stock grows with the square root of their number.
+    """
+    margin = NormalDist().inv_cdf(service_level) * math.sqrt(weeks)
+    position = named(
+        owned_units=total("quantity", IS_OWNED),
+        inbound_units=total("quantity", IS_INBOUND),
+        forecast_units=rate(total("weekly_units")),
+        safety_units=f"{literal(margin)} * {total('weekly_error')}",
+    )
+    shortfall = "ceil(forecast_units - owned_units - inbound_units + safety_units)"
+    return (
+        stack(snapshot, demand.select("master_id", "weekly_units"), errors)
+        .where("master_id IS NOT NULL")
+        .groupBy("master_id")
+        .agg(*position)
+        .select("*", *named(order_units=shortfall))
+        .where("forecast_units > 0 AND order_units > 0")
+    )
+
+
 def runout_projection(snapshot: DataFrame, demand: DataFrame) -> DataFrame:
     """Each item's stock after every week of demand; `is_runout` marks its first week below 0."""
     so_far = "OVER (PARTITION BY master_id ORDER BY week_start)"

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from brandledger.functions.amounts import divide_to_cents, money, ratio, total
+from brandledger.functions.amounts import divide_to_cents, growth, money, ratio, total
 from brandledger.functions.dates import day_of, is_leap_day
 from brandledger.functions.expressions import literal, named
 from brandledger.functions.periods import DAY, WEEK, WEEKS_PER_YEAR, Period, ReportingCalendar
@@ -76,6 +76,34 @@ def revenue_bridge(changes: DataFrame) -> DataFrame:
     return changes.select("*", *parts).groupBy("catalog_brand").agg(*named(**effects))
 
 
+def return_rates(monthly: DataFrame) -> DataFrame:
+    """Gross sales and returns per month and brand, from totals that are split by `is_return`."""
+    sums = named(
+        gross_units=total("units", "NOT is_return"),
+        returned_units=total("-units", "is_return"),
+        gross_rev=total("revenue", "NOT is_return"),
+        refunded_rev=total("-revenue", "is_return"),
+    )
+    share = named(return_rate=ratio("returned_units", "gross_units"))
+    return monthly.groupBy("month_start", "catalog_brand").agg(*sums).select("*", *share)
+
+
+def restatements(weekly: DataFrame) -> DataFrame:
+    """The brand weeks whose totals changed, from totals that are split by `is_late`."""
+    sums = named(
+        reported_rev=total("revenue", "NOT is_late"),
+        reported_units=total("units", "NOT is_late"),
+        current_rev=total("revenue"),
+        current_units=total("units"),
+    )
+    return (
+        weekly.groupBy("week_start", "catalog_brand")
+        .agg(*sums)
+        .where("current_rev <> reported_rev OR current_units <> reported_units")
+        .select("*", *named(rev_change_pct=growth("current_rev", "reported_rev")))
+    )
+
+
 def daily_anomalies(daily: DataFrame, days: Period, weeks: int, threshold: float) -> DataFrame:
     """The brand days in `days` whose units are far from that weekday's in the `weeks` before.
 
@@ -105,9 +133,11 @@ def daily_anomalies(daily: DataFrame, days: Period, weeks: int, threshold: float
             f"sort_array(slice(units, week + 1, {weeks})) AS ranked",
         )
         .selectExpr(*day, "ranked", f"{middle} AS median_units")
+        # Most days pass even at the least deviation of 1, so theirs needn't be worked out.
+        .where(f"abs(units - median_units) > {literal(threshold)}")
         .selectExpr(*day, "median_units", f"{distances} AS ranked")
         .selectExpr(*day, "median_units", f"{middle} AS median_deviation")
-        .where(f"abs(units - median_units) > {literal(threshold)} * greatest(median_deviation, 1)")
+        .where(f"abs(units - median_units) > {literal(threshold)} * median_deviation")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.functions.periods import WEEK
 from brandledger.models import item_fits
-from brandledger.operators import backtest, catalog, forecast, sales
+from brandledger.operators import backtest, catalog, forecast
 from brandledger.operators.scorecard import outlook_column
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
@@ -89,12 +89,5 @@ def calibrate_forecast_components(
 def _past_weeks(
     spark: SparkSession, source: Source, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
-    """Forecast versions and item sales of the backtest weeks, in all marketplaces and countries."""
     tables = open_tables(spark, source, "demand_forecasts", *ITEM_SALES)
-    calendar = settings.calendar
-    weeks = calendar.complete_planning_weeks(settings.backtest_weeks)
-    sold = sales.in_periods(tables.hourly_sales, weeks)
-    return (
-        backtest.in_planning_weeks(tables.demand_forecasts, weeks, calendar),
-        inputs.item_sales(tables, sold, week_start=calendar.planning_week_of("order_date")),
-    )
+    return inputs.forecasts_and_actuals(tables, settings)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from brandledger.functions.periods import Period, span_start
-from brandledger.operators import catalog, finance, forecast, inventory, sales
+from brandledger.operators import backtest, catalog, finance, forecast, inventory, sales
 from brandledger.settings import Settings
 from brandledger.sources.tables import Tables
 
@@ -50,6 +50,17 @@ def forecast_spans(tables: Tables, settings: Settings) -> DataFrame:
     return forecast.forecast_spans(keys, current_forecast(tables, settings), settings.calendar)
 
 
+def forecasts_and_actuals(tables: Tables, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Forecast versions and item sales of the backtest weeks, in all marketplaces and countries."""
+    calendar = settings.calendar
+    weeks = calendar.complete_planning_weeks(settings.backtest_weeks)
+    sold = sales.in_periods(tables.hourly_sales, weeks)
+    return (
+        backtest.in_planning_weeks(tables.demand_forecasts, weeks, calendar),
+        item_sales(tables, sold, week_start=calendar.planning_week_of("order_date")),
+    )
+
+
 def plan_lines(tables: Tables, settings: Settings, scenario: str | None = None) -> DataFrame:
     """The cleaned plan lines of one scenario, or of all."""
     lines = finance.normalize_plan(tables.finance_plans, settings.brand_rules)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.functions.dates import day_of
 from brandledger.functions.periods import DAY, WEEKS_PER_YEAR, Period
-from brandledger.operators import catalog, inventory, sales
+from brandledger.operators import backtest, catalog, inventory, sales
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.tables import ITEM_BRANDS, ITEM_SALES, Source, open_tables
@@ -51,6 +51,21 @@ def inventory_runout_projection(
     return inventory.runout_projection(*_stock_and_demand(spark, source, settings))
 
 
+def replenishment_needs(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    *,
+    service_level: float = 0.95,
+) -> DataFrame:
+    """The items whose owned and inbound stock won't safely cover the horizon, and what to order."""
+    tables = open_tables(spark, source, "daily_inventories", "demand_forecasts", *ITEM_SALES)
+    stock, demand = _stock_and_demand(spark, tables, settings)
+    errors = backtest.typical_error(*inputs.forecasts_and_actuals(tables, settings))
+    weeks = settings.horizon_weeks
+    return inventory.replenishment_needs(stock, demand, errors, weeks, service_level)
+
+
 def stockout_episodes(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -6,9 +6,11 @@ match and keep unmatched sales under the null brand.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from brandledger.functions.dates import day_of
+from brandledger.functions.dates import day_of, month_of
 from brandledger.functions.periods import DAY, WEEKS_PER_YEAR, Period, span_start
 from brandledger.operators import catalog, comparison, sales, trends
 from brandledger.plans import inputs
@@ -121,6 +123,32 @@ def top_listing_movers(
     return trends.top_movers(changes, count)
 
 
+def brand_return_rates(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each brand's monthly gross sales and returns, which all other reports show only netted."""
+    tables = open_tables(spark, source, *BRAND_SALES)
+    grain = {"month_start": month_of("order_date"), "is_return": "coalesce(quantity < 0, false)"}
+    return trends.return_rates(inputs.brand_sales(tables, settings, **grain))
+
+
+def weekly_restatements(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The brand weeks that late sales have changed since the scorecard first showed them.
+
+    Each week's scorecard is taken to have had all loads through the reporting day's weekday.
+    """
+    tables = open_tables(spark, source, *BRAND_SALES)
+    calendar = settings.calendar
+    week = calendar.week_of("order_date")
+    reported_on = f"date_add({week}, {(settings.as_of - calendar.last_week.first).days})"
+    is_late = f"coalesce({day_of('loaded_at')} > {reported_on}, false)"
+    complete = Period(date.min, calendar.last_week.last)
+    weekly = inputs.brand_sales(tables, settings, complete, week_start=week, is_late=is_late)
+    return trends.restatements(weekly)
+
+
 def daily_sales_anomalies(
     spark: SparkSession,
     source: Source,

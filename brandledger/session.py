@@ -6,24 +6,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
-    # Catalog tables grow with the business, so they are broadcast only on their measured size.
-    "spark.sql.adaptive.enabled": "true",
-    # One listing or order may hold much of a table; split it even if that costs a shuffle.
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches and per-key calendars are small, so many fit in memory before a sort pays off.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+# These can be set only before Spark starts.
+STARTUP_CONF = {
     # A scorecard generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording Python call sites costs ten JVM calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark removes a checkpoint once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# These give way to the cluster's own settings.
+PREFERRED_CONF = {
+    # One listing or order may hold much of a table; split it early, even if that costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Sketches and per-key calendars are small, so many fit in memory before a sort pays off.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,4 +32,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("brandledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_CONF, **(conf or {})}).getOrCreate()
+    for key, value in PREFERRED_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -129,8 +129,17 @@ class StoredTable:
             periods = {*self.periods_of(changes), *(affected(changes) if affected else ())}
             self._replace(base, combine(self.read(periods).unionByName(changes)), batch, periods)
 
+    def compact(self) -> None:
+        """Rewrite the periods that appends have spread over several folders."""
+        base = self.version()
+        if scattered := [period for period, paths in base.folders.items() if len(paths) > 1]:
+            self._replace(base, self.read(scattered), None, scattered)
+
     def unused_folders(self) -> list[str]:
-        """Data folders that the latest version doesn't use, for the storage's retention policy."""
+        """Data folders that the latest version doesn't use, for the storage's retention policy.
+
+        They are safe to remove once no job that reads or writes the table is still running.
+        """
         used = {path.split("/")[1] for paths in self.version().folders.values() for path in paths}
         return [f"{self.folder}/data/{name}" for name in self._list("data") if name not in used]
 
