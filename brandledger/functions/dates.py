@@ -31,6 +31,11 @@ def month_of(moment: str) -> str:
     return f"trunc({day_of(moment)}, 'month')"
 
 
+def period_of(moment: str, unit: str) -> str:
+    """The first day of the `day`, Monday `week` or `month` that holds `moment`."""
+    return day_of(moment) if unit == "day" else f"trunc({day_of(moment)}, {literal(unit)})"
+
+
 def is_leap_day(moment: str) -> str:
     """Whether it is 29 February, the one date that the next year doesn't have."""
     return f"(month({moment}) = 2 AND day({moment}) = 29)"

@@ -76,27 +76,28 @@ def balance_to_plan(
         .join(targets.where("planned_units > 0"), "catalog_brand")
         .selectExpr("catalog_brand", "cells", "double(planned_units) AS target")
     )
-
-    def scaled(factors: dict[str, float]) -> DataFrame:
-        pairs = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in factors.items())
-        factor = f"CAST(map({pairs}) AS map<string, double>)"
-        brand_sum = (
-            "aggregate(cells, 0D,"
-            f" (so_far, cell) -> so_far + cell.forecast_units * {factor}[cell.marketplace_name])"
-        )
-        balanced = f"forecast_units * {factor}[marketplace_name] * brand_factor AS balanced_units"
-        return (
-            brands.selectExpr("*", f"target / {brand_sum} AS brand_factor")
-            .selectExpr("catalog_brand", "brand_factor", "inline(cells)")
-            .selectExpr("catalog_brand", "marketplace_name", "forecast_units", balanced)
-        )
-
     # At first the mix is the forecast's own, so the first pass scales all marketplaces alike.
     factors = dict.fromkeys(marketplaces, 1.0)
     sums = named(wanted="double(sum(forecast_units))", reached="sum(balanced_units)")
     for _ in range(passes - 1):
-        mix = scaled(factors).groupBy("marketplace_name").agg(*sums).collect()
+        mix = _scaled(brands, factors).groupBy("marketplace_name").agg(*sums).collect()
         wanted, reached = sum(row.wanted for row in mix), sum(row.reached for row in mix)
         for row in mix:
             factors[row.marketplace_name] *= (row.wanted / wanted) / (row.reached / reached)
-    return scaled(factors)
+    return _scaled(brands, factors)
+
+
+def _scaled(brands: DataFrame, factors: dict[str, float]) -> DataFrame:
+    """The cells times their marketplaces' `factors`, then scaled to their brands' targets."""
+    pairs = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in factors.items())
+    factor = f"CAST(map({pairs}) AS map<string, double>)"
+    brand_sum = (
+        "aggregate(cells, 0D,"
+        f" (so_far, cell) -> so_far + cell.forecast_units * {factor}[cell.marketplace_name])"
+    )
+    balanced = f"forecast_units * {factor}[marketplace_name] * brand_factor AS balanced_units"
+    return (
+        brands.selectExpr("*", f"target / {brand_sum} AS brand_factor")
+        .selectExpr("catalog_brand", "brand_factor", "inline(cells)")
+        .selectExpr("catalog_brand", "marketplace_name", "forecast_units", balanced)
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ from brandledger.functions.expressions import named
 from brandledger.operators.grouping import stack
 from brandledger.sources.workspace import write_out
 
+# At Spark's default batch size, a Python worker holds at most a million edges at a time.
+BATCHES_PER_CHUNK = 100
+
 
 def ancestors(links: DataFrame) -> DataFrame:
     """Every `member` with each other `ancestor` it reaches and the shortest `distance` to it.
@@ -58,24 +62,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _best_visible_nodes(edges: DataFrame, seed: int) -> DataFrame:
     # Defined in here, the function travels to executors by value; they needn't import this package.
     def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not columns:
-            return
-        ids, ranks = np.concatenate(columns, axis=1).reshape(2, -1)
-        ranks, first, positions = np.unique(ranks, return_index=True, return_inverse=True)
-        ids, ends, root = ids[first], positions.reshape(2, -1), np.arange(len(ranks))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, grandparent := root[root]):
-                root = grandparent
-            ends = root[ends]
-        yield pa.record_batch({"node": ids, "root": ids[root], "rank": ranks[root]})
+        for chunk in batched(batches, BATCHES_PER_CHUNK):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
+            ids, ranks = np.concatenate(columns).reshape(2, -1)
+            # Nodes are numbered by rank. Each edge hangs its worse end's tree under the better's,
+            # and the trees are flattened, until no edge joins two trees.
+            ranks, first, numbers = np.unique(ranks, return_index=True, return_inverse=True)
+            ids, ends, root = ids[first], numbers.reshape(2, -1), np.arange(len(ranks))
+            while (ends := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while not np.array_equal(root, grandparent := root[root]):
+                    root = grandparent
+                ends = root[ends]
+            yield pa.record_batch({"node": ids, "root": ids[root], "rank": ranks[root]})
 
     # The hash of a single bigint is one-to-one, so no two nodes share a rank.
     ranks = [f"xxhash64({seed}, {end})" for end in ("node", "neighbour")]
     return (
         edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
         .hint("rebalance", "node")
+        .sortWithinPartitions("node")
         .selectExpr("node", "neighbour", *ranks)
         .mapInArrow(local_roots, "node bigint, root bigint, rank bigint")
         .groupBy("node")

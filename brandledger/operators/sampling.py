@@ -19,7 +19,7 @@ def sample_per_day(rows: DataFrame, moment: str, size: int, seed: int) -> DataFr
     """`size` rows from each `day` of the column `moment`, with the day's count as `day_rows`.
 
     Rows are drawn without replacement and with equal chance, each copy of a repeated row by
-    itself. The draw has two steps, so that the table is never shuffled: counts alone decide how
+    itself. The draw has two steps, so that little of the table is shuffled: counts decide how
     many rows each hash bucket of a day gives, and only the chosen buckets are then looked into.
     """
     if size < 1:

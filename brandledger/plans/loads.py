@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandledger.functions.amounts import money, total
-from brandledger.functions.dates import local_day, month_of
+from brandledger.functions.dates import local_day, month_of, period_of
 from brandledger.functions.expressions import literal, matches, named
 from brandledger.functions.periods import Period
 from brandledger.operators import forecast, inventory, orders, sales
@@ -84,7 +84,7 @@ def refresh_daily_brand_sales(
     tables = open_tables(spark, source, *BRAND_SALES)
     feed = inputs.reported_sales(tables, settings).where("order_date IS NOT NULL")
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/daily_brand_sales", month_of("order_date"))
+    table = merged_table(spark, f"{folder}/daily_brand_sales", "order_date", settings)
     weights, newest = concurrently(
         spark,
         lambda: materialize(inputs.brand_weights(tables, settings)),
@@ -108,7 +108,7 @@ def upsert_order_headers(
     """
     extract = open_tables(spark, source, "order_headers").order_headers
     folder = output_folder(spark, output_dir)
-    table = current_orders_table(spark, folder, settings.time_zone)
+    table = current_orders_table(spark, folder, settings)
     _quarantine(extract.where("id IS NULL"), f"{folder}/order_headers_quarantine")
     for rows in _backlog_and_recent(extract, "updated_at", settings):
         apply_order_states(table, rows)
@@ -127,21 +127,26 @@ def merge_forecast_versions(
     """
     extract = open_tables(spark, source, "demand_forecasts").demand_forecasts
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/forecast_history", month_of("week_start"))
+    table = merged_table(spark, f"{folder}/forecast_history", "week_start", settings)
     _quarantine(extract.where(f"NOT {forecast.IS_PUBLICATION}"), f"{folder}/forecast_quarantine")
     for rows in _backlog_and_recent(extract, "effective_start_date", settings):
         table.merge(forecast.version_history(forecast.publications(rows)), forecast.version_history)
     return table.read()
 
 
-def current_orders_table(spark: SparkSession, folder: str, zone: str) -> StoredTable:
-    """The stored current state of each order, by local month of purchase."""
-    month = month_of(local_day("purchase_date", zone))
-    return StoredTable(spark, f"{folder}/current_orders", month)
+def merged_table(spark: SparkSession, folder: str, day: str, settings: Settings) -> StoredTable:
+    """A table that batches are merged into, partitioned by the merge period of `day`."""
+    return StoredTable(spark, folder, period_of(day, settings.merge_period))
+
+
+def current_orders_table(spark: SparkSession, folder: str, settings: Settings) -> StoredTable:
+    """The stored current state of each order, partitioned by local time of purchase."""
+    purchase_day = local_day("purchase_date", settings.time_zone)
+    return merged_table(spark, f"{folder}/current_orders", purchase_day, settings)
 
 
 def apply_order_states(table: StoredTable, headers: DataFrame, batch: int | None = None) -> None:
-    """Upsert order states. A corrected purchase time moves an order out of its former month."""
+    """Upsert order states. A corrected purchase time moves an order out of its former period."""
     table.merge(
         orders.current_orders(headers),
         orders.current_orders,

@@ -68,6 +68,9 @@ class Settings:
     time_zone: str = "America/Los_Angeles"
     excluded_brands: tuple[str, ...] = ("Brindlequay", "TORVAXEN")
 
+    # Merges and streams rewrite each "month", "week" or "day" that a batch touches. Smaller
+    # periods mean less rewriting but more files; a table keeps the period it was started with.
+    merge_period: str = "month"
     # A stream takes new files in micro-batches of about this size, and at least one file.
     stream_batch_bytes: int = 256 * 2**30
 
@@ -78,6 +81,8 @@ class Settings:
                 raise TypeError(f"setting {field.name} must be a {expected.__name__}: {value!r}")
             if field.name.endswith(("_weeks", "_days", "_bytes")) and value < 1:
                 raise ValueError(f"setting {field.name} must be positive: {value}")
+        if self.merge_period not in ("month", "week", "day"):
+            raise ValueError(f"setting merge_period can't be {self.merge_period!r}")
 
     @property
     def calendar(self) -> ReportingCalendar:

@@ -32,6 +32,7 @@ class Version:
 
     number: int = 0
     schema: dict = field(default_factory=dict)
+    partition_by: str | None = None
     # Data folders by period, which is an ISO date or `UNDATED`.
     folders: dict[str, list[str]] = field(default_factory=dict)
     changed_periods: list[str] = field(default_factory=list)
@@ -95,7 +96,7 @@ class StoredTable:
         """Add rows to those already stored."""
         base = self.version()
         if batch not in base.batches:
-            written = self._write(rows)
+            written = self._write(base, rows)
             grown = {period: base.folders.get(period, []) + new for period, new in written.items()}
             self._commit(base, rows.schema, grown, batch)
 
@@ -151,9 +152,11 @@ class StoredTable:
         self, base: Version, rows: DataFrame, batch: Batch | None, periods: Iterable[str]
     ) -> None:
         emptied = {period: [] for period in periods}
-        self._commit(base, rows.schema, emptied | self._write(rows), batch)
+        self._commit(base, rows.schema, emptied | self._write(base, rows), batch)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, base: Version, rows: DataFrame) -> dict[str, list[str]]:
+        if base.number and base.partition_by != self.partition_by:
+            raise ValueError(f"{self.folder} is already partitioned by {base.partition_by}")
         target = f"data/{uuid.uuid4().hex}"
         if self.partition_by is None:
             rows.write.parquet(f"{self.folder}/{target}")
@@ -171,6 +174,7 @@ class StoredTable:
         version = Version(
             number=base.number + 1,
             schema=schema.jsonValue(),
+            partition_by=self.partition_by,
             folders={period: paths for period, paths in (base.folders | changed).items() if paths},
             changed_periods=sorted(changed),
             batches=base.batches if batch is None else [*base.batches, batch],

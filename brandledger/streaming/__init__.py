@@ -3,6 +3,6 @@
 Each call takes in the files that are new since the last call with the same `output_dir`, and
 returns the result as it then stands. Rows count however late they come, so no watermark could ever
 free Spark's state store. State that grows with the data therefore lives in stored tables, of which
-a micro-batch rewrites only the months it touches, committing its number with the rows. A batch
+a micro-batch rewrites only the periods it touches, committing its number with the rows. A batch
 that is replayed after a stop is recognised and skipped.
 """

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandledger.functions.dates import month_of
 from brandledger.operators import orders
 from brandledger.operators.grouping import stack
-from brandledger.plans.loads import apply_order_states, current_orders_table
+from brandledger.plans.loads import apply_order_states, current_orders_table, merged_table
 from brandledger.plans.orders import reported_orders, reported_sellers
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.stored_table import StoredTable
@@ -28,7 +27,7 @@ def stream_daily_cancellations(
     weights = reported_sellers(open_tables(spark, data_dir, *SELLER_CATALOG), settings)
     folder = output_folder(spark, output_dir)
     log = StoredTable(spark, f"{folder}/cancellation_arrivals")
-    report = StoredTable(spark, f"{folder}/cancellations", month_of("order_date_pst"))
+    report = merged_table(spark, f"{folder}/cancellations", "order_date_pst", settings)
     headers = reported_orders(_feed(spark, data_dir, "order_headers", settings), settings)
     lines = orders.restore_ordered_values(_feed(spark, data_dir, "order_items", settings))
 
@@ -59,10 +58,10 @@ def stream_deduplicate_order_items(
 ) -> DataFrame:
     """Keep a table with each order line once, however often and late the feed delivers it again.
 
-    Copies agree on when they were recorded, so a batch is compared only with its own months.
+    Copies agree on when they were recorded, so a batch is compared only with its own periods.
     """
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/unique_order_items", month_of("created_at"))
+    table = merged_table(spark, f"{folder}/unique_order_items", "created_at", settings)
 
     def add_lines(rows: DataFrame, batch: int) -> None:
         new = rows.distinct()
@@ -82,17 +81,17 @@ def stream_open_order_backlog(
     """Track how many orders wait for shipment per channel and purchase day, as states change.
 
     A new state can withdraw a day's oldest open order, which no running total could undo. So the
-    months whose orders changed are counted afresh from the stored current states.
+    periods whose orders changed are counted afresh from the stored current states.
     """
     folder = f"{output_folder(spark, output_dir)}/open_order_backlog"
-    states = current_orders_table(spark, folder, settings.time_zone)
-    backlog = StoredTable(spark, f"{folder}/counts", month_of("order_date_pst"))
+    states = current_orders_table(spark, folder, settings)
+    backlog = merged_table(spark, f"{folder}/counts", "order_date_pst", settings)
 
     def add_states(rows: DataFrame, batch: int) -> None:
         apply_order_states(states, rows, batch)
-        months = states.version().changed_periods
-        counts = orders.open_order_backlog(states.read(months), settings.time_zone)
-        backlog.replace(counts, batch, months)
+        periods = states.version().changed_periods
+        counts = orders.open_order_backlog(states.read(periods), settings.time_zone)
+        backlog.replace(counts, batch, periods)
 
     return catch_up(_feed(spark, data_dir, "order_headers", settings), backlog, add_states)
 

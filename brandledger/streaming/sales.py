@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandledger.functions.dates import month_of
 from brandledger.functions.expressions import named
 from brandledger.operators import arrivals, catalog, sales
 from brandledger.plans import inputs
+from brandledger.plans.loads import merged_table
 from brandledger.plans.sell_through import home_sales_since
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.stored_table import StoredTable
@@ -25,7 +25,8 @@ def stream_sell_through(
     """Keep the daily sell-through since the start day current as sales arrive."""
     tables = open_tables(spark, data_dir, *MANAGED_CATALOG)
     weights = catalog.sell_through_weights(tables, settings.marketplace_group)
-    report = _monthly_table(spark, output_dir, "sell_through", "order_date")
+    folder = output_folder(spark, output_dir)
+    report = merged_table(spark, f"{folder}/sell_through", "order_date", settings)
 
     def add_sales(rows: DataFrame, batch: int) -> None:
         daily = sales.daily_brand_sales(rows, weights, "inner")
@@ -40,7 +41,8 @@ def stream_rolling_run_rate(
 ) -> DataFrame:
     """Keep each brand's run rate current for every window of trailing weeks, past and running."""
     weights = inputs.brand_weights(open_tables(spark, data_dir, *BRAND_CATALOG), settings)
-    windows = _monthly_table(spark, output_dir, "rolling_run_rate", "window_start")
+    folder = output_folder(spark, output_dir)
+    windows = merged_table(spark, f"{folder}/rolling_run_rate", "window_start", settings)
     weeks = settings.run_rate_weeks
 
     def add_sales(rows: DataFrame, batch: int) -> None:
@@ -61,14 +63,14 @@ def stream_selling_spells(
     gap_days: int = 7,
 ) -> DataFrame:
     """Track each listing's unbroken spells of selling, to spot listings that have gone quiet."""
-    spells = _monthly_table(spark, output_dir, "selling_spells", "last_sale")
+    folder = output_folder(spark, output_dir)
+    spells = merged_table(spark, f"{folder}/selling_spells", "last_sale", settings)
 
     def within_reach(new: DataFrame) -> list[str]:
-        """The months in which a spell may have ended and still be continued by a new sale."""
-        earliest = spells.periods_of(
-            new.selectExpr(f"first_sale - INTERVAL {gap_days:d} days AS last_sale")
-        )
-        return [month for month in spells.version().folders if earliest and month >= min(earliest)]
+        """The periods in which a spell may have ended and still be continued by a new sale."""
+        ends = new.selectExpr(f"first_sale - INTERVAL {gap_days:d} days AS last_sale")
+        earliest = min(spells.periods_of(ends), default=None)
+        return [period for period in spells.version().folders if earliest and period >= earliest]
 
     def add_sales(rows: DataFrame, batch: int) -> None:
         new = arrivals.merge_spells(rows, gap_days)
@@ -115,7 +117,3 @@ def stream_late_sales(
 
 def _feed(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return open_stream(spark, data_dir, "hourly_sales", settings.stream_batch_bytes)
-
-
-def _monthly_table(spark: SparkSession, output_dir: str | None, name: str, day: str) -> StoredTable:
-    return StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}", month_of(day))

@@ -76,7 +76,8 @@ def test_settings_are_read_from_a_file(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"countries": "US"}, {"as_of": "2026-02-11"}, {"horizon_weeks": 0}]
+    "wrong",
+    [{"countries": "US"}, {"as_of": "2026-02-11"}, {"horizon_weeks": 0}, {"merge_period": "hour"}],
 )
 def test_unusable_settings_are_refused(wrong):
     with pytest.raises((TypeError, ValueError), match=next(iter(wrong))):

@@ -8,7 +8,8 @@ from datetime import date, timedelta
 import pytest
 
 from brandledger import Settings
-from brandledger.plans.scorecard import BrandFacts, brand_scorecard_numeric
+from brandledger.plans.finance import allocate_plan_to_days
+from brandledger.plans.scorecard import BrandFacts, brand_scorecard_numeric, combine_brand_metrics
 from tests.support import plan_line, sale, simple_catalog, stock, weekly_forecast, write_tables
 
 JUNE = Settings(as_of=date(2001, 6, 13))
@@ -77,6 +78,33 @@ def test_scope_and_periods_follow_the_settings(spark, one_brand):
     assert row.fcst_4w_units_total_ae == pytest.approx(62 * 14 / 31)
 
 
+@pytest.mark.parametrize(
+    "as_of", [date(2024, 11, 20), date(2025, 1, 2), date(2025, 2, 22), date(2028, 2, 20)]
+)
+def test_summing_by_spans_equals_summing_by_days(spark, tmp_path, as_of):
+    days = [as_of - timedelta(days=age) for age in range(800)]
+    sold = {day: day.toordinal() % 97 for day in days}
+    calendar = (settings := Settings(as_of=as_of)).calendar
+    months = calendar.plan_months.months()
+    folder = write_tables(
+        tmp_path,
+        **simple_catalog("Acme"),
+        hourly_sales=[sale("Acme", day, units) for day, units in sold.items()],
+        finance_plans=[plan_line("Acme", str(month.first), 1000) for month in months],
+    )
+    (row,) = combine_brand_metrics(spark, folder, settings).collect()
+
+    def units(period):
+        return sum(n for day, n in sold.items() if period.first <= day <= period.last)
+
+    for name in ("trailing", "last_week", "ytd"):
+        found = row[f"{name}_units"], row[f"{name}_units_yoy"]
+        assert found == tuple(map(units, calendar.compared_periods()[name]))
+    assert row.units_13w_yoy_actuals == units(calendar.horizon.weeks_earlier())
+    by_day = allocate_plan_to_days(spark, folder, settings).collect()
+    assert row.plan_units == pytest.approx(sum(day.daily_forecast_units for day in by_day))
+
+
 @pytest.fixture(scope="module")
 def quirks(spark, tmp_path_factory):
     """One brand per peculiarity, each named after it."""

@@ -78,6 +78,12 @@ def test_a_second_writer_is_noticed_instead_of_overwritten(spark, table, rows):
     assert rows_of(table.read()) == [(1, 10), (1, 100)]
 
 
+def test_a_table_keeps_the_partitioning_it_was_started_with(spark, table, rows):
+    table.replace(rows((1, 10)))
+    with pytest.raises(ValueError, match="already partitioned"):
+        StoredTable(spark, table.folder).merge(rows((1, 1)), add_up)
+
+
 def test_an_unwritten_table_differs_from_an_empty_one(table, rows):
     with pytest.raises(FileNotFoundError):
         table.read()

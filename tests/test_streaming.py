@@ -59,12 +59,14 @@ def test_a_stream_survives_a_stop_between_its_commit_and_sparks(name, spark, tmp
     assert not spark.streams.active
 
 
-def test_a_late_sale_joins_two_spells_across_a_month_end(spark, tmp_path):
+@pytest.mark.parametrize("period", ["month", "week", "day"])
+def test_a_late_sale_joins_two_spells_of_different_periods(spark, tmp_path, period):
     stream = Stream(spark, "stream_selling_spells", tmp_path)
     stream.deliver("hourly_sales", [sale("L1", "2025-09-27", 1), sale("L1", "2025-10-11", 2)])
-    assert len(rows_of(stream.run())) == 2
+    assert len(rows_of(stream.run(merge_period=period))) == 2
     stream.deliver("hourly_sales", [sale("L1", "2025-10-04", 4)])
-    assert rows_of(stream.run()) == [("L1", datetime(2025, 9, 27), datetime(2025, 10, 11), 3, 7)]
+    spells = rows_of(stream.run(merge_period=period))
+    assert spells == [("L1", datetime(2025, 9, 27), datetime(2025, 10, 11), 3, 7)]
 
 
 def test_late_rows_reach_the_side_table_once(spark, tmp_path):
