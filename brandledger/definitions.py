@@ -1,7 +1,7 @@
 """Plain SQL definitions of the jobs' results, in DuckDB's dialect.
 
 They lie in the `sql` folder beside each package's jobs and say what a job returns in the most
-literal way, with no thought for speed. The tests hold the Spark jobs against them. A first line
+literal way, with no thought for speed. The tests hold the Spark jobs against them. A line
 such as `-- uses: attribute_sales` makes other definitions available as tables.
 """
 
@@ -11,7 +11,7 @@ import re
 from importlib.resources import files
 
 PACKAGES = ("brandledger.plans", "brandledger.streaming")
-_USES = re.compile(r"\A-- uses: (.*)\n")
+_USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
 def sql_definitions() -> dict[str, str]:
@@ -23,10 +23,10 @@ def sql_definitions() -> dict[str, str]:
     }
 
     def statement(name: str) -> str:
-        header = _USES.match(texts[name])
-        if not header:
+        used = [other for line in _USES.findall(texts[name]) for other in line.split(", ")]
+        if not used:
             return texts[name]
-        used = ",\n".join(f"{other} AS (\n{statement(other)})" for other in header[1].split(", "))
-        return f"WITH {used}\nSELECT * FROM (\n{texts[name][header.end() :]})\n"
+        tables = ",\n".join(f"{other} AS (\n{statement(other)})" for other in used)
+        return f"WITH {tables}\nSELECT * FROM (\n{texts[name]})\n"
 
     return {name: statement(name) for name in sorted(texts)}

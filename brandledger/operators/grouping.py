@@ -42,6 +42,16 @@ def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(splittable(others.select(key).distinct(), key), key, "left_semi")
 
 
+def within_key_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` lies between the least and the greatest in `others`.
+
+    No row that could match is lost. Where keys grow with time, as order ids tend to, this spares
+    a join with recent rows from shuffling all the older ones.
+    """
+    low, high = (others.selectExpr(f"{end}({key})").scalar() for end in ("min", "max"))
+    return rows.where(F.col(key).between(low, high))
+
+
 def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A left join in which one parent may own a large share of the children.
 

@@ -12,7 +12,13 @@ from brandledger.functions.dates import day_of, local_day, local_midnight_in_utc
 from brandledger.functions.expressions import literal, matches, named, one_of
 from brandledger.functions.periods import ReportingCalendar
 from brandledger.operators.catalog import sum_matches
-from brandledger.operators.grouping import among, count_copies, left_join_many, stack
+from brandledger.operators.grouping import (
+    among,
+    count_copies,
+    left_join_many,
+    stack,
+    within_key_range,
+)
 from brandledger.sources.schemas import SCHEMAS
 from brandledger.sources.tables import Tables
 
@@ -234,13 +240,15 @@ def reconcile_with_sales(tables: Tables, start: date) -> DataFrame:
     Only listings that the order system knows are compared, and returns are left out.
     """
     listings = _seller_values(tables.seller_listings, "catalog_listing_id AS listing_id")
+    is_recent = f"purchase_date >= {literal(start)}"
+    recent = tables.order_headers.where(is_recent).selectExpr("id", "id AS order_id")
     orders = (
-        current_orders(tables.order_headers)
-        .where(f"purchase_date >= {literal(start)} AND NOT {IS_CANCELED}")
+        current_orders(within_key_range(tables.order_headers, recent, "id"))
+        .where(f"{is_recent} AND NOT {IS_CANCELED}")
         .select(*named(order_id="id", order_date=day_of("purchase_date")))
     )
     ordered = (
-        restore_ordered_values(tables.order_items)
+        restore_ordered_values(within_key_range(tables.order_items, recent, "order_id"))
         .join(orders, "order_id")
         .groupBy("seller_listing_id", "order_date")
         .agg(*named(ordered="sum(ordered_quantity)"))

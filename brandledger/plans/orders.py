@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.functions.periods import Period
 from brandledger.operators import orders
+from brandledger.operators.grouping import within_key_range
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.tables import ORDERS, SELLER_CATALOG, Source, Tables, open_tables
 
@@ -22,7 +23,8 @@ def daily_cancellations(
     """
     tables = open_tables(spark, source, *TABLES)
     headers = reported_orders(tables.order_headers, settings)
-    lines = headers.join(orders.restore_ordered_values(tables.order_items), "order_id")
+    items = within_key_range(tables.order_items, headers, "order_id")
+    lines = headers.join(orders.restore_ordered_values(items), "order_id")
     report = orders.order_status_rollup(lines, reported_sellers(tables, settings))
     return report.orderBy("partner_brand", "order_date_pst", "status")
 

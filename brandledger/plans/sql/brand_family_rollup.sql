@@ -19,6 +19,11 @@ WITH RECURSIVE walks(member, id, path) AS (
     WHERE order_date::DATE BETWEEN '2026-01-01' AND '2026-02-07'
     GROUP BY id
 )
-SELECT id, count(*) AS family_size, max(steps)::INT AS depth, ifnull(revenue, 0) AS ytd_rev, ifnull(units, 0)::BIGINT AS ytd_units
+SELECT
+    id,
+    count(*) AS family_size,
+    max(steps)::INT AS depth,
+    ifnull(revenue, 0) AS ytd_rev,
+    ifnull(units, 0)::BIGINT AS ytd_units
 FROM families LEFT JOIN family_sales USING (id)
 GROUP BY id, revenue, units

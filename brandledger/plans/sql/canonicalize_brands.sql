@@ -2,7 +2,8 @@ SELECT
     origin,
     raw_brand,
     coalesce(
-        list_filter(['Quolvane', 'Ortrenza'], lambda word: starts_with(lower(raw_brand), lower(word)))[1],
+        list_filter(['Quolvane', 'Ortrenza'],
+            lambda word: starts_with(lower(raw_brand), lower(word)))[1],
         raw_brand
     ) AS catalog_brand,
     row_count

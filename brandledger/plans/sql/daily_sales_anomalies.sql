@@ -7,7 +7,10 @@ WITH grid AS (
     SELECT catalog_brand, order_date, coalesce(quantity_sold, 0) AS units
     FROM grid LEFT JOIN daily_brand_sales USING (catalog_brand, order_date)
 )
-SELECT today.*, median(past.units::DOUBLE) AS median_units, mad(past.units::DOUBLE) AS median_deviation
+SELECT
+    today.*,
+    median(past.units::DOUBLE) AS median_units,
+    mad(past.units::DOUBLE) AS median_deviation
 FROM filled today
 JOIN filled past
     ON past.catalog_brand = today.catalog_brand

@@ -1,5 +1,9 @@
 WITH loads AS (
-    SELECT region_code, snapshot_date, count(*) AS row_count, count(DISTINCT master_id) AS item_count
+    SELECT
+        region_code,
+        snapshot_date,
+        count(*) AS row_count,
+        count(DISTINCT master_id) AS item_count
     FROM daily_inventories
     WHERE master_id IS NOT NULL AND region_code IS NOT NULL AND snapshot_date IS NOT NULL
     GROUP BY ALL
@@ -14,4 +18,5 @@ SELECT
     earlier.item_count AS previous_item_count
 FROM grid
 LEFT JOIN loads USING (region_code, snapshot_date)
-ASOF LEFT JOIN loads earlier ON earlier.region_code = grid.region_code AND grid.snapshot_date > earlier.snapshot_date
+ASOF LEFT JOIN loads earlier ON earlier.region_code = grid.region_code
+    AND grid.snapshot_date > earlier.snapshot_date

@@ -1,26 +1,28 @@
 -- uses: canonicalize_brands
-WITH names AS (
-    SELECT DISTINCT origin, catalog_brand AS name, string_split(lower(trim(catalog_brand, ' ')), '') AS letters
-    FROM canonicalize_brands
-    WHERE catalog_brand IS NOT NULL
+WITH known AS (
+    SELECT DISTINCT catalog_brand AS brand FROM canonicalize_brands WHERE origin = 'catalog'
+), unmatched AS (
+    SELECT catalog_brand AS partner FROM canonicalize_brands WHERE partner IS NOT NULL
+    EXCEPT
+    FROM known
 ), pairs AS (
-    -- DuckDB counts edits in bytes, so each pair is first rewritten in a one-byte alphabet of its own.
+    -- DuckDB counts edits in bytes, so each pair is rewritten in a one-byte alphabet of its own.
     SELECT
-        typed.name AS partner,
-        known.name AS brand,
-        list_distinct(typed.letters || known.letters) AS alphabet,
-        typed.letters AS typed_letters,
-        known.letters AS known_letters
-    FROM names typed, names known
-    WHERE typed.origin = 'plan' AND known.origin = 'catalog'
-), measured AS (
-    SELECT partner, brand, levenshtein(
-        array_to_string([chr(list_position(alphabet, letter)) FOR letter IN typed_letters IF letter <> ''], ''),
-        array_to_string([chr(list_position(alphabet, letter)) FOR letter IN known_letters IF letter <> ''], '')
-    )::INT AS edits
+        partner,
+        brand,
+        lower(trim(partner, ' ')) AS typed,
+        lower(trim(brand, ' ')) AS meant,
+        array_to_string(list_sort(list_distinct(string_split(typed || meant, ''))), '') AS letters,
+        array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS bytes
+    FROM unmatched, known
+), near AS (
+    SELECT
+        partner,
+        brand,
+        levenshtein(translate(typed, letters, bytes), translate(meant, letters, bytes)) AS edits
     FROM pairs
+    WHERE edits <= 2
 )
-SELECT partner, first(brand ORDER BY edits, brand) AS suggested_brand, min(edits) AS distance
-FROM (SELECT name AS partner FROM names WHERE origin = 'plan' EXCEPT SELECT name FROM names WHERE origin = 'catalog')
-LEFT JOIN (FROM measured WHERE edits <= 2) USING (partner)
+SELECT partner, first(brand ORDER BY edits, brand) AS suggested_brand, min(edits)::INT AS distance
+FROM unmatched LEFT JOIN near USING (partner)
 GROUP BY partner

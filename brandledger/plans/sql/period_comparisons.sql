@@ -5,7 +5,10 @@ WITH periods(period, since, through, prior_since, prior_through) AS (
         ('trailing', DATE '2025-12-28', DATE '2026-02-07', DATE '2024-12-29', DATE '2025-02-08'),
         ('ytd', DATE '2026-01-01', DATE '2026-02-07', DATE '2025-01-01', DATE '2025-02-07')
 ), flagged AS (
-    SELECT *, order_date BETWEEN since AND through AS is_now, order_date BETWEEN prior_since AND prior_through AS is_prior
+    SELECT
+        *,
+        order_date BETWEEN since AND through AS is_now,
+        order_date BETWEEN prior_since AND prior_through AS is_prior
     FROM attribute_sales, periods
 )
 SELECT

@@ -1,4 +1,5 @@
--- uses: sell_through_since, sell_through_trailing, daily_cancellations, order_items_on_day, brand_scorecard, brand_scorecard_by_week
+-- uses: sell_through_since, sell_through_trailing, daily_cancellations, order_items_on_day
+-- uses: brand_scorecard, brand_scorecard_by_week
 SELECT report, DATE '2026-02-11' AS as_of, row_count
 FROM (
     SELECT 'sell_through_since' AS report, count(*) AS row_count FROM sell_through_since

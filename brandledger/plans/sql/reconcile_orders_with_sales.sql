@@ -1,9 +1,13 @@
 -- uses: current_order_states, restore_ordered_values
 WITH ordered AS (
-    SELECT catalog_listing_id AS listing_id, purchase_date::DATE AS order_date, sum(ordered_quantity) AS units
+    SELECT
+        catalog_listing_id AS listing_id,
+        purchase_date::DATE AS order_date,
+        sum(ordered_quantity) AS units
     FROM current_order_states
     JOIN restore_ordered_values USING (order_id)
-    JOIN (SELECT DISTINCT id, catalog_listing_id FROM seller_listings) seller ON seller.id = seller_listing_id
+    JOIN (SELECT DISTINCT id, catalog_listing_id FROM seller_listings) seller
+        ON seller.id = seller_listing_id
     WHERE NOT is_canceled AND catalog_listing_id IS NOT NULL
     GROUP BY ALL
 ), sold AS (

@@ -2,7 +2,8 @@
 WITH inbound AS (
     SELECT master_id, sum(quantity) AS units
     FROM stock_rows
-    WHERE is_latest AND lower(stock_condition) LIKE 'on_order%' AND NOT regexp_matches(subsidiary_entity, 'no.*ownership', 'is')
+    WHERE is_latest AND lower(stock_condition) LIKE 'on_order%'
+        AND NOT regexp_matches(subsidiary_entity, 'no.*ownership', 'is')
     GROUP BY master_id
 ), errors AS (
     SELECT master_id, avg(miss * miss) AS variance

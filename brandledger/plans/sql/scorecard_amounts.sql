@@ -1,8 +1,12 @@
--- uses: brand_universe, normalize_plan, period_comparisons, last_week_comparison, year_to_date, pivot_recent_weeks, prior_year_horizon, forecast_horizon_total, plan_day_shares, inventory_by_brand
+-- uses: brand_universe, normalize_plan, period_comparisons, last_week_comparison, year_to_date
+-- uses: pivot_recent_weeks, prior_year_horizon, forecast_horizon_total, plan_day_shares
+-- uses: inventory_by_brand
 WITH scenarios(scenario) AS (
     VALUES ('operating'), ('estimate')
 ), brands AS (
-    SELECT scenario, catalog_brand FROM brand_universe, scenarios WHERE in_sales OR in_forecast OR in_inventory
+    SELECT scenario, catalog_brand
+    FROM brand_universe, scenarios
+    WHERE in_sales OR in_forecast OR in_inventory
     UNION
     SELECT scenario, catalog_brand FROM normalize_plan
 ), joined AS (
@@ -11,7 +15,8 @@ WITH scenarios(scenario) AS (
     NATURAL LEFT JOIN (
         SELECT catalog_brand, DATE '2026-02-01', rev, units, prior_rev, prior_units
         FROM period_comparisons WHERE period = 'trailing'
-    ) recent(catalog_brand, week, trailing_rev, trailing_units, trailing_rev_yoy, trailing_units_yoy)
+    ) recent(catalog_brand, week, trailing_rev, trailing_units, trailing_rev_yoy,
+        trailing_units_yoy)
     NATURAL LEFT JOIN pivot_recent_weeks
     NATURAL LEFT JOIN (SELECT * NOT LIKE '%pct' FROM last_week_comparison)
     NATURAL LEFT JOIN (SELECT * NOT LIKE '%pct' FROM year_to_date)
@@ -34,7 +39,13 @@ SELECT * EXCLUDE (is_new)
 FROM (
     FROM brand_rows
     UNION ALL
-    SELECT scenario, true, 'All Brands', max(week), false, cast_to_type(sum(COLUMNS('rev|units|value')), max(COLUMNS('rev|units|value')))
+    SELECT
+        scenario,
+        true,
+        'All Brands',
+        max(week),
+        false,
+        cast_to_type(sum(COLUMNS('rev|units|value')), max(COLUMNS('rev|units|value')))
     FROM scenarios LEFT JOIN brand_rows USING (scenario)
     GROUP BY scenario
 )

@@ -6,7 +6,10 @@ SELECT
     count(*) AS out_days,
     last(next_day ORDER BY snapshot_date) AS restocked_on
 FROM (
-    SELECT *, sum((stock > 0)::INT) OVER in_order AS stocked_days_before, lead(snapshot_date) OVER in_order AS next_day
+    SELECT
+        *,
+        sum((stock > 0)::INT) OVER in_order AS stocked_days_before,
+        lead(snapshot_date) OVER in_order AS next_day
     FROM owned_stock_by_day
     WINDOW in_order AS (PARTITION BY master_id, region_code ORDER BY snapshot_date)
 )

@@ -12,7 +12,8 @@ SELECT
     closing.master_id, region_code, week_start,
     ifnull(sum(quantity), 0)::BIGINT AS sold_units,
     closing_units,
-    if(sold_units + closing_units > 0, sold_units / (sold_units + closing_units), NULL) AS sell_through
+    if(sold_units + closing_units > 0, sold_units / (sold_units + closing_units), NULL)
+        AS sell_through
 FROM closing
 LEFT JOIN item_sale_rows sale
     ON sale.master_id = closing.master_id AND country_code = region_code

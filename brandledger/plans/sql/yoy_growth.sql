@@ -1,5 +1,8 @@
 -- uses: weekly_actuals
-SELECT *, revenue / nullif(revenue_yoy, 0) - 1 AS revenue_yoy_pct, units / nullif(units_yoy, 0) - 1 AS units_yoy_pct
+SELECT
+    *,
+    revenue / nullif(revenue_yoy, 0) - 1 AS revenue_yoy_pct,
+    units / nullif(units_yoy, 0) - 1 AS units_yoy_pct
 FROM (
     SELECT
         coalesce(later.catalog_brand, earlier.catalog_brand) AS catalog_brand,

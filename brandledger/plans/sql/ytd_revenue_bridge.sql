@@ -7,11 +7,15 @@ WITH listing AS (
         coalesce(sum(quantity) FILTER (year(order_date) = 2025), 0) AS q0,
         coalesce(sum(quantity) FILTER (year(order_date) = 2026), 0) AS q1
     FROM attribute_sales
-    WHERE order_date BETWEEN '2025-01-01' AND '2025-02-07' OR order_date BETWEEN '2026-01-01' AND '2026-02-07'
+    WHERE order_date BETWEEN '2025-01-01' AND '2025-02-07'
+        OR order_date BETWEEN '2026-01-01' AND '2026-02-07'
     GROUP BY catalog_brand, listing_id
 ), split AS (
     -- The quotient is cut to tenths of a cent, which is exact enough to round to cents.
-    SELECT *, if(q0 > 0 AND q1 > 0, round((((q1 - q0) * (r0 * 1000)::HUGEINT) // q0)::BIGINT * 0.001, 2), NULL) AS volume
+    SELECT
+        *,
+        if(q0 > 0 AND q1 > 0, round((((q1 - q0) * (r0 * 1000)::HUGEINT) // q0)::BIGINT * 0.001, 2),
+            NULL) AS volume
     FROM listing
 )
 SELECT

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandledger.operators import orders
-from brandledger.operators.grouping import stack
+from brandledger.operators.grouping import stack, within_key_range
 from brandledger.plans.loads import apply_order_states, current_orders_table, merged_table
 from brandledger.plans.orders import reported_orders, reported_sellers
 from brandledger.settings import DEFAULTS, Settings
@@ -40,9 +40,7 @@ def stream_daily_cancellations(
         new = log.read().where(f"batch = {batch}")
         completed = pairs(new, new)
         if batch > 0:
-            # Ids mostly grow with time, so their range lets the scan skip most of the log's files.
-            low, high = (new.selectExpr(f"{end}(order_id)").scalar() for end in ("min", "max"))
-            older = log.read().where(f"batch < {batch}").where(F.col("order_id").between(low, high))
+            older = within_key_range(log.read().where(f"batch < {batch}"), new, "order_id")
             completed = stack(pairs(new, stack(new, older)), pairs(older, new))
         changes = orders.order_status_rollup(completed, weights)
         report.merge(changes, orders.add_up_status_totals, batch)
