@@ -20,7 +20,7 @@ STOCK_COLUMNS = ["inventory_units", "inventory_value_usd", "wos_weeks_im", "wos_
 
 @dataclass(frozen=True)
 class BrandFacts:
-    """The large tables, each read once and reduced to a few rows per brand.
+    """The large tables reduced to a few rows per brand, with a single pass over the sales.
 
     Any number of scorecards, for any plan scenario, can be drawn from them at little cost.
     """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -51,6 +52,12 @@ def open_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
 
 def open_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
     """The table's files as a stream with the declared columns, oldest file first."""
+    try:
+        open_tables(spark, data_dir, name)
+    except AnalysisException as error:
+        # A folder that still awaits its first file has nothing to check.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     # As a pattern, the path may name a single file as well as a folder that files arrive in.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)

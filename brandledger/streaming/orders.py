@@ -24,7 +24,7 @@ def stream_daily_cancellations(
     Both are logged as they come. A header and a line are added to the report in the batch that
     brings the later of the two: new headers meet all lines, and older headers the new lines.
     """
-    weights = reported_sellers(open_tables(spark, data_dir, *SELLER_CATALOG), settings)
+    weights = materialize(reported_sellers(open_tables(spark, data_dir, *SELLER_CATALOG), settings))
     folder = output_folder(spark, output_dir)
     log = StoredTable(spark, f"{folder}/cancellation_arrivals")
     report = merged_table(spark, f"{folder}/cancellations", "order_date_pst", settings)

@@ -4,11 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.sources.stored_table import StoredTable
 
 NO_FILES_YET = -1
+SMALL_STATE_PARTITIONS = 8
+
+
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a stream whose state stays small.
+
+    Spark keeps and commits one state store per shuffle partition, and a cluster sized for large
+    joins has thousands of those.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
+    return session
 
 
 def catch_up(

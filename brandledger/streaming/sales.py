@@ -12,8 +12,8 @@ from brandledger.plans.sell_through import home_sales_since
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import BRAND_CATALOG, MANAGED_CATALOG, open_stream, open_tables
-from brandledger.sources.workspace import output_folder
-from brandledger.streaming.runner import catch_up
+from brandledger.sources.workspace import materialize, output_folder
+from brandledger.streaming.runner import catch_up, small_state_session
 
 # Inside a micro-batch Spark can no longer narrow the scan, so columns are chosen on the stream.
 SALE_AMOUNTS = ["order_date", "listing_id", "converted_revenue", "quantity"]
@@ -24,7 +24,7 @@ def stream_sell_through(
 ) -> DataFrame:
     """Keep the daily sell-through since the start day current as sales arrive."""
     tables = open_tables(spark, data_dir, *MANAGED_CATALOG)
-    weights = catalog.sell_through_weights(tables, settings.marketplace_group)
+    weights = materialize(catalog.sell_through_weights(tables, settings.marketplace_group))
     folder = output_folder(spark, output_dir)
     report = merged_table(spark, f"{folder}/sell_through", "order_date", settings)
 
@@ -40,7 +40,8 @@ def stream_rolling_run_rate(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each brand's run rate current for every window of trailing weeks, past and running."""
-    weights = inputs.brand_weights(open_tables(spark, data_dir, *BRAND_CATALOG), settings)
+    tables = open_tables(spark, data_dir, *BRAND_CATALOG)
+    weights = materialize(inputs.brand_weights(tables, settings))
     folder = output_folder(spark, output_dir)
     windows = merged_table(spark, f"{folder}/rolling_run_rate", "window_start", settings)
     weeks = settings.run_rate_weeks
@@ -89,7 +90,7 @@ def stream_late_sales(
     in Spark's own state store. The late rows go to a Parquet folder through Spark's file sink.
     """
     folder = output_folder(spark, output_dir)
-    feed = _feed(spark, data_dir, settings)
+    lateness = arrivals.lateness(_feed(small_state_session(spark), data_dir, settings))
     totals = StoredTable(spark, f"{folder}/sales_lateness")
 
     def latest_totals(both: DataFrame) -> DataFrame:
@@ -102,13 +103,14 @@ def stream_late_sales(
         totals.merge(changed, latest_totals)
 
     side_table = (
-        feed.where(arrivals.IS_LATE)
+        _feed(spark, data_dir, settings)
+        .where(arrivals.IS_LATE)
         .writeStream.option("checkpointLocation", f"{folder}/late_sales/_progress")
         .trigger(availableNow=True)
         .start(f"{folder}/late_sales", "parquet")
     )
     try:
-        result = catch_up(arrivals.lateness(feed), totals, store_totals)
+        result = catch_up(lateness, totals, store_totals)
         side_table.awaitTermination()
     finally:
         side_table.stop()

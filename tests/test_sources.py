@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from brandledger.sources.lookups import combine_scenarios, resolve_lookups
 from brandledger.sources.schemas import SchemaError
-from brandledger.sources.tables import open_tables
+from brandledger.sources.tables import open_stream, open_tables
 from brandledger.sources.workspace import shared_folder
 from tests.support import frame, make_table, plan_line, rows_of, write_tables
 
@@ -26,6 +27,15 @@ def test_every_mismatch_is_reported_at_once(spark, tmp_path):
         open_tables(spark, folder, "listings", "hourly_sales", "products")
 
 
+def test_a_stream_refuses_a_missing_or_misshapen_feed(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        open_stream(spark, str(tmp_path), "hourly_sales", 1)
+    sales = make_table("hourly_sales", []).drop_columns("quantity")
+    pq.write_table(sales, tmp_path / "hourly_sales.parquet")
+    with pytest.raises(SchemaError, match="hourly_sales.quantity is missing"):
+        open_stream(spark, str(tmp_path), "hourly_sales", 1)
+
+
 def test_a_table_may_be_a_partitioned_folder_with_extra_columns(spark, tmp_path):
     rows = frame(spark, "finance_plans", [plan_line("Acme", "2026-01", 1)])
     rows.selectExpr("*", "'Ada' AS author").write.partitionBy("scenario").parquet(
