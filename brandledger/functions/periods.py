@@ -44,6 +44,16 @@ class Period:
         """The `days` days of which `last` is the latest."""
         return cls(last - (days - 1) * DAY, last)
 
+    @classmethod
+    def since(cls, first: date) -> Period:
+        """All days from `first` on."""
+        return cls(first, date.max)
+
+    @classmethod
+    def through(cls, last: date) -> Period:
+        """All days up to and including `last`."""
+        return cls(date.min, last)
+
     @property
     def end(self) -> date:
         """The first day after the period."""
@@ -78,7 +88,9 @@ class Period:
 
     def contains(self, moment: str) -> str:
         """An expression for whether a date or timestamp column falls in the period."""
-        return f"({moment} >= {literal(self.first)} AND {moment} < {literal(self.end)})"
+        begun = f"{moment} >= {literal(self.first)}" if self.first > date.min else "true"
+        not_over = f"{moment} < {literal(self.end)}" if self.last < date.max else "true"
+        return f"({begun} AND {not_over})"
 
     def every(self, unit: str) -> str:
         """An expression for the array of dates one day, week or month apart, from the first."""

@@ -52,6 +52,11 @@ def _comparable(name: str) -> str:
     return f"lower(trim({name}))"
 
 
+def _spread(names: DataFrame) -> DataFrame:
+    # Names take few bytes, so Spark would gather them in few tasks, but each becomes many rows.
+    return names.repartition(names.sparkSession.sparkContext.defaultParallelism)
+
+
 def _with_forks(spellings: DataFrame) -> DataFrame:
     """Add the positions of each text's `early_forks`, seen from its start, and `late_forks`."""
     keyed = spellings.selectExpr("*", "xxhash64(text) AS text_key")
@@ -62,7 +67,8 @@ def _with_forks(spellings: DataFrame) -> DataFrame:
     ) AS (is_early, stem, position)"""
     letter = "xxhash64(if(position = 0, '', substr(text, position, 1)))"
     steps = (
-        keyed.selectExpr("*", "explode(sequence(0, length(text))) AS shared")
+        _spread(keyed)
+        .selectExpr("*", "explode(sequence(0, length(text))) AS shared")
         .selectExpr("*", stems)
         .select("text_key", "is_early", "stem", "position", *named(letter=letter))
     )
@@ -86,7 +92,8 @@ def _variants(spellings: DataFrame) -> DataFrame:
         substr(text, first_cut + 1, second_cut - first_cut - 1),
         substr(text, second_cut + 1))"""
     return (
-        spellings.selectExpr("*", f"explode({first_cuts}) AS first_cut")
+        _spread(spellings)
+        .selectExpr("*", f"explode({first_cuts}) AS first_cut")
         .selectExpr("*", f"explode({second_cuts}) AS second_cut")
         .where("first_cut < second_cut")
         .select("*", *named(variant=f"xxhash64({rest})"))

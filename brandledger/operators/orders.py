@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from brandledger.functions.amounts import money, ratio, total
 from brandledger.functions.dates import day_of, local_day, local_midnight_in_utc
 from brandledger.functions.expressions import literal, matches, named, one_of
-from brandledger.functions.periods import ReportingCalendar
+from brandledger.functions.periods import DAY, Period, ReportingCalendar
 from brandledger.operators.catalog import sum_matches
 from brandledger.operators.grouping import (
     among,
@@ -19,6 +19,7 @@ from brandledger.operators.grouping import (
     stack,
     within_key_range,
 )
+from brandledger.operators.timespans import during
 from brandledger.sources.schemas import SCHEMAS
 from brandledger.sources.tables import Tables
 
@@ -39,9 +40,10 @@ STATUS_REPORT_KEY = ("order_date_pst", "partner_brand", "status")
 def localize_orders(headers: DataFrame, zone: str, start: date | None = None) -> DataFrame:
     """Headers by `order_id`, with the local purchase day `order_date_pst`, from `start` on.
 
-    The start is applied to the stored UTC time, where the scan can use it.
+    The start is applied to the stored UTC time, so older rows are never converted.
     """
     if start is not None:
+        headers = during(headers, "purchase_date", Period.since(start - DAY))
         headers = headers.where(f"purchase_date >= {local_midnight_in_utc(start, zone)}")
     day = local_day("purchase_date", zone)
     return headers.selectExpr("id AS order_id", f"{day} AS order_date_pst", "channel", "status")
@@ -240,11 +242,11 @@ def reconcile_with_sales(tables: Tables, start: date) -> DataFrame:
     Only listings that the order system knows are compared, and returns are left out.
     """
     listings = _seller_values(tables.seller_listings, "catalog_listing_id AS listing_id")
-    is_recent = f"purchase_date >= {literal(start)}"
-    recent = tables.order_headers.where(is_recent).selectExpr("id", "id AS order_id")
+    days = Period.since(start)
+    recent = during(tables.order_headers, "purchase_date", days).selectExpr("id", "id AS order_id")
     orders = (
         current_orders(within_key_range(tables.order_headers, recent, "id"))
-        .where(f"{is_recent} AND NOT {IS_CANCELED}")
+        .where(f"{days.contains('purchase_date')} AND NOT {IS_CANCELED}")
         .select(*named(order_id="id", order_date=day_of("purchase_date")))
     )
     ordered = (
@@ -254,8 +256,10 @@ def reconcile_with_sales(tables: Tables, start: date) -> DataFrame:
         .agg(*named(ordered="sum(ordered_quantity)"))
         .join(listings, "seller_listing_id")
     )
-    sold = tables.hourly_sales.where(f"order_date >= {literal(start)} AND quantity > 0").select(
-        "listing_id", *named(order_date=day_of("order_date"), sold="quantity")
+    sold = (
+        during(tables.hourly_sales, "order_date", days)
+        .where("quantity > 0")
+        .select("listing_id", *named(order_date=day_of("order_date"), sold="quantity"))
     )
     return (
         stack(ordered, sold)

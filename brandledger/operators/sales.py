@@ -15,6 +15,7 @@ from brandledger.functions.amounts import money, total
 from brandledger.functions.dates import day_of, month_of
 from brandledger.functions.expressions import named, one_of
 from brandledger.functions.periods import Period, ReportingCalendar
+from brandledger.operators.timespans import during
 
 # A sale counts once per catalog match, and once if its listing is unknown.
 WEIGHTED_REVENUE = "revenue * coalesce(matches, 1)"
@@ -28,7 +29,7 @@ def in_countries(sales: DataFrame, countries: Sequence[str]) -> DataFrame:
 
 def in_periods(sales: DataFrame, *periods: Period) -> DataFrame:
     """The sales that fall in any of the periods."""
-    return sales.where(" OR ".join(period.contains("order_date") for period in periods))
+    return during(sales, "order_date", *periods)
 
 
 def trailing_complete_weeks(sales: DataFrame, calendar: ReportingCalendar, weeks: int) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.functions.dates import day_of, is_leap_day, month_of
@@ -59,7 +57,7 @@ def plan_scenario_variance(
 def plan_vs_actual(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each brand's attainment of every scenario in the months that are over."""
     tables = open_tables(spark, source, *PLAN_AND_SALES)
-    past = Period(date.min, settings.calendar.month(-1).last)
+    past = Period.through(settings.calendar.month(-1).last)
     targets = finance.named_targets(finance.monthly_plan(inputs.plan_lines(tables, settings), past))
     sold = inputs.brand_sales(tables, settings, past, month_start=month_of("order_date"))
     return finance.plan_attainment(targets, sold)

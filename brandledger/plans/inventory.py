@@ -83,11 +83,10 @@ def stockout_lost_sales(
     home = [settings.home_country]
     stock = inventory.in_regions(tables.daily_inventories, home, settings.as_of - DAY)
     # Sales go back much further than snapshots do, and the older ones can't matter.
-    first_snapshot = stock.selectExpr("CAST(min(snapshot_date) AS timestamp_ntz)").scalar()
-    sold = sales.in_countries(tables.hourly_sales, home)
-    daily = inputs.item_sales(
-        tables, sold.where(sold.order_date >= first_snapshot), snapshot_date=day_of("order_date")
-    )
+    (first_snapshot,) = stock.selectExpr("min(snapshot_date)").first()
+    observed = Period.since(first_snapshot or settings.as_of)
+    sold = sales.in_periods(sales.in_countries(tables.hourly_sales, home), observed)
+    daily = inputs.item_sales(tables, sold, snapshot_date=day_of("order_date"))
     return inventory.lost_sales(stock, daily)
 
 

@@ -13,6 +13,7 @@ from brandledger.functions.expressions import literal, matches, named
 from brandledger.functions.periods import Period
 from brandledger.operators import forecast, inventory, orders, sales
 from brandledger.operators.grouping import stack
+from brandledger.operators.timespans import during
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.stored_table import UNDATED, StoredTable
@@ -187,7 +188,8 @@ def _add_loads(table: StoredTable, feed: DataFrame, weights: DataFrame, through:
     if not applied:
         rows = feed.where(f"loaded_at IS NULL OR loaded_at <= {literal(through)}")
     elif applied[-1] < through:
-        rows = feed.where(f"loaded_at > {literal(applied[-1])} AND loaded_at <= {literal(through)}")
+        days = during(feed, "loaded_at", Period(applied[-1].date(), through.date()))
+        rows = days.where(f"loaded_at > {literal(applied[-1])} AND loaded_at <= {literal(through)}")
     else:
         return
     table.merge(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brandledger.functions.periods import Period
 from brandledger.operators import orders
 from brandledger.operators.grouping import within_key_range
+from brandledger.operators.timespans import during
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.tables import ORDERS, SELLER_CATALOG, Source, Tables, open_tables
 
@@ -34,7 +35,7 @@ def order_items_on_day(
 ) -> DataFrame:
     """All columns of the order lines recorded on the extract day, by their stored UTC time."""
     day = Period(settings.extract_day, settings.extract_day)
-    return open_tables(spark, source, "order_items").order_items.where(day.contains("created_at"))
+    return during(open_tables(spark, source, "order_items").order_items, "created_at", day)
 
 
 def localize_orders(

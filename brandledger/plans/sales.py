@@ -6,8 +6,6 @@ match and keep unmatched sales under the null brand.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.functions.dates import day_of, month_of
@@ -144,7 +142,7 @@ def weekly_restatements(
     week = calendar.week_of("order_date")
     reported_on = f"date_add({week}, {(settings.as_of - calendar.last_week.first).days})"
     is_late = f"coalesce({day_of('loaded_at')} > {reported_on}, false)"
-    complete = Period(date.min, calendar.last_week.last)
+    complete = Period.through(calendar.last_week.last)
     weekly = inputs.brand_sales(tables, settings, complete, week_start=week, is_late=is_late)
     return trends.restatements(weekly)
 

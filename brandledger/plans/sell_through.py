@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandledger.functions.expressions import literal
+from brandledger.functions.periods import Period
 from brandledger.operators import catalog, sales
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.tables import MANAGED_CATALOG, Source, Tables, open_tables
@@ -51,7 +51,7 @@ def manager_sell_through(
 def home_sales_since(rows: DataFrame, settings: Settings) -> DataFrame:
     """The home country's sales from the start day on; `rows` may be a stream."""
     home = sales.in_countries(rows, [settings.home_country])
-    return home.where(f"order_date >= {literal(settings.start_day)}")
+    return sales.in_periods(home, Period.since(settings.start_day))
 
 
 def _trailing_home_sales(tables: Tables, settings: Settings) -> DataFrame:

@@ -134,7 +134,8 @@ class StoredTable:
         """Rewrite the periods that appends have spread over several folders."""
         base = self.version()
         if scattered := [period for period, paths in base.folders.items() if len(paths) > 1]:
-            self._replace(base, self.read(scattered), None, scattered)
+            writer = StoredTable(self.spark, self.folder, base.partition_by)
+            writer._replace(base, self.read(scattered), None, scattered)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the latest version doesn't use, for the storage's retention policy.

@@ -58,11 +58,17 @@ def open_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int)
         # A folder that still awaits its first file has nothing to check.
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
+    options = {
+        "maxBytesPerTrigger": batch_bytes,
+        # By default Spark ignores a file whose timestamp is a week older than the newest one seen.
+        "maxFileAge": "36500d",
+        # Without it, a micro-batch wouldn't find the columns in a partitioned folder's names.
+        "basePath": data_dir,
+    }
     # As a pattern, the path may name a single file as well as a folder that files arrive in.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # By default Spark ignores a file whose timestamp is a week older than the newest one seen.
-    return reader.option("maxFileAge", "36500d").parquet(pattern)
+    stream = spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return stream.select(SCHEMAS[name].names)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from itertools import cycle
 
 import pytest
 
 from brandledger.jobs import JOBS
 from brandledger.operators import catalog, grouping
 from brandledger.sources.tables import MANAGED_CATALOG, Tables, open_tables
-from tests.support import sample_data
+from tests.awkward_tables import awkward_rows
+from tests.support import assert_matches_definition, sample_data, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +58,29 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir, job, table,
         assert unread not in scan.partition("ReadSchema")[2]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "moment"),
+    [
+        ("sell_through_since", "hourly_sales", "order_date"),
+        ("stockout_lost_sales", "hourly_sales", "order_date"),
+        ("daily_cancellations", "order_headers", "purchase_date"),
+        ("order_items_on_day", "order_items", "created_at"),
+    ],
+)
+def test_a_table_stored_by_day_is_pruned_by_day(spark, tmp_path, job, table, moment):
+    rows = awkward_rows()
+    times = cycle(["2025-06-09 23:00", "2025-10-31 23:00", "2025-11-01 07:00", "2026-02-08", None])
+    rows[table] = [row | {moment: when} for row, when in zip(rows[table], times)]
+    folder, by_day = write_tables(tmp_path / "flat", **rows), str(tmp_path / f"{table}.parquet")
+    frames = vars(open_tables(spark, folder, *rows))
+    dated = frames[table].selectExpr("*", f"date({moment}) AS {moment}_utc_day")
+    dated.write.partitionBy(f"{moment}_utc_day").parquet(by_day)
+
+    result = JOBS[job](spark, Tables(**frames | {table: spark.read.parquet(by_day)}))
+    assert re.search(rf"PartitionFilters: [^]]*{moment}_utc_day#\d+ >=", plan_of(result))
+    assert_matches_definition(result.drop(f"{moment}_utc_day"), folder, job)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -46,10 +46,10 @@ def test_a_batch_takes_effect_once(table, rows):
     assert table.version().folders["2026-01-01"] == january
 
 
-def test_compacting_keeps_the_rows_and_the_record_of_batches(table, rows):
+def test_compacting_keeps_the_rows_and_the_record_of_batches(spark, table, rows):
     for batch in range(3):
         table.append(rows((1, batch)), batch)
-    table.compact()
+    StoredTable(spark, table.folder).compact()
     assert rows_of(table.read()) == [(1, 0), (1, 1), (1, 2)]
     assert len(table.version().folders["2026-01-01"]) == 1
     assert table.holds(2)

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from brandledger import Settings
 from brandledger.jobs import JOBS
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_matches_definition, make_table, rows_of, sale, stock
+from tests.support import assert_matches_definition, frame, make_table, rows_of, sale, stock
 
 FEEDS = {
     "stream_sell_through": ["hourly_sales"],
@@ -85,6 +85,15 @@ def test_stock_dated_ahead_waits_for_its_reporting_day(spark, tmp_path):
     assert rows_of(stream.run(as_of=date(2026, 2, 12)), "owned_units") == [(3,)]
 
 
+def test_files_may_arrive_in_partition_folders(spark, tmp_path):
+    stream = Stream(spark, "stream_latest_inventory", tmp_path)
+    for day, units in [(date(2026, 2, 9), 5), (date(2026, 2, 10), 3)]:
+        snapshot = frame(spark, "daily_inventories", [stock("A", day, units)])
+        feed = f"{stream.data_dir}/daily_inventories.parquet"
+        snapshot.write.parquet(feed, mode="append", partitionBy="snapshot_date")
+        assert rows_of(stream.run(), "snapshot_date", "owned_units") == [(day, units)]
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     stream = Stream(spark, "stream_deduplicate_order_items", tmp_path)
     Path(stream.data_dir, "order_items.parquet").mkdir(parents=True)
