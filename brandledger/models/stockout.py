@@ -54,28 +54,15 @@ def item_weeks(
 
     `weekly_sales` has `units` per `master_id` and `week_end`, from `SALES_WEEKS` before `weeks` on.
     """
-    shelf = (
-        inventory.fill_calendar(stock.where(inventory.IS_OWNED), weeks)
-        .where(f"age_days <= {MAX_SNAPSHOT_AGE_DAYS}")
-        .groupBy("master_id", *named(week_end=week_end("stock_date", weeks), day="stock_date"))
-        .agg(*named(stock="sum(units)"))
-    )
-    is_ahead = f"week_start > week_end AND week_start <= date_add(week_end, {7 * horizon_weeks})"
-    expected = (
-        forecasts.selectExpr("*", f"explode({weeks.every('week')}) AS first_day")
-        .select("*", *named(week_end="date_add(first_day, 6)"))
-        .where(is_ahead)
-        .groupBy(ITEM_WEEK)
-        .agg(*named(expected=forecast.units_in_force("week_end")))
-    )
-    weekly = stack(shelf, weekly_sales, expected).groupBy(ITEM_WEEK).agg(
-        *named(
-            stock_units="max_by(stock, day)",
-            was_out="min(stock) <= 0",
-            sold=total("units"),
-            weekly_forecast=f"greatest(double(sum(expected)), 0) / {horizon_weeks}",
-        )
+    figures = named(
+        stock_units="max_by(stock, day)",
+        was_out="min(stock) <= 0",
+        sold=total("units"),
+        weekly_forecast=f"greatest(double(sum(expected)), 0) / {horizon_weeks}",
     )
+    expected = _expected_demand(forecasts, weeks, horizon_weeks)
+    facts = stack(_daily_stock(stock, weeks), weekly_sales, expected)
+    weekly = facts.groupBy(ITEM_WEEK).agg(*figures)
     so_far = "PARTITION BY master_id ORDER BY week_end"
     later = f"{so_far} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     recent_sales = f"sum(sold) OVER ({so_far} RANGE {7 * SALES_WEEKS - 7} PRECEDING)"
@@ -108,3 +95,25 @@ def stockout_risk(history: DataFrame, weeks: Period, horizon_weeks: int) -> Data
         "weekly_forecast",
         *named(risk=f"if(stock_units > 0, 1 - {lasts}, 1D)"),
     )
+
+
+def _daily_stock(stock: DataFrame, weeks: Period) -> DataFrame:
+    """Each item's owned `stock` per `day`, summed over regions."""
+    return (
+        inventory.fill_calendar(stock.where(inventory.IS_OWNED), weeks)
+        .where(f"age_days <= {MAX_SNAPSHOT_AGE_DAYS}")
+        .groupBy("master_id", *named(week_end=week_end("stock_date", weeks), day="stock_date"))
+        .agg(*named(stock="sum(units)"))
+    )
+
+
+def _expected_demand(forecasts: DataFrame, weeks: Period, horizon_weeks: int) -> DataFrame:
+    """The units `expected` over the horizon after each `week_end`, as the forecast stood then."""
+    is_ahead = f"week_start > week_end AND week_start <= date_add(week_end, {7 * horizon_weeks})"
+    return (
+        forecasts.selectExpr("*", f"explode({weeks.every('week')}) AS first_day")
+        .select("*", *named(week_end="date_add(first_day, 6)"))
+        .where(is_ahead)
+        .groupBy(ITEM_WEEK)
+        .agg(*named(expected=forecast.units_in_force("week_end")))
+    )

@@ -113,7 +113,8 @@ def sales_cube(sales: DataFrame, weights: DataFrame) -> DataFrame:
         .selectExpr("*", f"row_number() {in_country} AS month_no")
         .join(weights.selectExpr("*", f"row_number() {by_brand} AS brand_no"), "listing_id", "left")
     )
-    # When a row is its listing's first, by whether months and countries are summed over.
+    # Per value of `rolled_up`, whether a row is its listing's first in that subtotal. Where brands
+    # are summed over too, it must also belong to the listing's first brand.
     is_first = {
         0: "true",
         1: "previous IS DISTINCT FROM struct(month_start)",

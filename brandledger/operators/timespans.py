@@ -16,7 +16,8 @@ def during(rows: DataFrame, moment: str, *periods: Period) -> DataFrame:
     as pushed. So a large table should also carry the timestamp's day as a date column named like
     `order_date_utc_day`, and be partitioned or sorted by it. That column is then filtered too.
     """
-    for column in (moment, moment + DAY_SUFFIX):
-        if column == moment or column in rows.columns:
-            rows = rows.where(" OR ".join(period.contains(column) for period in periods))
+    day = moment + DAY_SUFFIX
+    columns = [moment, day] if day in rows.columns else [moment]
+    for column in columns:
+        rows = rows.where(" OR ".join(period.contains(column) for period in periods))
     return rows

@@ -51,7 +51,7 @@ def open_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
 
 
 def open_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
-    """The table's files as a stream with the declared columns, oldest file first."""
+    """The table's files as a stream with the declared columns, after checking those."""
     try:
         open_tables(spark, data_dir, name)
     except AnalysisException as error:
