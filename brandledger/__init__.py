@@ -1,5 +1,12 @@
 """Sales, forecast, plan and inventory analytics for a multi-brand retailer, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from brandledger.settings import Settings
 
 __all__ = ["Settings"]
+
+# Task code travels to the executors by value, so they needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -59,21 +59,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def join_trees(root: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node, once the two rows of `edges` are linked as well.
+
+    Nodes are numbered from 0, and `root` is the answer so far: at first, each node itself. An edge
+    hangs one end's tree under the other's and the trees are flattened, until no edge joins two.
+    """
+    root, ends = root.copy(), root[edges]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, grandparent := root[root]):
+            root = grandparent
+        ends = root[ends]
+    return root
+
+
 def _best_visible_nodes(edges: DataFrame, seed: int) -> DataFrame:
-    # Defined in here, the function travels to executors by value; they needn't import this package.
     def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, BATCHES_PER_CHUNK):
             columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
             ids, ranks = np.concatenate(columns).reshape(2, -1)
-            # Nodes are numbered by rank. Each edge hangs its worse end's tree under the better's,
-            # and the trees are flattened, until no edge joins two trees.
             ranks, first, numbers = np.unique(ranks, return_index=True, return_inverse=True)
-            ids, ends, root = ids[first], numbers.reshape(2, -1), np.arange(len(ranks))
-            while (ends := ends[:, ends[0] != ends[1]]).size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while not np.array_equal(root, grandparent := root[root]):
-                    root = grandparent
-                ends = root[ends]
+            ids, root = ids[first], join_trees(np.arange(len(ranks)), numbers.reshape(2, -1))
             yield pa.record_batch({"node": ids, "root": ids[root], "rank": ranks[root]})
 
     # The hash of a single bigint is one-to-one, so no two nodes share a rank.
