@@ -50,6 +50,22 @@ def write_out(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like `write_out`, but joining or grouping the result by `key` needs no shuffle of it.
+
+    Spark records buckets only in its catalog, so the files are a table for as long as it takes to
+    open them. Dropping such an external table leaves its files alone.
+    """
+    spark, name = rows.sparkSession, f"step_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{shared_folder(spark)}/{name}"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so one's last tasks don't idle the cluster.
 
