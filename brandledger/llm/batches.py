@@ -33,6 +33,12 @@ def runs(
         cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed buffers back to the system. Arrow would keep them, also in an idle worker."""
+    pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(columns: str) -> pa.Schema:

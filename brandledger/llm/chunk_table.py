@@ -9,7 +9,7 @@ times the corpus and send every "the" to one task, so the join runs on blocks in
    the first time it sees it, and answers each parcel with ids in the same order.
 3. The answers return to their block, where position in the list leads from a slot to its ids.
 
-A frequent chunk thus travels once per block, and all that travels is compressed.
+A frequent chunk thus travels once per block, compressed, and the texts stay where they are stored.
 """
 
 from __future__ import annotations
@@ -28,9 +28,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from brandledger.llm.arrays import Ragged, offsets_of
-from brandledger.llm.batches import RUN_BYTES, arrow_schema, as_batch, runs, strings, text_of
+from brandledger.llm.batches import (
+    RUN_BYTES,
+    arrow_schema,
+    as_batch,
+    release_memory,
+    runs,
+    strings,
+    text_of,
+)
 from brandledger.llm.hashing import hash_spans
-from brandledger.sources.workspace import write_out
+from brandledger.operators.grouping import stack
+from brandledger.sources.workspace import write_bucketed, write_out
 
 RUNS_PER_BLOCK = 36
 ID = np.dtype("<u4")
@@ -74,16 +83,18 @@ class TokenizedCorpus:
         """
         schema = arrow_schema(columns)
 
-        def apply(rows: pa.Table, parts: pa.Table) -> pa.Table:
-            rows, results = rows.sort_by("number").combine_chunks().to_batches()[0], []
-            for ids in _ids_by_run(parts.sort_by("number")):
+        def apply(texts: pa.Table, arrivals: pa.Table) -> pa.Table:
+            texts, arrivals, results = texts.sort_by("number"), arrivals.sort_by("number"), []
+            rows = arrivals.filter(arrivals["kind"].is_null()).combine_chunks().to_batches()[0]
+            for ids in _ids_by_run(texts, arrivals):
                 results.append(as_batch(function(rows.slice(0, len(ids)), ids), schema))
                 rows = rows.slice(len(ids))
+            release_memory()
             return pa.Table.from_batches(results)
 
-        rows = (self.documents if documents is None else documents).groupBy("block")
-        parts = self.answers.unionByName(self.blocks).groupBy("block")
-        return rows.cogroup(parts).applyInArrow(apply, columns)
+        arrivals = stack(self.answers, self.documents if documents is None else documents)
+        by_block = self.blocks.groupBy("block").cogroup(arrivals.groupBy("block"))
+        return by_block.applyInArrow(apply, columns)
 
 
 def tokenize(docs: DataFrame, segmenter: Segmenter, shards: int | None = None) -> TokenizedCorpus:
@@ -99,6 +110,8 @@ def tokenize(docs: DataFrame, segmenter: Segmenter, shards: int | None = None) -
             for kind, parts in _block_parts(*zip(*members), shards):
                 labels = np.full((len(parts["number"]), 2), (block, kind)).T
                 yield as_batch({"block": labels[0], "kind": labels[1], **parts}, schema)
+            del members
+            release_memory()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = ids = pa.array([], pa.large_binary())
@@ -115,7 +128,7 @@ def tokenize(docs: DataFrame, segmenter: Segmenter, shards: int | None = None) -
             yield as_batch(dict(zip(parcels.column_names, parcels.columns), data=data), parcel_schema)
 
     texts = docs.select(docs["doc_id"].cast("bigint"), text_of())
-    parts = write_out(texts.mapInArrow(take_apart, columns))
+    parts = write_bucketed(texts.mapInArrow(take_apart, columns), "block")
     parcels = parts.where(f"kind = {PARCEL}").drop("doc_id")
     return TokenizedCorpus(
         documents=parts.where(f"kind = {DOCUMENT}").select("block", "number", "doc_id"),
@@ -158,17 +171,17 @@ def _routes(chunks: pa.Array, shards: int) -> np.ndarray:
     return routes
 
 
-def _ids_by_run(parts: pa.Table) -> Iterator[pa.Array]:
-    def unpacked(kind: int, dtype: DTypeLike) -> Iterator[Ragged]:
+def _ids_by_run(texts: pa.Table, arrivals: pa.Table) -> Iterator[pa.Array]:
+    def unpacked(parts: pa.Table, kind: int, dtype: DTypeLike) -> Iterator[Ragged]:
         chosen = parts["data"].filter(pc.equal(parts["kind"], kind))
         return (_unpack(data.as_py(), dtype) for data in chosen)
 
-    answers = [parcel.to_binary() for parcel in unpacked(PARCEL, ID)]
-    dealt = np.argsort(next(unpacked(ROUTES, np.int32)).values, kind="stable")
+    answers = [parcel.to_binary() for parcel in unpacked(arrivals, PARCEL, ID)]
+    dealt = np.argsort(next(unpacked(texts, ROUTES, np.int32)).values, kind="stable")
     places = np.empty_like(dealt)
     places[dealt] = np.arange(len(dealt))
     ids = pa.chunked_array(answers, pa.large_binary()).combine_chunks().take(places)
-    for slots in unpacked(SLOTS, np.int32):
+    for slots in unpacked(texts, SLOTS, np.int32):
         by_chunk = Ragged.of_binary(ids.take(slots.values), ID)
         yield Ragged(by_chunk.values, by_chunk.offsets[slots.offsets]).to_binary()
 
