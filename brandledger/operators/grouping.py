@@ -12,6 +12,7 @@ from brandledger.functions.expressions import named
 from brandledger.sources.workspace import materialize
 
 SALTS = 4096
+ZONES, ZONE_KEYS = 2**20, 4096
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -52,6 +53,17 @@ def within_key_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).between(low, high))
 
 
+def near_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Thin out, before any shuffle, the rows whose whole-number `key` can't occur in `others`.
+
+    A few stray keys stretch a range over everything. So a row must also share its zone of
+    consecutive keys with one of `others`; zones wrap around, which bounds what is broadcast.
+    """
+    zone = F.expr(f"({key} DIV {ZONE_KEYS}) & {ZONES - 1}")
+    zones = F.broadcast(others.select(zone.alias("key_zone")).distinct())
+    return within_key_range(rows, others, key).join(zones, zone == F.col("key_zone"), "left_semi")
+
+
 def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A left join in which one parent may own a large share of the children.
 

@@ -271,10 +271,11 @@ def reconcile_with_sales(tables: Tables, start: date) -> DataFrame:
     )
 
 
-def open_order_backlog(current: DataFrame, zone: str) -> DataFrame:
-    """All and still unshipped orders per channel and local purchase day, from `current_orders`."""
+def open_order_backlog(current: DataFrame, zone: str, **grain: str) -> DataFrame:
+    """All and still unshipped `current_orders` per channel, local purchase day and `grain`."""
     is_open = one_of("status", OPEN_STATUSES)
-    return current.groupBy("channel", *named(order_date_pst=local_day("purchase_date", zone))).agg(
+    keys = named(order_date_pst=local_day("purchase_date", zone), **grain)
+    return current.groupBy("channel", *keys).agg(
         *named(
             order_count="count(*)",
             open_orders=f"count_if({is_open})",
@@ -283,6 +284,13 @@ def open_order_backlog(current: DataFrame, zone: str) -> DataFrame:
     )
 
 
+def add_up_backlog(parts: DataFrame) -> DataFrame:
+    """Combine the `open_order_backlog` of separate sets of orders."""
+    sums = {name: f"sum({name})" for name in ("order_count", "open_orders")}
+    oldest = named(oldest_open_purchase="min(oldest_open_purchase)")
+    return parts.groupBy("channel", "order_date_pst").agg(*named(**sums), *oldest)
+
+
 def _seller_values(seller_listings: DataFrame, column: str) -> DataFrame:
     pairs = seller_listings.selectExpr("id AS seller_listing_id", column)
     return pairs.dropna(subset=pairs.columns[1:]).distinct()

@@ -77,10 +77,12 @@ def item_sales(sales: DataFrame, listing_items: DataFrame, **grain: str) -> Data
     )
 
 
-def daily_brand_sales(sales: DataFrame, weights: DataFrame, how: str = "left") -> DataFrame:
-    """`converted_revenue` and `quantity_sold` per day and brand; days without sales have no row."""
-    daily = brand_sales(sales, weights, how, order_date=day_of("order_date"))
-    return daily.toDF("order_date", "catalog_brand", "converted_revenue", "quantity_sold")
+def daily_brand_sales(
+    sales: DataFrame, weights: DataFrame, how: str = "left", **grain: str
+) -> DataFrame:
+    """`converted_revenue` and `quantity_sold` per day, brand and `grain` that has sales."""
+    daily = brand_sales(sales, weights, how, order_date=day_of("order_date"), **grain)
+    return daily.withColumnsRenamed({"revenue": "converted_revenue", "units": "quantity_sold"})
 
 
 def add_up_daily_sales(parts: DataFrame, **others: str) -> DataFrame:

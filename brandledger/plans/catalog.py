@@ -21,7 +21,14 @@ def enrich_listings(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The listing dimension: active listings with product, brand, marketplace and managers."""
-    tables = open_tables(spark, source, *MANAGED_CATALOG)
+    details = (
+        "listings.listing_mp_page_id",
+        "listings.listing_mp_primary_id",
+        "listing_prices.marketplace_id",
+        "products.product_name",
+        *(f"brand_assignments.{name}" for name in catalog.MANAGER_COLUMNS),
+    )
+    tables = open_tables(spark, source, *MANAGED_CATALOG, *details)
     return catalog.enrich_listings(tables, settings.marketplace_group, settings.main_marketplace_id)
 
 
@@ -63,7 +70,7 @@ def brand_family_rollup(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Year-to-date sales of all countries, rolled up to every level of the brand hierarchy."""
-    tables = open_tables(spark, source, *ITEM_SALES, "brand_hierarchy")
+    tables = open_tables(spark, source, *ITEM_SALES, "brand_hierarchy.parent_id")
     this_year = sales.in_periods(tables.hourly_sales, settings.calendar.ytd)
     rollup = families.family_rollup(this_year, tables)
     return rollup.withColumnsRenamed({"revenue": "ytd_rev", "units": "ytd_units"})
@@ -73,4 +80,5 @@ def product_identity_groups(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Products grouped by shared items, listings and pages, as candidates for merging."""
-    return families.product_identity_groups(open_tables(spark, source, "products", "listings"))
+    tables = open_tables(spark, source, "products", "listings.listing_mp_page_id")
+    return families.product_identity_groups(tables)

@@ -12,7 +12,13 @@ from brandledger.operators import backtest, catalog, forecast
 from brandledger.operators.scorecard import outlook_column
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.tables import ITEM_BRANDS, ITEM_SALES, Source, open_tables
+from brandledger.sources.tables import (
+    FORECAST_VERSIONS,
+    ITEM_BRANDS,
+    ITEM_SALES,
+    Source,
+    open_tables,
+)
 
 
 def restrict_marketplaces(
@@ -56,7 +62,7 @@ def forecast_revisions(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, weeks_ago: int = 4
 ) -> DataFrame:
     """The horizon's forecasts that were added, withdrawn, raised or lowered in recent weeks."""
-    versions = open_tables(spark, source, "demand_forecasts").demand_forecasts
+    versions = open_tables(spark, source, FORECAST_VERSIONS).demand_forecasts
     then = settings.as_of - weeks_ago * WEEK
     return forecast.forecast_revisions(versions, settings.calendar.horizon, then, settings.as_of)
 
@@ -69,7 +75,8 @@ def forecast_accuracy(
     lead_weeks: Sequence[int] = (1, 4, 8),
 ) -> DataFrame:
     """The error of past weeks' forecasts, as they stood some weeks ahead."""
-    return backtest.forecast_accuracy(*_past_weeks(spark, source, settings), lead_weeks)
+    tables = open_tables(spark, source, FORECAST_VERSIONS, *ITEM_SALES)
+    return backtest.forecast_accuracy(*inputs.forecasts_and_actuals(tables, settings), lead_weeks)
 
 
 def forecast_override_value(

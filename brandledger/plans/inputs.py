@@ -77,6 +77,11 @@ def snapshot(tables: Tables, settings: Settings) -> DataFrame:
     return inventory.latest_snapshot(tables.daily_inventories, settings.regions, settings.as_of)
 
 
+def stock_with_archive(tables: Tables) -> DataFrame:
+    """The current stock snapshots and the archived ones."""
+    return tables.daily_inventories.unionByName(tables.inventory_history, allowMissingColumns=True)
+
+
 def brand_forecast(tables: Tables, settings: Settings) -> DataFrame:
     """The current forecast per brand over the horizon."""
     weights = catalog.item_brand_weights(tables, settings.brand_rules, "left")

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandledger.functions.amounts import money, total
-from brandledger.functions.dates import local_day, month_of, period_of
-from brandledger.functions.expressions import literal, matches, named
+from brandledger.functions.dates import month_of, period_of
+from brandledger.functions.expressions import literal, matches, named, one_of
 from brandledger.functions.periods import Period
 from brandledger.operators import forecast, inventory, orders, sales
 from brandledger.operators.grouping import stack
-from brandledger.operators.timespans import during
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
+from brandledger.sources.deliveries import SOURCE_FILE, deliveries, without_copies
 from brandledger.sources.stored_table import UNDATED, StoredTable
-from brandledger.sources.tables import BRAND_SALES, Source, open_tables
+from brandledger.sources.tables import BRAND_CATALOG, Source, fact_table, open_tables, with_utc_day
 from brandledger.sources.workspace import concurrently, materialize, output_folder
 
 # Why a sales row is unusable, or else `loaded`.
@@ -34,16 +35,34 @@ def load_hourly_sales(
     source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
+    *,
+    replace_months: Sequence[date] = (),
 ) -> DataFrame:
     """Store the sales feed by month, set unusable rows aside, and account for every stored row.
 
-    The feed must hold whole months, since it replaces them in `sales` and `sales_quarantine`.
+    Each delivery is added once to `hourly_sales` and `sales_quarantine`. Stored rows go only from
+    the `replace_months`, for which the delivery is a full correction.
     """
-    feed = open_tables(spark, source, "hourly_sales").hourly_sales
     folder, month = output_folder(spark, output_dir), month_of("order_date")
-    table = StoredTable(spark, f"{folder}/sales", month)
+    table = fact_table(spark, folder, "hourly_sales", "month")
     quarantine = StoredTable(spark, f"{folder}/sales_quarantine", month)
-    _load(feed, SALES_OUTCOME, table, quarantine)
+    months = [day.replace(day=1).isoformat() for day in replace_months]
+    is_replaced = f"{one_of(f'string({month})', months)} IS TRUE"
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return with_utc_day(rows, "hourly_sales").withColumn("outcome", F.expr(SALES_OUTCOME))
+
+    shares = {
+        quarantine: lambda rows: judged(rows).where("outcome <> 'loaded'"),
+        table: lambda rows: judged(rows).where("outcome = 'loaded'").drop("outcome"),
+    }
+    for delivery in deliveries(source, "hourly_sales", table):
+        for target, share in shares.items():
+            own = delivery.transform(share)
+            if months:
+                corrections = own.rows.where(is_replaced).drop(SOURCE_FILE)
+                target.replace(corrections, f"{delivery.name}, corrections", months)
+            own.transform(lambda rows: rows.where(f"NOT {is_replaced}")).append_to(target)
     stored = stack(table.read().selectExpr("*", "'loaded' AS outcome"), quarantine.read())
     totals = named(
         row_count="count(*)", revenue=money(total("converted_revenue")), units=total("quantity")
@@ -59,15 +78,31 @@ def load_inventory_snapshots(
 ) -> DataFrame:
     """Store the stock snapshots by day, and show which region's recent loads are missing or thin.
 
-    The feed must hold whole days, since it replaces them in `inventory` and `inventory_quarantine`.
+    The feed must hold whole days, since it replaces them in `daily_inventories` and
+    `inventory_quarantine`. Each day is counted when it is loaded, so older ones aren't read again.
     """
     feed = open_tables(spark, source, "daily_inventories").daily_inventories
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/inventory", "snapshot_date")
+    table = fact_table(spark, folder, "daily_inventories", "day")
     quarantine = StoredTable(spark, f"{folder}/inventory_quarantine", "snapshot_date")
-    _load(feed, f"if({inventory.HAS_KEY}, 'loaded', 'no_key')", table, quarantine)
-    days = Period.days_through(settings.as_of, settings.stock_calendar_days)
-    return inventory.load_calendar(table.read(), days)
+    counts = StoredTable(spark, f"{folder}/inventory_loads")
+    faulty = feed.where(f"NOT {inventory.HAS_KEY}").withColumn("outcome", F.lit("no_key"))
+    if quarantine.exists():
+        # Undated rows belong to no day, so no later delivery supersedes them.
+        faulty = stack(faulty, without_copies(quarantine.read([UNDATED]), faulty))
+    # A day that is delivered again without faults must lose its earlier quarantined rows.
+    days, usable = table.periods_of(feed), feed.where(inventory.HAS_KEY)
+    loads = inventory.load_counts(usable)
+    if counts.exists():
+        loads = stack(loads, counts.read().where(f"NOT {one_of('string(snapshot_date)', days)}"))
+    concurrently(
+        spark,
+        lambda: table.replace(usable, periods=days),
+        lambda: quarantine.replace(faulty, periods=days),
+    )
+    counts.replace(loads)
+    shown = Period.days_through(settings.as_of, settings.stock_calendar_days)
+    return inventory.load_calendar(counts.read(), shown)
 
 
 def refresh_daily_brand_sales(
@@ -78,22 +113,35 @@ def refresh_daily_brand_sales(
 ) -> DataFrame:
     """Merge newly loaded sales into the stored day-by-brand table, correcting old days.
 
-    A first run takes three batches by `loaded_at`: the backlog, last month's loads and the rest.
-    Each batch is recorded under the latest load time it covers, and later runs go on from there,
-    so new rows need later load times. Rows without one belong to the first batch.
+    New files are read once and merged in three batches by `loaded_at`: 1 is unknown or before last
+    month, 2 is last month and 3 the rest. Each file's sums are kept too, so that a file which is
+    rewritten replaces what it once gave to the batches that it now has.
     """
-    tables = open_tables(spark, source, *BRAND_SALES)
-    feed = inputs.reported_sales(tables, settings).where("order_date IS NOT NULL")
-    folder = output_folder(spark, output_dir)
-    table = merged_table(spark, f"{folder}/daily_brand_sales", "order_date", settings)
-    weights, newest = concurrently(
-        spark,
-        lambda: materialize(inputs.brand_weights(tables, settings)),
-        lambda: tables.hourly_sales.selectExpr("max(loaded_at)").first()[0] or datetime.min,
-    )
-    month_ends = [datetime.combine(settings.calendar.month(n).last, time.max) for n in (-2, -1)]
-    for through in (*(min(end, newest) for end in month_ends), newest):
-        _add_loads(table, feed, weights, through)
+    tables = open_tables(spark, source, "hourly_sales.loaded_at", *BRAND_CATALOG)
+    folder = f"{output_folder(spark, output_dir)}/daily_brand_sales"
+    table = merged_table(spark, folder, "order_date", settings)
+    by_file = StoredTable(spark, f"{folder}/by_file")
+    second, third = (literal(settings.calendar.month(n).first) for n in (-1, 0))
+    batch = f"CASE WHEN loaded_at >= {third} THEN 3 WHEN loaded_at >= {second} THEN 2 ELSE 1 END"
+    grain = {SOURCE_FILE: SOURCE_FILE, "last_batch": batch}
+    weights = inputs.brand_weights(tables, settings)
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        return sales.add_up_daily_sales(parts, last_batch="max(last_batch)")
+
+    for delivery in deliveries(source, "hourly_sales", table):
+        rows = sales.in_countries(delivery.rows, settings.countries).where("order_date IS NOT NULL")
+        sums = materialize(sales.daily_brand_sales(rows, weights, **grain))
+        by_file.append(sums.withColumn("edition", F.lit(by_file.version().number)), delivery.name)
+        if delivery.resent is None:
+            for number, suffix in ((1, ", batch 1"), (2, ", batch 2"), (3, "")):
+                changes = add_up(sums.where(f"last_batch = {number}"))
+                table.merge(changes, add_up, delivery.name + suffix)
+        else:
+            parts = by_file.read()
+            latest = parts.groupBy(SOURCE_FILE, "last_batch").agg(*named(edition="max(edition)"))
+            current = add_up(parts.join(latest, latest.columns))
+            table.replace(current, delivery.name, table.version().folders)
     return table.read()
 
 
@@ -107,7 +155,7 @@ def upsert_order_headers(
 
     The backlog goes in first, then this month's states. Rows without id go to a quarantine.
     """
-    extract = open_tables(spark, source, "order_headers").order_headers
+    extract = open_tables(spark, source, "order_headers.updated_at").order_headers
     folder = output_folder(spark, output_dir)
     table = current_orders_table(spark, folder, settings)
     _quarantine(extract.where("id IS NULL"), f"{folder}/order_headers_quarantine")
@@ -126,7 +174,7 @@ def merge_forecast_versions(
 
     The backlog goes in first, then this month's. Rows with an incomplete key go to a quarantine.
     """
-    extract = open_tables(spark, source, "demand_forecasts").demand_forecasts
+    extract = open_tables(spark, source, "demand_forecasts.effective_start_date").demand_forecasts
     folder = output_folder(spark, output_dir)
     table = merged_table(spark, f"{folder}/forecast_history", "week_start", settings)
     _quarantine(extract.where(f"NOT {forecast.IS_PUBLICATION}"), f"{folder}/forecast_quarantine")
@@ -140,63 +188,30 @@ def merged_table(spark: SparkSession, folder: str, day: str, settings: Settings)
     return StoredTable(spark, folder, period_of(day, settings.merge_period))
 
 
-def current_orders_table(spark: SparkSession, folder: str, settings: Settings) -> StoredTable:
-    """The stored current state of each order, partitioned by local time of purchase."""
-    purchase_day = local_day("purchase_date", settings.time_zone)
-    return merged_table(spark, f"{folder}/current_orders", purchase_day, settings)
+def keyed_table(spark: SparkSession, folder: str, key: str, settings: Settings) -> StoredTable:
+    """A table of state per `key`, partitioned by its hash, so that a key's rows never move."""
+    return StoredTable(spark, folder, f"pmod(xxhash64({key}), {settings.key_buckets})")
 
 
-def apply_order_states(table: StoredTable, headers: DataFrame, batch: int | None = None) -> None:
-    """Upsert order states. A corrected purchase time moves an order out of its former period."""
-    table.merge(
-        orders.current_orders(headers),
-        orders.current_orders,
-        batch,
-        affected=lambda changes: table.periods_of(table.read().join(changes, "id", "left_semi")),
-    )
+def order_bucket(order_id: str, settings: Settings) -> str:
+    """An expression for the bucket of an order. Consecutive ids mostly share one."""
+    return f"pmod({order_id} DIV {settings.order_run_ids}, {settings.key_buckets})"
 
 
-def _load(feed: DataFrame, outcome: str, table: StoredTable, quarantine: StoredTable) -> None:
-    judged = feed.select("*", *named(outcome=outcome))
-    usable, faulty = judged.where("outcome = 'loaded'"), judged.where("outcome <> 'loaded'")
-    if quarantine.exists():
-        # Undated rows belong to no period, so no later delivery supersedes them.
-        faulty = stack(faulty, _without(quarantine.read([UNDATED]), faulty))
-    # A period that is delivered again without faults must lose its earlier quarantined rows.
-    periods = table.periods_of(feed)
-    concurrently(
-        feed.sparkSession,
-        lambda: table.replace(usable.drop("outcome"), periods=periods),
-        lambda: quarantine.replace(faulty, periods=periods),
-    )
+def current_orders_table(spark: SparkSession, folder: str, settings: Settings) -> StoredTable:
+    """The stored current state of each order."""
+    return StoredTable(spark, f"{folder}/current_orders", order_bucket("id", settings))
+
+
+def apply_order_states(table: StoredTable, headers: DataFrame, batch: int | None = None) -> None:
+    """Upsert order states, reading and rewriting only their buckets."""
+    table.merge(orders.current_orders(headers), orders.current_orders, batch)
 
 
 def _quarantine(rows: DataFrame, folder: str) -> None:
     """Add the rows, less the copies of them that an earlier run has already set aside."""
     table = StoredTable(rows.sparkSession, folder)
-    table.append(_without(rows, table.read()) if table.exists() else rows)
-
-
-def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """`rows` less one copy per row of `others`, whose extra columns may have changed since."""
-    return rows.exceptAll(others.to(rows.schema.toNullable()))
-
-
-def _add_loads(table: StoredTable, feed: DataFrame, weights: DataFrame, through: datetime) -> None:
-    """Add the sales loaded after the table's last batch and up to `through`, as the next batch."""
-    applied = [datetime.fromisoformat(batch) for batch in table.version().batches]
-    if not applied:
-        rows = feed.where(f"loaded_at IS NULL OR loaded_at <= {literal(through)}")
-    elif applied[-1] < through:
-        days = during(feed, "loaded_at", Period(applied[-1].date(), through.date()))
-        rows = days.where(f"loaded_at > {literal(applied[-1])} AND loaded_at <= {literal(through)}")
-    else:
-        return
-    table.merge(
-        sales.daily_brand_sales(rows, weights).withColumn("last_batch", F.lit(len(applied) + 1)),
-        lambda both: sales.add_up_daily_sales(both, last_batch="max(last_batch)"),
-        through.isoformat(),
-    )
+    table.append(without_copies(rows, table.read()) if table.exists() else rows)
 
 
 def _backlog_and_recent(rows: DataFrame, column: str, settings: Settings) -> list[DataFrame]:

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.functions.periods import Period
 from brandledger.operators import orders
-from brandledger.operators.grouping import within_key_range
+from brandledger.operators.grouping import near_keys
 from brandledger.operators.timespans import during
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.tables import ORDERS, SELLER_CATALOG, Source, Tables, open_tables
+from brandledger.sources.tables import (
+    ORDER_STATES,
+    ORDERS,
+    SELLER_CATALOG,
+    Source,
+    Tables,
+    open_tables,
+)
 
 TABLES = (*ORDERS, *SELLER_CATALOG)
 
@@ -24,7 +31,7 @@ def daily_cancellations(
     """
     tables = open_tables(spark, source, *TABLES)
     headers = reported_orders(tables.order_headers, settings)
-    items = within_key_range(tables.order_items, headers, "order_id")
+    items = near_keys(tables.order_items, headers, "order_id")
     lines = headers.join(orders.restore_ordered_values(items), "order_id")
     report = orders.order_status_rollup(lines, reported_sellers(tables, settings))
     return report.orderBy("partner_brand", "order_date_pst", "status")
@@ -68,7 +75,9 @@ def scope_order_lines(
     """The order lines that the cancellations report adds up, for tracing a figure back."""
     tables = open_tables(spark, source, *TABLES)
     headers = orders.localize_orders(tables.order_headers, settings.time_zone, settings.start_day)
-    lines = orders.enrich_order_lines(headers, tables)
+    headers = orders.in_channel(headers, settings.channel)
+    items = near_keys(tables.order_items, headers, "order_id")
+    lines = orders.enrich_order_lines(headers, Tables(**vars(tables) | {"order_items": items}))
     in_scope = orders.scope_order_lines(lines, settings.channel, settings.excluded_brands)
     return in_scope.drop("partner_name")
 
@@ -99,7 +108,7 @@ def cancellation_rates(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each vendor's weekly share of canceled orders and units, by the orders' current states."""
-    tables = open_tables(spark, source, *ORDERS, "seller_listings")
+    tables = open_tables(spark, source, *ORDER_STATES, "seller_listings")
     return orders.cancellation_rates(tables, settings.time_zone, settings.calendar)
 
 
@@ -107,7 +116,7 @@ def reconcile_orders_with_sales(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The listings and days on which the order system and the sales feed disagree on units."""
-    tables = open_tables(spark, source, *ORDERS, "seller_listings", "hourly_sales")
+    tables = open_tables(spark, source, *ORDER_STATES, "seller_listings", "hourly_sales")
     return orders.reconcile_with_sales(tables, settings.start_day)
 
 

@@ -50,7 +50,8 @@ def validate_source_keys(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Per table, the repeated keys that multiply figures; stores each one in `repeated_keys`."""
-    tables = open_tables(spark, source, *(key.table for key in UNIQUE_KEYS))
+    columns = (f"{key.table}.{name}" for key in UNIQUE_KEYS for name in key.columns)
+    tables = open_tables(spark, source, *columns)
     findings = materialize(audits.key_findings(tables, UNIQUE_KEYS))
     side_table = StoredTable(spark, f"{output_folder(spark, output_dir)}/repeated_keys")
     side_table.replace(findings.where("repeated_key IS NOT NULL").drop("null_key_rows"))

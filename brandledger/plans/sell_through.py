@@ -40,10 +40,9 @@ def manager_sell_through(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The trailing weeks' sell-through per manager, per director and overall."""
-    tables = open_tables(spark, source, *TABLES)
-    weights = catalog.sell_through_weights(
-        tables, settings.marketplace_group, "director_of_ecommerce", "ecommerce_manager"
-    )
+    people = ("director_of_ecommerce", "ecommerce_manager")
+    tables = open_tables(spark, source, *TABLES, *(f"brand_assignments.{name}" for name in people))
+    weights = catalog.sell_through_weights(tables, settings.marketplace_group, *people)
     rows = _trailing_home_sales(tables, settings)
     return sales.manager_sell_through(rows, weights, settings.calendar)
 

@@ -30,7 +30,7 @@ ALLOWED_MARKETPLACES = (
 
 @dataclass(frozen=True)
 class Settings:
-    """What to report on. No job reads the clock, so a run can always be repeated."""
+    """What to report on. No job reads the clock itself, so a run can always be repeated."""
 
     # The reporting day, from which every period is derived.
     as_of: date = date(2026, 2, 11)
@@ -71,6 +71,10 @@ class Settings:
     # Merges and streams rewrite each "month", "week" or "day" that a batch touches. Smaller
     # periods mean less rewriting but more files; a table keeps the period it was started with.
     merge_period: str = "month"
+    # State per order, item or listing is kept in this many buckets, of which a batch reads and
+    # rewrites only those it touches. Order ids share a bucket in runs, so that recent ones touch few.
+    key_buckets: int = 32
+    order_run_ids: int = 100
     # A stream takes new files in micro-batches of about this size, and at least one file.
     stream_batch_bytes: int = 256 * 2**30
 
@@ -79,7 +83,7 @@ class Settings:
             value, expected = getattr(self, field.name), type(field.default)
             if type(value) is not expected:
                 raise TypeError(f"setting {field.name} must be a {expected.__name__}: {value!r}")
-            if field.name.endswith(("_weeks", "_days", "_bytes")) and value < 1:
+            if field.name.endswith(("_weeks", "_days", "_bytes", "_buckets", "_ids")) and value < 1:
                 raise ValueError(f"setting {field.name} must be positive: {value}")
         if self.merge_period not in ("month", "week", "day"):
             raise ValueError(f"setting merge_period can't be {self.merge_period!r}")
@@ -96,9 +100,9 @@ class Settings:
         )
 
     @classmethod
-    def from_toml(cls, path: str | Path) -> Settings:
+    def from_toml(cls, path: str | Path, **defaults: object) -> Settings:
         """Read settings from a TOML file of top-level keys; those left out keep their default."""
-        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        values = defaults | tomllib.loads(Path(path).read_text(encoding="utf-8"))
         unknown = values.keys() - {field.name for field in fields(cls)}
         if unknown:
             raise ValueError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")

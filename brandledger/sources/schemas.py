@@ -1,4 +1,4 @@
-"""The declared columns of the twelve raw tables.
+"""The declared columns of the raw tables.
 
 The source enforces no keys: any value may be null, any row may repeat and any id may lead nowhere.
 Timestamps are zone-less and hold UTC.
@@ -6,6 +6,10 @@ Timestamps are zone-less and hold UTC.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -17,12 +21,13 @@ MONEY = T.DecimalType(18, 2)
 RATE = T.DecimalType(18, 4)
 
 
-def _columns(**types: T.DataType) -> T.StructType:
+def columns(**types: T.DataType) -> T.StructType:
+    """A schema of nullable columns."""
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
 SCHEMAS = {
-    "hourly_sales": _columns(
+    "hourly_sales": columns(
         order_date=MOMENT,
         listing_id=TEXT,
         country_code=TEXT,
@@ -30,7 +35,7 @@ SCHEMAS = {
         quantity=WHOLE,
         loaded_at=MOMENT,
     ),
-    "listings": _columns(
+    "listings": columns(
         id=WHOLE,
         listing_id=TEXT,
         product_id=WHOLE,
@@ -38,7 +43,7 @@ SCHEMAS = {
         listing_mp_page_id=TEXT,
         listing_mp_primary_id=TEXT,
     ),
-    "listing_prices": _columns(
+    "listing_prices": columns(
         l_id=WHOLE,
         marketplace_id=WHOLE,
         country_code=TEXT,
@@ -46,17 +51,17 @@ SCHEMAS = {
         seller_id=WHOLE,
         account_id=TEXT,
     ),
-    "products": _columns(
+    "products": columns(
         id=WHOLE, master_id=TEXT, product_name=TEXT, partner_id=WHOLE, partner_name=TEXT
     ),
-    "brand_hierarchy": _columns(
+    "brand_hierarchy": columns(
         id=WHOLE,
         catalog_brand_id=WHOLE,
         catalog_brand=TEXT,
         is_terminal_level=FLAG,
         parent_id=WHOLE,
     ),
-    "brand_assignments": _columns(
+    "brand_assignments": columns(
         vendor_id=WHOLE,
         country_code=TEXT,
         ecommerce_manager=TEXT,
@@ -64,11 +69,11 @@ SCHEMAS = {
         director_of_ecommerce=TEXT,
         director_of_ecommerce_email=TEXT,
     ),
-    "seller_listings": _columns(id=WHOLE, catalog_listing_id=TEXT, asin_id=WHOLE, vendor_name=TEXT),
-    "order_headers": _columns(
+    "seller_listings": columns(id=WHOLE, catalog_listing_id=TEXT, asin_id=WHOLE, vendor_name=TEXT),
+    "order_headers": columns(
         id=WHOLE, purchase_date=MOMENT, channel=TEXT, status=TEXT, updated_at=MOMENT
     ),
-    "order_items": _columns(
+    "order_items": columns(
         order_id=WHOLE,
         seller_listing_id=WHOLE,
         currency_id=WHOLE,
@@ -79,7 +84,7 @@ SCHEMAS = {
         item_promotion_discount=MONEY,
         created_at=MOMENT,
     ),
-    "demand_forecasts": _columns(
+    "demand_forecasts": columns(
         master_id=TEXT,
         marketplace_id=WHOLE,
         marketplace_name=TEXT,
@@ -93,8 +98,8 @@ SCHEMAS = {
         effective_start_date=DAY,
         effective_end_date=DAY,
     ),
-    "finance_plans": _columns(partner=TEXT, month_label=TEXT, units=RATE, scenario=TEXT),
-    "daily_inventories": _columns(
+    "finance_plans": columns(partner=TEXT, month_label=TEXT, units=RATE, scenario=TEXT),
+    "daily_inventories": columns(
         snapshot_date=DAY,
         master_id=TEXT,
         region_code=TEXT,
@@ -105,20 +110,70 @@ SCHEMAS = {
         inventory_value_usd=MONEY,
     ),
 }
+SCHEMAS["inventory_history"] = SCHEMAS["daily_inventories"]
+
+# Columns that few jobs read. Those jobs ask for them by name, and all others run without.
+OPTIONAL_COLUMNS = {
+    "hourly_sales": ("loaded_at",),
+    "listings": ("listing_mp_page_id", "listing_mp_primary_id"),
+    "listing_prices": ("marketplace_id", "seller_id"),
+    "products": ("product_name",),
+    "brand_hierarchy": ("parent_id",),
+    "brand_assignments": tuple(SCHEMAS["brand_assignments"].names[2:]),
+    "seller_listings": ("asin_id",),
+    "order_headers": ("updated_at",),
+    "demand_forecasts": ("effective_start_date",),
+}
+_INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, WHOLE: 19}
 
 
 class SchemaError(ValueError):
-    """Input tables lack required columns or hold them in other types."""
+    """Input tables lack required columns or hold them in types that don't fit."""
 
 
-def schema_problems(table: str, found: T.StructType) -> list[str]:
-    """How `found` departs from the table's declared columns. Extra columns are no problem."""
-    types = {field.name.lower(): field.dataType for field in found}
+def check(tables: Mapping[str, tuple[T.StructType, Iterable[T.StructField]]]) -> None:
+    """Hold each table's schema against the columns required of it, and report all mismatches.
+
+    Extra columns are no problem, nor are narrower types that widen without loss.
+    """
     problems = []
-    for field in SCHEMAS[table]:
-        if field.name not in types:
-            problems.append(f"{table}.{field.name} is missing")
-        elif types[field.name] != field.dataType:
-            actual, declared = types[field.name].simpleString(), field.dataType.simpleString()
-            problems.append(f"{table}.{field.name} is {actual}, not {declared}")
-    return problems
+    for table, (found, required) in tables.items():
+        types = _types(found)
+        for field in required:
+            if field.name not in types:
+                problems.append(f"{table}.{field.name} is missing")
+            elif not _fits(types[field.name], field.dataType):
+                actual, declared = types[field.name].simpleString(), field.dataType.simpleString()
+                problems.append(f"{table}.{field.name} is {actual}, not {declared}")
+    if problems:
+        raise SchemaError("; ".join(problems))
+
+
+def widen(rows: DataFrame, declared: T.StructType) -> DataFrame:
+    """The rows, with narrower columns cast to their declared types."""
+    found = _types(rows.schema)
+    casts = {
+        name: F.col(name).cast(kind)
+        for name, kind in _types(declared).items()
+        if found.get(name, kind) != kind and _fits(found[name], kind)
+    }
+    return rows.withColumns(casts) if casts else rows
+
+
+def _types(schema: T.StructType) -> dict[str, T.DataType]:
+    return {field.name.lower(): field.dataType for field in schema}
+
+
+def _fits(found: T.DataType, declared: T.DataType) -> bool:
+    """Whether every value of one type is also a value of the other."""
+    if found in (declared, T.NullType()) or (found, declared) == (DAY, MOMENT):
+        return True
+    if isinstance(found, T.DecimalType):
+        digits, places = found.precision - found.scale, found.scale
+    elif found in _INTEGER_DIGITS:
+        digits, places = _INTEGER_DIGITS[found], 0
+    else:
+        return False
+    if isinstance(declared, T.DecimalType):
+        return digits <= declared.precision - declared.scale and places <= declared.scale
+    return declared == WHOLE and digits < _INTEGER_DIGITS[WHOLE] and not places

@@ -33,7 +33,7 @@ class Version:
     number: int = 0
     schema: dict = field(default_factory=dict)
     partition_by: str | None = None
-    # Data folders by period, which is an ISO date or `UNDATED`.
+    # Data folders by period, which is an ISO date, a bucket's number or `UNDATED`.
     folders: dict[str, list[str]] = field(default_factory=dict)
     changed_periods: list[str] = field(default_factory=list)
     batches: list[Batch] = field(default_factory=list)
@@ -42,16 +42,24 @@ class Version:
 class StoredTable:
     """A table in `folder`, on any file system that Spark can reach.
 
-    `partition_by` is a date expression over the table's columns, such as the month of a day. Its
-    values are the table's periods, the unit of reading and replacing; the calendar bounds their
-    number. A write that names its `batch` is skipped if the table already holds that batch.
+    `partition_by` is an expression with a bounded number of values, such as the month of a day or
+    the bucket of a key. These are the table's periods, the unit of reading and replacing. Within
+    one, files are sorted by the column `sort_by`. A write that names its `batch` is skipped if the
+    table already holds that batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.partition_by = partition_by
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self.sort_by = sort_by
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def version(self) -> Version:
@@ -73,6 +81,10 @@ class StoredTable:
         """Whether anything has been committed, even no rows."""
         return self._files.exists(self._commit_file(1))
 
+    def sees(self, path: str) -> bool:
+        """Whether a path exists on the table's file system."""
+        return self._files.exists(self._path(path))
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been committed."""
         return batch is not None and batch in self.version().batches
@@ -113,13 +125,11 @@ class StoredTable:
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
-        affected: Callable[[DataFrame], Iterable[str]] | None = None,
     ) -> None:
         """Fold `changes`, which already have the table's grain, into the stored rows.
 
         `combine` brings stored and new rows together back to that grain. It sees only the periods
-        that the changes fall in, and those that `affected` names for rows that can move between
-        periods; all others stay untouched.
+        that the changes fall in; all others stay untouched.
         """
         base = self.version()
         if not base.number:
@@ -127,14 +137,14 @@ class StoredTable:
         elif batch not in base.batches:
             if self.partition_by is not None:
                 changes = materialize(changes)
-            periods = {*self.periods_of(changes), *(affected(changes) if affected else ())}
+            periods = self.periods_of(changes)
             self._replace(base, combine(self.read(periods).unionByName(changes)), batch, periods)
 
     def compact(self) -> None:
         """Rewrite the periods that appends have spread over several folders."""
         base = self.version()
         if scattered := [period for period, paths in base.folders.items() if len(paths) > 1]:
-            writer = StoredTable(self.spark, self.folder, base.partition_by)
+            writer = StoredTable(self.spark, self.folder, base.partition_by, self.sort_by)
             writer._replace(base, self.read(scattered), None, scattered)
 
     def unused_folders(self) -> list[str]:
@@ -163,8 +173,10 @@ class StoredTable:
             rows.write.parquet(f"{self.folder}/{target}")
             return {UNDATED: [target]}
         # Rebalancing gives each period a few full-sized files, and splits a large one over tasks.
-        clustered = rows.selectExpr("*", self._period).hint("rebalance", PERIOD_COLUMN)
-        clustered.write.partitionBy(PERIOD_COLUMN).parquet(f"{self.folder}/{target}")
+        order = [PERIOD_COLUMN, self.sort_by] if self.sort_by else [PERIOD_COLUMN]
+        clustered = rows.selectExpr("*", self._period).hint("rebalance", *order)
+        writer = clustered.sortWithinPartitions(order).write.partitionBy(PERIOD_COLUMN)
+        writer.parquet(f"{self.folder}/{target}")
         prefix = f"{PERIOD_COLUMN}="
         names = [name for name in self._list(target) if name.startswith(prefix)]
         return {name.removeprefix(prefix): [f"{target}/{name}"] for name in names}

@@ -1,15 +1,23 @@
-"""The raw tables, each a Parquet file or folder named `<table>.parquet` in one data folder."""
+"""Opening the raw tables.
+
+In a data folder, a table is a Parquet file or folder named `<table>.parquet`, or a stored table
+named `<table>` that a load, an import or a daily close has written.
+"""
 
 from __future__ import annotations
 
-import os
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
-import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 
-from brandledger.sources.schemas import SCHEMAS, SchemaError, schema_problems
+from brandledger.functions.dates import day_of, period_of
+from brandledger.operators.timespans import DAY_SUFFIX
+from brandledger.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, check, widen
+from brandledger.sources.stored_table import StoredTable
+from brandledger.sources.workspace import concurrently
 
 # The tables that lead from a sale to its item, to its brand and to the brand's managers.
 ITEM_SALES = ("hourly_sales", "listings", "products")
@@ -18,42 +26,64 @@ BRAND_SALES = ("hourly_sales", *BRAND_CATALOG)
 MANAGED_CATALOG = (*BRAND_CATALOG, "brand_assignments")
 # The tables that lead from an order to its lines' vendors and brand owners.
 ORDERS = ("order_headers", "order_items")
+ORDER_STATES = ("order_headers.updated_at", "order_items")
 SELLER_CATALOG = ("seller_listings", "listings", "products")
 # The tables that lead from an item to its brand.
 ITEM_BRANDS = ("products", "brand_hierarchy")
+# The forecast with the days on which each version was in force.
+FORECAST_VERSIONS = "demand_forecasts.effective_start_date"
+# The timestamp by which each fact table is dated.
+MOMENTS = {
+    "hourly_sales": "order_date",
+    "order_headers": "purchase_date",
+    "order_items": "created_at",
+}
+# The date column by which each large table is best stored.
+DAY_COLUMNS = {table: moment + DAY_SUFFIX for table, moment in MOMENTS.items()} | {
+    "demand_forecasts": "week_start",
+    "daily_inventories": "snapshot_date",
+}
 
 
 class Tables:
-    """Raw tables by name, all checked against their declared columns before any is used.
+    """Raw tables by name, all checked and widened to their declared types before any is used.
 
     Batch jobs accept it in place of a data folder, so they can read a catalog or any other
     format: `Tables(listings=spark.table("shop.listings"), ...)`.
     """
 
     def __init__(self, **frames: DataFrame) -> None:
-        problems = [p for name, rows in frames.items() for p in schema_problems(name, rows.schema)]
-        if problems:
-            raise SchemaError("; ".join(problems))
-        vars(self).update(frames)
+        _check(frames)
+        vars(self).update({name: widen(rows, SCHEMAS[name]) for name, rows in frames.items()})
 
     def __getattr__(self, name: str) -> DataFrame:
         raise AttributeError(f"table {name} is not among those opened: {', '.join(vars(self))}")
 
 
-type Source = str | Tables
+# Of several data folders, the first that has a table supplies it.
+type Source = str | Sequence[str] | Tables
 
 
 def open_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
-    """Open the named tables, or raise a `SchemaError` that lists every mismatch in them."""
+    """Open the named tables, or raise a `SchemaError` that lists every mismatch in them.
+
+    A name like `hourly_sales.loaded_at` also demands that optional column of the table.
+    """
+    tables = list(dict.fromkeys(name.partition(".")[0] for name in names))
     if isinstance(source, Tables):
-        return Tables(**{name: getattr(source, name) for name in names})
-    return Tables(**{name: _read(spark, source, name) for name in dict.fromkeys(names)})
+        frames = [getattr(source, table) for table in tables]
+    else:
+        # Spark runs a small job to find each schema.
+        frames = concurrently(spark, *(partial(_read, spark, source, table) for table in tables))
+    _check(opened := dict(zip(tables, frames)), names)
+    return Tables(**opened)
 
 
 def open_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
-    """The table's files as a stream with the declared columns, after checking those."""
+    """The table's files as a stream with the declared columns, checked as by `open_tables`."""
+    table = name.partition(".")[0]
     try:
-        open_tables(spark, data_dir, name)
+        _check({table: spark.read.parquet(f"{data_dir}/{table}.parquet")}, [name])
     except AnalysisException as error:
         # A folder that still awaits its first file has nothing to check.
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
@@ -66,14 +96,47 @@ def open_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int)
         "basePath": data_dir,
     }
     # As a pattern, the path may name a single file as well as a folder that files arrive in.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    stream = spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
-    return stream.select(SCHEMAS[name].names)
+    pattern = f"{data_dir}/{{{table}.parquet}}"
+    stream = spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
+    return stream.select(SCHEMAS[table].names)
+
+
+def locate(spark: SparkSession, folders: str | Sequence[str], table: str) -> StoredTable | str:
+    """The stored table or else the Parquet path that supplies `table`."""
+    for folder in [folders] if isinstance(folders, str) else folders:
+        stored, path = StoredTable(spark, f"{folder}/{table}"), f"{folder}/{table}.parquet"
+        if stored.exists():
+            return stored
+        if stored.sees(path):
+            break
+    return path
+
+
+def fact_table(spark: SparkSession, folder: str, table: str, period: str) -> StoredTable:
+    """Where `open_tables` finds a stored table. A large one has periods, and is sorted by day."""
+    day = DAY_COLUMNS.get(table)
+    return StoredTable(spark, f"{folder}/{table}", day and period_of(day, period), sort_by=day)
+
+
+def with_utc_day(rows: DataFrame, table: str) -> DataFrame:
+    """Add the date column by which jobs skip the other days of a fact table, if it needs one."""
+    if table not in MOMENTS:
+        return rows
+    return rows.withColumn(DAY_COLUMNS[table], F.expr(day_of(MOMENTS[table])))
+
+
+def _read(spark: SparkSession, folders: str | Sequence[str], table: str) -> DataFrame:
+    place = locate(spark, folders, table)
+    return spark.read.parquet(place) if isinstance(place, str) else place.read()
+
 
+def _check(frames: Mapping[str, DataFrame], wanted: Collection[str] = ()) -> None:
+    def is_required(table: str, column: str) -> bool:
+        return column not in OPTIONAL_COLUMNS.get(table, ()) or f"{table}.{column}" in wanted
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = f"{data_dir}/{name}.parquet"
-    # Spark runs a job to discover a schema; a mounted file's own footer can confirm it for free.
-    if os.path.isfile(path) and pq.read_schema(path).equals(to_arrow_schema(SCHEMAS[name])):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spark.read.parquet(path)
+    check(
+        {
+            table: (rows.schema, [field for field in SCHEMAS[table] if is_required(table, field.name)])
+            for table, rows in frames.items()
+        }
+    )

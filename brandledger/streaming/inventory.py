@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.operators import inventory
+from brandledger.plans.loads import keyed_table
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import open_stream
 from brandledger.sources.workspace import output_folder
 from brandledger.streaming.runner import catch_up
@@ -20,7 +20,8 @@ def stream_latest_inventory(
     Rows dated after the reporting day wait in the table, summed by day, until a later run's
     reporting day reaches them.
     """
-    stock = StoredTable(spark, f"{output_folder(spark, output_dir)}/latest_inventory")
+    folder = output_folder(spark, output_dir)
+    stock = keyed_table(spark, f"{folder}/latest_inventory", "master_id", settings)
 
     def condense(amounts: DataFrame) -> DataFrame:
         return inventory.last_known_stock(amounts, settings.as_of)

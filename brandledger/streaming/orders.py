@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandledger.functions.dates import day_of
 from brandledger.operators import orders
-from brandledger.operators.grouping import stack, within_key_range
-from brandledger.plans.loads import apply_order_states, current_orders_table, merged_table
+from brandledger.operators.grouping import near_keys, stack
+from brandledger.plans import loads
 from brandledger.plans.orders import reported_orders, reported_sellers
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import SELLER_CATALOG, open_stream, open_tables
-from brandledger.sources.workspace import materialize, output_folder
+from brandledger.sources.workspace import concurrently, materialize, output_folder
 from brandledger.streaming.runner import catch_up
 
 
@@ -21,27 +22,39 @@ def stream_daily_cancellations(
 ) -> DataFrame:
     """Keep the cancellations report current from headers and lines, whichever arrives first.
 
-    Both are logged as they come. A header and a line are added to the report in the batch that
-    brings the later of the two: new headers meet all lines, and older headers the new lines.
+    Both are logged by bucket of order id. A header and a line are added to the report in the batch
+    that brings the later of the two: new headers meet all lines, and older headers the new lines.
     """
     weights = materialize(reported_sellers(open_tables(spark, data_dir, *SELLER_CATALOG), settings))
     folder = output_folder(spark, output_dir)
-    log = StoredTable(spark, f"{folder}/cancellation_arrivals")
-    report = merged_table(spark, f"{folder}/cancellations", "order_date_pst", settings)
+    header_log, line_log = (
+        StoredTable(spark, f"{folder}/{name}", loads.order_bucket("order_id", settings))
+        for name in ("cancellation_headers", "cancellation_lines")
+    )
+    report = loads.merged_table(spark, f"{folder}/cancellations", "order_date_pst", settings)
     headers = reported_orders(_feed(spark, data_dir, "order_headers", settings), settings)
     lines = orders.restore_ordered_values(_feed(spark, data_dir, "order_items", settings))
 
-    def pairs(with_headers: DataFrame, with_lines: DataFrame) -> DataFrame:
-        found = with_lines.where("NOT is_header").select(lines.columns)
-        return with_headers.where("is_header").select(headers.columns).join(found, "order_id")
+    def earlier(log: StoredTable, partners: DataFrame, batch: int) -> DataFrame:
+        logged = log.read(log.periods_of(partners)).where(f"batch < {batch}")
+        return near_keys(logged.drop("batch"), partners, "order_id")
 
     def add_arrivals(rows: DataFrame, batch: int) -> None:
-        log.append(rows.withColumn("batch", F.lit(batch)), batch)
-        new = log.read().where(f"batch = {batch}")
-        completed = pairs(new, new)
+        rows = materialize(rows)
+        new_headers = rows.where("is_header").select(headers.columns)
+        new_lines = rows.where("NOT is_header").select(lines.columns)
+        concurrently(
+            spark,
+            lambda: header_log.append(new_headers.withColumn("batch", F.lit(batch)), batch),
+            lambda: line_log.append(new_lines.withColumn("batch", F.lit(batch)), batch),
+        )
+        completed = new_headers.join(new_lines, "order_id")
         if batch > 0:
-            older = within_key_range(log.read().where(f"batch < {batch}"), new, "order_id")
-            completed = stack(pairs(new, stack(new, older)), pairs(older, new))
+            completed = stack(
+                completed,
+                new_headers.join(earlier(line_log, new_headers, batch), "order_id"),
+                new_lines.join(earlier(header_log, new_lines, batch), "order_id"),
+            )
         changes = orders.order_status_rollup(completed, weights)
         report.merge(changes, orders.add_up_status_totals, batch)
 
@@ -56,16 +69,17 @@ def stream_deduplicate_order_items(
 ) -> DataFrame:
     """Keep a table with each order line once, however often and late the feed delivers it again.
 
-    Copies agree on when they were recorded, so a batch is compared only with its own periods.
+    Copies agree on when they were recorded, so a batch is compared only with its own days.
     """
     folder = output_folder(spark, output_dir)
-    table = merged_table(spark, f"{folder}/unique_order_items", "created_at", settings)
+    table = StoredTable(spark, f"{folder}/unique_order_items", day_of("created_at"))
 
     def add_lines(rows: DataFrame, batch: int) -> None:
         new = rows.distinct()
         if table.exists():
             new = materialize(new)
-            seen = table.read(table.periods_of(new))
+            days = table.read(table.periods_of(new))
+            seen = stack(near_keys(days, new, "order_id"), days.where("order_id IS NULL"))
             is_copy = [new[name].eqNullSafe(seen[name]) for name in new.columns]
             new = new.join(seen, is_copy, "left_anti")
         table.append(new, batch)
@@ -79,19 +93,21 @@ def stream_open_order_backlog(
     """Track how many orders wait for shipment per channel and purchase day, as states change.
 
     A new state can withdraw a day's oldest open order, which no running total could undo. So the
-    periods whose orders changed are counted afresh from the stored current states.
+    buckets whose orders changed are counted afresh from the stored current states.
     """
     folder = f"{output_folder(spark, output_dir)}/open_order_backlog"
-    states = current_orders_table(spark, folder, settings)
-    backlog = merged_table(spark, f"{folder}/counts", "order_date_pst", settings)
+    states = loads.current_orders_table(spark, folder, settings)
+    backlog = StoredTable(spark, f"{folder}/counts", "bucket")
 
     def add_states(rows: DataFrame, batch: int) -> None:
-        apply_order_states(states, rows, batch)
-        periods = states.version().changed_periods
-        counts = orders.open_order_backlog(states.read(periods), settings.time_zone)
-        backlog.replace(counts, batch, periods)
-
-    return catch_up(_feed(spark, data_dir, "order_headers", settings), backlog, add_states)
+        loads.apply_order_states(states, rows, batch)
+        buckets = states.version().changed_periods
+        current = states.read(buckets)
+        counts = orders.open_order_backlog(current, settings.time_zone, bucket=states.partition_by)
+        backlog.replace(counts, batch, buckets)
+
+    feed = _feed(spark, data_dir, "order_headers.updated_at", settings)
+    return orders.add_up_backlog(catch_up(feed, backlog, add_states))
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str, settings: Settings) -> DataFrame:

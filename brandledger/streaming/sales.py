@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brandledger.functions.expressions import named
 from brandledger.operators import arrivals, catalog, sales
 from brandledger.plans import inputs
-from brandledger.plans.loads import merged_table
+from brandledger.plans.loads import keyed_table, merged_table
 from brandledger.plans.sell_through import home_sales_since
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.stored_table import StoredTable
@@ -65,17 +65,13 @@ def stream_selling_spells(
 ) -> DataFrame:
     """Track each listing's unbroken spells of selling, to spot listings that have gone quiet."""
     folder = output_folder(spark, output_dir)
-    spells = merged_table(spark, f"{folder}/selling_spells", "last_sale", settings)
+    spells = keyed_table(spark, f"{folder}/selling_spells", "listing_id", settings)
 
-    def within_reach(new: DataFrame) -> list[str]:
-        """The periods in which a spell may have ended and still be continued by a new sale."""
-        ends = new.selectExpr(f"first_sale - INTERVAL {gap_days:d} days AS last_sale")
-        earliest = min(spells.periods_of(ends), default=None)
-        return [period for period in spells.version().folders if earliest and period >= earliest]
+    def join_up(rows: DataFrame) -> DataFrame:
+        return arrivals.merge_spells(rows, gap_days)
 
     def add_sales(rows: DataFrame, batch: int) -> None:
-        new = arrivals.merge_spells(rows, gap_days)
-        spells.merge(new, lambda both: arrivals.merge_spells(both, gap_days), batch, within_reach)
+        spells.merge(join_up(rows), join_up, batch)
 
     feed = arrivals.single_sale_spells(_feed(spark, data_dir, settings))
     return catch_up(feed, spells, add_sales)
@@ -89,8 +85,8 @@ def stream_late_sales(
     One row per day and country is small at any scale, so these totals are a streaming aggregation
     in Spark's own state store. The late rows go to a Parquet folder through Spark's file sink.
     """
-    folder = output_folder(spark, output_dir)
-    lateness = arrivals.lateness(_feed(small_state_session(spark), data_dir, settings))
+    folder, timed = output_folder(spark, output_dir), "hourly_sales.loaded_at"
+    lateness = arrivals.lateness(_feed(small_state_session(spark), data_dir, settings, timed))
     totals = StoredTable(spark, f"{folder}/sales_lateness")
 
     def latest_totals(both: DataFrame) -> DataFrame:
@@ -117,5 +113,7 @@ def stream_late_sales(
     return result
 
 
-def _feed(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return open_stream(spark, data_dir, "hourly_sales", settings.stream_batch_bytes)
+def _feed(
+    spark: SparkSession, data_dir: str, settings: Settings, name: str = "hourly_sales"
+) -> DataFrame:
+    return open_stream(spark, data_dir, name, settings.stream_batch_bytes)
