@@ -37,6 +37,12 @@ def restrict_marketplaces(forecasts: DataFrame, allowed: Sequence[str]) -> DataF
     return forecasts.where(one_of("marketplace_name", allowed))
 
 
+def with_region(forecasts: DataFrame, home_country: str) -> DataFrame:
+    """Add the `region_code` that serves each marketplace: the code its name ends in, or else home."""
+    code = "regexp_substr(marketplace_name, '(?<=-)[A-Z]{2}$')"
+    return forecasts.select("*", *named(region_code=f"coalesce({code}, {literal(home_country)})"))
+
+
 def resolve_current_forecast(forecasts: DataFrame, allowed: Sequence[str]) -> DataFrame:
     """Every open version in an allowed marketplace, with its three parts and `weekly_units`."""
     return restrict_marketplaces(forecasts.where(IS_OPEN), allowed).select(

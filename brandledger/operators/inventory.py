@@ -30,7 +30,7 @@ IS_OWNED = (
 )
 # What is really awaited from a supplier, without the look-alikes that the loose pattern catches.
 IS_INBOUND = (
-    f"({matches('stock_condition', '(?i)^on.order')}"
+    f"(is_virtual IS NOT TRUE AND {matches('stock_condition', '(?i)^on.order')}"
     f" AND NOT {matches('subsidiary_entity', NOT_OWNED_PATTERN)})"
 )
 ITEM_REGION = ["master_id", "region_code"]
@@ -49,6 +49,15 @@ def latest_snapshot(inventory: DataFrame, regions: Sequence[str], as_of: date) -
     return known.where(F.col("snapshot_date") == known.selectExpr("max(snapshot_date)").scalar())
 
 
+def latest_regional_snapshots(inventory: DataFrame, as_of: date) -> DataFrame:
+    """Every region's rows of its own latest date up to `as_of`."""
+    known = inventory.where(f"snapshot_date <= {literal(as_of)}")
+    latest = known.groupBy("region_code").agg(*named(snapshot_date="max(snapshot_date)"))
+    # The calendar bounds these dates. As constants, they let the scan skip all other days.
+    days = [day for (day,) in latest.select("snapshot_date").distinct().collect()]
+    return known.where(F.col("snapshot_date").isin(days)).join(latest, latest.columns)
+
+
 def owned_inventory(snapshot: DataFrame, brand_map: DataFrame) -> DataFrame:
     """The owned stock rows, once per row of their item's brand map."""
     place, amounts = ["snapshot_date", *ITEM_REGION], ["quantity", "inventory_value_usd"]
@@ -100,26 +109,64 @@ def item_weeks_of_supply(snapshot: DataFrame, demand: DataFrame, weeks: int) ->
 def replenishment_needs(
     snapshot: DataFrame, demand: DataFrame, errors: DataFrame, weeks: int, service_level: float
 ) -> DataFrame:
-    """The units to order so that each item meets `weeks` of demand with chance `service_level`.
+    """The units to order so that each item meets a region's demand with chance `service_level`.
 
-    `errors` has each item's `weekly_error`. The weeks' errors are taken as independent and normal,
-    so the safety stock grows with the square root of their number.
+    `demand` has `weeks` of `weekly_units` by `region_code`, and `errors` each item's `weekly_error`.
+    Errors are taken as independent and normal, so their variance grows with the number of weeks and
+    falls to the regions by their share of the demand.
     """
     margin = NormalDist().inv_cdf(service_level) * math.sqrt(weeks)
-    position = named(
-        owned_units=total("quantity", IS_OWNED),
-        inbound_units=total("quantity", IS_INBOUND),
-        forecast_units=rate(total("weekly_units")),
-        safety_units=f"{literal(margin)} * {total('weekly_error')}",
-    )
+    position = {
+        "owned_units": total("quantity", IS_OWNED),
+        "inbound_units": total("quantity", IS_INBOUND),
+        "forecast_units": rate(total("weekly_units")),
+    }
+    share = ratio("forecast_units", "sum(forecast_units) OVER (PARTITION BY master_id)")
+    safety = f"{literal(margin)} * zeroifnull(weekly_error) * sqrt({share})"
     shortfall = "ceil(forecast_units - owned_units - inbound_units + safety_units)"
     return (
-        stack(snapshot, demand.select("master_id", "weekly_units"), errors)
+        stack(snapshot, demand.select(*ITEM_REGION, "weekly_units"))
         .where("master_id IS NOT NULL")
-        .groupBy("master_id")
-        .agg(*position)
+        .groupBy(ITEM_REGION)
+        .agg(*named(**position))
+        .where("forecast_units > 0")
+        .join(errors, "master_id", "left")
+        .select(*ITEM_REGION, *position, *named(safety_units=safety))
         .select("*", *named(order_units=shortfall))
-        .where("forecast_units > 0 AND order_units > 0")
+        .where("order_units > 0")
+    )
+
+
+def stock_ages(inventory: DataFrame) -> DataFrame:
+    """The lots that each item's last known owned stock in a region consists of, oldest out first.
+
+    The first level and every rise is a lot. What is left must be the latest receipts, so a lot keeps
+    whatever of the last level the later lots don't explain, and no day-by-day queue is needed.
+    """
+    item = "PARTITION BY master_id, region_code ORDER BY received_on DESC"
+    later = f"{item} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    history = named(
+        previous=f"lead(level) OVER ({item})",
+        last_seen=f"first(received_on) OVER ({item})",
+        last_level=f"first(level) OVER ({item})",
+        last_value=f"first(value) OVER ({item})",
+    )
+    unexplained = f"last_level - zeroifnull(sum(received_units) OVER ({later}))"
+    standing = named(
+        is_opening="previous IS NULL",
+        age_days="datediff(last_seen, received_on)",
+        remaining_value_usd=ratio("double(last_value) * remaining_units", "last_level"),
+    )
+    return (
+        inventory.where(f"{HAS_KEY} AND {IS_OWNED} AND quantity IS NOT NULL")
+        .groupBy(*ITEM_REGION, *named(received_on="snapshot_date"))
+        .agg(*named(level="greatest(sum(quantity), 0)", value=total("inventory_value_usd")))
+        .select("*", *history)
+        .selectExpr("*", "level - zeroifnull(previous) AS received_units")
+        .where("received_units > 0")
+        .selectExpr("*", f"least(received_units, {unexplained}) AS remaining_units")
+        .where("remaining_units > 0")
+        .select(*ITEM_REGION, "received_on", "last_seen", "received_units", "remaining_units", *standing)
     )
 
 
@@ -228,15 +275,20 @@ def fill_calendar(inventory: DataFrame, days: Period) -> DataFrame:
     )
 
 
-def load_calendar(inventory: DataFrame, days: Period) -> DataFrame:
-    """Rows and items per region and day, beside the items of that region's previous load."""
-    counts = {"row_count": "count(*)", "item_count": "count(DISTINCT master_id)"}
-    with_eve = Period(days.first - DAY, days.last)
+def load_counts(inventory: DataFrame) -> DataFrame:
+    """The rows and distinct items of each region and day."""
+    return inventory.groupBy("region_code", "snapshot_date").agg(
+        *named(row_count="count(*)", item_count="count(DISTINCT master_id)")
+    )
+
+
+def load_calendar(daily_counts: DataFrame, days: Period) -> DataFrame:
+    """The `load_counts` on each of `days`, beside the items of that region's previous load."""
+    counts, with_eve = ("row_count", "item_count"), Period(days.first - DAY, days.last)
     # The latest load before the calendar is filed under its eve, where the first days look for it.
     filed_under = f"greatest(loaded_on, {literal(with_eve.first)})"
     loads = (
-        inventory.groupBy("region_code", *named(loaded_on="snapshot_date"))
-        .agg(*named(**counts))
+        daily_counts.withColumnRenamed("snapshot_date", "loaded_on")
         .groupBy("region_code", *named(snapshot_date=filed_under))
         .agg(*named(**{name: f"max_by({name}, loaded_on)" for name in counts}))
     )

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brandledger.functions.amounts import money
 from brandledger.functions.dates import month_of
 from brandledger.functions.expressions import literal, named
 from brandledger.functions.periods import ReportingCalendar
-from brandledger.operators.grouping import count_copies, with_group_totals
+from brandledger.operators.grouping import count_copies, with_group_totals, with_running_totals
 from brandledger.operators.orders import ORDERED_PRICE
 
 # 2**14 registers give a standard error of 0.8%, and small counts almost exactly.
 SKETCH_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+PERCENTILES = (50, 90, 99)
 IS_PLACED_SALE = "quantity > 0 AND listing_id IS NOT NULL AND country_code IS NOT NULL"
 
 
@@ -53,15 +52,24 @@ def heavy_listings(sales: DataFrame, one_in: int) -> DataFrame:
 
 
 def order_value_quantiles(items: DataFrame) -> DataFrame:
-    """Estimated quantiles of the value per order, by currency and month of its first line."""
-    fractions = ", ".join(map(literal, QUANTILES.values()))
-    summary = f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY})"
-    estimates = {name: money(f"{summary}[{index}]") for index, name in enumerate(QUANTILES)}
-    return (
+    """Quantiles of the value per order, by currency and month of its first line.
+
+    Spark's sketch works in doubles, which can't hold every amount. Orders crowd on few prices, so
+    a count per distinct value is a summary nearly as small, and gives exact answers.
+    """
+    values = (
         items.where("order_id IS NOT NULL AND created_at IS NOT NULL")
         .groupBy("order_id", "currency_id")
         .agg(*named(value=f"sum({ORDERED_PRICE})", month_start=month_of("min(created_at)")))
         .where("value IS NOT NULL")
-        .groupBy("currency_id", "month_start")
-        .agg(*named(order_count="count(*)", **estimates))
+    )
+    histogram = count_copies(values, "orders", "struct(currency_id, month_start) AS cell", "value")
+    quantiles = {
+        f"p{n}": money(f"min(value) FILTER (WHERE 100 * orders_so_far >= {n} * orders_total)")
+        for n in PERCENTILES
+    }
+    return (
+        with_running_totals(histogram, ["cell"], [F.col("value")], orders="orders")
+        .groupBy("cell.currency_id", "cell.month_start")
+        .agg(*named(order_count="sum(orders)", **quantiles))
     )

@@ -77,12 +77,15 @@ def revenue_bridge(changes: DataFrame) -> DataFrame:
 
 
 def return_rates(monthly: DataFrame) -> DataFrame:
-    """Gross sales and returns per month and brand, from totals that are split by `is_return`."""
+    """Gross sales and returns per month and brand.
+
+    Money can go back without goods, so units are split by `is_return` and revenue by `is_refund`.
+    """
     sums = named(
         gross_units=total("units", "NOT is_return"),
         returned_units=total("-units", "is_return"),
-        gross_rev=total("revenue", "NOT is_return"),
-        refunded_rev=total("-revenue", "is_return"),
+        gross_rev=total("revenue", "NOT is_refund"),
+        refunded_rev=total("-revenue", "is_refund"),
     )
     share = named(return_rate=ratio("returned_units", "gross_units"))
     return monthly.groupBy("month_start", "catalog_brand").agg(*sums).select("*", *share)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.functions.dates import day_of
 from brandledger.functions.periods import DAY, WEEKS_PER_YEAR, Period
-from brandledger.operators import backtest, catalog, inventory, sales
+from brandledger.operators import backtest, catalog, forecast, inventory, sales
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.tables import ITEM_BRANDS, ITEM_SALES, Source, open_tables
@@ -58,14 +58,28 @@ def replenishment_needs(
     *,
     service_level: float = 0.95,
 ) -> DataFrame:
-    """The items whose owned and inbound stock won't safely cover the horizon, and what to order."""
+    """The items whose owned and inbound stock won't safely cover the horizon, and what to order.
+
+    Each region's own latest snapshot is held against the demand of the marketplaces it serves.
+    """
     tables = open_tables(spark, source, "daily_inventories", "demand_forecasts", *ITEM_SALES)
-    stock, demand = _stock_and_demand(spark, tables, settings)
+    stock = inventory.latest_regional_snapshots(tables.daily_inventories, settings.as_of)
+    horizon = inputs.current_forecast(tables, settings, settings.calendar.horizon)
+    demand = forecast.with_region(horizon, settings.home_country)
     errors = backtest.typical_error(*inputs.forecasts_and_actuals(tables, settings))
     weeks = settings.horizon_weeks
     return inventory.replenishment_needs(stock, demand, errors, weeks, service_level)
 
 
+def inventory_aging(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How long each lot of owned stock has lain and what it is worth, to find aged stock."""
+    tables = open_tables(spark, source, "daily_inventories", "inventory_history")
+    stock = inputs.stock_with_archive(tables)
+    return inventory.stock_ages(inventory.in_regions(stock, settings.regions, settings.as_of))
+
+
 def stockout_episodes(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

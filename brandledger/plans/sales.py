@@ -126,7 +126,11 @@ def brand_return_rates(
 ) -> DataFrame:
     """Each brand's monthly gross sales and returns, which all other reports show only netted."""
     tables = open_tables(spark, source, *BRAND_SALES)
-    grain = {"month_start": month_of("order_date"), "is_return": "coalesce(quantity < 0, false)"}
+    grain = {
+        "month_start": month_of("order_date"),
+        "is_return": "coalesce(quantity < 0, false)",
+        "is_refund": "coalesce(converted_revenue < 0, false)",
+    }
     return trends.return_rates(inputs.brand_sales(tables, settings, **grain))
 
 
@@ -137,7 +141,7 @@ def weekly_restatements(
 
     Each week's scorecard is taken to have had all loads through the reporting day's weekday.
     """
-    tables = open_tables(spark, source, *BRAND_SALES)
+    tables = open_tables(spark, source, *BRAND_SALES, "hourly_sales.loaded_at")
     calendar = settings.calendar
     week = calendar.week_of("order_date")
     reported_on = f"date_add({week}, {(settings.as_of - calendar.last_week.first).days})"

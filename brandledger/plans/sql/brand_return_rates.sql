@@ -4,8 +4,8 @@ SELECT
     catalog_brand,
     sum(greatest(quantity, 0))::BIGINT AS gross_units,
     -sum(least(quantity, 0))::BIGINT AS returned_units,
-    ifnull(sum(converted_revenue) FILTER (ifnull(quantity, 0) >= 0), 0) AS gross_rev,
-    -ifnull(sum(converted_revenue) FILTER (quantity < 0), 0) AS refunded_rev,
+    sum(greatest(converted_revenue, 0)) AS gross_rev,
+    -sum(least(converted_revenue, 0)) AS refunded_rev,
     returned_units / nullif(gross_units, 0) AS return_rate
 FROM attribute_sales
 GROUP BY month_start, catalog_brand

@@ -1,10 +1,26 @@
--- uses: item_weeks_of_supply, stock_rows, past_forecasts
-WITH inbound AS (
-    SELECT master_id, sum(quantity) AS units
-    FROM stock_rows
-    WHERE is_latest AND lower(stock_condition) LIKE 'on_order%'
-        AND NOT regexp_matches(subsidiary_entity, 'no.*ownership', 'is')
-    GROUP BY master_id
+-- uses: resolve_current_forecast, stock_rows, past_forecasts
+WITH stock AS (
+    SELECT
+        master_id, region_code,
+        sum(quantity) FILTER (is_owned) AS owned,
+        sum(quantity) FILTER (
+            lower(stock_condition) LIKE 'on_order%' AND NOT ifnull(is_virtual, false)
+            AND NOT regexp_matches(subsidiary_entity, 'no.*ownership', 'is')
+        ) AS inbound
+    FROM (
+        FROM stock_rows WHERE snapshot_date <= '2026-02-11'
+        QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY region_code)
+    )
+    GROUP BY ALL
+), demand AS (
+    SELECT
+        master_id,
+        if(marketplace_name GLOB '*-[A-Z][A-Z]', right(marketplace_name, 2), 'US') AS region_code,
+        sum(weekly_units) AS forecast_units
+    FROM resolve_current_forecast
+    WHERE master_id IS NOT NULL AND week_start BETWEEN '2026-02-15' AND '2026-05-16'
+    GROUP BY ALL
+    HAVING forecast_units > 0
 ), errors AS (
     SELECT master_id, avg(miss * miss) AS variance
     FROM (
@@ -14,12 +30,13 @@ WITH inbound AS (
     GROUP BY master_id
 )
 SELECT
-    master_id,
-    inventory_units AS owned_units,
-    ifnull(inbound.units, 0)::BIGINT AS inbound_units,
+    master_id, region_code,
+    ifnull(owned, 0)::BIGINT AS owned_units,
+    ifnull(inbound, 0)::BIGINT AS inbound_units,
     forecast_units,
     -- The standard normal distribution's 95% quantile.
-    1.6448536269514722 * sqrt(13 * ifnull(variance, 0)) AS safety_units,
+    1.6448536269514722 * sqrt(13 * ifnull(variance, 0) * share) AS safety_units,
     ceil(forecast_units - owned_units - inbound_units + safety_units)::BIGINT AS order_units
-FROM item_weeks_of_supply LEFT JOIN inbound USING (master_id) LEFT JOIN errors USING (master_id)
-WHERE forecast_units > 0 AND order_units > 0
+FROM (SELECT *, forecast_units / sum(forecast_units) OVER (PARTITION BY master_id) AS share FROM demand)
+LEFT JOIN stock USING (master_id, region_code) LEFT JOIN errors USING (master_id)
+WHERE order_units > 0
