@@ -1,15 +1,18 @@
 """A seasonal forecast of each brand's weekly units.
 
-Two forecasts are blended. One repeats the brand's own last year, scaled by its recent growth. The
+Two forecasts are blended. One repeats the brand's own earlier years, scaled by its growth since. The
 other carries its recent level along the season of all brands together, which is all there is to go
 by for a brand that is new or much changed. The more alike a brand's recent weeks are to the same
-weeks a year ago, the more its own history is trusted. How fast trust falls off is learnt by
-forecasting the last weeks of the history from those before.
+weeks of earlier years, the more its own history is trusted. How fast trust falls off is learnt by
+rehearsing the forecast from every past week that allows it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brandledger.functions.amounts import total
 from brandledger.functions.expressions import literal, named
@@ -22,7 +25,9 @@ RECENT_WEEKS = 13
 SMOOTHING = {-2: 1 / 9, -1: 2 / 9, 0: 3 / 9, 1: 2 / 9, 2: 1 / 9}
 # A brand's growth is drawn towards the market's as if it had sold this many more units a year ago.
 PRIOR_UNITS = 30
-TRUST_EXPONENTS = (0.25, 0.5, 1.0)
+# Each year counts this much of the one after it.
+YEAR_DECAY = 0.5
+TRUST_EXPONENTS = tuple(2 ** (step / 2) for step in range(-6, 5))
 
 
 def backtest_demand(weekly: DataFrame, weeks: Period, run_rate_weeks: int) -> DataFrame:
@@ -31,29 +36,35 @@ def backtest_demand(weekly: DataFrame, weeks: Period, run_rate_weeks: int) -> Da
     `weekly` has `units` per `catalog_brand` and `week_start`. Every brand with an earlier sale is
     forecast.
     """
-    lookback = weeks.week_count + WEEKS_PER_YEAR + max(RECENT_WEEKS, run_rate_weeks)
-    span = Period(weeks.first - lookback * WEEK, weeks.last)
+    ahead = weeks.week_count
+    if ahead + max(SMOOTHING) > WEEKS_PER_YEAR:
+        raise ValueError(f"last year's season can't be carried {ahead} weeks ahead")
+    weekly, is_past = materialize(weekly), f"week_start < {literal(weeks.first)}"
+    by_week = weekly.where(is_past).groupBy("week_start").agg(F.expr("sum(greatest(units, 0))"))
+    totals = dict(by_week.collect())
+    # A short history is padded with empty weeks, so that one rehearsal is always possible.
+    shortest = ahead + WEEKS_PER_YEAR + max(RECENT_WEEKS, run_rate_weeks)
+    span = Period(min([weeks.first - shortest * WEEK, *totals]), weeks.last)
+    market = [totals.get(week, 0) for week in span.week_starts()[:-ahead]]
+    now = len(market)
     series = materialize(
         as_series(weekly, ["catalog_brand"], "week_start", span.every("week"), "units")
         .where(f"first_seen < {literal(weeks.first)}")
         .selectExpr(
             "catalog_brand",
             "units",
-            f"transform(slice(units, 1, {lookback}), week -> greatest(week, 0)) AS past",
+            f"transform(slice(units, 1, {now}), week -> greatest(week, 0)) AS past",
         )
     )
-    by_week = series.selectExpr("posexplode(past) AS (week, sold)").groupBy("week").sum("sold")
-    totals = dict(by_week.collect())
-    market = f"array({', '.join(literal(totals.get(week, 0) + 1.0) for week in range(lookback))})"
-    series = series.select("*", *named(market=market))
 
-    rehearsal = _two_forecasts(series, lookback - weeks.week_count, weeks.week_count)
+    origins = [week for week in range(now - ahead) if _was_trading(market, week - WEEKS_PER_YEAR)]
+    rehearsals = _two_forecasts(series, market, [*origins, now - ahead], ahead)
     misses = [total(f"abs({_blend(exponent)} - actual_units)") for exponent in TRUST_EXPONENTS]
-    errors = rehearsal.selectExpr(*(f"round({miss})" for miss in misses)).first()
+    errors = rehearsals.selectExpr(*(f"round({miss})" for miss in misses)).first()
     _, exponent = min(zip(errors, TRUST_EXPONENTS))
 
-    run_rate = f"{_sum_before('units', lookback, run_rate_weeks)} / {run_rate_weeks}"
-    return _two_forecasts(series, lookback, weeks.week_count).select(
+    run_rate = f"{_sum_before('units', 'origin', run_rate_weeks)} / {run_rate_weeks}"
+    return _two_forecasts(series, market, [now], ahead).select(
         "catalog_brand",
         *named(week_start=f"date_add({literal(weeks.first)}, 7 * ahead)"),
         "actual_units",
@@ -61,33 +72,51 @@ def backtest_demand(weekly: DataFrame, weeks: Period, run_rate_weeks: int) -> Da
     )
 
 
-def _two_forecasts(series: DataFrame, origin: int, weeks: int) -> DataFrame:
-    """Both forecasts and the brand's `likeness` to last year, for `weeks` from index `origin`."""
-    if weeks + max(SMOOTHING) > WEEKS_PER_YEAR:
-        raise ValueError(f"last year's season can't be carried {weeks} weeks ahead")
-    year_ago = origin - WEEKS_PER_YEAR
+def _was_trading(market: Sequence[int], week: int) -> bool:
+    """Whether the history covers the recent weeks before this one, so that they show a level."""
+    return week >= RECENT_WEEKS and all(market[week - RECENT_WEEKS : week])
+
+
+def _two_forecasts(
+    series: DataFrame, market: Sequence[int], origins: Sequence[int], weeks: int
+) -> DataFrame:
+    """Both forecasts and the brand's `likeness` to earlier years, for `weeks` from each origin."""
+
+    def starting_point(origin: int) -> str:
+        last_year, *older = range(origin - WEEKS_PER_YEAR, 0, -WEEKS_PER_YEAR)
+        years = [last_year, *(week for week in older if _was_trading(market, week))]
+        return f"({origin}, array({', '.join(map(str, years))}))"
+
+    def over_years(value: str) -> str:
+        """The weighted mean of a value at `echo`, the origin's week in each earlier year."""
+        weight = f"pow({literal(YEAR_DECAY)}, (origin - echo) / {WEEKS_PER_YEAR})"
+        sums = (f"aggregate(years, 0D, (s, echo) -> s + {weight} * ({x}))" for x in (value, "1"))
+        return " / ".join(sums)
 
     def season(history: str) -> str:
-        return " + ".join(
-            f"{literal(weight)} * {history}[ahead + {year_ago + offset}]"
-            for offset, weight in SMOOTHING.items()
-        )
+        terms = (f"{literal(w)} * {history}[echo + ahead + {n}]" for n, w in SMOOTHING.items())
+        return over_years(" + ".join(terms))
 
     levels = named(
-        now=_sum_before("past", origin, RECENT_WEEKS),
-        before=_sum_before("past", year_ago, RECENT_WEEKS),
-        market_now=_sum_before("market", origin, RECENT_WEEKS),
-        market_before=_sum_before("market", year_ago, RECENT_WEEKS),
+        now=_sum_before("past", "origin", RECENT_WEEKS),
+        before=over_years(_sum_before("past", "echo", RECENT_WEEKS)),
+        market_now=_sum_before("market", "origin", RECENT_WEEKS),
+        market_before=over_years(_sum_before("market", "echo", RECENT_WEEKS)),
     )
     growth = f"(now + {PRIOR_UNITS} * market_now / market_before) / (before + {PRIOR_UNITS})"
     forecasts = named(
-        actual_units=f"units[ahead + {origin}]",
-        by_own_season=f"({season('past')}) * {growth}",
-        by_market_season=f"({season('market')}) * now / market_before",
+        actual_units="units[origin + ahead]",
+        by_own_season=f"{season('past')} * {growth}",
+        by_market_season=f"{season('market')} * now / market_before",
         likeness="least(now, before) / (greatest(now, before) + 1)",
     )
     return (
-        series.select("*", *levels)
+        series.selectExpr(
+            "*",
+            f"array({', '.join(literal(units + 1.0) for units in market)}) AS market",
+            f"inline(array({', '.join(map(starting_point, origins))})) AS (origin, years)",
+        )
+        .select("*", *levels)
         .selectExpr("*", f"explode(sequence(0, {weeks - 1})) AS ahead")
         .select("*", *forecasts)
     )
@@ -98,6 +127,6 @@ def _blend(exponent: float) -> str:
     return f"({trust} * by_own_season + (1 - {trust}) * by_market_season)"
 
 
-def _sum_before(series: str, index: int, weeks: int) -> str:
-    weeks_before = f"slice({series}, {index - weeks + 1}, {weeks})"
+def _sum_before(series: str, index: str, weeks: int) -> str:
+    weeks_before = f"slice({series}, {index} - {weeks - 1}, {weeks})"
     return f"aggregate({weeks_before}, 0D, (so_far, week) -> so_far + week)"

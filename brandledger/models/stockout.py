@@ -19,8 +19,6 @@ from brandledger.operators import forecast, inventory
 from brandledger.operators.grouping import stack
 
 SALES_WEEKS = 4
-# A region's snapshot stands in for this many missed loads; after that the item has left it.
-MAX_SNAPSHOT_AGE_DAYS = 3
 ITEM_WEEK = ["master_id", "week_end"]
 # How far the demand expected through week `step` exceeds the stock, on a log scale.
 _SHORTFALL = "ln(((step - 0.5D) * {} + 0.5D) / stock_units)"
@@ -33,6 +31,7 @@ FEATURES = {
     "was_out": "int(share_of_weeks_out > 0)",
     "surplus_by_sales": f"least({_SHORTFALL.format('weekly_sales')}, 0)",
     "surplus_by_forecast": f"least({_SHORTFALL.format('weekly_forecast')}, 0)",
+    "log_snapshot_age": "log1p(snapshot_age_days)",
     "nearness": "1 / step",
 }
 
@@ -44,53 +43,66 @@ def week_end(moment: str, weeks: Period) -> str:
 
 
 def item_weeks(
+    items: DataFrame,
     stock: DataFrame,
     weekly_sales: DataFrame,
     forecasts: DataFrame,
     weeks: Period,
     horizon_weeks: int,
 ) -> DataFrame:
-    """What was known about each stocked item at each `week_end`, and when it next ran out.
+    """What was known about an item at each `week_end`, and when it next ran out.
 
+    Every `master_id` in `items` has a row for the last week, and stock stands until a later snapshot.
     `weekly_sales` has `units` per `master_id` and `week_end`, from `SALES_WEEKS` before `weeks` on.
     """
     figures = named(
-        stock_units="max_by(stock, day)",
+        closing_stock="max_by(stock, day)",
+        last_day="max(day)",
         was_out="min(stock) <= 0",
         sold=total("units"),
         weekly_forecast=f"greatest(double(sum(expected)), 0) / {horizon_weeks}",
+        is_scored="count(scored) > 0",
     )
+    now = items.select("master_id", *named(week_end=literal(weeks.last), scored="true"))
     expected = _expected_demand(forecasts, weeks, horizon_weeks)
-    facts = stack(_daily_stock(stock, weeks), weekly_sales, expected)
-    weekly = facts.groupBy(ITEM_WEEK).agg(*figures)
+    facts = stack(now, _daily_stock(stock, weeks), weekly_sales, expected)
+    weekly = facts.where("master_id IS NOT NULL").groupBy(ITEM_WEEK).agg(*figures)
     so_far = "PARTITION BY master_id ORDER BY week_end"
     later = f"{so_far} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     recent_sales = f"sum(sold) OVER ({so_far} RANGE {7 * SALES_WEEKS - 7} PRECEDING)"
     history = named(
+        stock_units=f"zeroifnull(last(closing_stock) IGNORE NULLS OVER ({so_far}))",
+        snapshot_age_days=f"datediff(week_end, max(last_day) OVER ({so_far}))",
         weekly_sales=f"greatest({recent_sales}, 0) / {SALES_WEEKS}",
-        peak_units=f"max(stock_units) OVER ({so_far})",
+        peak_units=f"max(closing_stock) OVER ({so_far})",
         share_of_weeks_out=f"avg(int(was_out)) OVER ({so_far})",
         next_out=f"min(if(was_out, week_end, NULL)) OVER ({later})",
         last_seen=f"max(if(was_out IS NULL, NULL, week_end)) OVER ({later})",
     )
-    known = weekly.select(*ITEM_WEEK, "stock_units", "weekly_forecast", *history)
-    return known.where("stock_units IS NOT NULL")
+    return weekly.select(*ITEM_WEEK, "is_scored", "weekly_forecast", *history)
 
 
-def stockout_risk(history: DataFrame, weeks: Period, horizon_weeks: int) -> DataFrame:
-    """Each item's `risk` of running out within `horizon_weeks` of `weeks`; 1 if it is out now."""
+def weeks_at_risk(history: DataFrame, horizon_weeks: int) -> DataFrame:
+    """Each stocked item week, once per later week or `step` it was followed, and if it `ran_out`."""
     followed_for = "int(datediff(coalesce(next_out, last_seen), week_end) / 7)"
-    at_risk = history.where("stock_units > 0 AND last_seen IS NOT NULL").selectExpr(
-        "*", f"explode(sequence(1, least({followed_for}, {horizon_weeks}))) AS step"
+    return (
+        history.where("stock_units > 0 AND last_seen IS NOT NULL")
+        .selectExpr("*", f"explode(sequence(1, least({followed_for}, {horizon_weeks}))) AS step")
+        .selectExpr("*", "next_out <=> date_add(week_end, 7 * step) AS ran_out")
     )
-    weights = fit_logistic(at_risk, "next_out <=> date_add(week_end, 7 * step)", FEATURES)
+
+
+def stockout_risk(history: DataFrame, horizon_weeks: int) -> DataFrame:
+    """Each item's `risk` of running out within `horizon_weeks` from now; 1 if it is out already."""
+    weights = fit_logistic(weeks_at_risk(history, horizon_weeks), "ran_out", FEATURES)
     lasts = (
         f"aggregate(sequence(1, {horizon_weeks}), 1D,"
         f" (chance, step) -> chance * (1 - {probability(weights, FEATURES)}))"
     )
-    return history.where(f"week_end = {literal(weeks.last)}").select(
+    return history.where("is_scored").select(
         "master_id",
         "stock_units",
+        "snapshot_age_days",
         "weekly_sales",
         "weekly_forecast",
         *named(risk=f"if(stock_units > 0, 1 - {lasts}, 1D)"),
@@ -98,22 +110,29 @@ def stockout_risk(history: DataFrame, weeks: Period, horizon_weeks: int) -> Data
 
 
 def _daily_stock(stock: DataFrame, weeks: Period) -> DataFrame:
-    """Each item's owned `stock` per `day`, summed over regions."""
+    """Each item's owned `stock` on each `day` with a snapshot, as the sum of all changes so far."""
+    before = "lag(units, 1, 0) OVER (PARTITION BY master_id, region_code ORDER BY day)"
+    so_far = "sum(change) OVER (PARTITION BY master_id ORDER BY day)"
     return (
-        inventory.fill_calendar(stock.where(inventory.IS_OWNED), weeks)
-        .where(f"age_days <= {MAX_SNAPSHOT_AGE_DAYS}")
-        .groupBy("master_id", *named(week_end=week_end("stock_date", weeks), day="stock_date"))
-        .agg(*named(stock="sum(units)"))
+        stock.where(inventory.HAS_KEY)
+        .groupBy(*inventory.ITEM_REGION, *named(day="snapshot_date"))
+        .agg(*named(units=total("quantity", inventory.IS_OWNED)))
+        .select("master_id", "day", *named(change=f"units - {before}"))
+        .select("master_id", "day", *named(week_end=week_end("day", weeks), stock=so_far))
     )
 
 
 def _expected_demand(forecasts: DataFrame, weeks: Period, horizon_weeks: int) -> DataFrame:
-    """The units `expected` over the horizon after each `week_end`, as the forecast stood then."""
-    is_ahead = f"week_start > week_end AND week_start <= date_add(week_end, {7 * horizon_weeks})"
+    """Each version's units, `expected` at every `week_end` when it was in force and in the horizon."""
+    in_sight = f"date_sub(week_start, {7 * horizon_weeks})"
+    span = named(
+        first_day=week_end(f"greatest(effective_start_date, {in_sight}, {literal(weeks.first)})", weeks),
+        last_day=f"date_sub(least(effective_end_date, week_start, {literal(weeks.end)}), 1)",
+    )
     return (
-        forecasts.selectExpr("*", f"explode({weeks.every('week')}) AS first_day")
-        .select("*", *named(week_end="date_add(first_day, 6)"))
-        .where(is_ahead)
-        .groupBy(ITEM_WEEK)
-        .agg(*named(expected=forecast.units_in_force("week_end")))
+        forecasts.where("effective_start_date IS NOT NULL AND week_start IS NOT NULL")
+        .select("master_id", *span, *named(expected=forecast.WEEKLY_UNITS))
+        .where("first_day <= last_day")
+        .selectExpr("*", "explode(sequence(first_day, last_day, INTERVAL 1 week)) AS week_end")
+        .select(*ITEM_WEEK, "expected")
     )

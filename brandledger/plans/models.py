@@ -14,7 +14,14 @@ from brandledger.operators import forecast, inventory, sales
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.stored_table import StoredTable
-from brandledger.sources.tables import BRAND_SALES, ITEM_SALES, ORDERS, Source, open_tables
+from brandledger.sources.tables import (
+    BRAND_SALES,
+    FORECAST_VERSIONS,
+    ITEM_SALES,
+    ORDER_STATES,
+    Source,
+    open_tables,
+)
 from brandledger.sources.workspace import materialize, output_folder
 
 
@@ -89,28 +96,39 @@ def score_orders(spark: SparkSession, source: Source, model_dir: str, since: dat
 
 
 def stockout_risk_model(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    *,
+    with_archive: bool = False,
 ) -> DataFrame:
     """Each item's probability of having no owned stock on some day of the coming weeks.
 
-    Stock is that of all reported regions together. Items without a recent snapshot are left out.
+    It learns from all snapshots, `with_archive` also from those in `inventory_history`. Stock is
+    that of the reported regions together. Every item with a stock row or a forecast is scored, and
+    one without owned stock in these regions is out already.
     """
-    tables = open_tables(spark, source, "daily_inventories", "demand_forecasts", *ITEM_SALES)
-    weeks = Period.days_through(settings.as_of, 7 * max(settings.stock_calendar_days // 7, 1))
+    archive = ["inventory_history"] if with_archive else []
+    tables = open_tables(spark, source, "daily_inventories", FORECAST_VERSIONS, *ITEM_SALES, *archive)
+    stock = inputs.stock_with_archive(tables) if with_archive else tables.daily_inventories
+    reported = inventory.in_regions(stock, settings.regions, settings.as_of)
+    first_day = reported.selectExpr("min(snapshot_date)").first()[0] or settings.as_of
+    weeks = Period.days_through(settings.as_of, 7 * ((settings.as_of - first_day).days // 7 + 1))
     selling = Period(weeks.weeks_earlier(stockout.SALES_WEEKS).first, weeks.last)
     sold = sales.in_periods(sales.in_countries(tables.hourly_sales, settings.regions), selling)
     history = stockout.item_weeks(
-        inventory.in_regions(tables.daily_inventories, settings.regions, settings.as_of),
+        stock.select("master_id").union(tables.demand_forecasts.select("master_id")),
+        reported,
         inputs.item_sales(tables, sold, week_end=stockout.week_end("order_date", weeks)),
         forecast.restrict_marketplaces(tables.demand_forecasts, settings.allowed_marketplaces),
         weeks,
         settings.horizon_weeks,
     )
-    return stockout.stockout_risk(materialize(history), weeks, settings.horizon_weeks)
+    return stockout.stockout_risk(materialize(history), settings.horizon_weeks)
 
 
 def _order_facts(spark: SparkSession, source: Source) -> DataFrame:
-    return cancellation.order_facts(open_tables(spark, source, *ORDERS, "seller_listings"))
+    return cancellation.order_facts(open_tables(spark, source, *ORDER_STATES, "seller_listings"))
 
 
 def _model_table(spark: SparkSession, folder: str) -> StoredTable:
