@@ -7,19 +7,12 @@ from pyspark.sql import DataFrame
 from brandledger.functions.amounts import money, total
 from brandledger.functions.expressions import named
 from brandledger.operators.catalog import listing_products, terminal_brands
-from brandledger.operators.graphs import ancestors, connected_components
+from brandledger.operators.graphs import connected_components
 from brandledger.operators.grouping import among, stack, with_group_totals
+from brandledger.operators.hierarchies import Hierarchy
 from brandledger.operators.sales import listing_sales
 from brandledger.sources.tables import Tables
-
-
-def brand_families(brand_hierarchy: DataFrame) -> DataFrame:
-    """Each hierarchy `id` with every `member` at or below it, and the `distance` between them."""
-    nodes = brand_hierarchy.selectExpr("id AS ancestor").dropna().distinct()
-    links = brand_hierarchy.selectExpr("id AS member", "parent_id AS ancestor")
-    itself = nodes.selectExpr("ancestor AS member", "ancestor", "0 AS distance")
-    below = ancestors(among(links, nodes, "ancestor"))
-    return stack(itself, below).withColumnRenamed("ancestor", "id")
+from brandledger.sources.workspace import write_out
 
 
 def family_rollup(sales: DataFrame, tables: Tables) -> DataFrame:
@@ -29,7 +22,6 @@ def family_rollup(sales: DataFrame, tables: Tables) -> DataFrame:
     the hierarchy. Only a listing with several has to climb on its own, so that paths that meet
     again can be told from different sales.
     """
-    families = brand_families(tables.brand_hierarchy)
     terminals = terminal_brands(tables.brand_hierarchy).selectExpr(
         "partner_id", "hierarchy_id AS member"
     )
@@ -41,29 +33,26 @@ def family_rollup(sales: DataFrame, tables: Tables) -> DataFrame:
         .distinct()
     )
     entry_counts = entries.groupBy("listing_id").agg(*named(entry_count="count(*)"))
-    climbers = (
+    sums = named(revenue=money(total("revenue")), units=total("units"))
+    climbers = write_out(
         listing_sales(sales)
         .join(entry_counts, "listing_id")
         .join(entries, "listing_id")
-        .groupBy(
-            "member",
-            *named(
-                listing="if(entry_count > 1, listing_id, NULL)",
-                terminal="if(entry_count = 1, member, NULL)",
-            ),
-        )
-        .agg(*named(revenue="sum(revenue)", units="sum(units)"))
+        .groupBy("member", *named(listing="if(entry_count > 1, listing_id, NULL)"))
+        .agg(*sums)
     )
-    arrivals = climbers.join(families, "member").select(
-        "id", "listing", "terminal", "revenue", "units"
+    links = tables.brand_hierarchy.selectExpr("id AS member", "parent_id AS ancestor")
+    own = stack(links.select("member").dropna(), climbers.where("listing IS NULL"))
+    hierarchy = Hierarchy(own.groupBy(*named(node="member")).agg(*sums), links)
+    shared = climbers.where("listing IS NOT NULL")
+    arrivals = shared.join(hierarchy.lineages(shared), "member").selectExpr(
+        "ancestor AS node", "listing", "revenue", "units"
     )
-    figures = named(
-        family_size="count(member)",
-        depth="max(distance)",
-        revenue=money(total("revenue")),
-        units=total("units"),
+    return (
+        stack(hierarchy.totals(), arrivals.distinct())
+        .groupBy(*named(id="node"))
+        .agg(*named(family_size="max(family_size)", depth="max(depth)"), *sums)
     )
-    return stack(families, arrivals.distinct()).groupBy("id").agg(*figures)
 
 
 def product_identity_groups(tables: Tables) -> DataFrame:
