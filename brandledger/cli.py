@@ -1,18 +1,21 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, run one, or import a warehouse."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from brandledger.jobs import JOBS, Job, option_names, stores_output
 from brandledger.session import build_session
-from brandledger.settings import DEFAULTS, Settings
+from brandledger.settings import Settings
 from brandledger.sources.schemas import SchemaError
+from brandledger.sources.warehouse import WAREHOUSE_SCHEMAS, import_warehouse, open_warehouse
 
 # Spreadsheets expect doubled quotes, and a name's outer spaces are part of it.
 EXPORT_OPTIONS = {
@@ -35,13 +38,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in sorted(JOBS.items()):
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
-    job = JOBS[args.job]
     try:
-        settings, options = _settings(args), _options(job, args)
+        work = _import(args) if args.command == "import" else _run(args)
     except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
     try:
-        result = job(build_session(args.master), args.input, settings, **options)
+        result = work(build_session(args.master))
     except SchemaError as error:
         parser.exit(1, f"the input tables don't fit: {error}\n")
     if args.export:
@@ -50,9 +52,21 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    settings = Settings.from_toml(args.settings) if args.settings else DEFAULTS
-    return replace(settings, as_of=args.as_of or settings.as_of)
+def _run(args: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
+    job, today = JOBS[args.job], {"as_of": date.today()}
+    settings = Settings.from_toml(args.settings, **today) if args.settings else Settings(**today)
+    settings, options = replace(settings, as_of=args.as_of or settings.as_of), _options(job, args)
+    if len(args.input) > 1 and "source" not in inspect.signature(job).parameters:
+        raise ValueError(f"{args.job} watches a single --input folder")
+    source = args.input if len(args.input) > 1 else args.input[0]
+    return lambda spark: job(spark, source, settings, **options)
+
+
+def _import(args: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
+    names = dict(entry.partition("=")[::2] for entry in args.table)
+    if unknown := names.keys() - WAREHOUSE_SCHEMAS.keys():
+        raise ValueError(f"no table has the role {min(unknown)}; see {sorted(WAREHOUSE_SCHEMAS)}")
+    return lambda spark: import_warehouse(spark, open_warehouse(spark, names, args.names), args.output)
 
 
 def _options(job: Job, args: argparse.Namespace) -> dict[str, object]:
@@ -70,13 +84,18 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name every job and say what it does")
     run = commands.add_parser("run", help="run a job and show or export its result")
     run.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="a name from `list`")
-    run.add_argument("--input", required=True, help="folder with the raw tables")
+    run.add_argument("--input", action="append", required=True, help="folder with tables; repeatable")
     run.add_argument("--output", help="folder for the tables of a job that stores or streams")
-    run.add_argument("--as-of", type=date.fromisoformat, help="reporting day, as YYYY-MM-DD")
+    run.add_argument("--as-of", type=date.fromisoformat, help="reporting day; today by default")
     run.add_argument("--settings", help="TOML file with settings that differ from the defaults")
     run.add_argument("--option", action="append", default=[], help="the job's own, as NAME=VALUE")
-    run.add_argument("--export", help="new folder to write the whole result to")
-    run.add_argument("--format", choices=EXPORT_OPTIONS, default="parquet", help="of the export")
-    run.add_argument("--rows", type=int, default=20, help="rows to show when not exporting")
-    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    load = commands.add_parser("import", help="store a normalised warehouse as flat tables")
+    load.add_argument("--names", default="{}", help="pattern of table names or paths, like shop.{}")
+    load.add_argument("--table", action="append", default=[], help="an exception, as ROLE=NAME")
+    load.add_argument("--output", required=True, help="folder for the flat tables")
+    for command in (run, load):
+        command.add_argument("--export", help="new folder to write the whole result to")
+        command.add_argument("--format", choices=EXPORT_OPTIONS, default="parquet", help="to export")
+        command.add_argument("--rows", type=int, default=20, help="rows to show when not exporting")
+        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser
