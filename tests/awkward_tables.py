@@ -70,6 +70,20 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     people = ["Ada", "Bo", "Cy"]
 
     plans = table(300, partner=PARTNERS, month_label=MONTH_LABELS, units=[*rates, 310, 1234.5])
+
+    def snapshots(count: int, last: date) -> list[dict]:
+        return table(
+            count,
+            snapshot_date=[last - timedelta(days=n * n + n // 2) for n in range(10)],
+            master_id=[*items, "unknown"],
+            region_code=["US", "US", "US", "CA", "MX", "us"],
+            subsidiary_entity=["Retail US"] * 6 + ["NO\nOwnership", "Northern Co-Ownership"],
+            stock_condition=["Sellable"] * 6 + ["Order Hold", "On Order", "Non-Orderable"],
+            is_virtual=[False] * 5 + [None, True],
+            quantity=[0, 0, 0, 0, -1, 2, 30, 900],
+            inventory_value_usd=prices,
+        )
+
     return {
         "hourly_sales": table(
             3000,
@@ -169,15 +183,6 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
             {**line, "scenario": rng.choice(["operating", "operating", "estimate", "draft"])}
             for line in plans
         ],
-        "daily_inventories": table(
-            1500,
-            snapshot_date=[date(2026, 2, 13) - timedelta(days=n * n + n // 2) for n in range(10)],
-            master_id=[*items, "unknown"],
-            region_code=["US", "US", "US", "CA", "MX", "us"],
-            subsidiary_entity=["Retail US"] * 6 + ["NO\nOwnership", "Northern Co-Ownership"],
-            stock_condition=["Sellable"] * 6 + ["Order Hold", "On Order", "Non-Orderable"],
-            is_virtual=[False] * 5 + [None, True],
-            quantity=[0, 0, 0, 0, -1, 2, 30, 900],
-            inventory_value_usd=prices,
-        ),
+        "daily_inventories": snapshots(1500, date(2026, 2, 13)),
+        "inventory_history": snapshots(600, date(2025, 12, 17)),
     }

@@ -209,11 +209,18 @@ def cancellation_risk_model(result: pa.Table, data_dir: str) -> None:
 
 
 def stockout_risk_model(result: pa.Table, data_dir: str) -> None:
-    stocked = query(
+    items = query(
         data_dir,
-        "SELECT DISTINCT master_id FROM owned_stock_by_day WHERE snapshot_date >= '2026-02-02'",
-        "owned_stock_by_day",
+        """SELECT DISTINCT master_id FROM (FROM daily_inventories UNION BY NAME FROM demand_forecasts)
+        WHERE master_id IS NOT NULL""",
     )
-    assert rows_of(result, "master_id") == stocked
+    latest = query(
+        data_dir,
+        """SELECT master_id, if(is_owned, ifnull(quantity, 0), 0) FROM stock_rows WHERE is_reported
+        QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY master_id, region_code)""",
+        "stock_rows",
+    )
+    expected = [(item, sum(units for other, units in latest if other == item)) for (item,) in items]
+    assert rows_of(result, "master_id", "stock_units") == expected
     for units, risk in rows_of(result, "stock_units", "risk"):
         assert 0 <= risk <= 1 if units > 0 else risk == 1

@@ -62,6 +62,24 @@ def spread_out(spark_conf: Callable[[dict[str, str]], None]) -> None:
     )
 
 
+@pytest.fixture
+def rows_moved(spark: SparkSession) -> Callable[[Callable[[], object]], tuple[int, int]]:
+    """Run an action, and count the rows that its tasks read from files and wrote to them."""
+    context = spark._jsc.sc()
+
+    def measure(action: Callable[[], object]) -> tuple[int, int]:
+        first = context.dagScheduler().nextJobId()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        jobs = range(first, context.dagScheduler().nextJobId())
+        tracker = spark.sparkContext.statusTracker()
+        numbers = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+        stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+        return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)
+
+    return measure
+
+
 @pytest.fixture
 def cut_power(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """Make the next commit to a table fail, just before or just after it takes effect."""

@@ -44,6 +44,13 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def add_file(data_dir: str, name: str, rows: Iterable[Mapping]) -> None:
+    """Let one more file of a raw table arrive."""
+    folder = Path(data_dir, f"{name}.parquet")
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(make_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """One raw table as a DataFrame."""
     return spark.createDataFrame(make_table(name, rows), SCHEMAS[name])

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brandledger.operators import graphs, grouping, matching, sampling
+from brandledger.operators.hierarchies import Hierarchy
 from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -50,6 +51,44 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
     assert sorted(found.values()) == sorted(map(sorted, set(expected.values())))
 
 
+def test_a_hierarchy_of_trees_cycles_and_forks_matches_searching_from_every_node(spark):
+    rng = random.Random(3)
+    links = [(n, rng.randrange(max(n - 4, 0), n)) for n in range(1, 60) if n != 30]
+    links += [(0, 7), (50, 12), (41, 33), (30, 45), (45, 2), (5, 5), (9, 99), *pairwise(range(60, 72))]
+    links += [(71, 67), (72, 73), (73, 72)]
+    below = defaultdict(dict)
+    for member in range(75):
+        seen, level, distance = set(), {member}, 0
+        while level:
+            for node in level:
+                below[node][member] = distance
+            seen, distance = seen | level, distance + 1
+            level = {parent for child, parent in links if child in level} - seen - {99}
+    nodes = spark.range(75).selectExpr("id AS node", "id * id AS amount")
+    hierarchy = Hierarchy(nodes, spark.createDataFrame(links, "member long, ancestor long"))
+    assert rows_of(hierarchy.totals(), "node", "family_size", "depth", "amount") == [
+        (node, len(family), max(family.values()), sum(n * n for n in family))
+        for node, family in sorted(below.items())
+    ]
+    pairs = sorted((member, node) for node, family in below.items() for member in family)
+    assert rows_of(hierarchy.lineages(nodes.selectExpr("node AS member"))) == pairs
+
+
+def test_a_chain_of_ten_thousand_links_is_summed_without_its_pairs(spark, rows_moved):
+    nodes, found = spark.range(10_001).toDF("node"), []
+    links = nodes.selectExpr("node AS member", "node + 1 AS ancestor")
+    _, written = rows_moved(lambda: found.extend(rows_of(Hierarchy(nodes, links).totals())))
+    assert found == [(node, node, node + 1) for node in range(10_001)]
+    assert written < 20 * len(found)
+
+
+def test_a_stray_key_does_not_let_all_rows_between_through(spark):
+    others = spark.createDataFrame([(-5,), (999_000,), (None,)], "id long")
+    kept = grouping.near_keys(spark.range(-10, 1_000_000), others, "id")
+    assert kept.where("id IN (-5, 999000)").count() == 2
+    assert kept.count() < 10_000
+
+
 def test_ancestors_in_a_deep_chain_with_a_shortcut_and_a_cycle(spark):
     links = [*pairwise(range(24)), (3, 9), (3, 9), (23, 20), (5, 5), (30, 31), (31, 30)]
     expected = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from datetime import date, timedelta
 
 import pytest
 
@@ -36,6 +37,13 @@ def test_a_job_is_exported_with_the_given_settings(tmp_path):
     assert found == [(partners[1], "2030-03-01"), ("Acme", "2030-03-01")]
 
 
+def test_the_reporting_day_is_today_unless_one_is_given(tmp_path, capsys):
+    soon = (date.today() + timedelta(days=45)).replace(day=1)
+    folder = write_tables(tmp_path, finance_plans=[plan_line("Acme", str(soon), 5)])
+    cli.main(["run", "monthly_plan", "--input", folder])
+    assert str(soon) in capsys.readouterr().out
+
+
 def test_a_jobs_own_option_reaches_it(tmp_path, capsys):
     lines = [{"order_id": n, "created_at": "2026-01-05"} for n in range(9)]
     folder = write_tables(tmp_path, order_items=lines)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from brandledger import Settings
-from brandledger.models import seasonality
+from brandledger.functions.periods import Period
+from brandledger.models import demand, seasonality, stockout
 from brandledger.plans import models
 from brandledger.sources.schemas import SCHEMAS
 from brandledger.sources.tables import Tables, open_tables
 from tests.brute_force import area_under_curve, query
-from tests.support import rows_of, sample_data
+from tests.support import rows_of, sample_data, stock, weekly_forecast, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +74,70 @@ def test_stockout_risk_foresees_the_next_four_weeks(spark, data_dir):
     assert sum(risks) == pytest.approx(sum(labels), rel=0.5)
 
 
+def test_stockout_risk_foresees_a_whole_horizon_given_the_archive(spark, data_dir):
+    settings = Settings(as_of=date(2025, 11, 12), regions=("US",))
+    scored = models.stockout_risk_model(spark, data_dir, settings, with_archive=True)
+    ran_out = dict(
+        query(
+            data_dir,
+            """SELECT master_id, min(units) <= 0 FROM (
+                SELECT master_id, snapshot_date, ifnull(sum(quantity), 0) AS units
+                FROM (FROM daily_inventories UNION ALL FROM inventory_history)
+                WHERE region_code = 'US' AND snapshot_date BETWEEN '2025-11-13' AND '2026-02-11'
+                    AND subsidiary_entity NOT ILIKE '%no%ownership%'
+                    AND stock_condition NOT ILIKE '%on%order%' AND is_virtual IS NOT TRUE
+                GROUP BY ALL
+            ) GROUP BY ALL""",
+        )
+    )
+    in_stock = rows_of(scored.where("stock_units > 0"), "master_id", "risk")
+    risks, labels = zip(*((risk, ran_out[item]) for item, risk in in_stock if item in ran_out))
+    assert area_under_curve(risks, labels) > 0.65
+    assert sum(risks) == pytest.approx(sum(labels), rel=0.3)
+
+
+def test_stockout_risk_learns_every_step_and_scores_every_item(spark, tmp_path, monkeypatch):
+    fit, examples = stockout.fit_logistic, []
+    monkeypatch.setattr(stockout, "fit_logistic", lambda *x: examples.append(x[0]) or fit(*x))
+    today = Settings().as_of
+    rows = [stock("cycling", today - timedelta(days=n), (n + 30) % 100) for n in range(365)]
+    rows += [stock("silent", "2025-03-01", 7), stock("ordered", today, 9, stock_condition="On Order")]
+    wanted = [weekly_forecast("wanted", "2026-03-02", 5)]
+    folder = write_tables(tmp_path, daily_inventories=rows, demand_forecasts=wanted)
+    scored = models.stockout_risk_model(spark, folder)
+    cycling, ordered, silent, wanted = rows_of(scored, "master_id", "snapshot_age_days", "risk")
+    assert (ordered, wanted, silent[1]) == (("ordered", 0, 1), ("wanted", None, 1), 347)
+    assert 0 < cycling[2] < 1
+    assert {step for step, out in rows_of(examples[0], "step", "ran_out") if out} == {*range(1, 14)}
+    assert min(rows_of(examples[0], "week_end")) == (date(2025, 2, 12),)
+
+
+def test_a_peak_three_years_ago_still_shapes_the_demand_forecast(spark):
+    horizon = Period.weeks_from(date(2025, 11, 9), 13)
+    weeks = Period(horizon.weeks_earlier(180).first, horizon.last).week_starts()
+    peak = horizon.weeks_earlier(3 * 52 - 6).first
+    rows = [("Acme", week, 1000 if week == peak else 100) for week in weeks]
+    weekly = spark.createDataFrame(rows, "catalog_brand string, week_start date, units long")
+    predicted = rows_of(demand.backtest_demand(weekly, horizon, 6), "week_start", "predicted_units")
+    assert predicted[0][1] == pytest.approx(100)
+    # The oldest year weighs a seventh, and smoothing leaves a third of the peak in its week.
+    assert predicted[6][1] == pytest.approx(100 + 900 / 21, abs=0.5)
+
+
+def test_both_forecasting_models_also_hold_a_quarter_earlier(spark, data_dir):
+    earlier = Settings(as_of=date(2025, 11, 12))
+    result = models.brand_demand_model(spark, data_dir, earlier)
+    weeks = rows_of(result, "actual_units", "baseline_units", "predicted_units")
+    baseline_error, model_error = (sum(abs(week[n] - week[0]) for week in weeks) for n in (1, 2))
+    assert model_error < baseline_error
+
+    last_year = query(data_dir, "SELECT id FROM order_headers WHERE year(purchase_date) < 2026")
+    autumn = {number for (number,) in last_year}
+    scored = rows_of(models.cancellation_risk_model(spark, data_dir, earlier))
+    _, labels, risks = zip(*(row for row in scored if row[0] in autumn))
+    assert area_under_curve(risks, labels) > 0.6
+
+
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     rows = [("a", [1.0, 0.0]), ("b", [1.0, 0.0]), ("c", [0.5, 0.5])]
     profiles = spark.createDataFrame(rows, "catalog_brand string, profile array<double>")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -9,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from brandledger.jobs import JOBS
 from brandledger.sources.lookups import combine_scenarios, resolve_lookups
-from brandledger.sources.schemas import SchemaError
-from brandledger.sources.tables import open_stream, open_tables
+from brandledger.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SchemaError
+from brandledger.sources.tables import Tables, open_stream, open_tables
 from brandledger.sources.workspace import shared_folder
 from tests.support import frame, make_table, plan_line, rows_of, write_tables
 
@@ -27,6 +29,35 @@ def test_every_mismatch_is_reported_at_once(spark, tmp_path):
         open_tables(spark, folder, "listings", "hourly_sales", "products")
 
 
+def test_types_are_widened_only_without_loss(spark):
+    def sales(quantity):
+        columns = "order_date, listing_id, country_code, converted_revenue, quantity"
+        return spark.sql(f"VALUES (DATE'2026-01-05', 'L', NULL, 1.5, {quantity}) AS t({columns})")
+
+    widened = Tables(hourly_sales=sales("2")).hourly_sales
+    assert [f.dataType for f in widened.schema] == [f.dataType for f in SCHEMAS["hourly_sales"][:5]]
+    assert rows_of(widened) == [(datetime(2026, 1, 5), "L", None, 1.5, 2)]
+    with pytest.raises(SchemaError, match=r"quantity is decimal\(2,1\), not bigint"):
+        Tables(hourly_sales=sales("2.5"))
+
+
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [
+        ("weekly_restatements", "loaded_at"),
+        ("brand_family_rollup", "parent_id"),
+        ("cancellation_rates", "updated_at"),
+        ("forecast_accuracy", "effective_start_date"),
+        ("enrich_listings", "product_name"),
+    ],
+)
+def test_an_optional_column_is_demanded_only_by_jobs_that_read_it(spark, job, column):
+    lean = {name: frame(spark, name, []).drop(*OPTIONAL_COLUMNS.get(name, ())) for name in SCHEMAS}
+    assert JOBS["sell_through_since"](spark, Tables(**lean)).columns
+    with pytest.raises(SchemaError, match=f"{column} is missing"):
+        JOBS[job](spark, Tables(**lean))
+
+
 def test_a_stream_refuses_a_missing_or_misshapen_feed(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         open_stream(spark, str(tmp_path), "hourly_sales", 1)

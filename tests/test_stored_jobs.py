@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import Tables
 from tests.support import (
     PowerCut,
+    add_file,
     assert_matches_definition,
     day,
     frame,
@@ -36,19 +38,41 @@ def output(tmp_path):
 def deliver(spark, output):
     """Run a job on one table's rows, always with the same output folder."""
 
-    def deliver(job, table, *rows):
-        return job(spark, Tables(**{table: frame(spark, table, rows)}), output_dir=output)
+    def deliver(job, table, *rows, **options):
+        tables = Tables(**{table: frame(spark, table, rows)})
+        return job(spark, tables, output_dir=output, **options)
 
     return deliver
 
 
-def test_reloading_a_month_of_sales_replaces_it_and_its_quarantine(deliver):
+@pytest.mark.parametrize("way", ["new files", "one rewritten file", "tables"])
+def test_a_late_row_joins_its_month_and_a_rerun_adds_nothing(spark, tmp_path, output, way):
+    march = [sale("L1", "2025-03-05", 1)] * 100
+    april = [sale("L1", "2025-04-05", 1), sale("L1", "2025-03-31", 1, country_code="us")]
+    for number, rows in enumerate([march, april, march, april]):
+        source = str(tmp_path / "feed")
+        if way == "tables":
+            source = Tables(hourly_sales=frame(spark, "hourly_sales", rows))
+        elif way == "one rewritten file":
+            write_tables(tmp_path / "feed", hourly_sales=rows)
+        elif number < 2:
+            add_file(source, "hourly_sales", rows)
+        account = loads.load_hourly_sales(spark, source, output_dir=output)
+    assert rows_of(account, "month_start", "outcome", "row_count") == [
+        (day("2025-03-01"), "bad_country", 1),
+        (day("2025-03-01"), "loaded", 100),
+        (day("2025-04-01"), "loaded", 1),
+    ]
+
+
+def test_a_month_that_is_named_is_replaced_with_its_quarantine(deliver):
     march = [sale("L1", "2025-03-05", 1), sale(" ", "2025-03-06", 2)]
     april = [sale("L1", "2025-04-05", 4), sale("L1", "2025-04-06", 8, country_code="us")]
     undated = [sale("L1", None, units) for units in (100, 200, 400)]
     deliver(loads.load_hourly_sales, "hourly_sales", *march, *april, *undated[:2])
     corrected = [sale("L1", "2025-04-05", 16), *undated[1:]]
-    account = deliver(loads.load_hourly_sales, "hourly_sales", *corrected)
+    months = [day("2025-04-01")]
+    account = deliver(loads.load_hourly_sales, "hourly_sales", *corrected, replace_months=months)
     assert rows_of(account, "outcome", "month_start", "row_count", "units") == [
         ("loaded", day("2025-03-01"), 1, 1),
         ("loaded", day("2025-04-01"), 1, 16),
@@ -67,19 +91,66 @@ def test_reloading_a_snapshot_day_replaces_only_that_day(spark, deliver, output)
     assert rows_of(quarantine, "snapshot_date") == [(day("2026-02-09"),)]
 
 
-def test_the_refresh_resumes_and_then_takes_only_newer_loads(spark, tmp_path, output, cut_power):
-    def refresh(*load_times):
-        rows = [sale("Acme", "2025-12-24", 10**n, loaded_at=t) for n, t in enumerate(load_times)]
+@pytest.fixture
+def refresh(spark, tmp_path, output):
+    """Let a file with these units by load time arrive, if any are given, and refresh the table."""
+    feed, catalog = str(tmp_path / "feed"), write_tables(tmp_path, **simple_catalog("Acme"))
+
+    def refresh(*loaded):
+        if loaded:
+            rows = [sale("Acme", "2025-12-24", units, loaded_at=when) for units, when in loaded]
+            add_file(feed, "hourly_sales", rows)
+        table = loads.refresh_daily_brand_sales(spark, [feed, catalog], output_dir=output)
+        return rows_of(table, "quantity_sold", "last_batch")
+
+    return refresh
+
+
+def test_the_refresh_counts_every_row_once_whatever_its_load_time(refresh, rows_moved):
+    assert refresh(*[(1, "2025-12-31 23:59")] * 5000) == [(5000, 1)]
+    assert refresh((1, "2026-01-01")) == [(5001, 2)]
+    assert refresh((1, "2026-02-01"), (1, "2099-01-01")) == [(5003, 3)]
+    read, _ = rows_moved(lambda: refresh((1, "2026-02-01"), (10, None), (100, "2025-06-01")))
+    assert read < 500
+    assert refresh() == [(5114, 3)]
+
+
+@pytest.mark.parametrize("commits", [1, 2, 3, 4])
+def test_the_refresh_resumes_after_any_commit(refresh, monkeypatch, commits):
+    commit, allowed = StoredTable._commit, iter(range(commits))
+
+    def limited(*arguments):
+        if next(allowed, None) is None:
+            raise PowerCut
+        commit(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(StoredTable, "_commit", limited)
+        refresh((1, None), (10, "2026-01-31"), (100, "2026-02-01"))
+    assert refresh((1000, None)) == [(1111, 3)]
+
+
+def test_a_rewritten_file_replaces_its_own_share_of_the_refresh(spark, tmp_path, output):
+    def refresh(*loaded):
+        rows = [sale("Acme", "2025-12-24", units, loaded_at=when) for units, when in loaded]
         folder = write_tables(tmp_path / "feed", **simple_catalog("Acme"), hourly_sales=rows)
         table = loads.refresh_daily_brand_sales(spark, folder, output_dir=output)
         return rows_of(table, "quantity_sold", "last_batch")
 
-    loaded = [None, "2026-01-01", "2026-02-01"]
-    cut_power(after_commit=True)
-    with pytest.raises(PowerCut):
-        refresh(*loaded)
-    assert refresh(*loaded) == refresh(*loaded) == [(111, 3)]
-    assert refresh(*loaded, "2026-02-01 00:00:01") == [(1111, 4)]
+    assert refresh((1, "2026-01-05")) == [(1, 2)]
+    assert refresh((1, "2026-01-05"), (10, "2026-01-05"), (100, None)) == [(111, 2)]
+    assert refresh((1000, "2026-02-02")) == [(1111, 3)]
+
+
+def test_a_small_delivery_moves_few_of_the_stored_rows(deliver, rows_moved):
+    states = [{"id": n, "purchase_date": "2026-01-05", "updated_at": None} for n in range(6400)]
+    snapshots = [stock(f"item {n}", f"2026-01-{n % 20 + 1:02d}", 1) for n in range(6400)]
+    for job, table, rows in [
+        (loads.upsert_order_headers, "order_headers", states),
+        (loads.load_inventory_snapshots, "daily_inventories", snapshots),
+    ]:
+        deliver(job, table, *rows)
+        assert 0 < max(rows_moved(partial(deliver, job, table, rows[0]))) < len(rows) / 10
 
 
 def test_an_order_keeps_its_newest_state_even_if_that_moves_it(spark, deliver, output):

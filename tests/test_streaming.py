@@ -5,14 +5,13 @@ from __future__ import annotations
 from datetime import date, datetime
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from brandledger import Settings
 from brandledger.jobs import JOBS
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_matches_definition, frame, make_table, rows_of, sale, stock
+from tests.support import add_file, assert_matches_definition, frame, rows_of, sale, stock
 
 FEEDS = {
     "stream_sell_through": ["hourly_sales"],
@@ -34,9 +33,7 @@ class Stream:
         self.data_dir, self.output_dir = str(folder / "feed"), str(folder / "output")
 
     def deliver(self, table, rows):
-        folder = Path(self.data_dir, f"{table}.parquet")
-        folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(make_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        add_file(self.data_dir, table, rows)
 
     def run(self, **settings):
         settings = Settings(stream_batch_bytes=1, **settings)
@@ -59,13 +56,40 @@ def test_a_stream_survives_a_stop_between_its_commit_and_sparks(name, spark, tmp
     assert not spark.streams.active
 
 
-@pytest.mark.parametrize("period", ["month", "week", "day"])
-def test_a_late_sale_joins_two_spells_of_different_periods(spark, tmp_path, period):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_selling_spells",
+        "stream_daily_cancellations",
+        "stream_deduplicate_order_items",
+        "stream_open_order_backlog",
+        "stream_latest_inventory",
+    ],
+)
+def test_a_one_row_batch_moves_few_of_the_stored_rows(name, spark, tmp_path, rows_moved):
+    stream = Stream(spark, name, tmp_path)
+    dated = [(n, f"2026-01-{n % 30 + 1:02d}") for n in range(6400)]
+    feeds = {
+        "hourly_sales": [sale(f"listing {n}", when, 1) for n, when in dated],
+        "order_headers": [{"id": n, "purchase_date": d, "channel": "Zembrio-US"} for n, d in dated],
+        "order_items": [{"order_id": n, "created_at": when} for n, when in dated],
+        "daily_inventories": [stock(f"item {n}", when, 1) for n, when in dated],
+    }
+    for table in (*FEEDS[name], "seller_listings", "listings", "products"):
+        stream.deliver(table, feeds.get(table, []))
+    stream.run()
+    for table in FEEDS[name]:
+        stream.deliver(table, feeds[table][:1])
+    read, written = rows_moved(stream.run)
+    assert 0 < read < len(dated) / 10 > written
+
+
+def test_a_late_sale_joins_two_spells(spark, tmp_path):
     stream = Stream(spark, "stream_selling_spells", tmp_path)
     stream.deliver("hourly_sales", [sale("L1", "2025-09-27", 1), sale("L1", "2025-10-11", 2)])
-    assert len(rows_of(stream.run(merge_period=period))) == 2
+    assert len(rows_of(stream.run())) == 2
     stream.deliver("hourly_sales", [sale("L1", "2025-10-04", 4)])
-    spells = rows_of(stream.run(merge_period=period))
+    spells = rows_of(stream.run())
     assert spells == [("L1", datetime(2025, 9, 27), datetime(2025, 10, 11), 3, 7)]
 
 
