@@ -52,7 +52,7 @@ def _filtered(evidence: np.ndarray, moves: np.ndarray, positions: np.ndarray) ->
     products = np.where(positions > 0, moves[:, :, None], 1.0) * evidence
     active, span = np.arange(len(positions)), 1
     while (active := active[positions[active] >= span]).size:
-        left, right = products[:, :, active - span], products[:, :, active]
+        left, right = products.take(active - span, axis=2), products.take(active, axis=2)
         longer = left[:, :1] * right[0] + left[:, 1:] * right[1]
         products[:, :, active] = longer / longer.sum(axis=(0, 1))
         span *= 2

@@ -68,7 +68,7 @@ class SparseRows:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The matrix times a vector."""
-        return self.columns.sums(weights[self.columns.values] * self.amounts)
+        return self.columns.sums(weights.take(self.columns.values) * self.amounts)
 
     def transposed_times(self, per_row: np.ndarray, width: int) -> np.ndarray:
         """The transposed matrix, of `width` rows, times a vector."""

@@ -151,7 +151,7 @@ def _line_features(texts: Texts) -> tuple[np.ndarray, Ragged]:
         _IS_CAPITAL[texts.data[lines.offsets[:-1]]],
         _ENDS_SENTENCE[texts.data[lines.offsets[1:] - 2]],
     ]
-    buckets = (words.values >> (64 - WORD_BITS)).astype(np.int32)
+    buckets = (words.values >> (64 - WORD_BITS)).view(np.int64)
     return np.column_stack(shapes), Ragged(buckets, words.offsets)
 
 
