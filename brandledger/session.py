@@ -12,6 +12,8 @@ STARTUP_CONF = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording Python call sites costs ten JVM calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, executors would compile the same generated code repeatedly.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Spark removes a checkpoint once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
@@ -24,6 +26,9 @@ PREFERRED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Sketches and per-key calendars are small, so many fit in memory before a sort pays off.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Adaptive execution plans and describes a query anew after each stage, so both should be cheap.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.lightweightPlanChangeValidation": "false",
 }
 
 
