@@ -41,7 +41,8 @@ from brandledger.llm.hashing import hash_spans
 from brandledger.operators.grouping import stack
 from brandledger.sources.workspace import write_bucketed, write_out
 
-RUNS_PER_BLOCK = 36
+# Larger blocks repeat fewer chunks, but a task holds a whole block's texts or ids in memory.
+RUNS_PER_BLOCK = 21
 ID = np.dtype("<u4")
 # The kinds of part. `number` is a document's place in its block, a run's place, or a shard.
 DOCUMENT, SLOTS, ROUTES, PARCEL = range(4)
