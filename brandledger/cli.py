@@ -66,7 +66,9 @@ def _import(args: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
     names = dict(entry.partition("=")[::2] for entry in args.table)
     if unknown := names.keys() - WAREHOUSE_SCHEMAS.keys():
         raise ValueError(f"no table has the role {min(unknown)}; see {sorted(WAREHOUSE_SCHEMAS)}")
-    return lambda spark: import_warehouse(spark, open_warehouse(spark, names, args.names), args.output)
+    return lambda spark: import_warehouse(
+        spark, open_warehouse(spark, names, args.names), args.output
+    )
 
 
 def _options(job: Job, args: argparse.Namespace) -> dict[str, object]:
@@ -84,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name every job and say what it does")
     run = commands.add_parser("run", help="run a job and show or export its result")
     run.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="a name from `list`")
-    run.add_argument("--input", action="append", required=True, help="folder with tables; repeatable")
+    run.add_argument("--input", action="append", required=True, help="data folder; may be repeated")
     run.add_argument("--output", help="folder for the tables of a job that stores or streams")
     run.add_argument("--as-of", type=date.fromisoformat, help="reporting day; today by default")
     run.add_argument("--settings", help="TOML file with settings that differ from the defaults")
@@ -95,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True, help="folder for the flat tables")
     for command in (run, load):
         command.add_argument("--export", help="new folder to write the whole result to")
-        command.add_argument("--format", choices=EXPORT_OPTIONS, default="parquet", help="to export")
+        command.add_argument("--format", choices=EXPORT_OPTIONS, default="parquet")
         command.add_argument("--rows", type=int, default=20, help="rows to show when not exporting")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser

@@ -1,8 +1,8 @@
 """A seasonal forecast of each brand's weekly units.
 
-Two forecasts are blended. One repeats the brand's own earlier years, scaled by its growth since. The
-other carries its recent level along the season of all brands together, which is all there is to go
-by for a brand that is new or much changed. The more alike a brand's recent weeks are to the same
+Two forecasts are blended. One repeats the brand's own earlier years, scaled by its growth since.
+The other carries its recent level along the season of all brands together, which is all there is to
+go by for a brand that is new or much changed. The more alike a brand's recent weeks are to the same
 weeks of earlier years, the more its own history is trusted. How fast trust falls off is learnt by
 rehearsing the forecast from every past week that allows it.
 """

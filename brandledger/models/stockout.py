@@ -52,8 +52,9 @@ def item_weeks(
 ) -> DataFrame:
     """What was known about an item at each `week_end`, and when it next ran out.
 
-    Every `master_id` in `items` has a row for the last week, and stock stands until a later snapshot.
-    `weekly_sales` has `units` per `master_id` and `week_end`, from `SALES_WEEKS` before `weeks` on.
+    Every `master_id` in `items` has a row for the last week, and stock stands until a later
+    snapshot. `weekly_sales` has `units` per `master_id` and `week_end`, from `SALES_WEEKS` before
+    `weeks` on.
     """
     figures = named(
         closing_stock="max_by(stock, day)",
@@ -83,7 +84,7 @@ def item_weeks(
 
 
 def weeks_at_risk(history: DataFrame, horizon_weeks: int) -> DataFrame:
-    """Each stocked item week, once per later week or `step` it was followed, and if it `ran_out`."""
+    """Each stocked item week, once per `step` that it was followed, and if it `ran_out`."""
     followed_for = "int(datediff(coalesce(next_out, last_seen), week_end) / 7)"
     return (
         history.where("stock_units > 0 AND last_seen IS NOT NULL")
@@ -123,10 +124,10 @@ def _daily_stock(stock: DataFrame, weeks: Period) -> DataFrame:
 
 
 def _expected_demand(forecasts: DataFrame, weeks: Period, horizon_weeks: int) -> DataFrame:
-    """Each version's units, `expected` at every `week_end` when it was in force and in the horizon."""
-    in_sight = f"date_sub(week_start, {7 * horizon_weeks})"
+    """Each version's units, `expected` at every `week_end` when it was in force and in sight."""
+    in_sight = f"greatest(date_sub(week_start, {7 * horizon_weeks}), {literal(weeks.first)})"
     span = named(
-        first_day=week_end(f"greatest(effective_start_date, {in_sight}, {literal(weeks.first)})", weeks),
+        first_day=week_end(f"greatest(effective_start_date, {in_sight})", weeks),
         last_day=f"date_sub(least(effective_end_date, week_start, {literal(weeks.end)}), 1)",
     )
     return (

@@ -38,7 +38,7 @@ def restrict_marketplaces(forecasts: DataFrame, allowed: Sequence[str]) -> DataF
 
 
 def with_region(forecasts: DataFrame, home_country: str) -> DataFrame:
-    """Add the `region_code` that serves each marketplace: the code its name ends in, or else home."""
+    """Add the `region_code` that serves each marketplace: the code its name ends in, or home."""
     code = "regexp_substr(marketplace_name, '(?<=-)[A-Z]{2}$')"
     return forecasts.select("*", *named(region_code=f"coalesce({code}, {literal(home_country)})"))
 

@@ -1,8 +1,8 @@
 """Totals over everything below each node of a hierarchy, which may have cycles and several parents.
 
-Wherever the hierarchy is a tree, subtrees are summed by pointer doubling: one row per node and pass,
-and as many passes as the depth has binary digits. Pairs of member and ancestor are needed only in
-the tangle: on cycles, and from a node with several parents upwards.
+Wherever the hierarchy is a tree, subtrees are summed by pointer doubling: one row per node and
+pass, and as many passes as the depth has binary digits. Pairs of member and ancestor are needed
+only in the tangle: on cycles, and from a node with several parents upwards.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from brandledger.sources.workspace import write_out
 
 
 class Hierarchy:
-    """Distinct `nodes`, each a `node` with its amounts, and `links` from `member` up to `ancestor`."""
+    """Distinct `nodes`, each a `node` with amounts, and `links` from `member` to `ancestor`."""
 
     def __init__(self, nodes: DataFrame, links: DataFrame) -> None:
         amounts = [name for name in nodes.columns if name != "node"]
@@ -41,11 +41,11 @@ class Hierarchy:
         self._passes, targets = [write_out(alone)], None
         while targets != (targets := self._targets().count()) and targets:
             self._passes.append(write_out(self._doubled()))
-        cycles = self._targets().selectExpr("jump AS node", "true AS is_on_cycle")
+        cycles = self._targets().selectExpr("jump AS node", "true AS cycles")
         self._subtrees = write_out(
             self._passes[-1]
             .join(cycles, "node", "left")
-            .selectExpr("node", "depth", *self._sums, "is_tangled OR is_on_cycle IS TRUE is_tangled")
+            .selectExpr("node", "depth", *self._sums, "is_tangled OR cycles IS TRUE AS is_tangled")
         )
         self._tangle = self._subtrees.where("is_tangled").select("node")
         self._tangled_pairs = stack(
@@ -54,7 +54,7 @@ class Hierarchy:
         )
 
     def totals(self) -> DataFrame:
-        """Per `node`, the amounts of its family, the `family_size`, and the farthest one's `depth`."""
+        """Per `node`, its family's amounts, the `family_size`, and the farthest one's `depth`."""
         trees, alone = self._subtrees.where("NOT is_tangled").drop("is_tangled"), self._passes[0]
         raised = trees.join(alone.select("node", "jump"), "node").selectExpr(
             "jump AS member", "depth + 1 AS depth", *self._sums

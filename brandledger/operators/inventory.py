@@ -111,9 +111,9 @@ def replenishment_needs(
 ) -> DataFrame:
     """The units to order so that each item meets a region's demand with chance `service_level`.
 
-    `demand` has `weeks` of `weekly_units` by `region_code`, and `errors` each item's `weekly_error`.
-    Errors are taken as independent and normal, so their variance grows with the number of weeks and
-    falls to the regions by their share of the demand.
+    `demand` has `weeks` of `weekly_units` by `region_code`, and `errors` each item's
+    `weekly_error`. Errors are taken as independent and normal, so their variance grows with the
+    number of weeks and falls to the regions by their share of the demand.
     """
     margin = NormalDist().inv_cdf(service_level) * math.sqrt(weeks)
     position = {
@@ -140,8 +140,9 @@ def replenishment_needs(
 def stock_ages(inventory: DataFrame) -> DataFrame:
     """The lots that each item's last known owned stock in a region consists of, oldest out first.
 
-    The first level and every rise is a lot. What is left must be the latest receipts, so a lot keeps
-    whatever of the last level the later lots don't explain, and no day-by-day queue is needed.
+    The first level and every rise is a lot. What is left must be the latest receipts, so a lot
+    keeps whatever of the last level the later lots don't explain, and no day-by-day queue is
+    needed.
     """
     item = "PARTITION BY master_id, region_code ORDER BY received_on DESC"
     later = f"{item} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -152,6 +153,7 @@ def stock_ages(inventory: DataFrame) -> DataFrame:
         last_value=f"first(value) OVER ({item})",
     )
     unexplained = f"last_level - zeroifnull(sum(received_units) OVER ({later}))"
+    lot = ("received_on", "last_seen", "received_units", "remaining_units")
     standing = named(
         is_opening="previous IS NULL",
         age_days="datediff(last_seen, received_on)",
@@ -166,7 +168,7 @@ def stock_ages(inventory: DataFrame) -> DataFrame:
         .where("received_units > 0")
         .selectExpr("*", f"least(received_units, {unexplained}) AS remaining_units")
         .where("remaining_units > 0")
-        .select(*ITEM_REGION, "received_on", "last_seen", "received_units", "remaining_units", *standing)
+        .select(*ITEM_REGION, *lot, *standing)
     )
 
 

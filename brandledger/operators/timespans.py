@@ -14,7 +14,8 @@ def during(rows: DataFrame, moment: str, *periods: Period) -> DataFrame:
 
     Spark can't skip Parquet data by a zone-less timestamp, although its plans list such filters
     as pushed. So a large table should also carry the timestamp's day as a date column named like
-    `order_date_utc_day`, and be partitioned or sorted by it. That column is filtered too, and dropped.
+    `order_date_utc_day`, and be partitioned or sorted by it. That column is filtered too, and
+    dropped.
     """
     day = moment + DAY_SUFFIX
     columns = [moment, day] if day in rows.columns else [moment]

@@ -14,7 +14,14 @@ from brandledger.plans import orders, sell_through
 from brandledger.plans.publishing import DAILY_REPORTS, report_table
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.deliveries import deliveries
-from brandledger.sources.tables import MOMENTS, Source, Tables, fact_table, open_tables, with_utc_day
+from brandledger.sources.tables import (
+    MOMENTS,
+    Source,
+    Tables,
+    fact_table,
+    open_tables,
+    with_utc_day,
+)
 from brandledger.sources.workspace import concurrently, output_folder
 
 FIGURES = ("report_day", "brand", "status", "units", "revenue")
@@ -45,9 +52,10 @@ def close_day(
 ) -> DataFrame:
     """Store newly arrived sales and orders by day, then publish the day's reports from all stored.
 
-    From a folder it takes the files that no earlier close has seen; `Tables` are that day's delivery
-    as a whole. The output folder then serves any other job as its input for these three tables. A
-    close that was stopped goes on where it was, and one that has finished changes nothing.
+    From a folder it takes the files that no earlier close has seen; `Tables` are that day's
+    delivery as a whole. The output folder then serves any other job as its input for these three
+    tables. A close that was stopped goes on where it was, and one that has finished changes
+    nothing.
     """
     given = open_tables(spark, source, *sell_through.TABLES, *orders.TABLES)
     folder, day = output_folder(spark, output_dir), settings.as_of

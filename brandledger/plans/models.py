@@ -108,8 +108,8 @@ def stockout_risk_model(
     that of the reported regions together. Every item with a stock row or a forecast is scored, and
     one without owned stock in these regions is out already.
     """
-    archive = ["inventory_history"] if with_archive else []
-    tables = open_tables(spark, source, "daily_inventories", FORECAST_VERSIONS, *ITEM_SALES, *archive)
+    snapshots = ["daily_inventories", *(["inventory_history"] if with_archive else [])]
+    tables = open_tables(spark, source, *snapshots, FORECAST_VERSIONS, *ITEM_SALES)
     stock = inputs.stock_with_archive(tables) if with_archive else tables.daily_inventories
     reported = inventory.in_regions(stock, settings.regions, settings.as_of)
     first_day = reported.selectExpr("min(snapshot_date)").first()[0] or settings.as_of

@@ -60,8 +60,8 @@ def deliveries(
     """The deliveries of the table `name` that `target` doesn't hold yet, with their `SOURCE_FILE`.
 
     The caller ends each by a commit to `target` under the delivery's name. Files that were seen
-    before aren't read again, unless they have changed since, which makes their rows resent. Rows that
-    don't come from plain files are resent too, unless a `label` names them as one delivery.
+    before aren't read again, unless they have changed since, which makes their rows resent. Rows
+    that don't come from plain files are resent too, unless a `label` names them as one delivery.
     """
     spark = target.spark
     feed = getattr(open_tables(spark, source, name), name)

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from brandledger.functions.dates import day_of, period_of
 from brandledger.operators.timespans import DAY_SUFFIX
@@ -131,12 +132,8 @@ def _read(spark: SparkSession, folders: str | Sequence[str], table: str) -> Data
 
 
 def _check(frames: Mapping[str, DataFrame], wanted: Collection[str] = ()) -> None:
-    def is_required(table: str, column: str) -> bool:
-        return column not in OPTIONAL_COLUMNS.get(table, ()) or f"{table}.{column}" in wanted
-
-    check(
-        {
-            table: (rows.schema, [field for field in SCHEMAS[table] if is_required(table, field.name)])
-            for table, rows in frames.items()
-        }
-    )
+    def required(table: str) -> list[StructField]:
+        unread = [c for c in OPTIONAL_COLUMNS.get(table, ()) if f"{table}.{c}" not in wanted]
+        return [field for field in SCHEMAS[table] if field.name not in unread]
+
+    check({table: (rows.schema, required(table)) for table, rows in frames.items()})

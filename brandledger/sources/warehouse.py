@@ -51,7 +51,8 @@ def _warehouse_schemas() -> dict[str, StructType]:
         for lookup in lookups:
             own = {name: types.pop(flat_name, TEXT) for flat_name, name in lookup.columns.items()}
             schemas[lookup.table] = columns(id=WHOLE, **own)
-        names = PLAN_TABLES.values() if table == "finance_plans" else [TABLE_NAMES.get(table, table)]
+        is_plan = table == "finance_plans"
+        names = PLAN_TABLES.values() if is_plan else [TABLE_NAMES.get(table, table)]
         own = columns(**{COLUMN_NAMES.get(name, name): kind for name, kind in types.items()})
         schemas |= dict.fromkeys(names, own)
     return schemas
@@ -63,7 +64,7 @@ WAREHOUSE_SCHEMAS = _warehouse_schemas()
 def open_warehouse(
     spark: SparkSession, names: Mapping[str, str], pattern: str = "{}"
 ) -> dict[str, DataFrame]:
-    """Each warehouse table under its entry in `names`, or else under `pattern` filled with its role.
+    """Each warehouse table under its entry in `names`, or `pattern` filled with its role.
 
     A name with a slash is a Parquet path, and any other one a table of Spark's catalog.
     """
@@ -77,7 +78,7 @@ def open_warehouse(
 def import_warehouse(
     spark: SparkSession, warehouse: Mapping[str, DataFrame], output_dir: str
 ) -> DataFrame:
-    """Store the flat tables in `output_dir`, for use as any job's input, and account for their rows.
+    """Store the flat tables in `output_dir`, as input for any job, and account for their rows.
 
     All columns are checked before anything is written, and a rerun replaces the tables. No row is
     lost or multiplied: an unknown id gives a null name, and a repeated lookup id its greatest one.
@@ -91,8 +92,9 @@ def import_warehouse(
     flat = {table: frames.get(TABLE_NAMES.get(table, table)) for table in FLAT_TABLES}
     flat["finance_plans"] = combine_scenarios(**{s: frames[t] for s, t in PLAN_TABLES.items()})
     flat_names = {name: flat_name for flat_name, name in COLUMN_NAMES.items()}
+    lookups = [lookup.table for own in LOOKUPS.values() for lookup in own]
     tables = resolve_lookups(
-        {lookup.table: _one_per_id(frames[lookup.table]) for own in LOOKUPS.values() for lookup in own}
+        {name: _one_per_id(frames[name]) for name in lookups}
         | {table: rows.withColumnsRenamed(flat_names) for table, rows in flat.items()}
     )
 

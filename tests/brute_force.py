@@ -211,7 +211,8 @@ def cancellation_risk_model(result: pa.Table, data_dir: str) -> None:
 def stockout_risk_model(result: pa.Table, data_dir: str) -> None:
     items = query(
         data_dir,
-        """SELECT DISTINCT master_id FROM (FROM daily_inventories UNION BY NAME FROM demand_forecasts)
+        """SELECT DISTINCT master_id
+        FROM (FROM daily_inventories UNION BY NAME FROM demand_forecasts)
         WHERE master_id IS NOT NULL""",
     )
     latest = query(

@@ -54,8 +54,8 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
 def test_a_hierarchy_of_trees_cycles_and_forks_matches_searching_from_every_node(spark):
     rng = random.Random(3)
     links = [(n, rng.randrange(max(n - 4, 0), n)) for n in range(1, 60) if n != 30]
-    links += [(0, 7), (50, 12), (41, 33), (30, 45), (45, 2), (5, 5), (9, 99), *pairwise(range(60, 72))]
-    links += [(71, 67), (72, 73), (73, 72)]
+    links += [(0, 7), (50, 12), (41, 33), (30, 45), (45, 2), (5, 5), (9, 99)]
+    links += [*pairwise(range(60, 72)), (71, 67), (72, 73), (73, 72)]
     below = defaultdict(dict)
     for member in range(75):
         seen, level, distance = set(), {member}, 0

@@ -63,7 +63,8 @@ def closed(spark, tmp_path_factory):
 def test_reports_on_stored_tables_read_only_their_days(spark, closed, rows_moved, report, share):
     raw, job = sample_data("sf0.001"), publishing.DAILY_REPORTS[report]
     flat, _ = rows_moved(job(spark, raw).collect)
-    pruned, _ = rows_moved(lambda: assert_matches_definition(job(spark, [closed, raw]), raw, report))
+    result = job(spark, [closed, raw])
+    pruned, _ = rows_moved(lambda: assert_matches_definition(result, raw, report))
     assert 0 < pruned < share * flat
 
 
@@ -84,7 +85,9 @@ def warehouse(tmp_path):
         "marketplace_groups": [{"id": 5, "name": "Zembrio"}],
         "sellers": [{"id": 4, "account_id": "main"}] * 2,
         "products": [{"id": 2, "partner_id": 6}],
-        "brand_hierarchy": [{"catalog_brand_id": 6, "catalog_brand": "Acme", "is_terminal_level": True}],
+        "brand_hierarchy": [
+            {"catalog_brand_id": 6, "catalog_brand": "Acme", "is_terminal_level": True}
+        ],
     }
     for name, schema in WAREHOUSE_SCHEMAS.items():
         table = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(schema))

@@ -101,7 +101,8 @@ def test_stockout_risk_learns_every_step_and_scores_every_item(spark, tmp_path,
     monkeypatch.setattr(stockout, "fit_logistic", lambda *x: examples.append(x[0]) or fit(*x))
     today = Settings().as_of
     rows = [stock("cycling", today - timedelta(days=n), (n + 30) % 100) for n in range(365)]
-    rows += [stock("silent", "2025-03-01", 7), stock("ordered", today, 9, stock_condition="On Order")]
+    rows += [stock("silent", "2025-03-01", 7)]
+    rows += [stock("ordered", today, 9, stock_condition="On Order")]
     wanted = [weekly_forecast("wanted", "2026-03-02", 5)]
     folder = write_tables(tmp_path, daily_inventories=rows, demand_forecasts=wanted)
     scored = models.stockout_risk_model(spark, folder)

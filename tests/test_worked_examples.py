@@ -205,7 +205,8 @@ def test_quantiles_are_real_order_values_even_beyond_double_precision(run):
 
 
 def test_the_oldest_units_leave_first_across_both_stock_tables(run):
-    archive = [stock("A", "2025-12-01", 10), stock("A", "2025-12-05", 15), stock("B", "2025-12-01", -4)]
+    archive = [stock("A", "2025-12-01", 10), stock("A", "2025-12-05", 15)]
+    archive.append(stock("B", "2025-12-01", -4))
     recent = [
         stock("A", "2026-01-01", 7),
         stock("A", "2026-01-02", None),
