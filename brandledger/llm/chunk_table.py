@@ -5,8 +5,8 @@ has far fewer distinct chunks than chunks. A join with one row per occurrence wo
 times the corpus and send every "the" to one task, so the join runs on blocks instead:
 
 1. Each block of documents lists its distinct chunks, and stores its texts as slots in that list.
-2. The lists are dealt to shards by hash, one parcel per block and shard. A shard segments each chunk
-   the first time it sees it, and answers each parcel with ids in the same order.
+2. The lists are dealt to shards by hash, one parcel per block and shard. A shard segments each
+   chunk the first time it sees it, and answers each parcel with ids in the same order.
 3. The answers return to their block, where position in the list leads from a slot to its ids.
 
 A frequent chunk thus travels once per block, compressed, and the texts stay where they are stored.
@@ -126,7 +126,8 @@ def tokenize(docs: DataFrame, segmenter: Segmenter, shards: int | None = None) -
             ids = pa.concat_arrays([ids, *(segmenter.encode(x).to_binary() for x in fresh)])
             answers = (ids.take(coded.indices[start:stop]) for start, stop in pairwise(bounds))
             data = [_pack(Ragged.of_binary(parcel, ID)) for parcel in answers]
-            yield as_batch(dict(zip(parcels.column_names, parcels.columns), data=data), parcel_schema)
+            labels = dict(zip(parcels.column_names, parcels.columns))
+            yield as_batch(labels | {"data": data}, parcel_schema)
 
     texts = docs.select(docs["doc_id"].cast("bigint"), text_of())
     parts = write_bucketed(texts.mapInArrow(take_apart, columns), "block")

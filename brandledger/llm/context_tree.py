@@ -35,7 +35,7 @@ SUMS = ("zeros", "ones", "weighted")
 
 @dataclass(frozen=True)
 class _Level:
-    """Sorted nodes of one depth: their counts, log weighted probability, and own estimate's share."""
+    """Sorted nodes of one depth, with counts, log weighted probability and own estimate's share."""
 
     nodes: np.ndarray
     zeros: np.ndarray

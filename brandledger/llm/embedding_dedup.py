@@ -44,10 +44,10 @@ def embedding_groups(
     """Link all rows whose `embedding`s have at least `min_cosine`, in double precision.
 
     Each row gives its `vec_id`; `n_links`, the other rows linked directly; `component_id`, the
-    smallest id that links lead to; and whether it is `kept`, which is to have that id. Repeated rows
-    link with each other. A vector that is null, empty or zero, or has a null or infinite or NaN
-    component, links with nothing, and vectors of different lengths don't link. A null id takes part
-    but is never kept.
+    smallest id that links lead to; and whether it is `kept`, which is to have that id. Repeated
+    rows link with each other. A vector that is null, empty or zero, or has a null or infinite or
+    NaN component, links with nothing, and vectors of different lengths don't link. A null id takes
+    part but is never kept.
 
     The remaining parameters only divide the work. A cell is home to about `cell_values` vector
     components, and the grid is laid by a sample of at most `sample_size` vectors.
@@ -103,7 +103,8 @@ def _links(
         _placed(classes, spaces, "node", "copies", "vector")
         .join(crowded, CELL, "left")
         .fillna({"slices": 1})
-        .selectExpr("*", "pmod(hash(node), slices) AS slice", "explode(sequence(0, slices - 1)) other")
+        .selectExpr("*", "pmod(hash(node), slices) AS slice")
+        .selectExpr("*", "explode(sequence(0, slices - 1)) AS other")
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
         .drop("slices", "other")
         .groupBy(*CELL, "low", "high")

@@ -43,7 +43,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(slots=True)
 class Element:
-    """A block element. `parent` is an earlier one's number; `names` are its classes, id and role."""
+    """A block element. `parent` is an earlier one's number; `names` has its class, id and role."""
 
     tag: str
     parent: int

@@ -6,8 +6,9 @@ import numpy as np
 
 from brandledger.llm.fitting import sigmoid
 
-# The prior accuracies weigh as much as this many votes, plus this share of a labeler's own. Labelers
-# that seldom vote together say little about each other, and would drift to chance without it.
+# The prior accuracies weigh as much as this many votes, plus this share of a labeler's own.
+# Labelers that seldom vote together say little about each other, and would drift to chance without
+# it.
 PRIOR_VOTES, PRIOR_SHARE = 20, 0.25
 MAX_STEPS = 500
 

@@ -24,7 +24,9 @@ from brandledger.llm.hashing import hash128
 from brandledger.llm.perfect_hash import PerfectHash
 from brandledger.sources.workspace import write_out
 
-SHARD = "shard bigint, words binary, sizes array<bigint>, prints binary, counts binary, keepers binary"
+SHARD = (
+    "shard bigint, words binary, sizes array<bigint>, prints binary, counts binary, keepers binary"
+)
 RESULT = "kept_text string, n_lines bigint, n_dropped bigint"
 SLOT_BYTES = 21
 MAX_COUNT = 2**32 - 1

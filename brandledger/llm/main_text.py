@@ -104,8 +104,8 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] | None = No
     """Add the `text` of the article in each row's `html`, and its length `n_chars`.
 
     Character references are decoded, white space within a block becomes one blank, and blocks are
-    joined by an empty line. Null or empty HTML, or a page with nothing but furniture, gives the empty
-    text. `weights` defaults to a classifier learnt from `pages`.
+    joined by an empty line. Null or empty HTML, or a page with nothing but furniture, gives the
+    empty text. `weights` defaults to a classifier learnt from `pages`.
     """
     weights = dict(weights or train_block_classifier(pages))
 

@@ -82,8 +82,8 @@ def pack_documents(
 
     A piece has its `doc_id`, its `start` and `length` among that document's `doc_tokens`, its `ids`
     as little-endian unsigned 32-bit integers, and its `sequence_id` and `offset` there. Sequences
-    are numbered from 0 and all but the last are full. An empty text is the end id alone. Ties on the
-    curve go by id and content, so the result doesn't depend on how the input is partitioned.
+    are numbered from 0 and all but the last are full. An empty text is the end id alone. Ties on
+    the curve go by id and content, so the result doesn't depend on how the input is partitioned.
     """
     segmenter = WordSegmenter(read_file(docs.sparkSession, tokenizer_file).decode())
     projection = np.random.default_rng(seed).standard_normal((2**VECTOR_BITS, dimensions))

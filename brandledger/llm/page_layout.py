@@ -5,18 +5,18 @@ from __future__ import annotations
 import re
 from enum import IntEnum
 
-from brandledger.llm.html_blocks import Element, Page
+from brandledger.llm.html_blocks import HEADINGS, Element, Page
 
 # Elements that hold a site's furniture, not its article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in a class, id or role that mark furniture, the article, or the main column around it.
 FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disclaimer discussion disqus foot footer gdpr header login masthead menu modal nav navbar "
-    "navigation newsletter notice overlay pager pagination popup promo recommended related replies "
-    "reply respond search share sharing sidebar signup social sponsor sponsored subscribe teaser "
-    "toolbar topbar widget".split()
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disclaimer discussion disqus foot footer gdpr header login masthead menu modal nav "
+    "navbar navigation newsletter notice overlay pager pagination popup promo recommended related "
+    "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
+    "teaser toolbar topbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article entry hentry post story".split())
 MAIN_WORDS = frozenset("content main".split())
@@ -60,8 +60,13 @@ class Layout:
 
     def _find_regions(self) -> list[Region]:
         regions, around_header = [Region.UNMARKED], [Region.FURNITURE]
+        # Beside an article with a headline, those without are teasers or readers' comments.
+        articles = [number for number, e in enumerate(self._elements) if e.tag == "article"]
+        untitled = {number for number in articles if not self._headlines[number]}
+        minor = untitled if len(untitled) < len(articles) else ()
         for number, element in enumerate(self._elements[1:], 1):
-            inherited, claimed = regions[element.parent], _claim(element)
+            inherited = regions[element.parent]
+            claimed = Region.FURNITURE if number in minor else _claim(element)
             if claimed == Region.FURNITURE and self._wraps_page(number):
                 claimed = Region.UNMARKED
             is_furniture = Region.FURNITURE in (inherited, claimed)
@@ -107,9 +112,11 @@ def _claim(element: Element) -> Region:
     """What an element says of itself."""
     if element.tag in ("html", "body"):
         return Region.UNMARKED
-    words = ()
+    words = []
     if element.names:
         words = [word.lower() for word in _WORD.findall(_DESCRIPTIVE.sub("", element.names))]
+    if element.tag in HEADINGS:
+        words = [word for word in words if word != "header"]
     if element.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words):
         return Region.FURNITURE
     if element.tag == "article" or not ARTICLE_WORDS.isdisjoint(words):

@@ -50,8 +50,8 @@ def train_span_model(docs: DataFrame, *, max_examples: int = 20_000) -> SpanMode
     """Learn from the votes on every candidate in `docs`.
 
     The accuracies rest on all candidates. The classifier is fitted to at most `max_examples`
-    distinct ones, shared evenly among the patterns of votes. Where the corpus has no candidates of a
-    kind, the labelers' prior accuracies decide.
+    distinct ones, shared evenly among the patterns of votes. Where the corpus has no candidates of
+    a kind, the labelers' prior accuracies decide.
     """
 
     def describe(text: pa.Array) -> dict:
@@ -88,10 +88,10 @@ def find_personal_data(
     """Add each text's `spans` of personal data, and `masked_text` with those replaced.
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, `is_base` and the model's
-    `probability`; they are sorted by start and kind. The base rules' spans always count. Others count
-    from `min_probability` on, unless a span that counts already contains them. Each is masked as its
-    kind, like `[EMAIL]`, and overlapping spans share a mask. An empty text has no spans. `model`
-    defaults to one learnt from `docs`. No text is shuffled.
+    `probability`; they are sorted by start and kind. The base rules' spans always count. Others
+    count from `min_probability` on, unless a span that counts already contains them. Each is masked
+    as its kind, like `[EMAIL]`, and overlapping spans share a mask. An empty text has no spans.
+    `model` defaults to one learnt from `docs`. No text is shuffled.
     """
     model = model or train_span_model(docs)
 
@@ -110,7 +110,7 @@ def find_personal_data(
 
 
 def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, dict[Candidate, bool]]]:
-    """The row and content of each text with candidates, and for each whether a base rule found it."""
+    """Each text with candidates: its row, its content, and whether each is a base span."""
     rules = (*BASE_RULES, *CANDIDATE_RULES)
     rows = np.flatnonzero(pc.match_substring_regex(texts, "|".join(r.screen for r in rules)))
     suspects = texts.take(rows)

@@ -109,7 +109,8 @@ def _starts_character(data: np.ndarray) -> np.ndarray:
 
 def _ngram_buckets(texts: Texts) -> Iterator[Ragged]:
     """For each kind of n-gram, the hash buckets of all that each text has."""
-    # A word that repeats the one before becomes a ditto mark, so stuttering looks alike in any word.
+    # A word that repeats the one before becomes a ditto mark, so stuttering looks alike in any
+    # word.
     hashes = texts.words.values
     is_ditto = (hashes == np.roll(hashes, 1)) & (texts.words.positions > 0)
     words = Ragged(np.where(is_ditto, np.uint64(0), hashes), texts.word_offsets)

@@ -82,7 +82,7 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's number of SentencePiece ids, and digests of them and of their decoded text."""
+    """Each document's number of SentencePiece ids, and digests of them and their decoded text."""
     model_file = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     return encode_pieces(_texts(spark, data_dir), model_file, with_decoded=True).selectExpr(
         "doc_id",
@@ -116,8 +116,8 @@ def packed_pieces(
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the checksum `ids_crc32`, and their bulky `ids` last."""
-    place = ("doc_tokens", "sequence_id", "offset")
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place, "ids")
+    checksum, place = F.crc32("ids").alias("ids_crc32"), ("doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, *place, "ids")
 
 
 def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The geometry of the subspace pigeonhole join.
 
-Unit vectors with cosine `c` lie at squared distance `2 - 2c`. Split into blocks of coordinates, they
-can't exceed their proportional share of that in every block, so a range join in each low-dimensional
-block finds every close pair. A random rotation first spreads the data evenly over the blocks.
-
-Rotated coordinates are rounded to small whole numbers, and the budget is widened to match. Distances
-in a block are then exact, so all tasks agree on the first block that a pair meets in, and only that
-one counts it.
+Unit vectors with cosine `c` lie at squared distance `2 - 2c`. Split into blocks of coordinates,
+they can't exceed their proportional share of that in every block, so a range join in each
+low-dimensional block finds every close pair. A random rotation first spreads the data evenly over
+the blocks.
+
+Rotated coordinates are rounded to small whole numbers, and the budget is widened to match.
+Distances in a block are then exact, so all tasks agree on the first block that a pair meets in, and
+only that one counts it.
 """
 
 from __future__ import annotations

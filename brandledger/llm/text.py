@@ -93,7 +93,8 @@ def window_starts(rows: Ragged, width: int) -> Ragged:
     """Per row, the index into `rows.values` of each of its windows of `width` values."""
     counts = np.maximum(rows.lengths - width + 1, 0)
     offsets = offsets_of(counts)
-    return Ragged(np.arange(offsets[-1]) + np.repeat((rows.offsets - offsets)[:-1], counts), offsets)
+    skipped = np.repeat((rows.offsets - offsets)[:-1], counts)
+    return Ragged(np.arange(offsets[-1]) + skipped, offsets)
 
 
 def word_ngrams(words: Ragged, width: int) -> Ragged:

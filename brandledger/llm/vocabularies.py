@@ -16,7 +16,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
-    """A file of this machine, or at a URL that Spark can read. Tasks get its content, not its path."""
+    """A file of this machine, or at a URL that Spark can read. Tasks get only its content."""
     if "://" in path:
         return bytes(spark.read.format("binaryFile").load(path).first().content)
     with open(path, "rb") as file:

@@ -81,7 +81,8 @@ def test_the_minimum_cut_is_the_best_labelling(gains, draw):
 
 def test_forward_backward_equals_summing_over_all_labellings():
     draw, lengths = np.random.default_rng(1), [1, 7, 2, 5]
-    scores, transitions = Ragged.of_lengths(draw.normal(0, 2, 15), lengths), draw.normal(size=(2, 2))
+    scores = Ragged.of_lengths(draw.normal(0, 2, 15), lengths)
+    transitions = draw.normal(size=(2, 2))
     marginals, log_partition, moves = [], 0.0, np.zeros((2, 2))
     for start, stop in pairwise(scores.offsets):
         states = np.array(list(product([0, 1], repeat=stop - start)))
@@ -112,7 +113,8 @@ def test_votes_alone_reveal_which_labelers_are_reliable():
     draw, accuracies = np.random.default_rng(2), np.array([0.95, 0.9, 0.75, 0.55])
     truth = draw.choice([-1, 1], (20_000, 1))
     is_right, is_cast = draw.random((20_000, 4)) < accuracies, draw.random((20_000, 4)) < 0.8
-    votes, counts = np.unique(np.where(is_right, truth, -truth) * is_cast, axis=0, return_counts=True)
+    cast = np.where(is_right, truth, -truth) * is_cast
+    votes, counts = np.unique(cast, axis=0, return_counts=True)
     estimates = estimate_accuracies(votes, counts, np.full(4, 0.8))
     assert (np.diff(estimates) < 0).all()
     assert estimates == pytest.approx(accuracies, abs=0.1)

@@ -24,7 +24,8 @@ def clustered(length, count=900):
     rows = list(draw.normal(size=(count // 3, length)))
     rows += [rows[0] + draw.normal(size=length) * 0.2 * (n % 4 > 0) for n in range(count // 3)]
     while len(rows) < count:
-        rows.append(draw.uniform(0.9, 1.1) * rows[-draw.integers(600)] + draw.normal(0, 0.33, length))
+        earlier = draw.uniform(0.9, 1.1) * rows[-draw.integers(600)]
+        rows.append(earlier + draw.normal(0, 0.33, length))
     return np.array(rows)
 
 
@@ -60,7 +61,8 @@ def test_close_points_meet_in_exactly_one_cell(cells):
 
 
 def test_odd_vectors_have_defined_results(spark):
-    axis, broken = [1.0, 0, 0, 0, 0], [None, [], [0.0, 0], [1.0, None], [math.nan, 1], [math.inf, 1]]
+    axis = [1.0, 0, 0, 0, 0]
+    broken = [None, [], [0.0, 0], [1.0, None], [math.nan, 1], [math.inf, 1]]
     usable = [
         (1, axis),
         (1, axis),

@@ -46,7 +46,8 @@ def textbook_scorer(training, depth):
     @cache
     def weighted(prefix, node, context=None, bit=None):
         a, b = (count + (bit == n) for n, count in enumerate(counts[prefix, node]))
-        own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+        own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1)
+        own -= math.log(math.pi)
         if len(node) == depth:
             return own
         path = context and context[-len(node) - 1 :]
@@ -55,8 +56,8 @@ def textbook_scorer(training, depth):
         return max(own, below) + math.log((1 + math.exp(-abs(own - below))) / 2)
 
     def score(text):
-        changes = (weighted(p, b"", c, bit) - weighted(p, b"") for p, c, bit in decisions(text, depth))
-        return sum(changes) / math.log(10)
+        steps = decisions(text, depth)
+        return sum(weighted(p, b"", *x) - weighted(p, b"") for p, *x in steps) / math.log(10)
 
     return score
 
@@ -78,7 +79,8 @@ def test_odd_rows_score_as_the_recursion_says_whatever_the_cache_holds(spark, de
 def test_unseen_prose_codes_shorter_than_its_shuffled_letters(spark):
     # The third text is scrambled on purpose.
     unseen = prose(1, 500)
-    rows = [(0, prose(0, 200_000)), (1, unseen), (2, "".join(random.Random(0).sample(unseen, 2000)))]
+    scrambled = "".join(random.Random(0).sample(unseen, 2000))
+    rows = [(0, prose(0, 200_000)), (1, unseen), (2, scrambled)]
     scores = score_language(documents(spark, rows), F.expr("doc_id = 0"))
     (_, learnt), (_, plain), (_, shuffled) = rows_of(scores, "doc_id", "bits_per_byte")
     assert plain == pytest.approx(learnt, abs=0.1)

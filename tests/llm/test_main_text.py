@@ -36,6 +36,7 @@ LAYOUTS = {
         <div>&copy; Site</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}
         <tr><td colspan=2>All rights reserved.</table>""",
+    "teasers": f"<article><h1 class=header>Title</h1>{BODY}</article><article>{CHATTER}</article>",
     "links inside": f"<article><h1><a href=/>Title</a></h1>{BODY}<div>{LINKS}</div></article>",
 }
 BLOCKS = {

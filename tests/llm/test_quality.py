@@ -43,7 +43,8 @@ def labelled(spark):
 def test_the_training_sample_is_bounded_and_cleans_its_labels(spark, labelled):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (3, None), (4, "d"), (None, "e")])
     labels = [(1, 0), (1, 0), (1, 1), (2, None), (3, 1), (4, 7), (5, 1), (None, 1)]
-    assert rows_of(labelled_sample(docs, table(spark, labels, LABELS), 9, 99)) == [("", 1), ("a", 0)]
+    sample = labelled_sample(docs, table(spark, labels, LABELS), 9, 99)
+    assert rows_of(sample) == [("", 1), ("a", 0)]
     assert 10 < len(labelled_sample(*labelled, 20, 10**6)) <= 20
     assert 2000 < labelled_sample(*labelled, 200, 3000)["text"].nbytes <= 3100
 
@@ -94,7 +95,8 @@ def test_odd_rows_get_a_score_that_depends_on_the_text_alone(spark, labelled):
 
 
 def test_without_labels_or_documents_both_models_are_undecided(spark):
-    none, docs, labels = documents(spark, []), documents(spark, [(1, "a")]), table(spark, [], LABELS)
+    none, docs = documents(spark, []), documents(spark, [(1, "a")])
+    labels = table(spark, [], LABELS)
     rules, lines = train_quality_model(none, labels), train_line_model(none, labels)
     assert rows_of(judge_quality(docs, rules), "probability") == [(0.5,)]
     assert rows_of(score_line_quality(docs, lines), "score") == [(0.5,)]
