@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.functions.expressions import literal
+from brandledger.functions.periods import DAY
 from brandledger.operators.grouping import stack
 from brandledger.plans import orders, sell_through
 from brandledger.plans.publishing import DAILY_REPORTS, report_table
@@ -59,12 +60,19 @@ def close_day(
     """
     given = open_tables(spark, source, *sell_through.TABLES, *orders.TABLES)
     folder, day = output_folder(spark, output_dir), settings.as_of
+    weeks = settings.calendar.complete_planning_weeks(settings.sell_through_weeks)
+    # Lines may be recorded long before or after their order, so all of their days are needed.
+    first_needed = {
+        "hourly_sales": weeks.first,
+        "order_headers": settings.start_day - DAY,
+        "order_items": date.min,
+    }
 
     def store(name: str) -> DataFrame:
         table = fact_table(spark, folder, name, "day")
         for delivery in deliveries(source, name, table, label=day.isoformat()):
             delivery.transform(partial(with_utc_day, table=name)).append_to(table)
-        return table.read()
+        return table.read(d for d in table.version().folders if d >= first_needed[name].isoformat())
 
     def publish(name: str, tables: Tables) -> None:
         report_table(spark, folder, name, day).replace(DAILY_REPORTS[name](spark, tables, settings))
