@@ -57,10 +57,11 @@ def drop_near_duplicates(
     identity = F.expr("struct(doc_id IS NULL, doc_id, xxhash64(CAST(struct(*) AS string)))")
     prints = _fingerprinted(docs.select(identity.alias("identity"), "text"), shingle_words)
     edges = close_fingerprints(prints, max_distance, crowd)
-    key = spare_name()
-    firsts = with_group_minimum(prints, edges, first="identity").select(F.col("first").alias(key))
-    distinct = docs.withColumn(key, identity).dropDuplicates([key])
-    return distinct.join(firsts.distinct(), key, "left_semi").drop(key)
+    groups, key = with_group_minimum(prints, edges, first="identity"), spare_name()
+    # Keyed by text, the join reuses the one shuffle of the documents that removes repeated rows.
+    firsts = groups.select(F.col("first").cast("string").alias(key)).distinct()
+    distinct = docs.withColumn(key, identity.cast("string")).dropDuplicates([key])
+    return distinct.join(firsts, key, "left_semi").drop(key)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
