@@ -7,8 +7,8 @@ and weighs that against its children by how well each explains the training data
 A gram is a byte with its context as one integer, oldest byte lowest. A node is the bits decided so
 far, after a leading 1, above its context; so dropping a node's lowest byte gives its parent.
 
-Below depth 2, contexts that end in the same two bytes form independent subtrees, which tasks share
-out. The two levels above have at most 257 * 255 nodes, whatever the size of the corpus.
+Below depth 2, contexts that end in the same two bytes form independent subtrees, which are dealt
+into more shards as the corpus has more grams. The two levels above have at most 257 * 255 nodes.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from brandledger.llm.text import concat_bytes
 BOUNDARY = b"\xff"
 SHARED_LEVELS = 2
 MAX_DEPTH = 6
+SHARD_GRAMS = 2**18
 SUMS = ("zeros", "ones", "weighted")
 
 
@@ -61,7 +62,8 @@ def gram_log_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     """
     if not SHARED_LEVELS <= depth <= MAX_DEPTH:
         raise ValueError(f"the depth must be from {SHARED_LEVELS} to {MAX_DEPTH}: {depth}")
-    shards = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(partitions, counts.count() // SHARD_GRAMS)
     subtree = f"shiftright(key, {8 * (depth - SHARED_LEVELS)}) & 65535"
     subtrees = counts.selectExpr("*", f"pmod(hash({subtree}), {shards}) AS shard").groupBy("shard")
 

@@ -22,6 +22,7 @@ from brandledger.functions.expressions import literal, named
 from brandledger.llm.arrays import Ragged, offsets_of
 from brandledger.llm.batches import map_runs, runs, text_of
 from brandledger.llm.context_tree import gram_log_probabilities, grams
+from brandledger.llm.frequent_keys import FrequentKeys
 from brandledger.llm.text import Texts
 from brandledger.sources.workspace import write_out
 
@@ -37,7 +38,7 @@ PARTIAL = (
 
 
 def score_language(
-    docs: DataFrame, learn_from: Column, *, depth: int = 3, cache_slots: int = 1_048_573
+    docs: DataFrame, learn_from: Column, *, depth: int = 4, cache_keys: int = 2**20
 ) -> DataFrame:
     """Score every text by models of the texts for which `learn_from` is true.
 
@@ -49,8 +50,8 @@ def score_language(
     - `base_score`: the log10 probability of the tokens by their add-one smoothed training counts.
     - `n_tokens`, with the end; `n_known`, those seen in training; `train_tokens`, in all.
 
-    With nothing to learn from, each byte costs eight bits. `cache_slots`, best a prime, bounds what
-    is broadcast at 16 bytes each, and has no effect on the result.
+    With nothing to learn from, each byte costs eight bits. `cache_keys` bounds what is broadcast,
+    to 32 MB by default, and has no effect on the result.
     """
     learnt = F.coalesce(learn_from, F.lit(False)).alias("learnt")
     texts = docs.select(docs["doc_id"].cast("bigint"), learnt, text_of())
@@ -67,7 +68,7 @@ def score_language(
         .selectExpr("key", "count", rounded)
     )
 
-    partial = _sum_cached(texts, values, depth, cache_slots)
+    partial = _sum_cached(texts, FrequentKeys.of_table(values, cache_keys), depth)
     partial = write_out(partial.withColumn("row", F.monotonically_increasing_id()))
     late_sums = named(
         late_known="count_if(key < 0)",
@@ -124,22 +125,14 @@ def _count_keys(texts: DataFrame, depth: int) -> DataFrame:
     return tallied.groupBy("key").agg(*named(count="sum(count)"))
 
 
-def _sum_cached(texts: DataFrame, values: DataFrame, depth: int, slots: int) -> DataFrame:
-    """Sum the values of each text's keys that are the most frequent in their slot of the cache."""
-    winners = named(key="max_by(key, count)", value="max_by(value, count)")
-    chosen = values.groupBy(F.expr(f"pmod(key, {slots}) AS slot")).agg(*winners).drop("slot")
-    keys, amounts = (column.to_numpy() for column in chosen.toArrow().columns)
-    # No gram has eight bytes, so an empty slot matches nothing.
-    table = np.full(slots, np.array((2**62, 0.0), [("key", np.int64), ("value", float)]))
-    table["key"][keys % slots], table["value"][keys % slots] = keys, amounts
-    cache = texts.sparkSession.sparkContext.broadcast(table)
+def _sum_cached(texts: DataFrame, frequent: FrequentKeys, depth: int) -> DataFrame:
+    """Sum the values of each text's frequent keys, and list the others as `missed`."""
+    cache = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def look_up(keys: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = cache.value.take(keys.values % slots)
-        missed = np.flatnonzero(found["key"] != keys.values)
-        found["value"][missed] = 0
+        values, missed = cache.value.look_up(keys.values)
         owners = np.searchsorted(keys.offsets, missed, "right") - 1
-        return keys.sums(found["value"]), owners, keys.values[missed]
+        return keys.sums(values), owners, keys.values[missed]
 
     def add_up(doc_id: pa.Array, learnt: pa.Array, text: pa.Array) -> dict:
         tokens, byte_grams = _keys(text, depth)

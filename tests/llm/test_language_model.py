@@ -8,11 +8,13 @@ import zlib
 from collections import defaultdict
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from brandledger.llm import queries
+from brandledger.llm.frequent_keys import FrequentKeys
 from brandledger.llm.language_model import score_language
 from tests.llm.support import (
     documents,
@@ -21,6 +23,7 @@ from tests.llm.support import (
     prose,
     run_definition,
     sample_table,
+    table,
     words,
 )
 from tests.support import assert_same_rows, rows_of, sample_data
@@ -62,11 +65,11 @@ def textbook_scorer(training, depth):
     return score
 
 
-@pytest.mark.parametrize(("depth", "cache_slots"), [(2, 1_048_573), (4, 101)])
-def test_odd_rows_score_as_the_recursion_says_whatever_the_cache_holds(spark, depth, cache_slots):
+@pytest.mark.parametrize(("depth", "cache_keys"), [(2, 2**20), (4, 101)])
+def test_odd_rows_score_as_the_recursion_says_whatever_the_cache_holds(spark, depth, cache_keys):
     rows = odd_rows(long_words=300)
     docs = documents(spark, rows, "score", "learnt", "key", "row")
-    scores = score_language(docs, F.expr("doc_id % 2 = 0"), depth=depth, cache_slots=cache_slots)
+    scores = score_language(docs, F.expr("doc_id % 2 = 0"), depth=depth, cache_keys=cache_keys)
     learnt = [doc_id is not None and doc_id % 2 == 0 for doc_id, _ in rows]
     texts = [text for _, text in rows]
     score = textbook_scorer([text for text, is_in in zip(texts, learnt) if is_in], depth)
@@ -76,6 +79,22 @@ def test_odd_rows_score_as_the_recursion_says_whatever_the_cache_holds(spark, de
     assert_same_rows(rows_of(scores, *BASE, "score"), expected)
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 4096, 5000])
+def test_the_cache_finds_all_its_keys_and_no_others(size):
+    keys = np.random.default_rng(size).integers(-(2**63), 2**56, size + 1000)
+    values, missed = FrequentKeys.of_entries(keys[:size], np.arange(size) + 1.0).look_up(keys)
+    assert values.tolist() == [*range(1, size + 1), *[0] * 1000]
+    assert missed.tolist() == list(range(size, size + 1000))
+
+
+@pytest.mark.parametrize(("max_keys", "n_cached"), [(0, 0), (40, 40), (139, 40), (140, 140)])
+def test_the_cache_misses_only_the_rarest_keys(spark, max_keys, n_cached):
+    counts = [*(2**n for n in range(41, 1, -1)), *[1] * 100]
+    rows = table(spark, enumerate(counts), "key bigint, count bigint").selectExpr("*", "1d value")
+    _, missed = FrequentKeys.of_table(rows, max_keys).look_up(np.arange(len(counts)))
+    assert missed.tolist() == list(range(n_cached, len(counts)))
+
+
 def test_unseen_prose_codes_shorter_than_its_shuffled_letters(spark):
     # The third text is scrambled on purpose.
     unseen = prose(1, 500)
