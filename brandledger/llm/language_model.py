@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from brandledger.functions.expressions import literal, named
 from brandledger.llm.arrays import Ragged, offsets_of
-from brandledger.llm.batches import map_runs, runs, text_of
+from brandledger.llm.batches import map_runs, release_memory, runs, text_of
 from brandledger.llm.context_tree import gram_log_probabilities, grams
 from brandledger.llm.frequent_keys import FrequentKeys
 from brandledger.llm.text import Texts
@@ -114,12 +114,18 @@ def _count_keys(texts: DataFrame, depth: int) -> DataFrame:
         unlearnt = pc.unique(pa.array(others.values))
         yield pa.table({"key": unlearnt, "count": np.zeros(len(unlearnt), np.int64)})
 
+    def add_up(some: tuple[pa.Table, ...]) -> pa.RecordBatch:
+        parts = [part for part in pa.concat_tables(some).to_batches() if len(part)]
+        coded = pa.chunked_array([part["key"] for part in parts]).dictionary_encode().chunks
+        totals = np.zeros(len(keys := coded[-1].dictionary), np.int64)
+        for part, codes in zip(parts, coded, strict=True):
+            np.add.at(totals, codes.indices.to_numpy(), part["count"].to_numpy())
+        return pa.record_batch({"key": keys, "count": totals})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched((pa.concat_tables(tallies(r)) for r in runs(batches)), RUNS_PER_TALLY):
-            keys, counts = pa.concat_tables(some).combine_chunks().to_batches()[0].columns
-            coded = keys.dictionary_encode()
-            totals = np.bincount(coded.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
-            yield pa.record_batch({"key": coded.dictionary, "count": totals})
+        by_run = (pa.concat_tables(tallies(run)) for run in runs(batches))
+        yield from map(add_up, batched(by_run, RUNS_PER_TALLY))
+        release_memory()
 
     tallied = texts.drop("doc_id").mapInArrow(count, "key bigint, count bigint")
     return tallied.groupBy("key").agg(*named(count="sum(count)"))
