@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from enum import IntEnum
 
-from brandledger.llm.html_blocks import HEADINGS, Element, Page
+from brandledger.llm.html_blocks import HEADINGS, Block, Element, Page
 
 # Elements that hold a site's furniture, not its article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -16,12 +17,28 @@ FURNITURE_WORDS = frozenset(
     "dialog disclaimer discussion disqus foot footer gdpr header login masthead menu modal nav "
     "navbar navigation newsletter notice overlay pager pagination popup promo recommended related "
     "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
-    "teaser toolbar topbar widget".split()
+    "teaser toolbar topbar widget "
+    "anzeige fusszeile kommentar kommentare kopfzeile seitenleiste werbung "
+    "commentaire commentaires entete publicite "
+    "anuncio anuncios cabecera comentario comentarios publicidad".split()
 )
-ARTICLE_WORDS = frozenset("article entry hentry post story".split())
-MAIN_WORDS = frozenset("content main".split())
+ARTICLE_WORDS = frozenset("article entry hentry post story artikel beitrag articulo".split())
+MAIN_WORDS = frozenset("content main inhalt contenu contenido".split())
+# Headings of what trails an article, in English, German, French and Spanish.
+TRAILER_TITLES = (
+    r"(?:\d+ |readers?'? )?comments?|\d+ (?:responses?|replies)|leave a (?:comment|reply)",
+    r"related (?:articles|posts|stories)|you (?:may|might) also like|most (?:popular|read)",
+    r"(?:\d+ |leser)?kommentare|ähnliche artikel|mehr zum thema",
+    r"(?:\d+ )?commentaires|articles similaires|à lire aussi",
+    r"(?:\d+ )?comentarios|artículos relacionados|te puede interesar",
+)
+# A thread is this many like siblings, each opening with a short byline, beside some other text.
+POST_TAGS = frozenset("div li section".split())
+MIN_POSTS, MAX_BYLINE_LENGTH, MIN_OTHER_TEXT = 3, 60, 200
+_TRAILER_TITLE = re.compile(rf"(?:{'|'.join(TRAILER_TITLES)})[\d\W]*", re.IGNORECASE)
 # Classes such as "has-sidebar" and "tag-cookies" describe an element without saying what it is.
 _DESCRIPTIVE = re.compile(r"(?:(?<![^\s_-])(?:has|no|with|without)|(?<!\S)(?:tag|category))[_-]\S*")
+_DATE = re.compile(r"\d+[./-]\d+[./-]\d+|\d:\d\d|\d,? \w* ?\d{4}|\d \w+ ago")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -42,14 +59,17 @@ class Layout:
     """
 
     def __init__(self, page: Page) -> None:
-        self._elements = page.elements
+        self._elements, self._blocks = page.elements, page.blocks
         self._own_text = [0] * len(page.elements)
         for block in page.blocks:
             self._own_text[block.element] += len(block.text) - block.linked
         self._text = self._summed_upwards(self._own_text)
         self._headlines = self._summed_upwards([e.tag == "h1" for e in page.elements])
         self._mains = self._summed_upwards([e.tag == "main" for e in page.elements])
+        self._claims = [_claim(element) for element in page.elements]
         self.regions = self._find_regions()
+        if Region.ARTICLE not in self.regions:
+            self._set_threads_aside()
         self.in_core = self._find_core()
 
     def _summed_upwards(self, amounts: list[int]) -> list[int]:
@@ -63,10 +83,10 @@ class Layout:
         # Beside an article with a headline, those without are teasers or readers' comments.
         articles = [number for number, e in enumerate(self._elements) if e.tag == "article"]
         untitled = {number for number in articles if not self._headlines[number]}
-        minor = untitled if len(untitled) < len(articles) else ()
+        minor = self._find_trailers() | (untitled if len(untitled) < len(articles) else set())
         for number, element in enumerate(self._elements[1:], 1):
             inherited = regions[element.parent]
-            claimed = Region.FURNITURE if number in minor else _claim(element)
+            claimed = Region.FURNITURE if number in minor else self._claims[number]
             if claimed == Region.FURNITURE and self._wraps_page(number):
                 claimed = Region.UNMARKED
             is_furniture = Region.FURNITURE in (inherited, claimed)
@@ -82,6 +102,63 @@ class Layout:
             for n, region in enumerate(regions)
         ]
 
+    def _find_trailers(self) -> set[int]:
+        """A heading such as "3 comments" and its later siblings, unless the article goes on there.
+
+        Such a heading counts only once the headline and any marked content have begun.
+        """
+        titles = {
+            block.element
+            for block in self._blocks
+            if self._tag(block) in HEADINGS - {"h1"} and _TRAILER_TITLE.fullmatch(block.text)
+        }
+        if not titles:
+            return set()
+        numbered = list(enumerate(self._elements))
+        headline = next((number for number, element in numbered if element.tag == "h1"), 0)
+        content = self._claims.index(max(self._claims))
+        starts: dict[int, int] = {}
+        for number, element in numbered[max(headline, content) or len(numbered) :]:
+            if number in titles:
+                starts.setdefault(element.parent, number)
+            elif element.parent in starts:
+                rank = self._elements[starts[element.parent]].tag
+                is_next_section = element.tag in HEADINGS and element.tag <= rank
+                if is_next_section or self._headlines[number] or self._mains[number]:
+                    del starts[element.parent]
+        return {n for n, element in numbered if starts.get(element.parent, len(numbered)) <= n}
+
+    def _set_threads_aside(self) -> None:
+        """Tell readers' comments by their form alone. A page with nothing else keeps them."""
+        posts, in_thread = self._find_posts(), [False]
+        for number, element in enumerate(self._elements[1:], 1):
+            in_thread.append(number in posts or in_thread[element.parent])
+        regions = [min(r, Region.OUTSIDE) if t else r for r, t in zip(self.regions, in_thread)]
+        if sum(n for r, n in zip(regions, self._own_text) if r > Region.OUTSIDE) >= MIN_OTHER_TEXT:
+            self.regions = regions
+
+    def _find_posts(self) -> set[int]:
+        openings: dict[int, Block] = {}
+        for block in self._blocks:
+            number = block.element
+            while number not in openings:
+                openings[number], number = block, self._elements[number].parent
+        alike = defaultdict(list)
+        for number, opening in openings.items():
+            element, has_body = self._elements[number], self._text[number] > len(opening.text)
+            is_post = element.tag in POST_TAGS and has_body and self._is_byline(opening)
+            if is_post and not self._headlines[number]:
+                alike[element.parent, element.tag, element.names].append(number)
+        return {number for posts in alike.values() if len(posts) >= MIN_POSTS for number in posts}
+
+    def _is_byline(self, block: Block) -> bool:
+        is_fragment = len(block.text) <= MAX_BYLINE_LENGTH and block.text[-1] not in ".!?"
+        is_signed = is_fragment and bool(block.linked or _DATE.search(block.text))
+        return is_signed and self._tag(block) not in HEADINGS
+
+    def _tag(self, block: Block) -> str:
+        return self._elements[block.element].tag
+
     def _is_title(self, number: int) -> bool:
         return self._elements[number].tag == "h1" and self._headlines[0] == 1
 

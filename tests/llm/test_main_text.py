@@ -22,6 +22,8 @@ FIRST, SECOND, CHATTER = (" ".join(prose(seed, 60).split()) for seed in range(3)
 BODY = f"<p>{FIRST}</p><p>Yes</p><ul><li>one<li>two</ul><p>{SECOND}</p>"
 ARTICLE = "\n\n".join(["Title", FIRST, "Yes", "one", "two", SECOND])
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(5)) + "</ul>"
+SIGNED = f"<div class=x7><div><a href=/u>Reader</a></div><p>{CHATTER}</div>"
+DATED = f"<li><p>Reader, 3 May 2024<p>{CHATTER}</li>"
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><p>Closed today.</p>
         <article><header><h1>Title</h1><p>By someone</p></header>{BODY}<footer>Filed</footer>
@@ -38,6 +40,15 @@ LAYOUTS = {
         <tr><td colspan=2>All rights reserved.</table>""",
     "teasers": f"<article><h1 class=header>Title</h1>{BODY}</article><article>{CHATTER}</article>",
     "links inside": f"<article><h1><a href=/>Title</a></h1>{BODY}<div>{LINKS}</div></article>",
+    "German names": f"""<div class=werbung><p>{CHATTER}</div><div class=beitrag><h1>Title</h1>{BODY}
+        <div id=kommentare><p>{CHATTER}</div></div>""",
+    "trailing comments": f"<article><h1>Title</h1>{BODY}<h3>Comments (2)</h3>{SIGNED * 2}",
+    "trailing teasers": f"""<div><h1>Title</h1>{BODY}<h2>À lire aussi</h2><h3>Other</h3>
+        <p>{CHATTER}</div>""",
+    "teasers first": f"""<header><h1>Site</h1></header><h3>Most read</h3>{LINKS}
+        <article><h2>Title</h2>{BODY}</article>""",
+    "long signed thread": f"<div><h1>Title</h1>{BODY}</div><div>{SIGNED * 40}</div>",
+    "long dated thread": f"<main><div><h1>Title</h1>{BODY}</div><ol>{DATED * 40}</ol></main>",
 }
 BLOCKS = {
     "<p>a &amp;lt; b&nbsp;&#233;&#x41; <b>c</b>d\n\te": ["a &lt; b éA cd e"],
@@ -74,6 +85,18 @@ def test_a_doubtful_block_follows_its_neighbours():
     assert main_text(page, PRIOR_WEIGHTS) == f"{FIRST}\n\nThe full report\n\n{SECOND}"
 
 
+def test_a_section_called_comments_stays_where_the_article_goes_on():
+    page = f"<article><h1>Title</h1><h2>Comments</h2><p>{FIRST}<h2>Strings</h2><p>{SECOND}"
+    blocks = main_text(page, PRIOR_WEIGHTS).split("\n\n")
+    assert blocks == ["Title", "Comments", FIRST, "Strings", SECOND]
+
+
+def test_numbered_steps_and_a_forum_s_posts_are_not_taken_for_comments():
+    steps = "".join(f"<div><p>Step {n}<p>{SECOND}</div>" for n in range(4))
+    assert main_text(f"<main><h1>Title</h1><p>{FIRST}{steps}", PRIOR_WEIGHTS).count(SECOND) == 4
+    assert main_text(f"<div><h1>Title</h1>{SIGNED * 4}</div>", PRIOR_WEIGHTS).count(CHATTER) == 4
+
+
 def test_odd_pages_have_defined_results(spark):
     cases = [
         (None, ""),
