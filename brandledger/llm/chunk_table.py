@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched, pairwise
+from itertools import batched, islice, pairwise
 from typing import Protocol
 
 import numpy as np
@@ -43,6 +43,7 @@ from brandledger.sources.workspace import write_bucketed, write_out
 
 # Larger blocks repeat fewer chunks, but a task holds a whole block's texts or ids in memory.
 RUNS_PER_BLOCK = 21
+ROUND_BYTES = 4 * RUN_BYTES
 ID = np.dtype("<u4")
 # The kinds of part. `number` is a document's place in its block, a run's place, or a shard.
 DOCUMENT, SLOTS, ROUTES, PARCEL = range(4)
@@ -116,7 +117,10 @@ def tokenize(docs: DataFrame, segmenter: Segmenter, shards: int | None = None) -
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = ids = pa.array([], pa.large_binary())
-        for parcels in runs(batches, "data", 4 * RUN_BYTES):
+        waiting = runs(batches, "data", ROUND_BYTES)
+        # Each round hashes the known chunks anew, so rounds grow with them to keep the work linear.
+        while some := list(islice(waiting, 1 + chunks.nbytes // (4 * ROUND_BYTES))):
+            parcels = pa.concat_batches(some)
             asked = [_unpack(data, np.uint8).to_binary() for data in strings(parcels["data"])]
             # Codes follow first appearance, so known chunks keep theirs and new ones come after.
             coded = pa.concat_arrays([chunks, *asked]).dictionary_encode()

@@ -55,6 +55,14 @@ def unpack_pieces(pieces, length):
     return found
 
 
+def test_a_shard_answers_alike_over_many_rounds(spark, monkeypatch):
+    monkeypatch.setattr(chunk_table, "ROUND_BYTES", 64)
+    rows = jumbles()
+    docs = documents(spark, rows).repartition(8)
+    encoded = encode_pieces(docs, PIECES, with_decoded=True, shards=1)
+    assert_same_rows(rows_of(encoded), list(round_trip(rows)))
+
+
 def test_pieces_equal_the_library_s_on_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(chunk_table, "RUNS_PER_BLOCK", 1)
     rows = odd_rows() + jumbles()
