@@ -36,8 +36,14 @@ class Version:
     # Data folders by period, which is an ISO date, a bucket's number or `UNDATED`.
     folders: dict[str, list[str]] = field(default_factory=dict)
     changed_periods: list[str] = field(default_factory=list)
+    # Batches 0 up to here are all held and not listed, so a stream's record of them doesn't grow.
+    next_batch: int = 0
     batches: list[Batch] = field(default_factory=list)
 
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether the batch is part of this version."""
+        return batch in self.batches or (isinstance(batch, int) and 0 <= batch < self.next_batch)
+
 
 class StoredTable:
     """A table in `folder`, on any file system that Spark can reach.
@@ -87,7 +93,7 @@ class StoredTable:
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been committed."""
-        return batch is not None and batch in self.version().batches
+        return batch is not None and self.version().holds(batch)
 
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """The rows as they stand now, of all periods or of the given ones."""
@@ -107,7 +113,7 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows to those already stored."""
         base = self.version()
-        if batch not in base.batches:
+        if not base.holds(batch):
             written = self._write(base, rows)
             grown = {period: base.folders.get(period, []) + new for period, new in written.items()}
             self._commit(base, rows.schema, grown, batch)
@@ -117,7 +123,7 @@ class StoredTable:
     ) -> None:
         """Make `rows` the whole content of the periods they fall in and of `periods`."""
         base = self.version()
-        if batch not in base.batches:
+        if not base.holds(batch):
             self._replace(base, rows, batch, periods)
 
     def merge(
@@ -134,7 +140,7 @@ class StoredTable:
         base = self.version()
         if not base.number:
             self._replace(base, changes, batch, periods=())
-        elif batch not in base.batches:
+        elif not base.holds(batch):
             if self.partition_by is not None:
                 changes = materialize(changes)
             periods = self.periods_of(changes)
@@ -184,13 +190,19 @@ class StoredTable:
     def _commit(
         self, base: Version, schema: StructType, changed: dict[str, list[str]], batch: Batch | None
     ) -> None:
+        listed = [known for known in (*base.batches, batch) if known is not None]
+        next_batch = base.next_batch
+        while next_batch in listed:
+            listed.remove(next_batch)
+            next_batch += 1
         version = Version(
             number=base.number + 1,
             schema=schema.jsonValue(),
             partition_by=self.partition_by,
             folders={period: paths for period, paths in (base.folders | changed).items() if paths},
             changed_periods=sorted(changed),
-            batches=base.batches if batch is None else [*base.batches, batch],
+            next_batch=next_batch,
+            batches=listed,
         )
         draft = self._path(f"{self.folder}/commits/{uuid.uuid4().hex}.draft")
         final = self._commit_file(version.number)

@@ -46,6 +46,16 @@ def test_a_batch_takes_effect_once(table, rows):
     assert table.version().folders["2026-01-01"] == january
 
 
+def test_consecutive_batches_take_no_room_and_a_skipped_one_may_still_come(table, rows):
+    for batch in (0, 2):
+        table.append(rows((1, batch)), batch)
+    assert [table.holds(batch) for batch in range(-1, 4)] == [False, True, False, True, False]
+    for batch in (1, 0, 2):
+        table.append(rows((1, batch)), batch)
+    assert rows_of(table.read()) == [(1, 0), (1, 1), (1, 2)]
+    assert (table.version().next_batch, table.version().batches) == (3, [])
+
+
 def test_compacting_keeps_the_rows_and_the_record_of_batches(spark, table, rows):
     for batch in range(3):
         table.append(rows((1, batch)), batch)
