@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pytest
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from brandledger.session import build_session
@@ -67,14 +69,23 @@ def rows_moved(spark: SparkSession) -> Callable[[Callable[[], object]], tuple[in
     """Run an action, and count the rows that its tasks read from files and wrote to them."""
     context = spark._jsc.sc()
 
+    def recorded(stage: int) -> JavaObject | None:
+        try:
+            return context.statusStore().lastStageAttempt(stage)
+        except Py4JJavaError as error:
+            if "No stage with id" not in str(error):
+                raise
+            return None
+
     def measure(action: Callable[[], object]) -> tuple[int, int]:
-        first = context.dagScheduler().nextJobId()
+        marker = context.dagScheduler().nextStageId()
+        spark.range(1).collect()
         action()
         context.listenerBus().waitUntilEmpty()
-        jobs = range(first, context.dagScheduler().nextJobId())
-        tracker = spark.sparkContext.statusTracker()
-        numbers = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-        stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+        numbers = range(marker + 1, context.dagScheduler().nextStageId())
+        stages = [stage for stage in map(recorded, numbers) if stage is not None]
+        # A long session forgets skipped stages, which moved nothing, and then the oldest that ran.
+        assert recorded(marker) is not None, "Spark has forgotten stages that ran"
         return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)
 
     return measure
