@@ -21,6 +21,12 @@ BLOCKS = HEADINGS | frozenset(
 VOIDS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content isn't running text.
 UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
+# The standard element that a custom one, such as `app-footer`, stands for by its last word.
+CUSTOM_ELEMENTS = {
+    **{tag: tag for tag in "article dialog footer form header menu nav".split()},
+    **dict.fromkeys("breadcrumbs navbar navigation".split(), "nav"),
+    **dict.fromkeys("ad ads banner comment comments consent sidebar".split(), "aside"),
+}
 # The open elements that a start tag ends, beyond a paragraph or heading.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -32,7 +38,7 @@ IMPLIED_ENDS = {
 }
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
-          |(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
+          |(script|style|title|textarea|noscript|noframes|iframe)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
           |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?
           |[!?/][^>]*>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
@@ -73,9 +79,9 @@ class Page:
         self._text(parts[0])
         for is_end, tag, attributes, text in zip(*(parts[n::5] for n in range(2, 6))):
             if is_end:
-                self._end(tag.lower())
+                self._end(_standard(tag))
             elif tag:
-                self._start(tag.lower(), attributes)
+                self._start(_standard(tag), attributes)
             if text:
                 self._text(text)
         self._finish_block()
@@ -131,6 +137,11 @@ class Page:
             self._pieces, self._linked, self._after_break = [], 0, False
 
 
+def _standard(tag: str) -> str:
+    tag = tag.lower()
+    return CUSTOM_ELEMENTS.get(tag.rpartition("-")[2], tag) if "-" in tag else tag
+
+
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     # A hidden body is waiting for a script to show it.
     is_styled_away = _INVISIBLE.search(attributes.get("style", ""))

@@ -47,6 +47,8 @@ LAYOUTS = {
         <p>{CHATTER}</div>""",
     "teasers first": f"""<header><h1>Site</h1></header><h3>Most read</h3>{LINKS}
         <article><h2>Title</h2>{BODY}</article>""",
+    "custom elements": f"""<app-root><app-header>Site</app-header><h1>Title</h1>{BODY}
+        <amp-ad>Buy this now.</amp-ad><app-comments><p>{CHATTER}</app-comments></app-root>""",
     "long signed thread": f"<div><h1>Title</h1>{BODY}</div><div>{SIGNED * 40}</div>",
     "long dated thread": f"<main><div><h1>Title</h1>{BODY}</div><ol>{DATED * 40}</ol></main>",
 }
@@ -57,6 +59,8 @@ BLOCKS = {
     "<a title='1 > 0' href=\"it's\">a</a> < b <3": ["a < b <3"],
     "<P hidden>a<p style='display: none'>b<p>c<svg><text>d</text></svg><svg/>e": ["ce"],
     "</div></b><b><p>a</b>b<p>c<a href='": ["ab", "c"],
+    "a <relative-time>b</relative-time> c<site-nav>d</site-nav>e": ["a b c", "d", "e"],
+    "<noframes><p>no</noframes><ruby>漢<rp>(</rp><rt>kan</rt><rp>)</rp></ruby>字": ["漢(kan)字"],
     "a<script>never closed<p>b": ["a"],
     "&#" + "9" * 5000 + ";": ["�"],
 }
