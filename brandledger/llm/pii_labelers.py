@@ -30,9 +30,10 @@ KNOWN_PARTS = {
     "email": r".*\b(?i:com|org|net|edu|gov|io|info|de|fr|es|uk|ca|eu)",
     "card": r"4.{15}|(?:5[1-5]|2[2-7]|35|62|65).{14}|6011.{12}|3[47].{13}",
     "iban": r"(?:AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE).*",
-    "secret": f"(?:{'|'.join(patterns.KEY_PREFIXES)}).*",
     "name": f"(?:{'|'.join(patterns.GIVEN_NAMES)})(?: .*)?",
 }
+# Keys can be of any length, and are known by their beginning alone.
+SECRET_STARTS = (*patterns.KEY_PREFIXES, patterns.PEM_START, patterns.TOKEN_START)
 # Values that look personal but aren't: role mailboxes, reserved addresses, placeholders, places.
 HARMLESS_VALUES = {
     "email": r"(?:no-?reply|postmaster|webmaster|git)\b.*|.*\.(?:png|jpg|gif|svg)",
@@ -102,6 +103,8 @@ def known_part(span: Candidate) -> int:
     """
     if span.kind == "card":
         return _matches(KNOWN_PARTS, span.kind, patterns.digits(span.value)) - 1
+    if span.kind == "secret":
+        return int(span.value.startswith(SECRET_STARTS))
     return int(_matches(KNOWN_PARTS, span.kind, span.value))
 
 

@@ -28,11 +28,15 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Seño
 STREET_TYPES = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Drive Court Terrace".split()
 # How the access keys of widely used services begin.
 KEY_PREFIXES = "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-".split()
+# How a PEM block begins, and the first two parts of a JSON web token.
+PEM_START, TOKEN_START = "-----BEGIN", "eyJ"
 # Names under which a secret is assigned.
 SECRET_NAMES = "password passwd passwort pwd secret token api[_-]?key access[_-]?key".split()
 
 _LOCAL_PART = r"[A-Za-z0-9._%+-]"
 _NAME = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}"
+_URL_SAFE = r"[A-Za-z0-9_-]"
+_KEY_LABEL = r" [A-Z ]{0,16}PRIVATE KEY-----"
 _SPELT_DOT = r"(?: ?[\[(](?i:dot)[\])] ?| DOT )"
 
 
@@ -114,7 +118,14 @@ CANDIDATE_RULES = (
     Rule("phone", r"\b(?:0[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,4}|[0-9]{10,11})\b", is_phone_length),
     Rule("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
     Rule("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b"),
-    Rule("secret", rf"\b{_any_of(KEY_PREFIXES)}[A-Za-z0-9_-]{{16,}}"),
+    Rule("secret", rf"\b{_any_of(KEY_PREFIXES)}{_URL_SAFE}{{16,}}"),
+    Rule("secret", rf"{PEM_START}{_KEY_LABEL}[A-Za-z0-9+/=\s\\]+-----END{_KEY_LABEL}"),
+    Rule(
+        "secret",
+        rf"\b(?:{TOKEN_START}{_URL_SAFE}{{8,}}\.){{2}}{_URL_SAFE}{{8,}}",
+        skip=rf"\b{TOKEN_START}{_URL_SAFE}*",
+    ),
+    Rule("secret", r"[A-Za-z0-9._~+/-]{19,}[A-Za-z0-9]=*", lead=r"\bBearer "),
     Rule("secret", r"\b[0-9a-fA-F]{32,128}\b"),
     Rule("secret", r"[^\s\"',;]{6,}", lead=rf"(?i:{_any_of(SECRET_NAMES)})[\"']? ?[=:] ?[\"']?"),
     Rule("name", rf"\b{_any_of(GIVEN_NAMES)}(?: [A-Z]\.)? {_NAME}(?:-{_NAME})?"),
