@@ -44,6 +44,8 @@ from brandledger.sources.workspace import write_bucketed, write_out
 # Larger blocks repeat fewer chunks, but a task holds a whole block's texts or ids in memory.
 RUNS_PER_BLOCK = 21
 ROUND_BYTES = 4 * RUN_BYTES
+# A shard's table holds about two million words in this space.
+TABLE_BYTES = 64 * 2**20
 ID = np.dtype("<u4")
 # The kinds of part. `number` is a document's place in its block, a run's place, or a shard.
 DOCUMENT, SLOTS, ROUTES, PARCEL = range(4)
@@ -60,6 +62,37 @@ class Segmenter(Protocol):
         """Each chunk's ids."""
 
 
+class ChunkTable:
+    """One shard's distinct `chunks` and their `ids`, in at most `max_bytes` between look-ups.
+
+    Frequent chunks tend to come early, so a full table keeps its earlier half. A forgotten chunk
+    that returns is segmented again, to the same ids; more shards spare that work.
+    """
+
+    def __init__(self, segmenter: Segmenter, max_bytes: int = TABLE_BYTES) -> None:
+        self._segmenter, self._max_bytes = segmenter, max_bytes
+        self.chunks = self.ids = pa.array([], pa.large_binary())
+
+    def look_up(self, parcels: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of each parcel's chunks, in their order."""
+        # Codes follow first appearance, so known chunks keep theirs and new ones come after.
+        coded = pa.concat_arrays([self.chunks, *parcels]).dictionary_encode()
+        known, chunks = len(self.chunks), coded.dictionary
+        fresh = (strings(chunks[n : n + 4096]) for n in range(known, len(chunks), 4096))
+        ids = pa.concat_arrays([self.ids, *(self._segmenter.encode(x).to_binary() for x in fresh)])
+        self._remember(chunks, ids)
+        bounds = known + offsets_of([len(parcel) for parcel in parcels])
+        return (ids.take(coded.indices[start:stop]) for start, stop in pairwise(bounds))
+
+    def _remember(self, chunks: pa.Array, ids: pa.Array) -> None:
+        kept = len(chunks)
+        if chunks.nbytes + ids.nbytes > self._max_bytes:
+            # Each value also takes an offset of eight bytes.
+            sizes = sum(pc.binary_length(values).to_numpy() + 8 for values in (chunks, ids))
+            kept = np.searchsorted(np.cumsum(sizes), self._max_bytes // 2)
+        self.chunks, self.ids = chunks[:kept], ids[:kept]
+
+
 @dataclass(frozen=True)
 class TokenizedCorpus:
     """A corpus in the compact form above. `documents` has `block`, `number` and `doc_id`."""
@@ -116,20 +149,12 @@ def tokenize(docs: DataFrame, segmenter: Segmenter, shards: int | None = None) -
             release_memory()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = ids = pa.array([], pa.large_binary())
-        waiting = runs(batches, "data", ROUND_BYTES)
+        table, waiting = ChunkTable(segmenter), runs(batches, "data", ROUND_BYTES)
         # Each round hashes the known chunks anew, so rounds grow with them to keep the work linear.
-        while some := list(islice(waiting, 1 + chunks.nbytes // (4 * ROUND_BYTES))):
+        while some := list(islice(waiting, 1 + table.chunks.nbytes // (4 * ROUND_BYTES))):
             parcels = pa.concat_batches(some)
             asked = [_unpack(data, np.uint8).to_binary() for data in strings(parcels["data"])]
-            # Codes follow first appearance, so known chunks keep theirs and new ones come after.
-            coded = pa.concat_arrays([chunks, *asked]).dictionary_encode()
-            bounds = len(chunks) + offsets_of([len(parcel) for parcel in asked])
-            chunks = coded.dictionary
-            fresh = (strings(chunks[n : n + 4096]) for n in range(len(ids), len(chunks), 4096))
-            ids = pa.concat_arrays([ids, *(segmenter.encode(x).to_binary() for x in fresh)])
-            answers = (ids.take(coded.indices[start:stop]) for start, stop in pairwise(bounds))
-            data = [_pack(Ragged.of_binary(parcel, ID)) for parcel in answers]
+            data = [_pack(Ragged.of_binary(ids, ID)) for ids in table.look_up(asked)]
             labels = dict(zip(parcels.column_names, parcels.columns))
             yield as_batch(labels | {"data": data}, parcel_schema)
 
