@@ -12,7 +12,7 @@ from brandledger.plans.sell_through import home_sales_since
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import BRAND_CATALOG, MANAGED_CATALOG, open_stream, open_tables
-from brandledger.sources.workspace import materialize, output_folder
+from brandledger.sources.workspace import materialize, output_folder, write_out
 from brandledger.streaming.runner import catch_up, small_state_session
 
 # Inside a micro-batch Spark can no longer narrow the scan, so columns are chosen on the stream.
@@ -67,11 +67,10 @@ def stream_selling_spells(
     folder = output_folder(spark, output_dir)
     spells = keyed_table(spark, f"{folder}/selling_spells", "listing_id", settings)
 
-    def join_up(rows: DataFrame) -> DataFrame:
-        return arrivals.merge_spells(rows, gap_days)
-
     def add_sales(rows: DataFrame, batch: int) -> None:
-        spells.merge(join_up(rows), join_up, batch)
+        # Written out, the batch has a true size, by which Spark chooses how to join it.
+        fresh = write_out(arrivals.merge_spells(rows, gap_days))
+        spells.merge(fresh, lambda both: arrivals.merge_spells_of(both, fresh, gap_days), batch)
 
     feed = arrivals.single_sale_spells(_feed(spark, data_dir, settings))
     return catch_up(feed, spells, add_sales)

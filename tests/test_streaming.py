@@ -93,6 +93,17 @@ def test_a_late_sale_joins_two_spells(spark, tmp_path):
     assert spells == [("L1", datetime(2025, 9, 27), datetime(2025, 10, 11), 3, 7)]
 
 
+def test_a_batch_leaves_the_other_listings_of_its_bucket_alone(spark, tmp_path):
+    stream, settings = Stream(spark, "stream_selling_spells", tmp_path), Settings(key_buckets=1)
+    days = ["2025-09-01", "2025-09-11"]
+    stream.deliver("hourly_sales", [sale(listing, day, 1) for listing in "AB" for day in days])
+    stream.job(spark, stream.data_dir, settings, stream.output_dir)
+    stream.deliver("hourly_sales", [sale("A", "2025-09-12", 1)])
+    # With a wider gap, the spells that were merged again show by growing together.
+    spells = stream.job(spark, stream.data_dir, settings, stream.output_dir, gap_days=30)
+    assert rows_of(spells, "listing_id", "units") == [("A", 3), ("B", 1), ("B", 1)]
+
+
 def test_late_rows_reach_the_side_table_once(spark, tmp_path):
     stream = Stream(spark, "stream_late_sales", tmp_path)
     for units, loaded in enumerate(["2026-01-02 23:59", "2026-01-03", "2026-02-01"]):
