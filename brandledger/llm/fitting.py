@@ -15,8 +15,11 @@ from brandledger.functions.expressions import named
 from brandledger.llm.arrays import Ragged
 from brandledger.llm.batches import text_of
 from brandledger.operators.grouping import among
+from brandledger.sources.workspace import write_out
 
 DRAWS = 2**40
+# A text is long if it alone takes more than this share of a sample's bytes.
+LONG_SHARE = 0.01
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
@@ -35,22 +38,27 @@ def labelled_sample(
     """The `text` and `label` of at most `max_examples` documents, of at most `max_bytes` in all.
 
     `labels` has `doc_id` and a `label` of 0 or 1; other values and unknown ids are ignored. An id
-    is one example however often it occurs, with the majority of its labels; a tie counts as 1.
+    is one example however often it occurs, with the majority of its labels; a tie counts as 1. Long
+    texts get only the room that the others leave, so a few can't crowd out all the rest.
     """
     known = among(labels.where("label IN (0, 1)").select("doc_id", "label"), docs, "doc_id")
     verdicts = known.groupBy("doc_id").agg(*named(label="int(avg(label) >= 0.5)"))
     chosen = bounded_sample(verdicts, "doc_id", max_examples)
-    return (
+    texts = write_out(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max(text_of()).alias("text"))
-        .where(f"octet_length(text) <= {max_bytes}")
-        .withColumn("so_far", F.expr("sum(octet_length(text)) OVER (ORDER BY xxhash64(doc_id))"))
+    )
+    in_turn = f"ORDER BY size > {int(LONG_SHARE * max_bytes)}, xxhash64(doc_id)"
+    fitting = (
+        texts.selectExpr("doc_id", "octet_length(text) AS size")
+        .where(f"size <= {max_bytes}")
+        .selectExpr("doc_id", f"sum(size) OVER ({in_turn}) AS so_far")
         .where(f"so_far <= {max_bytes}")
-        .select("text", "label")
-        .toArrow()
     )
+    sample = texts.join(F.broadcast(fitting), "doc_id").orderBy(F.xxhash64("doc_id"))
+    return sample.select("text", "label").toArrow()
 
 
 @dataclass(frozen=True)
