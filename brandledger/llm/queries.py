@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandledger.llm.clustering import cluster_embeddings
 from brandledger.llm.embedding_dedup import embedding_groups
 from brandledger.llm.language_model import score_language
 from brandledger.llm.line_dedup import drop_repeated_lines
 from brandledger.llm.line_quality import score_line_quality, train_line_model
 from brandledger.llm.main_text import extract_main_text
+from brandledger.llm.mixing import plan_mix
 from brandledger.llm.packing import pack_documents
+from brandledger.llm.periodic_runs import collapse_periodic_runs
 from brandledger.llm.pii import find_personal_data
 from brandledger.llm.pii_patterns import BASE_KINDS
 from brandledger.llm.quality_rules import COUNTS, judge_quality, train_quality_model
@@ -25,6 +28,7 @@ from brandledger.llm.vocabularies import tokenizer_file
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 MIN_LINE_QUALITY = 0.3
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -130,6 +134,46 @@ def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its most repeated one, and digests of all results.
+
+    Of runs that repeat equally often, the earliest counts, and then that with the shortest period.
+    """
+    repeats_more = "run.length * best.period > best.length * run.period"
+    listed = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))"
+    most_repeated = f"aggregate(runs, get(runs, 0), (best, run) -> if({repeats_more}, run, best))"
+    found = collapse_periodic_runs(docs.select("doc_id", "text"), min_repeats=4, min_words=6)
+    return found.selectExpr("*", f"{most_repeated} AS top").selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "top.*",
+        "1000 * top.length DIV top.period AS exponent_milli",
+        f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+        "sha2(collapsed_text, 256) AS collapsed_sha256",
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster, of sixteen after three rounds, and how tight the clusters are."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = cluster_embeddings(vectors, length=64, clusters=16, rounds=3, scale=64, seed=1)
+    return found.members.join(F.broadcast(found.clusters), "cluster").selectExpr(
+        *("vec_id", "cluster", "distance", "cluster_inertia", "inertia"),
+        "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256",
+        "n_checked",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document gives to a mix of one and a half times the corpus.
+
+    Beyond a source's whole copies, longer documents are mildly preferred for their longer contexts.
+    """
+    docs, importance = read_table(spark, data_dir, "documents"), F.log1p("size")
+    plan = plan_mix(docs, SOURCE_WEIGHTS, budget=1.5, max_copies=2, importance=importance)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
