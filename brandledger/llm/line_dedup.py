@@ -1,9 +1,13 @@
 """Removing lines that many documents share, by probing a sharded minimal perfect hash.
 
-Line texts are never shuffled. Their hashes are counted, and each shard of the distinct hashes
-becomes a perfect hash with three arrays: a fingerprint that rejects strangers, the number of
-documents, and the document that keeps the line. A line of only one document needs no slot, since a
-failed probe says as much. That is most lines, so the index is a small fraction of the corpus.
+Line hashes are counted, and each shard of the distinct hashes becomes a perfect hash with three
+arrays: a fingerprint that rejects strangers, the number of documents, and the document that keeps
+the line. A line of only one document needs no slot, since a failed probe says as much.
+
+The index grows with the corpus, so it is never broadcast. Documents are stored in blocks instead,
+with their hashes. A block sends each shard one parcel of its distinct hashes, and gets back those
+that the arrays know as repeated. A common line thus travels once per block, and no text is
+shuffled.
 """
 
 from __future__ import annotations
@@ -14,21 +18,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandledger.functions.expressions import named
 from brandledger.llm.arrays import Ragged, offsets_of
-from brandledger.llm.batches import annotate, arrow_schema, as_batch, map_runs, spare_name, text_of
+from brandledger.llm.batches import annotate, arrow_schema, as_batch, map_runs, spare_name
 from brandledger.llm.hashing import hash128
 from brandledger.llm.perfect_hash import PerfectHash
-from brandledger.sources.workspace import write_out
+from brandledger.sources.workspace import write_bucketed, write_out
 
 SHARD = (
     "shard bigint, words binary, sizes array<bigint>, prints binary, counts binary, keepers binary"
 )
+PARCEL = "block bigint, shard bigint, hashes binary, keepers binary"
+VERDICTS = "block bigint, dropped array<binary>"
 RESULT = "kept_text string, n_lines bigint, n_dropped bigint"
-SLOT_BYTES = 21
+# A line's hash is its address and then its fingerprint.
+HASH, LINE_NUMBER = np.dtype("V16"), np.dtype("<u4")
+MIN_LENGTH, SHARD_LINES = 20, 2**20
 MAX_COUNT = 2**32 - 1
 # Rows with a null id count as one document that comes before all others.
 DOCUMENT = f"coalesce(bigint(doc_id), {-(2**63)}L)"
@@ -45,43 +54,16 @@ class LineIndex:
 
 
 def build_line_index(
-    docs: DataFrame, *, min_length: int = 20, shard_lines: int = 2**16
+    docs: DataFrame, *, min_length: int = MIN_LENGTH, shard_lines: int = SHARD_LINES
 ) -> LineIndex:
     """Count the documents of every line key of at least `min_length` code points.
 
     A key is the line without ASCII white space at its ends and with A to Z in lower case. Rows that
     share an id are one document. Shards hold about `shard_lines` lines, however often those occur.
     """
-
-    def line_hashes(text: pa.Array, document: pa.Array) -> dict:
-        lines = _Lines(text, min_length)
-        return {**lines.hash_columns(), "document": document.take(lines.owners)}
-
-    documents = docs.select(text_of(), *named(document=DOCUMENT))
-    shared = write_out(
-        map_runs(documents, line_hashes, "address bigint, print bigint, document bigint")
-        .groupBy("address", "print")
-        .agg(*named(count="count(DISTINCT document)", keeper="max(document)"))
-        .where("count > 1")
-    )
-    n_lines, schema = shared.count(), arrow_schema(SHARD)
-    n_shards = n_lines // shard_lines + 1
-
-    def build(lines: pa.Table) -> pa.Table:
-        keys = _keys(lines)
-        function = PerfectHash.build(keys)
-        by_slot = np.argsort(function.slots(keys))
-        arrays = {
-            "words": function.words,
-            "prints": keys[by_slot, 1],
-            "counts": np.minimum(lines["count"].to_numpy()[by_slot], MAX_COUNT).astype("<u4"),
-            "keepers": lines["keeper"].to_numpy()[by_slot],
-        }
-        row = {"shard": lines["shard"][0].as_py(), "sizes": function.sizes}
-        return pa.Table.from_pylist([row | {n: a.tobytes() for n, a in arrays.items()}], schema)
-
-    shards = _with_shard(shared, n_shards).groupBy("shard").applyInArrow(build, SHARD)
-    return LineIndex(write_out(shards), n_shards, n_lines, min_length)
+    documents = docs.select("text", *named(document=DOCUMENT))
+    hashed = annotate(documents, lambda text: _line_keys(text, min_length), "hashes binary")
+    return _index_of(hashed, min_length, shard_lines)
 
 
 def drop_repeated_lines(
@@ -89,37 +71,30 @@ def drop_repeated_lines(
     index: LineIndex | None = None,
     *,
     min_documents: int = 3,
-    max_broadcast_bytes: int = 64 * 2**20,
-    task_probes: int = 2**20,
+    block_runs: int = 64,
+    task_probes: int = 2**19,
 ) -> DataFrame:
     """Add `kept_text`, without the lines found in `min_documents` or more documents.
 
     The document with the largest id keeps such a line, as often as it has it. Also adds `n_lines`
     and `n_dropped`; an empty text is one empty line. `index` defaults to that of `docs` itself.
 
-    An index of up to `max_broadcast_bytes` goes to the documents, and no text is shuffled. Beyond
-    that, the probes go to the shards in groups of about `task_probes`, with the same result.
+    The remaining parameters only divide the work. A block holds `block_runs` runs of texts, and a
+    shard is copied until each copy answers about `task_probes` hashes at most.
     """
     if min_documents < 2:
         raise ValueError(f"a repeated line needs at least two documents: {min_documents}")
-    index = index or build_line_index(docs)
-    if index.n_lines * SLOT_BYTES <= max_broadcast_bytes:
-        return _probe_in_place(docs, index, min_documents)
-    return _probe_at_shards(docs, index, min_documents, task_probes)
-
-
-class _Lines:
-    """The lines of a run of texts, and the hashes of the keys that are long enough."""
-
-    def __init__(self, texts: pa.Array, min_length: int) -> None:
-        self.split = pc.split_pattern(texts, "\n")
-        keys = pc.ascii_lower(pc.ascii_trim_whitespace(self.split.flatten()))
-        self.numbers = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_length)
-        self.hashes = hash128(keys.take(self.numbers))
-        self.owners = pc.list_parent_indices(self.split).to_numpy()[self.numbers]
-
-    def hash_columns(self) -> dict[str, np.ndarray]:
-        return dict(zip(("address", "print"), self.hashes.view(np.int64).T))
+    min_length = index.min_length if index else MIN_LENGTH
+    block, keys, dropped = spare_name(), spare_name(), spare_name()
+    stored = write_bucketed(_in_blocks(docs, block, keys, min_length, block_runs), block)
+    hashed = stored.select(f"{keys}.*", *named(block=block, document=DOCUMENT))
+    index = index or _index_of(hashed, min_length, SHARD_LINES)
+    verdicts = _verdicts(hashed, _answers(hashed, index, min_documents, task_probes))
+    # Unlike an index into the array, a generator can't be put off until each row has a copy of it.
+    own_verdict = F.explode(F.slice(dropped, F.col(f"{keys}.number") + 1, 1))
+    judged = stored.join(verdicts.toDF(block, dropped).hint("shuffle_hash"), block)
+    judged = judged.withColumn(dropped, own_verdict).drop(block, keys)
+    return annotate(judged, _without, RESULT, dropped=F.col(dropped)).drop(dropped)
 
 
 class _Shard:
@@ -131,95 +106,144 @@ class _Shard:
         self.counts = np.frombuffer(row["counts"], "<u4")
         self.keepers = np.frombuffer(row["keepers"], "<i8")
 
-    def must_go(self, keys: np.ndarray, documents: np.ndarray, min_documents: int) -> np.ndarray:
+    def probe(self, hashes: np.ndarray, min_documents: int) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each line is repeated, and the keepers of those that are."""
+        keys = hashes.view("<u8").reshape(-1, 2)
         slots = self.function.slots(keys)
         is_known = (slots >= 0) & (self.prints[slots] == keys[:, 1])
-        return is_known & (self.counts[slots] >= min_documents) & (self.keepers[slots] != documents)
+        is_repeated = is_known & (self.counts[slots] >= min_documents)
+        return is_repeated, self.keepers[slots[is_repeated]]
+
+
+def _line_keys(texts: pa.Array, min_length: int) -> dict[str, pa.Array]:
+    """For each text, the `hashes` of the keys that are long enough, and their `lines`."""
+    split = pc.split_pattern(texts, "\n")
+    keys = pc.ascii_lower(pc.ascii_trim_whitespace(split.flatten()))
+    counted = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_length)
+    firsts, digests = split.offsets.to_numpy(), hash128(keys.take(counted))
+    hashes = Ragged(digests.ravel().view(HASH), np.searchsorted(counted, firsts))
+    lines = Ragged((counted - firsts[hashes.owners]).astype(LINE_NUMBER), hashes.offsets)
+    return {"hashes": hashes.to_binary(), "lines": lines.to_binary()}
+
+
+def _in_blocks(docs: DataFrame, block: str, keys: str, min_length: int, runs: int) -> DataFrame:
+    """Add each row's `block`, and as `keys` its number there and its `_line_keys`."""
+    # Each task has its own copy of these two.
+    runs_done = filled = 0
+
+    def prepare(text: pa.Array) -> dict:
+        nonlocal runs_done, filled
+        earlier_blocks, earlier_runs = divmod(runs_done, runs)
+        runs_done, filled = runs_done + 1, len(text) + (filled if earlier_runs else 0)
+        own = {"number": np.arange(filled - len(text), filled), **_line_keys(text, min_length)}
+        return {
+            block: np.full(len(text), (TaskContext.get().partitionId() << 24) + earlier_blocks),
+            keys: pa.record_batch(own).to_struct_array(),
+        }
 
+    columns = f"{block} bigint, {keys} struct<number int, hashes binary, lines binary>"
+    return annotate(docs, prepare, columns)
 
-def _probe_in_place(docs: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
-    stored = {row["shard"]: row for row in index.shards.toArrow().to_pylist()}
-    shared = docs.sparkSession.sparkContext.broadcast(stored)
-    n_shards, min_length, opened = index.n_shards, index.min_length, {}
 
-    def probe(text: pa.Array, document: pa.Array) -> dict:
-        if not opened:
-            opened.update({number: _Shard(row) for number, row in shared.value.items()})
-        lines = _Lines(text, min_length)
-        documents = document.to_numpy()[lines.owners]
-        homes = lines.hash_columns()["address"] % n_shards
-        goes = np.zeros(len(homes), bool)
-        for number, shard in opened.items():
-            here = np.flatnonzero(homes == number)
-            goes[here] = shard.must_go(lines.hashes[here], documents[here], min_documents)
-        return _without(lines.split, lines.numbers[goes])
+def _index_of(hashed: DataFrame, min_length: int, shard_lines: int) -> LineIndex:
+    def one_by_one(text: pa.Array, document: pa.Array) -> dict:
+        hashes = Ragged.of_binary(text, HASH)
+        halves = dict(zip(("address", "print"), hashes.values.view("<i8").reshape(-1, 2).T))
+        return {**halves, "document": document.take(hashes.owners)}
 
-    return annotate(docs, probe, RESULT, document=F.expr(DOCUMENT))
+    documents = hashed.selectExpr("hashes AS text", "document")
+    shared = write_out(
+        map_runs(documents, one_by_one, "address bigint, print bigint, document bigint")
+        .groupBy("address", "print")
+        .agg(*named(count="count(DISTINCT document)", keeper="max(document)"))
+        .where("count > 1")
+    )
+    n_lines, schema = shared.count(), arrow_schema(SHARD)
+    n_shards = n_lines // shard_lines + 1
 
+    def build(lines: pa.Table) -> pa.Table:
+        keys = np.column_stack([lines["address"], lines["print"]]).view(np.uint64)
+        function = PerfectHash.build(keys)
+        by_slot = np.argsort(function.slots(keys))
+        arrays = {
+            "words": function.words,
+            "prints": keys[by_slot, 1],
+            "counts": np.minimum(lines["count"].to_numpy()[by_slot], MAX_COUNT).astype("<u4"),
+            "keepers": lines["keeper"].to_numpy()[by_slot],
+        }
+        row = {"shard": lines["shard"][0].as_py(), "sizes": function.sizes}
+        return pa.Table.from_pylist([row | {n: a.tobytes() for n, a in arrays.items()}], schema)
 
-def _probe_at_shards(
-    docs: DataFrame, index: LineIndex, min_documents: int, task_probes: int
-) -> DataFrame:
-    min_length, place = index.min_length, "document bigint, version bigint, line bigint"
-    schema = arrow_schema(place)
-
-    def list_probes(text: pa.Array, **identity: pa.Array) -> dict:
-        lines = _Lines(text, min_length)
-        line = lines.numbers - lines.split.offsets.to_numpy()[lines.owners]
-        owners = {name: values.take(lines.owners) for name, values in identity.items()}
-        return {**owners, "line": line, **lines.hash_columns()}
-
-    def probe(shard: pa.Table, probes: pa.Table) -> pa.Table:
-        goes = np.zeros(len(probes), bool)
-        for row in shard.to_pylist():
-            goes = _Shard(row).must_go(_keys(probes), probes["document"].to_numpy(), min_documents)
-        return pa.table(as_batch({n: probes[n].to_numpy()[goes] for n in schema.names}, schema))
-
-    def rewrite(text: pa.Array, lines: pa.Array) -> dict:
-        split = pc.split_pattern(text, "\n")
-        firsts = split.offsets.to_numpy()[pc.list_parent_indices(lines).to_numpy()]
-        return _without(split, firsts + lines.flatten().to_numpy())
-
-    # Rows that share an id may differ in their text, which `version` tells apart.
-    identity = named(document=DOCUMENT, version="xxhash64(text)")
-    columns = f"{place}, address bigint, print bigint"
-    probes = map_runs(docs.select(text_of(), *identity), list_probes, columns)
-    probes = _with_shard(write_out(probes), index.n_shards)
-    # A shard with a very common line draws many probes, and is copied until each copy has few.
-    loads = write_out(probes.groupBy("shard").agg(*named(copies=f"ceil(count(*) / {task_probes})")))
-    each_copy = "explode(sequence(1, copies)) AS copy"
-    copies = index.shards.join(loads, "shard").selectExpr(*index.shards.columns, each_copy)
-    one_copy = "pmod(xxhash64(document, version, line), copies) + 1 AS copy"
-    salted = probes.join(loads, "shard").selectExpr(*probes.columns, one_copy)
-    row, doomed = spare_name(), spare_name()
-    verdicts = (
-        copies.groupBy("shard", "copy")
-        .cogroup(salted.groupBy("shard", "copy"))
-        .applyInArrow(probe, place)
-        .groupBy(F.struct("document", "version").alias(row))
-        .agg(F.collect_set("line").alias(doomed))
-    )
-    judged = docs.withColumn(row, F.struct(*identity)).join(verdicts, row, "left")
-    lines = F.expr(f"coalesce({doomed}, array())")
-    return annotate(judged, rewrite, RESULT, lines=lines).drop(row, doomed)
+    homes = shared.selectExpr("*", f"pmod(address, {n_shards}) AS shard")
+    shards = write_out(homes.groupBy("shard").applyInArrow(build, SHARD))
+    return LineIndex(shards, n_shards, n_lines, min_length)
 
 
-def _without(split: pa.ListArray, dropped: np.ndarray) -> dict:
-    stays = np.ones(len(split.values), bool)
-    stays[dropped] = False
-    lines = Ragged(stays, split.offsets.to_numpy().astype(np.int64))
-    n_kept = lines.sums(stays)
-    kept = pa.ListArray.from_arrays(offsets_of(n_kept), split.values.filter(stays))
+def _answers(
+    hashed: DataFrame, index: LineIndex, min_documents: int, task_probes: int
+) -> DataFrame:
+    """Per block and shard, the `hashes` of the block's repeated lines and their `keepers`."""
+    n_shards, schema = index.n_shards, arrow_schema(PARCEL)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        distinct = Ragged.of_binary(_as_values(rows["hashes"]).unique(), HASH).values
+        homes = distinct.view("<i8")[::2] % n_shards
+        shards, sizes = np.unique(homes, return_counts=True)
+        hashes = Ragged.of_lengths(distinct[np.argsort(homes)], sizes).to_binary()
+        parcels = {"block": np.full_like(shards, rows["block"][0].as_py()), "shard": shards}
+        return pa.table(as_batch({**parcels, "hashes": hashes}, schema))
+
+    def answer(shard: pa.Table, parcels: pa.Table) -> pa.Table:
+        if not (len(shard) and len(parcels)):
+            return schema.empty_table()
+        asked = Ragged.of_binary(parcels["hashes"].combine_chunks(), HASH)
+        is_repeated, keepers = _Shard(shard.to_pylist()[0]).probe(asked.values, min_documents)
+        found = {"hashes": asked.values[is_repeated], "keepers": keepers}
+        sizes = asked.sums(is_repeated)
+        parts = {name: Ragged.of_lengths(found[name], sizes).to_binary() for name in found}
+        return pa.table(as_batch({"block": parcels["block"].combine_chunks(), **parts}, schema))
+
+    (hash_bytes,) = hashed.selectExpr("zeroifnull(sum(length(hashes)))").first()
+    copies = hash_bytes // (HASH.itemsize * n_shards * task_probes) + 1
+    shards = index.shards.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy")
+    parcels = hashed.select("block", "hashes").groupBy("block").applyInArrow(ask, PARCEL)
+    parcels = parcels.selectExpr("*", f"pmod(hash(block), {copies}) AS copy")
+    meetings = shards.groupBy("shard", "copy").cogroup(parcels.groupBy("shard", "copy"))
+    return write_out(meetings.applyInArrow(answer, PARCEL))
+
+
+def _verdicts(hashed: DataFrame, answers: DataFrame) -> DataFrame:
+    """One row per block, with the numbers of the lines `dropped` from each of its documents."""
+    schema = arrow_schema(VERDICTS)
+
+    def judge(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = rows.sort_by("number")
+        lines = Ragged.of_binary(rows["lines"].combine_chunks(), LINE_NUMBER)
+        keepers = Ragged.of_binary(answers["keepers"].combine_chunks(), "<i8").values
+        found = pc.index_in(_as_values(rows["hashes"]), _as_values(answers["hashes"]))
+        is_another_s = pc.not_equal(pc.take(keepers, found), rows["document"].take(lines.owners))
+        goes = is_another_s.fill_null(False).to_numpy()
+        dropped = Ragged.of_lengths(lines.values[goes], lines.sums(goes)).to_binary()
+        listed = pa.ListArray.from_arrays([0, len(dropped)], dropped)
+        return pa.table(as_batch({"block": [rows["block"][0].as_py()], "dropped": listed}, schema))
+
+    return hashed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(judge, VERDICTS)
+
+
+def _without(text: pa.Array, dropped: pa.Array) -> dict:
+    split, gone = pc.split_pattern(text, "\n"), Ragged.of_binary(dropped, LINE_NUMBER)
+    stays = Ragged(np.ones(len(split.values), bool), split.offsets.to_numpy())
+    stays.values[stays.offsets[gone.owners] + gone.values] = False
+    bounds = offsets_of(stays.lengths - gone.lengths)
+    kept = pa.ListArray.from_arrays(bounds, split.values.filter(stays.values))
     return {
         "kept_text": pc.binary_join(kept, pa.scalar("\n", kept.type.value_type)),
-        "n_lines": lines.lengths,
-        "n_dropped": lines.lengths - n_kept,
+        "n_lines": stays.lengths,
+        "n_dropped": gone.lengths,
     }
 
 
-def _with_shard(lines: DataFrame, n_shards: int) -> DataFrame:
-    return lines.selectExpr("*", f"pmod(address, {n_shards}) AS shard")
-
-
-def _keys(lines: pa.Table) -> np.ndarray:
-    return np.column_stack([lines["address"].to_numpy(), lines["print"].to_numpy()]).view(np.uint64)
+def _as_values(hashes: pa.ChunkedArray) -> pa.Array:
+    """The hashes in all these binary values, one by one."""
+    values = Ragged.of_binary(hashes.combine_chunks(), HASH).values
+    return Ragged(values, np.arange(len(values) + 1)).to_binary()

@@ -1,16 +1,39 @@
-"""Removing repeated lines, against the SQL definition and by hand."""
+"""Removing repeated lines, against plain Python, the SQL definition and by hand."""
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from brandledger.llm import queries
 from brandledger.llm.line_dedup import build_line_index, drop_repeated_lines
-from tests.llm.support import documents, odd_rows, prose, run_definition, sample_table
-from tests.support import rows_of, sample_data
+from tests.llm.support import documents, lower, odd_rows, prose, run_definition, sample_table
+from tests.support import assert_same_rows, rows_of, sample_data
 
 FOOTER = "All rights reserved, even these."
-WAYS = {"broadcast": {}, "routed": {"max_broadcast_bytes": -1, "task_probes": 500}}
+
+
+def brute_force(rows, min_documents):
+    """Each row's id, kept text, lines and dropped lines, from a dictionary of all keys."""
+    holders, results = defaultdict(set), []
+    keyed = [
+        (doc_id, [(line, lower(line.strip(" \t\n\v\f\r"))) for line in (text or "").split("\n")])
+        for doc_id, text in rows
+    ]
+    for doc_id, lines in keyed:
+        for _, key in lines:
+            holders[key].add(doc_id)
+    keepers = {
+        key: max(ids - {None})
+        for key, ids in holders.items()
+        if len(key) >= 20 and len(ids) >= min_documents
+    }
+    for doc_id, lines in keyed:
+        kept = [line for line, key in lines if keepers.get(key, doc_id) == doc_id]
+        results.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
+    return results
 
 
 def test_a_shared_line_stays_only_in_the_largest_id(spark):
@@ -32,25 +55,47 @@ def test_a_shared_line_stays_only_in_the_largest_id(spark):
     ]
 
 
-@pytest.mark.parametrize("way", WAYS)
-def test_both_ways_of_probing_match_the_definition_on_odd_rows(spark, way):
+@pytest.mark.parametrize("min_documents", [2, 3])
+def test_many_blocks_and_shards_agree_with_brute_force(spark, min_documents):
+    draw, pool = random.Random(0), [prose(n, 2 + n % 9) for n in range(3000)]
+    spellings = [str, str, str.upper, " \t{} \r".format]
+    texts = (
+        "\n".join([FOOTER, *(draw.choice(spellings)(x) for x in draw.choices(pool, k=n % 3))])
+        for n in range(9000)
+    )
+    rows = [*odd_rows(400_000), *enumerate(texts, 100)]
+    docs = documents(spark, rows)
+    index = build_line_index(docs, shard_lines=64)
+    division = {"block_runs": 2, "task_probes": 400}
+    cleaned = drop_repeated_lines(docs, index, min_documents=min_documents, **division)
+    assert index.n_shards > 20
+    found = rows_of(cleaned, "doc_id", "kept_text", "n_lines", "n_dropped")
+    assert_same_rows(found, brute_force(rows, min_documents))
+
+
+def test_probing_matches_the_definition_on_odd_rows(spark):
     shared = [(100 + n, f"{prose(n % 40)}\n{FOOTER}\n{prose(50 + n % 3)}") for n in range(110)]
     docs = documents(spark, odd_rows() + shared, "n_lines", "document", "line", "shard", "version")
     index = build_line_index(docs, shard_lines=16)
-    cleaned = drop_repeated_lines(docs, index, **WAYS[way])
+    cleaned = drop_repeated_lines(docs, index, task_probes=500)
     report = cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(kept_text, 256)")
     assert index.n_shards > 5
     assert set(cleaned.columns) == {*docs.columns, "kept_text", "n_dropped"}
     assert rows_of(report) == rows_of(run_definition("repeated_lines", documents=docs.toArrow()))
 
 
-@pytest.mark.parametrize("way", WAYS)
-def test_no_documents_give_no_rows(spark, way):
-    assert rows_of(drop_repeated_lines(documents(spark, []), **WAYS[way])) == []
+@pytest.mark.parametrize("rows", [[], [(1, None)]])
+def test_tables_without_lines_need_no_probes(spark, rows):
+    cleaned = drop_repeated_lines(documents(spark, rows))
+    assert rows_of(cleaned, "doc_id", "kept_text", "n_lines", "n_dropped") == brute_force(rows, 3)
 
 
 def test_the_report_matches_its_definition_without_shuffling_text(spark):
     report = queries.repeated_lines(spark, sample_data("sf0.01"))
     expected = run_definition("repeated_lines", documents=sample_table("documents"))
     assert rows_of(report) == rows_of(expected)
-    assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    above_the_texts, _, scan = plan.partition("FileScan")
+    assert "text#" in scan.partition("]")[0]
+    assert "Exchange" not in above_the_texts
+    assert "Broadcast" not in plan
