@@ -5,8 +5,9 @@ has far fewer distinct chunks than chunks. A join with one row per occurrence wo
 times the corpus and send every "the" to one task, so the join runs on blocks instead:
 
 1. Each block of documents lists its distinct chunks, and stores its texts as slots in that list.
-2. The lists are dealt to shards by hash, one parcel per block and shard. A shard segments each
-   chunk the first time it sees it, and answers each parcel with ids in the same order.
+2. The lists are dealt by hash to as many shards as the distinct chunks need, one parcel per block
+   and shard. A shard segments each chunk the first time it sees it, and answers each parcel with
+   ids in the same order.
 3. The answers return to their block, where position in the list leads from a slot to its ids.
 
 A frequent chunk thus travels once per block, compressed, and the texts stay where they are stored.
@@ -37,18 +38,20 @@ from brandledger.llm.batches import (
     strings,
     text_of,
 )
-from brandledger.llm.hashing import hash_spans
+from brandledger.llm.hashing import hash_spans, mix
 from brandledger.operators.grouping import stack
 from brandledger.sources.workspace import write_bucketed, write_out
 
 # Larger blocks repeat fewer chunks, but a task holds a whole block's texts or ids in memory.
 RUNS_PER_BLOCK = 21
 ROUND_BYTES = 4 * RUN_BYTES
-# A shard's table holds about two million words in this space.
+# A shard's table holds a million words or more in this space.
 TABLE_BYTES = 64 * 2**20
+# The distinct chunks' size is estimated from this many per table, to within a few percent.
+SAMPLES_PER_TABLE = 256
 ID = np.dtype("<u4")
-# The kinds of part. `number` is a document's place in its block, a run's place, or a shard.
-DOCUMENT, SLOTS, ROUTES, PARCEL = range(4)
+# The kinds of part. `number` is a document's or a run's place in its block, a size, or a shard.
+DOCUMENT, SLOTS, CHUNKS, SAMPLE, ROUTES, PARCEL = range(6)
 PART = "block bigint, kind int, number int, data binary"
 
 
@@ -63,14 +66,10 @@ class Segmenter(Protocol):
 
 
 class ChunkTable:
-    """One shard's distinct `chunks` and their `ids`, in at most `max_bytes` between look-ups.
+    """One shard's distinct `chunks` and their `ids`."""
 
-    Frequent chunks tend to come early, so a full table keeps its earlier half. A forgotten chunk
-    that returns is segmented again, to the same ids; more shards spare that work.
-    """
-
-    def __init__(self, segmenter: Segmenter, max_bytes: int = TABLE_BYTES) -> None:
-        self._segmenter, self._max_bytes = segmenter, max_bytes
+    def __init__(self, segmenter: Segmenter) -> None:
+        self._segmenter = segmenter
         self.chunks = self.ids = pa.array([], pa.large_binary())
 
     def look_up(self, parcels: Sequence[pa.Array]) -> Iterator[pa.Array]:
@@ -80,18 +79,10 @@ class ChunkTable:
         known, chunks = len(self.chunks), coded.dictionary
         fresh = (strings(chunks[n : n + 4096]) for n in range(known, len(chunks), 4096))
         ids = pa.concat_arrays([self.ids, *(self._segmenter.encode(x).to_binary() for x in fresh)])
-        self._remember(chunks, ids)
+        self.chunks, self.ids = chunks, ids
         bounds = known + offsets_of([len(parcel) for parcel in parcels])
         return (ids.take(coded.indices[start:stop]) for start, stop in pairwise(bounds))
 
-    def _remember(self, chunks: pa.Array, ids: pa.Array) -> None:
-        kept = len(chunks)
-        if chunks.nbytes + ids.nbytes > self._max_bytes:
-            # Each value also takes an offset of eight bytes.
-            sizes = sum(pc.binary_length(values).to_numpy() + 8 for values in (chunks, ids))
-            kept = np.searchsorted(np.cumsum(sizes), self._max_bytes // 2)
-        self.chunks, self.ids = chunks[:kept], ids[:kept]
-
 
 @dataclass(frozen=True)
 class TokenizedCorpus:
@@ -132,23 +123,37 @@ class TokenizedCorpus:
         return by_block.applyInArrow(apply, columns)
 
 
-def tokenize(docs: DataFrame, segmenter: Segmenter, shards: int | None = None) -> TokenizedCorpus:
-    """Tokenise all texts. `shards` defaults to the session's number of shuffle partitions."""
-    shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    columns = f"{PART}, doc_id bigint"
+def tokenize(
+    docs: DataFrame, segmenter: Segmenter, shards: int | None = None, table_bytes: int = TABLE_BYTES
+) -> TokenizedCorpus:
+    """Tokenise all texts, with enough shards for each one's table to fit into `table_bytes`.
+
+    There are at least `shards` of them, by default the session's number of shuffle partitions.
+    """
+    sample_step = max(table_bytes // SAMPLES_PER_TABLE, 1)
+    columns = f"{PART}, doc_id bigint, hash bigint"
     schema, parcel_schema = arrow_schema(columns), arrow_schema(PART)
 
     def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = ((_copy(run["doc_id"]), segmenter.split(run["text"])) for run in runs(batches))
         first = TaskContext.get().partitionId() << 24
         for block, members in enumerate(batched(split, RUNS_PER_BLOCK), first):
-            for kind, parts in _block_parts(*zip(*members), shards):
+            for kind, parts in _block_parts(*zip(*members), sample_step):
                 labels = np.full((len(parts["number"]), 2), (block, kind)).T
                 yield as_batch({"block": labels[0], "kind": labels[1], **parts}, schema)
             del members
             release_memory()
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in runs(batches, "data"):
+            for block, data in zip(some["block"].to_pylist(), strings(some["data"])):
+                yield as_batch(_dealt(block, _unpack(data, np.uint8), shards), parcel_schema)
+
+    def answer(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        if key[0].as_py() == ROUTES:
+            yield from batches
         table, waiting = ChunkTable(segmenter), runs(batches, "data", ROUND_BYTES)
         # Each round hashes the known chunks anew, so rounds grow with them to keep the work linear.
         while some := list(islice(waiting, 1 + table.chunks.nbytes // (4 * ROUND_BYTES))):
@@ -160,16 +165,19 @@ def tokenize(docs: DataFrame, segmenter: Segmenter, shards: int | None = None) -
 
     texts = docs.select(docs["doc_id"].cast("bigint"), text_of())
     parts = write_bucketed(texts.mapInArrow(take_apart, columns), "block")
-    parcels = parts.where(f"kind = {PARCEL}").drop("doc_id")
+    sample = parts.where(f"kind = {SAMPLE}").select("hash", "number").distinct()
+    (needed,) = sample.selectExpr(f"zeroifnull(ceil(sum(number) / {table_bytes}))").first()
+    shards = max(needed, shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parcels = parts.where(f"kind = {CHUNKS}").select("block", "data").mapInArrow(deal, PART)
     return TokenizedCorpus(
         documents=parts.where(f"kind = {DOCUMENT}").select("block", "number", "doc_id"),
-        blocks=parts.where(f"kind IN ({SLOTS}, {ROUTES})").drop("doc_id"),
-        answers=parcels.groupBy("number").applyInArrow(answer, PART),
+        blocks=parts.where(f"kind = {SLOTS}").drop("doc_id", "hash"),
+        answers=parcels.groupBy("kind", "number").applyInArrow(answer, PART),
     )
 
 
 def _block_parts(
-    doc_ids: Sequence[pa.Array], split: Sequence[pa.ListArray], shards: int
+    doc_ids: Sequence[pa.Array], split: Sequence[pa.ListArray], sample_step: int
 ) -> Iterator[tuple[int, dict]]:
     doc_id = pa.concat_arrays(doc_ids)
     yield DOCUMENT, {"number": np.arange(len(doc_id)), "doc_id": doc_id}
@@ -184,22 +192,38 @@ def _block_parts(
         slots = slots[lengths.sum() :]
     yield SLOTS, {"number": np.arange(len(packed)), "data": packed}
 
-    routes = _routes(chunks, shards)
-    yield ROUTES, {"number": [0], "data": [_pack(Ragged.of_lengths(routes, [len(routes)]))]}
+    listed = Ragged.of_binary(chunks)
+    yield CHUNKS, {"number": [0], "data": [_pack(listed)]}
+
+    # In a table, a chunk takes its bytes, at most an id for each, and two offsets. Its hash and
+    # size decide whether it is sampled, so all blocks agree, and it then stands for a step's worth.
+    hashes, sizes = _hashes(listed), (1 + ID.itemsize) * listed.lengths + 16
+    drawn = (mix(hashes) % np.uint64(sample_step)).view(np.int64) < sizes
+    stands_for = sizes[drawn].clip(sample_step, np.iinfo(np.int32).max)
+    yield SAMPLE, {"number": stands_for, "hash": hashes[drawn].view(np.int64)}
+
 
+def _dealt(block: int, chunks: Ragged, shards: int) -> dict:
+    """A block's parcels, and last the routes that lead from their answers back to its list."""
+    routes = (_hashes(chunks) % np.uint64(shards)).astype(np.int32)
     used, counts = np.unique(routes, return_counts=True)
-    dealt = chunks.take(np.argsort(routes, kind="stable"))
+    dealt = chunks.to_binary().take(np.argsort(routes, kind="stable"))
     parcels = [_pack(Ragged.of_binary(dealt[a:b])) for a, b in pairwise(offsets_of(counts))]
-    yield PARCEL, {"number": used, "data": parcels}
+    return {
+        "block": [block] * (len(used) + 1),
+        "kind": [PARCEL] * len(used) + [ROUTES],
+        "number": [*used, (block >> 24) % shards],
+        "data": [*parcels, _pack(Ragged.of_lengths(routes, [len(routes)]))],
+    }
 
 
-def _routes(chunks: pa.Array, shards: int) -> np.ndarray:
-    routes, step = np.empty(len(chunks), np.int32), 2**16
+def _hashes(chunks: Ragged) -> np.ndarray:
+    hashes, step = np.empty(len(chunks), np.uint64), 2**16
     for start in range(0, len(chunks), step):
-        some = Ragged.of_binary(chunks[start : start + step])
-        hashes = hash_spans(some.values, some.offsets[:-1], some.offsets[1:])
-        routes[start : start + step] = hashes % np.uint64(shards)
-    return routes
+        bounds = chunks.offsets[start : start + step + 1]
+        data, bounds = chunks.values[bounds[0] : bounds[-1]], bounds - bounds[0]
+        hashes[start : start + step] = hash_spans(data, bounds[:-1], bounds[1:])
+    return hashes
 
 
 def _ids_by_run(texts: pa.Table, arrivals: pa.Table) -> Iterator[pa.Array]:
@@ -208,7 +232,7 @@ def _ids_by_run(texts: pa.Table, arrivals: pa.Table) -> Iterator[pa.Array]:
         return (_unpack(data.as_py(), dtype) for data in chosen)
 
     answers = [parcel.to_binary() for parcel in unpacked(arrivals, PARCEL, ID)]
-    dealt = np.argsort(next(unpacked(texts, ROUTES, np.int32)).values, kind="stable")
+    dealt = np.argsort(next(unpacked(arrivals, ROUTES, np.int32)).values, kind="stable")
     places = np.empty_like(dealt)
     places[dealt] = np.arange(len(dealt))
     ids = pa.chunked_array(answers, pa.large_binary()).combine_chunks().take(places)

@@ -80,7 +80,7 @@ def encode_pieces(
     """Each row's `doc_id` and `ids`, just as the library gives them, between begin and end ids.
 
     An empty text has only those two. `with_decoded` adds the text `decoded` from the ids, without
-    sending them through Spark again. `shards` divides the table of distinct words.
+    sending them through Spark again. The table of distinct words has at least `shards` shards.
     """
     segmenter = PieceSegmenter(read_file(docs.sparkSession, model_file))
 

@@ -1,15 +1,18 @@
-"""A shard's table of distinct chunks."""
+"""The sharded table of distinct chunks."""
 
 from __future__ import annotations
 
-from collections import Counter
+import os
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from brandledger.llm.arrays import Ragged
-from brandledger.llm.chunk_table import ID, ChunkTable
-from tests.llm.support import prose
+from brandledger.llm.chunk_table import ID, PARCEL, ChunkTable, tokenize
+from tests.llm.support import documents, prose
+from tests.support import rows_of
 
 
 class ByteSegmenter:
@@ -36,16 +39,30 @@ def test_each_distinct_chunk_is_segmented_once():
     assert set(segmenter.calls.values()) == {1}
 
 
-def test_a_full_table_stays_bounded_and_right_and_keeps_its_earliest_chunks():
-    table = ChunkTable(segmenter := ByteSegmenter(), max_bytes=20_000)
-    for seed in range(100):
-        assert_answers(table, [b"the"], prose(seed).encode().split())
-        assert table.chunks.nbytes + table.ids.nbytes <= 20_000
-    assert segmenter.calls[b"the"] == 1 < max(segmenter.calls.values())
-
-
-def test_a_chunk_larger_than_the_table_is_answered_whole():
-    table = ChunkTable(ByteSegmenter(), max_bytes=100)
+def test_a_very_long_chunk_is_answered_whole():
+    table = ChunkTable(ByteSegmenter())
     for _ in range(2):
-        assert_answers(table, [b"x" * 1000, b"y"])
-        assert len(table.chunks) == 0
+        assert_answers(table, [b"x" * 100_000, b"y"])
+
+
+def test_tiny_tables_make_more_shards_and_still_segment_each_word_once(spark):
+    class Forgetful:
+        """Gives a word other ids each time it is asked."""
+
+        def split(self, texts):
+            return pc.split_pattern(texts.cast(pa.binary()), " ")
+
+        def encode(self, chunks):
+            ids = np.frombuffer(os.urandom(8 * len(chunks)), ID)
+            return Ragged.of_lengths(ids, [2] * len(chunks))
+
+    texts, table_bytes = [prose(seed, 400) for seed in range(60)], 4000
+    corpus = tokenize(documents(spark, enumerate(texts)), Forgetful(), 1, table_bytes).stored()
+    encoded = corpus.map(lambda rows, ids: {"n": rows["doc_id"], "ids": ids}, "n long, ids binary")
+    answers = defaultdict(set)
+    for number, ids in rows_of(encoded):
+        for word, pair in zip(texts[number].split(" "), np.frombuffer(ids, "<u8"), strict=True):
+            answers[word.encode()].add(pair)
+    assert {len(pairs) for pairs in answers.values()} == {1}
+    shards = corpus.answers.where(f"kind = {PARCEL}").select("number").distinct().count()
+    assert 0.9 < shards * table_bytes / sum(5 * len(word) + 16 for word in answers) < 1.1
