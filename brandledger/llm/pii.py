@@ -135,7 +135,7 @@ def _describe(spans: Sequence[Candidate]) -> dict[str, list]:
 
 def _traits(span: Candidate) -> list[int]:
     """The hash buckets of a span's shape, and of the words and characters next to it."""
-    shape = re.sub(r"[0-9]", "9", re.sub(r"[^\W\d]+", "a", span.value[:64]))
+    shape = re.sub(r"[0-9]", "9", re.sub(r"[^\W\d]+", "a", span.value))
     traits = [
         f"shape {shape}",
         f"between {span.before.rstrip()[-1:]} and {span.after.lstrip()[:1]}",

@@ -15,9 +15,9 @@ from brandledger.llm import pii_patterns as patterns
 CONTEXT_CHARACTERS = 48
 CONTEXT_WORDS = 4
 
-# The customary way to write each kind.
+# The customary way to write each kind. All patterns here take linear time, on values of any length.
 USUAL_FORMS = {
-    "email": r".{1,64}(?:@|\bat\b).+(?:\.|\bdot\b\W*)[a-z]{2,}",
+    "email": r"(?>.+?(?:@|\bat\b)).+(?:\.|\bdot\b\W*)[a-z]{2,}",
     "ip": r"(?:(?:[1-9][0-9]{0,2}|0)(?:\.|$)){4}|(?:[0-9a-f]{1,4}:){7}.+|[0-9a-f]{4}:.*:.*",
     "card": r"[0-9]{4}(?:[ .-][0-9]{4,6}){2,3}",
     "phone": r"\+.*|\([0-9]{3}\).*|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[0-9](?:[ .][0-9]{2}){4}",
@@ -40,7 +40,7 @@ HARMLESS_VALUES = {
     "ip": r"(?:0|127|255)\..*|[0-9]\.[0-9]\.[0-9]\.[0-9]",
     "card": r"([0-9])(?:\W?\1)*",
     "phone": r"([0-9])(?:\W?\1)*",
-    "secret": r"[$<{%].*|x+|\*+|changeme|example|required|string|your.*|.*[(\[].*",
+    "secret": r"[$<{%].*|x+|\*+|changeme|example|required|string|your.*|[^(\[\n]*[(\[].*",
     "name": r".* (?:Street|Avenue|Road|Park|Square|University|College|Hospital|Airport|Inc|Ltd)",
 }
 # Words that announce each kind.
@@ -143,7 +143,7 @@ PRIOR_ACCURACIES = (0.7, 0.85, 0.85, 0.95, 0.9, 0.95, 0.85)
 
 
 def _matches(table: dict[str, str], kind: str, value: str, flags: int = 0) -> bool:
-    return kind in table and len(value) <= 320 and bool(re.fullmatch(table[kind], value, flags))
+    return kind in table and bool(re.fullmatch(table[kind], value, flags))
 
 
 def _is_ip_address(value: str) -> bool:
