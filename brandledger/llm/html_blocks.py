@@ -49,20 +49,25 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(slots=True)
 class Element:
-    """A block element. `parent` is an earlier one's number; `names` has its class, id and role."""
+    """A block element. `parent` is an earlier one's number; `names` has its classes and role."""
 
     tag: str
     parent: int
     names: str
+    id: str = ""
 
 
 @dataclass(slots=True)
 class Block:
-    """Running text, with the number of its element and of its characters that lie in links."""
+    """Running text, with the number of its element and of its characters that lie in links.
+
+    `names` has the classes of an inline element that holds all of it.
+    """
 
     text: str
     element: int
     linked: int
+    names: str
 
 
 class Page:
@@ -70,8 +75,10 @@ class Page:
 
     def __init__(self, source: str) -> None:
         self.elements, self.blocks = [Element("html", 0, "")], []
-        # Each open tag, with the block element around its content and whether that is hidden.
-        self._open = [("", 0, False)]
+        # Each open tag, with the block element around its content, whether that is hidden, and the
+        # classes of the outermost inline element that has any.
+        self._open = [("", 0, False, "")]
+        self._inline_names: set[str] = set()
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked, self._in_link, self._after_break = 0, False, False
@@ -90,7 +97,9 @@ class Page:
         if not self._open[-1][2]:
             self._pieces.append(text := _unescape(text))
             self._linked += len(text.strip()) if self._in_link else 0
-            self._after_break = self._after_break and text.isspace()
+            if not text.isspace():
+                self._after_break = False
+                self._inline_names.add(self._open[-1][3])
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -107,15 +116,16 @@ class Page:
         if tag in VOIDS or tag == "head" or (attributes.endswith("/") and tag in UNSEEN):
             return
         values = {name.lower(): v.strip("\"'") for name, v in _ATTRIBUTE.findall(attributes)}
-        _, element, hidden = self._open[-1]
+        _, element, hidden, inline = self._open[-1]
         hidden = hidden or tag in UNSEEN or (bool(values) and _is_hidden(tag, values))
         if tag in BLOCKS:
-            names = " ".join(values[n] for n in ("class", "id", "role", "itemprop") if n in values)
-            self.elements.append(Element(tag, element, names))
-            element = len(self.elements) - 1
-        elif tag == "a":
-            self._in_link = "href" in values
-        self._open.append((tag, element, hidden))
+            names = " ".join(values[n] for n in ("class", "role", "itemprop") if n in values)
+            self.elements.append(Element(tag, element, names, values.get("id", "")))
+            element, inline = len(self.elements) - 1, ""
+        else:
+            inline = inline or values.get("class", "")
+            self._in_link = "href" in values if tag == "a" else self._in_link
+        self._open.append((tag, element, hidden, inline))
         self._open_counts[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -133,7 +143,10 @@ class Page:
     def _finish_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, self._open[-1][1], min(self._linked, len(text))))
+                names = self._inline_names.pop() if len(self._inline_names) == 1 else ""
+                linked = min(self._linked, len(text))
+                self.blocks.append(Block(text, self._open[-1][1], linked, names))
+            self._inline_names.clear()
             self._pieces, self._linked, self._after_break = [], 0, False
 
 

@@ -5,9 +5,10 @@ or the sink. Smoothness edges tie a block to the next one, more firmly the close
 element tree, and to its previous sibling. The minimum cut is the best labelling of the whole page,
 so a short line amid the article stays and a long one amid the menus goes.
 
-The classifier adds what the markup says about a block's region to what its shape says. The weights
-of shapes are learnt from the corpus, from the blocks whose markup leaves no doubt, and then serve
-the pages whose markup says nothing.
+The classifier is linear in a block's shape and in what the markup around it hints at. The weights
+of shapes and of the words in class names are learnt from the corpus, on the pages that mark their
+article, and then also serve the pages that don't. A word such as "search" weighs little, so running
+text and its neighbours outvote it.
 """
 
 from __future__ import annotations
@@ -25,17 +26,20 @@ from brandledger.llm.batches import annotate, map_runs, strings, text_of
 from brandledger.llm.fitting import SparseRows, bounded_sample, fit_logistic
 from brandledger.llm.html_blocks import HEADINGS, Block, Page
 from brandledger.llm.min_cut import cheapest_labelling
-from brandledger.llm.page_layout import Layout, Region
-
-REGION_LOG_ODDS = {
-    Region.FURNITURE: -15.0,
-    Region.OUTSIDE: -4.0,
-    Region.UNMARKED: 0.0,
-    Region.MAIN: 2.0,
-    Region.ARTICLE: 6.0,
+from brandledger.llm.page_layout import DOUBTFUL_WORDS, FURNITURE_TAGS, FURNITURE_WORDS, Layout
+
+# The weight of each trait of a block before the corpus has been seen.
+STRUCTURE_WEIGHTS = {
+    "in article": 6.0,
+    "in main": 2.0,
+    "outside": -4.0,
+    **dict.fromkeys(["teaser", "thread", "trailer"], -8.0),
+    **{f"in {tag}": -8.0 for tag in sorted(FURNITURE_TAGS)},
 }
-# The weight of each trait of a block's shape before the corpus has been seen.
-PRIOR_WEIGHTS = {
+WORD_WEIGHTS = {
+    f"named {word}": -2.0 if word in DOUBTFUL_WORDS else -7.0 for word in sorted(FURNITURE_WORDS)
+}
+SHAPE_WEIGHTS = {
     "paragraph": 0.7,
     "headline": 3.0,
     "heading": 0.3,
@@ -54,7 +58,7 @@ PRIOR_WEIGHTS = {
     "off core": -2.0,
     "small print": -3.0,
 }
-MAX_SHAPE_LOG_ODDS = 5.0
+PRIOR_WEIGHTS = STRUCTURE_WEIGHTS | WORD_WEIGHTS | SHAPE_WEIGHTS
 PENALTY = 20.0
 # What it costs to label two blocks differently.
 SIBLING_TIE, COUSIN_TIE, STRANGER_TIE = 2.0, 0.6, 0.1
@@ -62,7 +66,7 @@ SIBLING_TIE, COUSIN_TIE, STRANGER_TIE = 2.0, 0.6, 0.1
 CAPACITY_UNITS = 100
 
 _ELEMENTS = {"p": "paragraph", "li": "list item", **dict.fromkeys(HEADINGS, "heading")}
-_ELEMENTS |= {"h1": "headline", "blockquote": "paragraph", "pre": "paragraph"}
+_ELEMENTS |= {"blockquote": "paragraph", "pre": "paragraph"}
 _LENGTHS, _LENGTH_BOUNDS = ("tiny", "short", "medium", "long"), (25, 80, 200)
 _SMALL_PRINT = re.compile(
     r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|^advertisement$"
@@ -70,34 +74,41 @@ _SMALL_PRINT = re.compile(
 )
 
 
-def train_block_classifier(pages: DataFrame, *, max_pages: int = 2000) -> dict[str, float]:
-    """A weight for each trait of a block's shape, from a sample of at most `max_pages` pages.
+def train_block_classifier(
+    pages: DataFrame, *, max_pages: int = 2000, max_examples: int = 50_000
+) -> dict[str, float]:
+    """A weight for each trait, from at most `max_examples` distinct blocks of `max_pages` pages.
 
-    Each distinct shape counts by the logarithm of its frequency, so that one large site's template
-    can't outweigh all others. Without marked-up pages the prior weights stand.
+    Pages that mark their article are labelled by the cut with the prior weights, and shapes and
+    words learn to predict those labels without seeing the structure. Each distinct example counts
+    by the logarithm of its frequency, so that one large site's template can't outweigh all others.
+    Without marked-up pages the prior weights stand.
     """
+    columns = {name: number for number, name in enumerate(PRIOR_WEIGHTS)}
 
     def examples(text: pa.Array) -> dict:
-        described = [pair for source in strings(text) for pair in _describe(Page(source))]
-        sure = [pair for pair in described if pair[0] in (Region.ARTICLE, Region.FURNITURE)]
-        return {
-            "is_content": [region == Region.ARTICLE for region, _ in sure],
-            "traits": [traits for _, traits in sure],
-        }
+        labels, seen = [], []
+        for page in map(Page, strings(text)):
+            if (layout := Layout(page)).marks_article:
+                labels += _labelling(page, layout, PRIOR_WEIGHTS)
+                for traits in (_traits(page, layout, block) for block in page.blocks):
+                    shown = sorted(traits.keys() - STRUCTURE_WEIGHTS.keys())
+                    seen.append([(columns[name], traits[name]) for name in shown])
+        return {"is_content": labels, "traits": seen}
 
     sample = bounded_sample(pages.select("html"), "html", max_pages).select(text_of("html"))
-    blocks = map_runs(sample, examples, "is_content boolean, traits array<string>")
-    # The traits combine into only a few hundred shapes.
-    shapes = sorted(blocks.groupBy("is_content", "traits").count().collect())
-    names = list(PRIOR_WEIGHTS)
+    described = "is_content boolean, traits array<struct<column int, amount double>>"
+    counted = map_runs(sample, examples, described).groupBy("is_content", "traits").count()
+    rows = counted.orderBy("count", "is_content", "traits", ascending=False).take(max_examples)
+    present = SparseRows.of_indicators([[trait.column for trait in row.traits] for row in rows])
     weights = fit_logistic(
-        SparseRows.of_indicators([[names.index(trait) for trait in row.traits] for row in shapes]),
-        np.array([row.is_content for row in shapes], float),
+        SparseRows(present.columns, np.array([t.amount for row in rows for t in row.traits])),
+        np.array([row.is_content for row in rows], float),
         np.array(list(PRIOR_WEIGHTS.values())),
         PENALTY,
-        np.log1p([row["count"] for row in shapes]),
+        np.log1p([row["count"] for row in rows]),
     )
-    return dict(zip(names, weights.tolist()))
+    return dict(zip(columns, weights.tolist()))
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
@@ -105,7 +116,8 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] | None = No
 
     Character references are decoded, white space within a block becomes one blank, and blocks are
     joined by an empty line. Null or empty HTML, or a page with nothing but furniture, gives the
-    empty text. `weights` defaults to a classifier learnt from `pages`.
+    empty text. Where several cuts are equally cheap, only the blocks that all of them keep stay.
+    `weights` defaults to a classifier learnt from `pages`.
     """
     weights = dict(weights or train_block_classifier(pages))
 
@@ -118,33 +130,39 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] | None = No
 
 def main_text(source: str, weights: Mapping[str, float]) -> str:
     """The article of one page."""
-    page, gains = Page(source), []
-    for region, traits in _describe(page):
-        shape = sum(weights[trait] for trait in traits)
-        markup = REGION_LOG_ODDS[region]
-        # Articles hold lists of links too, so those get only a part of the region's credit.
-        if "mostly links" in traits and "headline" not in traits:
-            markup = min(markup, markup / 6)
-        log_odds = markup + max(-MAX_SHAPE_LOG_ODDS, min(shape, MAX_SHAPE_LOG_ODDS))
-        gains.append(round(CAPACITY_UNITS * log_odds))
-    ties = ((a, b, round(CAPACITY_UNITS * weight)) for a, b, weight in _ties(page))
-    is_content = cheapest_labelling(gains, ties)
+    page = Page(source)
+    is_content = _labelling(page, Layout(page), weights)
     return "\n\n".join(block.text for block, stays in zip(page.blocks, is_content) if stays)
 
 
-def _describe(page: Page) -> Iterator[tuple[Region, list[str]]]:
-    layout = Layout(page)
-    for block in page.blocks:
-        traits = [
-            _ELEMENTS.get(page.elements[block.element].tag, "other element"),
-            _LENGTHS[bisect(_LENGTH_BOUNDS, len(block.text))],
-            _link_trait(block),
-            "sentence" if block.text[-1] in ".!?…。\"”»" else "fragment",
-            "in core" if layout.in_core[block.element] else "off core",
-        ]
-        if len(block.text) < 300 and _SMALL_PRINT.search(block.text.lower()):
-            traits.append("small print")
-        yield layout.regions[block.element], traits
+def _labelling(page: Page, layout: Layout, weights: Mapping[str, float]) -> list[bool]:
+    """Whether each block is content. Ties are loose where the markup draws a border."""
+    described = (_traits(page, layout, block).items() for block in page.blocks)
+    log_odds = (sum(weights[name] * amount for name, amount in traits) for traits in described)
+    hints = [layout.setting(block).hints for block in page.blocks]
+    ties = (
+        (a, b, round(CAPACITY_UNITS * (tie if hints[a] == hints[b] else min(tie, COUSIN_TIE))))
+        for a, b, tie in _ties(page)
+    )
+    return cheapest_labelling([round(CAPACITY_UNITS * gain) for gain in log_odds], ties)
+
+
+def _traits(page: Page, layout: Layout, block: Block) -> dict[str, float]:
+    kind = _ELEMENTS.get(page.elements[block.element].tag, "other element")
+    shape = [
+        "headline" if block.element in layout.headlines else kind,
+        _LENGTHS[bisect(_LENGTH_BOUNDS, len(block.text))],
+        _link_trait(block),
+        "sentence" if block.text[-1] in ".!?…。\"”»" else "fragment",
+        "in core" if layout.in_core[block.element] else "off core",
+    ]
+    if len(block.text) < 300 and _SMALL_PRINT.search(block.text.lower()):
+        shape.append("small print")
+    traits = layout.evidence(block) | dict.fromkeys(shape, 1.0)
+    # Articles hold lists of links too, so those get only a part of the region's credit.
+    if "mostly links" in traits and "headline" not in traits:
+        traits |= {name: traits[name] / 6 for name in traits.keys() & {"in article", "in main"}}
+    return traits
 
 
 def _link_trait(block: Block) -> str:

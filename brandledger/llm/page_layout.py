@@ -1,29 +1,43 @@
-"""What a page's markup says about where its article lies."""
+"""What a page's markup says about where its article lies, as evidence for a classifier to weigh.
+
+Nothing here decides. An element's tag and each of its names vote for furniture or for content, and
+the furniture's share of the votes is how much of each hint a block inherits. By the same share the
+block loses the credit of lying in the article.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import replace
 from enum import IntEnum
+from itertools import islice
+from typing import NamedTuple
 
 from brandledger.llm.html_blocks import HEADINGS, Block, Element, Page
 
 # Elements that hold a site's furniture, not its article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-# Words in a class, id or role that mark furniture, the article, or the main column around it.
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disclaimer discussion disqus foot footer gdpr header login masthead menu modal nav "
-    "navbar navigation newsletter notice overlay pager pagination popup promo recommended related "
-    "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
-    "teaser toolbar topbar widget "
+# Words in a class, id or role that mark furniture, the article, or the main column around it. The
+# doubtful ones also name parts and topics of articles.
+DOUBTFUL_WORDS = frozenset(
+    "alert copyright dialog discussion header login recommended reply respond search social".split()
+)
+FURNITURE_WORDS = DOUBTFUL_WORDS | frozenset(
+    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies disclaimer disqus foot "
+    "footer gdpr masthead menu modal nav navbar navigation newsletter notice overlay pager "
+    "pagination popup promo related replies share sharing sidebar signup sponsor sponsored "
+    "subscribe teaser toolbar topbar widget "
     "anzeige fusszeile kommentar kommentare kopfzeile seitenleiste werbung "
     "commentaire commentaires entete publicite "
     "anuncio anuncios cabecera comentario comentarios publicidad".split()
 )
 ARTICLE_WORDS = frozenset("article entry hentry post story artikel beitrag articulo".split())
 MAIN_WORDS = frozenset("content main inhalt contenu contenido".split())
+HEADER_HINTS = ("in header", "named header")
+NO_HEADING = 7
 # Headings of what trails an article, in English, German, French and Spanish.
 TRAILER_TITLES = (
     r"(?:\d+ |readers?'? )?comments?|\d+ (?:responses?|replies)|leave a (?:comment|reply)",
@@ -43,17 +57,37 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Region(IntEnum):
-    """A part of a page. `OUTSIDE` is unmarked on a page that marks some other part as content."""
+    """How plainly a part of a page is marked as content."""
+
+    UNMARKED = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
+TAG_REGIONS = {"main": Region.MAIN, "article": Region.ARTICLE}
+
 
-    FURNITURE = 0
-    OUTSIDE = 1
-    UNMARKED = 2
-    MAIN = 3
-    ARTICLE = 4
+class Setting(NamedTuple):
+    """What surrounds some text: a `region`, the `credit` left of it, and amounts of `hints`."""
+
+    region: Region = Region.UNMARKED
+    credit: float = 1.0
+    hints: tuple[tuple[str, float], ...] = ()
+
+    def within(self, outer: Setting) -> Setting:
+        """The setting inside an element that says this of itself. A hint counts at most once."""
+        if not self.hints and self.region <= outer.region:
+            return outer
+        hints = tuple(dict(sorted(outer.hints + self.hints)).items())
+        return Setting(max(self.region, outer.region), self.credit * outer.credit, hints)
+
+
+def _furniture(hints: Iterable[str], share: float = 1, region: Region = Region.UNMARKED) -> Setting:
+    return Setting(region, 1 - share, tuple((hint, share) for hint in sorted(hints)))
 
 
 class Layout:
-    """For each element of a page, its entry in `regions` and whether it is `in_core`.
+    """Each element's entry in `settings` and `in_core`, and the numbers of the `headlines`.
 
     The core is the element around the densest running text, wherever the markup puts the article.
     """
@@ -61,46 +95,92 @@ class Layout:
     def __init__(self, page: Page) -> None:
         self._elements, self._blocks = page.elements, page.blocks
         self._own_text = [0] * len(page.elements)
+        self._openings: dict[int, Block] = {}
         for block in page.blocks:
-            self._own_text[block.element] += len(block.text) - block.linked
+            self._own_text[number := block.element] += len(block.text) - block.linked
+            while number not in self._openings:
+                self._openings[number], number = block, self._elements[number].parent
         self._text = self._summed_upwards(self._own_text)
-        self._headlines = self._summed_upwards([e.tag == "h1" for e in page.elements])
         self._mains = self._summed_upwards([e.tag == "main" for e in page.elements])
-        self._claims = [_claim(element) for element in page.elements]
-        self.regions = self._find_regions()
-        if Region.ARTICLE not in self.regions:
-            self._set_threads_aside()
+        self._ranks = self._best_heading_ranks()
+        firsts = [number for number, element in enumerate(page.elements) if element.tag == "h1"]
+        self._only_h1 = firsts[0] if len(firsts) == 1 else None
+        self._claims = [self._claim(number) for number in range(len(page.elements))]
+        self.settings = self._find_settings()
+        texts = zip(self.settings, self._own_text)
+        self._best = max((s.region for s, text in texts if text and s.credit > 0.5), default=0)
+        if self._best < Region.ARTICLE:
+            self._mark_threads()
+        self.headlines = self._find_headlines()
         self.in_core = self._find_core()
 
+    @property
+    def marks_article(self) -> bool:
+        """Whether some text is plainly marked as the article."""
+        return self._best == Region.ARTICLE
+
+    def setting(self, block: Block) -> Setting:
+        """What surrounds a block, inline elements included."""
+        around = self.settings[block.element]
+        return _votes(Element("span", 0, block.names)).within(around) if block.names else around
+
+    def evidence(self, block: Block) -> dict[str, float]:
+        """The amount of each hint that bears on a block, and of its region."""
+        setting = self.setting(block)
+        amounts = dict(setting.hints)
+        if self._is_outside(block.element):
+            amounts["outside"] = 1.0
+        elif setting.credit and (region := self.settings[block.element].region):
+            amounts[f"in {region.name.lower()}"] = setting.credit
+        return amounts
+
     def _summed_upwards(self, amounts: list[int]) -> list[int]:
         totals = list(amounts)
         for number in range(len(totals) - 1, 0, -1):
             totals[self._elements[number].parent] += totals[number]
         return totals
 
-    def _find_regions(self) -> list[Region]:
-        regions, around_header = [Region.UNMARKED], [Region.FURNITURE]
-        # Beside an article with a headline, those without are teasers or readers' comments.
+    def _best_heading_ranks(self) -> list[int]:
+        ranks = [int(e.tag[1]) if e.tag in HEADINGS else NO_HEADING for e in self._elements]
+        for number in range(len(ranks) - 1, 0, -1):
+            parent = self._elements[number].parent
+            ranks[parent] = min(ranks[parent], ranks[number])
+        return ranks
+
+    def _claim(self, number: int) -> Setting:
+        """An id that repeats its section's heading is an anchor, which tells the topic."""
+        element, opening = self._elements[number], self._openings.get(number)
+        is_titled = element.id and opening and self._tag(opening) in HEADINGS
+        is_section = is_titled and element.tag in ("section", self._tag(opening))
+        is_anchor = is_section and _words(element.id) <= _words(opening.text)
+        return _votes(replace(element, id="") if is_anchor else element)
+
+    def _find_settings(self) -> list[Setting]:
+        # Beside an article with a headline, those with lesser ones are teasers or comments.
         articles = [number for number, e in enumerate(self._elements) if e.tag == "article"]
-        untitled = {number for number in articles if not self._headlines[number]}
-        minor = self._find_trailers() | (untitled if len(untitled) < len(articles) else set())
+        top_rank = min((self._ranks[number] for number in articles), default=0)
+        minor = {number: "teaser" for number in articles if self._ranks[number] > top_rank}
+        minor |= dict.fromkeys(self._find_trailers(), "trailer")
+        settings, for_headings, story_so_far = [Setting()], [Setting()], 0
         for number, element in enumerate(self._elements[1:], 1):
-            inherited = regions[element.parent]
-            claimed = Region.FURNITURE if number in minor else self._claims[number]
-            if claimed == Region.FURNITURE and self._wraps_page(number):
-                claimed = Region.UNMARKED
-            is_furniture = Region.FURNITURE in (inherited, claimed)
-            around = around_header[element.parent] if inherited == Region.FURNITURE else inherited
-            # An article's own header is furniture, except for its headline.
-            if is_furniture and element.tag == "h1" and around >= Region.MAIN:
-                is_furniture, claimed = False, around
-            regions.append(Region.FURNITURE if is_furniture else max(inherited, claimed))
-            around_header.append(around)
-        best = max((r for r, text in zip(regions, self._own_text) if text), default=Region.UNMARKED)
-        return [
-            Region.OUTSIDE if Region.FURNITURE < region < best and not self._is_title(n) else region
-            for n, region in enumerate(regions)
-        ]
+            claim = _furniture([minor[number]]) if number in minor else self._claims[number]
+            if claim.hints and self._wraps_story(number, story_so_far):
+                claim = Setting(claim.region)
+            setting = claim.within(settings[element.parent])
+            # The header of some content holds its headings, which don't share its hints.
+            around = for_headings[element.parent]
+            is_own_header = around.region and all(hint in HEADER_HINTS for hint, _ in claim.hints)
+            for_headings.append((Setting(claim.region) if is_own_header else claim).within(around))
+            settings.append(for_headings[-1] if element.tag in HEADINGS else setting)
+            if self._own_text[number] and not setting.hints:
+                story_so_far += MIN_OTHER_TEXT if setting.region else self._own_text[number]
+        return settings
+
+    def _wraps_story(self, number: int, story_so_far: int) -> bool:
+        """Some sites put everything into a form, or name a wrapper after its sidebar."""
+        rank, has_most_text = self._ranks[number], 2 * self._text[number] > self._text[0]
+        has_headline = rank == 1 or (rank < NO_HEADING and story_so_far < MIN_OTHER_TEXT)
+        return bool(self._mains[number]) or (has_headline and has_most_text)
 
     def _find_trailers(self) -> set[int]:
         """A heading such as "3 comments" and its later siblings, unless the article goes on there.
@@ -115,8 +195,9 @@ class Layout:
         if not titles:
             return set()
         numbered = list(enumerate(self._elements))
-        headline = next((number for number, element in numbered if element.tag == "h1"), 0)
-        content = self._claims.index(max(self._claims))
+        headings = [n for n, element in numbered if element.tag in HEADINGS and n not in titles]
+        headline = min(headings, key=self._ranks.__getitem__, default=0)
+        content = max(range(len(numbered)), key=lambda number: self._claims[number].region)
         starts: dict[int, int] = {}
         for number, element in numbered[max(headline, content) or len(numbered) :]:
             if number in titles:
@@ -124,30 +205,27 @@ class Layout:
             elif element.parent in starts:
                 rank = self._elements[starts[element.parent]].tag
                 is_next_section = element.tag in HEADINGS and element.tag <= rank
-                if is_next_section or self._headlines[number] or self._mains[number]:
+                if is_next_section or self._ranks[number] == 1 or self._mains[number]:
                     del starts[element.parent]
         return {n for n, element in numbered if starts.get(element.parent, len(numbered)) <= n}
 
-    def _set_threads_aside(self) -> None:
+    def _mark_threads(self) -> None:
         """Tell readers' comments by their form alone. A page with nothing else keeps them."""
         posts, in_thread = self._find_posts(), [False]
         for number, element in enumerate(self._elements[1:], 1):
             in_thread.append(number in posts or in_thread[element.parent])
-        regions = [min(r, Region.OUTSIDE) if t else r for r, t in zip(self.regions, in_thread)]
-        if sum(n for r, n in zip(regions, self._own_text) if r > Region.OUTSIDE) >= MIN_OTHER_TEXT:
-            self.regions = regions
+        others = (n for n, is_in in enumerate(in_thread) if not (is_in or self._is_outside(n)))
+        other_text = (self._own_text[number] * self.settings[number].credit for number in others)
+        if posts and sum(other_text) >= MIN_OTHER_TEXT:
+            thread = _furniture(["thread"])
+            self.settings = [thread.within(s) if t else s for s, t in zip(self.settings, in_thread)]
 
     def _find_posts(self) -> set[int]:
-        openings: dict[int, Block] = {}
-        for block in self._blocks:
-            number = block.element
-            while number not in openings:
-                openings[number], number = block, self._elements[number].parent
         alike = defaultdict(list)
-        for number, opening in openings.items():
+        for number, opening in self._openings.items():
             element, has_body = self._elements[number], self._text[number] > len(opening.text)
             is_post = element.tag in POST_TAGS and has_body and self._is_byline(opening)
-            if is_post and not self._headlines[number]:
+            if is_post and self._ranks[number] > 1:
                 alike[element.parent, element.tag, element.names].append(number)
         return {number for posts in alike.values() if len(posts) >= MIN_POSTS for number in posts}
 
@@ -159,44 +237,56 @@ class Layout:
     def _tag(self, block: Block) -> str:
         return self._elements[block.element].tag
 
-    def _is_title(self, number: int) -> bool:
-        return self._elements[number].tag == "h1" and self._headlines[0] == 1
+    def _is_outside(self, number: int) -> bool:
+        """Whether another part is marked more plainly. A page's only headline may lie anywhere."""
+        return self.settings[number].region < self._best and number != self._only_h1
 
-    def _wraps_page(self, number: int) -> bool:
-        """Some sites put everything into a form, or name a wrapper after its sidebar."""
-        has_most_text = 2 * self._text[number] > self._text[0]
-        return bool(self._mains[number] or (self._headlines[number] and has_most_text))
+    def _find_headlines(self) -> set[int]:
+        """Every first-rank heading, and the first heading of the marked content."""
+        headings = [n for n, element in enumerate(self._elements) if element.tag in HEADINGS]
+        own = (n for n in headings if self.settings[n].credit and not self._is_outside(n))
+        return {*islice(own, bool(self._best)), *(n for n in headings if self._ranks[n] == 1)}
 
     def _find_core(self) -> list[bool]:
         density = [0.0] * len(self._elements)
         for number, text in enumerate(self._own_text):
-            if text and self.regions[number] != Region.FURNITURE:
-                credit = text / 20 if self.regions[number] == Region.OUTSIDE else text
+            if text:
+                credit = text * self.settings[number].credit
+                credit /= 20 if self._is_outside(number) else 1
                 parent = self._elements[number].parent
                 density[parent] += credit
                 density[self._elements[parent].parent] += credit / 2 * bool(parent)
-        for number, element in enumerate(self._elements):
-            if element.tag == "h1" and self.regions[number] != Region.FURNITURE:
-                density[element.parent] *= 3
-                break
+        for number in islice((n for n in sorted(self.headlines) if self.settings[n].credit), 1):
+            density[self._elements[number].parent] *= 3
         core, in_core = density.index(max(density)), []
+        while self.settings[self._elements[core].parent].region == Region.ARTICLE:
+            core = self._elements[core].parent
         for number, element in enumerate(self._elements):
             in_core.append(number == core or (number > core and in_core[element.parent]))
         return in_core
 
 
-def _claim(element: Element) -> Region:
-    """What an element says of itself."""
-    if element.tag in ("html", "body"):
-        return Region.UNMARKED
-    words = []
-    if element.names:
-        words = [word.lower() for word in _WORD.findall(_DESCRIPTIVE.sub("", element.names))]
-    if element.tag in HEADINGS:
-        words = [word for word in words if word != "header"]
-    if element.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words):
-        return Region.FURNITURE
-    if element.tag == "article" or not ARTICLE_WORDS.isdisjoint(words):
-        return Region.ARTICLE
-    is_main = element.tag == "main" or not MAIN_WORDS.isdisjoint(words)
-    return Region.MAIN if is_main else Region.UNMARKED
+def _votes(element: Element) -> Setting:
+    """What an element's tag and names say of it."""
+    region = TAG_REGIONS.get(element.tag, Region.UNMARKED)
+    is_furniture = element.tag in FURNITURE_TAGS
+    if element.tag in ("html", "body") or not (element.names or element.id or is_furniture):
+        return Setting(region)
+    hints, furniture_votes = {f"in {element.tag}"} if is_furniture else set(), 0
+    content_votes = int(bool(region) or element.tag in HEADINGS)
+    for words in map(_words, _DESCRIPTIVE.sub("", f"{element.names} {element.id}").split()):
+        if against := words & FURNITURE_WORDS:
+            hints |= {f"named {word}" for word in against}
+            furniture_votes += 1
+        elif words & ARTICLE_WORDS:
+            region, content_votes = Region.ARTICLE, content_votes + 1
+        elif words & MAIN_WORDS:
+            region = max(region, Region.MAIN)
+    if not hints:
+        return Setting(region)
+    share = 1.0 if is_furniture else furniture_votes / (furniture_votes + content_votes)
+    return _furniture(hints, share, region if share < 1 else Region.UNMARKED)
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _WORD.findall(name)}

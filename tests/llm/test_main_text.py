@@ -51,6 +51,27 @@ LAYOUTS = {
         <amp-ad>Buy this now.</amp-ad><app-comments><p>{CHATTER}</app-comments></app-root>""",
     "long signed thread": f"<div><h1>Title</h1>{BODY}</div><div>{SIGNED * 40}</div>",
     "long dated thread": f"<main><div><h1>Title</h1>{BODY}</div><ol>{DATED * 40}</ol></main>",
+    "harmless class": f"""<nav>{LINKS}</nav><article class="post comments-open"><h2>Title</h2>{BODY}
+        </article><div class=sidebar><h3>About</h3><p>{CHATTER * 5}</div>""",
+    "only a misleading class": f"{LINKS}<div class=ad-free-page><h2>Title</h2>{BODY}</div>",
+    "form without h1": f"""<header><h1>Site</h1></header><div class=cookies><p>{CHATTER}</div><form>
+        <div id=menu>{LINKS}</div><div><h2>Title</h2>{BODY}</div><footer>Imprint</footer></form>""",
+    "own header": f"""<article><header class=entry-header><h2><a href=/>Title</a></h2>
+        <p>By someone</header>{BODY}</article><article><h4>Reader</h4><p>{CHATTER}</article>""",
+    "inline advert": f"""<article><h3>Title</h3><p>{FIRST}</p><span class=ad><b>{CHATTER}</b></span>
+        <p>Yes</p><ul><li>one<li>two</ul><p><ins class="x ads">Buy now.</ins><p>{SECOND}""",
+    "named comments inside": f"""<article><h2>Title</h2>{BODY}<section id=comments><h3>Your say</h3>
+        <p>{CHATTER * 9}<p>{CHATTER}</section><div class=social>Pass it on</div></article>""",
+    "comments without h1": f"<div><h2>Title</h2>{BODY}<h3>2 comments</h3><p>{CHATTER}</div>",
+}
+# Parts of an article whose names might be taken for those of furniture, and their blocks.
+HARMLESS_PARTS = {
+    f"<section id=binary-search><h2>Halving</h2><p>{CHATTER}</section>": ["Halving", CHATTER],
+    f"<section id=discussion><p>{CHATTER}<p>So it is.</section>": [CHATTER, "So it is."],
+    "<section id=cookies><h2>Cookies</h2><p>Bake them.</section>": ["Cookies", "Bake them."],
+    f"<h2 id=related-work>Related work</h2><p>{CHATTER}</p>": ["Related work", CHATTER],
+    f"<div class=social-history><p>{CHATTER}</div>": [CHATTER],
+    "<pre>x = 1 <span class=comment># one</span></pre>": ["x = 1 # one"],
 }
 BLOCKS = {
     "<p>a &amp;lt; b&nbsp;&#233;&#x41; <b>c</b>d\n\te": ["a &lt; b éA cd e"],
@@ -83,6 +104,31 @@ def test_the_article_is_found_in_layouts_that_training_never_saw(learnt_weights,
     assert main_text(LAYOUTS[layout], PRIOR_WEIGHTS) == ARTICLE
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+@pytest.mark.parametrize("part", HARMLESS_PARTS, ids=lambda part: part[:24])
+def test_shape_and_neighbours_outvote_a_harmless_name(learnt_weights, part, around):
+    for weights in (learnt_weights, PRIOR_WEIGHTS):
+        page = f"<nav>{LINKS}</nav><{around}><h2>Title</h2>{BODY}{part}</{around}>"
+        assert main_text(page, weights) == "\n\n".join([ARTICLE, *HARMLESS_PARTS[part]])
+
+
+def test_the_corpus_teaches_what_a_word_means(spark):
+    texts = [f"<p>{prose(n, 9 + n)}." for n in range(40)]
+    pages = [
+        (f"<article>{BODY}<div class=search>{text}</div></article><div class=alert>{text}</div>",)
+        for text in texts
+    ]
+    learnt = train_block_classifier(table(spark, pages, "html string"))
+    assert learnt["named alert"] < PRIOR_WEIGHTS["named alert"]
+    assert learnt["named search"] > PRIOR_WEIGHTS["named search"]
+
+
+def test_a_tied_cut_keeps_only_what_every_cheapest_cut_keeps():
+    undecided = dict.fromkeys(PRIOR_WEIGHTS, 0.0)
+    assert main_text(f"<p>{FIRST}<p>Yes", undecided) == ""
+    assert main_text(f"<p>{FIRST}<p>Yes", undecided | {"long": 5, "tiny": -2}) == FIRST
+
+
 def test_a_doubtful_block_follows_its_neighbours():
     link = "<p><a href=/>The full report</a></p>"
     page = f"<div><p>{FIRST}</p>{link}<p>{SECOND}</p><div><div>{link}</div></div></div>"
