@@ -70,8 +70,8 @@ def cluster_embeddings(
     ).where(f"size(vector) = {literal(length)} AND forall(vector, x -> abs(x) < double('inf'))")
 
     def on_grid(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        limit = MAX_COMPONENT / scale
-        return np.floor(scale * _matrix(rows["vector"], length).clip(-limit, limit)).astype(np.int64)
+        values, limit = _matrix(rows["vector"], length), MAX_COMPONENT / scale
+        return np.floor(scale * values.clip(-limit, limit)).astype(np.int64)
 
     draw = F.expr(f"sha2(concat({literal(f'{seed}:')}, vec_id), 256)").asc_nulls_last()
     centroids = on_grid(usable.orderBy(draw, "vector").limit(clusters).toArrow())

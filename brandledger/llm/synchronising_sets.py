@@ -119,7 +119,7 @@ def _long_enough(first: np.ndarray, stop: np.ndarray, period: np.ndarray) -> np.
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """Cut into blocks of `width`, every window is the end of one block and the start of the next."""
+    """In blocks of `width`, every window is the end of one block and the start of the next."""
     padded = np.pad(values, (0, -len(values) % width), mode="edge")
     from_start = np.minimum.accumulate(padded.reshape(-1, width), axis=1).ravel()
     to_end = np.minimum.accumulate(padded[::-1].reshape(-1, width), axis=1).ravel()[::-1]

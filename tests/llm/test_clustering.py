@@ -58,7 +58,7 @@ def assert_clustered(spark, usable, unusable=(), *, length, clusters, **options)
 
 def test_the_bounds_spare_most_distances_between_separate_clusters(spark):
     draw = np.random.default_rng(0)
-    vectors = 5 * draw.normal(size=(12, 6))[draw.integers(12, size=900)] + draw.normal(size=(900, 6))
+    vectors = draw.choice(5 * draw.normal(size=(12, 6)), 900) + draw.normal(size=(900, 6))
     found = assert_clustered(spark, list(enumerate(vectors.tolist())), length=6, clusters=16)
     assert np.mean(rows_of(found.members, "n_checked")) < 4
 

@@ -14,7 +14,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from brandledger.llm import chunk_table, queries
+from brandledger.llm import chunk_table, packing, queries
 from brandledger.llm.arrays import Ragged
 from brandledger.llm.packing import WordSegmenter, assemble_sequences, pack_documents
 from brandledger.llm.sentence_pieces import decode_pieces, encode_pieces
@@ -139,3 +139,17 @@ def test_the_packing_report_has_the_checksums_of_the_library_s_ids(spark):
             assert (start, total) == (covered, len(ids))
             assert checksum == zlib.crc32(packed(ids[start : (covered := start + length)]))
         assert covered == len(ids)
+
+
+def test_documents_are_packed_in_the_order_of_a_plain_sort_along_the_curve(spark, spread_out):
+    file = tokenizer_file(queries.PACKING_TOKENIZER)
+    library, rows = Tokenizer.from_file(file), [(-n, prose(n % 150, n % 30)) for n in range(400)]
+    projection = np.random.default_rng(0).standard_normal((2**packing.VECTOR_BITS, 4))
+
+    def place(row):
+        ids = np.array(library.encode(row[1]).ids, chunk_table.ID)
+        return packing.curve_keys(Ragged.of_lengths(ids, [len(ids)]), projection)[0], row[0]
+
+    pieces = pack_documents(documents(spark, rows), file, end_id=1, sequence_length=64)
+    packed = rows_of(pieces.where("start = 0"), "sequence_id", "offset", "doc_id")
+    assert [piece[2] for piece in packed] == [doc_id for doc_id, _ in sorted(rows, key=place)]
