@@ -1,8 +1,10 @@
 """Near-duplicate embeddings by an exact cosine similarity join; see `subspaces` for the geometry.
 
-Identical vectors are joined once, as a class. Candidate pairs are verified in the task that finds
-them, which reports only each class's number of links and a spanning forest, so a large family of
-near copies never becomes a list of pairs. A crowded cell is cut into tiles for separate tasks.
+Identical vectors are joined once, as a class. The range joins first run on a block's few bytes of
+coordinates alone, and only a class that finds a candidate in a cell has its vector sent there.
+Candidates are then verified in tasks that report only each class's number of links and a spanning
+forest, so a large family of near copies never becomes a list of pairs. In both passes a crowded
+cell is cut into tiles for separate tasks.
 """
 
 from __future__ import annotations
@@ -12,11 +14,13 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from brandledger.functions.expressions import named
+from brandledger.llm.arrays import Ragged
+from brandledger.llm.batches import arrow_schema, as_batch
 from brandledger.llm.fitting import bounded_sample
 from brandledger.llm.groups import with_group_minimum
 from brandledger.llm.subspaces import Subspaces, norms
@@ -29,14 +33,17 @@ IS_USABLE = """
 """
 DIGEST = "struct(xxhash64(vector), xxhash64(size(vector), vector))"
 CELL = ["length", "block", "cell"]
+PLACE = "length int, block int, cell bigint, is_home boolean, node bigint"
 PLACED_ROWS = 2048
+# What a point in its own cell and a visiting one weigh in a tile, in vector components.
+HOME_VALUES, VISITOR_VALUES = 16, 2
 
 
 def embedding_groups(
     vectors: DataFrame,
     *,
     min_cosine: float = 0.95,
-    block_width: int = 8,
+    block_width: int | None = None,
     cell_values: int = 2**19,
     sample_size: int = 4096,
     seed: int = 0,
@@ -49,8 +56,8 @@ def embedding_groups(
     NaN component, links with nothing, and vectors of different lengths don't link. A null id takes
     part but is never kept.
 
-    The remaining parameters only divide the work. A cell is home to about `cell_values` vector
-    components, and the grid is laid by a sample of at most `sample_size` vectors.
+    The remaining parameters only divide the work. A cell is home to points that weigh about
+    `cell_values` vector components, and the grid is laid by at most `sample_size` vectors.
     """
     kind = vectors.schema["embedding"].dataType
     is_single = isinstance(kind, ArrayType) and kind.elementType == FloatType()
@@ -69,7 +76,7 @@ def embedding_groups(
     spaces = {}
     for length, count in classes.groupBy("length").count().where("count > 1").collect():
         own = _matrix(sample["vector"].filter(pc.equal(sample["length"], length)), length)
-        cells = count * length / cell_values
+        cells = count * HOME_VALUES / cell_values
         spaces[length] = Subspaces.fit(own, min_cosine, block_width, cells, seed)
     links = write_out(_links(classes, spaces, min_cosine, 4 * cell_values))
 
@@ -88,49 +95,74 @@ def _links(
     classes: DataFrame, spaces: Mapping[int, Subspaces], min_cosine: float, slice_values: int
 ) -> DataFrame:
     """Per tile, each linked `node` with its number of `partners` and a connected `neighbour`."""
-    # Written out, the crowded cells have a true size, by which Spark chooses how to join them.
-    crowded = write_out(
-        _placed(classes, spaces)
-        .groupBy(CELL)
-        .agg(*named(slices=f"int(ceil(count(*) * length / {slice_values}))"))
-        .where("slices > 1")
-    )
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen_tile(tile, spaces[tile["length"][0].as_py()])
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, spaces[tile["length"][0].as_py()], min_cosine)
 
+    weight = f"if(is_home, {HOME_VALUES}, {VISITOR_VALUES})"
+    screened = _tiles(_placed(classes, spaces), weight, slice_values).applyInArrow(screen, PLACE)
+    vectors = classes.select("node", "copies", "vector")
+    tiles = _tiles(write_out(screened.distinct()), "length", slice_values, vectors)
+    return tiles.applyInArrow(link, "node bigint, partners bigint, neighbour bigint")
+
+
+def _tiles(
+    placed: DataFrame, weight: str, slice_values: int, details: DataFrame | None = None
+) -> GroupedData:
+    """Pair up slices of bounded `weight` within each cell, and add the nodes' `details`."""
+    # Written out, the crowded cells have a true size, by which Spark chooses how to join them.
+    slices = named(slices=f"int(ceil(sum({weight}) / {slice_values}))")
+    crowded = write_out(placed.groupBy(CELL).agg(*slices).where("slices > 1"))
+    counted = placed.join(crowded, CELL, "left").fillna({"slices": 1})
     return (
-        _placed(classes, spaces, "node", "copies", "vector")
-        .join(crowded, CELL, "left")
-        .fillna({"slices": 1})
+        (counted if details is None else counted.join(details, "node"))
         .selectExpr("*", "pmod(hash(node), slices) AS slice")
         .selectExpr("*", "explode(sequence(0, slices - 1)) AS other")
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
         .drop("slices", "other")
         .groupBy(*CELL, "low", "high")
-        .applyInArrow(link, "node bigint, partners bigint, neighbour bigint")
     )
 
 
-def _placed(classes: DataFrame, spaces: Mapping[int, Subspaces], *carried: str) -> DataFrame:
-    """Each class in all cells that it lives in or visits, with the `carried` columns."""
-    kept = ["length", *carried]
+def _placed(classes: DataFrame, spaces: Mapping[int, Subspaces]) -> DataFrame:
+    """Each class in all cells that it lives in or visits, with its `point` in the cell's block."""
+    schema = arrow_schema(columns := f"{PLACE}, point binary")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for length in spaces.keys() & set(batch["length"].unique().to_pylist()):
                 own = batch.filter(pc.equal(batch["length"], length))
                 for start in range(0, len(own), PLACED_ROWS):
-                    some = own.slice(start, PLACED_ROWS)
-                    points = spaces[length].project(_matrix(some["vector"], length))
-                    for block in range(points.shape[1]):
-                        rows, cells, is_home = spaces[length].place(points[:, block], block)
-                        place = {"block": np.full_like(cells, block), "cell": cells}
-                        columns = {name: some[name].take(rows) for name in kept}
-                        yield pa.record_batch({**columns, **place, "is_home": is_home})
-
-    schema = f"{classes.select(kept).schema.toDDL()}, block bigint, cell bigint, is_home boolean"
-    return classes.select(*dict.fromkeys([*kept, "vector"])).mapInArrow(place, schema)
+                    for places in _places(own.slice(start, PLACED_ROWS), spaces[length], length):
+                        yield as_batch(places, schema)
+
+    return classes.select("length", "node", "vector").mapInArrow(place, columns)
+
+
+def _places(classes: pa.RecordBatch, space: Subspaces, length: int) -> Iterator[dict]:
+    projected = space.project(_matrix(classes["vector"], length))
+    for block, points in enumerate(projected.transpose(1, 0, 2)):
+        rows, cells, is_home = space.place(points, block)
+        bounds = np.arange(len(rows) + 1) * space.width
+        yield {
+            **{name: classes[name].take(rows) for name in ("length", "node")},
+            **{"block": np.full_like(cells, block), "cell": cells, "is_home": is_home},
+            "point": Ragged(points[rows].astype(np.int8).ravel(), bounds).to_binary(),
+        }
+
+
+def _screen_tile(tile: pa.Table, space: Subspaces) -> pa.Table:
+    """The places of the points that are close to another one here."""
+    coordinates = Ragged.of_binary(tile["point"].combine_chunks(), np.int8).values
+    points = coordinates.reshape(-1, space.width).astype(np.float32)
+    has_candidate = np.zeros(len(tile), bool)
+    for sides in _sides(tile):
+        for left, right, _ in space.range_join(points, *sides):
+            has_candidate[left] = has_candidate[right] = True
+    return tile.select([*CELL, "is_home", "node"]).filter(has_candidate)
 
 
 def _link_tile(tile: pa.Table, space: Subspaces, min_cosine: float) -> pa.Table:

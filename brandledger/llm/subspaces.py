@@ -5,7 +5,7 @@ they can't exceed their proportional share of that in every block, so a range jo
 low-dimensional block finds every close pair. A random rotation first spreads the data evenly over
 the blocks.
 
-Rotated coordinates are rounded to small whole numbers, and the budget is widened to match.
+Rotated coordinates are rounded and clipped to one byte each, and the budget is widened to match.
 Distances in a block are then exact, so all tasks agree on the first block that a pair meets in, and
 only that one counts it.
 """
@@ -20,8 +20,10 @@ import numpy as np
 
 from brandledger.llm.arrays import spread
 
-# Squared distances on this grid stay below 2 ** 24, where single precision is exact.
-GRID = 2000
+# A coordinate of typical size is this many steps, and four times that still fits into a byte.
+TYPICAL_STEPS, MAX_STEPS = 32, 127
+# Up to this width, squared distances stay below 2 ** 24, where single precision is exact.
+MAX_WIDTH = 64
 # Products of two numbers on this grid, and their sums, are exact in double precision.
 FINE_GRID = 2.0**24
 STRIP_ROWS, STRIP_COLUMNS = 256, 4096
@@ -38,22 +40,26 @@ class Subspaces:
 
     @classmethod
     def fit(
-        cls, sample: np.ndarray, min_cosine: float, width: int, cells: float, seed: int
+        cls, sample: np.ndarray, min_cosine: float, width: int | None, cells: float, seed: int
     ) -> Subspaces:
-        """Lay about `cells` grid cells over each block, at the quantiles of the sampled vectors."""
+        """Lay about `cells` grid cells over each block, at the quantiles of the sampled vectors.
+
+        Wider blocks are fewer and bring fewer strangers close, but a cut separates less in them. By
+        default the width is about twice the root of the vectors' length.
+        """
         length = sample.shape[1]
-        width = min(width, length)
-        blocks = math.ceil(length / width)
+        blocks = math.ceil(length / min(width or 2 * math.sqrt(length), MAX_WIDTH))
+        width = math.ceil(length / blocks)
         noise = np.random.default_rng(seed).standard_normal((blocks * width, length))
         rotation = np.rint(np.linalg.qr(noise).Q.T * FINE_GRID)
         # Rounding moves each of two points by little more than half a step per coordinate.
-        radius = GRID * math.sqrt((2 - 2 * min_cosine) / blocks) + 1.1 * math.sqrt(width)
+        radius = (TYPICAL_STEPS * math.sqrt(2 - 2 * min_cosine) + 1.1) * math.sqrt(width)
         space = cls(rotation, width, math.ceil(radius**2))
         parts = [1] * width
         while math.prod(parts) < cells and len(sample):
             parts[parts.index(min(parts))] += 1
         cuts = tuple(
-            tuple(_quantile_cuts(values, count) for values, count in zip(block, parts))
+            tuple(_quantile_cuts(values, count, radius) for values, count in zip(block, parts))
             for block in space.project(sample).transpose(1, 2, 0)
         )
         return replace(space, cuts=cuts)
@@ -61,7 +67,9 @@ class Subspaces:
     def project(self, vectors: np.ndarray) -> np.ndarray:
         """The grid coordinates of the vectors' directions, by vector, block and coordinate."""
         unit = np.rint(vectors * (FINE_GRID / norms(vectors))[:, None])
-        points = np.rint(unit @ self.rotation * (GRID / FINE_GRID**2)).astype(np.float32)
+        steps = TYPICAL_STEPS * math.sqrt(self.rotation.shape[1]) / FINE_GRID**2
+        # Clipping only ever brings two points closer.
+        points = np.rint(unit @ self.rotation * steps).clip(-MAX_STEPS, MAX_STEPS).astype("f4")
         return points.reshape(len(vectors), self.rotation.shape[1] // self.width, self.width)
 
     def place(self, points: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,8 +131,14 @@ def norms(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt((vectors * vectors).sum(axis=1))
 
 
-def _quantile_cuts(values: np.ndarray, parts: int) -> np.ndarray:
-    """Cuts lie between grid points, so no point is ever on a border."""
-    if parts == 1:
-        return np.empty(0)
-    return np.unique(np.floor(np.quantile(values.astype(float), np.arange(1, parts) / parts))) + 0.5
+def _quantile_cuts(values: np.ndarray, parts: int, radius: float) -> np.ndarray:
+    """Up to `parts` parts, none narrower than the radius, since that would only make more visits.
+
+    Cuts lie between grid points, so no point is ever on a border.
+    """
+    cuts: list[float] = []
+    for share in np.arange(1, parts) / parts:
+        cut = math.floor(np.quantile(values, share)) + 0.5
+        if not cuts or cut - cuts[-1] >= radius:
+            cuts.append(cut)
+    return np.array(cuts)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from brandledger.llm import queries
+from brandledger.llm import embedding_dedup, queries
 from brandledger.llm.embedding_dedup import embedding_groups
 from brandledger.llm.subspaces import Subspaces
 from tests.llm.support import run_definition, sample_table, table, with_extras
@@ -37,7 +37,7 @@ def brute_force(vectors):
     return [(n, linked[n].sum() - 1, least[n], least[n] == n) for n in range(len(unit))]
 
 
-@pytest.mark.parametrize(("length", "cell_rows"), [(64, 60), (10, 10_000)])
+@pytest.mark.parametrize(("length", "cell_rows"), [(64, 60), (64, 12), (10, 10_000), (768, 5)])
 def test_every_link_is_counted_once_across_cells_and_tiles(spark, length, cell_rows):
     vectors = clustered(length)
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)
@@ -60,6 +60,31 @@ def test_close_points_meet_in_exactly_one_cell(cells):
     assert np.array_equal(meetings + meetings.T + np.eye(len(points)), are_close)
 
 
+def test_only_vectors_with_a_candidate_travel(spark, monkeypatch):
+    tiles, sent = embedding_dedup._tiles, []
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *x: sent.append(x[0]) or tiles(*x))
+    vectors = np.random.default_rng(0).normal(size=(2000, 64))
+    vectors[:10] = vectors[10:20] + 0.01
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    assert rows_of(embedding_groups(rows, cell_values=4000)) == brute_force(vectors)
+    assert [placed.select("node").distinct().count() for placed in sent] == [2000, 20]
+    assert "vector" not in sent[0].columns
+
+
+@pytest.mark.parametrize("length", [3, 64, 768])
+def test_a_pair_right_at_the_threshold_is_close_in_some_block(length):
+    draw = np.random.default_rng(length)
+    space = Subspaces.fit(draw.normal(size=(9, length)), 0.95, width=None, cells=1, seed=0)
+    # Rotated, the first vectors have one huge coordinate, and all differ evenly over the blocks.
+    first = np.vstack([space.rotation.T, draw.normal(size=(500, length))])
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = draw.choice([-1, 1], (len(first), space.rotation.shape[1])) @ space.rotation.T
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    aside *= math.tan(math.acos(0.95) / 2) / np.linalg.norm(aside, axis=1, keepdims=True)
+    gaps = space.project(first + aside) - space.project(first - aside)
+    assert (gaps * gaps).sum(axis=2).min(axis=1).max() <= space.budget
+
+
 def test_odd_vectors_have_defined_results(spark):
     axis = [1.0, 0, 0, 0, 0]
     broken = [None, [], [0.0, 0], [1.0, None], [math.nan, 1], [math.inf, 1]]
