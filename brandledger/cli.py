@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or import a warehouse."""
+"""The command line: run a job, work with a warehouse, or correct what is stored."""
 
 from __future__ import annotations
 
@@ -12,10 +12,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.jobs import JOBS, Job, option_names, stores_output
+from brandledger.plans.brand_history import restate_brand_history
+from brandledger.plans.corrections import apply_sales_corrections
+from brandledger.plans.named_reports import REPORTS, run_reports
 from brandledger.session import build_session
 from brandledger.settings import Settings
 from brandledger.sources.schemas import SchemaError
-from brandledger.sources.warehouse import WAREHOUSE_SCHEMAS, import_warehouse, open_warehouse
+from brandledger.sources.warehouse import (
+    WAREHOUSE_SCHEMAS,
+    import_warehouse,
+    open_named,
+    open_warehouse,
+)
+
+type Work = Callable[[SparkSession], DataFrame]
 
 # Spreadsheets expect doubled quotes, and a name's outer spaces are part of it.
 EXPORT_OPTIONS = {
@@ -39,38 +49,74 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
     try:
-        work = _import(args) if args.command == "import" else _run(args)
+        work = args.prepare(args)
     except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
     try:
         result = work(build_session(args.master))
     except SchemaError as error:
-        parser.exit(1, f"the input tables don't fit: {error}\n")
+        parser.exit(1, f"the tables don't fit: {error}\n")
     if args.export:
         result.write.options(**EXPORT_OPTIONS[args.format]).save(args.export, args.format)
     else:
         result.show(args.rows, truncate=False)
 
 
-def _run(args: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
-    job, today = JOBS[args.job], {"as_of": date.today()}
-    settings = Settings.from_toml(args.settings, **today) if args.settings else Settings(**today)
-    settings, options = replace(settings, as_of=args.as_of or settings.as_of), _options(job, args)
+def _run(args: argparse.Namespace) -> Work:
+    job, settings = JOBS[args.job], _settings(args)
+    options = _options(job, args)
     if len(args.input) > 1 and "source" not in inspect.signature(job).parameters:
         raise ValueError(f"{args.job} watches a single --input folder")
     source = args.input if len(args.input) > 1 else args.input[0]
     return lambda spark: job(spark, source, settings, **options)
 
 
-def _import(args: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
-    names = dict(entry.partition("=")[::2] for entry in args.table)
-    if unknown := names.keys() - WAREHOUSE_SCHEMAS.keys():
-        raise ValueError(f"no table has the role {min(unknown)}; see {sorted(WAREHOUSE_SCHEMAS)}")
+def _import(args: argparse.Namespace) -> Work:
+    names = _table_names(args)
     return lambda spark: import_warehouse(
         spark, open_warehouse(spark, names, args.names), args.output
     )
 
 
+def _report(args: argparse.Namespace) -> Work:
+    names, settings = _table_names(args), _settings(args)
+    chosen = dict(entry.partition("=")[::2] for entry in args.reports or REPORTS)
+    if unknown := chosen.keys() - REPORTS:
+        raise ValueError(f"there is no report {min(unknown)}; see {list(REPORTS)}")
+    targets = {report: name or args.publish.format(report) for report, name in chosen.items()}
+    return lambda spark: run_reports(spark, targets, settings, names, args.names)
+
+
+def _correct(args: argparse.Namespace) -> Work:
+    places = dict(entry.partition("=")[::2] for entry in args.receive)
+    if not all(places.values()) or len(places) < len(args.receive):
+        raise ValueError("give each delivery to receive once, as NAME=PATH or NAME=TABLE")
+
+    def correct(spark: SparkSession) -> DataFrame:
+        received = {name: open_named(spark, place) for name, place in places.items()}
+        return apply_sales_corrections(spark, args.output, received, args.withdraw)
+
+    return correct
+
+
+def _restate(args: argparse.Namespace) -> Work:
+    settings = _settings(args)
+    return lambda spark: restate_brand_history(spark, args.input, settings, args.output)
+
+
+def _settings(args: argparse.Namespace) -> Settings:
+    today = {"as_of": date.today()}
+    settings = Settings.from_toml(args.settings, **today) if args.settings else Settings(**today)
+    return replace(settings, as_of=args.as_of or settings.as_of)
+
+
+def _table_names(args: argparse.Namespace) -> dict[str, str]:
+    names = dict(entry.partition("=")[::2] for entry in args.table)
+    if unknown := names.keys() - WAREHOUSE_SCHEMAS.keys():
+        raise ValueError(f"no table has the role {min(unknown)}; see {sorted(WAREHOUSE_SCHEMAS)}")
+    return names
+
+
 def _options(job: Job, args: argparse.Namespace) -> dict[str, object]:
     options = tomllib.loads("\n".join(args.option))
     if unknown := options.keys() - option_names(job):
@@ -84,18 +130,35 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="brandledger", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
-    run = commands.add_parser("run", help="run a job and show or export its result")
+
+    def add(name: str, prepare: Callable[..., Work], purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(prepare=prepare)
+        return added
+
+    run = add("run", _run, "run a job and show or export its result")
     run.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="a name from `list`")
-    run.add_argument("--input", action="append", required=True, help="data folder; may be repeated")
     run.add_argument("--output", help="folder for the tables of a job that stores or streams")
-    run.add_argument("--as-of", type=date.fromisoformat, help="reporting day; today by default")
-    run.add_argument("--settings", help="TOML file with settings that differ from the defaults")
     run.add_argument("--option", action="append", default=[], help="the job's own, as NAME=VALUE")
-    load = commands.add_parser("import", help="store a normalised warehouse as flat tables")
-    load.add_argument("--names", default="{}", help="pattern of table names or paths, like shop.{}")
-    load.add_argument("--table", action="append", default=[], help="an exception, as ROLE=NAME")
-    load.add_argument("--output", required=True, help="folder for the flat tables")
-    for command in (run, load):
+    load = add("import", _import, "store a normalised warehouse as flat tables")
+    report = add("report", _report, "publish reports as tables, straight from a warehouse")
+    report.add_argument("reports", nargs="*", metavar="REPORT[=TABLE]", help="all six by default")
+    report.add_argument("--publish", default="{}", help="pattern of their names, like reports.{}")
+    correct = add("correct", _correct, "add, replace or withdraw deliveries of stored sales")
+    correct.add_argument("--receive", action="append", default=[], help="a delivery, as NAME=PATH")
+    correct.add_argument("--withdraw", action="append", default=[], help="a delivery's name")
+    restate = add("restate", _restate, "apply the catalog to the stored day-by-brand history")
+    for command in (run, restate):
+        command.add_argument("--input", action="append", required=True, help="a data folder")
+    for command in (load, correct, restate):
+        command.add_argument("--output", required=True, help="folder of the stored tables")
+    for command in (load, report):
+        command.add_argument("--names", default="{}", help="names or paths, like shop.{}")
+        command.add_argument("--table", action="append", default=[], help="exception, as ROLE=NAME")
+    for command in (run, report, restate):
+        command.add_argument("--as-of", type=date.fromisoformat, help="reporting day, else today")
+        command.add_argument("--settings", help="TOML file of settings to change")
+    for command in (run, load, report, correct, restate):
         command.add_argument("--export", help="new folder to write the whole result to")
         command.add_argument("--format", choices=EXPORT_OPTIONS, default="parquet")
         command.add_argument("--rows", type=int, default=20, help="rows to show when not exporting")

@@ -42,31 +42,43 @@ def week_end(moment: str, weeks: Period) -> str:
     return f"date_add({day}, pmod(datediff({literal(weeks.last)}, {day}), 7))"
 
 
+def stock_levels(stock: DataFrame) -> DataFrame:
+    """Each item's owned `stock` on every `snapshot_date` on which some quantity of it is known."""
+    counted = stock.where("quantity IS NOT NULL AND snapshot_date IS NOT NULL")
+    return inventory.owned_units(counted, "snapshot_date")
+
+
+def outcomes(levels: DataFrame, days: Period) -> DataFrame:
+    """Whether each item that has a level on any of these days `ran_out` on one."""
+    followed = levels.where(days.contains("snapshot_date"))
+    return followed.groupBy("master_id").agg(*named(ran_out="min(stock) <= 0"))
+
+
 def item_weeks(
-    items: DataFrame,
-    stock: DataFrame,
+    levels: DataFrame,
     weekly_sales: DataFrame,
     forecasts: DataFrame,
     weeks: Period,
     horizon_weeks: int,
 ) -> DataFrame:
-    """What was known about an item at each `week_end`, and when it next ran out.
+    """What was known about an item at each `week_end`, and when it next ran out within `weeks`.
 
-    Every `master_id` in `items` has a row for the last week, and stock stands until a later
-    snapshot. `weekly_sales` has `units` per `master_id` and `week_end`, from `SALES_WEEKS` before
-    `weeks` on.
+    Every item with a level has a row for the last week, and a level stands until a later one.
+    `weekly_sales` has `units` per `master_id` and `week_end`, from `SALES_WEEKS` before `weeks` on.
     """
     figures = named(
-        closing_stock="max_by(stock, day)",
-        last_day="max(day)",
+        closing_stock="max_by(stock, snapshot_date)",
+        last_day="max(snapshot_date)",
         was_out="min(stock) <= 0",
         sold=total("units"),
         weekly_forecast=f"greatest(double(sum(expected)), 0) / {horizon_weeks}",
         is_scored="count(scored) > 0",
     )
-    now = items.select("master_id", *named(week_end=literal(weeks.last), scored="true"))
+    known = levels.where(weeks.contains("snapshot_date"))
+    now = known.select("master_id", *named(week_end=literal(weeks.last), scored="true"))
     expected = _expected_demand(forecasts, weeks, horizon_weeks)
-    facts = stack(now, _daily_stock(stock, weeks), weekly_sales, expected)
+    stock = known.select("*", *named(week_end=week_end("snapshot_date", weeks)))
+    facts = stack(now, stock, weekly_sales, expected)
     weekly = facts.where("master_id IS NOT NULL").groupBy(ITEM_WEEK).agg(*figures)
     so_far = "PARTITION BY master_id ORDER BY week_end"
     later = f"{so_far} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -110,19 +122,6 @@ def stockout_risk(history: DataFrame, horizon_weeks: int) -> DataFrame:
     )
 
 
-def _daily_stock(stock: DataFrame, weeks: Period) -> DataFrame:
-    """Each item's owned `stock` on each `day` with a snapshot, as the sum of all changes so far."""
-    before = "lag(units, 1, 0) OVER (PARTITION BY master_id, region_code ORDER BY day)"
-    so_far = "sum(change) OVER (PARTITION BY master_id ORDER BY day)"
-    return (
-        stock.where(inventory.HAS_KEY)
-        .groupBy(*inventory.ITEM_REGION, *named(day="snapshot_date"))
-        .agg(*named(units=total("quantity", inventory.IS_OWNED)))
-        .select("master_id", "day", *named(change=f"units - {before}"))
-        .select("master_id", "day", *named(week_end=week_end("day", weeks), stock=so_far))
-    )
-
-
 def _expected_demand(forecasts: DataFrame, weeks: Period, horizon_weeks: int) -> DataFrame:
     """Each version's units, `expected` at every `week_end` when it was in force and in sight."""
     in_sight = f"greatest(date_sub(week_start, {7 * horizon_weeks}), {literal(weeks.first)})"

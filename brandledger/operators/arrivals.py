@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from brandledger.functions.amounts import money, ratio, total
 from brandledger.functions.dates import day_of
 from brandledger.functions.expressions import literal, named
-from brandledger.operators.grouping import stack
 
 DELAY_DAYS = f"datediff({day_of('loaded_at')}, {day_of('order_date')})"
 # A row that arrives the next day is still in time for that day's report.
@@ -82,10 +81,3 @@ def merge_spells(spells: DataFrame, gap_days: int) -> DataFrame:
         .agg(*named(**SPELL_TOTALS))
         .drop("spell")
     )
-
-
-def merge_spells_of(spells: DataFrame, listings: DataFrame, gap_days: int) -> DataFrame:
-    """Like `merge_spells` for the listings in `listings`; all other spells pass through as is."""
-    chosen = listings.select("listing_id").distinct()
-    theirs, others = (spells.join(chosen, "listing_id", how) for how in ("left_semi", "left_anti"))
-    return stack(merge_spells(theirs, gap_days), others)

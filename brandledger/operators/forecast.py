@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from brandledger.functions.amounts import rate, ratio
 from brandledger.functions.expressions import literal, named, one_of
 from brandledger.functions.periods import DAY, Period, ReportingCalendar
+from brandledger.operators.joins import left_join_crowded
 
 KEY = ["master_id", "marketplace_id", "week_start"]
 # A week's demand has three parts. A planner's override replaces the model's value, even with 0.
@@ -82,7 +83,7 @@ def forecast_spans(keys: DataFrame, current: DataFrame, calendar: ReportingCalen
 
 def daily_forecast(spans: DataFrame, brand_map: DataFrame) -> DataFrame:
     """One row per day of `forecast_spans` and row of the item's brand map."""
-    return spans.join(brand_map, "master_id", "left").selectExpr(
+    return left_join_crowded(spans, brand_map, "master_id").selectExpr(
         "master_id",
         "marketplace_id",
         "explode(sequence(first_day, last_day)) AS forecast_date",

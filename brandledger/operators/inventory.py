@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandledger.functions.amounts import money, rate, ratio, total
+from brandledger.functions.dates import month_of
 from brandledger.functions.expressions import literal, matches, named, one_of
 from brandledger.functions.periods import DAY, Period, ReportingCalendar
 from brandledger.operators.grouping import fill_dates, stack, with_running_totals
+from brandledger.operators.timespans import newest_day
 
 # Owners and conditions that mark stock as someone else's or not yet here. They match loosely, so
 # "Non-Orderable" counts as on order. Stock of unknown owner or condition isn't owned either.
@@ -46,7 +48,7 @@ def in_regions(inventory: DataFrame, regions: Sequence[str], through: date) -> D
 def latest_snapshot(inventory: DataFrame, regions: Sequence[str], as_of: date) -> DataFrame:
     """The regions' rows of their one latest date up to `as_of`; a region that lags is absent."""
     known = in_regions(inventory, regions, as_of)
-    return known.where(F.col("snapshot_date") == known.selectExpr("max(snapshot_date)").scalar())
+    return known.where(F.col("snapshot_date") == newest_day(known, "snapshot_date", as_of))
 
 
 def latest_regional_snapshots(inventory: DataFrame, as_of: date) -> DataFrame:
@@ -251,6 +253,48 @@ def sell_through_rate(
     )
 
 
+def turnover(inventory: DataFrame, weights: DataFrame, daily_sales: DataFrame) -> DataFrame:
+    """How fast each brand's owned stock turned per region and month, on the days that it is known.
+
+    `daily_sales` has `revenue` and `units` per `catalog_brand`, `region_code` and `snapshot_date`.
+    A day without stock rows counts on neither side, so a missed load doesn't speed the turns up.
+    """
+    day = ["catalog_brand", "region_code", "snapshot_date"]
+
+    def per(dividend: str, divisor: str) -> str:
+        return f"if({divisor} > 0, {ratio(dividend, divisor)}, NULL)"
+
+    sums = named(
+        stock_days="count(*)",
+        unit_days="sum(stock)",
+        dollar_days="sum(value)",
+        sold_units=total("units"),
+        revenue=money(total("revenue")),
+    )
+    figures = named(
+        stock_days="stock_days",
+        avg_units=ratio("unit_days", "stock_days"),
+        avg_value_usd=ratio("dollar_days", "stock_days"),
+        sold_units="sold_units",
+        revenue="revenue",
+        annual_turns=per("365D * sold_units", "unit_days"),
+        days_of_stock=per("unit_days", "sold_units"),
+        annual_revenue_per_stock_usd=per("365 * revenue", "dollar_days"),
+    )
+    return (
+        inventory.where(IS_OWNED)
+        .groupBy(*ITEM_REGION, "snapshot_date")
+        .agg(*named(stock=total("quantity"), value=total("inventory_value_usd")))
+        .join(weights.where("catalog_brand IS NOT NULL"), "master_id")
+        .groupBy(day)
+        .agg(*named(stock="sum(stock * matches)", value="sum(value * matches)"))
+        .join(daily_sales, day, "left")
+        .groupBy(*day[:2], *named(month_start=month_of("snapshot_date")))
+        .agg(*sums)
+        .select(*day[:2], "month_start", *figures)
+    )
+
+
 def fill_calendar(inventory: DataFrame, days: Period) -> DataFrame:
     """Stock of any owner per item, region and day, each snapshot standing until the next."""
     following = (

@@ -19,6 +19,8 @@ from brandledger.operators.grouping import (
     stack,
     within_key_range,
 )
+from brandledger.operators.joins import left_join_crowded
+from brandledger.operators.tallies import Tally
 from brandledger.operators.timespans import during
 from brandledger.sources.schemas import SCHEMAS
 from brandledger.sources.tables import Tables
@@ -35,6 +37,9 @@ PARTNER_BRAND = "coalesce(partner_name, vendor_name)"
 IS_CANCELED = f"coalesce({matches('status', r'(?i)^ *cancell?ed *\z')}, false)"
 OPEN_STATUSES = ("Pending", "Unshipped", "PartiallyShipped")
 STATUS_REPORT_KEY = ("order_date_pst", "partner_brand", "status")
+# Open orders are counted by their time of purchase, so that the oldest one can be taken out again.
+BACKLOG_KEY = ("channel", "order_date_pst", "open_since")
+ORDER_COUNT = Tally()
 
 
 def localize_orders(headers: DataFrame, zone: str, start: date | None = None) -> DataFrame:
@@ -91,7 +96,7 @@ def enrich_order_lines(orders: DataFrame, tables: Tables) -> DataFrame:
     return (
         left_join_many(orders, restore_ordered_values(tables.order_items), "order_id")
         .fillna(0, ["ordered_quantity", "promo_discount"])
-        .join(sellers, "seller_listing_id", "left")
+        .transform(left_join_crowded, sellers, "seller_listing_id")
         .select(*orders.columns, *sellers.columns, *ORDERED_VALUES)
     )
 
@@ -271,24 +276,29 @@ def reconcile_with_sales(tables: Tables, start: date) -> DataFrame:
     )
 
 
-def open_order_backlog(current: DataFrame, zone: str, **grain: str) -> DataFrame:
-    """All and still unshipped `current_orders` per channel, local purchase day and `grain`."""
-    is_open = one_of("status", OPEN_STATUSES)
-    keys = named(order_date_pst=local_day("purchase_date", zone), **grain)
-    return current.groupBy("channel", *keys).agg(
-        *named(
-            order_count="count(*)",
-            open_orders=f"count_if({is_open})",
-            oldest_open_purchase=f"min(purchase_date) FILTER (WHERE {is_open})",
-        )
+def backlog_changes(before: DataFrame, after: DataFrame, zone: str) -> DataFrame:
+    """How the count per `BACKLOG_KEY` changes as some `current_orders` give way to others."""
+    keys = named(
+        order_date_pst=local_day("purchase_date", zone),
+        open_since=f"if({one_of('status', OPEN_STATUSES)}, struct(purchase_date), NULL)",
     )
+    old, new = (ORDER_COUNT.of(states, "channel", *keys) for states in (before, after))
+    return stack(new, ORDER_COUNT.times(old, "-1"))
+
 
+def add_up_backlog(changes: DataFrame) -> DataFrame:
+    """Combine `backlog_changes`."""
+    return ORDER_COUNT.net(changes, *BACKLOG_KEY)
 
-def add_up_backlog(parts: DataFrame) -> DataFrame:
-    """Combine the `open_order_backlog` of separate sets of orders."""
-    sums = {name: f"sum({name})" for name in ("order_count", "open_orders")}
-    oldest = named(oldest_open_purchase="min(oldest_open_purchase)")
-    return parts.groupBy("channel", "order_date_pst").agg(*named(**sums), *oldest)
+
+def open_order_backlog(counts: DataFrame) -> DataFrame:
+    """All and still unshipped orders per channel and local day, from `add_up_backlog`."""
+    figures = named(
+        order_count="sum(row_count)",
+        open_orders=total("row_count", "open_since IS NOT NULL"),
+        oldest_open_purchase="min(open_since.purchase_date)",
+    )
+    return counts.groupBy("channel", "order_date_pst").agg(*figures)
 
 
 def _seller_values(seller_listings: DataFrame, column: str) -> DataFrame:

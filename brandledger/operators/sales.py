@@ -15,6 +15,8 @@ from brandledger.functions.amounts import money, total
 from brandledger.functions.dates import day_of, month_of
 from brandledger.functions.expressions import named, one_of
 from brandledger.functions.periods import Period, ReportingCalendar
+from brandledger.operators.grouping import stack
+from brandledger.operators.joins import left_join_crowded
 from brandledger.operators.timespans import during
 
 # A sale counts once per catalog match, and once if its listing is unknown.
@@ -42,7 +44,7 @@ def attribute_sales(sales: DataFrame, brand_map: DataFrame) -> DataFrame:
     columns = ["listing_id", "country_code", "converted_revenue", "quantity"]
     return (
         sales.select(*named(order_date=day_of("order_date")), *columns)
-        .join(brand_map, "listing_id", "left")
+        .transform(left_join_crowded, brand_map, "listing_id")
         .select("order_date", *columns[:2], "catalog_brand", *columns[2:])
     )
 
@@ -85,10 +87,24 @@ def daily_brand_sales(
     return daily.withColumnsRenamed({"revenue": "converted_revenue", "units": "quantity_sold"})
 
 
-def add_up_daily_sales(parts: DataFrame, **others: str) -> DataFrame:
-    """Combine several `daily_brand_sales` tables into one; `others` aggregates further columns."""
+def add_up_daily_sales(parts: DataFrame) -> DataFrame:
+    """Combine several `daily_brand_sales` tables into one."""
     sums = named(converted_revenue="sum(converted_revenue)", quantity_sold="sum(quantity_sold)")
-    return parts.groupBy("order_date", "catalog_brand").agg(*sums, *named(**others))
+    return parts.groupBy("order_date", "catalog_brand").agg(*sums)
+
+
+def compare_daily_sales(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two `daily_brand_sales` tables side by side, with the `outcome` of each day and brand."""
+    key, sums = ["order_date", "catalog_brand"], ["converted_revenue", "quantity_sold"]
+    sides = (
+        rows.selectExpr(*key, *sums, "true").toDF(*key, f"{side}_revenue", f"{side}_units", side)
+        for side, rows in (("old", old), ("new", new))
+    )
+    figures = {n: f"max({n})" for n in ("old_revenue", "old_units", "new_revenue", "new_units")}
+    outcome = """CASE WHEN count(old) = 0 THEN 'added' WHEN count(new) = 0 THEN 'removed'
+        WHEN {old_revenue} <=> {new_revenue} AND {old_units} <=> {new_units} THEN 'same'
+        ELSE 'changed' END""".format(**figures)
+    return stack(*sides).groupBy(key).agg(*named(**figures, outcome=outcome))
 
 
 def weekly_actuals(sales: DataFrame, weights: DataFrame, calendar: ReportingCalendar) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from brandledger.functions.periods import Period
+from brandledger.functions.periods import DAY, Period
 
 DAY_SUFFIX = "_utc_day"
+SEARCHED_DAYS = (2, 14, 120)
 
 
 def during(rows: DataFrame, moment: str, *periods: Period) -> DataFrame:
@@ -22,3 +25,17 @@ def during(rows: DataFrame, moment: str, *periods: Period) -> DataFrame:
     for column in columns:
         rows = rows.where(" OR ".join(period.contains(column) for period in periods))
     return rows.drop(day) if day in columns else rows
+
+
+def newest_day(rows: DataFrame, day: str, through: date) -> date | None:
+    """The latest value of the date column `day` up to `through`, if there is any.
+
+    It is sought backwards, in ever longer stretches, so a table that is stored by day is read only
+    about as far back as that day lies.
+    """
+    for days in (*SEARCHED_DAYS, None):
+        stretch = Period.days_through(through, days) if days else Period.through(through)
+        ((found,),) = rows.where(stretch.contains(day)).selectExpr(f"max({day})").collect()
+        if found or not days:
+            return found
+        through = stretch.first - DAY

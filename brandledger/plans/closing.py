@@ -14,7 +14,7 @@ from brandledger.operators.grouping import stack
 from brandledger.plans import orders, sell_through
 from brandledger.plans.publishing import DAILY_REPORTS, report_table
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.deliveries import deliveries
+from brandledger.sources.deliveries import Intake
 from brandledger.sources.tables import (
     MOMENTS,
     Source,
@@ -53,10 +53,10 @@ def close_day(
 ) -> DataFrame:
     """Store newly arrived sales and orders by day, then publish the day's reports from all stored.
 
-    From a folder it takes the files that no earlier close has seen; `Tables` are that day's
-    delivery as a whole. The output folder then serves any other job as its input for these three
-    tables. A close that was stopped goes on where it was, and one that has finished changes
-    nothing.
+    From a folder it takes the files, or the commits of a stored table, that no earlier close has
+    seen; `Tables` are that day's delivery as a whole. The output folder then serves any other job
+    as its input for these three tables. A close never removes a row. One that was stopped goes on
+    where it was, and one that has finished changes nothing.
     """
     given = open_tables(spark, source, *sell_through.TABLES, *orders.TABLES)
     folder, day = output_folder(spark, output_dir), settings.as_of
@@ -70,7 +70,7 @@ def close_day(
 
     def store(name: str) -> DataFrame:
         table = fact_table(spark, folder, name, "day")
-        for delivery in deliveries(source, name, table, label=day.isoformat()):
+        for delivery in Intake(name, table).deliveries(source, label=day.isoformat()):
             delivery.transform(partial(with_utc_day, table=name)).append_to(table)
         return table.read(d for d in table.version().folders if d >= first_needed[name].isoformat())
 

@@ -77,9 +77,10 @@ def snapshot(tables: Tables, settings: Settings) -> DataFrame:
     return inventory.latest_snapshot(tables.daily_inventories, settings.regions, settings.as_of)
 
 
-def stock_with_archive(tables: Tables) -> DataFrame:
-    """The current stock snapshots and the archived ones."""
-    return tables.daily_inventories.unionByName(tables.inventory_history, allowMissingColumns=True)
+def stock_history(tables: Tables, settings: Settings) -> DataFrame:
+    """The current and archived stock rows of the scorecard's regions, up to the reporting day."""
+    both = tables.daily_inventories.unionByName(tables.inventory_history, allowMissingColumns=True)
+    return inventory.in_regions(both, settings.regions, settings.as_of)
 
 
 def brand_forecast(tables: Tables, settings: Settings) -> DataFrame:

@@ -9,7 +9,7 @@ from brandledger.functions.periods import DAY, WEEKS_PER_YEAR, Period
 from brandledger.operators import backtest, catalog, forecast, inventory, sales
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.tables import ITEM_BRANDS, ITEM_SALES, Source, open_tables
+from brandledger.sources.tables import BRAND_SALES, ITEM_BRANDS, ITEM_SALES, Source, open_tables
 
 
 def latest_snapshot(
@@ -76,8 +76,7 @@ def inventory_aging(
 ) -> DataFrame:
     """How long each lot of owned stock has lain and what it is worth, to find aged stock."""
     tables = open_tables(spark, source, "daily_inventories", "inventory_history")
-    stock = inputs.stock_with_archive(tables)
-    return inventory.stock_ages(inventory.in_regions(stock, settings.regions, settings.as_of))
+    return inventory.stock_ages(inputs.stock_history(tables, settings))
 
 
 def stockout_episodes(
@@ -119,6 +118,21 @@ def weekly_sell_through_rate(
     return inventory.sell_through_rate(stock, weekly, calendar)
 
 
+def inventory_turnover(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How fast each brand's owned stock turned per region and month, and what a dollar earned."""
+    tables = open_tables(spark, source, "daily_inventories", "inventory_history", *BRAND_SALES)
+    stock = inputs.stock_history(tables, settings)
+    (first_snapshot,) = stock.selectExpr("min(snapshot_date)").first()
+    observed = Period(first_snapshot or settings.as_of, settings.as_of)
+    sold = sales.in_periods(sales.in_countries(tables.hourly_sales, settings.regions), observed)
+    place = {"region_code": "country_code", "snapshot_date": day_of("order_date")}
+    daily = sales.brand_sales(sold, inputs.brand_weights(tables, settings), **place)
+    weights = catalog.item_brand_weights(tables, settings.brand_rules, "inner")
+    return inventory.turnover(stock, weights, daily)
+
+
 def fill_inventory_calendar(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,14 +13,14 @@ from brandledger.functions.amounts import money, total
 from brandledger.functions.dates import month_of, period_of
 from brandledger.functions.expressions import literal, matches, named, one_of
 from brandledger.functions.periods import Period
-from brandledger.operators import forecast, inventory, orders, sales
+from brandledger.operators import forecast, inventory, orders
 from brandledger.operators.grouping import stack
-from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.deliveries import SOURCE_FILE, deliveries, without_copies
+from brandledger.sources.deliveries import Intake, without_copies
+from brandledger.sources.keyed_state import KeyedState
 from brandledger.sources.stored_table import UNDATED, StoredTable
-from brandledger.sources.tables import BRAND_CATALOG, Source, fact_table, open_tables, with_utc_day
-from brandledger.sources.workspace import concurrently, materialize, output_folder
+from brandledger.sources.tables import Source, fact_table, open_tables, with_utc_day
+from brandledger.sources.workspace import concurrently, output_folder
 
 # Why a sales row is unusable, or else `loaded`.
 SALES_OUTCOME = f"""CASE
@@ -28,6 +29,8 @@ SALES_OUTCOME = f"""CASE
     WHEN {matches("country_code", r"^[A-Z]{2}\z")} IS NOT TRUE THEN 'bad_country'
     WHEN quantity IS NULL OR converted_revenue IS NULL THEN 'no_amount'
     ELSE 'loaded' END"""
+# Only ids that are scattered far beyond a table's first ones make ranges wrap around at this many.
+MAX_ID_RANGES = 2048
 
 
 def load_hourly_sales(
@@ -40,14 +43,15 @@ def load_hourly_sales(
 ) -> DataFrame:
     """Store the sales feed by month, set unusable rows aside, and account for every stored row.
 
-    Each delivery is added once to `hourly_sales` and `sales_quarantine`. Stored rows go only from
-    the `replace_months`, for which the delivery is a full correction.
+    Each delivery is added once to `hourly_sales` and `sales_quarantine`, and a file that comes
+    again adds only the rows that it didn't have before. Stored rows go only from the
+    `replace_months`, which are rebuilt from all that the feed now holds.
     """
+    open_tables(spark, source, "hourly_sales")
     folder, month = output_folder(spark, output_dir), month_of("order_date")
     table = fact_table(spark, folder, "hourly_sales", "month")
     quarantine = StoredTable(spark, f"{folder}/sales_quarantine", month)
-    months = [day.replace(day=1).isoformat() for day in replace_months]
-    is_replaced = f"{one_of(f'string({month})', months)} IS TRUE"
+    intake = Intake("hourly_sales", table)
 
     def judged(rows: DataFrame) -> DataFrame:
         return with_utc_day(rows, "hourly_sales").withColumn("outcome", F.expr(SALES_OUTCOME))
@@ -56,13 +60,13 @@ def load_hourly_sales(
         quarantine: lambda rows: judged(rows).where("outcome <> 'loaded'"),
         table: lambda rows: judged(rows).where("outcome = 'loaded'").drop("outcome"),
     }
-    for delivery in deliveries(source, "hourly_sales", table):
+    for delivery in intake.deliveries(source):
         for target, share in shares.items():
-            own = delivery.transform(share)
-            if months:
-                corrections = own.rows.where(is_replaced).drop(SOURCE_FILE)
-                target.replace(corrections, f"{delivery.name}, corrections", months)
-            own.transform(lambda rows: rows.where(f"NOT {is_replaced}")).append_to(target)
+            delivery.transform(share).append_to(target)
+    if months := [day.replace(day=1).isoformat() for day in replace_months]:
+        corrected = intake.everything(source).where(one_of(f"string({month})", months))
+        for target, share in shares.items():
+            target.replace(share(corrected), periods=months)
     stored = stack(table.read().selectExpr("*", "'loaded' AS outcome"), quarantine.read())
     totals = named(
         row_count="count(*)", revenue=money(total("converted_revenue")), units=total("quantity")
@@ -105,46 +109,6 @@ def load_inventory_snapshots(
     return inventory.load_calendar(counts.read(), shown)
 
 
-def refresh_daily_brand_sales(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Merge newly loaded sales into the stored day-by-brand table, correcting old days.
-
-    New files are read once and merged in three batches by `loaded_at`: 1 is unknown or before last
-    month, 2 is last month and 3 the rest. Each file's sums are kept too, so that a file which is
-    rewritten replaces what it once gave to the batches that it now has.
-    """
-    tables = open_tables(spark, source, "hourly_sales.loaded_at", *BRAND_CATALOG)
-    folder = f"{output_folder(spark, output_dir)}/daily_brand_sales"
-    table = merged_table(spark, folder, "order_date", settings)
-    by_file = StoredTable(spark, f"{folder}/by_file")
-    second, third = (literal(settings.calendar.month(n).first) for n in (-1, 0))
-    batch = f"CASE WHEN loaded_at >= {third} THEN 3 WHEN loaded_at >= {second} THEN 2 ELSE 1 END"
-    grain = {SOURCE_FILE: SOURCE_FILE, "last_batch": batch}
-    weights = inputs.brand_weights(tables, settings)
-
-    def add_up(parts: DataFrame) -> DataFrame:
-        return sales.add_up_daily_sales(parts, last_batch="max(last_batch)")
-
-    for delivery in deliveries(source, "hourly_sales", table):
-        rows = sales.in_countries(delivery.rows, settings.countries).where("order_date IS NOT NULL")
-        sums = materialize(sales.daily_brand_sales(rows, weights, **grain))
-        by_file.append(sums.withColumn("edition", F.lit(by_file.version().number)), delivery.name)
-        if delivery.resent is None:
-            for number, suffix in ((1, ", batch 1"), (2, ", batch 2"), (3, "")):
-                changes = add_up(sums.where(f"last_batch = {number}"))
-                table.merge(changes, add_up, delivery.name + suffix)
-        else:
-            parts = by_file.read()
-            latest = parts.groupBy(SOURCE_FILE, "last_batch").agg(*named(edition="max(edition)"))
-            current = add_up(parts.join(latest, latest.columns))
-            table.replace(current, delivery.name, table.version().folders)
-    return table.read()
-
-
 def upsert_order_headers(
     spark: SparkSession,
     source: Source,
@@ -157,11 +121,11 @@ def upsert_order_headers(
     """
     extract = open_tables(spark, source, "order_headers.updated_at").order_headers
     folder = output_folder(spark, output_dir)
-    table = current_orders_table(spark, folder, settings)
+    states = order_states(folder, extract, settings)
     _quarantine(extract.where("id IS NULL"), f"{folder}/order_headers_quarantine")
     for rows in _backlog_and_recent(extract, "updated_at", settings):
-        apply_order_states(table, rows)
-    return table.read()
+        states.add(rows)
+    return states.read()
 
 
 def merge_forecast_versions(
@@ -193,19 +157,29 @@ def keyed_table(spark: SparkSession, folder: str, key: str, settings: Settings)
     return StoredTable(spark, folder, f"pmod(xxhash64({key}), {settings.key_buckets})")
 
 
-def order_bucket(order_id: str, settings: Settings) -> str:
-    """An expression for the bucket of an order. Consecutive ids mostly share one."""
-    return f"pmod({order_id} DIV {settings.order_run_ids}, {settings.key_buckets})"
+def table_by_order(folder: str, rows: DataFrame, key: str, settings: Settings) -> StoredTable:
+    """A table partitioned by ranges of the order id `key`, so that recent orders lie in few.
+
+    The first `rows` that it stores decide how wide a range is.
+    """
+    spark = rows.sparkSession
+    if (stored := StoredTable(spark, folder).version()).folders:
+        return StoredTable(spark, folder, stored.partition_by)
+    low, high = rows.approxQuantile(key, [0.01, 0.99], 0.001) or (0, 0)
+    width = max(math.ceil((high - low) / settings.key_buckets), settings.order_run_ids)
+    return StoredTable(spark, folder, f"pmod({key} DIV {width}, {MAX_ID_RANGES})")
 
 
-def current_orders_table(spark: SparkSession, folder: str, settings: Settings) -> StoredTable:
-    """The stored current state of each order."""
-    return StoredTable(spark, f"{folder}/current_orders", order_bucket("id", settings))
+def order_states(folder: str, headers: DataFrame, settings: Settings) -> KeyedState:
+    """The stored current state of each order, ready for `headers` to be added."""
+    table = table_by_order(f"{folder}/current_orders", headers, "id", settings)
+    return KeyedState(table, ["id"], orders.current_orders)
 
 
-def apply_order_states(table: StoredTable, headers: DataFrame, batch: int | None = None) -> None:
-    """Upsert order states, reading and rewriting only their buckets."""
-    table.merge(orders.current_orders(headers), orders.current_orders, batch)
+def read_current_orders(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table that `upsert_order_headers` keeps."""
+    table = StoredTable(spark, f"{output_dir}/current_orders")
+    return KeyedState(table, ["id"], orders.current_orders).read()
 
 
 def _quarantine(rows: DataFrame, folder: str) -> None:

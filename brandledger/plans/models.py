@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.functions.dates import month_of
-from brandledger.functions.expressions import literal
-from brandledger.functions.periods import WEEKS_PER_YEAR, Period
+from brandledger.functions.expressions import literal, named
+from brandledger.functions.periods import DAY, WEEKS_PER_YEAR, Period
 from brandledger.models import cancellation, demand, item_fits, seasonality, stockout
-from brandledger.operators import forecast, inventory, sales
+from brandledger.operators import forecast, sales
+from brandledger.operators.grouping import stack
 from brandledger.plans import inputs
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.stored_table import StoredTable
@@ -22,7 +24,7 @@ from brandledger.sources.tables import (
     Source,
     open_tables,
 )
-from brandledger.sources.workspace import materialize, output_folder
+from brandledger.sources.workspace import concurrently, materialize, output_folder, write_out
 
 
 def brand_demand_model(
@@ -96,35 +98,36 @@ def score_orders(spark: SparkSession, source: Source, model_dir: str, since: dat
 
 
 def stockout_risk_model(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    *,
-    with_archive: bool = False,
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each item's probability of having no owned stock on some day of the coming weeks.
 
-    It learns from all snapshots, `with_archive` also from those in `inventory_history`. Stock is
-    that of the reported regions together. Every item with a stock row or a forecast is scored, and
-    one without owned stock in these regions is out already.
+    It is given as of the reporting day, and as of one horizon earlier beside whether the item then
+    `ran_out`. Each of the two models knows only the snapshots, archived ones included, the loaded
+    sales and the forecast versions of its own day. Stock is that of the reported regions together.
     """
-    snapshots = ["daily_inventories", *(["inventory_history"] if with_archive else [])]
-    tables = open_tables(spark, source, *snapshots, FORECAST_VERSIONS, *ITEM_SALES)
-    stock = inputs.stock_with_archive(tables) if with_archive else tables.daily_inventories
-    reported = inventory.in_regions(stock, settings.regions, settings.as_of)
-    first_day = reported.selectExpr("min(snapshot_date)").first()[0] or settings.as_of
-    weeks = Period.days_through(settings.as_of, 7 * ((settings.as_of - first_day).days // 7 + 1))
-    selling = Period(weeks.weeks_earlier(stockout.SALES_WEEKS).first, weeks.last)
-    sold = sales.in_periods(sales.in_countries(tables.hourly_sales, settings.regions), selling)
-    history = stockout.item_weeks(
-        stock.select("master_id").union(tables.demand_forecasts.select("master_id")),
-        reported,
-        inputs.item_sales(tables, sold, week_end=stockout.week_end("order_date", weeks)),
-        forecast.restrict_marketplaces(tables.demand_forecasts, settings.allowed_marketplaces),
-        weeks,
-        settings.horizon_weeks,
-    )
-    return stockout.stockout_risk(materialize(history), settings.horizon_weeks)
+    snapshots = ("daily_inventories", "inventory_history")
+    needs = (*snapshots, FORECAST_VERSIONS, "hourly_sales.loaded_at", *ITEM_SALES)
+    tables = open_tables(spark, source, *needs)
+    levels = write_out(stockout.stock_levels(inputs.stock_history(tables, settings)))
+    (first_day,) = levels.selectExpr("min(snapshot_date)").first()
+    allowed, horizon = settings.allowed_marketplaces, settings.horizon_weeks
+    forecasts = forecast.restrict_marketplaces(tables.demand_forecasts, allowed)
+
+    def scored_on(day: date) -> DataFrame:
+        weeks = Period.days_through(day, 7 * ((day - min(first_day or day, day)).days // 7 + 1))
+        selling = Period(weeks.weeks_earlier(stockout.SALES_WEEKS).first, day)
+        sold = sales.in_periods(sales.in_countries(tables.hourly_sales, settings.regions), selling)
+        loaded = sold.where(f"loaded_at IS NULL OR {Period.through(day).contains('loaded_at')}")
+        weekly = inputs.item_sales(tables, loaded, week_end=stockout.week_end("order_date", weeks))
+        history = materialize(stockout.item_weeks(levels, weekly, forecasts, weeks, horizon))
+        scores = stockout.stockout_risk(history, horizon)
+        later = stockout.outcomes(levels, Period.weeks_from(day + DAY, horizon))
+        layout = (*named(as_of=literal(day)), *scores.columns[:-1], "ran_out", "risk")
+        return scores.join(later, "master_id", "left").select(*layout)
+
+    days = (settings.as_of - 7 * horizon * DAY, settings.as_of)
+    return stack(*concurrently(spark, *(partial(scored_on, day) for day in days)))
 
 
 def _order_facts(spark: SparkSession, source: Source) -> DataFrame:

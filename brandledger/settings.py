@@ -71,9 +71,8 @@ class Settings:
     # Merges and streams rewrite each "month", "week" or "day" that a batch touches. Smaller
     # periods mean less rewriting but more files; a table keeps the period it was started with.
     merge_period: str = "month"
-    # State per order, item or listing is kept in this many buckets, of which a batch reads and
-    # rewrites only those it touches. Order ids share a bucket in runs, so that recent ones touch
-    # few.
+    # State per item or listing is kept in this many buckets. Orders are kept in ranges of ids: this
+    # many for the first batch, but of at least `order_run_ids` each.
     key_buckets: int = 32
     order_run_ids: int = 100
     # A stream takes new files in micro-batches of about this size, and at least one file.

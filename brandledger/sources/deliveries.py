@@ -1,94 +1,163 @@
-"""Taking in a feed delivery by delivery, so that every row counts once whatever it says of itself.
+"""Taking in a source delivery by delivery, so that every row counts once.
 
-Progress is kept by file and never by a timestamp in the rows, which may be late, null or wrong. The
-files of a delivery are recorded before any of its rows are stored, so a job that was stopped gets
-the very same delivery again.
+A source consists of inputs: the files of a feed, the periods of a stored table, or DataFrames that
+the caller names. Progress is kept by these, and never by a timestamp in the rows, which may be
+late, null or wrong. Each consumer has a ledger of the files and folders that it has taken, and
+reads only the others. A delivery is entered there before any of its rows are stored, so a job that
+was stopped gets the very same delivery again.
+
+A file that leaves a feed has been archived, and its rows still count. A stored table is its own
+archive, so a period that leaves it has been withdrawn.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandledger.functions.expressions import named, one_of
-from brandledger.sources.stored_table import StoredTable
-from brandledger.sources.tables import Source, Tables, locate, open_tables
+from brandledger.functions.expressions import literal, named
+from brandledger.operators.grouping import stack
+from brandledger.sources.parquet import read_files
+from brandledger.sources.stored_table import PERIOD_OF_FILE, Batch, StoredTable
+from brandledger.sources.tables import INPUT, Source, Tables, locate, open_tables
 from brandledger.sources.workspace import materialize
 
-SOURCE_FILE = "source_file"
-_FILE = {
-    "file": "_metadata.file_path",
-    "bytes": "_metadata.file_size",
-    "modified": "_metadata.file_modification_time",
-}
+FILES, STORED, FRAMES = "files", "a stored table", "DataFrames"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Rows that are certainly `new`, and any that are `resent` and so may be known already."""
+    """Rows that are certainly `new`, and `resent` ones of inputs that came before, with `INPUT`.
+
+    `superseded` pairs each resent or withdrawn input with every earlier `delivery` that had it.
+    """
 
-    name: str
+    name: Batch
     new: DataFrame
     resent: DataFrame | None = None
+    superseded: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
         """Both kinds together."""
-        return self.new if self.resent is None else self.new.unionByName(self.resent)
+        return self.new if self.resent is None else stack(self.new, self.resent)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Delivery:
         """The same delivery with its rows filtered or reshaped."""
         resent = None if self.resent is None else change(self.resent)
-        return Delivery(self.name, change(self.new), resent)
+        return replace(self, new=change(self.new), resent=resent)
 
     def append_to(self, table: StoredTable) -> None:
-        """Store the new rows, and the resent ones beyond the copies that the table already has."""
-        own = self.transform(lambda rows: rows.drop(SOURCE_FILE))
-        if own.resent is not None and table.exists():
-            stored = table.read(table.periods_of(own.resent))
-            own = Delivery(own.name, own.new, without_copies(own.resent, stored))
+        """Store the new rows, and the resent ones beyond the copies that their input gave."""
+        own = self
+        if self.resent is not None and table.exists():
+            stored = table.read(table.periods_of(self.resent))
+            own = replace(self, resent=without_copies(self.resent, stored))
         table.append(own.rows, self.name)
 
 
-def deliveries(
-    source: Source, name: str, target: StoredTable, label: str | None = None
-) -> Iterator[Delivery]:
-    """The deliveries of the table `name` that `target` doesn't hold yet, with their `SOURCE_FILE`.
+class Intake:
+    """The rows of the raw table `name` on their way into `target`.
 
-    The caller ends each by a commit to `target` under the delivery's name. Files that were seen
-    before aren't read again, unless they have changed since, which makes their rows resent. Rows
-    that don't come from plain files are resent too, unless a `label` names them as one delivery.
+    The caller ends each delivery by a commit to `target` under the delivery's name.
     """
-    spark = target.spark
-    feed = getattr(open_tables(spark, source, name), name)
-    path = None if isinstance(source, Tables) else locate(spark, source, name)
-    if not isinstance(path, str):
-        rows = feed.withColumn(SOURCE_FILE, F.lit(label or ""))
-        if label is None:
-            yield Delivery(uuid.uuid4().hex, rows.limit(0), rows)
-        elif not target.holds(label):
-            yield Delivery(label, rows)
-        return
 
-    ledger = StoredTable(spark, f"{target.folder}/deliveries")
-
-    def unfinished() -> Iterator[Delivery]:
-        number = ledger.version().number
-        if number and not target.holds(batch := f"delivery {number}"):
-            files = ledger.read().where(f"delivery = {number}").collect()
-            rows = getattr(open_tables(spark, source, name), name)
-            rows = rows.withColumn(SOURCE_FILE, F.col(_FILE["file"]))
-            new, resent = ([f.file for f in files if f.is_resent == kind] for kind in (False, True))
-            again = rows.where(one_of(SOURCE_FILE, resent)) if resent else None
-            yield Delivery(batch, rows.where(one_of(SOURCE_FILE, new)), again)
-
-    yield from unfinished()
-    _record_arrivals(ledger, spark.read.format("binaryFile").load(path).select(named(**_FILE)))
-    yield from unfinished()
+    def __init__(self, name: str, target: StoredTable) -> None:
+        self.spark, self.name, self.target = target.spark, name, target
+        self._ledger = StoredTable(self.spark, f"{target.folder}/deliveries", "entered_for")
+
+    def deliveries(self, source: Source, label: str | None = None) -> Iterator[Delivery]:
+        """What the source has that the target doesn't hold yet.
+
+        Nothing tells which rows of `Tables` are known already. So they are all resent, unless a
+        `label` names them as one new delivery, which then counts once.
+        """
+        if not isinstance(source, Tables):
+            feed = self._feed(source)
+            yield from self._unfinished(feed)
+            self._enter(feed.kind, feed.listing(), feed.superseded)
+            yield from self._unfinished(feed)
+        elif label is None:
+            rows = getattr(source, self.name)
+            yield Delivery(uuid.uuid4().hex, rows.limit(0), rows)
+        elif not self.target.holds(label):
+            yield Delivery(label, getattr(source, self.name).withColumn(INPUT, F.lit(label)))
+
+    def hand_over(self, rows: DataFrame, label: str, *, is_full_copy: bool) -> Delivery:
+        """`rows` as the input `label`, in place of its earlier version or else of all inputs."""
+
+        def superseded(standing: DataFrame, listing: DataFrame) -> DataFrame:
+            return standing if is_full_copy else standing.join(listing, INPUT, "left_semi")
+
+        self._enter(FRAMES, _listing(self.spark, [(label, uuid.uuid4().hex)]), superseded)
+        number = self.target.version().next_batch
+        withdrawn = self._ledger.read([str(number)]).where("change = 'withdrawn'")
+        return Delivery(number, rows.withColumn(INPUT, F.lit(label)), None, _pairs(withdrawn))
+
+    def everything(self, source: Source) -> DataFrame:
+        """The rows of all inputs that have been taken and that the source still has."""
+        if isinstance(source, Tables):
+            return getattr(source, self.name)
+        feed = self._feed(source)
+        present = self._standing().join(feed.listing(), "path", "left_semi")
+        return feed.read([path for (path,) in present.select("path").collect()])
+
+    def _feed(self, source: str | Sequence[str]) -> _Files | _Periods:
+        # A job's own output may be among its input folders, for the sake of other tables.
+        folders = [source] if isinstance(source, str) else source
+        place = locate(self.spark, folders, self.name, unless=self.target)
+        return (_Files if isinstance(place, str) else _Periods)(self.spark, self.name, place)
+
+    def _standing(self) -> DataFrame:
+        if not (taken := self.target.version().next_batch) or not self._ledger.exists():
+            return _listing(self.spark, []).selectExpr("*", "'' AS kind", "0 AS delivery")
+        entries = self._ledger.read(map(str, range(taken)))
+        withdrawn = entries.where("change = 'withdrawn'")
+        return entries.join(withdrawn, [INPUT, "delivery"], "left_anti")
+
+    def _enter(
+        self, kind: str, listing: DataFrame, superseded: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Enter the next delivery: what is new in `listing`, and what that supersedes."""
+        number, standing = self.target.version().next_batch, self._standing()
+        other = {FILES: STORED, STORED: FILES}.get(kind)
+        if number and other and not standing.where(f"kind = {literal(other)}").isEmpty():
+            raise ValueError(f"{self.target.folder} is fed from {other}, but {self.name} is {kind}")
+        withdrawn = superseded(standing, listing).withColumn("change", F.lit("withdrawn"))
+        arrivals = (
+            listing.join(standing, ["path", "stamp"], "left_anti")
+            .join(withdrawn.selectExpr(INPUT, "'resent' AS change").distinct(), INPUT, "left")
+            .fillna({"change": "new"})
+            .select("*", *named(kind=literal(kind), delivery=literal(number)))
+        )
+        entries = materialize(stack(arrivals, withdrawn).withColumn("entered_for", F.lit(number)))
+        if not entries.isEmpty():
+            self._ledger.replace(entries)
+
+    def _unfinished(self, feed: _Files | _Periods) -> Iterator[Delivery]:
+        number = self.target.version().next_batch
+        if str(number) not in self._ledger.version().folders:
+            if not self.target.exists() and feed.is_empty():
+                yield Delivery(number, feed.read([]))
+            return
+        entries = self._ledger.read([str(number)])
+        present = feed.listing().selectExpr("path", "true AS is_present")
+        listed = entries.join(present, "path", "left").collect()
+        # DataFrames that a stopped job was handed can't be read again, so their entry is void.
+        if any(entry.kind != feed.kind and entry.change != "withdrawn" for entry in listed):
+            return
+        new, resent = (
+            [entry.path for entry in listed if entry.change == change and entry.is_present]
+            for change in ("new", "resent")
+        )
+        withdraws = any(entry.change == "withdrawn" for entry in listed)
+        superseded = _pairs(entries.where("change = 'withdrawn'")) if withdraws else None
+        yield Delivery(number, feed.read(new), feed.read(resent) if resent else None, superseded)
 
 
 def without_copies(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -96,13 +165,66 @@ def without_copies(rows: DataFrame, others: DataFrame) -> DataFrame:
     return rows.exceptAll(others.to(rows.schema.toNullable()))
 
 
-def _record_arrivals(ledger: StoredTable, files: DataFrame) -> None:
-    number = ledger.version().number + 1
-    seen = ledger.read() if number > 1 else files.limit(0)
-    arrivals = materialize(
-        files.join(seen, list(_FILE), "left_anti")
-        .join(seen.selectExpr("file", "true AS is_known").distinct(), "file", "left")
-        .selectExpr(*_FILE, "is_known IS NOT NULL AS is_resent", f"{number} AS delivery")
-    )
-    if number == 1 or not arrivals.isEmpty():
-        ledger.append(arrivals)
+class _Files:
+    """A feed of Parquet files, each of which is an input."""
+
+    kind = FILES
+
+    def __init__(self, spark: SparkSession, name: str, path: str) -> None:
+        self.spark, self.name, self.folder = spark, name, path.rpartition("/")[0]
+        self.files = spark.read.format("binaryFile").load(path)
+
+    def is_empty(self) -> bool:
+        return self.files.isEmpty()
+
+    def listing(self) -> DataFrame:
+        stamp = "concat(length, ' ', unix_micros(modificationTime))"
+        return self.files.select(named(**{INPUT: "_metadata.file_path"}, path="path", stamp=stamp))
+
+    def superseded(self, standing: DataFrame, listing: DataFrame) -> DataFrame:
+        still_there = standing.join(listing, "path", "left_semi")
+        return still_there.join(listing, ["path", "stamp"], "left_anti")
+
+    def read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            rows = getattr(open_tables(self.spark, self.folder, self.name), self.name)
+            return rows.withColumn(INPUT, F.lit("")).limit(0)
+        rows = read_files(self.spark, self.folder, paths)
+        return _checked(self.name, rows.withColumn(INPUT, F.col("_metadata.file_path")))
+
+
+class _Periods:
+    """A stored table as of one commit. Each period is an input, and grows folder by folder."""
+
+    kind = STORED
+
+    def __init__(self, spark: SparkSession, name: str, table: StoredTable) -> None:
+        self.spark, self.name, self.table, self.version = spark, name, table, table.version()
+
+    def is_empty(self) -> bool:
+        return not self.version.folders
+
+    def listing(self) -> DataFrame:
+        folders = self.version.folders.items()
+        return _listing(self.spark, [(period, path) for period, paths in folders for path in paths])
+
+    def superseded(self, standing: DataFrame, listing: DataFrame) -> DataFrame:
+        return standing.where(f"kind = {literal(STORED)}").join(listing, "path", "left_anti")
+
+    def read(self, paths: Sequence[str]) -> DataFrame:
+        rows = self.table.read_folders(self.version, paths)
+        return _checked(self.name, rows.withColumn(INPUT, F.expr(PERIOD_OF_FILE)))
+
+
+def _listing(spark: SparkSession, unchanging: Sequence[tuple[str, str]]) -> DataFrame:
+    schema = pa.schema([(name, pa.string()) for name in (INPUT, "path", "stamp")])
+    rows = [{INPUT: name, "path": path, "stamp": ""} for name, path in unchanging]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def _pairs(entries: DataFrame) -> DataFrame:
+    return entries.select(INPUT, "delivery").distinct()
+
+
+def _checked(name: str, rows: DataFrame) -> DataFrame:
+    return getattr(Tables(**{name: rows}), name)

@@ -160,6 +160,23 @@ def widen(rows: DataFrame, declared: T.StructType) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
+def united(*schemas: T.StructType) -> T.StructType:
+    """Every column of any of the schemas, in its first type or a later one that this widens to."""
+    fields: dict[str, T.StructField] = {}
+    for schema in schemas:
+        for field in schema.toNullable():
+            known = fields.setdefault(field.name.lower(), field)
+            if _fits(known.dataType, field.dataType):
+                fields[field.name.lower()] = T.StructField(known.name, field.dataType)
+    return T.StructType(list(fields.values()))
+
+
+def with_optional_columns(rows: DataFrame, table: str) -> DataFrame:
+    """The rows of a raw table, with null in any optional column that they lack."""
+    absent = [field for field in SCHEMAS[table] if field.name not in _types(rows.schema)]
+    return rows.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in absent))
+
+
 def _types(schema: T.StructType) -> dict[str, T.DataType]:
     return {field.name.lower(): field.dataType for field in schema}
 

@@ -18,10 +18,16 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from brandledger.sources.schemas import check, united, widen
 from brandledger.sources.workspace import materialize
 
 PERIOD_COLUMN = "stored_period"
 UNDATED = "undated"
+# The period that a row was read from.
+PERIOD_OF_FILE = (
+    f"coalesce(nullif(regexp_extract(_metadata.file_path, '/{PERIOD_COLUMN}=([^/]*)/[^/]*$'), ''),"
+    f" '{UNDATED}')"
+)
 
 type Batch = int | str
 
@@ -51,7 +57,8 @@ class StoredTable:
     `partition_by` is an expression with a bounded number of values, such as the month of a day or
     the bucket of a key. These are the table's periods, the unit of reading and replacing. Within
     one, files are sorted by the column `sort_by`. A write that names its `batch` is skipped if the
-    table already holds that batch.
+    table already holds that batch. Writes may differ in their columns: the table has them all, and
+    a row is null in those that it came without.
     """
 
     def __init__(
@@ -91,6 +98,11 @@ class StoredTable:
         """Whether a path exists on the table's file system."""
         return self._files.exists(self._path(path))
 
+    def is_same(self, other: StoredTable) -> bool:
+        """Whether both are one table, however their folders are spelt."""
+        mine, theirs = (t._files.makeQualified(t._path(t.folder)) for t in (self, other))
+        return mine.equals(theirs)
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been committed."""
         return batch is not None and self.version().holds(batch)
@@ -98,10 +110,14 @@ class StoredTable:
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """The rows as they stand now, of all periods or of the given ones."""
         version = self.version()
+        wanted = version.folders if periods is None else sorted(set(periods))
+        return self.read_folders(version, [f for p in wanted for f in version.folders.get(p, [])])
+
+    def read_folders(self, version: Version, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of a version's data folders."""
         if not version.number:
             raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-        wanted = version.folders if periods is None else sorted(set(periods))
-        paths = [f"{self.folder}/{f}" for period in wanted for f in version.folders.get(period, [])]
+        paths = [f"{self.folder}/{folder}" for folder in folders]
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
     def periods_of(self, rows: DataFrame) -> list[str]:
@@ -114,9 +130,10 @@ class StoredTable:
         """Add rows to those already stored."""
         base = self.version()
         if not base.holds(batch):
-            written = self._write(base, rows)
+            schema = self._schema_with(base, rows)
+            written = self._write(base, widen(rows, schema))
             grown = {period: base.folders.get(period, []) + new for period, new in written.items()}
-            self._commit(base, rows.schema, grown, batch)
+            self._commit(base, schema, grown, batch)
 
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, periods: Iterable[str] = ()
@@ -169,10 +186,18 @@ class StoredTable:
         self, base: Version, rows: DataFrame, batch: Batch | None, periods: Iterable[str]
     ) -> None:
         emptied = {period: [] for period in periods}
-        self._commit(base, rows.schema, emptied | self._write(base, rows), batch)
+        schema = rows.schema if self.partition_by is None else self._schema_with(base, rows)
+        self._commit(base, schema, emptied | self._write(base, widen(rows, schema)), batch)
+
+    def _schema_with(self, base: Version, rows: DataFrame) -> StructType:
+        """The stored columns and those of `rows`, unless a column has types that don't fit."""
+        own = rows.schema.toNullable()
+        schema = united(StructType.fromJson(base.schema), own) if base.number else own
+        check({self.folder: (united(own, schema), schema)})
+        return schema
 
     def _write(self, base: Version, rows: DataFrame) -> dict[str, list[str]]:
-        if base.number and base.partition_by != self.partition_by:
+        if base.folders and base.partition_by != self.partition_by:
             raise ValueError(f"{self.folder} is already partitioned by {base.partition_by}")
         target = f"data/{uuid.uuid4().hex}"
         if self.partition_by is None:

@@ -7,7 +7,6 @@ named `<table>` that a load, an import or a daily close has written.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,9 @@ from pyspark.sql.types import StructField
 
 from brandledger.functions.dates import day_of, period_of
 from brandledger.operators.timespans import DAY_SUFFIX
+from brandledger.sources.parquet import read_parquet
 from brandledger.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, check, widen
 from brandledger.sources.stored_table import StoredTable
-from brandledger.sources.workspace import concurrently
 
 # The tables that lead from a sale to its item, to its brand and to the brand's managers.
 ITEM_SALES = ("hourly_sales", "listings", "products")
@@ -44,6 +43,8 @@ DAY_COLUMNS = {table: moment + DAY_SUFFIX for table, moment in MOMENTS.items()}
     "demand_forecasts": "week_start",
     "daily_inventories": "snapshot_date",
 }
+# The column in which a stored row notes the file, period or delivery that it came from.
+INPUT = "source_input"
 
 
 class Tables:
@@ -74,8 +75,7 @@ def open_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
     if isinstance(source, Tables):
         frames = [getattr(source, table) for table in tables]
     else:
-        # Spark runs a small job to find each schema.
-        frames = concurrently(spark, *(partial(_read, spark, source, table) for table in tables))
+        frames = [_read(spark, source, table) for table in tables]
     _check(opened := dict(zip(tables, frames)), names)
     return Tables(**opened)
 
@@ -84,7 +84,7 @@ def open_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int)
     """The table's files as a stream with the declared columns, checked as by `open_tables`."""
     table = name.partition(".")[0]
     try:
-        _check({table: spark.read.parquet(f"{data_dir}/{table}.parquet")}, [name])
+        _check({table: read_parquet(spark, f"{data_dir}/{table}.parquet")}, [name])
     except AnalysisException as error:
         # A folder that still awaits its first file has nothing to check.
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
@@ -102,11 +102,13 @@ def open_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int)
     return stream.select(SCHEMAS[table].names)
 
 
-def locate(spark: SparkSession, folders: str | Sequence[str], table: str) -> StoredTable | str:
-    """The stored table or else the Parquet path that supplies `table`."""
+def locate(
+    spark: SparkSession, folders: str | Sequence[str], table: str, unless: StoredTable | None = None
+) -> StoredTable | str:
+    """The stored table, other than `unless`, or else the Parquet path that supplies `table`."""
     for folder in [folders] if isinstance(folders, str) else folders:
         stored, path = StoredTable(spark, f"{folder}/{table}"), f"{folder}/{table}.parquet"
-        if stored.exists():
+        if stored.exists() and not (unless and stored.is_same(unless)):
             return stored
         if stored.sees(path):
             break
@@ -128,7 +130,7 @@ def with_utc_day(rows: DataFrame, table: str) -> DataFrame:
 
 def _read(spark: SparkSession, folders: str | Sequence[str], table: str) -> DataFrame:
     place = locate(spark, folders, table)
-    return spark.read.parquet(place) if isinstance(place, str) else place.read()
+    return read_parquet(spark, place) if isinstance(place, str) else place.read().drop(INPUT)
 
 
 def _check(frames: Mapping[str, DataFrame], wanted: Collection[str] = ()) -> None:

@@ -1,8 +1,8 @@
-"""Importing a normalised warehouse as the flat tables that the jobs read."""
+"""A normalised warehouse as the flat tables that the jobs read: in place, or imported."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from brandledger.functions.expressions import literal, named
 from brandledger.operators.grouping import stack
 from brandledger.sources.lookups import LOOKUPS, combine_scenarios, resolve_lookups
+from brandledger.sources.parquet import read_parquet
 from brandledger.sources.schemas import SCHEMAS, TEXT, WHOLE, check, columns, widen
 from brandledger.sources.stored_table import StoredTable
-from brandledger.sources.tables import fact_table, with_utc_day
+from brandledger.sources.tables import DAY_COLUMNS, Tables, fact_table, with_utc_day
 from brandledger.sources.workspace import concurrently
 
 # The warehouse's names for tables and columns, where they differ from those of the flat tables.
@@ -62,17 +63,45 @@ WAREHOUSE_SCHEMAS = _warehouse_schemas()
 
 
 def open_warehouse(
-    spark: SparkSession, names: Mapping[str, str], pattern: str = "{}"
+    spark: SparkSession,
+    names: Mapping[str, str],
+    pattern: str = "{}",
+    roles: Iterable[str] = tuple(WAREHOUSE_SCHEMAS),
 ) -> dict[str, DataFrame]:
-    """Each warehouse table under its entry in `names`, or `pattern` filled with its role.
+    """The table of each role, under its entry in `names` or else `pattern` filled with the role."""
+    return {role: open_named(spark, names.get(role, pattern.format(role))) for role in roles}
 
-    A name with a slash is a Parquet path, and any other one a table of Spark's catalog.
+
+def open_named(spark: SparkSession, name: str) -> DataFrame:
+    """A Parquet path if the name has a slash, and else a table of Spark's catalog, as it is now."""
+    if "/" in name:
+        return read_parquet(spark, name)
+    # A session remembers a table's files, which another one may have changed since.
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def flat_tables(warehouse: Mapping[str, DataFrame]) -> Tables:
+    """The flat tables that these warehouse tables make up, as views of them.
+
+    All their columns are checked first, and extra ones are left out. No row is lost or multiplied:
+    an unknown id or a lookup that isn't given makes a null name, and a repeated id its greatest
+    one.
     """
-    chosen = {role: names.get(role, pattern.format(role)) for role in WAREHOUSE_SCHEMAS}
-    return {
-        role: spark.read.parquet(name) if "/" in name else spark.table(name)
-        for role, name in chosen.items()
-    }
+    check({role: (rows.schema, WAREHOUSE_SCHEMAS[role]) for role, rows in warehouse.items()})
+    frames = {role: _declared(role, rows) for role, rows in warehouse.items()}
+    if plans := {name: frames[role] for name, role in PLAN_TABLES.items() if role in frames}:
+        frames["finance_plans"] = combine_scenarios(**plans)
+    flat_names, parts = {name: flat_name for flat_name, name in COLUMN_NAMES.items()}, {}
+    for table in FLAT_TABLES:
+        if (rows := frames.get(TABLE_NAMES.get(table, table))) is not None:
+            for lookup in LOOKUPS.get(table, ()):
+                if lookup.table in frames:
+                    parts[lookup.table] = _one_per_id(frames[lookup.table])
+                else:
+                    rows = rows.withColumns(dict.fromkeys(lookup.columns, F.lit(None)))
+            parts[table] = rows.withColumnsRenamed(flat_names)
+    return resolve_lookups(parts)
 
 
 def import_warehouse(
@@ -80,23 +109,10 @@ def import_warehouse(
 ) -> DataFrame:
     """Store the flat tables in `output_dir`, as input for any job, and account for their rows.
 
-    All columns are checked before anything is written, and a rerun replaces the tables. No row is
-    lost or multiplied: an unknown id gives a null name, and a repeated lookup id its greatest one.
-    The result counts the stored rows per table, and per value of each looked-up column.
+    All columns are checked before anything is written, and a rerun replaces the tables. The result
+    counts the stored rows per table, and per value of each looked-up column.
     """
-    check({role: (warehouse[role].schema, schema) for role, schema in WAREHOUSE_SCHEMAS.items()})
-    frames = {
-        role: widen(warehouse[role], schema).select(schema.names)
-        for role, schema in WAREHOUSE_SCHEMAS.items()
-    }
-    flat = {table: frames.get(TABLE_NAMES.get(table, table)) for table in FLAT_TABLES}
-    flat["finance_plans"] = combine_scenarios(**{s: frames[t] for s, t in PLAN_TABLES.items()})
-    flat_names = {name: flat_name for flat_name, name in COLUMN_NAMES.items()}
-    lookups = [lookup.table for own in LOOKUPS.values() for lookup in own]
-    tables = resolve_lookups(
-        {name: _one_per_id(frames[name]) for name in lookups}
-        | {table: rows.withColumnsRenamed(flat_names) for table, rows in flat.items()}
-    )
+    tables = flat_tables({role: warehouse[role] for role in WAREHOUSE_SCHEMAS})
 
     def store(table: str) -> DataFrame:
         rows, stored = getattr(tables, table), fact_table(spark, output_dir, table, "month")
@@ -107,6 +123,14 @@ def import_warehouse(
     return stack(*concurrently(spark, *(partial(store, table) for table in FLAT_TABLES)))
 
 
+def _declared(role: str, rows: DataFrame) -> DataFrame:
+    """A fact table also keeps any day column, by which jobs skip its other days."""
+    schema = WAREHOUSE_SCHEMAS[role]
+    days = (day for table, day in DAY_COLUMNS.items() if TABLE_NAMES.get(table, table) == role)
+    kept = dict.fromkeys([*schema.names, *(day for day in days if day in rows.columns)])
+    return widen(rows, schema).select(*kept)
+
+
 def _one_per_id(lookup: DataFrame) -> DataFrame:
     return lookup.groupBy("id").agg(*(F.max(name).alias(name) for name in lookup.columns[1:]))
 

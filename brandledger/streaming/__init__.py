@@ -2,9 +2,8 @@
 
 Each call takes in the files that are new since the last call with the same `output_dir`, and
 returns the result as it then stands. Rows count however late they come, so no watermark could ever
-free Spark's state store. State that grows with the data therefore lives in stored tables, of which
-a micro-batch reads and rewrites only the periods or key buckets it touches, committing its number
-with the rows. A batch that is replayed after a stop is recognised and skipped. Rows are attributed
-by the catalog and the settings of the run that takes them in; to apply changed ones to the past,
-start a new folder.
+free Spark's state store. State that grows with the data therefore lives in stored tables, to which
+a micro-batch adds only the keys that it changes, committing its number with the rows. A batch that
+is replayed after a stop is recognised and skipped. Rows are attributed by the catalog and the
+settings of the run that takes them in; to apply changed ones to the past, start a new folder.
 """

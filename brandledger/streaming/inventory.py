@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.operators import inventory
 from brandledger.plans.loads import keyed_table
 from brandledger.settings import DEFAULTS, Settings
+from brandledger.sources.keyed_state import KeyedState
 from brandledger.sources.tables import open_stream
 from brandledger.sources.workspace import output_folder
 from brandledger.streaming.runner import catch_up
@@ -21,14 +24,9 @@ def stream_latest_inventory(
     reporting day reaches them.
     """
     folder = output_folder(spark, output_dir)
-    stock = keyed_table(spark, f"{folder}/latest_inventory", "master_id", settings)
-
-    def condense(amounts: DataFrame) -> DataFrame:
-        return inventory.last_known_stock(amounts, settings.as_of)
-
-    def add_snapshots(amounts: DataFrame, batch: int) -> None:
-        stock.merge(condense(amounts), condense, batch)
-
+    table = keyed_table(spark, f"{folder}/latest_inventory", "master_id", settings)
+    condense = partial(inventory.last_known_stock, as_of=settings.as_of)
+    stock = KeyedState(table, inventory.ITEM_REGION, condense)
     feed = open_stream(spark, data_dir, "daily_inventories", settings.stream_batch_bytes)
-    known = catch_up(inventory.owned_amounts(feed), stock, add_snapshots)
+    known = catch_up(inventory.owned_amounts(feed), stock, stock.add)
     return condense(known.where(known.snapshot_date <= settings.as_of))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from brandledger.functions.dates import day_of
 from brandledger.operators import orders
-from brandledger.operators.grouping import near_keys, stack
+from brandledger.operators.grouping import among, near_keys, stack
 from brandledger.plans import loads
 from brandledger.plans.orders import reported_orders, reported_sellers
 from brandledger.settings import DEFAULTS, Settings
+from brandledger.sources.keyed_state import KeyedState
 from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import SELLER_CATALOG, open_stream, open_tables
 from brandledger.sources.workspace import concurrently, materialize, output_folder
@@ -22,16 +23,13 @@ def stream_daily_cancellations(
 ) -> DataFrame:
     """Keep the cancellations report current from headers and lines, whichever arrives first.
 
-    Both are logged by bucket of order id. A header and a line are added to the report in the batch
+    Both are logged by range of order id. A header and a line are added to the report in the batch
     that brings the later of the two: new headers meet all lines, and older headers the new lines.
     """
     weights = materialize(reported_sellers(open_tables(spark, data_dir, *SELLER_CATALOG), settings))
     folder = output_folder(spark, output_dir)
-    header_log, line_log = (
-        StoredTable(spark, f"{folder}/{name}", loads.order_bucket("order_id", settings))
-        for name in ("cancellation_headers", "cancellation_lines")
-    )
-    report = loads.merged_table(spark, f"{folder}/cancellations", "order_date_pst", settings)
+    totals = loads.merged_table(spark, f"{folder}/cancellations", "order_date_pst", settings)
+    report = KeyedState(totals, orders.STATUS_REPORT_KEY, orders.add_up_status_totals)
     headers = reported_orders(_feed(spark, data_dir, "order_headers", settings), settings)
     lines = orders.restore_ordered_values(_feed(spark, data_dir, "order_items", settings))
 
@@ -41,6 +39,10 @@ def stream_daily_cancellations(
 
     def add_arrivals(rows: DataFrame, batch: int) -> None:
         rows = materialize(rows)
+        header_log, line_log = (
+            loads.table_by_order(f"{folder}/{name}", rows, "order_id", settings)
+            for name in ("cancellation_headers", "cancellation_lines")
+        )
         new_headers = rows.where("is_header").select(headers.columns)
         new_lines = rows.where("NOT is_header").select(lines.columns)
         concurrently(
@@ -55,8 +57,7 @@ def stream_daily_cancellations(
                 new_headers.join(earlier(line_log, new_headers, batch), "order_id"),
                 new_lines.join(earlier(header_log, new_lines, batch), "order_id"),
             )
-        changes = orders.order_status_rollup(completed, weights)
-        report.merge(changes, orders.add_up_status_totals, batch)
+        report.add(orders.order_status_rollup(completed, weights), batch)
 
     both = stack(
         headers.selectExpr("true AS is_header", "*"), lines.selectExpr("false AS is_header", "*")
@@ -92,22 +93,27 @@ def stream_open_order_backlog(
 ) -> DataFrame:
     """Track how many orders wait for shipment per channel and purchase day, as states change.
 
-    A new state can withdraw a day's oldest open order, which no running total could undo. So the
-    buckets whose orders changed are counted afresh from the stored current states.
+    A batch looks up the stored states of its own orders, takes those out of the counts and puts the
+    winning ones in.
     """
     folder = f"{output_folder(spark, output_dir)}/open_order_backlog"
-    states = loads.current_orders_table(spark, folder, settings)
-    backlog = StoredTable(spark, f"{folder}/counts", "bucket")
+    table = loads.keyed_table(spark, f"{folder}/counts", ", ".join(orders.BACKLOG_KEY), settings)
+    counts = KeyedState(table, orders.BACKLOG_KEY, orders.add_up_backlog)
 
     def add_states(rows: DataFrame, batch: int) -> None:
-        loads.apply_order_states(states, rows, batch)
-        buckets = states.version().changed_periods
-        current = states.read(buckets)
-        counts = orders.open_order_backlog(current, settings.time_zone, bucket=states.partition_by)
-        backlog.replace(counts, batch, buckets)
+        arrived = materialize(orders.current_orders(rows))
+        states, before = loads.order_states(folder, arrived, settings), arrived.limit(0)
+        if states.exists():
+            ranges = states.table.read(states.table.periods_of(arrived))
+            own = among(near_keys(ranges, arrived, "id"), arrived, "id")
+            before = materialize(orders.current_orders(own))
+        after = orders.current_orders(stack(before, arrived))
+        # The counts go first. Once the states have the batch, what it replaced can't be told.
+        counts.add(orders.backlog_changes(before, after, settings.time_zone), batch)
+        states.add(arrived, batch)
 
     feed = _feed(spark, data_dir, "order_headers.updated_at", settings)
-    return orders.add_up_backlog(catch_up(feed, backlog, add_states))
+    return orders.open_order_backlog(catch_up(feed, counts, add_states))
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str, settings: Settings) -> DataFrame:

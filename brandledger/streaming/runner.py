@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brandledger.sources.keyed_state import KeyedState
 from brandledger.sources.stored_table import StoredTable
 
 NO_FILES_YET = -1
@@ -26,7 +27,9 @@ def small_state_session(spark: SparkSession) -> SparkSession:
 
 
 def catch_up(
-    stream: DataFrame, result: StoredTable, apply_batch: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    result: StoredTable | KeyedState,
+    apply_batch: Callable[[DataFrame, int], None],
 ) -> DataFrame:
     """Pass all new micro-batches to `apply_batch`, and return the `result` that it maintains.
 

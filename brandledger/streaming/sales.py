@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.functions.expressions import named
@@ -10,9 +12,10 @@ from brandledger.plans import inputs
 from brandledger.plans.loads import keyed_table, merged_table
 from brandledger.plans.sell_through import home_sales_since
 from brandledger.settings import DEFAULTS, Settings
+from brandledger.sources.keyed_state import KeyedState
 from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import BRAND_CATALOG, MANAGED_CATALOG, open_stream, open_tables
-from brandledger.sources.workspace import materialize, output_folder, write_out
+from brandledger.sources.workspace import materialize, output_folder
 from brandledger.streaming.runner import catch_up, small_state_session
 
 # Inside a micro-batch Spark can no longer narrow the scan, so columns are chosen on the stream.
@@ -65,15 +68,10 @@ def stream_selling_spells(
 ) -> DataFrame:
     """Track each listing's unbroken spells of selling, to spot listings that have gone quiet."""
     folder = output_folder(spark, output_dir)
-    spells = keyed_table(spark, f"{folder}/selling_spells", "listing_id", settings)
-
-    def add_sales(rows: DataFrame, batch: int) -> None:
-        # Written out, the batch has a true size, by which Spark chooses how to join it.
-        fresh = write_out(arrivals.merge_spells(rows, gap_days))
-        spells.merge(fresh, lambda both: arrivals.merge_spells_of(both, fresh, gap_days), batch)
-
+    table = keyed_table(spark, f"{folder}/selling_spells", "listing_id", settings)
+    spells = KeyedState(table, ["listing_id"], partial(arrivals.merge_spells, gap_days=gap_days))
     feed = arrivals.single_sale_spells(_feed(spark, data_dir, settings))
-    return catch_up(feed, spells, add_sales)
+    return catch_up(feed, spells, spells.add)
 
 
 def stream_late_sales(

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 
 from brandledger.definitions import sql_definitions
-from tests.support import assert_same_rows, read_table, rows_of, run_sql
+from tests.support import assert_matches_definition, assert_same_rows, read_table, rows_of, run_sql
 
 
 def query(data_dir: str, statement: str, *definitions: str) -> list[tuple]:
@@ -209,19 +209,8 @@ def cancellation_risk_model(result: pa.Table, data_dir: str) -> None:
 
 
 def stockout_risk_model(result: pa.Table, data_dir: str) -> None:
-    items = query(
-        data_dir,
-        """SELECT DISTINCT master_id
-        FROM (FROM daily_inventories UNION BY NAME FROM demand_forecasts)
-        WHERE master_id IS NOT NULL""",
-    )
-    latest = query(
-        data_dir,
-        """SELECT master_id, if(is_owned, ifnull(quantity, 0), 0) FROM stock_rows WHERE is_reported
-        QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY master_id, region_code)""",
-        "stock_rows",
-    )
-    expected = [(item, sum(units for other, units in latest if other == item)) for (item,) in items]
-    assert rows_of(result, "master_id", "stock_units") == expected
+    known = ["as_of", "master_id", "stock_units", "snapshot_age_days", "ran_out"]
+    assert result.column_names == [*known[:4], "weekly_sales", "weekly_forecast", "ran_out", "risk"]
+    assert_matches_definition(result.select(known), data_dir, "stockout_outcomes")
     for units, risk in rows_of(result, "stock_units", "risk"):
         assert 0 <= risk <= 1 if units > 0 else risk == 1

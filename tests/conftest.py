@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 
 import pytest
 from py4j.java_gateway import JavaObject
@@ -108,3 +109,23 @@ def cut_power(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
         monkeypatch.setattr(StoredTable, "_commit", interrupted)
 
     return arm
+
+
+@pytest.fixture
+def stop_after(monkeypatch: pytest.MonkeyPatch) -> Callable[[int, Callable[[], object]], None]:
+    """Run an action, and stop it if it tries to make more than so many commits."""
+    commit = StoredTable._commit
+
+    def run(commits: int, action: Callable[[], object]) -> None:
+        allowed = iter(range(commits))
+
+        def limited(*arguments: object) -> None:
+            if next(allowed, None) is None:
+                raise PowerCut
+            commit(*arguments)
+
+        with monkeypatch.context() as patch, suppress(PowerCut):
+            patch.setattr(StoredTable, "_commit", limited)
+            action()
+
+    return run

@@ -13,7 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from brandledger import Settings, cli
 from brandledger.plans import closing, loads, publishing
 from brandledger.sources.schemas import SchemaError
-from brandledger.sources.warehouse import WAREHOUSE_SCHEMAS, import_warehouse, open_warehouse
+from brandledger.sources.warehouse import (
+    FLAT_TABLES,
+    WAREHOUSE_SCHEMAS,
+    import_warehouse,
+    open_warehouse,
+)
 from tests.support import (
     PowerCut,
     add_file,
@@ -116,3 +121,18 @@ def test_nothing_is_imported_if_any_column_is_missing(spark, warehouse):
     with pytest.raises(SchemaError, match="vendors.name is missing"):
         import_warehouse(spark, tables, str(warehouse / "flat"))
     assert not Path(warehouse, "flat").exists()
+
+
+def test_the_import_counts_every_row_and_looked_up_name(spark, warehouse):
+    sales = {"sales": f"{warehouse}/sold.parquet"}
+    tables = open_warehouse(spark, sales, f"{warehouse}/{{}}.parquet")
+    counts = rows_of(import_warehouse(spark, tables, str(warehouse / "flat")))
+    totals = {table: count for table, column, _, count in counts if column is None}
+    filled = dict.fromkeys(["brand_hierarchy", "hourly_sales", "listings", "products"], 1)
+    assert totals == dict.fromkeys(FLAT_TABLES, 0) | filled | {"listing_prices": 2}
+    assert [row[1:] for row in counts if row[1]] == [
+        *(("account_id", name, 1) for name in ("main", None)),
+        *(("country_code", name, 1) for name in ("US", None)),
+        *(("marketplace_group", name, 1) for name in ("Zembrio", None)),
+        ("partner_name", None, 1),
+    ]

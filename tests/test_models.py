@@ -59,7 +59,8 @@ def test_cancellation_risk_ranks_new_orders_without_knowing_their_fate(spark, da
 
 def test_stockout_risk_foresees_the_next_four_weeks(spark, data_dir):
     settings = Settings(as_of=date(2026, 1, 14), horizon_weeks=4, regions=("US",))
-    in_stock = models.stockout_risk_model(spark, data_dir, settings).where("stock_units > 0")
+    scored = models.stockout_risk_model(spark, data_dir, settings)
+    in_stock = scored.where("stock_units > 0 AND as_of = '2026-01-14'")
     ran_out = dict(
         query(
             data_dir,
@@ -76,7 +77,7 @@ def test_stockout_risk_foresees_the_next_four_weeks(spark, data_dir):
 
 def test_stockout_risk_foresees_a_whole_horizon_given_the_archive(spark, data_dir):
     settings = Settings(as_of=date(2025, 11, 12), regions=("US",))
-    scored = models.stockout_risk_model(spark, data_dir, settings, with_archive=True)
+    scored = models.stockout_risk_model(spark, data_dir, settings).where("as_of = '2025-11-12'")
     ran_out = dict(
         query(
             data_dir,
@@ -96,7 +97,7 @@ def test_stockout_risk_foresees_a_whole_horizon_given_the_archive(spark, data_di
     assert sum(risks) == pytest.approx(sum(labels), rel=0.3)
 
 
-def test_stockout_risk_learns_every_step_and_scores_every_item(spark, tmp_path, monkeypatch):
+def test_stockout_risk_learns_every_step_and_scores_owned_items(spark, tmp_path, monkeypatch):
     fit, examples = stockout.fit_logistic, []
     monkeypatch.setattr(stockout, "fit_logistic", lambda *x: examples.append(x[0]) or fit(*x))
     today = Settings().as_of
@@ -105,14 +106,37 @@ def test_stockout_risk_learns_every_step_and_scores_every_item(spark, tmp_path,
     rows += [stock("ordered", today, 9, stock_condition="On Order")]
     wanted = [weekly_forecast("wanted", "2026-03-02", 5)]
     folder = write_tables(tmp_path, daily_inventories=rows, demand_forecasts=wanted)
-    scored = models.stockout_risk_model(spark, folder)
-    cycling, ordered, silent, wanted = rows_of(scored, "master_id", "snapshot_age_days", "risk")
-    assert (ordered, wanted, silent[1]) == (("ordered", 0, 1), ("wanted", None, 1), 347)
+    scored = models.stockout_risk_model(spark, folder).where(F.col("as_of") == today)
+    cycling, silent = rows_of(scored, "master_id", "snapshot_age_days", "risk")
+    assert silent[:2] == ("silent", 347)
+    examples.sort(key=lambda rows: -rows.count())
     assert 0 < cycling[2] < 1
     assert {step for step, out in rows_of(examples[0], "step", "ran_out") if out} == {*range(1, 14)}
     assert min(rows_of(examples[0], "week_end")) == (date(2025, 2, 12),)
 
 
+def test_stockout_risk_passes_its_backtest_without_knowing_anything_later(spark, data_dir):
+    frames, day = vars(open_tables(spark, data_dir, *SCHEMAS)), "DATE'2025-11-12'"
+    later = {
+        "daily_inventories": {"quantity": "0L"},
+        "inventory_history": {"quantity": f"if(snapshot_date > {day}, 0, quantity)"},
+        "hourly_sales": {"quantity": f"if(date(loaded_at) > {day}, 1000, quantity)"},
+        "demand_forecasts": {
+            "base_rate": f"if(effective_start_date > {day}, 1000, base_rate)",
+            "effective_end_date": f"if(effective_end_date > {day}, NULL, effective_end_date)",
+        },
+    }
+    for name, changes in later.items():
+        frames[name] = frames[name].withColumns({c: F.expr(text) for c, text in changes.items()})
+    scored, again = (
+        models.stockout_risk_model(spark, source).where(f"as_of = {day}")
+        for source in (data_dir, Tables(**frames))
+    )
+    assert rows_of(again.drop("ran_out")) == rows_of(scored.drop("ran_out"))
+    labelled = rows_of(scored.where("stock_units > 0 AND ran_out IS NOT NULL"), "risk", "ran_out")
+    assert area_under_curve(*zip(*labelled)) > 0.75
+
+
 def test_a_peak_three_years_ago_still_shapes_the_demand_forecast(spark):
     horizon = Period.weeks_from(date(2025, 11, 9), 13)
     weeks = Period(horizon.weeks_earlier(180).first, horizon.last).week_starts()

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from datetime import date, timedelta
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from brandledger.jobs import JOBS
-from brandledger.operators import catalog, grouping
+from brandledger.operators import catalog, grouping, joins
+from brandledger.operators.timespans import newest_day
 from brandledger.sources.tables import MANAGED_CATALOG, Tables, open_tables
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_matches_definition, sample_data, write_tables
+from tests.support import assert_matches_definition, rows_of, sample_data, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -155,3 +158,30 @@ def test_a_brand_with_a_third_of_the_catalog_is_split_over_tasks(spark, data_dir
     plan = final_plan_of(catalog.sell_through_weights(tables, "Zembrio"))
     assert is_split_on(plan, "partner_id")
     assert is_split_on(plan, "hierarchy_id")
+
+
+def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark, spread_out):
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id % {} END AS key"
+    rows = spark.range(300).selectExpr(key.format(50), "id % 40 AS amount")
+    # Most of the hot key's lookup rows are equal, so no hash of them could spread them.
+    lookup = spark.range(6100).selectExpr(key.format(11), "nullif(int(id < 99), 0) AS name")
+    joined = joins.left_join_crowded(rows, lookup, "key")
+    expected = rows.join(lookup, "key", "left")
+    assert joined.columns == expected.columns
+    found, wanted = (rows_of(both.groupBy(joined.columns).count()) for both in (joined, expected))
+    assert found == wanted
+    placed = joined.withColumn("task", F.spark_partition_id()).where("key = 0")
+    shares = [count for (count,) in rows_of(placed.groupBy("task").count(), "count")]
+    assert max(shares) < sum(shares) / 3
+
+
+def test_the_latest_day_is_found_without_reading_the_earlier_ones(spark, tmp_path, rows_moved):
+    today = date(2026, 2, 11)
+    days = spark.range(4000).selectExpr("id", f"date_sub('{today}', int(id % 40)) AS day")
+    days.coalesce(1).write.partitionBy("day").parquet(str(tmp_path / "days"))
+    stored = spark.read.parquet(str(tmp_path / "days"))
+    assert rows_moved(lambda: newest_day(stored, "day", today)) == (200, 0)
+    for gap in (-5, 0, 2, 15, 16, 136, 9000):
+        through = today + timedelta(days=gap)
+        assert newest_day(stored, "day", through) == min(today, through)
+    assert newest_day(stored, "day", today - timedelta(days=40)) is None

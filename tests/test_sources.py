@@ -12,10 +12,11 @@ from pyspark.errors import AnalysisException
 
 from brandledger.jobs import JOBS
 from brandledger.sources.lookups import combine_scenarios, resolve_lookups
+from brandledger.sources.parquet import read_parquet
 from brandledger.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SchemaError
 from brandledger.sources.tables import Tables, open_stream, open_tables
 from brandledger.sources.workspace import shared_folder
-from tests.support import frame, make_table, plan_line, rows_of, write_tables
+from tests.support import frame, make_table, plan_line, rows_of, sample_data, write_tables
 
 
 def test_every_mismatch_is_reported_at_once(spark, tmp_path):
@@ -110,3 +111,25 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tables_are_opened_and_checked_without_a_spark_job(spark):
+    scheduler, folder = spark._jsc.sc().dagScheduler(), sample_data("sf0.001")
+    before = scheduler.nextStageId()
+    tables = vars(open_tables(spark, f"file://{folder}", *SCHEMAS))
+    assert scheduler.nextStageId() == before
+    for name, rows in tables.items():
+        assert rows.schema == spark.read.parquet(f"{folder}/{name}.parquet").schema
+
+
+def test_a_folder_has_the_columns_of_its_oldest_and_its_newest_file(spark, tmp_path):
+    top = tmp_path / "a feed"
+    files = {"day=1/a": {"id": [1], "old": ["x"]}, "day=2/b": {"id": [2], "new": [True]}}
+    for name in ("day=1", "day=2", "day=3", "_temporary"):
+        (top / name).mkdir(parents=True)
+        (top / name / "_SUCCESS").write_text("not a table")
+    for name, columns in files.items():
+        pq.write_table(pa.table(columns), top / name)
+    rows = read_parquet(spark, str(top))
+    assert rows.columns == ["id", "old", "new", "day"]
+    assert rows_of(rows) == [(1, "x", None, 1), (2, None, True, 2)]

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brandledger import Settings
-from brandledger.plans import loads, publishing, quality
+from brandledger.plans import brand_history, loads, publishing, quality
 from brandledger.sources.schemas import SchemaError
 from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import Tables
@@ -100,7 +100,7 @@ def refresh(spark, tmp_path, output):
         if loaded:
             rows = [sale("Acme", "2025-12-24", units, loaded_at=when) for units, when in loaded]
             add_file(feed, "hourly_sales", rows)
-        table = loads.refresh_daily_brand_sales(spark, [feed, catalog], output_dir=output)
+        table = brand_history.refresh_daily_brand_sales(spark, [feed, catalog], output_dir=output)
         return rows_of(table, "quantity_sold", "last_batch")
 
     return refresh
@@ -115,7 +115,7 @@ def test_the_refresh_counts_every_row_once_whatever_its_load_time(refresh, rows_
     assert refresh() == [(5114, 3)]
 
 
-@pytest.mark.parametrize("commits", [1, 2, 3, 4])
+@pytest.mark.parametrize("commits", [1, 2, 3, 4, 5])
 def test_the_refresh_resumes_after_any_commit(refresh, monkeypatch, commits):
     commit, allowed = StoredTable._commit, iter(range(commits))
 
@@ -134,12 +134,12 @@ def test_a_rewritten_file_replaces_its_own_share_of_the_refresh(spark, tmp_path,
     def refresh(*loaded):
         rows = [sale("Acme", "2025-12-24", units, loaded_at=when) for units, when in loaded]
         folder = write_tables(tmp_path / "feed", **simple_catalog("Acme"), hourly_sales=rows)
-        table = loads.refresh_daily_brand_sales(spark, folder, output_dir=output)
+        table = brand_history.refresh_daily_brand_sales(spark, folder, output_dir=output)
         return rows_of(table, "quantity_sold", "last_batch")
 
     assert refresh((1, "2026-01-05")) == [(1, 2)]
     assert refresh((1, "2026-01-05"), (10, "2026-01-05"), (100, None)) == [(111, 2)]
-    assert refresh((1000, "2026-02-02")) == [(1111, 3)]
+    assert refresh((1000, "2026-02-02")) == [(1000, 3)]
 
 
 def test_a_small_delivery_moves_few_of_the_stored_rows(deliver, rows_moved):
@@ -163,6 +163,7 @@ def test_an_order_keeps_its_newest_state_even_if_that_moves_it(spark, deliver, o
     deliver(loads.upsert_order_headers, "order_headers", *first)
     current = deliver(loads.upsert_order_headers, "order_headers", *second)
     assert rows_of(current, "id", "status") == [(1, "2026-02-03"), (2, "2026-02-02")]
+    assert rows_of(loads.read_current_orders(spark, output)) == rows_of(current)
     assert StoredTable(spark, f"{output}/order_headers_quarantine").read().count() == 1
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from brandledger.sources.schemas import SchemaError
 from brandledger.sources.stored_table import StoredTable
 from tests.support import PowerCut, rows_of
 
@@ -99,3 +100,19 @@ def test_an_unwritten_table_differs_from_an_empty_one(table, rows):
         table.read()
     table.replace(rows((1, 10)).where("units < 0"))
     assert (table.read().columns, rows_of(table.read())) == (["month", "units"], [])
+
+
+def test_writes_may_differ_in_their_columns_but_not_in_what_a_column_holds(table, rows):
+    table.append(rows((1, 10)).selectExpr("*", "7 AS size", "'a' AS note"))
+    table.append(rows((1, 20)))
+    table.replace(rows((2, 30)).selectExpr("*", "5000000000 AS size", "true AS is_new"))
+    table.append(rows((3, 40)).selectExpr("month", "tinyint(1) AS size", "NULL AS note"))
+    with pytest.raises(SchemaError, match="note is int, not string"):
+        table.append(rows((1, 50)).selectExpr("*", "1 AS note"))
+    assert table.read().columns == ["month", "units", "size", "note", "is_new"]
+    assert rows_of(table.read()) == [
+        (1, 10, 7, "a", None),
+        (1, 20, None, None, None),
+        (2, 30, 5_000_000_000, None, True),
+        (3, None, 1, None, None),
+    ]
