@@ -1,6 +1,7 @@
 """Finding and collapsing the loops that broken generators and scrapers leave in a text.
 
-See `synchronising_sets` for the search. Each text is searched where it lies, so nothing is shuffled.
+See `synchronising_sets` for the search. Each text is searched where it lies, so nothing is
+shuffled.
 """
 
 from __future__ import annotations

@@ -22,6 +22,7 @@ CHARACTER_NGRAMS = (2, 3)
 PENALTY = 0.003
 CALIBRATION_SHARE = 0.25
 REPEAT_WINDOW = 3
+MIN_WORDS = 50
 IS_SYMBOL = byte_class(b"#*$%&|<>")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SCRAMBLE = np.uint32(0x9E3779B1)
@@ -70,7 +71,7 @@ def judge_quality(
     docs: DataFrame,
     model: QualityModel,
     *,
-    min_words: int = 50,
+    min_words: int = MIN_WORDS,
     max_repeat_percent: int = 50,
     min_probability: float = 0.5,
 ) -> DataFrame:

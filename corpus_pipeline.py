@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, data_dir)` and works on all that the one before it kept. All but the
-last return the columns that they were given, with `n_chars` following any change to the text. Null
-texts count as empty and fail the first stage, repeated rows end in the third, and no documents give
-no pieces.
+last return the columns that they were given, with `n_chars` following any change to the text. Every
+stage reads a null text as empty and a long one whole, treats a null id like any other, and gives no
+rows for none. Repeated rows end in the third stage. Each stage says how it settles ties.
 """
 
 from __future__ import annotations
@@ -17,35 +17,49 @@ from brandledger.llm import queries
 from brandledger.llm.line_dedup import drop_repeated_lines
 from brandledger.llm.packing import pack_documents
 from brandledger.llm.pii import find_personal_data
-from brandledger.llm.quality_rules import judge_quality, train_quality_model
+from brandledger.llm.quality_rules import MIN_WORDS, judge_quality, train_quality_model
 from brandledger.llm.simhash import drop_near_duplicates
 from brandledger.llm.vocabularies import tokenizer_file
 from brandledger.sources.workspace import write_out
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules or the classifier reject."""
+    """Drop the documents that the quality rules or the classifier reject.
+
+    Empty texts go, and one that lies exactly on a threshold stays.
+    """
     model = train_quality_model(docs, queries.quality_labels(spark, data_dir))
     return judge_quality(_boxed(docs), model).where("kept").select("document.*")
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave each line that three or more documents share in only one of them."""
-    return _rewritten(drop_repeated_lines(_boxed(docs), min_documents=3), "kept_text")
+    """Leave each line that three or more documents share only in that with the largest id.
+
+    A document that this leaves too short for the quality rules goes too.
+    """
+    cleaned = drop_repeated_lines(_boxed(docs), min_documents=3)
+    is_long_enough = F.col("kept_text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}")
+    return _rewritten(cleaned.where((F.col("n_dropped") == 0) | is_long_enough), "kept_text")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words are one group. Among rows with that id, a hash of their content decides.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data and secrets by the name of their kind."""
+    """Replace personal data and secrets by the name of their kind; of two in a place, the first."""
     return _rewritten(find_personal_data(_boxed(docs)), "masked_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the documents into the pieces, with their ids, that fill sequences of 2,048 tokens."""
+    """Cut the documents into the pieces, with their ids, that fill sequences of 2,048 tokens.
+
+    An empty text is the end id alone. Documents that tie on the curve follow each other by id.
+    """
     tokenizer = tokenizer_file(queries.PACKING_TOKENIZER)
     return queries.with_checksums(pack_documents(docs, tokenizer, end_id=queries.PACKING_END_ID))
 

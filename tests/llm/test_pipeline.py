@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from brandledger.llm import queries
 from brandledger.llm.vocabularies import tokenizer_file
 from brandledger.sources.workspace import write_out
-from tests.llm.support import ODD_TEXTS, documents, prose, table
-from tests.support import rows_of, sample_data
+from tests.llm.support import ODD_TEXTS, documents, odd_rows, prose, table, words
+from tests.support import assert_same_rows, rows_of, sample_data
 
 FOOTER = "This footer appears on several pages."
 
@@ -50,6 +51,31 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
     assert ids == {doc_id: [*library.encode(text).ids, 1] for doc_id, text in texts[3].items()}
 
 
+def test_a_document_that_line_removal_guts_goes(spark):
+    own = {1: "", 2: prose(2, 49), 3: prose(3, 50), 9: "the keeper"}
+    rows = [(doc_id, f"{prose(0)}\n{text}") for doc_id, text in own.items()]
+    cleaned = corpus_pipeline.remove_shared_lines(spark, documents(spark, rows), "")
+    assert rows_of(cleaned) == [(3, own[3]), rows[3]]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_directly(spark, tmp_path, name, stage):
+    table(spark, [], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(doc_id, text or "") for doc_id, text in odd_rows()]
+    result = stage(spark, documents(spark, odd_rows(), "document", "block"), str(tmp_path))
+    if name == "packing":
+        library = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+        expected = [(doc_id, len(library.encode(text).ids) + 1) for doc_id, text in rows]
+        assert_same_rows(rows_of(result.where("start = 0"), "doc_id", "doc_tokens"), expected)
+        return
+    expected = {
+        "quality_rules": [row for row in rows if len(words(row[1])) >= 50],
+        "simhash_near_dedup": {(0, None), *(row for row in rows if words(row[1]))},
+    }
+    assert result.columns == ["doc_id", "text", "document", "block"]
+    assert_same_rows(rows_of(result, "doc_id", "text"), expected.get(name, rows))
+
+
 def test_most_of_the_sample_reaches_the_sequences(spark):
     pieces = rows_of(corpus_pipeline.run(spark, sample_data("sf0.001")), "doc_id")
     assert 130 < len(set(pieces)) < 180
