@@ -26,7 +26,13 @@ from brandledger.llm.batches import annotate, map_runs, strings, text_of
 from brandledger.llm.fitting import SparseRows, bounded_sample, fit_logistic
 from brandledger.llm.html_blocks import HEADINGS, Block, Page
 from brandledger.llm.min_cut import cheapest_labelling
-from brandledger.llm.page_layout import DOUBTFUL_WORDS, FURNITURE_TAGS, FURNITURE_WORDS, Layout
+from brandledger.llm.page_layout import (
+    DOUBTFUL_WORDS,
+    EVERYDAY_WORDS,
+    FURNITURE_TAGS,
+    FURNITURE_WORDS,
+    Layout,
+)
 
 # The weight of each trait of a block before the corpus has been seen.
 STRUCTURE_WEIGHTS = {
@@ -37,7 +43,9 @@ STRUCTURE_WEIGHTS = {
     **{f"in {tag}": -8.0 for tag in sorted(FURNITURE_TAGS)},
 }
 WORD_WEIGHTS = {
-    f"named {word}": -2.0 if word in DOUBTFUL_WORDS else -7.0 for word in sorted(FURNITURE_WORDS)
+    f"{how} {word}": -2.0 if word in weak else -7.0
+    for how, weak in (("named", DOUBTFUL_WORDS), ("partly named", EVERYDAY_WORDS))
+    for word in sorted(FURNITURE_WORDS)
 }
 SHAPE_WEIGHTS = {
     "paragraph": 0.7,

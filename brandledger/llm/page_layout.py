@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import replace
 from enum import IntEnum
-from itertools import islice
+from itertools import compress, islice
 from typing import NamedTuple
 
 from brandledger.llm.html_blocks import HEADINGS, Block, Element, Page
@@ -20,23 +20,26 @@ from brandledger.llm.html_blocks import HEADINGS, Block, Element, Page
 # Elements that hold a site's furniture, not its article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in a class, id or role that mark furniture, the article, or the main column around it. The
-# doubtful ones also name parts and topics of articles.
+# doubtful ones also name parts and topics of articles, and the everyday ones do so in compounds.
 DOUBTFUL_WORDS = frozenset(
-    "alert copyright dialog discussion header login recommended reply respond search social".split()
+    "alert copyright dialog discussion login recommended reply respond search social".split()
 )
-FURNITURE_WORDS = DOUBTFUL_WORDS | frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies disclaimer disqus foot "
-    "footer gdpr masthead menu modal nav navbar navigation newsletter notice overlay pager "
-    "pagination popup promo related replies share sharing sidebar signup sponsor sponsored "
-    "subscribe teaser toolbar topbar widget "
+EVERYDAY_WORDS = DOUBTFUL_WORDS | frozenset(
+    "banner cookie cookies foot menu modal overlay related share sharing widget".split()
+)
+FURNITURE_WORDS = EVERYDAY_WORDS | frozenset(
+    "ad ads adsense advert advertisement advertising adverts breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo disclaimer disqus footer gdpr header "
+    "masthead nav navbar navigation newsletter notice pager pagination popup promo replies sidebar "
+    "signup sponsor sponsored subscribe teaser toolbar topbar "
     "anzeige fusszeile kommentar kommentare kopfzeile seitenleiste werbung "
     "commentaire commentaires entete publicite "
     "anuncio anuncios cabecera comentario comentarios publicidad".split()
 )
 ARTICLE_WORDS = frozenset("article entry hentry post story artikel beitrag articulo".split())
 MAIN_WORDS = frozenset("content main inhalt contenu contenido".split())
-HEADER_HINTS = ("in header", "named header")
+HEADER_HINTS = ("in header", "named header", "partly named header")
+PAGE_TAGS = ("html", "body")
 NO_HEADING = 7
 # Headings of what trails an article, in English, German, French and Spanish.
 TRAILER_TITLES = (
@@ -74,6 +77,11 @@ class Setting(NamedTuple):
     credit: float = 1.0
     hints: tuple[tuple[str, float], ...] = ()
 
+    @property
+    def is_at_most_header(self) -> bool:
+        """Whether nothing hints at furniture, other than at a header."""
+        return all(hint in HEADER_HINTS for hint, _ in self.hints)
+
     def within(self, outer: Setting) -> Setting:
         """The setting inside an element that says this of itself. A hint counts at most once."""
         if not self.hints and self.region <= outer.region:
@@ -102,6 +110,7 @@ class Layout:
                 self._openings[number], number = block, self._elements[number].parent
         self._text = self._summed_upwards(self._own_text)
         self._mains = self._summed_upwards([e.tag == "main" for e in page.elements])
+        self._articles = self._summed_upwards([e.tag == "article" for e in page.elements])
         self._ranks = self._best_heading_ranks()
         firsts = [number for number, element in enumerate(page.elements) if element.tag == "h1"]
         self._only_h1 = firsts[0] if len(firsts) == 1 else None
@@ -148,12 +157,19 @@ class Layout:
         return ranks
 
     def _claim(self, number: int) -> Setting:
-        """An id that repeats its section's heading is an anchor, which tells the topic."""
+        """An element's votes, less what its content belies.
+
+        An id that repeats its section's heading is an anchor, which tells the topic. And a name
+        such as "post-title" on a scrap of the page marks a part of the article, not its extent.
+        """
         element, opening = self._elements[number], self._openings.get(number)
         is_titled = element.id and opening and self._tag(opening) in HEADINGS
         is_section = is_titled and element.tag in ("section", self._tag(opening))
         is_anchor = is_section and _words(element.id) <= _words(opening.text)
-        return _votes(replace(element, id="") if is_anchor else element)
+        claim = _votes(replace(element, id="") if is_anchor else element)
+        if claim.region and self._text[number] < min(MIN_OTHER_TEXT, self._text[0] / 4):
+            return claim._replace(region=TAG_REGIONS.get(element.tag, Region.UNMARKED))
+        return claim
 
     def _find_settings(self) -> list[Setting]:
         # Beside an article with a headline, those with lesser ones are teasers or comments.
@@ -161,26 +177,41 @@ class Layout:
         top_rank = min((self._ranks[number] for number in articles), default=0)
         minor = {number: "teaser" for number in articles if self._ranks[number] > top_rank}
         minor |= dict.fromkeys(self._find_trailers(), "trailer")
-        settings, for_headings, story_so_far = [Setting()], [Setting()], 0
+        settings, for_headings, story_so_far = [Setting()], [Setting()], self._plain_story()
+        sizes = zip(self._elements, self._own_text)
+        with_prose = {element.parent for element, text in sizes if text >= MIN_OTHER_TEXT}
         for number, element in enumerate(self._elements[1:], 1):
             claim = _furniture([minor[number]]) if number in minor else self._claims[number]
             if claim.hints and self._wraps_story(number, story_so_far):
                 claim = Setting(claim.region)
             setting = claim.within(settings[element.parent])
             # The header of some content holds its headings, which don't share its hints.
-            around = for_headings[element.parent]
-            is_own_header = around.region and all(hint in HEADER_HINTS for hint, _ in claim.hints)
+            around, outer = for_headings[element.parent], self._elements[element.parent].tag
+            is_content = around.region or (element.parent in with_prose and outer not in PAGE_TAGS)
+            is_own_header = is_content and claim.is_at_most_header
             for_headings.append((Setting(claim.region) if is_own_header else claim).within(around))
             settings.append(for_headings[-1] if element.tag in HEADINGS else setting)
             if self._own_text[number] and not setting.hints:
                 story_so_far += MIN_OTHER_TEXT if setting.region else self._own_text[number]
         return settings
 
-    def _wraps_story(self, number: int, story_so_far: int) -> bool:
+    def _plain_story(self) -> int:
+        """How much text lies outside all furniture, if a heading does; marked content is enough."""
+        is_plain = [True]
+        for element, claim in zip(self._elements[1:], self._claims[1:]):
+            is_plain.append(is_plain[element.parent] and claim.is_at_most_header)
+        tags = {element.tag for element in compress(self._elements, is_plain)}
+        if not tags.isdisjoint(TAG_REGIONS):
+            return MIN_OTHER_TEXT
+        return sum(compress(self._own_text, is_plain)) if tags & HEADINGS else 0
+
+    def _wraps_story(self, number: int, other_story: int) -> bool:
         """Some sites put everything into a form, or name a wrapper after its sidebar."""
         rank, has_most_text = self._ranks[number], 2 * self._text[number] > self._text[0]
-        has_headline = rank == 1 or (rank < NO_HEADING and story_so_far < MIN_OTHER_TEXT)
-        return bool(self._mains[number]) or (has_headline and has_most_text)
+        if self._mains[number] or (rank == 1 and has_most_text):
+            return True
+        could_be = has_most_text or self._articles[number] == self._articles[0] > 0
+        return could_be and rank < NO_HEADING and other_story < MIN_OTHER_TEXT
 
     def _find_trailers(self) -> set[int]:
         """A heading such as "3 comments" and its later siblings, unless the article goes on there.
@@ -270,13 +301,14 @@ def _votes(element: Element) -> Setting:
     """What an element's tag and names say of it."""
     region = TAG_REGIONS.get(element.tag, Region.UNMARKED)
     is_furniture = element.tag in FURNITURE_TAGS
-    if element.tag in ("html", "body") or not (element.names or element.id or is_furniture):
+    if element.tag in PAGE_TAGS or not (element.names or element.id or is_furniture):
         return Setting(region)
     hints, furniture_votes = {f"in {element.tag}"} if is_furniture else set(), 0
     content_votes = int(bool(region) or element.tag in HEADINGS)
     for words in map(_words, _DESCRIPTIVE.sub("", f"{element.names} {element.id}").split()):
         if against := words & FURNITURE_WORDS:
-            hints |= {f"named {word}" for word in against}
+            is_whole = words <= against | ARTICLE_WORDS | MAIN_WORDS
+            hints |= {f"named {word}" if is_whole else f"partly named {word}" for word in against}
             furniture_votes += 1
         elif words & ARTICLE_WORDS:
             region, content_votes = Region.ARTICLE, content_votes + 1

@@ -62,6 +62,13 @@ LAYOUTS = {
         <p>Yes</p><ul><li>one<li>two</ul><p><ins class="x ads">Buy now.</ins><p>{SECOND}""",
     "named comments inside": f"""<article><h2>Title</h2>{BODY}<section id=comments><h3>Your say</h3>
         <p>{CHATTER * 9}<p>{CHATTER}</section><div class=social>Pass it on</div></article>""",
+    "name of a part": f"{LINKS}<div><h1 class=post-title>Title</h1><div>{BODY}</div></div>",
+    "form and long aside": f"<form><article><h3>Title</h3>{BODY}</form><aside><p>{CHATTER * 4}",
+    "long sidebar first": f"""<div class=sidebar><h3>About</h3><p>{CHATTER * 4}</div>
+        <div><header><h2>Title</h2></header>{BODY}</div>""",
+    "compound furniture": f"""<div class=cookie-bar><p>{CHATTER}</div><article><h2>Title</h2>{BODY}
+        <div class=share-buttons>Share: <a href=/>Mail</a></div>
+        <div class=related-posts><h3>Keep reading</h3>{LINKS}</div></article>""",
     "comments without h1": f"<div><h2>Title</h2>{BODY}<h3>2 comments</h3><p>{CHATTER}</div>",
 }
 # Parts of an article whose names might be taken for those of furniture, and their blocks.
@@ -71,6 +78,8 @@ HARMLESS_PARTS = {
     "<section id=cookies><h2>Cookies</h2><p>Bake them.</section>": ["Cookies", "Bake them."],
     f"<h2 id=related-work>Related work</h2><p>{CHATTER}</p>": ["Related work", CHATTER],
     f"<div class=social-history><p>{CHATTER}</div>": [CHATTER],
+    f"<div class=cookie-recipe><h3>Dough</h3><p>{CHATTER}</div>": ["Dough", CHATTER],
+    f"<p class=share-price>{CHATTER}</p>": [CHATTER],
     "<pre>x = 1 <span class=comment># one</span></pre>": ["x = 1 # one"],
 }
 BLOCKS = {
@@ -155,6 +164,7 @@ def test_odd_pages_have_defined_results(spark):
         (FIRST, FIRST),
         (FIRST, FIRST),
         ("<article>🙂", "🙂"),
+        (f"<aside><h3>About</h3><p>{CHATTER}</aside><article>Short</article>", "Short"),
         ("<div>" * 20_000 + FIRST + "</span>" * 20_000, FIRST),
         ("<article>" + f"<p>{FIRST}" * 5000, "\n\n".join([FIRST] * 5000)),
     ]
