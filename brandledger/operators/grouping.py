@@ -64,6 +64,12 @@ def near_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return within_key_range(rows, others, key).join(zones, zone == F.col("key_zone"), "left_semi")
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark takes `rows` to be small enough for a join that shuffles neither side."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A left join in which one parent may own a large share of the children.
 

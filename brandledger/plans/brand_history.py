@@ -42,10 +42,15 @@ class BrandHistory:
 
     def adopt(self, weights: DataFrame) -> None:
         """Let these brand weights of the listings hold for all history."""
+        edition, scope = self._catalogs.version().number, f"in {sorted(self.settings.countries)}"
+        if not edition:
+            self._catalogs.append(weights.withColumn("edition", F.lit(1)), scope)
+            return
+        if not self._catalogs.holds(scope):
+            raise ValueError(f"{self.table.folder} has other countries' sales than those {scope}")
         self._restate()
         self.catch_up()
-        edition, weights = self._catalogs.version().number, write_out(weights)
-        if not edition or not _moved_listings(self._weights(edition), weights).isEmpty():
+        if not _moved_listings(self._weights(edition), weights := write_out(weights)).isEmpty():
             # Its name marks an edition that has stored rows to restate.
             name = f"catalog {edition + 1}" if self.table.exists() else None
             self._catalogs.append(weights.withColumn("edition", F.lit(edition + 1)), name)
@@ -109,8 +114,8 @@ def refresh_daily_brand_sales(
 
     New sales are read once and merged in three batches by `loaded_at`: 1 is unknown or before last
     month, 2 is last month and 3 the rest. A file or a stored period that has changed replaces all
-    that it gave before. A changed catalog or brand rule restates the history first, but a sale
-    stays in or out by the countries of the run that took it in.
+    that it gave before. A changed catalog or brand rule restates the history first. Other countries
+    are refused, since their sales were never kept.
 
     Of sales in `Tables`, say what they are: an addition named `delivery`, which replaces any
     earlier one of that name, or a `full_copy`, which replaces everything.

@@ -18,8 +18,15 @@ from brandledger.operators.grouping import stack
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.deliveries import Intake, without_copies
 from brandledger.sources.keyed_state import KeyedState
+from brandledger.sources.schemas import with_optional_columns
 from brandledger.sources.stored_table import UNDATED, StoredTable
-from brandledger.sources.tables import Source, fact_table, open_tables, with_utc_day
+from brandledger.sources.tables import (
+    FORECAST_VERSIONS,
+    Source,
+    fact_table,
+    open_tables,
+    with_utc_day,
+)
 from brandledger.sources.workspace import concurrently, output_folder
 
 # Why a sales row is unusable, or else `loaded`.
@@ -115,17 +122,21 @@ def upsert_order_headers(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Bring the stored table of each order's current state up to date with an extract.
+    """Bring the stored table of each order's current state up to date with new extracts.
 
     The backlog goes in first, then this month's states. Rows without id go to a quarantine.
     """
-    extract = open_tables(spark, source, "order_headers.updated_at").order_headers
+    open_tables(spark, source, "order_headers.updated_at")
     folder = output_folder(spark, output_dir)
-    states = order_states(folder, extract, settings)
-    _quarantine(extract.where("id IS NULL"), f"{folder}/order_headers_quarantine")
-    for rows in _backlog_and_recent(extract, "updated_at", settings):
-        states.add(rows)
-    return states.read()
+    quarantine = StoredTable(spark, f"{folder}/order_headers_quarantine")
+    # States may be added twice, so it is the quarantine that records a delivery as done.
+    for delivery in Intake("order_headers", quarantine).deliveries(source):
+        extract = with_optional_columns(delivery.rows, "order_headers")
+        states = order_states(folder, extract, settings)
+        for rows in _backlog_and_recent(extract, "updated_at", settings):
+            states.add(rows)
+        delivery.transform(lambda rows: rows.where("id IS NULL")).append_to(quarantine)
+    return read_current_orders(spark, folder)
 
 
 def merge_forecast_versions(
@@ -138,12 +149,16 @@ def merge_forecast_versions(
 
     The backlog goes in first, then this month's. Rows with an incomplete key go to a quarantine.
     """
-    extract = open_tables(spark, source, "demand_forecasts.effective_start_date").demand_forecasts
-    folder = output_folder(spark, output_dir)
+    open_tables(spark, source, FORECAST_VERSIONS)
+    folder, is_faulty = output_folder(spark, output_dir), f"NOT {forecast.IS_PUBLICATION}"
     table = merged_table(spark, f"{folder}/forecast_history", "week_start", settings)
-    _quarantine(extract.where(f"NOT {forecast.IS_PUBLICATION}"), f"{folder}/forecast_quarantine")
-    for rows in _backlog_and_recent(extract, "effective_start_date", settings):
-        table.merge(forecast.version_history(forecast.publications(rows)), forecast.version_history)
+    quarantine = StoredTable(spark, f"{folder}/forecast_quarantine")
+    for delivery in Intake("demand_forecasts", quarantine).deliveries(source):
+        extract = with_optional_columns(delivery.rows, "demand_forecasts")
+        for rows in _backlog_and_recent(extract, "effective_start_date", settings):
+            versions = forecast.version_history(forecast.publications(rows))
+            table.merge(versions, forecast.version_history)
+        delivery.transform(lambda rows: rows.where(is_faulty)).append_to(quarantine)
     return table.read()
 
 
@@ -182,12 +197,6 @@ def read_current_orders(spark: SparkSession, output_dir: str) -> DataFrame:
     return KeyedState(table, ["id"], orders.current_orders).read()
 
 
-def _quarantine(rows: DataFrame, folder: str) -> None:
-    """Add the rows, less the copies of them that an earlier run has already set aside."""
-    table = StoredTable(rows.sparkSession, folder)
-    table.append(without_copies(rows, table.read()) if table.exists() else rows)
-
-
 def _backlog_and_recent(rows: DataFrame, column: str, settings: Settings) -> list[DataFrame]:
     """Two batches: rows recorded before the running month or at no known time, then the rest."""
     is_recent = f"{column} >= {literal(settings.calendar.month().first)}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.functions.periods import Period
 from brandledger.operators import orders
-from brandledger.operators.grouping import near_keys
+from brandledger.operators.grouping import is_broadcastable, near_keys
 from brandledger.operators.timespans import during
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.tables import (
@@ -31,7 +31,10 @@ def daily_cancellations(
     """
     tables = open_tables(spark, source, *TABLES)
     headers = reported_orders(tables.order_headers, settings)
-    items = near_keys(tables.order_items, headers, "order_id")
+    items = tables.order_items
+    # Thinning takes a pass over the headers, which pays only if it spares the lines a shuffle.
+    if not is_broadcastable(headers):
+        items = near_keys(items, headers, "order_id")
     lines = headers.join(orders.restore_ordered_values(items), "order_id")
     report = orders.order_status_rollup(lines, reported_sellers(tables, settings))
     return report.orderBy("partner_brand", "order_date_pst", "status")

@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,20 @@ from brandledger.operators.grouping import stack
 from brandledger.sources.parquet import read_files
 from brandledger.sources.stored_table import PERIOD_OF_FILE, Batch, StoredTable
 from brandledger.sources.tables import INPUT, Source, Tables, locate, open_tables
-from brandledger.sources.workspace import materialize
 
 FILES, STORED, FRAMES = "files", "a stored table", "DataFrames"
+NEW, RESENT, WITHDRAWN = "new", "resent", "withdrawn"
+
+
+class _Entry(NamedTuple):
+    """One version of a file, stored folder or DataFrame, and the `delivery` that brought it."""
+
+    source_input: str
+    kind: str
+    path: str
+    stamp: str = ""
+    delivery: int | None = None
+    change: str | None = None
 
 
 @dataclass(frozen=True)
@@ -37,10 +49,10 @@ class Delivery:
     `superseded` pairs each resent or withdrawn input with every earlier `delivery` that had it.
     """
 
-    name: Batch
+    name: Batch | None
     new: DataFrame
     resent: DataFrame | None = None
-    superseded: DataFrame | None = None
+    superseded: frozenset[tuple[str, int]] = frozenset()
 
     @property
     def rows(self) -> DataFrame:
@@ -79,32 +91,29 @@ class Intake:
         """
         if not isinstance(source, Tables):
             feed = self._feed(source)
-            yield from self._unfinished(feed)
-            self._enter(feed.kind, feed.listing(), feed.superseded)
-            yield from self._unfinished(feed)
+            if entries := self._unfinished(feed):
+                yield self._delivery(feed, entries)
+            entries = self._enter(feed.kind, feed.listing, feed.withdraws)
+            if entries or not self.target.exists():
+                yield self._delivery(feed, entries)
         elif label is None:
             rows = getattr(source, self.name)
-            yield Delivery(uuid.uuid4().hex, rows.limit(0), rows)
+            yield Delivery(None, rows.limit(0), rows)
         elif not self.target.holds(label):
             yield Delivery(label, getattr(source, self.name).withColumn(INPUT, F.lit(label)))
 
     def hand_over(self, rows: DataFrame, label: str, *, is_full_copy: bool) -> Delivery:
         """`rows` as the input `label`, in place of its earlier version or else of all inputs."""
-
-        def superseded(standing: DataFrame, listing: DataFrame) -> DataFrame:
-            return standing if is_full_copy else standing.join(listing, INPUT, "left_semi")
-
-        self._enter(FRAMES, _listing(self.spark, [(label, uuid.uuid4().hex)]), superseded)
-        number = self.target.version().next_batch
-        withdrawn = self._ledger.read([str(number)]).where("change = 'withdrawn'")
-        return Delivery(number, rows.withColumn(INPUT, F.lit(label)), None, _pairs(withdrawn))
+        listing = _as_rows(self.spark, [_Entry(label, FRAMES, uuid.uuid4().hex)])
+        superseded = _superseded(self._enter(FRAMES, listing, literal(is_full_copy)))
+        return Delivery(self._offset, rows.withColumn(INPUT, F.lit(label)), None, superseded)
 
     def everything(self, source: Source) -> DataFrame:
         """The rows of all inputs that have been taken and that the source still has."""
         if isinstance(source, Tables):
             return getattr(source, self.name)
         feed = self._feed(source)
-        present = self._standing().join(feed.listing(), "path", "left_semi")
+        present = self._beside_ledger(feed.listing).where("is_listed AND stands")
         return feed.read([path for (path,) in present.select("path").collect()])
 
     def _feed(self, source: str | Sequence[str]) -> _Files | _Periods:
@@ -113,51 +122,65 @@ class Intake:
         place = locate(self.spark, folders, self.name, unless=self.target)
         return (_Files if isinstance(place, str) else _Periods)(self.spark, self.name, place)
 
-    def _standing(self) -> DataFrame:
-        if not (taken := self.target.version().next_batch) or not self._ledger.exists():
-            return _listing(self.spark, []).selectExpr("*", "'' AS kind", "0 AS delivery")
-        entries = self._ledger.read(map(str, range(taken)))
-        withdrawn = entries.where("change = 'withdrawn'")
-        return entries.join(withdrawn, [INPUT, "delivery"], "left_anti")
-
-    def _enter(
-        self, kind: str, listing: DataFrame, superseded: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Enter the next delivery: what is new in `listing`, and what that supersedes."""
-        number, standing = self.target.version().next_batch, self._standing()
-        other = {FILES: STORED, STORED: FILES}.get(kind)
-        if number and other and not standing.where(f"kind = {literal(other)}").isEmpty():
-            raise ValueError(f"{self.target.folder} is fed from {other}, but {self.name} is {kind}")
-        withdrawn = superseded(standing, listing).withColumn("change", F.lit("withdrawn"))
-        arrivals = (
-            listing.join(standing, ["path", "stamp"], "left_anti")
-            .join(withdrawn.selectExpr(INPUT, "'resent' AS change").distinct(), INPUT, "left")
-            .fillna({"change": "new"})
-            .select("*", *named(kind=literal(kind), delivery=literal(number)))
+    @property
+    def _offset(self) -> int:
+        """The number of the first delivery that the target doesn't hold."""
+        return self.target.version().next_batch
+
+    def _beside_ledger(self, listing: DataFrame) -> DataFrame:
+        """Each version that `is_listed` or was taken, and whether it `stands` in the target."""
+        taken = _as_rows(self.spark, [])
+        if self._ledger.exists():
+            taken = self._ledger.read(map(str, range(self._offset)))
+        status = named(
+            delivery="max(delivery)",
+            is_listed="any(change IS NULL)",
+            stands=f"count_if(change <> '{WITHDRAWN}') > count_if(change = '{WITHDRAWN}')",
         )
-        entries = materialize(stack(arrivals, withdrawn).withColumn("entered_for", F.lit(number)))
-        if not entries.isEmpty():
-            self._ledger.replace(entries)
-
-    def _unfinished(self, feed: _Files | _Periods) -> Iterator[Delivery]:
-        number = self.target.version().next_batch
-        if str(number) not in self._ledger.version().folders:
-            if not self.target.exists() and feed.is_empty():
-                yield Delivery(number, feed.read([]))
-            return
-        entries = self._ledger.read([str(number)])
-        present = feed.listing().selectExpr("path", "true AS is_present")
-        listed = entries.join(present, "path", "left").collect()
-        # DataFrames that a stopped job was handed can't be read again, so their entry is void.
-        if any(entry.kind != feed.kind and entry.change != "withdrawn" for entry in listed):
-            return
-        new, resent = (
-            [entry.path for entry in listed if entry.change == change and entry.is_present]
-            for change in ("new", "resent")
+        both = stack(listing, taken).repartition(INPUT)
+        return both.groupBy(INPUT, "kind", "path", "stamp").agg(*status)
+
+    def _enter(self, kind: str, listing: DataFrame, withdraws: str) -> list[_Entry]:
+        """Enter the next delivery: what is new in `listing`, and the versions that it supersedes.
+
+        An input that isn't listed at all is withdrawn if it meets the condition `withdraws`.
+        """
+        other_source = {FILES: STORED, STORED: FILES}.get(kind, "")
+        differences = (
+            self._beside_ledger(listing)
+            .where("is_listed <> stands")
+            .selectExpr("*", f"any(is_listed) OVER (PARTITION BY {INPUT}) AS has_arrived")
+            .where(f"has_arrived OR {withdraws} OR kind = {literal(other_source)}")
+            .collect()
         )
-        withdraws = any(entry.change == "withdrawn" for entry in listed)
-        superseded = _pairs(entries.where("change = 'withdrawn'")) if withdraws else None
-        yield Delivery(number, feed.read(new), feed.read(resent) if resent else None, superseded)
+        if any(row.kind == other_source for row in differences):
+            raise ValueError(f"{self.target.folder} is fed from {other_source}, not from {kind}")
+        number = self._offset
+        entries = [_Entry(*row[:5], WITHDRAWN) for row in differences if row.stands]
+        known = {entry.source_input for entry in entries}
+        arrivals = (row for row in differences if row.is_listed)
+        entries += [_Entry(*r[:4], number, RESENT if r[INPUT] in known else NEW) for r in arrivals]
+        # An entry of this number may be left from DataFrames that a stopped job never stored.
+        if entries or str(number) in self._ledger.version().folders:
+            rows = _as_rows(self.spark, entries).withColumn("entered_for", F.lit(number))
+            self._ledger.replace(rows, periods=[str(number)])
+        return entries
+
+    def _unfinished(self, feed: _Files | _Periods) -> list[_Entry]:
+        """The entries of a delivery that was stopped, as far as the feed can still supply them."""
+        if (period := str(self._offset)) not in self._ledger.version().folders:
+            return []
+        listed = feed.listing.selectExpr("path", "true AS is_listed")
+        rows = self._ledger.read([period]).join(listed, "path", "left").collect()
+        if any(row.kind != feed.kind for row in rows):
+            return []
+        possible = (row for row in rows if row.is_listed or row.change == WITHDRAWN)
+        return [_Entry(*(row[name] for name in _Entry._fields)) for row in possible]
+
+    def _delivery(self, feed: _Files | _Periods, entries: Sequence[_Entry]) -> Delivery:
+        new, resent = ([e.path for e in entries if e.change == change] for change in (NEW, RESENT))
+        again = feed.read(resent) if resent else None
+        return Delivery(self._offset, feed.read(new), again, _superseded(entries))
 
 
 def without_copies(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -168,22 +191,17 @@ def without_copies(rows: DataFrame, others: DataFrame) -> DataFrame:
 class _Files:
     """A feed of Parquet files, each of which is an input."""
 
-    kind = FILES
+    kind, withdraws = FILES, "false"
 
     def __init__(self, spark: SparkSession, name: str, path: str) -> None:
         self.spark, self.name, self.folder = spark, name, path.rpartition("/")[0]
-        self.files = spark.read.format("binaryFile").load(path)
-
-    def is_empty(self) -> bool:
-        return self.files.isEmpty()
-
-    def listing(self) -> DataFrame:
-        stamp = "concat(length, ' ', unix_micros(modificationTime))"
-        return self.files.select(named(**{INPUT: "_metadata.file_path"}, path="path", stamp=stamp))
-
-    def superseded(self, standing: DataFrame, listing: DataFrame) -> DataFrame:
-        still_there = standing.join(listing, "path", "left_semi")
-        return still_there.join(listing, ["path", "stamp"], "left_anti")
+        about = named(
+            **{INPUT: "_metadata.file_path"},
+            kind=literal(FILES),
+            path="path",
+            stamp="concat(length, ' ', unix_micros(modificationTime))",
+        )
+        self.listing = spark.read.format("binaryFile").load(path).select(about)
 
     def read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -196,34 +214,26 @@ class _Files:
 class _Periods:
     """A stored table as of one commit. Each period is an input, and grows folder by folder."""
 
-    kind = STORED
+    kind, withdraws = STORED, f"kind = {literal(STORED)}"
 
     def __init__(self, spark: SparkSession, name: str, table: StoredTable) -> None:
-        self.spark, self.name, self.table, self.version = spark, name, table, table.version()
-
-    def is_empty(self) -> bool:
-        return not self.version.folders
-
-    def listing(self) -> DataFrame:
-        folders = self.version.folders.items()
-        return _listing(self.spark, [(period, path) for period, paths in folders for path in paths])
-
-    def superseded(self, standing: DataFrame, listing: DataFrame) -> DataFrame:
-        return standing.where(f"kind = {literal(STORED)}").join(listing, "path", "left_anti")
+        self.name, self.table, self.version = name, table, table.version()
+        folders = self.version.folders
+        entries = [_Entry(period, STORED, path) for period in folders for path in folders[period]]
+        self.listing = _as_rows(spark, entries)
 
     def read(self, paths: Sequence[str]) -> DataFrame:
         rows = self.table.read_folders(self.version, paths)
         return _checked(self.name, rows.withColumn(INPUT, F.expr(PERIOD_OF_FILE)))
 
 
-def _listing(spark: SparkSession, unchanging: Sequence[tuple[str, str]]) -> DataFrame:
-    schema = pa.schema([(name, pa.string()) for name in (INPUT, "path", "stamp")])
-    rows = [{INPUT: name, "path": path, "stamp": ""} for name, path in unchanging]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+def _as_rows(spark: SparkSession, entries: Sequence[_Entry]) -> DataFrame:
+    schema = pa.schema(dict.fromkeys(_Entry._fields, pa.string()) | {"delivery": pa.int32()})
+    return spark.createDataFrame(pa.Table.from_pylist([e._asdict() for e in entries], schema))
 
 
-def _pairs(entries: DataFrame) -> DataFrame:
-    return entries.select(INPUT, "delivery").distinct()
+def _superseded(entries: Sequence[_Entry]) -> frozenset[tuple[str, int]]:
+    return frozenset((e.source_input, e.delivery) for e in entries if e.change == WITHDRAWN)
 
 
 def _checked(name: str, rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,25 +19,27 @@ from brandledger.sources.deliveries import Delivery
 from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import INPUT
 
+ENTRY = "format_string('%010d-%d', delivery, batch)"
+
 
 class Journal:
     """Signed tallies in `folder`, with an entry for each batch of each delivery."""
 
     def __init__(self, spark: SparkSession, folder: str, tally: Tally) -> None:
         self.tally = tally
-        self.table = StoredTable(spark, folder, "format_string('%010d-%d', delivery, batch)")
+        self.table = StoredTable(spark, folder, ENTRY)
 
     def post(self, delivery: Delivery, shares: DataFrame, batch: str = "1") -> None:
         """End a delivery with its `shares`, which are tallies per `INPUT` and any further keys.
 
         The expression `batch`, on those keys and from 1 to 9, divides it into entries.
         """
-        if delivery.superseded is not None:
-            numbers = {n for (n,) in delivery.superseded.select("delivery").distinct().collect()}
-            if entries := [e for e in self._entries() if int(e.partition("-")[0]) in numbers]:
-                given = self.table.read(entries).where("row_count > 0")
-                earlier = given.join(delivery.superseded, [INPUT, "delivery"], "left_semi")
-                shares = stack(shares, self.tally.times(earlier.select(shares.columns), "-1"))
+        numbers = {number for _, number in delivery.superseded}
+        if entries := [entry for entry in self._entries() if int(entry[:10]) in numbers]:
+            pairs = pa.table(dict(zip((INPUT, "delivery"), zip(*delivery.superseded))))
+            given = self.table.read(entries).where("row_count > 0")
+            earlier = given.join(self.table.spark.createDataFrame(pairs), pairs.column_names)
+            shares = stack(shares, self.tally.times(earlier.select(shares.columns), "-1"))
         labels = {"delivery": F.lit(delivery.name), "batch": F.expr(batch)}
         self.table.append(shares.withColumns(labels), delivery.name)
 

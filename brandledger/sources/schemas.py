@@ -140,10 +140,10 @@ def check(tables: Mapping[str, tuple[T.StructType, Iterable[T.StructField]]]) ->
     for table, (found, required) in tables.items():
         types = _types(found)
         for field in required:
-            if field.name not in types:
+            if (kind := types.get(field.name.lower())) is None:
                 problems.append(f"{table}.{field.name} is missing")
-            elif not _fits(types[field.name], field.dataType):
-                actual, declared = types[field.name].simpleString(), field.dataType.simpleString()
+            elif not _fits(kind, field.dataType):
+                actual, declared = kind.simpleString(), field.dataType.simpleString()
                 problems.append(f"{table}.{field.name} is {actual}, not {declared}")
     if problems:
         raise SchemaError("; ".join(problems))

@@ -114,3 +114,5 @@ def test_a_restatement_needs_no_sales_and_refreshes_go_on(spark, tmp_path, outpu
     add_file(feed, "hourly_sales", [sale("Bolt Pro", "2026-01-05", 5)])
     days = brand_history.refresh_daily_brand_sales(spark, [feed, later], settings, output)
     assert rows_of(days, "quantity_sold") == [(1,), (115,), (1000,)]
+    with pytest.raises(ValueError, match="other countries"):
+        brand_history.restate_brand_history(spark, later, Settings(countries=("GB",)), output)

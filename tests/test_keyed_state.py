@@ -12,8 +12,7 @@ from brandledger.jobs import JOBS
 from brandledger.sources.keyed_state import DUE_FOLDERS, KeyedState
 from brandledger.sources.schemas import SCHEMAS
 from brandledger.sources.stored_table import StoredTable
-from brandledger.sources.tables import Tables
-from tests.support import add_file, assert_matches_definition, frame, rows_of, sale, stock
+from tests.support import add_file, assert_matches_definition, rows_of, sale, stock
 
 KEYS = 6400
 
@@ -48,9 +47,7 @@ def test_a_hundredth_of_the_keys_writes_under_a_tenth(spark, tmp_path, rows_move
     def run(tables):
         for table, rows in tables.items():
             add_file(feed, table, rows)
-        extract = Tables(order_headers=frame(spark, "order_headers", tables["order_headers"]))
-        source = feed if name.startswith("stream") else extract
-        results.append(JOBS[name](spark, source, output_dir=str(tmp_path / "output")))
+        results.append(JOBS[name](spark, feed, output_dir=str(tmp_path / "output")))
 
     sellers = {"seller_listings": [{"id": n, "vendor_name": f"vendor {n}"} for n in range(50)]}
     run(dict.fromkeys(SCHEMAS, []) | sellers | rows_of_day(range(KEYS), "2026-01-20"))

@@ -100,6 +100,15 @@ def test_a_result_that_is_used_twice_reads_the_sales_once(spark, data_dir, job):
     assert not re.search("Cartesian|NestedLoop|EvalPython|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(("threshold", "is_thinned"), [("10m", False), ("-1", True)])
+def test_only_shuffled_lines_are_thinned(spark, data_dir, spark_conf, threshold, is_thinned):
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    report = JOBS["daily_cancellations"](spark, data_dir)
+    plan = plan_of(report)
+    assert ("key_zone" in plan) == ("hashpartitioning(order_id" in plan) == is_thinned
+    assert_matches_definition(report, data_dir, "daily_cancellations")
+
+
 def test_the_scorecard_reads_the_sales_once(spark, data_dir, monkeypatch):
     frame_type, plans = type(spark.range(1)), []
     checkpoint = frame_type.checkpoint

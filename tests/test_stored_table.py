@@ -105,11 +105,11 @@ def test_an_unwritten_table_differs_from_an_empty_one(table, rows):
 def test_writes_may_differ_in_their_columns_but_not_in_what_a_column_holds(table, rows):
     table.append(rows((1, 10)).selectExpr("*", "7 AS size", "'a' AS note"))
     table.append(rows((1, 20)))
-    table.replace(rows((2, 30)).selectExpr("*", "5000000000 AS size", "true AS is_new"))
+    table.replace(rows((2, 30)).selectExpr("*", "5000000000 AS size", "true AS `Is.New`"))
     table.append(rows((3, 40)).selectExpr("month", "tinyint(1) AS size", "NULL AS note"))
     with pytest.raises(SchemaError, match="note is int, not string"):
         table.append(rows((1, 50)).selectExpr("*", "1 AS note"))
-    assert table.read().columns == ["month", "units", "size", "note", "is_new"]
+    assert table.read().columns == ["month", "units", "size", "note", "Is.New"]
     assert rows_of(table.read()) == [
         (1, 10, 7, "a", None),
         (1, 20, None, None, None),
