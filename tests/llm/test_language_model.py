@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
@@ -33,17 +33,18 @@ BASE = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
 
 def decisions(text, depth):
     data = b"\xff" * depth + "".join(f"{word} " for word in words(lower(text))).encode() + b"\xff"
-    for at in range(depth, len(data)):
-        bits = f"{data[at]:08b}"
-        yield from ((bits[:n], data[at - depth : at], int(bits[n])) for n in range(8))
+    grams = Counter(data[at - depth : at + 1] for at in range(depth, len(data)))
+    for gram, times in grams.items():
+        bits = f"{gram[-1]:08b}"
+        yield from ((times, bits[:n], gram[:-1], int(bits[n])) for n in range(8))
 
 
 def textbook_scorer(training, depth):
     """Scores each bit by how one more of it would change the root's weighted probability."""
     counts, children = defaultdict(lambda: [0, 0]), defaultdict(set)
-    for prefix, context, bit in (d for text in training for d in decisions(text, depth)):
+    for times, prefix, context, bit in (d for text in training for d in decisions(text, depth)):
         for n in range(depth + 1):
-            counts[prefix, context[n:]][bit] += 1
+            counts[prefix, context[n:]][bit] += times
             children[prefix, context[n + 1 :]] |= {context[n:]} - {b""}
 
     @cache
@@ -60,7 +61,8 @@ def textbook_scorer(training, depth):
 
     def score(text):
         steps = decisions(text, depth)
-        return sum(weighted(p, b"", *x) - weighted(p, b"") for p, *x in steps) / math.log(10)
+        nats = sum(n * (weighted(p, b"", *x) - weighted(p, b"")) for n, p, *x in steps)
+        return nats / math.log(10)
 
     return score
 
@@ -79,6 +81,13 @@ def test_odd_rows_score_as_the_recursion_says_whatever_the_cache_holds(spark, de
     assert_same_rows(rows_of(scores, *BASE, "score"), expected)
 
 
+def test_a_text_longer_than_a_whole_run_is_learnt_and_scored_exactly(spark):
+    texts = [prose(1, 200_000), prose(2)]
+    scores = score_language(documents(spark, enumerate(texts)), F.expr("doc_id = 0"), depth=2)
+    found = [score for _, score in rows_of(scores, "doc_id", "score")]
+    assert found == pytest.approx(list(map(textbook_scorer(texts[:1], 2), texts)))
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 4096, 5000])
 def test_the_cache_finds_all_its_keys_and_no_others(size):
     keys = np.random.default_rng(size).integers(-(2**63), 2**56, size + 1000)
