@@ -117,11 +117,12 @@ def refresh_daily_brand_sales(
     that it gave before. A changed catalog or brand rule restates the history first. Other countries
     are refused, since their sales were never kept.
 
-    Of sales in `Tables`, say what they are: an addition named `delivery`, which replaces any
-    earlier one of that name, or a `full_copy`, which replaces everything.
+    A `full_copy` is all the sales there are, so whatever it lacks is withdrawn; otherwise a file
+    that has left the feed counts as archived. Sales in `Tables` must be either that, or an addition
+    named `delivery`, which replaces any earlier one of that name.
     """
-    if (delivery is not None) + full_copy != isinstance(source, Tables):
-        raise ValueError("for Tables, and only for them, give either delivery or full_copy")
+    if (delivery is not None) != (isinstance(source, Tables) and not full_copy):
+        raise ValueError("give either delivery or full_copy for Tables; folders take no delivery")
     tables = open_tables(spark, source, "hourly_sales", *BRAND_CATALOG)
     history = BrandHistory(spark, output_folder(spark, output_dir), settings)
     history.adopt(inputs.brand_weights(tables, settings))
@@ -129,7 +130,7 @@ def refresh_daily_brand_sales(
     if isinstance(source, Tables):
         history.add(intake.hand_over(tables.hourly_sales, delivery or "", is_full_copy=full_copy))
     else:
-        for arrived in intake.deliveries(source):
+        for arrived in intake.deliveries(source, is_full_copy=full_copy):
             history.add(arrived)
     return history.read()
 

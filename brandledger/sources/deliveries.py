@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandledger.functions.expressions import literal, named
+from brandledger.functions.expressions import literal, named, one_of
 from brandledger.operators.grouping import stack
 from brandledger.sources.parquet import read_files
 from brandledger.sources.stored_table import PERIOD_OF_FILE, Batch, StoredTable
@@ -83,17 +83,21 @@ class Intake:
         self.spark, self.name, self.target = target.spark, name, target
         self._ledger = StoredTable(self.spark, f"{target.folder}/deliveries", "entered_for")
 
-    def deliveries(self, source: Source, label: str | None = None) -> Iterator[Delivery]:
+    def deliveries(
+        self, source: Source, label: str | None = None, *, is_full_copy: bool = False
+    ) -> Iterator[Delivery]:
         """What the source has that the target doesn't hold yet.
 
+        A folder that `is_full_copy` withdraws every input that it doesn't have.
+
         Nothing tells which rows of `Tables` are known already. So they are all resent, unless a
         `label` names them as one new delivery, which then counts once.
         """
         if not isinstance(source, Tables):
             feed = self._feed(source)
-            if entries := self._unfinished(feed):
+            if (entries := self._unfinished(feed)) is not None:
                 yield self._delivery(feed, entries)
-            entries = self._enter(feed.kind, feed.listing, feed.withdraws)
+            entries = self._enter(feed.kind, feed.listing, is_full_copy)
             if entries or not self.target.exists():
                 yield self._delivery(feed, entries)
         elif label is None:
@@ -105,7 +109,7 @@ class Intake:
     def hand_over(self, rows: DataFrame, label: str, *, is_full_copy: bool) -> Delivery:
         """`rows` as the input `label`, in place of its earlier version or else of all inputs."""
         listing = _as_rows(self.spark, [_Entry(label, FRAMES, uuid.uuid4().hex)])
-        superseded = _superseded(self._enter(FRAMES, listing, literal(is_full_copy)))
+        superseded = _superseded(self._enter(FRAMES, listing, is_full_copy))
         return Delivery(self._offset, rows.withColumn(INPUT, F.lit(label)), None, superseded)
 
     def everything(self, source: Source) -> DataFrame:
@@ -140,20 +144,19 @@ class Intake:
         both = stack(listing, taken).repartition(INPUT)
         return both.groupBy(INPUT, "kind", "path", "stamp").agg(*status)
 
-    def _enter(self, kind: str, listing: DataFrame, withdraws: str) -> list[_Entry]:
-        """Enter the next delivery: what is new in `listing`, and the versions that it supersedes.
-
-        An input that isn't listed at all is withdrawn if it meets the condition `withdraws`.
-        """
+    def _enter(self, kind: str, listing: DataFrame, is_full_copy: bool) -> list[_Entry]:
+        """Enter the next delivery: what is new in `listing`, and the versions it supersedes."""
         other_source = {FILES: STORED, STORED: FILES}.get(kind, "")
+        # The kinds of input that are withdrawn if they aren't listed.
+        complete = {FILES, STORED, FRAMES} if is_full_copy else {kind} & {STORED}
         differences = (
             self._beside_ledger(listing)
             .where("is_listed <> stands")
             .selectExpr("*", f"any(is_listed) OVER (PARTITION BY {INPUT}) AS has_arrived")
-            .where(f"has_arrived OR {withdraws} OR kind = {literal(other_source)}")
+            .where(f"has_arrived OR {one_of('kind', [*complete, other_source])}")
             .collect()
         )
-        if any(row.kind == other_source for row in differences):
+        if not is_full_copy and any(row.kind == other_source for row in differences):
             raise ValueError(f"{self.target.folder} is fed from {other_source}, not from {kind}")
         number = self._offset
         entries = [_Entry(*row[:5], WITHDRAWN) for row in differences if row.stands]
@@ -166,14 +169,14 @@ class Intake:
             self._ledger.replace(rows, periods=[str(number)])
         return entries
 
-    def _unfinished(self, feed: _Files | _Periods) -> list[_Entry]:
+    def _unfinished(self, feed: _Files | _Periods) -> list[_Entry] | None:
         """The entries of a delivery that was stopped, as far as the feed can still supply them."""
         if (period := str(self._offset)) not in self._ledger.version().folders:
-            return []
+            return None
         listed = feed.listing.selectExpr("path", "true AS is_listed")
         rows = self._ledger.read([period]).join(listed, "path", "left").collect()
         if any(row.kind != feed.kind for row in rows):
-            return []
+            return None
         possible = (row for row in rows if row.is_listed or row.change == WITHDRAWN)
         return [_Entry(*(row[name] for name in _Entry._fields)) for row in possible]
 
@@ -191,7 +194,7 @@ def without_copies(rows: DataFrame, others: DataFrame) -> DataFrame:
 class _Files:
     """A feed of Parquet files, each of which is an input."""
 
-    kind, withdraws = FILES, "false"
+    kind = FILES
 
     def __init__(self, spark: SparkSession, name: str, path: str) -> None:
         self.spark, self.name, self.folder = spark, name, path.rpartition("/")[0]
@@ -214,7 +217,7 @@ class _Files:
 class _Periods:
     """A stored table as of one commit. Each period is an input, and grows folder by folder."""
 
-    kind, withdraws = STORED, f"kind = {literal(STORED)}"
+    kind = STORED
 
     def __init__(self, spark: SparkSession, name: str, table: StoredTable) -> None:
         self.name, self.table, self.version = name, table, table.version()

@@ -116,6 +116,19 @@ def test_dataframes_are_an_addition_or_a_full_copy_as_the_caller_says(spark, fol
     assert refresh("2026-02-06", full_copy=True) == [(6, 7)]
 
 
+def test_a_file_that_has_left_is_archived_unless_the_feed_is_a_full_copy(spark, folders):
+    feed, catalog, output = folders
+
+    def refresh(folder, **options):
+        days = refresh_daily_brand_sales(spark, [folder, catalog], output_dir=output, **options)
+        return rows_of(days, "quantity_sold")
+
+    for folder, units in ((feed, 7), (f"{feed}-later", 1)):
+        add_file(folder, "hourly_sales", [sale("Acme", "2026-02-03", units)])
+    assert (refresh(feed), refresh(f"{feed}-later")) == ([(7,)], [(8,)])
+    assert refresh(f"{feed}-later", full_copy=True) == [(1,)]
+
+
 def test_closes_take_only_what_a_stored_source_has_committed_since(spark, folders, rows_moved):
     feed, catalog, output = folders
     store = f"{output}-store"
