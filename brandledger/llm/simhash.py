@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandledger.functions.expressions import named
 from brandledger.llm.arrays import spread
 from brandledger.llm.batches import annotate, spare_name
 from brandledger.llm.groups import with_group_minimum
@@ -58,10 +59,16 @@ def drop_near_duplicates(
     prints = _fingerprinted(docs.select(identity.alias("identity"), "text"), shingle_words)
     edges = close_fingerprints(prints, max_distance, crowd)
     groups, key = with_group_minimum(prints, edges, first="identity"), spare_name()
-    # Keyed by text, the join reuses the one shuffle of the documents that removes repeated rows.
-    firsts = groups.select(F.col("first").cast("string").alias(key)).distinct()
-    distinct = docs.withColumn(key, identity.cast("string")).dropDuplicates([key])
-    return distinct.join(firsts, key, "left_semi").drop(key)
+    # Only the exceptions are joined to the documents. Written out, they have a true size, and while
+    # Spark can broadcast them no text is shuffled but that of repeated rows.
+    exceptions = write_out(
+        groups.groupBy(F.col("identity").cast("string").alias(key))
+        .agg(*named(stays="any(identity = first)", copies="count(*)"))
+        .where("NOT stays OR copies > 1")
+    )
+    keyed = docs.withColumn(key, identity.cast("string"))
+    repeated = keyed.join(exceptions.where("stays"), key, "left_semi").dropDuplicates([key])
+    return keyed.join(exceptions, key, "left_anti").union(repeated).drop(key)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
