@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 # Work on a run needs some dozens of bytes per byte of text, and is fastest within the CPU's cache.
 RUN_BYTES = 2**20
 RUN_ROWS = 4096
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str = "text") -> Column:
@@ -36,6 +37,15 @@ def runs(
         release_memory()
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few runs at a time, unless the session sets a size of its own.
+
+    A batch of the default size is held several times over, all of them outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * RUN_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed buffers back to the system. Arrow would keep them, also in an idle worker."""
     pa.default_memory_pool().release_unused()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandledger.llm import queries
+from brandledger.llm.batches import prefer_small_batches
 from brandledger.llm.line_dedup import drop_repeated_lines
 from brandledger.llm.packing import pack_documents
 from brandledger.llm.pii import find_personal_data
@@ -28,6 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Empty texts go, and one that lies exactly on a threshold stays.
     """
+    prefer_small_batches(spark)
     model = train_quality_model(docs, queries.quality_labels(spark, data_dir))
     return judge_quality(_boxed(docs), model).where("kept").select("document.*")
 
@@ -37,6 +39,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     A document that this leaves too short for the quality rules goes too.
     """
+    prefer_small_batches(spark)
     cleaned = drop_repeated_lines(_boxed(docs), min_documents=3)
     is_long_enough = F.col("kept_text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}")
     return _rewritten(cleaned.where((F.col("n_dropped") == 0) | is_long_enough), "kept_text")
@@ -47,11 +50,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Texts without words are one group. Among rows with that id, a hash of their content decides.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data and secrets by the name of their kind; of two in a place, the first."""
+    prefer_small_batches(spark)
     return _rewritten(find_personal_data(_boxed(docs)), "masked_text")
 
 
@@ -60,6 +65,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     An empty text is the end id alone. Documents that tie on the curve follow each other by id.
     """
+    prefer_small_batches(spark)
     tokenizer = tokenizer_file(queries.PACKING_TOKENIZER)
     return queries.with_checksums(pack_documents(docs, tokenizer, end_id=queries.PACKING_END_ID))
 
