@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandledger.llm import queries
@@ -31,7 +31,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     prefer_small_batches(spark)
     model = train_quality_model(docs, queries.quality_labels(spark, data_dir))
-    return judge_quality(_boxed(docs), model).where("kept").select("document.*")
+    return _unboxed(judge_quality(_boxed(docs), model).where("kept"), text=F.col("text"))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -88,12 +88,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """The whole row as one `document`, where no column of an operator can replace a part of it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+    """The text beside the rest of its row as one `document`, safe from any operator's columns."""
+    rest = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", rest.alias("document"))
+
+
+def _unboxed(boxed: DataFrame, **fields: Column) -> DataFrame:
+    document, names = F.col("document"), boxed.schema["document"].dataType.names
+    return boxed.select(*(fields.get(name, document[name]).alias(name) for name in names))
 
 
 def _rewritten(boxed: DataFrame, text: str) -> DataFrame:
-    document = F.col("document").withField("text", F.col(text))
-    if "n_chars" in boxed.schema["document"].dataType.names:
-        document = document.withField("n_chars", F.length(text).cast("bigint"))
-    return boxed.select(document.alias("document")).select("document.*")
+    return _unboxed(boxed, text=F.col(text), n_chars=F.length(text).cast("bigint"))
