@@ -116,9 +116,10 @@ def _tiles(
     # Written out, the crowded cells have a true size, by which Spark chooses how to join them.
     slices = named(slices=f"int(ceil(sum({weight}) / {slice_values}))")
     crowded = write_out(placed.groupBy(CELL).agg(*slices).where("slices > 1"))
-    counted = placed.join(crowded, CELL, "left").fillna({"slices": 1})
     return (
-        (counted if details is None else counted.join(details, "node"))
+        (placed if details is None else placed.join(details, "node"))
+        .join(crowded, CELL, "left")
+        .fillna({"slices": 1})
         .selectExpr("*", "pmod(hash(node), slices) AS slice")
         .selectExpr("*", "explode(sequence(0, slices - 1)) AS other")
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
