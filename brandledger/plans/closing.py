@@ -8,14 +8,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandledger.functions.expressions import literal
+from brandledger.functions.expressions import literal, named
 from brandledger.functions.periods import DAY
-from brandledger.operators.grouping import stack
+from brandledger.operators.grouping import ZONE_KEYS, among, stack
 from brandledger.plans import orders, sell_through
 from brandledger.plans.publishing import DAILY_REPORTS, report_table
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.deliveries import Intake
+from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import (
+    INPUT,
     MOMENTS,
     Source,
     Tables,
@@ -61,25 +63,26 @@ def close_day(
     given = open_tables(spark, source, *sell_through.TABLES, *orders.TABLES)
     folder, day = output_folder(spark, output_dir), settings.as_of
     weeks = settings.calendar.complete_planning_weeks(settings.sell_through_weeks)
-    # Lines may be recorded long before or after their order, so all of their days are needed.
-    first_needed = {
-        "hourly_sales": weeks.first,
-        "order_headers": settings.start_day - DAY,
-        "order_items": date.min,
-    }
-
-    def store(name: str) -> DataFrame:
+
+    def store(name: str) -> StoredTable:
         table = fact_table(spark, folder, name, "day")
         for delivery in Intake(name, table).deliveries(source, label=day.isoformat()):
             delivery.transform(partial(with_utc_day, table=name)).append_to(table)
-        return table.read(d for d in table.version().folders if d >= first_needed[name].isoformat())
+        return table
 
     def publish(name: str, tables: Tables) -> None:
         report_table(spark, folder, name, day).replace(DAILY_REPORTS[name](spark, tables, settings))
 
     if due := [name for name in REPORTS if not report_table(spark, folder, name, day).exists()]:
-        stored = concurrently(spark, *(partial(store, name) for name in MOMENTS))
-        tables = Tables(**vars(given) | dict(zip(MOMENTS, stored)))
+        stored = dict(zip(MOMENTS, concurrently(spark, *(partial(store, n) for n in MOMENTS))))
+        headers = _since(stored["order_headers"], settings.start_day - DAY)
+        line_days = _days_with_lines(spark, folder, orders.reported_orders(headers, settings))
+        needed = {
+            "hourly_sales": _since(stored["hourly_sales"], weeks.first),
+            "order_headers": headers,
+            "order_items": stored["order_items"].read(line_days),
+        }
+        tables = Tables(**vars(given) | needed)
         concurrently(spark, *(partial(publish, name, tables) for name in due))
     return closing_figures(spark, folder, [day])
 
@@ -96,3 +99,21 @@ def closing_figures(spark: SparkSession, output_dir: str, days: Iterable[date])
             for name, columns in REPORTS.items()
         )
     )
+
+
+def _since(table: StoredTable, first: date) -> DataFrame:
+    return table.read(day for day in table.version().folders if day >= first.isoformat())
+
+
+def _days_with_lines(spark: SparkSession, folder: str, headers: DataFrame) -> list[str]:
+    """The stored days of order lines on which these orders may have a line.
+
+    A line can be recorded long before or after its order, so no span of days is safe. But orders
+    with neighbouring ids have their lines on few days, which are noted as the lines are stored.
+    """
+    zone = named(zone=f"order_id DIV {ZONE_KEYS}")
+    noted = StoredTable(spark, f"{folder}/order_line_days")
+    for delivery in Intake("order_items", noted).deliveries(folder):
+        noted.append(delivery.rows.select(*named(day=INPUT), *zone).distinct(), delivery.name)
+    days = among(noted.read(), headers.select(zone), "zone").select("day").distinct()
+    return [day for (day,) in days.collect()]

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from brandledger import Settings, cli
+from brandledger.operators.grouping import ZONE_KEYS
 from brandledger.plans import closing, loads, publishing
 from brandledger.sources.schemas import SchemaError
+from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.warehouse import (
     FLAT_TABLES,
     WAREHOUSE_SCHEMAS,
@@ -49,6 +51,33 @@ def test_closes_add_late_rows_resume_and_leave_earlier_reports_alone(spark, tmp_
     assert (close(10), close(10), close(9)) == ([(12,)], [(12,)], [(1,)])
 
 
+def test_a_close_opens_only_the_days_on_which_its_orders_have_lines(spark, tmp_path, rows_moved):
+    catalog = write_tables(tmp_path / "catalog", seller_listings=[{"id": 1, "vendor_name": "Acme"}])
+    feed, output, recent = str(tmp_path / "feed"), str(tmp_path / "output"), 5 * ZONE_KEYS
+
+    def line(order, when, units):
+        return {"order_id": order, "seller_listing_id": 1, "quantity": units, "created_at": when}
+
+    def header(order, when):
+        return {"id": order, "purchase_date": when, "channel": "Zembrio-US", "status": "Shipped"}
+
+    def close(day):
+        settings = Settings(as_of=date(2026, 2, day))
+        return rows_of(closing.close_day(spark, [feed, catalog], settings, output), "units")
+
+    old = [line(n, f"2024-03-{n % 5 + 1:02d}", 1000) for n in range(5000)]
+    stray = [line(recent, "2026-02-03", 1), line(recent, "2023-01-01", 10), line(recent, None, 100)]
+    add_file(feed, "order_items", [*old, *stray, line(None, "2024-03-01", 7)])
+    add_file(feed, "order_headers", [header(recent, "2026-02-03"), header(3, "2024-03-04")])
+    assert close(9) == [(111,)]
+    assert rows_moved(lambda: close(10))[0] < len(old) / 20
+    add_file(feed, "order_items", [line(recent, "2023-01-01", 10)])
+    add_file(feed, "order_headers", [header(3, "2026-02-03")])
+    assert close(11) == [(1121,)]
+    StoredTable(spark, f"{output}/order_items").compact()
+    assert close(12) == [(1121,)]
+
+
 @pytest.fixture(scope="module")
 def closed(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("closed"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import random
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -14,12 +14,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from brandledger import Settings
-from brandledger.plans import closing, loads
+from brandledger.plans import closing, loads, sell_through
 from brandledger.plans.brand_history import refresh_daily_brand_sales
+from brandledger.sources.schemas import SCHEMAS
 from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import BRAND_CATALOG, Tables, open_tables
 from tests.support import (
     add_file,
+    assert_matches_definition,
     assert_same_rows,
     frame,
     make_table,
@@ -99,6 +101,41 @@ def test_any_deliveries_and_catalogs_equal_a_full_run(spark, tmp_path, stop_afte
         assert_same_rows(rows_of(refresh(settings)), rows_of(full_run(whole, settings.as_of)))
 
 
+@pytest.mark.parametrize("way", ["files", "a stored table", "DataFrames"])
+def test_closes_and_loads_equal_a_full_run_while_inputs_grow(spark, tmp_path, stop_after, way):
+    draw, standing = random.Random(way), {"a": [], "b": []}
+    feed, closed, loaded = (str(tmp_path / name) for name in ("feed", "closed", "loaded"))
+    for step in range(4):
+        name, added = draw.choice("ab"), random_sales(draw)
+        standing[name] += added
+        draw.shuffle(standing[name])
+        tables = simple_catalog("Acme", "Bolt") | {"hourly_sales": list(chain(*standing.values()))}
+        whole = write_tables(tmp_path / f"step {step}", **tables)
+        to_close = to_load = [feed, whole]
+        if way == "files":
+            put_file(feed, f"{name}.parquet", make_table("hourly_sales", standing[name]))
+        elif way == "a stored table":
+            stored = StoredTable(spark, f"{feed}/hourly_sales", "part")
+            stored.append(frame(spark, "hourly_sales", added).selectExpr("*", f"'{name}' AS part"))
+            if step % 2:
+                stored.compact()
+        else:
+            to_load = open_tables(spark, whole, *SCHEMAS)
+            addition = {"hourly_sales": frame(spark, "hourly_sales", added)}
+            to_close = Tables(**vars(to_load) | addition)
+        settings = Settings(as_of=date(2026, 2, 27) + timedelta(days=step))
+        close = partial(closing.close_day, spark, to_close, settings, closed)
+        load = partial(loads.load_hourly_sales, spark, to_load, settings, loaded)
+        stop_after(draw.randrange(4), close)
+        stop_after(draw.randrange(3), load)
+        assert_matches_definition(load(), whole, "load_hourly_sales")
+        published = rows_of(close(), "report_day", "brand", "revenue", "units")
+        assert published == rows_of(sell_through.sell_through_trailing(spark, whole, settings))
+        kept = StoredTable(spark, f"{closed}/hourly_sales").read()
+        expected = make_table("hourly_sales", tables["hourly_sales"])
+        assert rows_of(kept, *expected.column_names) == rows_of(expected)
+
+
 def test_dataframes_are_an_addition_or_a_full_copy_as_the_caller_says(spark, folders, stop_after):
     _, catalog, output = folders
 
