@@ -65,8 +65,6 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(args: argparse.Namespace) -> Work:
     job, settings = JOBS[args.job], _settings(args)
     options = _options(job, args)
-    if len(args.input) > 1 and "source" not in inspect.signature(job).parameters:
-        raise ValueError(f"{args.job} watches a single --input folder")
     source = args.input if len(args.input) > 1 else args.input[0]
     return lambda spark: job(spark, source, settings, **options)
 

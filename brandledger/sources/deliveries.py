@@ -25,7 +25,7 @@ from brandledger.functions.expressions import literal, named, one_of
 from brandledger.operators.grouping import stack
 from brandledger.sources.parquet import read_files
 from brandledger.sources.stored_table import PERIOD_OF_FILE, Batch, StoredTable
-from brandledger.sources.tables import INPUT, Source, Tables, locate, open_tables
+from brandledger.sources.tables import INPUT, Folders, Source, Tables, locate, open_tables
 
 FILES, STORED, FRAMES = "files", "a stored table", "DataFrames"
 NEW, RESENT, WITHDRAWN = "new", "resent", "withdrawn"
@@ -120,7 +120,7 @@ class Intake:
         present = self._beside_ledger(feed.listing).where("is_listed AND stands")
         return feed.read([path for (path,) in present.select("path").collect()])
 
-    def _feed(self, source: str | Sequence[str]) -> _Files | _Periods:
+    def _feed(self, source: Folders) -> _Files | _Periods:
         # A job's own output may be among its input folders, for the sake of other tables.
         folders = [source] if isinstance(source, str) else source
         place = locate(self.spark, folders, self.name, unless=self.target)

@@ -37,7 +37,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def read_files(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
     """Some of the files below `folder`, with every column that any of them has."""
     reader = spark.read.option("basePath", folder)
-    patterns = [_as_pattern(path) for path in paths]
+    patterns = [as_pattern(path) for path in paths]
     try:
         return reader.parquet(*patterns, mergeSchema=True)
     except Py4JJavaError as error:
@@ -49,6 +49,11 @@ def read_files(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFr
     return reader.schema(united(*schemas)).parquet(*patterns)
 
 
+def as_pattern(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def on_file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The path as Hadoop has it, and its file system."""
     place = getattr(spark._jvm, _PATH)(path)
@@ -57,7 +62,7 @@ def on_file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObje
 
 def _outer_files(spark: SparkSession, files: JavaObject, top: JavaObject) -> list[JavaObject]:
     def first_below(folder: JavaObject, direction: int) -> JavaObject | None:
-        visible = f"{_as_pattern(folder.getPath().toString())}/[!_.]*"
+        visible = f"{as_pattern(folder.getPath().toString())}/[!_.]*"
         entries = files.globStatus(getattr(spark._jvm, _PATH)(visible))
         for entry in (entries[number] for number in range(len(entries))[::direction]):
             found = first_below(entry, direction) if entry.isDirectory() else entry
@@ -69,10 +74,6 @@ def _outer_files(spark: SparkSession, files: JavaObject, top: JavaObject) -> lis
     return [file for file in ends if file is not None]
 
 
-def _as_pattern(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def _is_complete(file: JavaObject) -> bool:
     return file.getLen() > 0 and not file.getPath().getName().endswith("._COPYING_")
 

@@ -45,6 +45,13 @@ class Version:
     # Batches 0 up to here are all held and not listed, so a stream's record of them doesn't grow.
     next_batch: int = 0
     batches: list[Batch] = field(default_factory=list)
+    # Whether the commit only moved rows to other folders.
+    is_compaction: bool = False
+
+    @property
+    def paths(self) -> set[str]:
+        """The data folders of all periods."""
+        return {path for paths in self.folders.values() for path in paths}
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch is part of this version."""
@@ -75,13 +82,9 @@ class StoredTable:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def version(self) -> Version:
-        """The latest commit."""
-        # Commits are numbered without gaps, so a few probes find the last among any number.
-        number, step = 0, 1
-        while step:
-            found = self._files.exists(self._commit_file(number + step))
-            number, step = (number + step, 2 * step) if found else (number, step // 2)
+    def version(self, number: int | None = None) -> Version:
+        """The commit of that number, or else the latest."""
+        number = self._latest_number() if number is None else number
         if not number:
             return Version()
         source = self._files.open(self._commit_file(number))
@@ -168,14 +171,15 @@ class StoredTable:
         base = self.version()
         if scattered := [period for period, paths in base.folders.items() if len(paths) > 1]:
             writer = StoredTable(self.spark, self.folder, base.partition_by, self.sort_by)
-            writer._replace(base, self.read(scattered), None, scattered)
+            writer._replace(base, self.read(scattered), None, scattered, is_compaction=True)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the latest version doesn't use, for the storage's retention policy.
 
-        They are safe to remove once no job that reads or writes the table is still running.
+        They are safe to remove once no job that reads or writes the table is still running, and
+        the streams that follow it have caught up.
         """
-        used = {path.split("/")[1] for paths in self.version().folders.values() for path in paths}
+        used = {path.split("/")[1] for path in self.version().paths}
         return [f"{self.folder}/data/{name}" for name in self._list("data") if name not in used]
 
     @property
@@ -183,11 +187,17 @@ class StoredTable:
         return f"coalesce(CAST({self.partition_by} AS string), '{UNDATED}') AS {PERIOD_COLUMN}"
 
     def _replace(
-        self, base: Version, rows: DataFrame, batch: Batch | None, periods: Iterable[str]
+        self,
+        base: Version,
+        rows: DataFrame,
+        batch: Batch | None,
+        periods: Iterable[str],
+        is_compaction: bool = False,
     ) -> None:
         emptied = {period: [] for period in periods}
         schema = rows.schema if self.partition_by is None else self._schema_with(base, rows)
-        self._commit(base, schema, emptied | self._write(base, widen(rows, schema)), batch)
+        changed = emptied | self._write(base, widen(rows, schema))
+        self._commit(base, schema, changed, batch, is_compaction)
 
     def _schema_with(self, base: Version, rows: DataFrame) -> StructType:
         """The stored columns and those of `rows`, unless a column has types that don't fit."""
@@ -213,7 +223,12 @@ class StoredTable:
         return {name.removeprefix(prefix): [f"{target}/{name}"] for name in names}
 
     def _commit(
-        self, base: Version, schema: StructType, changed: dict[str, list[str]], batch: Batch | None
+        self,
+        base: Version,
+        schema: StructType,
+        changed: dict[str, list[str]],
+        batch: Batch | None,
+        is_compaction: bool = False,
     ) -> None:
         listed = [known for known in (*base.batches, batch) if known is not None]
         next_batch = base.next_batch
@@ -228,6 +243,7 @@ class StoredTable:
             changed_periods=sorted(changed),
             next_batch=next_batch,
             batches=listed,
+            is_compaction=is_compaction,
         )
         draft = self._path(f"{self.folder}/commits/{uuid.uuid4().hex}.draft")
         final = self._commit_file(version.number)
@@ -239,6 +255,14 @@ class StoredTable:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"another writer has changed {self.folder}")
 
+    def _latest_number(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last among any number."""
+        number, step = 0, 1
+        while step:
+            found = self._files.exists(self._commit_file(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        return number
+
     def _commit_file(self, number: int) -> JavaObject:
         return self._path(f"{self.folder}/commits/{number:010d}.json")
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -63,7 +62,8 @@ class Tables:
 
 
 # Of several data folders, the first that has a table supplies it.
-type Source = str | Sequence[str] | Tables
+type Folders = str | Sequence[str]
+type Source = Folders | Tables
 
 
 def open_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
@@ -80,30 +80,8 @@ def open_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
     return Tables(**opened)
 
 
-def open_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
-    """The table's files as a stream with the declared columns, checked as by `open_tables`."""
-    table = name.partition(".")[0]
-    try:
-        _check({table: read_parquet(spark, f"{data_dir}/{table}.parquet")}, [name])
-    except AnalysisException as error:
-        # A folder that still awaits its first file has nothing to check.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-    options = {
-        "maxBytesPerTrigger": batch_bytes,
-        # By default Spark ignores a file whose timestamp is a week older than the newest one seen.
-        "maxFileAge": "36500d",
-        # Without it, a micro-batch wouldn't find the columns in a partitioned folder's names.
-        "basePath": data_dir,
-    }
-    # As a pattern, the path may name a single file as well as a folder that files arrive in.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
-    stream = spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
-    return stream.select(SCHEMAS[table].names)
-
-
 def locate(
-    spark: SparkSession, folders: str | Sequence[str], table: str, unless: StoredTable | None = None
+    spark: SparkSession, folders: Folders, table: str, unless: StoredTable | None = None
 ) -> StoredTable | str:
     """The stored table, other than `unless`, or else the Parquet path that supplies `table`."""
     for folder in [folders] if isinstance(folders, str) else folders:
@@ -128,7 +106,7 @@ def with_utc_day(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumn(DAY_COLUMNS[table], F.expr(day_of(MOMENTS[table])))
 
 
-def _read(spark: SparkSession, folders: str | Sequence[str], table: str) -> DataFrame:
+def _read(spark: SparkSession, folders: Folders, table: str) -> DataFrame:
     place = locate(spark, folders, table)
     return read_parquet(spark, place) if isinstance(place, str) else place.read().drop(INPUT)
 

@@ -10,13 +10,14 @@ from brandledger.operators import inventory
 from brandledger.plans.loads import keyed_table
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.keyed_state import KeyedState
-from brandledger.sources.tables import open_stream
+from brandledger.sources.streams import open_stream
+from brandledger.sources.tables import Folders
 from brandledger.sources.workspace import output_folder
 from brandledger.streaming.runner import catch_up
 
 
 def stream_latest_inventory(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each item's last known owned stock per region, so a late region doesn't vanish.
 
@@ -27,6 +28,7 @@ def stream_latest_inventory(
     table = keyed_table(spark, f"{folder}/latest_inventory", "master_id", settings)
     condense = partial(inventory.last_known_stock, as_of=settings.as_of)
     stock = KeyedState(table, inventory.ITEM_REGION, condense)
-    feed = open_stream(spark, data_dir, "daily_inventories", settings.stream_batch_bytes)
+    batch_bytes = settings.stream_batch_bytes
+    feed = open_stream(spark, source, "daily_inventories", batch_bytes, stock.folder)
     known = catch_up(inventory.owned_amounts(feed), stock, stock.add)
     return condense(known.where(known.snapshot_date <= settings.as_of))

@@ -13,25 +13,26 @@ from brandledger.plans.orders import reported_orders, reported_sellers
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.keyed_state import KeyedState
 from brandledger.sources.stored_table import StoredTable
-from brandledger.sources.tables import SELLER_CATALOG, open_stream, open_tables
+from brandledger.sources.streams import open_stream
+from brandledger.sources.tables import SELLER_CATALOG, Folders, open_tables
 from brandledger.sources.workspace import concurrently, materialize, output_folder
 from brandledger.streaming.runner import catch_up
 
 
 def stream_daily_cancellations(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the cancellations report current from headers and lines, whichever arrives first.
 
     Both are logged by range of order id. A header and a line are added to the report in the batch
     that brings the later of the two: new headers meet all lines, and older headers the new lines.
     """
-    weights = materialize(reported_sellers(open_tables(spark, data_dir, *SELLER_CATALOG), settings))
+    weights = materialize(reported_sellers(open_tables(spark, source, *SELLER_CATALOG), settings))
     folder = output_folder(spark, output_dir)
     totals = loads.merged_table(spark, f"{folder}/cancellations", "order_date_pst", settings)
     report = KeyedState(totals, orders.STATUS_REPORT_KEY, orders.add_up_status_totals)
-    headers = reported_orders(_feed(spark, data_dir, "order_headers", settings), settings)
-    lines = orders.restore_ordered_values(_feed(spark, data_dir, "order_items", settings))
+    headers = reported_orders(_feed(spark, source, "order_headers", settings, totals), settings)
+    lines = orders.restore_ordered_values(_feed(spark, source, "order_items", settings, totals))
 
     def earlier(log: StoredTable, partners: DataFrame, batch: int) -> DataFrame:
         logged = log.read(log.periods_of(partners)).where(f"batch < {batch}")
@@ -66,7 +67,7 @@ def stream_daily_cancellations(
 
 
 def stream_deduplicate_order_items(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a table with each order line once, however often and late the feed delivers it again.
 
@@ -85,11 +86,11 @@ def stream_deduplicate_order_items(
             new = new.join(seen, is_copy, "left_anti")
         table.append(new, batch)
 
-    return catch_up(_feed(spark, data_dir, "order_items", settings), table, add_lines)
+    return catch_up(_feed(spark, source, "order_items", settings, table), table, add_lines)
 
 
 def stream_open_order_backlog(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Track how many orders wait for shipment per channel and purchase day, as states change.
 
@@ -112,9 +113,11 @@ def stream_open_order_backlog(
         counts.add(orders.backlog_changes(before, after, settings.time_zone), batch)
         states.add(arrived, batch)
 
-    feed = _feed(spark, data_dir, "order_headers.updated_at", settings)
+    feed = _feed(spark, source, "order_headers.updated_at", settings, table)
     return orders.open_order_backlog(catch_up(feed, counts, add_states))
 
 
-def _feed(spark: SparkSession, data_dir: str, name: str, settings: Settings) -> DataFrame:
-    return open_stream(spark, data_dir, name, settings.stream_batch_bytes)
+def _feed(
+    spark: SparkSession, source: Folders, name: str, settings: Settings, result: StoredTable
+) -> DataFrame:
+    return open_stream(spark, source, name, settings.stream_batch_bytes, result.folder)

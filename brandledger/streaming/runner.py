@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.sources.keyed_state import KeyedState
 from brandledger.sources.stored_table import StoredTable
+from brandledger.sources.streams import PROGRESS
 
 NO_FILES_YET = -1
 SMALL_STATE_PARTITIONS = 8
@@ -37,7 +38,7 @@ def catch_up(
     """
     query = (
         stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{result.folder}/progress")
+        .option("checkpointLocation", f"{result.folder}/{PROGRESS}")
         .outputMode("update")
         .trigger(availableNow=True)
         .start()

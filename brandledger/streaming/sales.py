@@ -14,7 +14,8 @@ from brandledger.plans.sell_through import home_sales_since
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.keyed_state import KeyedState
 from brandledger.sources.stored_table import StoredTable
-from brandledger.sources.tables import BRAND_CATALOG, MANAGED_CATALOG, open_stream, open_tables
+from brandledger.sources.streams import open_stream
+from brandledger.sources.tables import BRAND_CATALOG, MANAGED_CATALOG, Folders, open_tables
 from brandledger.sources.workspace import materialize, output_folder
 from brandledger.streaming.runner import catch_up, small_state_session
 
@@ -23,10 +24,10 @@ SALE_AMOUNTS = ["order_date", "listing_id", "converted_revenue", "quantity"]
 
 
 def stream_sell_through(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the daily sell-through since the start day current as sales arrive."""
-    tables = open_tables(spark, data_dir, *MANAGED_CATALOG)
+    tables = open_tables(spark, source, *MANAGED_CATALOG)
     weights = materialize(catalog.sell_through_weights(tables, settings.marketplace_group))
     folder = output_folder(spark, output_dir)
     report = merged_table(spark, f"{folder}/sell_through", "order_date", settings)
@@ -35,15 +36,15 @@ def stream_sell_through(
         daily = sales.daily_brand_sales(rows, weights, "inner")
         report.merge(daily, sales.add_up_daily_sales, batch)
 
-    feed = home_sales_since(_feed(spark, data_dir, settings), settings)
+    feed = home_sales_since(_feed(spark, source, settings, report), settings)
     return catch_up(feed.select(SALE_AMOUNTS), report, add_sales)
 
 
 def stream_rolling_run_rate(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each brand's run rate current for every window of trailing weeks, past and running."""
-    tables = open_tables(spark, data_dir, *BRAND_CATALOG)
+    tables = open_tables(spark, source, *BRAND_CATALOG)
     weights = materialize(inputs.brand_weights(tables, settings))
     folder = output_folder(spark, output_dir)
     windows = merged_table(spark, f"{folder}/rolling_run_rate", "window_start", settings)
@@ -54,13 +55,13 @@ def stream_rolling_run_rate(
         changes = arrivals.rolling_windows(weekly, weeks)
         windows.merge(changes, lambda both: arrivals.add_up_windows(both, weeks), batch)
 
-    feed = sales.in_countries(_feed(spark, data_dir, settings), settings.countries)
+    feed = sales.in_countries(_feed(spark, source, settings, windows), settings.countries)
     return catch_up(feed.select(SALE_AMOUNTS), windows, add_sales).drop("revenue", "units")
 
 
 def stream_selling_spells(
     spark: SparkSession,
-    data_dir: str,
+    source: Folders,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     *,
@@ -70,12 +71,12 @@ def stream_selling_spells(
     folder = output_folder(spark, output_dir)
     table = keyed_table(spark, f"{folder}/selling_spells", "listing_id", settings)
     spells = KeyedState(table, ["listing_id"], partial(arrivals.merge_spells, gap_days=gap_days))
-    feed = arrivals.single_sale_spells(_feed(spark, data_dir, settings))
+    feed = arrivals.single_sale_spells(_feed(spark, source, settings, table))
     return catch_up(feed, spells, spells.add)
 
 
 def stream_late_sales(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Watch how much of each day's sales arrives after its report; keeps those in `late_sales`.
 
@@ -83,8 +84,8 @@ def stream_late_sales(
     in Spark's own state store. The late rows go to a Parquet folder through Spark's file sink.
     """
     folder, timed = output_folder(spark, output_dir), "hourly_sales.loaded_at"
-    lateness = arrivals.lateness(_feed(small_state_session(spark), data_dir, settings, timed))
     totals = StoredTable(spark, f"{folder}/sales_lateness")
+    lateness = arrivals.lateness(_feed(small_state_session(spark), source, settings, totals, timed))
 
     def latest_totals(both: DataFrame) -> DataFrame:
         newest = named(newest="max_by(struct(*), row_count)")
@@ -96,7 +97,7 @@ def stream_late_sales(
         totals.merge(changed, latest_totals)
 
     side_table = (
-        _feed(spark, data_dir, settings)
+        _feed(spark, source, settings, totals)
         .where(arrivals.IS_LATE)
         .writeStream.option("checkpointLocation", f"{folder}/late_sales/_progress")
         .trigger(availableNow=True)
@@ -111,6 +112,10 @@ def stream_late_sales(
 
 
 def _feed(
-    spark: SparkSession, data_dir: str, settings: Settings, name: str = "hourly_sales"
+    spark: SparkSession,
+    source: Folders,
+    settings: Settings,
+    result: StoredTable,
+    name: str = "hourly_sales",
 ) -> DataFrame:
-    return open_stream(spark, data_dir, name, settings.stream_batch_bytes)
+    return open_stream(spark, source, name, settings.stream_batch_bytes, result.folder)

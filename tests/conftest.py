@@ -97,9 +97,9 @@ def cut_power(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """Make the next commit to a table fail, just before or just after it takes effect."""
     commit = StoredTable._commit
 
-    def arm(folder_part: str = "", *, after_commit: bool) -> None:
+    def arm(folder_part: str = "", *, after_commit: bool, unless: str | None = None) -> None:
         def interrupted(table: StoredTable, *arguments: object) -> None:
-            is_hit = folder_part in table.folder
+            is_hit = folder_part in table.folder and not (unless and unless in table.folder)
             if after_commit or not is_hit:
                 commit(table, *arguments)
             if is_hit:

@@ -14,7 +14,8 @@ from brandledger.jobs import JOBS
 from brandledger.sources.lookups import combine_scenarios, resolve_lookups
 from brandledger.sources.parquet import read_parquet
 from brandledger.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SchemaError
-from brandledger.sources.tables import Tables, open_stream, open_tables
+from brandledger.sources.streams import open_stream
+from brandledger.sources.tables import Tables, open_tables
 from brandledger.sources.workspace import shared_folder
 from tests.support import frame, make_table, plan_line, rows_of, sample_data, write_tables
 
@@ -61,11 +62,11 @@ def test_an_optional_column_is_demanded_only_by_jobs_that_read_it(spark, job, co
 
 def test_a_stream_refuses_a_missing_or_misshapen_feed(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        open_stream(spark, str(tmp_path), "hourly_sales", 1)
+        open_stream(spark, str(tmp_path), "hourly_sales", 1, str(tmp_path / "result"))
     sales = make_table("hourly_sales", []).drop_columns("quantity")
     pq.write_table(sales, tmp_path / "hourly_sales.parquet")
     with pytest.raises(SchemaError, match="hourly_sales.quantity is missing"):
-        open_stream(spark, str(tmp_path), "hourly_sales", 1)
+        open_stream(spark, str(tmp_path), "hourly_sales", 1, str(tmp_path / "result"))
 
 
 def test_a_table_may_be_a_partitioned_folder_with_extra_columns(spark, tmp_path):
