@@ -17,7 +17,10 @@ from brandledger.streaming.runner import catch_up
 
 
 def stream_latest_inventory(
-    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Folders,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each item's last known owned stock per region, so a late region doesn't vanish.
 

@@ -20,7 +20,10 @@ from brandledger.streaming.runner import catch_up
 
 
 def stream_daily_cancellations(
-    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Folders,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the cancellations report current from headers and lines, whichever arrives first.
 
@@ -67,7 +70,10 @@ def stream_daily_cancellations(
 
 
 def stream_deduplicate_order_items(
-    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Folders,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep a table with each order line once, however often and late the feed delivers it again.
 
@@ -90,7 +96,10 @@ def stream_deduplicate_order_items(
 
 
 def stream_open_order_backlog(
-    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Folders,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Track how many orders wait for shipment per channel and purchase day, as states change.
 

@@ -24,7 +24,10 @@ SALE_AMOUNTS = ["order_date", "listing_id", "converted_revenue", "quantity"]
 
 
 def stream_sell_through(
-    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Folders,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the daily sell-through since the start day current as sales arrive."""
     tables = open_tables(spark, source, *MANAGED_CATALOG)
@@ -41,7 +44,10 @@ def stream_sell_through(
 
 
 def stream_rolling_run_rate(
-    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Folders,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each brand's run rate current for every window of trailing weeks, past and running."""
     tables = open_tables(spark, source, *BRAND_CATALOG)
@@ -76,7 +82,10 @@ def stream_selling_spells(
 
 
 def stream_late_sales(
-    spark: SparkSession, source: Folders, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Folders,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Watch how much of each day's sales arrives after its report; keeps those in `late_sales`.
 
