@@ -8,7 +8,7 @@ block loses the credit of lying in the article.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import replace
 from enum import IntEnum
@@ -52,9 +52,14 @@ TRAILER_TITLES = (
 # A thread is this many like siblings, each opening with a short byline, beside some other text.
 POST_TAGS = frozenset("div li section".split())
 MIN_POSTS, MAX_BYLINE_LENGTH, MIN_OTHER_TEXT = 3, 60, 200
+# Running text is longer than a label or a byline, and a headline is few blocks from its article.
+MIN_PARAGRAPH, LEAD_IN_BLOCKS = 120, 3
 _TRAILER_TITLE = re.compile(rf"(?:{'|'.join(TRAILER_TITLES)})[\d\W]*", re.IGNORECASE)
-# Classes such as "has-sidebar" and "tag-cookies" describe an element without saying what it is.
-_DESCRIPTIVE = re.compile(r"(?:(?<![^\s_-])(?:has|no|with|without)|(?<!\S)(?:tag|category))[_-]\S*")
+# Classes such as "has-sidebar" and "ads-enabled" describe an element without saying what it is.
+_DESCRIPTIVE = re.compile(
+    r"(?:(?<![^\s_-])(?:has|no|with|without)|(?<!\S)(?:tag|category))[_-]\S*"
+    r"|(?<!\S)\S+[_-](?:enabled|disabled|open|closed)(?!\S)"
+)
 _DATE = re.compile(r"\d+[./-]\d+[./-]\d+|\d:\d\d|\d,? \w* ?\d{4}|\d \w+ ago")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -111,17 +116,20 @@ class Layout:
         self._text = self._summed_upwards(self._own_text)
         self._mains = self._summed_upwards([e.tag == "main" for e in page.elements])
         self._articles = self._summed_upwards([e.tag == "article" for e in page.elements])
+        self._paragraphs = self._summed_upwards([n >= MIN_PARAGRAPH for n in self._own_text])
         self._ranks = self._best_heading_ranks()
-        firsts = [number for number, element in enumerate(page.elements) if element.tag == "h1"]
-        self._only_h1 = firsts[0] if len(firsts) == 1 else None
         self._claims = [self._claim(number) for number in range(len(page.elements))]
         self.settings = self._find_settings()
         texts = zip(self.settings, self._own_text)
         self._best = max((s.region for s, text in texts if text and s.credit > 0.5), default=0)
+        self._title = self._find_outer_title()
         if self._best < Region.ARTICLE:
             self._mark_threads()
         self.headlines = self._find_headlines()
         self.in_core = self._find_core()
+        if title := self._title_before(self.in_core):
+            self.headlines.add(title)
+            self.in_core[title] = True
 
     @property
     def marks_article(self) -> bool:
@@ -182,15 +190,18 @@ class Layout:
         with_prose = {element.parent for element, text in sizes if text >= MIN_OTHER_TEXT}
         for number, element in enumerate(self._elements[1:], 1):
             claim = _furniture([minor[number]]) if number in minor else self._claims[number]
-            if claim.hints and self._wraps_story(number, story_so_far):
+            in_article = settings[element.parent].region == Region.ARTICLE
+            only_heads = in_article and claim.is_at_most_header and self._paragraphs[number] < 2
+            if claim.hints and not only_heads and self._wraps_story(number, story_so_far):
                 claim = Setting(claim.region)
             setting = claim.within(settings[element.parent])
-            # The header of some content holds its headings, which don't share its hints.
+            # The header of some content holds its headings and lead, which don't share its hints.
             around, outer = for_headings[element.parent], self._elements[element.parent].tag
             is_content = around.region or (element.parent in with_prose and outer not in PAGE_TAGS)
             is_own_header = is_content and claim.is_at_most_header
             for_headings.append((Setting(claim.region) if is_own_header else claim).within(around))
-            settings.append(for_headings[-1] if element.tag in HEADINGS else setting)
+            is_lead = around.region == Region.ARTICLE and self._own_text[number] >= MIN_PARAGRAPH
+            settings.append(for_headings[-1] if element.tag in HEADINGS or is_lead else setting)
             if self._own_text[number] and not setting.hints:
                 story_so_far += MIN_OTHER_TEXT if setting.region else self._own_text[number]
         return settings
@@ -211,7 +222,8 @@ class Layout:
         if self._mains[number] or (rank == 1 and has_most_text):
             return True
         could_be = has_most_text or self._articles[number] == self._articles[0] > 0
-        return could_be and rank < NO_HEADING and other_story < MIN_OTHER_TEXT
+        is_form_of_prose = self._elements[number].tag == "form" and self._paragraphs[number] > 1
+        return could_be and (rank < NO_HEADING or is_form_of_prose) and other_story < MIN_OTHER_TEXT
 
     def _find_trailers(self) -> set[int]:
         """A heading such as "3 comments" and its later siblings, unless the article goes on there.
@@ -269,8 +281,38 @@ class Layout:
         return self._elements[block.element].tag
 
     def _is_outside(self, number: int) -> bool:
-        """Whether another part is marked more plainly. A page's only headline may lie anywhere."""
-        return self.settings[number].region < self._best and number != self._only_h1
+        """Whether another part is marked more plainly, and this is not that part's title."""
+        return self.settings[number].region < self._best and number != self._title
+
+    def _find_outer_title(self) -> int | None:
+        """The heading that belongs to the marked content wherever it lies.
+
+        That is the page's only first-rank heading, unless it heads the site and the content has a
+        title of its own. Failing that, it is the title just before the content.
+        """
+        is_marked = [s.region == self._best and s.credit > 0.5 for s in self.settings]
+        lead_in, is_titled = self._lead_in(is_marked)
+        firsts = [number for number, element in enumerate(self._elements) if element.tag == "h1"]
+        if len(firsts) == 1:
+            is_in_header = self.settings[self._elements[firsts[0]].parent].hints
+            heads_site = is_in_header and is_titled and firsts[0] not in lead_in
+            if self.settings[firsts[0]].credit and not heads_site:
+                return firsts[0]
+        return self._title_before(is_marked)
+
+    def _lead_in(self, is_part: list[bool]) -> tuple[list[int], bool]:
+        """The elements of the few blocks before a part, and whether the part opens with a title."""
+        shown = [block.element for block in self._blocks]
+        start = next((place for place, number in enumerate(shown) if is_part[number]), 0)
+        is_titled = bool(shown) and self._tag(self._blocks[start]) in HEADINGS
+        return shown[max(start - LEAD_IN_BLOCKS, 0) : start], is_titled
+
+    def _title_before(self, is_part: list[bool]) -> int | None:
+        """For a part without a title, the highest heading outside furniture that leads in to it."""
+        lead_in, is_titled = self._lead_in(is_part)
+        plain = (n for n in reversed(lead_in) if not (is_titled or self.settings[n].hints))
+        headings = (number for number in plain if self._elements[number].tag in HEADINGS)
+        return min(headings, key=self._ranks.__getitem__, default=None)
 
     def _find_headlines(self) -> set[int]:
         """Every first-rank heading, and the first heading of the marked content."""
@@ -279,12 +321,12 @@ class Layout:
         return {*islice(own, bool(self._best)), *(n for n in headings if self._ranks[n] == 1)}
 
     def _find_core(self) -> list[bool]:
-        density = [0.0] * len(self._elements)
+        density, holders = [0.0] * len(self._elements), self._find_holders()
         for number, text in enumerate(self._own_text):
             if text:
                 credit = text * self.settings[number].credit
                 credit /= 20 if self._is_outside(number) else 1
-                parent = self._elements[number].parent
+                parent = holders[number]
                 density[parent] += credit
                 density[self._elements[parent].parent] += credit / 2 * bool(parent)
         for number in islice((n for n in sorted(self.headlines) if self.settings[n].credit), 1):
@@ -296,6 +338,18 @@ class Layout:
             in_core.append(number == core or (number > core and in_core[element.parent]))
         return in_core
 
+    def _find_holders(self) -> list[int]:
+        """Each element's parent, or what holds a series of paragraphs in separate wrappers."""
+        outermost = [0]
+        for number, element in enumerate(self._elements[1:], 1):
+            is_alone = element.parent and self._text[element.parent] == self._text[number]
+            is_alone = is_alone and self._openings.get(element.parent) is self._openings.get(number)
+            outermost.append(outermost[element.parent] if is_alone else number)
+        around = [self._elements[wrapper].parent for wrapper in outermost]
+        held = Counter(n for n, text in zip(around, self._own_text) if text >= MIN_PARAGRAPH)
+        series = {n for n in held if n and held[n] > 1 and self._elements[n].tag not in PAGE_TAGS}
+        return [n if n in series else element.parent for n, element in zip(around, self._elements)]
+
 
 def _votes(element: Element) -> Setting:
     """What an element's tag and names say of it."""

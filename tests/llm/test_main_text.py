@@ -70,6 +70,20 @@ LAYOUTS = {
         <div class=share-buttons>Share: <a href=/>Mail</a></div>
         <div class=related-posts><h3>Keep reading</h3>{LINKS}</div></article>""",
     "comments without h1": f"<div><h2>Title</h2>{BODY}<h3>2 comments</h3><p>{CHATTER}</div>",
+    "class of a state": f"<article><h2>Title</h2><div class=ads-enabled>{BODY}</div></article>",
+    "title above a plain body": f"<nav>{LINKS}</nav><div><h2>Title</h2><div>{BODY}</div></div>",
+    "title above a marked body": f"""<header><h1>Site</h1></header><main><h2>Title</h2>
+        <div class=entry-content>{BODY}</div></main>""",
+    "two first-rank headings": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav>
+        <div><h1>Title</h1><div class=entry-content>{BODY}</div></div>""",
+    "site name in the main column": f"""<div id=main><div id=header><h1>Site</h1></div>
+        <nav>{LINKS}</nav><article><h2>Title</h2>{BODY}</article></div>""",
+    "wrapped paragraphs": f"""{LINKS}<div><h1>Title</h1><div><div><p>{FIRST}</div></div>
+        <div><div><p>Yes</div></div><div><ul><li>one<li>two</ul></div><div><div><p>{SECOND}""",
+    "lead in the header": f"""<article><header><h1>Title</h1><p>{FIRST}<p>By someone</header>
+        <p>Yes<ul><li>one<li>two</ul><p>{SECOND}</article>""",
+    "form without a heading": f"""<form><div id=menu>{LINKS}</div><div><p><b>Title</b>{BODY}</div>
+        <footer>Imprint</footer></form>""",
 }
 # Parts of an article whose names might be taken for those of furniture, and their blocks.
 HARMLESS_PARTS = {
@@ -161,6 +175,7 @@ def test_odd_pages_have_defined_results(spark):
         (None, ""),
         ("", ""),
         (f"<nav>{LINKS}</nav><article></article><footer>{CHATTER}</footer>", ""),
+        (f"<nav>{LINKS}</nav><form><p>{CHATTER}<input></form>", ""),
         (FIRST, FIRST),
         (FIRST, FIRST),
         ("<article>🙂", "🙂"),
