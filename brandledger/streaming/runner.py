@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from brandledger.sources.keyed_state import KeyedState
@@ -22,7 +23,12 @@ def small_state_session(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        try:
+            session.conf.set(key, value)
+        except AnalysisException as error:
+            # A reused session may list settings that came too late to have any effect.
+            if not str(error.getCondition()).startswith("CANNOT_MODIFY"):
+                raise
     session.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
     return session
 
