@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from brandledger.functions.amounts import money, ratio, total
 from brandledger.functions.dates import day_of
 from brandledger.functions.expressions import literal, named
+from brandledger.operators.sales import SALES
 
 DELAY_DAYS = f"datediff({day_of('loaded_at')}, {day_of('order_date')})"
 # A row that arrives the next day is still in time for that day's report.
@@ -37,22 +38,21 @@ def lateness(sales: DataFrame) -> DataFrame:
     )
 
 
-def rolling_windows(weekly: DataFrame, weeks: int) -> DataFrame:
-    """Totals and run rates of every window of `weeks` weeks that holds one of these weeks."""
+def rolling_windows(tallies: DataFrame, weeks: int) -> DataFrame:
+    """Each brand's windows of `weeks` weeks that hold any of these weekly `SALES` tallies."""
+    weekly = SALES.net(tallies, "catalog_brand", "week_start_date")
     earliest = f"date_sub(week_start_date, {7 * (weeks - 1)})"
     starts = f"sequence({earliest}, week_start_date, INTERVAL 1 week)"
     return add_up_windows(weekly.selectExpr("*", f"explode({starts}) AS window_start"), weeks)
 
 
 def add_up_windows(parts: DataFrame, weeks: int) -> DataFrame:
-    """Combine partial windows. The exact totals are kept, so that rates never drift."""
-    figures = named(
-        revenue=total("revenue"),
-        units=total("units"),
-        rev_run_rate=ratio(total("revenue"), weeks),
-        units_run_rate=ratio(total("units"), weeks),
+    """Combine partial windows. The exact tallies are kept, so that the run rates never drift."""
+    rates = named(
+        rev_run_rate=ratio("zeroifnull(converted_revenue)", weeks),
+        units_run_rate=ratio("zeroifnull(quantity_sold)", weeks),
     )
-    return parts.groupBy("catalog_brand", "window_start").agg(*figures)
+    return SALES.net(parts, "catalog_brand", "window_start").select("*", *rates)
 
 
 def single_sale_spells(sales: DataFrame) -> DataFrame:

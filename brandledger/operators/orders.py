@@ -40,6 +40,13 @@ STATUS_REPORT_KEY = ("order_date_pst", "partner_brand", "status")
 # Open orders are counted by their time of purchase, so that the oldest one can be taken out again.
 BACKLOG_KEY = ("channel", "order_date_pst", "open_since")
 ORDER_COUNT = Tally()
+ORDERED = Tally(
+    {
+        "tot_quantity": "ordered_quantity",
+        "tot_item_price": money("ordered_price"),
+        "tot_promo_discount": money("promo_discount"),
+    }
+)
 
 
 def localize_orders(headers: DataFrame, zone: str, start: date | None = None) -> DataFrame:
@@ -157,23 +164,23 @@ def order_status_rollup(order_lines: DataFrame, weights: DataFrame) -> DataFrame
         *named(**{name: f"sum({name})" for name in ORDERED_VALUES})
     )
     weighted = named(
-        tot_quantity="ordered_quantity * matches",
-        tot_item_price="ordered_price * matches",
-        tot_promo_discount="promo_discount * matches",
+        tot_quantity="sum(ordered_quantity * matches)",
+        tot_item_price=money("sum(ordered_price * matches)"),
+        tot_promo_discount=money("sum(promo_discount * matches)"),
     )
     joined = per_listing.join(weights, "seller_listing_id")
-    return add_up_status_totals(joined.select(*STATUS_REPORT_KEY, *weighted))
+    return _with_gross_revenue(joined.groupBy(*STATUS_REPORT_KEY).agg(*weighted))
 
 
-def add_up_status_totals(parts: DataFrame) -> DataFrame:
-    """Combine partial status totals. Prices are net of promotions, so gross adds these back."""
-    sums = named(
-        tot_quantity="sum(tot_quantity)",
-        tot_item_price=money("sum(tot_item_price)"),
-        tot_promo_discount=money("sum(tot_promo_discount)"),
-        total_gross_revenue=money("sum(tot_item_price) + sum(tot_promo_discount)"),
-    )
-    return parts.groupBy(*STATUS_REPORT_KEY).agg(*sums)
+def add_up_status_totals(tallies: DataFrame) -> DataFrame:
+    """Signed `ORDERED` tallies as one row per local day, brand and status, unless they cancel."""
+    return _with_gross_revenue(ORDERED.net(tallies, *STATUS_REPORT_KEY))
+
+
+def _with_gross_revenue(totals: DataFrame) -> DataFrame:
+    """Prices are net of promotions, so gross revenue adds these back."""
+    gross = named(total_gross_revenue=money("tot_item_price + tot_promo_discount"))
+    return totals.select("*", *gross)
 
 
 def scope_audit(

@@ -17,11 +17,14 @@ from brandledger.functions.expressions import named, one_of
 from brandledger.functions.periods import Period, ReportingCalendar
 from brandledger.operators.grouping import stack
 from brandledger.operators.joins import left_join_crowded
+from brandledger.operators.tallies import Tally
 from brandledger.operators.timespans import during
 
 # A sale counts once per catalog match, and once if its listing is unknown.
 WEIGHTED_REVENUE = "revenue * coalesce(matches, 1)"
 WEIGHTED_UNITS = "units * coalesce(matches, 1)"
+SALES = Tally({"converted_revenue": money("converted_revenue"), "quantity_sold": "quantity"})
+DAY_BRAND = ("order_date", "catalog_brand")
 
 
 def in_countries(sales: DataFrame, countries: Sequence[str]) -> DataFrame:
@@ -87,10 +90,9 @@ def daily_brand_sales(
     return daily.withColumnsRenamed({"revenue": "converted_revenue", "units": "quantity_sold"})
 
 
-def add_up_daily_sales(parts: DataFrame) -> DataFrame:
-    """Combine several `daily_brand_sales` tables into one."""
-    sums = named(converted_revenue="sum(converted_revenue)", quantity_sold="sum(quantity_sold)")
-    return parts.groupBy("order_date", "catalog_brand").agg(*sums)
+def add_up_daily_sales(tallies: DataFrame) -> DataFrame:
+    """Signed `SALES` tallies as one row per day and brand, unless they cancel."""
+    return SALES.net(tallies, *DAY_BRAND)
 
 
 def compare_daily_sales(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -9,26 +9,20 @@ Neither reads a sale that was taken in before, and each takes effect in one comm
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from brandledger.functions.amounts import money
 from brandledger.functions.dates import day_of, month_of
 from brandledger.functions.expressions import literal, named
 from brandledger.operators import sales
-from brandledger.operators.grouping import among, stack
-from brandledger.operators.tallies import Tally
+from brandledger.operators.sales import DAY_BRAND, SALES
 from brandledger.plans import inputs
 from brandledger.plans.loads import merged_table
 from brandledger.settings import DEFAULTS, Settings
 from brandledger.sources.deliveries import Delivery, Intake
+from brandledger.sources.editions import Editions
 from brandledger.sources.journal import Journal
 from brandledger.sources.schemas import with_optional_columns
-from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import BRAND_CATALOG, INPUT, Source, Tables, open_tables
-from brandledger.sources.workspace import output_folder, write_out
-
-SALES = Tally({"converted_revenue": money("converted_revenue"), "quantity_sold": "quantity"})
-DAY_BRAND = ("order_date", "catalog_brand")
+from brandledger.sources.workspace import output_folder
 
 
 class BrandHistory:
@@ -38,23 +32,15 @@ class BrandHistory:
         self.settings = settings
         self.table = merged_table(spark, f"{folder}/daily_brand_sales", "order_date", settings)
         self.journal = Journal(spark, f"{self.table.folder}/journal", SALES)
-        self._catalogs = StoredTable(spark, f"{self.table.folder}/catalogs", "edition")
+        countries = sorted(settings.countries)
+        self._catalog = Editions(self.table, SALES, "listing_id", "left", countries=countries)
 
     def adopt(self, weights: DataFrame) -> None:
         """Let these brand weights of the listings hold for all history."""
-        edition, scope = self._catalogs.version().number, f"in {sorted(self.settings.countries)}"
-        if not edition:
-            self._catalogs.append(weights.withColumn("edition", F.lit(1)), scope)
-            return
-        if not self._catalogs.holds(scope):
-            raise ValueError(f"{self.table.folder} has other countries' sales than those {scope}")
         self._restate()
         self.catch_up()
-        if not _moved_listings(self._weights(edition), weights := write_out(weights)).isEmpty():
-            # Its name marks an edition that has stored rows to restate.
-            name = f"catalog {edition + 1}" if self.table.exists() else None
-            self._catalogs.append(weights.withColumn("edition", F.lit(edition + 1)), name)
-            self._restate()
+        self._catalog.enter(weights)
+        self._restate()
 
     def add(self, delivery: Delivery) -> None:
         """Take in a delivery of sales, in place of any inputs that it supersedes."""
@@ -67,11 +53,10 @@ class BrandHistory:
 
     def catch_up(self) -> None:
         """Merge the journal's new entries, each into the periods that it changes."""
-        edition = self._catalogs.version().number
         for number, entry in self.journal.unread_by(self.table):
-            self.table.merge(_by_day(self._by_brand(entry, edition)), _combined, number)
+            self.table.merge(_by_day(self._catalog.weighted(entry)), _combined, number)
         if self.journal.table.exists() and not self.table.exists():
-            self.table.replace(_by_day(self._by_brand(self.journal.table.read(), edition)))
+            self.table.replace(_by_day(self._catalog.weighted(self.journal.table.read())))
 
     def read(self) -> DataFrame:
         """The sums per day and brand, with the highest load batch that has a sale in each."""
@@ -80,21 +65,9 @@ class BrandHistory:
 
     def _restate(self) -> None:
         """Move the sales of the listings that the latest catalog changed, unless that is done."""
-        edition = self._catalogs.version().number
-        if not self._catalogs.holds(name := f"catalog {edition}") or self.table.holds(name):
-            return
-        moved = write_out(_moved_listings(self._weights(edition - 1), self._weights(edition)))
-        sold = write_out(among(self.journal.table.read(), moved, "listing_id").drop(INPUT))
-        as_before = SALES.times(self._by_brand(sold, edition - 1), "-1")
-        changes = _by_day(stack(as_before, self._by_brand(sold, edition)))
-        self.table.merge(changes, _combined, name)
-
-    def _weights(self, edition: int) -> DataFrame:
-        return self._catalogs.read([str(edition)]).drop("edition")
-
-    def _by_brand(self, shares: DataFrame, edition: int) -> DataFrame:
-        branded = shares.join(self._weights(edition), "listing_id", "left")
-        return SALES.times(branded, "coalesce(matches, 1)")
+        if batch := self._catalog.unapplied():
+            moves = self._catalog.moves(self.journal.table.read().drop(INPUT))
+            self.table.merge(_by_day(moves), _combined, batch)
 
     def _batch(self, month: str) -> str:
         second, third = (literal(self.settings.calendar.month(n).first) for n in (-1, 0))
@@ -151,12 +124,6 @@ def restate_brand_history(
     return sales.compare_daily_sales(before, history.read())
 
 
-def _moved_listings(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = stack(new, old.withColumn("matches", -F.col("matches")))
-    changes = both.groupBy("listing_id", "catalog_brand").agg(*named(change="sum(matches)"))
-    return changes.where("change <> 0").select("listing_id")
-
-
 def _by_day(tallies: DataFrame) -> DataFrame:
     """One row per day and brand. Its `loads` keep the months of loading apart."""
     loads = f"sort_array(collect_list(struct(loaded_in, {', '.join(SALES.measures)})))"

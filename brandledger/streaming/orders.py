@@ -11,12 +11,13 @@ from brandledger.operators.grouping import among, near_keys, stack
 from brandledger.plans import loads
 from brandledger.plans.orders import reported_orders, reported_sellers
 from brandledger.settings import DEFAULTS, Settings
+from brandledger.sources.editions import Editions
 from brandledger.sources.keyed_state import KeyedState
 from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.streams import open_stream
 from brandledger.sources.tables import SELLER_CATALOG, Folders, open_tables
 from brandledger.sources.workspace import concurrently, materialize, output_folder
-from brandledger.streaming.runner import catch_up
+from brandledger.streaming.runner import catch_up, following_catalog
 
 
 def stream_daily_cancellations(
@@ -29,11 +30,16 @@ def stream_daily_cancellations(
 
     Both are logged by range of order id. A header and a line are added to the report in the batch
     that brings the later of the two: new headers meet all lines, and older headers the new lines.
+
+    A changed catalog or list of excluded brands restates the earlier days first. Another channel,
+    time zone or start day is refused, since those orders were never kept.
     """
-    weights = materialize(reported_sellers(open_tables(spark, source, *SELLER_CATALOG), settings))
+    weights = reported_sellers(open_tables(spark, source, *SELLER_CATALOG), settings)
     folder = output_folder(spark, output_dir)
     totals = loads.merged_table(spark, f"{folder}/cancellations", "order_date_pst", settings)
     report = KeyedState(totals, orders.STATUS_REPORT_KEY, orders.add_up_status_totals)
+    scope = {name: getattr(settings, name) for name in ("channel", "time_zone", "start_day")}
+    editions = Editions(totals, orders.ORDERED, "seller_listing_id", "inner", **scope)
     headers = reported_orders(_feed(spark, source, "order_headers", settings, totals), settings)
     lines = orders.restore_ordered_values(_feed(spark, source, "order_items", settings, totals))
 
@@ -41,7 +47,7 @@ def stream_daily_cancellations(
         logged = log.read(log.periods_of(partners)).where(f"batch < {batch}")
         return near_keys(logged.drop("batch"), partners, "order_id")
 
-    def add_arrivals(rows: DataFrame, batch: int) -> None:
+    def tally_arrivals(rows: DataFrame, batch: int) -> DataFrame:
         rows = materialize(rows)
         header_log, line_log = (
             loads.table_by_order(f"{folder}/{name}", rows, "order_id", settings)
@@ -61,12 +67,14 @@ def stream_daily_cancellations(
                 new_headers.join(earlier(line_log, new_headers, batch), "order_id"),
                 new_lines.join(earlier(header_log, new_lines, batch), "order_id"),
             )
-        report.add(orders.order_status_rollup(completed, weights), batch)
+        return orders.ORDERED.of(completed, "seller_listing_id", "order_date_pst", "status")
 
     both = stack(
         headers.selectExpr("true AS is_header", "*"), lines.selectExpr("false AS is_header", "*")
     )
-    return catch_up(both.where("order_id IS NOT NULL"), report, add_arrivals)
+    add_arrivals = following_catalog(editions, weights, tally_arrivals, report.add)
+    days = catch_up(both.where("order_id IS NOT NULL"), report, add_arrivals)
+    return days.select(*orders.STATUS_REPORT_KEY, *orders.ORDERED.amounts, "total_gross_revenue")
 
 
 def stream_deduplicate_order_items(

@@ -6,10 +6,13 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from brandledger.sources.editions import Editions
 from brandledger.sources.keyed_state import KeyedState
-from brandledger.sources.stored_table import StoredTable
+from brandledger.sources.stored_table import Batch, StoredTable
 from brandledger.sources.streams import PROGRESS
+from brandledger.sources.workspace import materialize
 
 NO_FILES_YET = -1
 SMALL_STATE_PARTITIONS = 8
@@ -56,3 +59,34 @@ def catch_up(
     if not result.exists():
         apply_batch(stream.sparkSession.createDataFrame([], stream.schema), NO_FILES_YET)
     return result.read()
+
+
+def following_catalog(
+    catalog: Editions,
+    weights: DataFrame,
+    tally_batch: Callable[[DataFrame, int], DataFrame],
+    add: Callable[[DataFrame, Batch], None],
+) -> Callable[[DataFrame, int], None]:
+    """Restate the catalog's totals by these `weights`, and give the step for further batches.
+
+    `tally_batch` tallies a micro-batch per key of the catalog, and `add` takes such tallies, with
+    their brands, into the totals. The tallies are also logged, so a restatement reads no raw row.
+    """
+    totals = catalog.totals
+    log = StoredTable(totals.spark, f"{totals.folder}/tallies")
+
+    def restate() -> None:
+        if batch := catalog.unapplied():
+            # A batch that is only in the log comes again, and then meets the new weights.
+            add(catalog.moves(log.read().where(f"batch < {totals.version().next_batch}")), batch)
+
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        if not totals.holds(batch):
+            tallies = materialize(tally_batch(rows, batch))
+            log.append(tallies.withColumn("batch", F.lit(batch)), batch)
+            add(catalog.weighted(tallies), batch)
+
+    restate()
+    catalog.enter(weights)
+    restate()
+    return apply_batch

@@ -6,18 +6,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brandledger.functions.dates import day_of
 from brandledger.functions.expressions import named
 from brandledger.operators import arrivals, catalog, sales
+from brandledger.operators.sales import SALES
 from brandledger.plans import inputs
 from brandledger.plans.loads import keyed_table, merged_table
 from brandledger.plans.sell_through import home_sales_since
 from brandledger.settings import DEFAULTS, Settings
+from brandledger.sources.editions import Editions
 from brandledger.sources.keyed_state import KeyedState
-from brandledger.sources.stored_table import StoredTable
+from brandledger.sources.stored_table import Batch, StoredTable
 from brandledger.sources.streams import open_stream
 from brandledger.sources.tables import BRAND_CATALOG, MANAGED_CATALOG, Folders, open_tables
-from brandledger.sources.workspace import materialize, output_folder
-from brandledger.streaming.runner import catch_up, small_state_session
+from brandledger.sources.workspace import output_folder
+from brandledger.streaming.runner import catch_up, following_catalog, small_state_session
 
 # Inside a micro-batch Spark can no longer narrow the scan, so columns are chosen on the stream.
 SALE_AMOUNTS = ["order_date", "listing_id", "converted_revenue", "quantity"]
@@ -29,18 +32,27 @@ def stream_sell_through(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the daily sell-through since the start day current as sales arrive."""
+    """Keep the daily sell-through since the start day current as sales arrive.
+
+    A changed catalog or marketplace group restates the earlier days first. Another home country or
+    start day is refused, since those sales were never kept.
+    """
     tables = open_tables(spark, source, *MANAGED_CATALOG)
-    weights = materialize(catalog.sell_through_weights(tables, settings.marketplace_group))
+    weights = catalog.sell_through_weights(tables, settings.marketplace_group)
     folder = output_folder(spark, output_dir)
     report = merged_table(spark, f"{folder}/sell_through", "order_date", settings)
+    scope = {"home_country": settings.home_country, "start_day": settings.start_day}
+    editions = Editions(report, SALES, "listing_id", "inner", **scope)
+
+    def by_day(rows: DataFrame, _batch: int) -> DataFrame:
+        return SALES.of(rows, "listing_id", *named(order_date=day_of("order_date")))
 
-    def add_sales(rows: DataFrame, batch: int) -> None:
-        daily = sales.daily_brand_sales(rows, weights, "inner")
-        report.merge(daily, sales.add_up_daily_sales, batch)
+    def add(tallies: DataFrame, batch: Batch) -> None:
+        report.merge(sales.add_up_daily_sales(tallies), sales.add_up_daily_sales, batch)
 
-    feed = home_sales_since(_feed(spark, source, settings, report), settings)
-    return catch_up(feed.select(SALE_AMOUNTS), report, add_sales)
+    feed = home_sales_since(_feed(spark, source, settings, report), settings).select(SALE_AMOUNTS)
+    days = catch_up(feed, report, following_catalog(editions, weights, by_day, add))
+    return days.select(*sales.DAY_BRAND, *SALES.amounts)
 
 
 def stream_rolling_run_rate(
@@ -49,20 +61,29 @@ def stream_rolling_run_rate(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep each brand's run rate current for every window of trailing weeks, past and running."""
-    tables = open_tables(spark, source, *BRAND_CATALOG)
-    weights = materialize(inputs.brand_weights(tables, settings))
+    """Keep each brand's run rate current for every window of trailing weeks, past and running.
+
+    A changed catalog or brand rule restates the earlier windows first. Other countries, weeks or
+    window lengths are refused.
+    """
+    weights = inputs.brand_weights(open_tables(spark, source, *BRAND_CATALOG), settings)
     folder = output_folder(spark, output_dir)
     windows = merged_table(spark, f"{folder}/rolling_run_rate", "window_start", settings)
-    weeks = settings.run_rate_weeks
+    weeks, countries = settings.run_rate_weeks, sorted(settings.countries)
+    scope = {"run_rate_weeks": weeks, "week_starts_on": settings.week_starts_on}
+    editions = Editions(windows, SALES, "listing_id", "left", countries=countries, **scope)
+
+    def by_week(rows: DataFrame, _batch: int) -> DataFrame:
+        week = named(week_start_date=settings.calendar.week_of("order_date"))
+        return SALES.of(rows.where("order_date IS NOT NULL"), "listing_id", *week)
 
-    def add_sales(rows: DataFrame, batch: int) -> None:
-        weekly = sales.weekly_actuals(rows, weights, settings.calendar)
-        changes = arrivals.rolling_windows(weekly, weeks)
-        windows.merge(changes, lambda both: arrivals.add_up_windows(both, weeks), batch)
+    def add(tallies: DataFrame, batch: Batch) -> None:
+        changes = arrivals.rolling_windows(tallies, weeks)
+        windows.merge(changes, partial(arrivals.add_up_windows, weeks=weeks), batch)
 
-    feed = sales.in_countries(_feed(spark, source, settings, windows), settings.countries)
-    return catch_up(feed.select(SALE_AMOUNTS), windows, add_sales).drop("revenue", "units")
+    feed = sales.in_countries(_feed(spark, source, settings, windows), countries)
+    add_sales = following_catalog(editions, weights, by_week, add)
+    return catch_up(feed.select(SALE_AMOUNTS), windows, add_sales).drop(*SALES.measures)
 
 
 def stream_selling_spells(
