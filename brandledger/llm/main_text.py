@@ -167,9 +167,11 @@ def _traits(page: Page, layout: Layout, block: Block) -> dict[str, float]:
     if len(block.text) < 300 and _SMALL_PRINT.search(block.text.lower()):
         shape.append("small print")
     traits = layout.evidence(block) | dict.fromkeys(shape, 1.0)
-    # Articles hold lists of links too, so those get only a part of the region's credit.
-    if "mostly links" in traits and "headline" not in traits:
-        traits |= {name: traits[name] / 6 for name in traits.keys() & {"in article", "in main"}}
+    # Articles hold lists of links and labels of adverts too, which get less of the region's credit.
+    is_label = {"small print", "fragment"} <= traits.keys()
+    if (is_label or "mostly links" in traits) and "headline" not in traits:
+        credited = traits.keys() & {"in article", "in main"}
+        traits |= {name: 0.0 if is_label else traits[name] / 6 for name in credited}
     return traits
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from enum import IntEnum
 from itertools import compress, islice
@@ -39,7 +39,10 @@ FURNITURE_WORDS = EVERYDAY_WORDS | frozenset(
 ARTICLE_WORDS = frozenset("article entry hentry post story artikel beitrag articulo".split())
 MAIN_WORDS = frozenset("content main inhalt contenu contenido".split())
 HEADER_HINTS = ("in header", "named header", "partly named header")
+# Hints that would drop a whole story, but that an element around it may well have.
+WRAPPER_HINTS = {"in form", *(f"partly named {word}" for word in FURNITURE_WORDS - EVERYDAY_WORDS)}
 PAGE_TAGS = ("html", "body")
+HEADS = HEADINGS | {"th"}
 NO_HEADING = 7
 # Headings of what trails an article, in English, German, French and Spanish.
 TRAILER_TITLES = (
@@ -102,14 +105,16 @@ def _furniture(hints: Iterable[str], share: float = 1, region: Region = Region.U
 class Layout:
     """Each element's entry in `settings` and `in_core`, and the numbers of the `headlines`.
 
-    The core is the element around the densest running text, wherever the markup puts the article.
+    The core is the element around the densest running text and the siblings that continue it,
+    wherever the markup puts the article.
     """
 
     def __init__(self, page: Page) -> None:
         self._elements, self._blocks = page.elements, page.blocks
-        self._own_text = [0] * len(page.elements)
+        self._own_text, self._own_links = [0] * len(page.elements), [0] * len(page.elements)
         self._openings: dict[int, Block] = {}
         for block in page.blocks:
+            self._own_links[block.element] += block.linked
             self._own_text[number := block.element] += len(block.text) - block.linked
             while number not in self._openings:
                 self._openings[number], number = block, self._elements[number].parent
@@ -180,10 +185,7 @@ class Layout:
         return claim
 
     def _find_settings(self) -> list[Setting]:
-        # Beside an article with a headline, those with lesser ones are teasers or comments.
-        articles = [number for number, e in enumerate(self._elements) if e.tag == "article"]
-        top_rank = min((self._ranks[number] for number in articles), default=0)
-        minor = {number: "teaser" for number in articles if self._ranks[number] > top_rank}
+        minor = dict.fromkeys(self._find_teasers(), "teaser")
         minor |= dict.fromkeys(self._find_trailers(), "trailer")
         settings, for_headings, story_so_far = [Setting()], [Setting()], self._plain_story()
         sizes = zip(self._elements, self._own_text)
@@ -198,14 +200,27 @@ class Layout:
             # The header of some content holds its headings and lead, which don't share its hints.
             around, outer = for_headings[element.parent], self._elements[element.parent].tag
             is_content = around.region or (element.parent in with_prose and outer not in PAGE_TAGS)
-            is_own_header = is_content and claim.is_at_most_header
+            heads_table = number in self._openings and self._tag(self._openings[number]) == "th"
+            is_own_header = (is_content or heads_table) and claim.is_at_most_header
             for_headings.append((Setting(claim.region) if is_own_header else claim).within(around))
             is_lead = around.region == Region.ARTICLE and self._own_text[number] >= MIN_PARAGRAPH
-            settings.append(for_headings[-1] if element.tag in HEADINGS or is_lead else setting)
+            settings.append(for_headings[-1] if element.tag in HEADS or is_lead else setting)
             if self._own_text[number] and not setting.hints:
                 story_so_far += MIN_OTHER_TEXT if setting.region else self._own_text[number]
         return settings
 
+    def _find_teasers(self) -> set[int]:
+        """Articles in a series of short ones that open with a link, or else with lesser titles."""
+        articles = {n for n, element in enumerate(self._elements) if element.tag == "article"}
+        series = defaultdict(set)
+        for number in articles & self._openings.keys():
+            if self._openings[number].linked and self._paragraphs[number] < 2:
+                around = self._elements[(own := self._elements[number]).parent]
+                series[around.tag, around.names, own.names, self._ranks[number]].add(number)
+        teasers = set().union(*(alike for alike in series.values() if len(alike) > 1))
+        top_rank = min((self._ranks[number] for number in articles - teasers), default=0)
+        return teasers | {number for number in articles if self._ranks[number] > top_rank}
+
     def _plain_story(self) -> int:
         """How much text lies outside all furniture, if a heading does; marked content is enough."""
         is_plain = [True]
@@ -222,8 +237,9 @@ class Layout:
         if self._mains[number] or (rank == 1 and has_most_text):
             return True
         could_be = has_most_text or self._articles[number] == self._articles[0] > 0
-        is_form_of_prose = self._elements[number].tag == "form" and self._paragraphs[number] > 1
-        return could_be and (rank < NO_HEADING or is_form_of_prose) and other_story < MIN_OTHER_TEXT
+        may_be_untitled = any(hint in WRAPPER_HINTS for hint, _ in self._claims[number].hints)
+        is_prose = may_be_untitled and self._paragraphs[number] > 1
+        return could_be and (rank < NO_HEADING or is_prose) and other_story < MIN_OTHER_TEXT
 
     def _find_trailers(self) -> set[int]:
         """A heading such as "3 comments" and its later siblings, unless the article goes on there.
@@ -334,10 +350,31 @@ class Layout:
         core, in_core = density.index(max(density)), []
         while self.settings[self._elements[core].parent].region == Region.ARTICLE:
             core = self._elements[core].parent
+        parts = {core, *self._continuations(core)}
         for number, element in enumerate(self._elements):
-            in_core.append(number == core or (number > core and in_core[element.parent]))
+            in_core.append(number in parts or (number > 0 and in_core[element.parent]))
         return in_core
 
+    def _continuations(self, core: int) -> Iterator[int]:
+        """The core's like siblings in which its text goes on, and which aren't mostly links.
+
+        A section needs some running text, unless it lies in marked content. Other elements must
+        open with running text, and nameless ones also need furniture to have cut in.
+        """
+        own, is_after_furniture = self._elements[core], False
+        links = self._summed_upwards(self._own_links)
+        for number in sorted(n for n in self._openings if self._elements[n].parent == own.parent):
+            element, opening = self._elements[number], self._openings[number]
+            is_alike = (element.tag, element.names) == (own.tag, own.names)
+            is_plain = self.settings[number] == self.settings[core]
+            reads_on = len(opening.text) >= MIN_PARAGRAPH and (own.names or is_after_furniture)
+            has_body = self._paragraphs[number] or self.settings[number].region
+            is_section = own.tag == "section" and has_body and not self._is_byline(opening)
+            goes_on = (reads_on or is_section) and self._text[number] > links[number]
+            if is_alike and is_plain and goes_on:
+                yield number
+            is_after_furniture = number > core and not is_plain
+
     def _find_holders(self) -> list[int]:
         """Each element's parent, or what holds a series of paragraphs in separate wrappers."""
         outermost = [0]

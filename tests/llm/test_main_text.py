@@ -24,6 +24,8 @@ ARTICLE = "\n\n".join(["Title", FIRST, "Yes", "one", "two", SECOND])
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(5)) + "</ul>"
 SIGNED = f"<div class=x7><div><a href=/u>Reader</a></div><p>{CHATTER}</div>"
 DATED = f"<li><p>Reader, 3 May 2024<p>{CHATTER}</li>"
+TEASER = f"<article><h2><a href=/>Other</a></h2><p>{CHATTER}</article>"
+OPENING, REST = f"<h1>Title</h1><p>{FIRST}<p>Yes<ul><li>one<li>two</ul>", f"<p>{SECOND}"
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><p>Closed today.</p>
         <article><header><h1>Title</h1><p>By someone</p></header>{BODY}<footer>Filed</footer>
@@ -84,6 +86,20 @@ LAYOUTS = {
         <p>Yes<ul><li>one<li>two</ul><p>{SECOND}</article>""",
     "form without a heading": f"""<form><div id=menu>{LINKS}</div><div><p><b>Title</b>{BODY}</div>
         <footer>Imprint</footer></form>""",
+    "cut by an advert": f"""<div>{LINKS}</div><div>{OPENING}</div><div class=ad>Buy now</div>
+        <div>{REST}</div><div><p>{CHATTER[:150]}</div>""",
+    "unmarked sections": f"""<section>{LINKS}</section><section>{OPENING}</section>
+        <section>{REST}</section><section><h2>More</h2>{LINKS}</section>""",
+    "sections of furniture": f"""<section>Site</section><section><h1>Title</h1>{BODY}</section>
+        <section><h2>Stay in touch</h2><form><p>Your mail</form></section>""",
+    "rows of a grid": f"""<div class=row>{LINKS}</div><div class=row>{OPENING}</div>
+        <div class=row>{REST}</div><div class=row>Imprint</div>""",
+    "wrapper without a heading": f"""<div class=layout-sidebar-left><div class=sidebar>{LINKS}</div>
+        <div><p><b>Title</b>{BODY}</div></div>""",
+    "teasers of equal rank": f"<article><h2>Title</h2>{BODY}</article><div>{TEASER * 2}</div>",
+    "only teasers are articles": f"<div id=content><h1>Title</h1>{BODY}</div>{TEASER * 3}",
+    "label of an advert": f"""<article>{OPENING}<div><p>Advertisement</p><iframe></iframe></div>
+        {REST}</article>""",
 }
 # Parts of an article whose names might be taken for those of furniture, and their blocks.
 HARMLESS_PARTS = {
@@ -95,6 +111,7 @@ HARMLESS_PARTS = {
     f"<div class=cookie-recipe><h3>Dough</h3><p>{CHATTER}</div>": ["Dough", CHATTER],
     f"<p class=share-price>{CHATTER}</p>": [CHATTER],
     "<pre>x = 1 <span class=comment># one</span></pre>": ["x = 1 # one"],
+    f"<table><tr class=header><th>Day<tr><td>Monday</table>{REST}": ["Day", "Monday", SECOND],
 }
 BLOCKS = {
     "<p>a &amp;lt; b&nbsp;&#233;&#x41; <b>c</b>d\n\te": ["a &lt; b éA cd e"],
@@ -170,6 +187,11 @@ def test_numbered_steps_and_a_forum_s_posts_are_not_taken_for_comments():
     assert main_text(f"<div><h1>Title</h1>{SIGNED * 4}</div>", PRIOR_WEIGHTS).count(CHATTER) == 4
 
 
+def test_a_short_post_with_a_linked_title_is_no_teaser():
+    page = f"<main>{TEASER.replace(CHATTER, FIRST)}</main><aside>{TEASER}</aside>"
+    assert main_text(page, PRIOR_WEIGHTS) == f"Other\n\n{FIRST}"
+
+
 def test_odd_pages_have_defined_results(spark):
     cases = [
         (None, ""),
