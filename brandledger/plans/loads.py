@@ -16,9 +16,10 @@ from brandledger.functions.periods import Period
 from brandledger.operators import forecast, inventory, orders
 from brandledger.operators.grouping import stack
 from brandledger.settings import DEFAULTS, Settings
-from brandledger.sources.deliveries import Intake, without_copies
+from brandledger.sources.deliveries import Intake
 from brandledger.sources.keyed_state import KeyedState
 from brandledger.sources.schemas import with_optional_columns
+from brandledger.sources.stock_days import StockDays
 from brandledger.sources.stored_table import UNDATED, StoredTable
 from brandledger.sources.tables import (
     FORECAST_VERSIONS,
@@ -27,7 +28,7 @@ from brandledger.sources.tables import (
     open_tables,
     with_utc_day,
 )
-from brandledger.sources.workspace import concurrently, output_folder
+from brandledger.sources.workspace import output_folder
 
 # Why a sales row is unusable, or else `loaded`.
 SALES_OUTCOME = f"""CASE
@@ -89,31 +90,25 @@ def load_inventory_snapshots(
 ) -> DataFrame:
     """Store the stock snapshots by day, and show which region's recent loads are missing or thin.
 
-    The feed must hold whole days, since it replaces them in `daily_inventories` and
-    `inventory_quarantine`. Each day is counted when it is loaded, so older ones aren't read again.
+    Only new and changed files are read. A day that they bring becomes all that the feed now holds
+    of it, in `daily_inventories` and `inventory_quarantine`, so the feed must hold whole days.
+    Where that only adds rows, as for a late region, nothing is rewritten and a stream can
+    follow. Each day is counted when it is loaded, so older ones aren't read again.
     """
-    feed = open_tables(spark, source, "daily_inventories").daily_inventories
-    folder = output_folder(spark, output_dir)
-    table = fact_table(spark, folder, "daily_inventories", "day")
-    quarantine = StoredTable(spark, f"{folder}/inventory_quarantine", "snapshot_date")
-    counts = StoredTable(spark, f"{folder}/inventory_loads")
-    faulty = feed.where(f"NOT {inventory.HAS_KEY}").withColumn("outcome", F.lit("no_key"))
-    if quarantine.exists():
-        # Undated rows belong to no day, so no later delivery supersedes them.
-        faulty = stack(faulty, without_copies(quarantine.read([UNDATED]), faulty))
-    # A day that is delivered again without faults must lose its earlier quarantined rows.
-    days, usable = table.periods_of(feed), feed.where(inventory.HAS_KEY)
-    loads = inventory.load_counts(usable)
-    if counts.exists():
-        loads = stack(loads, counts.read().where(f"NOT {one_of('string(snapshot_date)', days)}"))
-    concurrently(
-        spark,
-        lambda: table.replace(usable, periods=days),
-        lambda: quarantine.replace(faulty, periods=days),
-    )
-    counts.replace(loads)
+    open_tables(spark, source, "daily_inventories")
+    store = StockDays(spark, output_folder(spark, output_dir))
+    intake = Intake("daily_inventories", store.table)
+    for delivery in intake.deliveries(source):
+        days = {*store.table.periods_of(delivery.rows), *store.days_with(delivery.changed_inputs)}
+        earlier = store.inputs_on(days - {UNDATED})
+        unchanged = intake.still_present(source, earlier - delivery.changed_inputs)
+        if earlier == unchanged and delivery.resent is None:
+            store.add(delivery, sorted(days))
+        else:
+            rest = [intake.everything(source, unchanged)] if unchanged else []
+            store.replace(stack(delivery.rows, *rest), delivery.name, sorted(days))
     shown = Period.days_through(settings.as_of, settings.stock_calendar_days)
-    return inventory.load_calendar(counts.read(), shown)
+    return inventory.load_calendar(store.counts.read(), shown)
 
 
 def upsert_order_headers(

@@ -13,12 +13,12 @@ archive, so a period that leaves it has been withdrawn.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence, Set
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from brandledger.functions.expressions import literal, named, one_of
@@ -59,6 +59,11 @@ class Delivery:
         """Both kinds together."""
         return self.new if self.resent is None else stack(self.new, self.resent)
 
+    @property
+    def changed_inputs(self) -> set[str]:
+        """The inputs that are resent or withdrawn."""
+        return {name for name, _ in self.superseded}
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Delivery:
         """The same delivery with its rows filtered or reshaped."""
         resent = None if self.resent is None else change(self.resent)
@@ -112,13 +117,25 @@ class Intake:
         superseded = _superseded(self._enter(FRAMES, listing, is_full_copy))
         return Delivery(self._offset, rows.withColumn(INPUT, F.lit(label)), None, superseded)
 
-    def everything(self, source: Source) -> DataFrame:
-        """The rows of all inputs that have been taken and that the source still has."""
+    def everything(self, source: Source, inputs: Set[str] | None = None) -> DataFrame:
+        """The rows of all inputs, or of these, that were taken and that the source still has."""
         if isinstance(source, Tables):
             return getattr(source, self.name)
         feed = self._feed(source)
+        return feed.read([row.path for row in self._present(feed, inputs)])
+
+    def still_present(self, source: Source, inputs: Set[str]) -> set[str]:
+        """Those of the `inputs` that the source still has as they were taken."""
+        if isinstance(source, Tables) or not inputs:
+            return set()
+        return {row[INPUT] for row in self._present(self._feed(source), inputs)}
+
+    def _present(self, feed: _Files | _Periods, inputs: Set[str] | None) -> list[Row]:
         present = self._beside_ledger(feed.listing).where("is_listed AND stands")
-        return feed.read([path for (path,) in present.select("path").collect()])
+        if inputs is not None:
+            wanted = _as_rows(self.spark, [_Entry(name, feed.kind, "") for name in inputs])
+            present = present.join(wanted, INPUT, "left_semi")
+        return present.select(INPUT, "path").collect()
 
     def _feed(self, source: Folders) -> _Files | _Periods:
         # A job's own output may be among its input folders, for the sake of other tables.
