@@ -81,7 +81,8 @@ class CancellationModel:
         elsewhere = lift(f"sum(canceled) {whole} - canceled", f"sum(placed) {whole} - placed")
         examples = _with_lifts(folded, counts.select("trait", "value", "fold", *elsewhere), "fold")
         lifts = counts.groupBy("trait", "value").agg(*lift("sum(canceled)", "sum(placed)"))
-        return cls(fit_logistic(examples, "is_canceled", FEATURES), lifts)
+        stored = materialize(examples.select("is_canceled", *named(**FEATURES)))
+        return cls(fit_logistic(stored, "is_canceled", {name: name for name in FEATURES}), lifts)
 
     def score(self, facts: DataFrame) -> DataFrame:
         """`order_id`, `is_canceled` and `risk` for the orders of these `order_facts`."""

@@ -1,42 +1,85 @@
-"""Logistic regression, fitted by Spark ML and applied as a plain column expression."""
+"""Logistic regression, fitted by Spark aggregations and applied as a plain column expression."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from brandledger.functions.amounts import total
 from brandledger.functions.expressions import literal, named
 from brandledger.sources.workspace import materialize
 
 INTERCEPT = "intercept"
 # Beyond these digits a weight depends on the order in which tasks finish.
 STABLE_DIGITS = 6
+MAX_STEPS, TOLERANCE = 25, 1e-4
+START_ROWS, MIN_THINNING, MAX_STEPS_FROM_START = 250_000, 8, 6
 
 
 def fit_logistic(rows: DataFrame, label: str, features: Mapping[str, str]) -> dict[str, float]:
     """An `INTERCEPT` and a weight per named feature expression, to predict a boolean `label`.
 
+    Each Newton step is one aggregation over all `rows`, of which no copy is kept. So store them
+    first if they are costly to compute, but not if they merely fan out from a stored table.
+
     Without examples of both outcomes there is nothing to learn but a smoothed base rate.
     """
-    values = f"CAST(array({', '.join(features.values())}) AS array<double>)"
-    examples = materialize(rows.select(*named(label=f"double({label})", features=values)))
+    values = {f"x{n}": f"zeroifnull(double({x}))" for n, x in enumerate(["1", *features.values()])}
+    examples = rows.select(*named(label=f"double({label})", **values))
     hits, misses = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if not hits or not misses:
         return {INTERCEPT: math.log((hits + 1) / (misses + 1)), **dict.fromkeys(features, 0.0)}
-    # Newton steps need a handful of passes where gradient descent needs dozens. The penalty is
-    # worth one example: enough to keep constant or perfectly separating features finite.
-    solver = GeneralizedLinearRegression(family="binomial", regParam=1 / (hits + misses), tol=1e-4)
-    model = solver.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
-    weights = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
-    return {name: round(float(weight), STABLE_DIGITS) for name, weight in weights.items()}
+    zeros, is_settled = np.zeros(len(values)), False
+    # A fit to some of many rows gives a start from which few steps over all of them are needed.
+    if (one_in := (hits + misses) // START_ROWS) >= MIN_THINNING:
+        some = materialize(examples.where(f"xxhash64(*) % {one_in} = 0"))
+        start, is_settled = _newton(some, zeros, MAX_STEPS)
+        if is_settled:
+            weights, is_settled = _newton(examples, start, MAX_STEPS_FROM_START)
+    if not is_settled:
+        weights, _ = _newton(examples, zeros, MAX_STEPS)
+    fitted = zip((INTERCEPT, *features), weights)
+    return {name: round(float(weight), STABLE_DIGITS) for name, weight in fitted}
 
 
 def probability(weights: Mapping[str, float], features: Mapping[str, str]) -> str:
     """An expression for the fitted chance that the label is true."""
     terms = [f"{literal(weights[name])} * ({value})" for name, value in features.items()]
     return f"(1 / (1 + exp(-({' + '.join([literal(weights[INTERCEPT]), *terms])}))))"
+
+
+def _newton(examples: DataFrame, weights: np.ndarray, steps: int) -> tuple[np.ndarray, bool]:
+    """The weights after at most so many Newton steps from these, and whether they have settled."""
+    for _ in range(steps):
+        gradient, curvature = _derivatives(examples, weights)
+        if not curvature.any():
+            break
+        step = np.linalg.lstsq(curvature, gradient)[0]
+        weights = weights + step
+        if np.abs(step).max() < TOLERANCE:
+            return weights, True
+    return weights, False
+
+
+def _derivatives(examples: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient and the curvature of the penalized log-likelihood, from one aggregation."""
+    columns, upper = [f"x{n}" for n in range(len(weights))], np.triu_indices(len(weights))
+    margin = " + ".join(f"{literal(float(w))} * {x}" for w, x in zip(weights, columns))
+    # Sums are cheaper where Spark knows that their terms can't be null.
+    terms = examples.selectExpr("*", f"zeroifnull(1 / (1 + exp(-({margin})))) AS chance")
+    terms = terms.selectExpr("*", "label - chance AS error", "chance * (1 - chance) AS variance")
+    count, gradient, half = terms.selectExpr(
+        "count(*)",
+        f"array({', '.join(total(f'error * {x}') for x in columns)}) AS gradient",
+        f"array({', '.join(total(f'variance * x{i} * x{j}') for i, j in zip(*upper))}) AS half",
+    ).first()
+    curvature = np.zeros((len(weights), len(weights)))
+    curvature[upper] = curvature.T[upper] = half
+    # The penalty spares the intercept and is worth one example: enough to keep constant or
+    # perfectly separating features finite.
+    penalty = np.full(len(weights), curvature[0, 0] / max(count, 1))
+    penalty[0] = 0
+    return gradient - penalty * weights, curvature + np.diag(penalty)

@@ -42,16 +42,28 @@ def week_end(moment: str, weeks: Period) -> str:
     return f"date_add({day}, pmod(datediff({literal(weeks.last)}, {day}), 7))"
 
 
-def stock_levels(stock: DataFrame) -> DataFrame:
-    """Each item's owned `stock` on every `snapshot_date` on which some quantity of it is known."""
+def stock_levels(stock: DataFrame, weeks: Period) -> DataFrame:
+    """An item's `lowest_stock` per `week_end`, and its `closing_stock` on the week's `last_day`.
+
+    A level is the owned stock of a day on which some quantity is known. A week's seven levels are
+    summed side by side, so that no row per day is shuffled or stored.
+    """
     counted = stock.where("quantity IS NOT NULL AND snapshot_date IS NOT NULL")
-    return inventory.owned_units(counted, "snapshot_date")
+    dated = counted.select("*", *named(week_end=week_end("snapshot_date", weeks)))
+    latest_first = {f"level_{n}": f"datediff(week_end, snapshot_date) = {n}" for n in range(7)}
+    ages = " ".join(f"WHEN {level} IS NOT NULL THEN {n}" for n, level in enumerate(latest_first))
+    figures = named(
+        lowest_stock=f"least({', '.join(latest_first)})",
+        closing_stock=f"coalesce({', '.join(latest_first)})",
+        last_day=f"date_sub(week_end, CASE {ages} END)",
+    )
+    return inventory.owned_units(dated, "week_end", **latest_first).select(*ITEM_WEEK, *figures)
 
 
-def outcomes(levels: DataFrame, days: Period) -> DataFrame:
-    """Whether each item that has a level on any of these days `ran_out` on one."""
-    followed = levels.where(days.contains("snapshot_date"))
-    return followed.groupBy("master_id").agg(*named(ran_out="min(stock) <= 0"))
+def outcomes(levels: DataFrame, weeks: Period) -> DataFrame:
+    """Whether each item that has a level in any of these weeks `ran_out` in one."""
+    followed = levels.where(weeks.contains("week_end"))
+    return followed.groupBy("master_id").agg(*named(ran_out="min(lowest_stock) <= 0"))
 
 
 def item_weeks(
@@ -67,18 +79,17 @@ def item_weeks(
     `weekly_sales` has `units` per `master_id` and `week_end`, from `SALES_WEEKS` before `weeks` on.
     """
     figures = named(
-        closing_stock="max_by(stock, snapshot_date)",
-        last_day="max(snapshot_date)",
-        was_out="min(stock) <= 0",
+        closing_stock="max(closing_stock)",
+        last_day="max(last_day)",
+        was_out="min(lowest_stock) <= 0",
         sold=total("units"),
         weekly_forecast=f"greatest(double(sum(expected)), 0) / {horizon_weeks}",
         is_scored="count(scored) > 0",
     )
-    known = levels.where(weeks.contains("snapshot_date"))
+    known = levels.where(weeks.contains("week_end"))
     now = known.select("master_id", *named(week_end=literal(weeks.last), scored="true"))
     expected = _expected_demand(forecasts, weeks, horizon_weeks)
-    stock = known.select("*", *named(week_end=week_end("snapshot_date", weeks)))
-    facts = stack(now, stock, weekly_sales, expected)
+    facts = stack(now, known, weekly_sales, expected)
     weekly = facts.where("master_id IS NOT NULL").groupBy(ITEM_WEEK).agg(*figures)
     so_far = "PARTITION BY master_id ORDER BY week_end"
     later = f"{so_far} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -86,12 +86,16 @@ def inventory_by_brand(snapshot: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def owned_units(inventory: DataFrame, *grain: str) -> DataFrame:
-    """The owned `stock` per `master_id` and the columns of `grain`, null quantities as 0."""
+def owned_units(inventory: DataFrame, *grain: str, **parts: str) -> DataFrame:
+    """The owned `stock` per `master_id` and the columns of `grain`, null quantities as 0.
+
+    Each of `parts` names the units of the rows that meet a condition; null if none is known.
+    """
+    shares = {name: f"sum(quantity) FILTER (WHERE {rows})" for name, rows in parts.items()}
     return (
         inventory.where(f"master_id IS NOT NULL AND {IS_OWNED}")
         .groupBy("master_id", *grain)
-        .agg(*named(stock=total("quantity")))
+        .agg(*named(stock=total("quantity"), **shares))
     )
 
 

@@ -109,13 +109,15 @@ def stockout_risk_model(
     snapshots = ("daily_inventories", "inventory_history")
     needs = (*snapshots, FORECAST_VERSIONS, "hourly_sales.loaded_at", *ITEM_SALES)
     tables = open_tables(spark, source, *needs)
-    levels = write_out(stockout.stock_levels(inputs.stock_history(tables, settings)))
-    (first_day,) = levels.selectExpr("min(snapshot_date)").first()
+    # The two days lie whole weeks apart, so their weeks end alike and they share the levels.
+    stock = inputs.stock_history(tables, settings)
+    levels = write_out(stockout.stock_levels(stock, Period.through(settings.as_of)))
+    (first_end,) = levels.selectExpr("min(week_end)").first()
     allowed, horizon = settings.allowed_marketplaces, settings.horizon_weeks
     forecasts = forecast.restrict_marketplaces(tables.demand_forecasts, allowed)
 
     def scored_on(day: date) -> DataFrame:
-        weeks = Period.days_through(day, 7 * ((day - min(first_day or day, day)).days // 7 + 1))
+        weeks = Period.days_through(day, 7 * ((day - min(first_end or day, day)).days // 7 + 1))
         selling = Period(weeks.weeks_earlier(stockout.SALES_WEEKS).first, day)
         sold = sales.in_periods(sales.in_countries(tables.hourly_sales, settings.regions), selling)
         loaded = sold.where(f"loaded_at IS NULL OR {Period.through(day).contains('loaded_at')}")

@@ -5,16 +5,18 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from brandledger import Settings
 from brandledger.functions.periods import Period
-from brandledger.models import demand, seasonality, stockout
+from brandledger.models import demand, logistic, seasonality, stockout
 from brandledger.plans import models
 from brandledger.sources.schemas import SCHEMAS
 from brandledger.sources.tables import Tables, open_tables
 from tests.brute_force import area_under_curve, query
-from tests.support import rows_of, sample_data, stock, weekly_forecast, write_tables
+from tests.support import frame, rows_of, sample_data, stock, weekly_forecast, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +139,53 @@ def test_stockout_risk_passes_its_backtest_without_knowing_anything_later(spark,
     assert area_under_curve(*zip(*labelled)) > 0.75
 
 
+def test_daily_levels_are_kept_as_one_row_per_item_and_week(spark):
+    rows = [stock("tea", f"2026-02-{day:02}", day) for day in range(1, 11)]
+    rows += [stock("tea", "2026-02-06", -6), stock("tea", "2026-02-10", 5, region_code="CA")]
+    rows += [stock("tea", "2026-02-11", None), stock("tea", "2026-02-11", 9, is_virtual=True)]
+    weeks = Period.through(date(2026, 2, 11))
+    levels = stockout.stock_levels(frame(spark, "daily_inventories", rows), weeks)
+    assert rows_of(levels, "week_end", "lowest_stock", "closing_stock", "last_day") == [
+        (date(2026, 2, 4), 1, 4, date(2026, 2, 4)),
+        (date(2026, 2, 11), 0, 15, date(2026, 2, 10)),
+    ]
+
+
+@pytest.fixture(scope="module")
+def regression(spark):
+    """Labelled rows, their features, and the weights that Spark ML finds for them."""
+    features = {"wave": "sin(id)", "size": "ln(1 + id % 50)"}
+    rows = spark.range(8000).selectExpr("id", "pmod(hash(id), 100) < 20 + 15 * sin(id) AS hit")
+    vectors = array_to_vector(F.array(*map(F.expr, features.values()))).alias("features")
+    solver = GeneralizedLinearRegression(family="binomial", regParam=1 / 8000)
+    model = solver.fit(rows.select(F.expr("double(hit) AS label"), vectors))
+    weights = {logistic.INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
+    return rows, features, pytest.approx(weights, abs=1e-6)
+
+
+def test_a_logistic_fit_stores_no_copy_of_its_examples(regression, monkeypatch):
+    rows, features, weights = regression
+    monkeypatch.setattr(type(rows), "checkpoint", lambda _: pytest.fail("examples were stored"))
+    assert logistic.fit_logistic(rows, "hit", features) == weights
+
+
+def test_a_large_logistic_fit_takes_few_passes_to_the_same_weights(regression, monkeypatch):
+    rows, features, weights = regression
+    derive, sizes = logistic._derivatives, []
+    monkeypatch.setattr(logistic, "START_ROWS", 1000)
+    monkeypatch.setattr(
+        logistic, "_derivatives", lambda *x: sizes.append(x[0].count()) or derive(*x)
+    )
+    assert logistic.fit_logistic(rows, "hit", features) == weights
+    assert 1 <= sizes.count(8000) <= 4
+
+
+def test_a_logistic_fit_recovers_from_a_useless_start(regression, monkeypatch):
+    rows, features, weights = regression
+    monkeypatch.setattr(logistic, "START_ROWS", 4)
+    assert logistic.fit_logistic(rows, "hit", features) == weights
+
+
 def test_a_peak_three_years_ago_still_shapes_the_demand_forecast(spark):
     horizon = Period.weeks_from(date(2025, 11, 9), 13)
     weeks = Period(horizon.weeks_earlier(180).first, horizon.last).week_starts()
