@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brandledger.functions.amounts import money, total
 from brandledger.functions.dates import day_of, month_of
 from brandledger.functions.expressions import named, one_of
 from brandledger.functions.periods import Period, ReportingCalendar
-from brandledger.operators.grouping import stack
 from brandledger.operators.joins import left_join_crowded
 from brandledger.operators.tallies import Tally
 from brandledger.operators.timespans import during
@@ -25,6 +25,8 @@ WEIGHTED_REVENUE = "revenue * coalesce(matches, 1)"
 WEIGHTED_UNITS = "units * coalesce(matches, 1)"
 SALES = Tally({"converted_revenue": money("converted_revenue"), "quantity_sold": "quantity"})
 DAY_BRAND = ("order_date", "catalog_brand")
+# Spark sorts fast only while the first key tells rows apart, which neither day nor brand does.
+DAY_BRAND_HASH = f"xxhash64({', '.join(DAY_BRAND)})"
 
 
 def in_countries(sales: DataFrame, countries: Sequence[str]) -> DataFrame:
@@ -97,16 +99,21 @@ def add_up_daily_sales(tallies: DataFrame) -> DataFrame:
 
 def compare_daily_sales(old: DataFrame, new: DataFrame) -> DataFrame:
     """Two `daily_brand_sales` tables side by side, with the `outcome` of each day and brand."""
-    key, sums = ["order_date", "catalog_brand"], ["converted_revenue", "quantity_sold"]
-    sides = (
-        rows.selectExpr(*key, *sums, "true").toDF(*key, f"{side}_revenue", f"{side}_units", side)
+    before, after = (
+        rows.selectExpr(DAY_BRAND_HASH, *DAY_BRAND, *SALES.amounts).toDF(
+            *(f"{side}_{name}" for name in ("hash", "day", "brand", "revenue", "units"))
+        )
         for side, rows in (("old", old), ("new", new))
     )
-    figures = {n: f"max({n})" for n in ("old_revenue", "old_units", "new_revenue", "new_units")}
-    outcome = """CASE WHEN count(old) = 0 THEN 'added' WHEN count(new) = 0 THEN 'removed'
-        WHEN {old_revenue} <=> {new_revenue} AND {old_units} <=> {new_units} THEN 'same'
-        ELSE 'changed' END""".format(**figures)
-    return stack(*sides).groupBy(key).agg(*named(**figures, outcome=outcome))
+    outcome = """CASE WHEN old_hash IS NULL THEN 'added' WHEN new_hash IS NULL THEN 'removed'
+        WHEN old_revenue <=> new_revenue AND old_units <=> new_units THEN 'same'
+        ELSE 'changed' END"""
+    same_key = F.expr("old_hash = new_hash AND old_day <=> new_day AND old_brand <=> new_brand")
+    return before.join(after, same_key, "full").select(
+        *named(order_date="nvl(old_day, new_day)", catalog_brand="nvl(old_brand, new_brand)"),
+        *("old_revenue", "old_units", "new_revenue", "new_units"),
+        *named(outcome=outcome),
+    )
 
 
 def weekly_actuals(sales: DataFrame, weights: DataFrame, calendar: ReportingCalendar) -> DataFrame:

@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandledger.functions.amounts import total
 from brandledger.functions.expressions import named
 
 
@@ -34,6 +33,14 @@ class Tally:
             **{f"{name}_values": f"count({amount})" for name, amount in self.amounts.items()},
         }
 
+    def sums(self, over: str = "") -> dict[str, str]:
+        """The aggregates that add tallies up, or window functions given an `OVER` clause."""
+        sums = {name: f"sum({name}) {over}" for name in self.measures}
+        for name in self.amounts:
+            amount = f"coalesce({sums[name]}, 0)"
+            sums[name] = f"if({sums[f'{name}_values']} = 0 AND {amount} = 0, NULL, {amount})"
+        return sums
+
     def of(self, rows: DataFrame, *keys: str | Column) -> DataFrame:
         """The tally of `rows` per key."""
         return rows.groupBy(*keys).agg(*named(**self.measures))
@@ -49,10 +56,7 @@ class Tally:
 
         A sum without values is null, as if it had been computed from the remaining rows.
         """
-        sums = {name: f"sum({name})" for name in self.measures}
-        for name in self.amounts:
-            sums[name] = f"if(sum({name}_values) = 0 AND {total(name)} = 0, NULL, {total(name)})"
-        return tallies.groupBy(*keys).agg(*named(**sums, **others))
+        return tallies.groupBy(*keys).agg(*named(**self.sums(), **others))
 
     def net(self, tallies: DataFrame, *keys: str) -> DataFrame:
         """Like `add_up`, without the keys whose tallies cancel."""

@@ -21,9 +21,12 @@ from brandledger.sources.deliveries import Delivery, Intake
 from brandledger.sources.editions import Editions
 from brandledger.sources.journal import Journal
 from brandledger.sources.schemas import with_optional_columns
+from brandledger.sources.stored_table import Batch
 from brandledger.sources.tables import BRAND_CATALOG, INPUT, Source, Tables, open_tables
 from brandledger.sources.workspace import output_folder
 
+_LOAD = f"struct(loaded_in, {', '.join(SALES.measures)})"
+
 
 class BrandHistory:
     """The table `daily_brand_sales` in a folder, with the journal and catalogs that it rests on."""
@@ -54,7 +57,7 @@ class BrandHistory:
     def catch_up(self) -> None:
         """Merge the journal's new entries, each into the periods that it changes."""
         for number, entry in self.journal.unread_by(self.table):
-            self.table.merge(_by_day(self._catalog.weighted(entry)), _combined, number)
+            self._merge(self._catalog.weighted(entry), number)
         if self.journal.table.exists() and not self.table.exists():
             self.table.replace(_by_day(self._catalog.weighted(self.journal.table.read())))
 
@@ -66,8 +69,16 @@ class BrandHistory:
     def _restate(self) -> None:
         """Move the sales of the listings that the latest catalog changed, unless that is done."""
         if batch := self._catalog.unapplied():
-            moves = self._catalog.moves(self.journal.table.read().drop(INPUT))
-            self.table.merge(_by_day(moves), _combined, batch)
+            self._merge(self._catalog.moves(self.journal.table.read().drop(INPUT)), batch)
+
+    def _merge(self, tallies: DataFrame, batch: Batch) -> None:
+        if not self.table.exists():
+            self.table.replace(_by_day(tallies), batch)
+            return
+        # Combining gathers a day's loads, so until then each is a row of its own.
+        loads = SALES.net(tallies, *DAY_BRAND, "loaded_in")
+        changes = loads.selectExpr(*DAY_BRAND, *SALES.measures, f"array({_LOAD}) AS loads")
+        self.table.merge(changes, _combined, batch)
 
     def _batch(self, month: str) -> str:
         second, third = (literal(self.settings.calendar.month(n).first) for n in (-1, 0))
@@ -125,9 +136,20 @@ def restate_brand_history(
 
 
 def _by_day(tallies: DataFrame) -> DataFrame:
-    """One row per day and brand. Its `loads` keep the months of loading apart."""
-    loads = f"sort_array(collect_list(struct(loaded_in, {', '.join(SALES.measures)})))"
-    return SALES.add_up(SALES.net(tallies, *DAY_BRAND, "loaded_in"), *DAY_BRAND, loads=loads)
+    """One row per day and brand. Its `loads` keep the months of loading apart.
+
+    Both levels share one shuffle. The calendar bounds a day's loads, and a window gathers them in
+    one sorted pass where an aggregate would sort and serialize them twice.
+    """
+    loads = SALES.net(tallies.repartition(*DAY_BRAND), *DAY_BRAND, "loaded_in")
+    day = f"PARTITION BY {', '.join(DAY_BRAND)} ORDER BY loaded_in"
+    whole = f"OVER ({day} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    figures = named(
+        **SALES.sums(whole),
+        loads=f"collect_list({_LOAD}) {whole}",
+        place=f"row_number() OVER ({day})",
+    )
+    return loads.select(*DAY_BRAND, *figures).where("place = 1").drop("place")
 
 
 def _combined(days: DataFrame) -> DataFrame:

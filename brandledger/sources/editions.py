@@ -1,7 +1,7 @@
 """The catalogs that stored totals were joined to, so that a changed catalog restates them.
 
 Totals by brand are tallies per listing times the catalog's weights. If a listing's weights change,
-its tallies are taken out under the old ones and put in under the new, and no other listing moves.
+the totals move by its tallies times the difference of the weights, and no other listing moves.
 A new edition is entered before the totals follow it, so a stopped job finds the same change again.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandledger.functions.expressions import named
-from brandledger.operators.grouping import among, stack
+from brandledger.operators.grouping import is_broadcastable, stack
 from brandledger.operators.tallies import Tally
 from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.workspace import write_out
@@ -45,7 +45,7 @@ class Editions:
         latest, name = self._latest, self._scope
         if latest:
             weights = write_out(weights)
-            if self._moved_keys(self._weights(latest), weights).isEmpty():
+            if _difference(self._weights(latest), weights).isEmpty():
                 return
             # Its name marks an edition that has stored rows to restate.
             name = f"catalog {latest + 1}" if self.totals.exists() else None
@@ -58,15 +58,15 @@ class Editions:
 
     def weighted(self, tallies: DataFrame, edition: int | None = None) -> DataFrame:
         """Tallies per key with their brands, by the latest edition unless another is given."""
-        branded = tallies.join(self._weights(edition or self._latest), self.key, self.how)
-        return self.tally.times(branded, "coalesce(matches, 1)")
+        return self._times(tallies, self._weights(edition or self._latest), self.how)
 
     def moves(self, tallies: DataFrame) -> DataFrame:
         """What the latest edition changes in the totals of `tallies`, as signed tallies."""
         latest = self._latest
-        moved = write_out(self._moved_keys(self._weights(latest - 1), self._weights(latest)))
-        own = write_out(among(tallies, moved, self.key))
-        return stack(self.tally.times(self.weighted(own, latest - 1), "-1"), self.weighted(own))
+        old, new = self._weights(latest - 1), self._weights(latest)
+        if self.how == "left":
+            old, new = self._with_unbranded(old, new), self._with_unbranded(new, old)
+        return self._times(tallies, write_out(_difference(old, new)), "inner")
 
     @property
     def _latest(self) -> int:
@@ -75,7 +75,19 @@ class Editions:
     def _weights(self, edition: int) -> DataFrame:
         return self._table.read([str(edition)]).drop("edition")
 
-    def _moved_keys(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        both = stack(new, old.withColumn("matches", -F.col("matches")))
-        changes = both.groupBy(new.drop("matches").columns).agg(*named(change="sum(matches)"))
-        return changes.where("change <> 0").select(self.key)
+    def _with_unbranded(self, weights: DataFrame, others: DataFrame) -> DataFrame:
+        """`weights` with one match under the null brand for each key that only `others` have."""
+        lacking = others.select(self.key).distinct().join(weights, self.key, "left_anti")
+        return stack(weights, lacking.withColumn("matches", F.lit(1)))
+
+    def _times(self, tallies: DataFrame, weights: DataFrame, how: str) -> DataFrame:
+        # A key has few weights and many tallies, which a hash join needn't sort.
+        lookup = weights if is_broadcastable(weights) else weights.hint("shuffle_hash")
+        return self.tally.times(tallies.join(lookup, self.key, how), "coalesce(matches, 1)")
+
+
+def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The signed `matches` that turn the `old` weights into the `new`."""
+    both = stack(new, old.withColumn("matches", -F.col("matches")))
+    changes = both.groupBy(new.drop("matches").columns).agg(*named(matches="sum(matches)"))
+    return changes.where("matches <> 0")

@@ -19,7 +19,7 @@ from brandledger.sources.deliveries import Delivery
 from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import INPUT
 
-ENTRY = "format_string('%010d-%d', delivery, batch)"
+ENTRY = "concat(lpad(delivery, 10, '0'), '-', batch)"
 
 
 class Journal:
@@ -27,7 +27,9 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str, tally: Tally) -> None:
         self.tally = tally
-        self.table = StoredTable(spark, folder, ENTRY)
+        # A journal goes on with the expression that it began with; the entries' names are the same.
+        entry = StoredTable(spark, folder).version().partition_by or ENTRY
+        self.table = StoredTable(spark, folder, entry)
 
     def post(self, delivery: Delivery, shares: DataFrame, batch: str = "1") -> None:
         """End a delivery with its `shares`, which are tallies per `INPUT` and any further keys.
@@ -41,7 +43,7 @@ class Journal:
             earlier = given.join(self.table.spark.createDataFrame(pairs), pairs.column_names)
             shares = stack(shares, self.tally.times(earlier.select(shares.columns), "-1"))
         labels = {"delivery": F.lit(delivery.name), "batch": F.expr(batch)}
-        self.table.append(shares.withColumns(labels), delivery.name)
+        self.table.append(shares.withColumns(labels), delivery.name, is_balanced=True)
 
     def unread_by(self, totals: StoredTable) -> Iterator[tuple[int, DataFrame]]:
         """The entries that `totals` doesn't hold yet, each with the batch to commit it under."""

@@ -129,12 +129,18 @@ class StoredTable:
             return [UNDATED]
         return [period for (period,) in rows.selectExpr(self._period).distinct().collect()]
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows to those already stored."""
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, *, is_balanced: bool = False
+    ) -> None:
+        """Add rows to those already stored.
+
+        Rows that fall in few periods and are evenly spread over tasks already, as after a
+        grouping, may say that their layout `is_balanced`. They are then written without a shuffle.
+        """
         base = self.version()
         if not base.holds(batch):
             schema = self._schema_with(base, rows)
-            written = self._write(base, widen(rows, schema))
+            written = self._write(base, widen(rows, schema), is_balanced)
             grown = {period: base.folders.get(period, []) + new for period, new in written.items()}
             self._commit(base, schema, grown, batch)
 
@@ -206,7 +212,9 @@ class StoredTable:
         check({self.folder: (united(own, schema), schema)})
         return schema
 
-    def _write(self, base: Version, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(
+        self, base: Version, rows: DataFrame, is_balanced: bool = False
+    ) -> dict[str, list[str]]:
         if base.folders and base.partition_by != self.partition_by:
             raise ValueError(f"{self.folder} is already partitioned by {base.partition_by}")
         target = f"data/{uuid.uuid4().hex}"
@@ -215,7 +223,8 @@ class StoredTable:
             return {UNDATED: [target]}
         # Rebalancing gives each period a few full-sized files, and splits a large one over tasks.
         order = [PERIOD_COLUMN, self.sort_by] if self.sort_by else [PERIOD_COLUMN]
-        clustered = rows.selectExpr("*", self._period).hint("rebalance", *order)
+        placed = rows.selectExpr("*", self._period)
+        clustered = placed if is_balanced else placed.hint("rebalance", *order)
         writer = clustered.sortWithinPartitions(order).write.partitionBy(PERIOD_COLUMN)
         writer.parquet(f"{self.folder}/{target}")
         prefix = f"{PERIOD_COLUMN}="

@@ -8,8 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from brandledger import Settings, cli
+from brandledger.operators.tallies import Tally
 from brandledger.plans import brand_history
 from brandledger.plans.corrections import apply_sales_corrections, standing_deliveries
+from brandledger.sources.deliveries import Delivery
+from brandledger.sources.editions import Editions
+from brandledger.sources.journal import Journal
 from brandledger.sources.schemas import SchemaError
 from brandledger.sources.stored_table import StoredTable
 from brandledger.sources.tables import open_tables
@@ -116,3 +120,42 @@ def test_a_restatement_needs_no_sales_and_refreshes_go_on(spark, tmp_path, outpu
     assert rows_of(days, "quantity_sold") == [(1,), (115,), (1000,)]
     with pytest.raises(ValueError, match="other countries"):
         brand_history.restate_brand_history(spark, later, Settings(countries=("GB",)), output)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_new_catalog_moves_tallies_once_without_copying_them(spark, output, rows_moved, how):
+    columns = "listing_id string, catalog_brand string, matches long"
+    both = [("kept", "Acme", 1), ("repriced", "Bolt", 1)]
+    old = [*both, ("repriced", "Acme", 1), ("gone", "Acme", 1), ("gone", "Bolt", 2)]
+    new = [*both, ("repriced", "Acme", 3), ("new", "Bolt", 1), (None, "Bolt", 1)]
+    editions = Editions(StoredTable(spark, output), Tally(), "listing_id", how)
+    for weights in (old, new):
+        editions.enter(spark.createDataFrame(weights, columns))
+    listing = "array('kept', 'repriced', 'gone', 'new', NULL)[int(id % 5)] AS listing_id"
+    tallies = spark.range(500).selectExpr(listing, "1L AS row_count")
+
+    found = []
+    _, written = rows_moved(lambda: found.append(editions.moves(tallies)))
+    assert written < 10
+    moves = found[0].groupBy("listing_id", "catalog_brand", "row_count").count()
+    expected = [
+        ("gone", "Acme", -1, 100),
+        ("gone", "Bolt", -2, 100),
+        ("gone", None, 1, 100),
+        ("new", "Bolt", 1, 100),
+        ("new", None, -1, 100),
+        ("repriced", "Acme", 2, 100),
+    ]
+    assert rows_of(moves) == [row for row in expected if how == "left" or row[1]]
+
+
+def test_a_journal_goes_on_with_the_entry_names_that_it_began_with(spark, tmp_path):
+    shares = spark.range(1, 3).selectExpr("id", "1L AS row_count")
+    begun, fresh = str(tmp_path / "begun"), str(tmp_path / "fresh")
+    first = StoredTable(spark, begun, "format_string('%010d-%d', delivery, batch)")
+    first.append(shares.selectExpr("*", "0 AS delivery", "id AS batch"), 0)
+    for folder, number in ((begun, 1), (fresh, 0), (fresh, 1)):
+        Journal(spark, folder, Tally()).post(Delivery(number, shares), shares, batch="id")
+    names = ["0000000000-1", "0000000000-2", "0000000001-1", "0000000001-2"]
+    for folder in (begun, fresh):
+        assert sorted(StoredTable(spark, folder).version().folders) == names
