@@ -1,9 +1,10 @@
-"""A left join for keys that are crowded on the lookup side too.
+"""A left join for keys that are crowded on either side.
 
-Spark splits a hot key of a left join only by its left rows, and only if they are many bytes. But a
-key with thousands of lookup rows multiplies even a few left rows into more than one task can write.
-Such a key gets a grid of cells instead (fragment and replicate): its lookup rows are dealt to
-fragments and its left rows to slices, and each fragment meets each slice in a cell of its own.
+Spark splits a hot key of a left join only by its left rows, and only if they are many bytes once
+compressed, so one task may still have to sort millions of them. And a key with thousands of lookup
+rows multiplies even a few left rows into more than one task can write. Either kind of key gets a
+grid of cells instead (fragment and replicate): its lookup rows are dealt to fragments and its left
+rows to slices, and each fragment meets each slice in a cell of its own.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandledger.functions.expressions import named
-from brandledger.operators.grouping import count_copies
+from brandledger.operators.grouping import count_copies, is_broadcastable, stack
+from brandledger.sources.workspace import write_out
 
-FRAGMENT_ROWS = 256
+FRAGMENT_ROWS, SLICE_ROWS = 256, 50_000
+# A key has more slices than this only if its left rows fill them.
 MAX_FRAGMENTS, MAX_SLICES = 1024, 8
 # Only the most crowded keys get a grid, which bounds what is broadcast. Any others join as usual.
 MAX_CROWDED_KEYS = 10_000
@@ -25,20 +28,22 @@ def left_join_crowded(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame
 
     Places in a grid follow from content alone, so a task that is run again deals its rows alike.
     Equal lookup rows are therefore counted, and the count is what is divided among fragments.
+    A task holds only lookup rows in memory; `rows` stream past them and are never sorted.
     """
-    distinct = count_copies(lookup.where(f"{key} IS NOT NULL"), "copies", *lookup.columns)
-    fragments = f"int(least(ceil(sum(copies) / {FRAGMENT_ROWS}), {MAX_FRAGMENTS}))"
-    crowded = distinct.groupBy(key).agg(*named(fragments=fragments)).where("fragments > 1")
-    grids = F.broadcast(crowded.orderBy(F.desc("fragments"), key).limit(MAX_CROWDED_KEYS))
+    keyed = lookup.where(f"{key} IS NOT NULL")
+    distinct = write_out(count_copies(keyed, "copies", *lookup.columns))
+    strategy = "broadcast" if is_broadcastable(distinct) else "shuffle_hash"
+    grids = F.broadcast(_grids(rows, distinct, key))
 
     def on_grid(side: DataFrame) -> DataFrame:
-        sized = side.join(grids, key, "left").fillna({"fragments": 1})
-        return sized.selectExpr("*", f"least(fragments, {MAX_SLICES}) AS slices")
+        return side.join(grids, key, "left").fillna({"fragments": 1, "slices": 1})
 
+    content = f"hash({', '.join(rows.columns)})"
     left = on_grid(rows).selectExpr(
         *rows.columns,
         "fragments > 1 AS is_crowded",
-        f"if(slices = 1, 0, pmod(hash({', '.join(rows.columns)}), slices)) AS slice",
+        # Rows without a key match nothing, so they may go anywhere.
+        f"if({key} IS NULL, {content}, if(slices = 1, 0, pmod({content}, slices))) AS slice",
         "explode(sequence(0, fragments - 1)) AS fragment",
     )
     right = (
@@ -53,8 +58,24 @@ def left_join_crowded(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame
         )
     )
     return (
-        left.join(right, [key, "fragment", "slice"], "left")
+        left.join(right.hint(strategy), [key, "fragment", "slice"], "left")
         .where("copies IS NOT NULL OR NOT is_crowded")
         .withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.coalesce("copies", F.lit(1)))))
         .select(*dict.fromkeys([key, *rows.columns, *lookup.columns]))
     )
+
+
+def _grids(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The `fragments` and `slices` of the most crowded keys; `lookup` has counted `copies`."""
+    fragments = f"int(least(ceil(coalesce(sum(copies), 1) / {FRAGMENT_ROWS}), {MAX_FRAGMENTS}))"
+    filled = f"int(ceil(count_if(copies IS NULL) / {SLICE_ROWS}))"
+    slices = f"greatest(least({fragments}, {MAX_SLICES}), {filled})"
+    return (
+        stack(rows.select(key), lookup.select(key, "copies"))
+        .where(f"{key} IS NOT NULL")
+        .groupBy(key)
+        .agg(*named(fragments=fragments, slices=slices))
+        .where("slices > 1")
+        .orderBy(F.expr("bigint(fragments) * slices").desc(), key)
+        .limit(MAX_CROWDED_KEYS)
+    )

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brandledger.jobs import JOBS
-from brandledger.operators import catalog, grouping, joins
+from brandledger.operators import catalog, grouping, joins, sales
 from brandledger.operators.timespans import newest_day
 from brandledger.sources.tables import MANAGED_CATALOG, Tables, open_tables
 from tests.awkward_tables import awkward_rows
@@ -184,6 +184,27 @@ def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark, spread_out)
     assert max(shares) < sum(shares) / 3
 
 
+@pytest.mark.parametrize("busiest", ["'0'", "'unknown'", "NULL"])
+def test_the_sales_of_the_busiest_listing_are_spread_over_tasks(spark, spread_out, busiest):
+    sold = spark.range(800_000).selectExpr(
+        "TIMESTAMP_NTZ'2026-01-05' AS order_date",
+        f"if(id % 4 > 0, {busiest}, string(id % 999 + 1)) AS listing_id",
+        "'US' AS country_code",
+        "id AS converted_revenue",
+        "1 AS quantity",
+    )
+    brands = spark.range(900).selectExpr("string(id % 700) AS listing_id", "id AS catalog_brand")
+    attributed = sales.attribute_sales(sold, brands)
+    found, wanted = (
+        rows_of(rows.groupBy(brands.columns).sum("converted_revenue", "quantity"))
+        for rows in (attributed, sold.join(brands, "listing_id", "left"))
+    )
+    assert found == wanted
+    shares = [n for (n,) in rows_of(attributed.groupBy(F.spark_partition_id()).count(), "count")]
+    assert max(shares) < sum(shares) / 2
+    assert "SortMergeJoin" not in plan_of(attributed)
+
+
 def test_the_latest_day_is_found_without_reading_the_earlier_ones(spark, tmp_path, rows_moved):
     today = date(2026, 2, 11)
     days = spark.range(4000).selectExpr("id", f"date_sub('{today}', int(id % 40)) AS day")
